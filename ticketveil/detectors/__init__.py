@@ -1,0 +1,29 @@
+"""The rule detectors that an analyzer starts with."""
+
+from ticketveil.detectors import accounts, clients, contact, network, postal, secrets, urls
+
+BUILT_IN = (
+    accounts.detect_known_usernames,
+    accounts.detect_poster_usernames,
+    accounts.detect_embedded_usernames,
+    accounts.detect_name_number_ids,
+    accounts.detect_social_handles,
+    accounts.detect_account_names,
+    clients.detect_project_codes,
+    clients.detect_company_names,
+    clients.detect_company_suffixes,
+    contact.detect_emails,
+    contact.detect_defanged_emails,
+    contact.detect_phones,
+    postal.detect_postal_addresses,
+    network.detect_ip_addresses,
+    network.detect_defanged_ips,
+    network.detect_ports,
+    secrets.detect_passcodes,
+    secrets.detect_ssns,
+    secrets.detect_hex_fingerprints,
+    urls.detect_urls,
+)
+
+# Detectors that suit any text, since they need no list of accounts, companies or projects.
+GENERAL_PURPOSE = ("detect_emails", "detect_phones", "detect_ssns", "detect_ip_addresses", "detect_name_number_ids")

@@ -1,0 +1,104 @@
+"""Detectors for usernames and for the people who hold accounts."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import VOCABULARY, Rule, detector, previous_token
+from ticketveil.functions.text import contains_any, has_content
+from ticketveil.functions.tokens import core, core_of, tokenize
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.lexicon import TermList
+from ticketveil.operators.searches import ListedPhrases, ListedPieces, ListedTokens, Tokens
+
+# Tokens that announce a username.
+USERNAME_CUES = ("user", "users", "username", "usernames", "/", "finger")
+
+# The tokens that follow the author's name in the header of a comment.
+COMMENT_HEADER = ("(", "Additional", "comments", ")")
+
+# A campus id such as smith.42.
+NAME_NUMBER = r"(?:^|[^\p{L}\p{N}\p{Cs}_])[a-zA-Z]{2,}\.[0-9]+(?![\p{L}\p{N}_])"
+
+# Networks whose name announces a handle within the next five tokens.
+SOCIAL_NETWORKS = ("linkedin", "twitter", "bluesky")
+HANDLE_REACH = 5
+
+
+def _name_phrases(dictionaries: Dictionaries) -> DataFrame:
+    words = F.transform(F.filter(tokenize(F.col("entry")).token, has_content), lambda word: F.lower(word))
+    return dictionaries.full_names().select(F.array_join(words, " "))
+
+
+USERNAMES = TermList("username", Dictionaries.usernames)
+LOWER_USERNAMES = TermList("lower_username", lambda dictionaries: dictionaries.usernames().select(F.lower("entry")))
+FULL_NAMES = TermList("full_name", _name_phrases)
+
+
+def _heads_a_comment() -> Column:
+    return F.col("after") == F.lit(list(COMMENT_HEADER))
+
+
+@detector("USERNAME", explanation="is a listed username")
+def detect_known_usernames(dictionaries: Dictionaries) -> list[Rule]:
+    """Listed usernames. One that is also an ordinary word scores 0 unless its neighbours give it away."""
+
+    def score(listed: Column, ordinary: Column, follows_username: Column) -> Column:
+        announced = follows_username | F.lower(previous_token()).isin(*USERNAME_CUES)
+        return F.when(listed, F.when(~ordinary, 0.8).when(announced, 0.5).when(_heads_a_comment(), 0.9).otherwise(0.0))
+
+    search = ListedTokens(
+        LOWER_USERNAMES.name, lambda token: core_of(token).lower(), before=1, after=len(COMMENT_HEADER)
+    )
+    lookups = [
+        (LOWER_USERNAMES, F.col("term")),
+        (VOCABULARY, F.lower("matched")),
+        (LOWER_USERNAMES, F.lower(previous_token())),
+    ]
+    return [Rule(search, score, lookups)]
+
+
+@detector("USERNAME", explanation="stands as the author in a comment header")
+def detect_poster_usernames(dictionaries: Dictionaries) -> list[Rule]:
+    """Unlisted usernames in headers of the form ``- name (Additional comments)``."""
+    name = core(F.col("matched"))
+    is_author = (previous_token() == "-") & _heads_a_comment() & ~name.contains("@")
+    search = Tokens(f"^{COMMENT_HEADER[1]}$", shift=-2, before=1, after=len(COMMENT_HEADER))
+    return [Rule(search, lambda listed: F.when(~listed & is_author, 0.9), [(LOWER_USERNAMES, F.lower(name))])]
+
+
+@detector("USERNAME", explanation="is a listed username inside an address")
+def detect_embedded_usernames(dictionaries: Dictionaries) -> list[Rule]:
+    """Listed usernames between the ``@`` and ``/`` of a token that holds none of the public e-mail addresses."""
+    address = core(F.get("covered", 0))
+    private = address.rlike("[@/]") & ~contains_any(address, dictionaries.setting("allow_email"))
+    search = ListedPieces(USERNAMES.name, separators="@/")
+    return [Rule(search, lambda listed: F.when(listed & private, 0.7), [(USERNAMES, F.col("term"))])]
+
+
+@detector("USERNAME", explanation="holds a campus id of the form name.number")
+def detect_name_number_ids(dictionaries: Dictionaries) -> list[Rule]:
+    """Tokens that hold a campus id, even as part of an e-mail or web address."""
+    return [Rule(Tokens(r"[a-zA-Z]{2}\.[0-9]"), F.when(core(F.col("matched")).rlike(NAME_NUMBER), 0.5))]
+
+
+@detector("USERNAME", explanation="is a handle after the name of a social network")
+def detect_social_handles(dictionaries: Dictionaries) -> list[Rule]:
+    """The first token with a leading ``@`` shortly after the name of a network."""
+
+    def awaits_handle(waiting: Column, token: Column) -> Column:
+        return F.lower(core(token)).isin(*SOCIAL_NETWORKS) | (waiting & ~token.startswith("@"))
+
+    announced = F.aggregate("before", F.lit(False), awaits_handle)
+    return [Rule(Tokens("^@", before=HANDLE_REACH), F.when(announced, 0.7))]
+
+
+@detector("PERSON", explanation="is the full name of an account holder")
+def detect_account_names(dictionaries: Dictionaries) -> list[Rule]:
+    """Account holders' names of two or more tokens, in any case."""
+    return [
+        Rule(
+            ListedPhrases(FULL_NAMES.name, str.lower),
+            lambda listed: F.when(listed & (F.array_size("covered") > 1), 0.85),
+            [(FULL_NAMES, F.col("term"))],
+        )
+    ]

@@ -1,0 +1,96 @@
+"""What a detector is made of, and the context tests that several of them share."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.lexicon import TermList
+from ticketveil.operators.searches import Search
+
+# A context word counts within ten tokens on either side. It adds 0.35 to a score, to at least 0.4.
+CONTEXT = {"before": 10, "after": 10}
+CONTEXT_BONUS = 0.35
+CONTEXT_FLOOR = 0.4
+
+VOCABULARY = TermList("vocabulary", lambda dictionaries: dictionaries.words("vocabulary"))
+
+
+@dataclass(frozen=True, eq=False)
+class Rule:
+    """A search, and Spark expressions over its concordance rows that judge each hit.
+
+    Attributes:
+        search: Where to look.
+        score: The hit's score, null if it is no finding. With ``lookups``, a function that takes
+            one boolean column for each of them. Of several scores for one range the highest counts.
+        lookups: Pairs of a term list and the term to look for in it.
+        terms: An array; if given, the hit is judged once with each element as its ``term``.
+        entity_type: The hit's type, for a detector that gives more than one.
+    """
+
+    search: Search
+    score: Column | Callable[..., Column]
+    lookups: Sequence[tuple[TermList, Column]] = ()
+    terms: Column | None = None
+    entity_type: Column | None = None
+
+    def lookup_key(self, n: int) -> Column | None:
+        """The lexicon key of the rule's ``n``-th lookup, if it has that many."""
+        if n >= len(self.lookups):
+            return None
+        terms, term = self.lookups[n]
+        return terms.key(term)
+
+    def score_given(self, answers: Sequence[Column]) -> Column:
+        """The score, given the answers to the first, second and further lookups."""
+        return self.score(*answers[: len(self.lookups)]) if self.lookups else self.score
+
+
+@dataclass(frozen=True)
+class Escalation:
+    """The type and score that a finding takes if other detectors find something in its text alone.
+
+    Detectors that give one of ``ignored_types`` are not asked.
+    """
+
+    entity_type: str
+    score: float
+    ignored_types: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Detector:
+    """A named set of rules, with the entity types they can give and the reason shown for a finding."""
+
+    name: str
+    entity_types: tuple[str, ...]
+    rules: Callable[[Dictionaries], Sequence[Rule]]
+    explanation: str | None = None
+    escalation: Escalation | None = None
+
+
+def detector(
+    *entity_types: str, explanation: str | None = None, escalation: Escalation | None = None
+) -> Callable[[Callable[[Dictionaries], Sequence[Rule]]], Detector]:
+    """Make a function from dictionaries to rules into a :class:`Detector` of the same name."""
+    return lambda rules: Detector(rules.__name__, entity_types, rules, explanation, escalation)
+
+
+def previous_token() -> Column:
+    """The token before a hit; null at the start of a text."""
+    return F.try_element_at("before", F.lit(-1))
+
+
+def near(words: Sequence[str]) -> Column:
+    """True if one of ``words`` is among the tokens of a hit or its context, ignoring case."""
+    wanted = [word.lower() for word in words]
+    return F.exists(F.concat("before", "covered", "after"), lambda token: F.lower(token).isin(wanted))
+
+
+def boosted(score: float, condition: Column) -> Column:
+    """``score``, raised by the context bonus where ``condition`` holds."""
+    raised = min(1.0, max(CONTEXT_FLOOR, round(score + CONTEXT_BONUS, 10)))
+    return F.when(condition, raised).otherwise(float(score))

@@ -1,0 +1,87 @@
+"""Detectors for client companies and project codes."""
+
+import re
+import unicodedata
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import Rule, detector
+from ticketveil.functions.text import is_punctuation
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.lexicon import TermList
+from ticketveil.operators.searches import ListedPhrases, ListedSubstrings, Tokens
+
+# The legal forms that end a company's name.
+LEGAL_SUFFIXES = ("inc", "llc", "co", "ltd")
+
+# Company words and tokens are compared without these characters, in lower case.
+_IGNORED = re.compile("[^A-Za-z0-9]+")
+_NO_SUFFIX = "-"
+
+
+def _key(word: Column) -> Column:
+    return F.lower(F.regexp_replace(word, _IGNORED.pattern, ""))
+
+
+def _key_of(word: str) -> str:
+    return _IGNORED.sub("", word).lower()
+
+
+def _company_keys(dictionaries: Dictionaries) -> DataFrame:
+    words = F.regexp_extract_all("entry", F.lit(r"\P{IsWhite_Space}+"), 0)
+    return dictionaries.companies().select(F.transform(words, _key).alias("keys")).where(F.get("keys", 0) != "")
+
+
+def _shortened_companies(dictionaries: Dictionaries) -> DataFrame:
+    """Each name up to a legal suffix, followed by anything that may stand there other than that suffix."""
+    stand_ins = F.array_except(F.lit([*LEGAL_SUFFIXES, _NO_SUFFIX]), F.array("key"))
+    return (
+        _company_keys(dictionaries)
+        .select("keys", F.posexplode("keys").alias("place", "key"))
+        .where((F.col("place") > 0) & F.col("key").isin(*LEGAL_SUFFIXES))
+        .select(F.slice("keys", 1, F.col("place")).alias("stem"), F.explode(stand_ins).alias("stand_in"))
+        .select(F.concat_ws(" ", "stem", "stand_in"))
+    )
+
+
+def _project_spellings(dictionaries: Dictionaries) -> DataFrame:
+    return dictionaries.project_codes().select(F.explode(F.array("entry", F.lower("entry"))))
+
+
+COMPANIES = TermList("company", lambda dictionaries: _company_keys(dictionaries).select(F.array_join("keys", " ")))
+SHORTENED_COMPANIES = TermList("shortened_company", _shortened_companies)
+PROJECT_CODES = TermList("project", _project_spellings)
+
+
+@detector("PROJECT_NUMBER", explanation="holds a listed project code")
+def detect_project_codes(dictionaries: Dictionaries) -> list[Rule]:
+    """Tokens that contain a project code, as listed or wholly in lower case."""
+    search = ListedSubstrings(PROJECT_CODES.name)
+    return [Rule(search, lambda listed: F.when(listed, 0.7), [(PROJECT_CODES, F.col("term"))])]
+
+
+@detector("CLIENT_COMPANY_NAME", explanation="is a listed client company")
+def detect_company_names(dictionaries: Dictionaries) -> list[Rule]:
+    """Listed companies in any case and punctuation. A name that breaks off at its legal suffix scores less."""
+    following = _key(F.get("after", 0))
+    stand_in = F.when(following.isin(*LEGAL_SUFFIXES), following).otherwise(_NO_SUFFIX)
+    return [
+        Rule(
+            ListedPhrases(COMPANIES.name, _key_of, after=1),
+            lambda whole, shortened: F.when(whole, 0.9).when(shortened, 0.8),
+            [(COMPANIES, F.col("term")), (SHORTENED_COMPANIES, F.concat_ws(" ", "term", stand_in))],
+        )
+    ]
+
+
+def _may_be_in_name(token: str) -> bool:
+    return token.istitle() or all(unicodedata.category(character)[0] == "P" for character in token)
+
+
+@detector("CLIENT_COMPANY_NAME", explanation="is a capitalized name with a legal suffix")
+def detect_company_suffixes(dictionaries: Dictionaries) -> list[Rule]:
+    """A legal suffix with the title-case words and the punctuation that lead up to it."""
+    search = Tokens(rf"^(?i:{'|'.join(LEGAL_SUFFIXES)})\.*$", extend_left=_may_be_in_name)
+    words = F.filter("covered", lambda token: ~is_punctuation(token))
+    return [Rule(search, F.when(F.array_size(words) > 1, 0.5))]

@@ -1,0 +1,63 @@
+"""Detectors for e-mail addresses and phone numbers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import CONTEXT, Rule, boosted, detector, near
+from ticketveil.functions.offsets import Pattern
+from ticketveil.operators.allow_lists import is_public_email, is_public_phone
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.searches import Matches
+
+EMAIL = Pattern(r"\b[\w.%+-]+@[\w-]+(?:\.[\w-]+)+\b", hint="@", within_word=True, dead_end=r"\b[\w.%+-]+")
+
+# An address that a mail filter has broken up, such as first.?last@?example.?edu, and its context words.
+DEFANGED_EMAIL = Pattern(
+    r"\b[A-Za-z0-9._%+-]+(?:\?[A-Za-z0-9._%+-]+)*@(?:\?[A-Za-z0-9-]+)+(?:\.(?:\?[A-Za-z0-9-]+)+)+\b",
+    hint=r"@\?",
+    within_word=True,
+    dead_end=r"\b[A-Za-z0-9._%+-]+(?:\?[A-Za-z0-9._%+-]+)*",
+)
+EMAIL_CUES = ("email", "contact", "mail")
+
+# A North American number, or one with another country code.
+PHONE = Pattern(
+    r"(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"
+    r"|\+[2-9](?:[ -]?[0-9]){7,14})(?!\w)",
+    hint=r"[0-9]{3}[) .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}|\+[2-9]",
+)
+
+# What gives away a word as a clock time.
+CLOCK_TIME = Pattern("[0-9]:[0-9]", hint="[0-9]:[0-9]", within_word=True)
+
+# Unix time from the start of 2015 to the end of 2030.
+EPOCH_SECONDS = (1420070400, 1924991999)
+
+
+def is_epoch_time(text: Column) -> Column:
+    """True if the text begins with ten digits that read as a present-day Unix time."""
+    seconds = F.regexp_extract(text, "^[0-9]{10}", 0).try_cast("bigint")
+    return F.coalesce(seconds.between(*EPOCH_SECONDS), F.lit(False))
+
+
+@detector("EMAIL_ADDRESS", explanation="is an e-mail address with a known top-level domain")
+def detect_emails(dictionaries: Dictionaries) -> list[Rule]:
+    """E-mail addresses with a listed top-level domain, except the centre's public ones."""
+    address = F.col("matched")
+    valid = F.lower(F.substring_index(address, ".", -1)).isin(dictionaries.setting("tld"))
+    return [Rule(Matches(EMAIL), F.when(valid & ~is_public_email(address, dictionaries), 1.0))]
+
+
+@detector("EMAIL_ADDRESS", explanation="is an e-mail address broken up by question marks")
+def detect_defanged_emails(dictionaries: Dictionaries) -> list[Rule]:
+    """E-mail addresses with a question mark before every label of the domain."""
+    private = ~is_public_email(F.col("matched"), dictionaries)
+    return [Rule(Matches(DEFANGED_EMAIL, **CONTEXT), F.when(private, boosted(0.6, near(EMAIL_CUES))))]
+
+
+@detector("PHONE_NUMBER", explanation="has the form of a phone number")
+def detect_phones(dictionaries: Dictionaries) -> list[Rule]:
+    """Phone numbers, except the centre's public ones, parts of clock times and Unix times."""
+    number = F.col("matched")
+    genuine = ~is_public_phone(number, dictionaries) & ~is_epoch_time(number)
+    return [Rule(Matches(PHONE, unless_word_has=CLOCK_TIME), F.when(genuine, 0.4))]

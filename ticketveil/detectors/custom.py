@@ -1,0 +1,62 @@
+"""Pattern detectors that a centre supplies as configuration."""
+
+import json
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import CONTEXT, Detector, Rule, boosted, near
+from ticketveil.functions.offsets import Pattern
+from ticketveil.operators.concordance import by_search, concordance
+from ticketveil.operators.searches import Matches
+
+
+@dataclass(frozen=True)
+class CustomPattern:
+    """A regular expression whose matches get ``score``, or more near one of the ``context`` words."""
+
+    name: str
+    entity_type: str
+    pattern: str
+    score: float
+    context: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.score <= 1:
+            raise ValueError(f"{self.name}: the score must lie between 0 and 1")
+        if isinstance(self.context, str):
+            raise ValueError(f"{self.name}: the context must be a list of words")
+        try:
+            re.compile(self.pattern)
+        except re.error as error:
+            raise ValueError(f"{self.name}: invalid pattern: {error}") from error
+
+    def rule(self) -> Rule:
+        """The pattern as a rule."""
+        return Rule(Matches(Pattern(self.pattern), **CONTEXT), boosted(self.score, near(self.context)))
+
+    def detector(self) -> Detector:
+        """The pattern as a detector, to add to an analyzer."""
+        return Detector(self.name, (self.entity_type,), lambda _: [self.rule()], "matches a configured pattern")
+
+
+def parse_patterns(configuration: str) -> list[CustomPattern]:
+    """Read a JSON list of objects with the fields of :class:`CustomPattern`."""
+    return [CustomPattern(**fields) for fields in json.loads(configuration)]
+
+
+def scan_patterns(docs: DataFrame, patterns: Sequence[CustomPattern]) -> DataFrame:
+    """Every match of the patterns, with its score and whether a context word ``boosted`` it."""
+    rules = [pattern.rule() for pattern in patterns]
+    return concordance(docs, [rule.search for rule in rules]).select(
+        "doc_id",
+        "start_pos",
+        "end_pos",
+        by_search([F.lit(pattern.entity_type) for pattern in patterns], "string").alias("entity_type"),
+        by_search([rule.score for rule in rules], "double").alias("score"),
+        by_search([near(pattern.context) for pattern in patterns], "boolean").alias("boosted"),
+        "matched",
+    )

@@ -1,0 +1,58 @@
+"""Detectors for IP addresses and port numbers."""
+
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import CONTEXT, Rule, boosted, detector, near
+from ticketveil.detectors.contact import CLOCK_TIME
+from ticketveil.functions.offsets import Pattern
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.searches import Matches, Tokens
+
+# A number from 0 to 255.
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9][0-9]?)"
+
+IPV4 = Pattern(rf"\b{_OCTET}(?:\.{_OCTET}){{3}}\b", hint=r"[0-9](?:\.[0-9]+){3}", within_word=True)
+
+# Only addresses written in full: with "::" they are too easily confused with source code.
+IPV6 = Pattern(
+    r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])", hint="(?::[0-9A-Fa-f]+){7}", within_word=True
+)
+
+# An address that a mail filter may have broken up, such as 10.?0.?0.?1.
+DEFANGED_IPV4 = Pattern(rf"\b{_OCTET}(?:\.\??{_OCTET}){{3}}\b", hint=r"[0-9](?:\.\??[0-9]+){3}", within_word=True)
+
+# Context words of IP addresses.
+IP_CUES = ("ip", "ipv4", "ipv6")
+DEFANGED_IP_CUES = ("ip", "ipv4")
+
+# A port stands after a colon or after one of these words.
+COLON_PORT = Pattern(r":(?P<span>\s*[0-9]{1,5})\b", hint=":[^!-~]*[0-9]")
+PORT_CUES = ("on", "port")
+MAX_PORT = 65535
+
+
+@detector("SECRET_URL_IP", explanation="is an IP address")
+def detect_ip_addresses(dictionaries: Dictionaries) -> list[Rule]:
+    """IPv4 addresses and fully written IPv6 addresses."""
+    score = boosted(0.6, near(IP_CUES))
+    return [Rule(Matches(pattern, **CONTEXT), score) for pattern in (IPV4, IPV6)]
+
+
+@detector("SECRET_URL_IP", explanation="is an IPv4 address, possibly broken up by question marks")
+def detect_defanged_ips(dictionaries: Dictionaries) -> list[Rule]:
+    """IPv4 addresses with or without a question mark after each dot."""
+    return [Rule(Matches(DEFANGED_IPV4, **CONTEXT), boosted(0.6, near(DEFANGED_IP_CUES)))]
+
+
+@detector("PORT_NUMBER", explanation="is a port number after a colon or a telling word")
+def detect_ports(dictionaries: Dictionaries) -> list[Rule]:
+    """Port numbers, but neither the minutes of a clock time nor a line number after a file name."""
+    extensions = dictionaries.setting("file_ext")
+    number = F.regexp_extract("matched", r"\A\p{IsWhite_Space}*+([0-9]++)\z", 1).try_cast("int")
+    # One character more than the longest extension and its colon, so that a longer word never passes as one.
+    lead = max(map(len, extensions), default=0) + 2
+    after_file = F.lower(F.regexp_extract("lead", r"([^.\p{IsWhite_Space}]*):\z", 1)).isin(extensions)
+    return [
+        Rule(Matches(COLON_PORT, unless_word_has=CLOCK_TIME, lead=lead), F.when((number <= MAX_PORT) & ~after_file, 0.25)),
+        Rule(Tokens(f"^(?i:{'|'.join(PORT_CUES)})$", shift=1), F.when(number <= MAX_PORT, 0.25)),
+    ]

@@ -1,0 +1,76 @@
+"""Detection of postal addresses, and of the blocks that several address lines form."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import Rule, detector
+from ticketveil.functions.offsets import Pattern
+from ticketveil.operators.allow_lists import is_public_address
+from ticketveil.operators.concordance import concordance
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.pages import with_matched
+from ticketveil.operators.searches import Matches
+
+ADDRESS_SCORE = 0.7
+
+# Neighbouring parts of these patterns can all take spaces, so a search tries every way to share
+# them out and stalls on a column-aligned log. The equivalents allow only one way.
+
+# A room and a mail stop: "12 North Hall, Mail Stop 4B".
+CAMPUS = Pattern(
+    r"\b[0-9]{1,5}\s+[\w .'-]+?\s*,?\s*(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b",
+    hint="(?i)Mail[^!-~]+Stop",
+    dead_end=r"\b[0-9]{1,5}\s++[\w .'-]+(?=[ .'-]\w)",
+    equivalent=r"\b[0-9]{1,5}\s+(?!  )[\w .'-]+?(?! )\s*+,?\s*+(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b",
+)
+
+# A street, city, state and ZIP code, with or without the country: "4 Elm Road, Dover, DE 19901".
+STREET = Pattern(
+    r"\b[0-9]{1,6}\s+[A-Za-z0-9 .'-]+?(?:,?\s*|)[A-Za-z .'-]+\s*,?\s*[A-Za-z]{2}\s+[0-9]{5}(?:-[0-9]{4})?"
+    r"(?:\s+(?ai:USA)|\s+(?ai:United)\s+(?ai:States))?\b",
+    hint="[A-Za-z]{2}[^!-~]+[0-9]{5}(?:[^0-9]|$)",
+    dead_end=r"\b[0-9]{1,6}\s++[A-Za-z0-9 .'-]+(?=[ .'-][A-Za-z0-9])",
+    equivalent=(
+        r"\b[0-9]{1,6}\s+(?!   )[A-Za-z0-9 .'-]+?(?:[A-Za-z .'-]|(?:,|[^\S ])\s*(?!  )[A-Za-z .'-]+?)"
+        r"(?! )\s*+,?\s*+[A-Za-z]{2}\s++[0-9]{5}(?:-[0-9]{4})?(?:\s+(?ai:USA)|\s+(?ai:United)\s+(?ai:States))?\b"
+    ),
+)
+
+# A post box: "Box 3527".
+BOX = Pattern(r"(?ai:Box)\s[0-9]{3,6}", hint="(?i)Box[^!-~][0-9]{3}")
+
+# Between the campus line and the street of a block stands at most one line, the organisation's.
+MAX_LINE_FEEDS_IN_GAP = 2
+
+
+@detector("ADDRESS", explanation="has the form of a postal address")
+def detect_postal_addresses(dictionaries: Dictionaries) -> list[Rule]:
+    """Campus, street and post box addresses, except the centre's own."""
+    score = F.when(~is_public_address(F.col("matched"), dictionaries), ADDRESS_SCORE)
+    return [Rule(Matches(pattern), score) for pattern in (CAMPUS, STREET, BOX)]
+
+
+def address_blocks(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """One ADDRESS finding from each campus line to the end of a street address that follows closely."""
+    campus, street, line_feed = (F.col("search") == number for number in range(3))
+    with_mail_stop = docs.where(F.col("text").rlike(CAMPUS.hint))
+    marks = (
+        concordance(with_mail_stop, [Matches(CAMPUS), Matches(STREET), Matches(Pattern("\n"))])
+        .where(line_feed | ~is_public_address(F.col("matched"), dictionaries))
+        .withColumn("position", F.when(campus, F.col("end_pos")).otherwise(F.col("start_pos")))
+    )
+    # Read backwards, both the next street and the line feeds still to come are running aggregates.
+    rest_of_text = (
+        Window.partitionBy("doc_id")
+        .orderBy(F.desc("position"), F.desc("search"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    street_here = F.when(street, F.struct("end_pos", "lines_left"))
+    blocks = (
+        marks.withColumn("lines_left", F.count_if(line_feed).over(rest_of_text))
+        .withColumn("street", F.last(street_here, ignorenulls=True).over(rest_of_text))
+        .where(campus & (F.col("lines_left") - F.col("street.lines_left") <= MAX_LINE_FEEDS_IN_GAP))
+        .select("doc_id", "start_pos", "street.end_pos")
+        .withColumns({"entity_type": F.lit("ADDRESS"), "score": F.lit(ADDRESS_SCORE)})
+    )
+    return with_matched(blocks, with_mail_stop)

@@ -1,0 +1,68 @@
+"""Detectors for access codes, social security numbers and key fingerprints."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import CONTEXT, VOCABULARY, Rule, detector, near
+from ticketveil.functions.offsets import Pattern
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.searches import Matches, Tokens
+
+# The form of an access code, its context words, and software names that only look like one.
+PASSCODE = "^(?:[A-Z2-9]{6}|[0-9]{6})$"
+PASSCODE_CUES = ("access", "code", "passcode")
+NOT_PASSCODES = ("ABAQUS",)
+
+# A social security number, and the groups that are never issued.
+SSN = Pattern(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", hint="[0-9]{3}-[0-9]{2}-[0-9]{4}", within_word=True)
+UNISSUED_SSN = "^(?:000|666|9)|-00-|-0000"
+
+# MD5, SHA-1 and SHA-256 digests written as colon-separated bytes, and their context words.
+FINGERPRINTS = tuple(
+    Pattern(rf"\b(?:[A-Fa-f0-9]{{2}}:){{{size - 1}}}[A-Fa-f0-9]{{2}}\b", hint="(?::[A-Fa-f0-9]{2}){15}", within_word=True)
+    for size in (16, 20, 32)
+)
+FINGERPRINT_CUES = (
+    "fingerprint",
+    "fp",
+    "ssh",
+    "host",
+    "hostkey",
+    "pubkey",
+    "public",
+    "key",
+    "auth",
+    "verify",
+    "known_hosts",
+    "sha1",
+    "sha256",
+    "md5",
+    "rsa",
+)
+
+
+@detector("PASSWORD_CODE", explanation="is a six-character code near a telling word")
+def detect_passcodes(dictionaries: Dictionaries) -> list[Rule]:
+    """Six-character codes that are no ordinary word and stand near a context word."""
+    plausible = ~F.col("matched").isin(*NOT_PASSCODES) & near(PASSCODE_CUES)
+    lookups = [(VOCABULARY, F.lower("matched"))]
+    return [Rule(Tokens(PASSCODE, **CONTEXT), lambda ordinary: F.when(~ordinary & plausible, 0.4), lookups)]
+
+
+@detector("US_SSN", explanation="has the form of a social security number")
+def detect_ssns(dictionaries: Dictionaries) -> list[Rule]:
+    """Social security numbers that could have been issued."""
+    return [Rule(Matches(SSN), F.when(~F.col("matched").rlike(UNISSUED_SSN), 0.5))]
+
+
+@detector("HEX_FINGERPRINT", explanation="has the form of a key fingerprint")
+def detect_hex_fingerprints(dictionaries: Dictionaries) -> list[Rule]:
+    """Key fingerprints. A context word adds 0.25 to the score, a token outside the vocabulary 0.1."""
+    by_context = F.when(near(FINGERPRINT_CUES), 0.6).otherwise(0.35)
+    tokens = F.array_distinct(F.transform("covered", lambda token: F.lower(token)))
+    lookups = [(VOCABULARY, F.col("term"))]
+
+    def score(ordinary: Column) -> Column:
+        return F.round(by_context + F.when(ordinary, 0.0).otherwise(0.1), 2)
+
+    return [Rule(Matches(pattern, **CONTEXT), score, lookups, terms=tokens) for pattern in FINGERPRINTS]

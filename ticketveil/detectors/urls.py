@@ -1,0 +1,80 @@
+"""Web addresses: finding them, taking them apart, and telling public from secret ones."""
+
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.base import Escalation, Rule, detector
+from ticketveil.detectors.contact import EMAIL
+from ticketveil.functions.offsets import Pattern
+from ticketveil.functions.text import contains_any
+from ticketveil.operators.concordance import concordance
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.searches import Matches
+
+# Optional scheme, dotted host, optional port and path; sentence punctuation at the end is left out.
+URL = Pattern(
+    r"""\b(?ai:https?://)?(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b(?::[0-9]+)?(?:[/?#][^\s<>"]*)?(?<![.,;:!?)'])""",
+    hint=r"[A-Za-z0-9-]\.[A-Za-z]{2}",
+    within_word=True,
+    dead_end=r"\b[A-Za-z0-9-](?:(?!\.\.|(?ai:https?://))[A-Za-z0-9.-])*",
+)
+_SCHEME = "^(?i:https?://)"
+_SEARCH = Matches(URL, unless_word_has=EMAIL)
+
+# Words that make a foreign address secret, and the form pages that are secret on the centre's own site.
+PRIVATE_WORDS = ("personal", "pwd")
+SUBMISSION_PAGE = r"https://www\.(?:{hosts})/node/[0-9]+/submission/[0-9]+"
+
+
+def url_host(url: Column) -> Column:
+    """The lower-cased host of a web address, without scheme or port."""
+    return F.lower(F.regexp_extract(url, f"{_SCHEME}?([A-Za-z0-9.-]+)", 1))
+
+
+def _tld(url: Column) -> Column:
+    return F.substring_index(url_host(url), ".", -1)
+
+
+def _path(url: Column) -> Column:
+    return F.regexp_extract(url, f"{_SCHEME}?[^/?#]+([^?#]*)", 1)
+
+
+def _is_web_address(url: Column, dictionaries: Dictionaries) -> Column:
+    """False for an unknown top-level domain, and for a bare file name such as ``run.sh``."""
+    tld = _tld(url)
+    return tld.isin(dictionaries.setting("tld")) & ~(tld.isin(dictionaries.setting("file_ext")) & (_path(url) == ""))
+
+
+def find_urls(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """The web addresses in ``docs``, with their bounds, ``url``, ``host``, ``tld`` and ``url_path``."""
+    url = F.col("matched")
+    return (
+        concordance(docs, [_SEARCH])
+        .where(_is_web_address(url, dictionaries))
+        .select(
+            "doc_id",
+            "start_pos",
+            "end_pos",
+            url.alias("url"),
+            url_host(url).alias("host"),
+            _tld(url).alias("tld"),
+            _path(url).alias("url_path"),
+        )
+    )
+
+
+@detector(
+    "PUBLIC_URL_IP",
+    "SECRET_URL_IP",
+    explanation="is a web address, classed by what it reveals and where it points",
+    escalation=Escalation("SECRET_URL_IP", 0.9, ignored_types=("PORT_NUMBER", "SECRET_URL_IP", "PUBLIC_URL_IP")),
+)
+def detect_urls(dictionaries: Dictionaries) -> list[Rule]:
+    """Web addresses. One is secret if it holds personal data, a private word, or leads to a submitted form."""
+    url, home_hosts = F.col("matched"), dictionaries.setting("home_host")
+    submission = SUBMISSION_PAGE.format(hosts="|".join(map(re.escape, home_hosts)))
+    secret = F.when(contains_any(url, home_hosts), url.rlike(submission)).otherwise(contains_any(url, PRIVATE_WORDS))
+    score = F.when(_is_web_address(url, dictionaries), F.when(url.rlike(_SCHEME), 0.6).otherwise(0.5))
+    return [Rule(_SEARCH, score, entity_type=F.when(secret, "SECRET_URL_IP").otherwise("PUBLIC_URL_IP"))]

@@ -1,0 +1,48 @@
+"""Entity types, and how the labels of annotators and older experiments map onto them."""
+
+# The tag of a token that belongs to no entity.
+OUTSIDE = "O"
+
+# Types that anonymization replaces unless the caller names others.
+ANONYMIZED_TYPES = (
+    "EMAIL_ADDRESS",
+    "PHONE_NUMBER",
+    "US_SSN",
+    "NRP",
+    "PERSON",
+    "LOCATION",
+    "ADDRESS",
+    "USERNAME",
+    "CLIENT_COMPANY_NAME",
+    "PROJECT_NUMBER",
+    "PASSWORD_CODE",
+    "SECRET_URL_IP",
+    "ID_NUMBER",
+    "PORT_NUMBER",
+)
+
+# Types that the analyzer accepts from an outside model.
+MODEL_TYPES = (
+    "PERSON",
+    "ID",
+    "NRP",
+    "PUBLIC_URL_IP",
+    "SECRET_URL_IP",
+    "CLIENT_COMPANY_NAME",
+    "CLIENT_NAME",
+    "ADDRESS",
+    "LOCATION",
+    "LOC",
+)
+
+# Types that give access to a system rather than identify a person.
+TECHNICAL_SECRETS = ("SECRET_URL_IP", "PASSWORD_CODE", "HEX_FINGERPRINT", "PORT_NUMBER")
+
+# Annotators' labels and the analyzer types they are scored as.
+ANNOTATION_ALIGNMENT = {"CLIENT_NAME": "PERSON", "ETHNICITY": "NRP", "ADDRESS": "LOCATION", "SSN": "US_SSN"}
+
+# Analyzer types that are scored under another name.
+PREDICTION_ALIGNMENT = {"ADDRESS": "LOCATION"}
+
+# Spellings found in stored experiments and the labels they are read as.
+STORED_ALIGNMENT = {"ADDRESS": "LOCATION", "CLIENT_NAME": "PERSON"}

@@ -1,0 +1,78 @@
+"""Expressions over arrays inside one row, each close to linear in the length of its array.
+
+Array arguments are read many times, so pass a column or a value bound with :func:`let`.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``; Spark would evaluate it anew in every call of a lambda."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def indices_where(array: Column, holds: Callable[[Column, Column], Column]) -> Column:
+    """The 0-based places at which ``holds(element, place)`` is true."""
+    return F.array_compact(F.transform(array, lambda element, place: F.when(holds(element, place), place)))
+
+
+def count_leading(array: Column, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, how many elements satisfy ``holds``; they must all precede the others."""
+
+    def advance(known: Column, bit: Column) -> Column:
+        further = known + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.try_element_at(array, further)), further).otherwise(known)
+
+    highest_bit = F.log2(F.array_size(array) + 1).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+
+
+def segments(array: Column, heads: Column, build: Callable[[Column, Column], Column]) -> Column:
+    """Cut ``array`` before each place in ``heads`` and give ``build(first, last)`` for every piece."""
+
+    def pieces(cuts: Column) -> Column:
+        return F.transform(
+            cuts, lambda first, k: build(first, F.coalesce(F.get(cuts, k + 1), F.array_size(array)) - 1)
+        )
+
+    return let(heads, pieces)
+
+
+def runs(
+    array: Column, continues: Callable[[Column, Column], Column], build: Callable[[Column, Column], Column]
+) -> Column:
+    """``build(first, last)`` for each maximal run in which ``continues(previous, element)`` holds."""
+    heads = indices_where(array, lambda element, i: (i == 0) | ~continues(F.get(array, i - 1), element))
+    return segments(array, heads, build)
+
+
+def between(array: Column, first: Column, last: Column) -> Column:
+    """The elements from place ``first`` to place ``last``, both included."""
+    return F.slice(array, first + 1, last - first + 1)
+
+
+def paint(size: Column, ranges: Column, background: str) -> Column:
+    """One label per token, from sorted, disjoint ``(first_token, last_token, label)`` ranges."""
+
+    def blank_after(previous: Column, until: Column) -> Column:
+        return F.array_repeat(F.lit(background), until - F.coalesce(previous.last_token + 1, F.lit(0)))
+
+    def painted(known: Column) -> Column:
+        stretches = F.transform(
+            known,
+            lambda this, k: F.concat(
+                blank_after(F.get(known, k - 1), this.first_token),
+                F.array_repeat(this.label, this.last_token - this.first_token + 1),
+            ),
+        )
+        return F.concat(F.flatten(stretches), blank_after(F.try_element_at(known, F.lit(-1)), size))
+
+    return let(ranges, painted)
+
+
+def total(array: Column, amount: Callable[[Column], Column]) -> Column:
+    """The sum of the integer ``amount`` over the elements."""
+    return F.aggregate(array, F.lit(0), lambda so_far, element: so_far + amount(element))

@@ -1,0 +1,22 @@
+"""Calendar expressions in UTC, whatever the session's time zone is."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SECONDS_PER_DAY = 86_400
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_month(instant: Column) -> Column:
+    """The UTC month of a timestamp, written ``yyyy-MM``."""
+    return F.date_format(utc_date(instant), "yyyy-MM")
+
+
+def utc_half_year(instant: Column) -> Column:
+    """A number that rises by one with every UTC half-year."""
+    day = utc_date(instant)
+    return F.year(day) * 2 + (F.month(day) > 6).cast("int")

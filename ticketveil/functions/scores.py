@@ -1,0 +1,24 @@
+"""Precision, recall and F-scores from counts. A division by zero gives 0."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ratio(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole``, or 0 if that is undefined."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def f_score(hits: Column, gold: Column, predicted: Column, beta: int) -> Column:
+    """The F-score that weighs recall ``beta`` times as much as precision."""
+    return ratio((1 + beta**2) * hits, beta**2 * gold + predicted)
+
+
+def pii_scores() -> dict[str, Column]:
+    """Type-blind scores from the columns ``gold_tokens``, ``flagged_tokens`` and ``hit_tokens``."""
+    hits, gold, flagged = F.col("hit_tokens"), F.col("gold_tokens"), F.col("flagged_tokens")
+    return {
+        "pii_precision": ratio(hits, flagged),
+        "pii_recall": ratio(hits, gold),
+        "pii_f2": f_score(hits, gold, flagged, beta=2),
+    }

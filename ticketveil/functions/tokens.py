@@ -1,0 +1,96 @@
+"""Tokens and sentences of a text, as arrays inside its row."""
+
+import re
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ticketveil.functions.arrays import count_leading, indices_where, let, segments
+from ticketveil.functions.offsets import TextBatch, portions
+from ticketveil.functions.text import Slicer, is_punctuation, with_slicer
+
+# From a token's first to its last character among A-Z, a-z and 0-9.
+_CORE = re.compile(r"[A-Za-z0-9](?s:.*[A-Za-z0-9])?")
+
+# Tokens that end a sentence.
+_SENTENCE_ENDS = (".", "!", "?")
+
+
+def _token_lists(batch: TextBatch) -> pa.Array:
+    origins = np.repeat(batch.text_starts[:-1], np.diff(batch.first_tokens))
+    starts, ends = (batch.token_bounds - origins).astype(np.int32)
+    tokens = pa.StructArray.from_arrays(
+        [starts, ends, batch.tokens.dictionary_decode()], ["start_pos", "end_pos", "token"]
+    )
+    return pa.ListArray.from_arrays(batch.first_tokens, tokens)
+
+
+def _tokenize(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_token_lists(TextBatch(texts[rows])) for rows in portions(texts)])
+
+
+def tokenize(text: Column) -> Column:
+    """The ``(start_pos, end_pos, token)`` list of a text; empty for null.
+
+    Web and e-mail addresses, handles and dotted words stay whole. A line break, or two or more
+    white-space characters, make one token; a single space makes none.
+    """
+    tokenizer = F.arrow_udf(_tokenize, "array<struct<start_pos: int, end_pos: int, token: string>>")
+    return tokenizer(F.make_valid_utf8(text))
+
+
+def core(token: Column) -> Column:
+    """The token without leading and trailing characters outside A-Z, a-z and 0-9."""
+    return F.regexp_extract(token, _CORE.pattern, 0)
+
+
+def core_of(token: str) -> str:
+    """:func:`core` of a Python string."""
+    match = _CORE.search(token)
+    return match[0] if match else ""
+
+
+def shape(token: Column) -> Column:
+    """``X`` for capitals, ``x`` for other letters, ``d`` for digits, with runs cut to four."""
+    for characters, symbol in ((r"[\p{L}&&\P{Lu}]", "x"), (r"\p{Lu}", "X"), (r"\p{Nd}", "d")):
+        token = F.regexp_replace(token, characters, symbol)
+    return F.regexp_replace(token, r"(?s)(.)\1{4,}+", "$1$1$1$1")
+
+
+def token_range(tokens: Column, start: Column, end: Column) -> Column:
+    """``(first_token, last_token)`` of the tokens that a range overlaps; first exceeds last if there is none."""
+    return F.struct(
+        count_leading(tokens, lambda token: token.end_pos <= start).alias("first_token"),
+        (count_leading(tokens, lambda token: token.start_pos < end) - 1).alias("last_token"),
+    )
+
+
+def sentences(text: Column, tokens: Column) -> Column:
+    """The ``(first_token, last_token, start_pos, end_pos, sentence)`` list of a tokenized text.
+
+    After a full stop, exclamation mark or question mark, the next token that is not punctuation
+    opens a new sentence.
+    """
+
+    def ends_sentence(place: Column) -> Column:
+        return F.get(tokens, place).token.isin(*_SENTENCE_ENDS)
+
+    def openers(places: Column) -> Column:
+        return F.filter(places, lambda i, k: (i == 0) | (ends_sentence(F.get(places, k - 1)) & ~ends_sentence(i)))
+
+    def describe(cut: Slicer, first: Column, last: Column) -> Column:
+        start, end = F.get(tokens, first).start_pos, F.get(tokens, last).end_pos
+        return F.struct(
+            first.alias("first_token"),
+            last.alias("last_token"),
+            start.alias("start_pos"),
+            end.alias("end_pos"),
+            cut(start, end).alias("sentence"),
+        )
+
+    telling = indices_where(tokens, lambda token, i: (i == 0) | ends_sentence(i) | ~is_punctuation(token.token))
+    return with_slicer(
+        text, lambda cut: segments(tokens, let(telling, openers), lambda first, last: describe(cut, first, last))
+    )

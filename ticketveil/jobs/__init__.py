@@ -1,0 +1 @@
+"""End-to-end jobs: each reads its input, runs the operators and stores the outcome."""

@@ -1,0 +1,95 @@
+"""Builds the data sets for training and evaluation from annotated tickets."""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.operators import annotations, gold, splits
+from ticketveil.session import materialize, spread
+from ticketveil.sources.batch_table import BatchTable
+from ticketveil.sources.storage import Storage, publish_table
+from ticketveil.sources.text_files import read_matching
+
+logger = logging.getLogger(__name__)
+
+_SAMPLE_KEY = ["file_name", "entry_index"]
+_CONVERSION = "conversion="
+
+
+@dataclass(frozen=True)
+class Conversion:
+    """The folder that a conversion wrote, and its set of all samples."""
+
+    folder: str
+    samples: DataFrame
+
+
+def import_annotations(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:
+    """The numbered samples of the JSON files that match a glob. What is set aside is written with its reason."""
+    entries = materialize(annotations.parse_entries(read_matching(spark, pattern)))
+    annotations.rejected(entries).hint("rebalance").write.parquet(rejected_folder)
+    return annotations.number_samples(annotations.accepted(entries))
+
+
+def write_manifest(samples: DataFrame, path: str, shares: Sequence[float] = splits.DEFAULT_SHARES, seed: int = 0) -> DataFrame:
+    """Draw a split of the samples, store it under a new path, and give the stored manifest."""
+    return publish_table(splits.draw_split(samples.select("sample_id"), shares, seed), path)
+
+
+def apply_manifest(samples: DataFrame, manifest: DataFrame, output_folder: str) -> DataFrame:
+    """Write the listed samples as one data set per split in a new folder, and report how the two have drifted."""
+    with Storage(samples.sparkSession).publishing(output_folder) as draft:
+        _write_splits(samples.join(manifest, "sample_id"), draft)
+    return splits.manifest_drift(samples, manifest)
+
+
+def _write_splits(assigned: DataFrame, folder: str) -> None:
+    for name in splits.SPLIT_NAMES:
+        assigned.where(F.col("split_name") == name).write.parquet(f"{folder}/{name}")
+
+
+def convert(
+    spark: SparkSession, pattern: str, output_folder: str, shares: Sequence[float] = splits.DEFAULT_SHARES, seed: int = 0
+) -> Conversion:
+    """Turn annotation files into the cleaned sets ``all``, ``training``, ``dev`` and ``test``.
+
+    Each run writes a new ``conversion=<n>`` folder, which also holds what was ``rejected``, an
+    ``audit`` of the labels that cleaning changed, and the ``label_distribution``. The ``manifest``
+    beside it is shared by all runs: a sample keeps its split, and only new samples are drawn.
+    """
+    splits.check_shares(shares)
+    storage = Storage(spark)
+    folder = f"{output_folder}/{_CONVERSION}{max(map(int, storage.names(output_folder, _CONVERSION)), default=0) + 1}"
+    with storage.publishing(folder) as draft:
+        samples = import_annotations(spark, pattern, f"{draft}/rejected")
+        manifest = _extended_manifest(samples, f"{output_folder}/manifest", shares, seed)
+        cleaned = gold.with_gold(spread(samples, *_SAMPLE_KEY).join(manifest, _SAMPLE_KEY))
+        cleaned = materialize(cleaned.withColumn("token_count", F.array_size("tokens")).drop("tokens").hint("rebalance"))
+        converted = cleaned.select(
+            "sample_id",
+            *_SAMPLE_KEY,
+            "split_name",
+            "text",
+            "token_count",
+            F.transform("gold", lambda span: F.struct(*[span[name].alias(name) for name in gold.ENTITY_FIELDS])).alias("spans"),
+            (F.array_size("cleaned") - F.array_size("gold")).alias("dropped"),
+        ).withColumnRenamed("spans", "entities")
+        converted.write.parquet(f"{draft}/{splits.ALL}")
+        _write_splits(converted, draft)
+        changed = (F.col("outcome") != gold.KEPT) | F.col("clamped") | F.col("trimmed") | F.col("snapped")
+        gold.audit(cleaned).where(changed).write.parquet(f"{draft}/audit")
+        splits.label_distribution_wide(cleaned).write.parquet(f"{draft}/label_distribution")
+    logger.info("wrote the data sets and their reports to %s", folder)
+    return Conversion(folder, spark.read.schema(converted.schema).parquet(f"{folder}/{splits.ALL}"))
+
+
+def _extended_manifest(samples: DataFrame, folder: str, shares: Sequence[float], seed: int) -> DataFrame:
+    """The stored split with the new samples added. Its key stays valid when further files shift the numbers."""
+    manifest = BatchTable(samples.sparkSession, folder, "file_name string, entry_index int, split_name string")
+    unlisted = samples.select(*_SAMPLE_KEY).join(manifest.read(), _SAMPLE_KEY, "left_anti")
+    if not unlisted.isEmpty():
+        manifest.append(splits.draw_split(unlisted, shares, seed))
+    return manifest.read()

@@ -1,0 +1,76 @@
+"""Runs an evaluation as a logged experiment, and reviews stored ones."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANNOTATION_ALIGNMENT
+from ticketveil.operators import evaluation, gold, metrics, splits
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.session import materialize
+from ticketveil.sources.experiments import ExperimentStore, UnknownRunError
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Experiment:
+    """A finished run and its single row of scores."""
+
+    run_id: str
+    scores: DataFrame
+
+
+@dataclass(frozen=True)
+class Review:
+    """A stored run's report of metrics and histograms, and its three lists of errors."""
+
+    run_id: str
+    report: DataFrame
+    false_positives: DataFrame
+    false_negatives: DataFrame
+    mislabels: DataFrame
+
+
+def run_experiment(
+    samples: DataFrame, analyzer: Analyzer, results_folder: str, model_name: str = "rules", dataset_name: str = splits.ALL
+) -> Experiment:
+    """Analyze annotated samples, store the token results under a new run id, and log how they score.
+
+    The scores are computed from the stored files, so a later review gives the same ones.
+    """
+    store = ExperimentStore(samples.sparkSession, results_folder)
+    tokens = evaluation.token_results(evaluation.predict(samples, analyzer))
+    run_id = store.add_run(tokens.withColumnRenamed("sample_id", "sentence_id"))
+
+    unsplit = gold.evaluable(samples).withColumn("split_name", F.lit(None).cast("string"))
+    dataset = splits.fingerprints(unsplit).first()
+    pairs = materialize(metrics.label_pairs(store.tokens(run_id)))
+    # Aggregating once more turns a run without tokens into a row of zeros.
+    measures = [F.first(name).alias(name) for name in (*metrics.RUN_METRICS, *metrics.PII_COUNTS, *metrics.PII_SCORES)]
+    sample_count = F.lit(dataset.samples if dataset else 0).cast("bigint").alias("samples")
+    scores = metrics.run_scores(pairs).agg(sample_count, *measures).fillna(0)
+
+    record = {
+        "parameters": {"model_name": model_name, "dataset_name": dataset_name, "detectors": analyzer.detector_names},
+        "label_mapping": ANNOTATION_ALIGNMENT,
+        "dataset_hash": dataset.fingerprint if dataset else None,
+        "scores": scores.first().asDict(),
+    }
+    store.add_log(run_id, record, metrics.confusion(pairs).drop("run_id"))
+    logger.info("run %s of %s scored %s", run_id, model_name, record["scores"])
+    return Experiment(run_id, scores)
+
+
+def review_run(store: ExperimentStore, run_id: str | None = None) -> Review:
+    """Review a stored run, by default the newest, without running the analyzer again."""
+    if run_id is None:
+        run_id = next(iter(store.run_ids()), None)
+    if run_id is None:
+        raise UnknownRunError(f"no runs in {store.tokens_folder}")
+    results = store.tokens(run_id)
+    errors = metrics.errors(results)
+    lists = [errors.where(F.col("error_kind") == kind) for kind in ("false_positive", "false_negative", "mislabel")]
+    return Review(run_id, metrics.report(results), *lists)

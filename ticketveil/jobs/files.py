@@ -1,0 +1,74 @@
+"""Anonymizes folders of ticket files and of bulk exports, one output file per input."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANONYMIZED_TYPES
+from ticketveil.functions.text import anonymized_path
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.anonymize import anonymize, out_path
+from ticketveil.operators.threads import anonymize_threads
+from ticketveil.session import materialize
+from ticketveil.sources.text_files import TextFolder
+
+
+def _folders(spark: SparkSession, input_folder: str, output_folder: str) -> tuple[TextFolder, TextFolder]:
+    source, target = TextFolder(spark, input_folder), TextFolder(spark, output_folder)
+    if source.overlaps(target):
+        raise ValueError("input and output folder must lie apart, so that no input is ever overwritten")
+    return source, target
+
+
+def anonymize_ticket_folder(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    entities: Collection[str] = ANONYMIZED_TYPES,
+    manifest: DataFrame | None = None,
+    model_spans: DataFrame | None = None,
+) -> DataFrame:
+    """Write an anonymized copy of each ticket file, and report on every one.
+
+    By default all files below ``input_folder`` are taken, with their path as ``doc_id``. A
+    ``manifest(path, doc_id)`` names the expected files instead, and the ids that ``model_spans`` use.
+    A file that is missing or unreadable gets the ``status`` ``missing``, and the job goes on.
+    """
+    source, target = _folders(spark, input_folder, output_folder)
+    expected = source.list().withColumn("doc_id", F.col("path")) if manifest is None else manifest
+    # Spans are only valid for the very text they were found in, even if a file changes meanwhile.
+    docs = materialize(source.read(expected.select("path", "doc_id"), key="doc_id"))
+    report = materialize(
+        anonymize(docs, analyzer.spans(docs, entities, model_spans)).select(
+            "path",
+            "doc_id",
+            out_path(),
+            F.when(F.col("anonymized_text").isNull(), "missing").otherwise("written").alias("status"),
+            "replaced",
+            "anonymized_text",
+        )
+    )
+    target.write(report.select("out_path", "anonymized_text").toDF("path", "text").dropna())
+    return report
+
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``content`` of every file below a folder; the content of an unreadable one is null."""
+    source = TextFolder(spark, folder)
+    return source.read(source.list()).toDF("file_name", "content")
+
+
+def anonymize_export_folder(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    entities: Collection[str] = ANONYMIZED_TYPES,
+) -> DataFrame:
+    """Write an anonymized copy of each bulk export, with its delimiters intact, and report on every one."""
+    _, target = _folders(spark, input_folder, output_folder)
+    report = materialize(anonymize_threads(materialize(read_exports(spark, input_folder)), analyzer, entities))
+    target.write(report.select(anonymized_path(F.col("file_name")), "anonymized_content").toDF("path", "text").dropna())
+    return report

@@ -1,0 +1,21 @@
+"""Takes in the spans that outside models deliver."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.operators.model_spans import ACCEPTED, validate
+from ticketveil.session import materialize
+from ticketveil.sources.storage import Storage
+
+
+def take_in_model_spans(model_spans: DataFrame, docs: DataFrame, output_folder: str) -> DataFrame:
+    """Write usable spans to ``accepted`` and the others, with their status, to ``quarantine`` in a new folder.
+
+    Returns every distinct row with its verdict. The stored rows hold none of the tickets' text.
+    """
+    verdicts = materialize(validate(model_spans, docs))
+    usable = F.col("status") == ACCEPTED
+    with Storage(docs.sparkSession).publishing(output_folder) as draft:
+        verdicts.where(usable).select(*model_spans.columns).write.parquet(f"{draft}/accepted")
+        verdicts.where(~usable).drop("matched").write.parquet(f"{draft}/quarantine")
+    return verdicts

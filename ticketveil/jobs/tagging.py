@@ -1,0 +1,61 @@
+"""Trains, publishes and applies a centre's own tagger."""
+
+import logging
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANONYMIZED_TYPES
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.anonymize import anonymize
+from ticketveil.operators.spans import merge_overlapping
+from ticketveil.operators.tagger import Tagger, Training, train_linear
+from ticketveil.session import materialize
+from ticketveil.sources.models import ModelStore
+from ticketveil.sources.storage import publish_table
+
+logger = logging.getLogger(__name__)
+
+
+def train_and_publish(
+    training: DataFrame,
+    dev: DataFrame,
+    store: ModelStore,
+    name: str,
+    version: str,
+    train: Callable[[DataFrame, DataFrame], Training] = train_linear,
+) -> dict[str, float]:
+    """Train on annotated samples, publish the candidate with the best dev F1, and give every candidate's.
+
+    Raises:
+        FileExistsError: Before any training, if the version is already published.
+    """
+    if store.has(name, version):
+        raise FileExistsError(f"model {name} {version} exists; choose a new version")
+    outcome = train(training, dev)
+    for candidate, score in outcome.dev_scores.items():
+        logger.info("candidate %s: dev F1 %.4f", candidate, score)
+    store.publish(name, version, outcome)
+    return outcome.dev_scores
+
+
+def tag_tickets(docs: DataFrame, tagger: Tagger, model_name: str, output_path: str) -> DataFrame:
+    """Store a tagger's spans in the layout in which outside models deliver theirs."""
+    return publish_table(tagger.spans(docs).withColumn("model", F.lit(model_name)), output_path)
+
+
+def anonymize_with_model(
+    docs: DataFrame, analyzer: Analyzer, tagger: Tagger, output_path: str, entities: Collection[str] = ANONYMIZED_TYPES
+) -> DataFrame:
+    """Store the documents as rules and tagger anonymize them, with the ``rule_chars`` that rules alone cover."""
+    by_rules = materialize(analyzer.spans(docs, entities))
+    by_tagger = tagger.spans(docs).where(F.col("entity_type").isin(list(entities)))
+    rule_cover = (
+        merge_overlapping(by_rules.withColumn("entity_type", F.lit("ANY")))
+        .groupBy("doc_id")
+        .agg(F.sum(F.col("end_pos") - F.col("start_pos")).cast("int").alias("rule_chars"))
+    )
+    anonymized = anonymize(docs, by_rules.unionByName(by_tagger)).join(rule_cover, "doc_id", "left")
+    columns = ["doc_id", F.coalesce("rule_chars", F.lit(0)).alias("rule_chars"), "hidden_chars", "anonymized_text"]
+    return publish_table(anonymized.select(*columns), output_path)

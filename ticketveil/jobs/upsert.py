@@ -1,0 +1,44 @@
+"""Keeps a table of anonymized tickets current, with one row per path."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANONYMIZED_TYPES
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.anonymize import anonymize
+from ticketveil.operators.deliveries import latest_versions, version
+from ticketveil.sources.batch_table import BatchTable
+
+
+class AnonymizedTickets:
+    """The newest version of every path, anonymized. No original text is stored."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "path string, doc_id bigint, modified_at timestamp, anonymized_text string"
+        self._table = BatchTable(spark, folder, schema, merge=latest_versions)
+
+    def read(self) -> DataFrame:
+        """``path``, ``doc_id``, ``modified_at`` and ``anonymized_text`` as they are now."""
+        return self._table.read()
+
+    def upsert(
+        self,
+        deliveries: DataFrame,
+        analyzer: Analyzer,
+        entities: Collection[str] = ANONYMIZED_TYPES,
+        model_spans: DataFrame | None = None,
+    ) -> None:
+        """Merge a batch. Only deliveries that are newer than what is stored are analyzed.
+
+        The batch takes effect whole or not at all, and merging it again changes nothing.
+        """
+        stored = self._table.unmerged().groupBy("path").agg(F.max(version()).alias("stored"))
+        news = (
+            latest_versions(deliveries.select("path", "doc_id", "modified_at", "text"))
+            .join(stored, "path", "left")
+            .where(F.col("stored").isNull() | (version() > F.col("stored")))
+        )
+        anonymized = anonymize(news, analyzer.spans(news, entities, model_spans))
+        self._table.append(anonymized.select("path", "doc_id", "modified_at", "anonymized_text"))

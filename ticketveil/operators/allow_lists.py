@@ -1,0 +1,44 @@
+"""The centre's own public e-mail addresses, phone numbers, accounts and postal addresses."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.text import contains_any
+from ticketveil.operators.dictionaries import Dictionaries
+
+
+def is_public_email(text: Column, dictionaries: Dictionaries) -> Column:
+    """True if the text, in lower case, is an allowed e-mail address."""
+    return F.lower(text).isin(dictionaries.setting("allow_email"))
+
+
+def is_public_phone(text: Column, dictionaries: Dictionaries) -> Column:
+    """True if the text's digits contain an allowed number, so that a country code makes no difference."""
+    return contains_any(F.regexp_replace(text, "[^0-9]+", ""), dictionaries.setting("allow_phone"))
+
+
+def is_public_account(text: Column, dictionaries: Dictionaries) -> Column:
+    """True if the text is exactly an allowed username."""
+    return text.isin(dictionaries.setting("allow_user"))
+
+
+def is_public_address(text: Column, dictionaries: Dictionaries) -> Column:
+    """True if the text contains an allowed postal address, ignoring case."""
+    return contains_any(F.lower(text), [address.lower() for address in dictionaries.setting("allow_address")])
+
+
+_TESTS = {
+    "EMAIL_ADDRESS": is_public_email,
+    "PHONE_NUMBER": is_public_phone,
+    "USERNAME": is_public_account,
+    "ADDRESS": is_public_address,
+}
+
+
+def mark_public(findings: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """Add ``suppressed``: whether a finding's ``matched`` text is on the allow list of its ``entity_type``."""
+    verdicts = [
+        F.when(F.col("entity_type") == entity_type, is_public(F.col("matched"), dictionaries))
+        for entity_type, is_public in _TESTS.items()
+    ]
+    return findings.withColumn("suppressed", F.coalesce(*verdicts, F.lit(False)))

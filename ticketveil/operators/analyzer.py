@@ -1,0 +1,116 @@
+"""The analyzer: a registry of detectors, and the findings that they and outside models give together."""
+
+import copy
+from collections.abc import Collection, Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.detectors import BUILT_IN
+from ticketveil.detectors.base import Detector
+from ticketveil.entities import MODEL_TYPES
+from ticketveil.operators.detection import Detection
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.model_spans import usable, within_text
+from ticketveil.operators.pages import with_matched
+from ticketveil.operators.spans import SPAN_COLUMNS, drop_dominated, highest_scores
+from ticketveil.operators.tagger import Tagger
+
+MODEL_RECOGNIZER = "model"
+NO_EXPLANATION = "N/A"
+
+
+class Analyzer:
+    """Finds personal data in ``docs(doc_id, text)``, which hold one row per ``doc_id`` of any type.
+
+    It runs its detectors and, if it has one, the centre's own ``tagger``. An analyzer is immutable
+    and prepares its dictionaries once, so keep it for all batches of a job.
+    """
+
+    def __init__(self, dictionaries: Dictionaries, detectors: Iterable[Detector] = BUILT_IN, tagger: Tagger | None = None):
+        self._dictionaries = dictionaries
+        self._tagger = tagger
+        self._detectors = {detector.name: detector for detector in detectors}
+        self._prepared: dict[tuple[Detector, ...], Detection] = {}
+
+    @property
+    def detector_names(self) -> list[str]:
+        """The names of the registered detectors, sorted."""
+        return sorted(self._detectors)
+
+    def with_detectors(self, *detectors: Detector) -> "Analyzer":
+        """An analyzer with these detectors added, each in place of any that has its name."""
+        return Analyzer(self._dictionaries, [*self._detectors.values(), *detectors], self._tagger)
+
+    def without(self, *names: str) -> "Analyzer":
+        """An analyzer that lacks the named detectors."""
+        removed = self._named(names)
+        remaining = [each for each in self._detectors.values() if each not in removed]
+        return Analyzer(self._dictionaries, remaining, self._tagger)
+
+    def with_tagger(self, tagger: Tagger) -> "Analyzer":
+        """An analyzer that also reports this tagger's spans. It shares the prepared dictionaries."""
+        extended = copy.copy(self)
+        extended._tagger = tagger
+        return extended
+
+    def _named(self, names: Collection[str]) -> list[Detector]:
+        if unknown := sorted(set(names) - set(self._detectors)):
+            raise ValueError(f"unknown detectors: {', '.join(unknown)}")
+        return [detector for name, detector in self._detectors.items() if name in names]
+
+    def detect(
+        self, docs: DataFrame, entities: Collection[str] | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """What each detector finds, zero scores included: the span columns, ``matched`` and ``recognizer``.
+
+        ``entities`` and ``only`` narrow the result to some types or detectors. Detectors that cannot
+        contribute are not run, and narrowing never changes a finding that remains.
+        """
+        chosen = tuple(
+            detector
+            for detector in self._named(self._detectors if only is None else only)
+            if entities is None or not set(entities).isdisjoint(detector.entity_types)
+        )
+        if chosen not in self._prepared:
+            self._prepared[chosen] = Detection(self._dictionaries, chosen, list(self._detectors.values()))
+        return _of_types(self._prepared[chosen].run(docs), entities)
+
+    def spans(
+        self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
+    ) -> DataFrame:
+        """All spans with a score above 0, repeats and overlaps included.
+
+        They settle to the same result as the findings of :meth:`analyze`, and cost less.
+        """
+        spans = self.detect(docs, entities).where(F.col("score") > 0).select(*SPAN_COLUMNS)
+        guesses = self._guesses(docs, entities, model_spans)
+        return spans if guesses is None else spans.unionByName(within_text(guesses, docs))
+
+    def analyze(
+        self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
+    ) -> DataFrame:
+        """The findings with their ``matched`` text, ``recognizer`` and ``explanation``.
+
+        A finding that lies within an equally good one of its type is left out; others may overlap.
+        """
+        findings = self.detect(docs, entities).where(F.col("score") > 0)
+        if (guesses := self._guesses(docs, entities, model_spans)) is not None:
+            guesses = with_matched(guesses, docs).where(F.col("matched").isNotNull())
+            findings = findings.unionByName(guesses.withColumn("recognizer", F.lit(MODEL_RECOGNIZER)))
+        names = F.lit([MODEL_RECOGNIZER, *self._detectors])
+        reasons = F.lit([NO_EXPLANATION, *(each.explanation or NO_EXPLANATION for each in self._detectors.values())])
+        explanation = F.element_at(reasons, F.array_position(names, F.col("recognizer")).cast("int"))
+        return drop_dominated(findings, tie_break=["recognizer"]).withColumn("explanation", explanation)
+
+    def _guesses(self, docs: DataFrame, entities: Collection[str] | None, model_spans: DataFrame | None) -> DataFrame | None:
+        """The distinct spans of the tagger and of outside models, if there is either."""
+        sources = [] if self._tagger is None else [self._tagger.spans(docs)]
+        if model_spans is not None:
+            sources.append(_of_types(usable(model_spans), MODEL_TYPES).select(*SPAN_COLUMNS))
+        return highest_scores(_of_types(reduce(DataFrame.union, sources), entities)) if sources else None
+
+
+def _of_types(spans: DataFrame, entities: Collection[str] | None) -> DataFrame:
+    return spans if entities is None else spans.where(F.col("entity_type").isin(list(entities)))

@@ -1,0 +1,96 @@
+"""Parses the annotation tool's JSON: ``{"annotations": [[text, {"entities": [[start, end, label], ...]}], ...]}``.
+
+Its arrays mix types, so files are read as variants. That also keeps a number from passing as a
+text, and one malformed entry from spoiling its neighbours.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.arrays import let
+from ticketveil.functions.text import has_content
+from ticketveil.operators.numbering import number_rows
+
+# Texts that the tool saves for the gaps between tickets.
+_FILLER_TEXTS = ("", "\n")
+
+
+def _elements(value: Column, path: str = "$") -> Column:
+    return F.try_variant_get(value, path, "array<variant>")
+
+
+def _typed(value: Column, data_type: str, *json_types: str) -> Column:
+    return F.when(F.schema_of_variant(value).isin(*json_types), F.try_variant_get(value, "$", data_type))
+
+
+def _entity(parts: Column) -> Column:
+    """The entity in ``[start, end, label]``; null if that is malformed."""
+    start, end = (_typed(F.get(parts, place), "int", "BIGINT", "STRING") for place in (0, 1))
+    label = _typed(F.get(parts, 2), "string", "STRING")
+
+    def if_complete(entity: Column) -> Column:
+        known = entity.start_pos.isNotNull() & entity.end_pos.isNotNull() & entity.label.isNotNull()
+        return F.when(known & (F.array_size(parts) == 3), entity)
+
+    return let(F.struct(start.alias("start_pos"), end.alias("end_pos"), label.alias("label")), if_complete)
+
+
+def _document(content: Column) -> Column:
+    # The parser stops after the first value. Inside an array it also sees what trails that value.
+    wrapped = _elements(F.try_parse_json(F.concat(F.lit("["), content, F.lit(",0]"))))
+    return let(wrapped, lambda values: F.when(F.array_size(values) == 2, F.get(values, 0)))
+
+
+def parse_entries(files: DataFrame) -> DataFrame:
+    """One row per entry of each file's ``content``, or a single row for a bad file.
+
+    The file's other columns stay; ``entry_index``, ``text``, ``entities`` and ``problem`` are added.
+    ``problem`` is null for a sample, and otherwise says why the file or entry is set aside.
+    """
+    kept, content = files.drop("content").columns, F.col("content")
+    file_problem = (
+        F.when(content.isNull(), "unreadable_file")
+        .when(~has_content(content), "empty_file")
+        .when(F.col("document").isNull(), "invalid_json")
+        .when(F.col("entries").isNull(), "no_annotations")
+    )
+    parts, text, entities = F.col("parts"), F.col("text"), F.col("entities")
+    well_formed = (F.array_size(parts) == 2) & text.isNotNull() & entities.isNotNull()
+    entry_problem = (
+        F.when(~F.coalesce(well_formed, F.lit(False)), "malformed_entry")
+        .when(F.exists(entities, lambda entity: entity.isNull()), "malformed_entity")
+        .when(text.isin(*_FILLER_TEXTS), "empty_text")
+    )
+    listed = _elements(F.get(parts, 1), "$.entities")
+    return (
+        files.withColumn("document", _document(content))
+        .withColumn("entries", _elements(F.col("document"), "$.annotations"))
+        .withColumn("problem", file_problem)
+        .select(*kept, "problem", F.posexplode_outer("entries").alias("entry_index", "entry"))
+        .where(F.col("entry_index").isNotNull() | F.col("problem").isNotNull())
+        .withColumn("parts", _elements(F.col("entry")))
+        .withColumn("text", _typed(F.get(parts, 0), "string", "STRING"))
+        .withColumn("entities", F.transform(listed, lambda entity: let(_elements(entity), _entity)))
+        .select(*kept, "entry_index", "text", "entities", F.coalesce("problem", entry_problem).alias("problem"))
+    )
+
+
+def accepted(entries: DataFrame) -> DataFrame:
+    """The samples among parsed entries."""
+    return entries.where(F.col("problem").isNull()).drop("problem")
+
+
+def rejected(entries: DataFrame) -> DataFrame:
+    """``file_name``, ``entry_index`` and ``problem`` of what was set aside."""
+    return entries.where(F.col("problem").isNotNull()).select("file_name", "entry_index", "problem")
+
+
+def number_samples(samples: DataFrame) -> DataFrame:
+    """Add ``sample_id``, counting from 0 by file name and place in the file."""
+    numbered, _ = number_rows(samples, "sample_id", "file_name", "entry_index")
+    return numbered
+
+
+def describe_spans(spans: Column) -> Column:
+    """Labelled ranges written as ``start:end:label``, with single spaces between them."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.start_pos, span.end_pos, span.label)), " ")

@@ -1,0 +1,46 @@
+"""Replaces spans of a text by placeholders such as ``<PERSON>``."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.arrays import total
+from ticketveil.functions.text import Slicer, anonymized_path, with_slicer
+from ticketveil.operators.spans import settle
+
+
+def covered_chars(spans: Column) -> Column:
+    """How many code points an array of disjoint spans covers."""
+    return total(spans, lambda span: span.end_pos - span.start_pos)
+
+
+def with_placeholders(text: Column, spans: Column) -> Column:
+    """The text with each of the sorted, disjoint ``spans`` replaced by its type in angle brackets."""
+
+    def rewritten(cut: Slicer) -> Column:
+        def placeholder_and_rest(span: Column, k: Column) -> Column:
+            until = F.coalesce(F.get(spans, k + 1).start_pos, F.length(text))
+            return F.concat(F.lit("<"), span.entity_type, F.lit(">"), cut(span.end_pos, until))
+
+        return F.concat_ws("", cut(F.lit(0), F.get(spans, 0).start_pos), F.transform(spans, placeholder_and_rest))
+
+    return F.when(F.array_size(spans) > 0, with_slicer(text, rewritten)).otherwise(text)
+
+
+def out_path() -> Column:
+    """For an anonymized row with a ``path``, the name of its output file; null if it has no text."""
+    return F.when(F.col("anonymized_text").isNotNull(), anonymized_path(F.col("path"))).alias("out_path")
+
+
+def anonymize(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Settle the spans, which must lie within their texts, and replace them.
+
+    Every document comes back with ``replaced``, ``hidden_chars`` and ``anonymized_text`` in place of
+    its ``text``. Null text stays null.
+    """
+    settled = F.col("spans")
+    return settle(docs, spans).select(
+        *docs.drop("text").columns,
+        F.array_size(settled).alias("replaced"),
+        covered_chars(settled).alias("hidden_chars"),
+        with_placeholders(F.col("text"), settled).alias("anonymized_text"),
+    )

@@ -1,0 +1,26 @@
+"""Tickets are delivered more than once, and a thread comes again whenever it gains a reply."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def version() -> Column:
+    """Orders the deliveries of one path: by the time of the last change, then by id."""
+    return F.struct("modified_at", "doc_id")
+
+
+def _one_per_key(rows: DataFrame, key: str, choose) -> DataFrame:
+    # An aggregate thins out a much repeated key before the shuffle. The row stays packed and the
+    # null filter is explicit so that every consumer sees the same plan and shares one shuffle.
+    others = F.struct(*[name for name in rows.columns if name != key])
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(choose(others).alias("row")).select(key, "row.*")
+
+
+def distinct_tickets(deliveries: DataFrame) -> DataFrame:
+    """One row per ``doc_id``; rows that share it are copies."""
+    return _one_per_key(deliveries, "doc_id", F.first)
+
+
+def latest_versions(deliveries: DataFrame) -> DataFrame:
+    """Per ``path``, the delivery with the highest :func:`version`."""
+    return _one_per_key(deliveries, "path", lambda row: F.max_by(row, version()))

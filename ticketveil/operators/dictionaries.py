@@ -1,0 +1,87 @@
+"""A centre's accounts, client companies, project codes and word lists."""
+
+from functools import cached_property, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.text import has_content
+
+# Word lists that are short, hand-kept settings. Rules take them as literals; all others are joined.
+SETTING_KINDS = ("allow_email", "allow_phone", "allow_user", "allow_address", "home_host", "tld", "file_ext")
+MAX_SETTINGS = 50_000
+
+
+class Dictionaries:
+    """The lists that detectors consult. A table that is left out counts as empty.
+
+    Args:
+        word_lists: ``kind`` and ``entry``; the kinds are ``SETTING_KINDS``, ``common_word`` and ``vocabulary``.
+        user_accounts: ``username`` and ``full_name``.
+        companies: ``company``.
+        projects: ``project_code``.
+    """
+
+    def __init__(
+        self,
+        word_lists: DataFrame,
+        user_accounts: DataFrame | None = None,
+        companies: DataFrame | None = None,
+        projects: DataFrame | None = None,
+    ):
+        self._word_lists = word_lists
+        self._user_accounts = user_accounts
+        self._companies = companies
+        self._projects = projects
+
+    def _entries(self, table: DataFrame | None, column: str) -> DataFrame:
+        if table is None:
+            return self._word_lists.select("entry").limit(0)
+        return table.select(F.col(column).alias("entry")).where(has_content(F.col("entry")))
+
+    def words(self, *kinds: str) -> DataFrame:
+        """The ``entry`` rows of the word lists of these kinds."""
+        return self._word_lists.where(F.col("kind").isin(*kinds)).select("entry")
+
+    def usernames(self) -> DataFrame:
+        """Usernames as ``entry`` rows, without public accounts and ordinary words."""
+        harmless = self.words("allow_user", "common_word")
+        return self._entries(self._user_accounts, "username").join(harmless, "entry", "left_anti")
+
+    def full_names(self) -> DataFrame:
+        """The account holders' names as ``entry`` rows."""
+        return self._entries(self._user_accounts, "full_name")
+
+    def companies(self) -> DataFrame:
+        """The client companies as ``entry`` rows."""
+        return self._entries(self._companies, "company")
+
+    def project_codes(self) -> DataFrame:
+        """The project codes as ``entry`` rows."""
+        return self._entries(self._projects, "project_code")
+
+    def catalogue(self) -> DataFrame:
+        """Every distinct ``kind`` and ``entry`` in use, with ``entry_lower`` and its number of ``source_rows``."""
+        lists = {
+            "username": self.usernames(),
+            "company": self.companies(),
+            "project": self.project_codes(),
+            "tld": self._entries(self.words("tld"), "entry"),
+            "file_ext": self._entries(self.words("file_ext"), "entry"),
+        }
+        entries = reduce(DataFrame.union, [rows.withColumn("kind", F.lit(kind)) for kind, rows in lists.items()])
+        return entries.groupBy("kind", "entry").agg(
+            F.lower("entry").alias("entry_lower"), F.count("*").alias("source_rows")
+        )
+
+    def setting(self, kind: str) -> list[str]:
+        """The sorted entries of one of the ``SETTING_KINDS``."""
+        return self._settings[kind]
+
+    @cached_property
+    def _settings(self) -> dict[str, list[str]]:
+        settings = self._word_lists.where(F.col("kind").isin(*SETTING_KINDS)).select("kind", "entry")
+        rows = settings.dropna().distinct().take(MAX_SETTINGS + 1)
+        if len(rows) > MAX_SETTINGS:
+            raise ValueError(f"the lists {', '.join(SETTING_KINDS)} may hold {MAX_SETTINGS} entries in all")
+        return {kind: sorted(row.entry for row in rows if row.kind == kind) for kind in SETTING_KINDS}

@@ -1,0 +1,127 @@
+"""Sets findings beside the cleaned labels of annotated samples, token by token and entity by entity.
+
+Findings travel to their sample's row. Tokens, which are far more numerous, are never shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANNOTATION_ALIGNMENT, OUTSIDE, PREDICTION_ALIGNMENT
+from ticketveil.functions.arrays import between, let, paint, runs
+from ticketveil.functions.scores import f_score
+from ticketveil.functions.text import renamed
+from ticketveil.functions.tokens import sentences, token_range
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.gold import evaluable, tags, with_gold
+
+
+def as_docs(samples: DataFrame) -> DataFrame:
+    """Samples as the ``docs(doc_id, text)`` that analyzers and taggers take."""
+    return samples.select(F.col("sample_id").alias("doc_id"), "text")
+
+
+def with_findings(labelled: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add ``findings``: each sample's own, with the ``places`` of the tokens that each overlaps."""
+    finding = F.struct(*findings.drop("doc_id").columns)
+    per_sample = findings.groupBy(F.col("doc_id").alias("sample_id")).agg(F.collect_list(finding).alias("findings"))
+
+    def places(found: Column) -> Column:
+        on_tokens = found.first_token <= found.last_token
+        return F.when(on_tokens, F.sequence(found.first_token, found.last_token)).otherwise(F.array())
+
+    def located(each: Column) -> Column:
+        return each.withField("places", let(token_range(F.col("tokens"), each.start_pos, each.end_pos), places))
+
+    joined = labelled.join(per_sample, "sample_id", "left")
+    return joined.withColumn("findings", F.transform(F.coalesce("findings", F.array()), located))
+
+
+def with_predictions(labelled: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``predictions``: per token, the type of the best-scoring, then longest, span that overlaps it."""
+
+    def claims(span: Column) -> Column:
+        return F.transform(
+            span.places,
+            lambda place: F.struct(
+                place.alias("first_token"),
+                place.alias("last_token"),
+                -span.score,
+                span.start_pos - span.end_pos,
+                span.entity_type.alias("entity_type"),
+                renamed(span.entity_type, PREDICTION_ALIGNMENT).alias("label"),
+            ),
+        )
+
+    def winners(ranked: Column) -> Column:
+        return F.filter(ranked, lambda claim, k: ~claim.first_token.eqNullSafe(F.get(ranked, k - 1).first_token))
+
+    best = let(F.sort_array(F.flatten(F.transform("findings", claims))), winners)
+    return with_findings(labelled, spans).withColumn("predictions", paint(F.array_size("tokens"), best, OUTSIDE))
+
+
+def predict(samples: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The samples that have a text, with their cleaned labels and the analyzer's ``predictions``."""
+    kept = evaluable(samples)
+    return with_predictions(with_gold(kept), analyzer.spans(as_docs(kept)))
+
+
+def token_results(predicted: DataFrame) -> DataFrame:
+    """One row per token, with its aligned ``annotation``, its ``prediction`` and its ``sentence``."""
+    results = F.arrays_zip(
+        F.col("tokens.token").alias("token"), tags().alias("tag"), F.col("predictions").alias("prediction")
+    )
+
+    def by_sentence(all_results: Column) -> Column:
+        return F.transform(
+            sentences(F.col("text"), F.col("tokens")),
+            lambda each: each.withField("results", between(all_results, each.first_token, each.last_token)),
+        )
+
+    return (
+        predicted.select("sample_id", F.inline(let(results, by_sentence)))
+        .select("sample_id", "first_token", "sentence", F.posexplode("results").alias("place", "result"))
+        .select(
+            "sample_id",
+            (F.col("first_token") + F.col("place")).alias("token_index"),
+            "result.token",
+            renamed(F.col("result.tag"), ANNOTATION_ALIGNMENT).alias("annotation"),
+            "result.prediction",
+            "sentence",
+        )
+    )
+
+
+def entity_level_scores(predicted: DataFrame) -> DataFrame:
+    """Per label, its ``gold`` and ``predicted`` entities, and how many gold ones were hit, covered or missed."""
+
+    def tallies(predictions: Column) -> Column:
+        def tally(label: Column, is_gold: bool, first: Column, last: Column) -> Column:
+            inside = F.array_distinct(between(predictions, first, last))
+            overruns = label.eqNullSafe(F.get(predictions, first - 1)) | label.eqNullSafe(F.get(predictions, last + 1))
+            return F.struct(
+                label.alias("label"), F.lit(is_gold).alias("is_gold"), inside.alias("inside"), overruns.alias("overruns")
+            )
+
+        gold = F.transform(
+            "gold", lambda span: tally(renamed(span.label, ANNOTATION_ALIGNMENT), True, span.first_token, span.last_token)
+        )
+        found = runs(
+            predictions,
+            lambda previous, label: previous == label,
+            lambda first, last: tally(F.get(predictions, first), False, first, last),
+        )
+        return F.concat(gold, F.filter(found, lambda entity: entity.label != OUTSIDE))
+
+    is_gold, inside = F.col("is_gold"), F.col("inside")
+    return (
+        predicted.select(F.inline(let(F.col("predictions"), tallies)))
+        .groupBy("label")
+        .agg(
+            F.count_if(is_gold).alias("gold"),
+            F.count_if(~is_gold).alias("predicted"),
+            F.count_if(is_gold & (inside == F.array("label")) & ~F.col("overruns")).alias("exact_hits"),
+            F.count_if(is_gold & ~F.array_contains(inside, OUTSIDE)).alias("covered"),
+            F.count_if(is_gold & (inside == F.lit([OUTSIDE]))).alias("missed"),
+        )
+        .withColumn("entity_f1", f_score(F.col("exact_hits"), F.col("gold"), F.col("predicted"), beta=1))
+    )

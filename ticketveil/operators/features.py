@@ -1,0 +1,43 @@
+"""What a tagger sees of a token: its form, prefix, suffix and shape, and those of its neighbours."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.tokens import shape
+
+FEATURES = ("norm", "prefix", "suffix", "shape", "prev_norm", "prev_shape", "next_norm", "next_shape")
+
+# Words further off, which tell the parts of a long entity from look-alikes.
+WIDER_FEATURES = ("prev2_norm", "prev2_shape", "next2_norm", "next2_shape")
+
+_NEIGHBOURS = {"prev2": -2, "prev": -1, "next": 1, "next2": 2}
+_PREFIX_LENGTH, _SUFFIX_LENGTH = 1, 3
+
+
+def _shifted(values: str, step: int) -> Column:
+    """For each place, the value ``step`` places on; null beyond the ends."""
+    margin = F.array_repeat(F.lit(None).cast("string"), abs(step))
+    return F.slice(F.concat(margin, values, margin), abs(step) + step + 1, F.array_size(values))
+
+
+def feature_table(tokenized: DataFrame, key: str, **per_token: Column) -> DataFrame:
+    """One row per element of ``tokens``: ``key``, ``token_index``, its bounds and text, and all features.
+
+    ``per_token`` adds columns from arrays that hold one value per token. Neighbours are taken within
+    the row, so tokens are neither shuffled nor sorted.
+    """
+    described = tokenized.withColumns(
+        {"norm": F.transform("tokens.token", lambda token: F.lower(token)), "shape": F.transform("tokens.token", shape)}
+    )
+    columns = {
+        **{name: F.col(name) for name in ("norm", "shape")},
+        **{f"{side}_{name}": _shifted(name, step) for side, step in _NEIGHBOURS.items() for name in ("norm", "shape")},
+        **per_token,
+    }
+    zipped = F.arrays_zip("tokens", *[values.alias(name) for name, values in columns.items()])
+    return (
+        described.select(key, F.posexplode(zipped).alias("token_index", "row"))
+        .select(key, "token_index", "row.tokens.*", *[f"row.{name}" for name in columns])
+        .withColumn("prefix", F.left("token", F.lit(_PREFIX_LENGTH)))
+        .withColumn("suffix", F.right("token", F.lit(_SUFFIX_LENGTH)))
+    )

@@ -1,0 +1,167 @@
+"""Cleans the hand-made labels of ``samples(sample_id, text, entities)`` and turns them into token tags.
+
+A sample's labels come in its own row, so none of this needs a shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANNOTATION_ALIGNMENT, OUTSIDE
+from ticketveil.functions.arrays import between, indices_where, let, paint, segments
+from ticketveil.functions.text import Slicer, has_content, renamed, with_slicer
+from ticketveil.functions.tokens import token_range
+from ticketveil.operators.text import with_tokens
+
+KEPT = "kept"
+ENTITY_FIELDS = ("start_pos", "end_pos", "label")
+
+# What is trimmed from the ends of a labelled range. Tabs stay.
+_PADDING = " \n\r"
+
+
+def _clamp_and_trim(entity: Column, length: Column, cut: Slicer) -> Column:
+    start, end = (F.least(F.greatest(offset, F.lit(0)), length) for offset in (entity.start_pos, entity.end_pos))
+
+    def trimmed(content: Column) -> Column:
+        return F.struct(
+            (end - F.length(F.ltrim(content))).alias("start"),
+            (start + F.length(F.rtrim(content))).alias("end"),
+            (F.trim(content) == "").alias("empty"),
+            ((start != entity.start_pos) | (end != entity.end_pos)).alias("clamped"),
+            (F.trim(content) != content).alias("trimmed"),
+        )
+
+    return let(F.translate(cut(start, end), _PADDING, " " * len(_PADDING)), trimmed)
+
+
+def _snap(entity: Column, place: Column, bounds: Column, tokens: Column) -> Column:
+    complete = entity.start_pos.isNotNull() & entity.end_pos.isNotNull() & entity.label.isNotNull()
+    complete &= bounds.empty.isNotNull()
+
+    def describe(found: Column) -> Column:
+        start, end = F.get(tokens, found.first_token).start_pos, F.get(tokens, found.last_token).end_pos
+        on_tokens = found.first_token <= found.last_token
+        placed = complete & ~bounds.empty & on_tokens
+        outcome = F.when(~complete, "incomplete").when(bounds.empty, "empty").when(~on_tokens, "no_token").otherwise(KEPT)
+        return F.struct(
+            start.alias("start_pos"),
+            end.alias("end_pos"),
+            entity.label.alias("label"),
+            found.first_token.alias("first_token"),
+            found.last_token.alias("last_token"),
+            place.alias("entity_index"),
+            outcome.alias("outcome"),
+            (complete & bounds.clamped).alias("clamped"),
+            (placed & bounds.trimmed).alias("trimmed"),
+            (placed & ((start != bounds.start) | (end != bounds.end))).alias("snapped"),
+        )
+
+    return let(token_range(tokens, bounds.start, bounds.end), describe)
+
+
+def _decide_chain(chain: Column) -> Column:
+    """Go through overlapping spans by more tokens, earlier start and earlier place; mark those that are blocked."""
+
+    def preference(span: Column) -> Column:
+        return F.array(span.first_token - span.last_token, span.start_pos, span.entity_index)
+
+    def decide(decided: Column, span: Column) -> Column:
+        blocked = F.exists(
+            decided,
+            lambda other: (other.outcome == KEPT) & (other.start_pos < span.end_pos) & (span.start_pos < other.end_pos),
+        )
+        return F.array_append(decided, F.when(blocked, span.withField("outcome", F.lit("overlap"))).otherwise(span))
+
+    ranked = F.sort_array(F.transform(chain, lambda span: F.struct(preference(span), span.alias("span")))).span
+    return F.when(F.array_size(chain) == 1, chain).otherwise(F.aggregate(ranked, F.slice(chain, 1, 0), decide))
+
+
+def _decide_overlaps(by_start: Column) -> Column:
+    """Decide chain by chain. A span opens a chain if as many spans have ended by its start as come before it."""
+    heads = let(
+        F.sort_array(by_start.end_pos),
+        lambda ends: indices_where(by_start, lambda span, i: (i == 0) | (F.get(ends, i - 1) <= span.start_pos)),
+    )
+    return F.flatten(segments(by_start, heads, lambda first, last: let(between(by_start, first, last), _decide_chain)))
+
+
+def _cleaned(text: Column, tokens: Column, entities: Column) -> Column:
+    def snapped(cut: Slicer, length: Column) -> Column:
+        return F.transform(
+            F.coalesce(entities, F.array()),
+            lambda entity, place: let(
+                _clamp_and_trim(entity, length, cut), lambda bounds: _snap(entity, place, bounds, tokens)
+            ),
+        )
+
+    def decided(spans: Column) -> Column:
+        placed = F.sort_array(F.filter(spans, lambda span: span.outcome == KEPT))
+        return F.concat(let(placed, _decide_overlaps), F.filter(spans, lambda span: span.outcome != KEPT))
+
+    return let(with_slicer(text, lambda cut: let(F.length(text), lambda length: snapped(cut, length))), decided)
+
+
+def with_gold(samples: DataFrame) -> DataFrame:
+    """Add ``tokens``, ``cleaned`` and ``gold``.
+
+    ``cleaned`` follows every label as it is clamped to the text, trimmed, widened to whole tokens and
+    weighed against those it overlaps. ``gold`` holds the ones that are kept, sorted and disjoint.
+    """
+    return (
+        with_tokens(samples)
+        .withColumn("cleaned", _cleaned(F.col("text"), F.col("tokens"), F.col("entities")))
+        .withColumn("gold", F.sort_array(F.filter("cleaned", lambda span: span.outcome == KEPT)))
+    )
+
+
+def evaluable(samples: DataFrame) -> DataFrame:
+    """The samples whose text is more than white space."""
+    return samples.where(has_content(F.col("text")))
+
+
+def _one_per_row(labelled: DataFrame, spans: str) -> DataFrame:
+    # With a plain inline Spark would compute the array twice, once more to filter out empty ones.
+    return labelled.select("sample_id", F.inline_outer(spans)).dropna(subset="entity_index")
+
+
+def gold_spans(labelled: DataFrame) -> DataFrame:
+    """One row per kept label, with its cleaned bounds and ``matched`` text."""
+    described = with_slicer(
+        F.col("text"),
+        lambda cut: F.transform("gold", lambda span: span.withField("matched", cut(span.start_pos, span.end_pos))),
+    )
+    spans = _one_per_row(labelled.withColumn("gold", described), "gold")
+    return spans.select("sample_id", *ENTITY_FIELDS, "matched")
+
+
+def audit(labelled: DataFrame) -> DataFrame:
+    """One row per label as given, with its ``outcome`` and whether it was clamped, trimmed or snapped."""
+    fates = _one_per_row(labelled, "cleaned")
+    return fates.select("sample_id", "entity_index", "label", "outcome", "clamped", "trimmed", "snapped")
+
+
+def tags() -> Column:
+    """For a row of :func:`with_gold`, the label of each token."""
+    return paint(F.array_size("tokens"), F.col("gold"), OUTSIDE)
+
+
+def token_tags(labelled: DataFrame) -> DataFrame:
+    """One row per token, with its ``tag`` as annotated and as ``aligned_tag`` in the analyzer's types."""
+    tagged = F.arrays_zip(F.col("tokens.token").alias("token"), tags().alias("tag"))
+    return (
+        labelled.select("sample_id", F.posexplode(tagged).alias("token_index", "tagged"))
+        .select("sample_id", "token_index", "tagged.*")
+        .withColumn("aligned_tag", renamed(F.col("tag"), ANNOTATION_ALIGNMENT))
+    )
+
+
+def tag_counts(tagged_tokens: DataFrame) -> DataFrame:
+    """Per ``stage`` (annotated or aligned) and ``tag``, its ``tokens``, ``samples`` and ``place`` by frequency."""
+    return (
+        tagged_tokens.groupBy("sample_id", F.col("tag").alias("annotated"), F.col("aligned_tag").alias("aligned"))
+        .count()
+        .unpivot(["sample_id", "count"], ["annotated", "aligned"], "stage", "tag")
+        .groupBy("stage", "tag")
+        .agg(F.sum("count").alias("tokens"), F.count_distinct("sample_id").alias("samples"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("stage").orderBy(F.desc("tokens"), "tag")))
+    )

@@ -1,0 +1,59 @@
+"""Values that are hidden in one place of a ticket and still readable in another."""
+
+from collections.abc import Iterator
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.text import Slicer, with_slicer
+
+# Shorter values occur by chance too often to tell anything.
+MIN_VALUE_LENGTH = 4
+
+
+def residual_leaks(settled: DataFrame) -> DataFrame:
+    """Per settled document and ``hidden_value``, its ``leaks`` as a whole word and the ``first_pos`` of them."""
+    spans, text = F.col("spans"), F.col("text")
+
+    def hidden_values(cut: Slicer) -> Column:
+        long_enough = F.filter(spans, lambda span: span.end_pos - span.start_pos >= MIN_VALUE_LENGTH)
+        return F.array_distinct(F.transform(long_enough, lambda span: cut(span.start_pos, span.end_pos)))
+
+    search = F.arrow_udf(_search_gaps, "array<struct<hidden_value: string, position: int>>")
+    gap_starts, gap_ends = F.array_prepend(spans.end_pos, 0), F.array_append(spans.start_pos, F.length(text))
+    return (
+        settled.select(
+            "doc_id",
+            "text",
+            with_slicer(text, hidden_values).alias("values"),
+            gap_starts.alias("gap_starts"),
+            gap_ends.alias("gap_ends"),
+        )
+        .select("doc_id", F.inline(search(F.make_valid_utf8(text), "values", "gap_starts", "gap_ends")))
+        .groupBy("doc_id", "hidden_value")
+        .agg(F.count("*").cast("int").alias("leaks"), F.min("position").alias("first_pos"))
+    )
+
+
+def _search_gaps(texts: pa.Array, values: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    rows = zip(*(column.to_pylist() for column in (texts, values, starts, ends)))
+    leak = pa.struct([("hidden_value", pa.string()), ("position", pa.int32())])
+    return pa.array([list(_whole_words(*row)) for row in rows], pa.list_(leak))
+
+
+def _whole_words(text: str, values: list[str], starts: list[int], ends: list[int]) -> Iterator[tuple[str, int]]:
+    """Where the values stand as whole words in the given ranges. One automaton finds them all in a single pass."""
+    if not values:
+        return
+    automaton = ahocorasick.Automaton()
+    for value in values:
+        automaton.add_word(value, value)
+    automaton.make_automaton()
+    for gap_start, gap_end in zip(starts, ends):
+        for last, value in automaton.iter(text[gap_start:gap_end]):
+            end = gap_start + last + 1
+            start = end - len(value)
+            if not text[max(start - 1, 0) : start].isalnum() and not text[end : end + 1].isalnum():
+                yield value, start

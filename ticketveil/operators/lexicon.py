@@ -1,0 +1,121 @@
+"""All dictionary terms that a set of rules looks up, as one table and one filter of bounded size.
+
+Nearly no token of a ticket is in a dictionary. The filter (:class:`Sieve`) lets tasks discard those
+where they stand, so that only a few candidates reach the join, which alone decides.
+"""
+
+import zlib
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.session import materialize
+
+# A lexicon measured at up to this size is broadcast; a larger one is joined by shuffle.
+BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ROW = 48
+
+# The sieve grows with the lexicon up to 32 MiB. Beyond that it only lets more candidates through.
+MAX_SIEVE_WORDS = 1 << 22
+_SIEVE_WORDS_PER_TERM = 4
+
+
+@dataclass(frozen=True)
+class TermList:
+    """A named set of strings. ``terms`` derives them, as a single column, from the dictionaries.
+
+    A phrase is written as its words with single spaces between them.
+    """
+
+    name: str
+    terms: Callable[[Dictionaries], DataFrame]
+
+    def key(self, term: Column) -> Column:
+        """The lexicon key under which ``term`` stands if this list holds it."""
+        return F.concat(F.lit(f"{self.name}:"), term)
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A bitmap of key checksums: it passes every term and every leading part of a phrase, and little else."""
+
+    bitmap: bytes
+    lengths: dict[str, list[int]]
+
+    def tester(self, list_name: str) -> Callable[[str], int]:
+        """A function that is falsy only for strings with which no term of the list begins."""
+        bitmap, slots, seed = self.bitmap, len(self.bitmap) * 8, zlib.crc32(f"{list_name}:".encode())
+
+        def passes(term: str) -> int:
+            slot = zlib.crc32(term.encode(), seed) % slots
+            return bitmap[slot >> 3] >> (slot & 7) & 1
+
+        return passes
+
+
+class Lexicon:
+    """The keys of some term lists, computed and measured once.
+
+    Args:
+        dictionaries: What the lists are derived from.
+        lists: Every list that will be looked up.
+        searched: The names of those that tasks search the texts for, and so need a sieve.
+    """
+
+    def __init__(self, dictionaries: Dictionaries, lists: Collection[TermList], searched: Collection[str]):
+        term = F.col("term")
+        keyed = [
+            terms.terms(dictionaries)
+            .toDF("term")
+            .select(F.lit(terms.name).alias("list"), terms.key(term).alias("key"), F.length(term).alias("length"))
+            for terms in lists
+        ]
+        self._keys = materialize(reduce(DataFrame.union, keyed).distinct())
+        sizes = (
+            self._keys.dropna()
+            .groupBy("list")
+            .agg(
+                F.count("*").alias("terms"),
+                F.sum(F.octet_length("key") + _BYTES_PER_ROW).alias("bytes"),
+                F.sort_array(F.collect_set("length")).alias("lengths"),
+            )
+            .collect()
+        )
+        self._fits_broadcast = sum(size.bytes for size in sizes) <= BROADCAST_BYTES
+        sieved = [size for size in sizes if size.list in searched]
+        self.sieve = Sieve(
+            self._bitmap(searched, sum(size.terms for size in sieved)), {size.list: size.lengths for size in sieved}
+        )
+
+    def _bitmap(self, list_names: Collection[str], terms: int) -> bytes:
+        bitmap = np.zeros(min(MAX_SIEVE_WORDS, terms * _SIEVE_WORDS_PER_TERM + 1), "<i8")
+        if terms:
+            beginnings = F.expr("transform(split(key, ' '), (word, k) -> substring_index(key, ' ', k + 1))")
+            words = (
+                self._keys.where(F.col("list").isin(*list_names))
+                .select(F.explode(beginnings).alias("beginning"))
+                .select((F.crc32(F.col("beginning").cast("binary")) % (len(bitmap) * 64)).cast("int").alias("slot"))
+                .groupBy(F.shiftright("slot", 6).alias("word"))
+                .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits"))
+                .toArrow()
+            )
+            bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+        return bitmap.tobytes()
+
+    def mark(self, rows: DataFrame, key: str, flag: str, scatter: Column) -> DataFrame:
+        """Add the boolean column ``flag``: whether the lexicon holds the value of column ``key``.
+
+        In a shuffle, rows without a key are spread by the number ``scatter``, and adaptive execution
+        splits the partition of a much mentioned term.
+        """
+        keys, wanted = self._keys.select(F.col("key").alias(flag)), F.col(key)
+        if self._fits_broadcast:
+            keys = F.broadcast(keys)
+        else:
+            keys, wanted = keys.hint("merge"), F.coalesce(wanted, scatter.cast("string"))
+        return rows.join(keys, wanted == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())

@@ -1,0 +1,212 @@
+"""Scores and errors of token results ``(run_id, sentence_id, token_index, token, annotation, prediction)``.
+
+Scores start from counts per pair of labels, so a run of any size shuffles a handful of rows per task.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketveil.entities import OUTSIDE, STORED_ALIGNMENT
+from ticketveil.functions.scores import f_score, pii_scores, ratio
+from ticketveil.functions.text import has_letter_or_number, renamed
+
+RUN_METRICS = (
+    "total_tokens",
+    "tagged_tokens",
+    "correct",
+    "incorrect",
+    "weighted_precision",
+    "weighted_recall",
+    "weighted_f1",
+    "weighted_f2",
+)
+PII_COUNTS = ("gold_tokens", "flagged_tokens", "hit_tokens")
+PII_SCORES = ("pii_precision", "pii_recall", "pii_f2")
+
+
+def aligned(results: DataFrame) -> DataFrame:
+    """The results with the label spellings of older runs replaced by the present ones."""
+    return results.withColumns({side: renamed(F.col(side), STORED_ALIGNMENT) for side in ("annotation", "prediction")})
+
+
+def label_pairs(results: DataFrame) -> DataFrame:
+    """Per run and pair of labels, its ``tokens`` and how many of them are ``words`` rather than punctuation."""
+    return (
+        aligned(results)
+        .groupBy("run_id", "annotation", "prediction")
+        .agg(F.count("*").alias("tokens"), F.count_if(has_letter_or_number(F.col("token"))).alias("words"))
+    )
+
+
+def _count(amount: str, condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
+def _per_label(pairs: DataFrame) -> DataFrame:
+    """Counts and scores per run and label. Except in ``total``, tokens that are O on both sides do not count."""
+    annotation, prediction, as_annotation = F.col("annotation"), F.col("prediction"), F.col("side") == 0
+    tagged, agree = (annotation != OUTSIDE) | (prediction != OUTSIDE), annotation == prediction
+    hits, annotated, predicted = F.col("hits"), F.col("annotated"), F.col("predicted")
+    return (
+        pairs.select("*", F.posexplode(F.array(annotation, prediction)).alias("side", "label"))
+        .groupBy("run_id", "label")
+        .agg(
+            _count("tokens", as_annotation).alias("total"),
+            _count("tokens", as_annotation & tagged).alias("annotated"),
+            _count("tokens", ~as_annotation & tagged).alias("predicted"),
+            _count("tokens", as_annotation & tagged & agree).alias("hits"),
+            _count("tokens", as_annotation & (prediction != OUTSIDE)).alias("flagged"),
+            _count("words", as_annotation & tagged & agree).alias("correct"),
+            _count("words", as_annotation & ~agree).alias("incorrect"),
+        )
+        .withColumns(
+            {
+                "label_precision": ratio(hits, predicted),
+                "label_recall": ratio(hits, annotated),
+                "label_f1": f_score(hits, annotated, predicted, beta=1),
+                "label_f2": f_score(hits, annotated, predicted, beta=2),
+            }
+        )
+    )
+
+
+def run_scores(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: per run, the support-weighted ``RUN_METRICS`` and the type-blind counts and scores."""
+    is_entity = F.col("label") != OUTSIDE
+    weighted = [
+        ratio(F.sum(F.col(f"label_{score}") * F.col("annotated")), F.sum("annotated")).alias(f"weighted_{score}")
+        for score in ("precision", "recall", "f1", "f2")
+    ]
+    return (
+        _per_label(pairs)
+        .groupBy("run_id")
+        .agg(
+            F.sum("total").alias("total_tokens"),
+            F.sum("annotated").alias("tagged_tokens"),
+            F.sum("correct").alias("correct"),
+            F.sum("incorrect").alias("incorrect"),
+            *weighted,
+            _count("annotated", is_entity).alias("gold_tokens"),
+            F.sum("flagged").alias("flagged_tokens"),
+            _count("flagged", is_entity).alias("hit_tokens"),
+        )
+        .withColumns(pii_scores())
+    )
+
+
+def label_scores(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: precision, recall and F2 per run and label other than O."""
+    scores = _per_label(pairs).where(F.col("label") != OUTSIDE)
+    return scores.select("run_id", "label", "annotated", "predicted", "hits", "label_precision", "label_recall", "label_f2")
+
+
+def confusion(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: each run's square matrix of ``tokens`` by annotation and prediction, with its zeros."""
+    cells = F.map_from_entries(F.collect_list(F.struct(F.struct("annotation", "prediction"), "tokens")))
+    labels = F.array_union(F.collect_set("annotation"), F.collect_set("prediction"))
+    tokens = F.try_element_at("cells", F.struct("annotation", "prediction"))
+    return (
+        pairs.groupBy("run_id")
+        .agg(cells.alias("cells"), labels.alias("labels"))
+        .withColumn("annotation", F.explode("labels"))
+        .withColumn("prediction", F.explode("labels"))
+        .select("run_id", "annotation", "prediction", F.coalesce(tokens, F.lit(0)).alias("tokens"))
+    )
+
+
+def errors(results: DataFrame) -> DataFrame:
+    """The words with differing labels, with ``error_kind``: false_positive, false_negative or mislabel."""
+    annotation, prediction = F.col("annotation"), F.col("prediction")
+    kind = F.when(annotation == OUTSIDE, "false_positive").when(prediction == OUTSIDE, "false_negative").otherwise("mislabel")
+    wrong = aligned(results).where((annotation != prediction) & has_letter_or_number(F.col("token")))
+    return wrong.select(
+        "run_id", "sentence_id", "token_index", kind.alias("error_kind"), "token", annotation, prediction, "sentence"
+    )
+
+
+def histograms(results: DataFrame) -> DataFrame:
+    """Error ``tokens`` per run, ``histogram`` and label. A mislabel counts once for each of its two labels."""
+    kind = F.col("error_kind")
+    return (
+        errors(results)
+        .unpivot(["run_id", "error_kind"], ["annotation", "prediction"], "side", "label")
+        .where(F.col("label") != OUTSIDE)
+        .withColumn("histogram", F.when(kind == "mislabel", F.concat_ws("_", kind, "side")).otherwise(kind))
+        .groupBy("run_id", "histogram", "label")
+        .agg(F.count("*").alias("tokens"))
+    )
+
+
+def most_frequent_errors(results: DataFrame, places: int = 10) -> DataFrame:
+    """Per run and kind of error, the lower-cased words behind the most ``errors``."""
+    by_frequency = Window.partitionBy("run_id", "error_kind").orderBy(F.desc("errors"), "token")
+    return (
+        errors(results)
+        .groupBy("run_id", "error_kind", F.lower("token").alias("token"))
+        .agg(F.count("*").alias("errors"), F.count_distinct("sentence_id").alias("samples"))
+        .select("run_id", "error_kind", F.row_number().over(by_frequency).alias("place"), "token", "errors", "samples")
+        .where(F.col("place") <= places)
+    )
+
+
+def run_changes(results: DataFrame) -> DataFrame:
+    """Per run and label, what improved or regressed since the run before, on the tokens that both cover.
+
+    Tokens meet their earlier results in a window by position, which holds at most one row per run.
+    """
+    history = Window.partitionBy("sentence_id", "token_index").orderBy("run_id")
+    right, was_right = F.col("right"), F.col("was_right")
+    changes = (
+        aligned(results)
+        .withColumn("right", F.col("annotation") == F.col("prediction"))
+        .withColumns({"previous_run_id": F.lag("run_id").over(history), "was_right": F.lag(right).over(history)})
+        .groupBy("run_id", "previous_run_id", F.col("annotation").alias("label"))
+        .agg(
+            F.count("*").alias("shared_tokens"),
+            F.count_if(right & ~was_right).alias("improved"),
+            F.count_if(~right & was_right).alias("regressed"),
+            F.count_if(~right & ~was_right).alias("still_wrong"),
+        )
+    )
+    run_ids = results.agg(F.sort_array(F.collect_set("run_id")).alias("ids"))
+    pairs = F.transform("ids", lambda run, k: F.struct(run.alias("run_id"), F.get("ids", k - 1).alias("previous_run_id")))
+    return changes.join(run_ids.select(F.inline(pairs)), ["run_id", "previous_run_id"])
+
+
+def predicted_entities(results: DataFrame) -> DataFrame:
+    """One row per stretch of equally predicted tokens, with its ``phrase`` and whether it is an ``exact_match``.
+
+    Labels are taken as they are; see :func:`aligned`.
+    """
+    in_text = Window.partitionBy("run_id", "sentence_id").orderBy("token_index")
+    label = F.col("prediction")
+
+    def neighbour_has_label(side: str, step: int) -> Column:
+        adjacent = F.lead("token_index", step).over(in_text) == F.col("token_index").cast("bigint") + step
+        return F.coalesce(adjacent & (F.lead(side, step).over(in_text) == label), F.lit(False))
+
+    opens, closes = ~neighbour_has_label("prediction", -1), ~neighbour_has_label("prediction", 1)
+    overrun = (opens & neighbour_has_label("annotation", -1)) | (closes & neighbour_has_label("annotation", 1))
+    return (
+        results.where((F.col("annotation") != OUTSIDE) | (label != OUTSIDE))
+        .withColumns({"opens": opens, "agrees": (F.col("annotation") == label) & ~overrun})
+        .withColumn("first_token", F.max(F.when(F.col("opens"), F.col("token_index"))).over(in_text))
+        .where(label != OUTSIDE)
+        .groupBy("run_id", "sentence_id", "first_token", label.alias("label"))
+        .agg(
+            F.max("token_index").alias("last_token"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("token_index", "token"))).token, " ").alias("phrase"),
+            F.every("agrees").alias("exact_match"),
+        )
+        .select("run_id", "sentence_id", "first_token", "last_token", "label", "phrase", "exact_match")
+    )
+
+
+def report(results: DataFrame) -> DataFrame:
+    """The run metrics and error histograms as rows of ``section``, ``item`` and ``amount``."""
+    metrics = (
+        run_scores(label_pairs(results))
+        .select("run_id", F.lit("metric").alias("section"), *[F.col(name).cast("double") for name in RUN_METRICS])
+        .unpivot(["run_id", "section"], list(RUN_METRICS), "item", "amount")
+    )
+    return metrics.union(histograms(results))

@@ -1,0 +1,41 @@
+"""Checks on spans that outside models deliver, which may name any ticket, range or score."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.operators.pages import with_matched
+
+ACCEPTED = "ok"
+
+
+def _lengths(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.length("text").alias("text_length"))
+
+
+def usable(spans: DataFrame) -> DataFrame:
+    """The spans with a non-empty range and a score above 0 and at most 1."""
+    score, start = F.col("score"), F.col("start_pos")
+    return spans.where((score > 0) & (score <= 1) & (start >= 0) & (start < F.col("end_pos")))
+
+
+def within_text(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The spans that end within the text of their document."""
+    measured = spans.join(_lengths(docs), "doc_id")
+    return measured.where(F.col("end_pos") <= F.col("text_length")).select(*spans.columns)
+
+
+def validate(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``, a ``status`` and, if that is ok, its ``matched`` text.
+
+    The other statuses are, in this order, ``no_text``, ``bad_offsets`` and ``bad_score``.
+    """
+    counted = spans.groupBy(*spans.columns).agg(F.count("*").alias("copies"))
+    status = (
+        F.when(F.col("text_length").isNull(), "no_text")
+        .when(F.col("matched").isNull(), "bad_offsets")
+        .when(F.col("score").between(0, 1), ACCEPTED)
+        .otherwise("bad_score")
+    )
+    return with_matched(counted.join(_lengths(docs), "doc_id", "left"), docs).select(
+        *counted.columns, status.alias("status"), F.when(status == ACCEPTED, F.col("matched")).alias("matched")
+    )

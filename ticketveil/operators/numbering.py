@@ -1,0 +1,25 @@
+"""Gap-free row numbers, without sorting all rows in one task."""
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.session import materialize
+
+# monotonically_increasing_id keeps the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
+
+
+def number_rows(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
+    """Add the column ``name``, counting from 0 in ``order``, which must leave no ties. Also gives the row count.
+
+    Rows are sorted into ranges and stored with their place in each. Only the size of each range is
+    collected, to tell where its numbers begin.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    number = F.get(F.lit(starts).cast("array<bigint>"), partition) + F.col(name) % (1 << _ROW_BITS)
+    return placed.withColumn(name, number), starts[-1]

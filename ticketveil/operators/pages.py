@@ -1,0 +1,86 @@
+"""Joins spans with the part of their text that they need.
+
+Joining on ``doc_id`` alone would hand every span a copy of the whole text and send all spans of a
+long ticket to one task. Texts are therefore cut into overlapping pages, and a span joins the page
+it starts in. Only a span that is longer than a page joins the whole text.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.arrays import between, count_leading, let
+from ticketveil.functions.text import with_slicer
+from ticketveil.functions.tokens import token_range, tokenize
+
+PAGE_SIZE = 1024
+_WHOLE_TEXT = -1
+
+
+def _page_of(start: Column, end: Column) -> Column:
+    return F.when(end.cast("bigint") - start > PAGE_SIZE, _WHOLE_TEXT).otherwise(F.floor(start / PAGE_SIZE).cast("int"))
+
+
+def _pages(length: Column, content: Callable[[Column, Column], Column]) -> Column:
+    """The ``(page, page_start, page_end, content)`` list of a text; a page reaches to the end of the next."""
+
+    def describe(page: Column, size: Column) -> Column:
+        start = F.greatest(page * PAGE_SIZE, F.lit(0))
+        end = F.when(page == _WHOLE_TEXT, size).otherwise(F.least(start + 2 * PAGE_SIZE, size))
+        return F.struct(
+            page.alias("page"), start.alias("page_start"), end.alias("page_end"), content(start, end).alias("content")
+        )
+
+    def pages(size: Column) -> Column:
+        numbers = F.sequence(F.when(size > PAGE_SIZE, _WHOLE_TEXT).otherwise(0), (size / PAGE_SIZE).cast("int"))
+        return F.transform(numbers, lambda page: describe(page, size))
+
+    return let(length, pages)
+
+
+def _in_page(start: Column, end: Column) -> Column:
+    return (start >= F.col("page_start")) & (start < end) & (end <= F.col("page_end"))
+
+
+def with_matched(spans: DataFrame, docs: DataFrame, start: str = "start_pos", end: str = "end_pos") -> DataFrame:
+    """Add ``matched``, each span's text; null unless the span is a non-empty range of a known text."""
+    text, low, high = F.col("text"), F.col(start), F.col(end)
+    pages = docs.select("doc_id", F.inline(with_slicer(text, lambda cut: _pages(F.length(text), cut))))
+    matched = F.when(_in_page(low, high), F.substring("content", low - F.col("page_start") + 1, high - low))
+    paged = spans.withColumn("page", _page_of(low, high)).join(pages, ["doc_id", "page"], "left")
+    return paged.select(*spans.columns, matched.alias("matched"))
+
+
+def snap_to_tokens(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``first_token``, ``last_token``, ``token_start`` and ``token_end`` of the tokens a span overlaps.
+
+    Spans that overlap no token, or do not lie within their text, are left out.
+    """
+    tokens, start, end = F.col("tokens"), F.col("start_pos"), F.col("end_pos")
+
+    def describe(found: Column) -> Column:
+        on_page = between(tokens, found.first_token, found.last_token)
+        return F.struct(found.first_token.alias("skipped"), on_page.start_pos.alias("starts"), on_page.end_pos.alias("ends"))
+
+    pages = (
+        docs.select("doc_id", F.length("text").alias("length"), tokenize(F.col("text")).alias("tokens"))
+        .select("doc_id", F.inline(_pages(F.col("length"), lambda low, high: let(token_range(tokens, low, high), describe))))
+        .select("doc_id", "page", "page_start", "page_end", "content.*")
+    )
+    first, last = F.col("first"), F.col("last")
+    return (
+        spans.withColumn("page", _page_of(start, end))
+        .join(pages.hint("merge"), ["doc_id", "page"])
+        .where(_in_page(start, end))
+        .withColumn("first", count_leading(F.col("ends"), lambda token_end: token_end <= start))
+        .withColumn("last", count_leading(F.col("starts"), lambda token_start: token_start < end) - 1)
+        .where(first <= last)
+        .select(
+            *spans.columns,
+            (F.col("skipped") + first).alias("first_token"),
+            (F.col("skipped") + last).alias("last_token"),
+            F.get("starts", first).alias("token_start"),
+            F.get("ends", last).alias("token_end"),
+        )
+    )

@@ -1,0 +1,148 @@
+"""Reports on how much personal data tickets hold, and on where the lists and rules fall short.
+
+Each aggregates before it shuffles and counts distinct values in two steps, so one busy queue,
+requester or host weighs on no single task.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.accounts import detect_poster_usernames
+from ticketveil.detectors.clients import detect_company_names, detect_company_suffixes
+from ticketveil.detectors.urls import detect_urls, url_host
+from ticketveil.functions.dates import utc_month
+from ticketveil.functions.scores import ratio
+from ticketveil.functions.text import with_slicer
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.anonymize import covered_chars
+from ticketveil.session import materialize
+
+# 2**14 registers put the standard error of a distinct count below 1 percent.
+_SKETCH_BITS = 14
+
+# A quantile's rank is off by at most one in this many.
+_QUANTILE_ACCURACY = 10_000
+
+
+def queue_profile(settled: DataFrame) -> DataFrame:
+    """Per ``queue`` and type of settled tickets: spans, hidden characters, tickets, and their share of the queue."""
+    # Each ticket adds one row without a type, so the size of its queue is counted in the same pass.
+    queue_size = F.max(F.when(F.col("entity_type").isNull(), F.col("tickets"))).over(Window.partitionBy("queue"))
+    return (
+        settled.select("doc_id", "queue", F.inline(F.array_append("spans", F.get("spans", -1))))
+        .groupBy("queue", "entity_type")
+        .agg(
+            F.count("*").alias("spans"),
+            F.sum(F.col("end_pos") - F.col("start_pos")).alias("hidden_chars"),
+            F.count_distinct("doc_id").alias("tickets"),
+        )
+        .withColumn("ticket_share", ratio("tickets", queue_size))
+        .dropna(subset="entity_type")
+    )
+
+
+def requester_exposure(settled: DataFrame) -> DataFrame:
+    """Per ``requester`` of settled tickets: what they expose, and the share of their text that is hidden."""
+    spans, text = F.col("spans"), F.col("text")
+    values = with_slicer(
+        text,
+        lambda cut: F.transform(spans, lambda span: F.array(span.entity_type, F.lower(cut(span.start_pos, span.end_pos)))),
+    )
+    measured = settled.select(
+        "requester",
+        F.array_size(spans).alias("span_count"),
+        covered_chars(spans).alias("hidden"),
+        F.length(text).alias("length"),
+        values.alias("values"),
+    )
+
+    def per_ticket(amount: Column) -> Column:
+        return F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, amount))
+
+    return (
+        measured.select(*measured.drop("values").columns, F.posexplode_outer("values").alias("place", "value"))
+        .groupBy("requester")
+        .agg(
+            per_ticket(F.lit(1)).alias("tickets"),
+            per_ticket((F.col("span_count") > 0).cast("int")).alias("tickets_with_pii"),
+            F.count("value").alias("spans"),
+            F.count_distinct("value").alias("distinct_values"),
+            ratio(per_ticket(F.col("hidden")), per_ticket(F.col("length"))).alias("hidden_share"),
+        )
+    )
+
+
+def host_report(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Per linked ``host``, how often it is mentioned and how often as a secret address."""
+    return (
+        analyzer.detect(docs, only=[detect_urls.name])
+        .groupBy(url_host(F.col("matched")).alias("host"))
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_if(F.col("entity_type") == "SECRET_URL_IP").alias("secret_mentions"),
+            F.count_distinct("matched").alias("distinct_urls"),
+            F.count_distinct("doc_id").alias("tickets"),
+        )
+        .withColumn("secret_share", ratio("secret_mentions", "mentions"))
+    )
+
+
+def dictionary_gaps(tickets: DataFrame, analyzer: Analyzer, user_accounts: DataFrame) -> DataFrame:
+    """Comment authors and companies that tickets with a ``modified_at`` name, but the dictionaries lack."""
+    names = [detect_poster_usernames.name, detect_company_suffixes.name, detect_company_names.name]
+    poster, suffix, listed = (F.col("recognizer") == name for name in names)
+    start, end = F.col("start_pos"), F.col("end_pos")
+    # Listed companies stand at their start and the rest at their last character. A listed company
+    # that comes earlier in this order, and reaches past a finding's start, overlaps that finding.
+    in_text = Window.partitionBy("doc_id").orderBy(F.when(listed, start).otherwise(end - 1))
+    clear_of_listed = F.coalesce(F.max(F.when(listed, end)).over(in_text) <= start, F.lit(True))
+    candidate = F.regexp_extract("value", r"[\p{L}\p{N}](?s:.*[\p{L}\p{N}])?", 0)
+    accounts = user_accounts.select(F.lit("username").alias("kind"), F.lower("username").alias("value"))
+    return (
+        analyzer.detect(tickets, only=names)
+        .withColumn("kind", F.when(poster, "username").when(suffix & clear_of_listed, "company"))
+        .dropna(subset="kind")
+        .select("doc_id", "kind", F.lower("matched").alias("value"))
+        .join(accounts, ["kind", "value"], "left_anti")
+        .join(tickets.select("doc_id", "modified_at"), "doc_id")
+        .groupBy("kind", candidate.alias("candidate"))
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_distinct("doc_id").alias("tickets"),
+            F.max("modified_at").alias("last_seen"),
+        )
+        .where(F.col("candidate") != "")
+    )
+
+
+def distinct_values(findings: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per type, for each month of ``modified_at`` and for ``all``: findings, and an estimate of the distinct values."""
+    periods = F.array(utc_month(F.col("modified_at")), F.lit("all"))
+    return (
+        findings.join(tickets.select("doc_id", periods.alias("periods")).distinct(), "doc_id")
+        .withColumn("period", F.explode_outer("periods"))
+        .groupBy("period", "entity_type")
+        .agg(
+            F.count("*").alias("findings"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.lower("matched"), _SKETCH_BITS)).alias("distinct_values"),
+        )
+    )
+
+
+def frequent_values(findings: DataFrame, min_percent: float = 1) -> DataFrame:
+    """The lower-cased values that make up at least ``min_percent`` of their type's findings, counted exactly."""
+    values = findings.groupBy("entity_type", F.lower("matched").alias("pii_value"))
+    counts = materialize(values.agg(F.count("*").alias("mentions")))
+    totals = counts.groupBy("entity_type").agg(F.sum("mentions").alias("type_findings"))
+    return counts.join(totals, "entity_type").where(F.col("mentions") * 100 >= F.col("type_findings") * min_percent)
+
+
+def score_quantiles(model_spans: DataFrame) -> DataFrame:
+    """Per model and type, the number of valid scores and their approximate 10th, 50th and 90th percentile."""
+    percents = (10, 50, 90)
+    quantiles = F.percentile_approx("score", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    return (
+        model_spans.where(F.col("score").between(0, 1))
+        .groupBy("model", "entity_type")
+        .agg(F.count("*").alias("spans"), *[quantiles[k].alias(f"p{percent}") for k, percent in enumerate(percents)])
+    )

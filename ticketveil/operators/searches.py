@@ -1,0 +1,156 @@
+"""Ways to locate candidates in a text. A search only says where to look; rules decide in Spark."""
+
+import re
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from ticketveil.functions.offsets import Pattern, TextBatch, per_occurrence
+from ticketveil.operators.lexicon import Sieve
+
+
+class Located(NamedTuple):
+    """Ranges within a batch and, for dictionary searches, the term that each may stand for."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    terms: pa.Array | None = None
+
+
+@dataclass(frozen=True, kw_only=True)
+class Search:
+    """How much context each hit brings along: tokens ``before`` and ``after`` it, and ``lead`` characters."""
+
+    before: int = 0
+    after: int = 0
+    lead: int = 0
+
+    def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
+        """The hits in a batch of texts."""
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class Matches(Search):
+    """Matches of a pattern, except those that start in a word holding a match of ``unless_word_has``."""
+
+    pattern: Pattern
+    unless_word_has: Pattern | None = None
+
+    def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
+        bounds = batch.find(self.pattern)
+        if self.unless_word_has:
+            barred_words = batch.word_at(batch.find(self.unless_word_has)[0])
+            bounds = bounds[:, ~np.isin(batch.word_at(bounds[0]), barred_words)]
+        return Located(*bounds)
+
+
+@dataclass(frozen=True)
+class Tokens(Search):
+    """The token ``shift`` places after each token in which the RE2 expression ``anchor`` occurs.
+
+    With ``extend_left``, a hit also takes in the run of tokens before it that pass this test.
+    """
+
+    anchor: str
+    shift: int = 0
+    extend_left: Callable[[str], bool] | None = None
+
+    def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
+        starts, ends = batch.token_bounds
+        distinct, ids = batch.tokens.dictionary, batch.tokens.indices.to_numpy()
+        anchors = np.flatnonzero(np.asarray(pc.match_substring_regex(distinct, self.anchor))[ids])
+        texts, last = batch.text_at(starts[anchors]), anchors + self.shift
+        in_text = (last >= batch.first_tokens[texts]) & (last < batch.first_tokens[texts + 1])
+        first = last = last[in_text]
+        if self.extend_left and len(last):
+            passes = np.array([self.extend_left(token) for token in distinct.to_numpy(zero_copy_only=False)])
+            stops = np.append(-1, np.flatnonzero(~passes[ids]))
+            first = np.maximum(stops[np.searchsorted(stops, last) - 1] + 1, batch.first_tokens[texts[in_text]])
+        return Located(starts[first], ends[last])
+
+
+@dataclass(frozen=True)
+class Listed(Search):
+    """A search for the terms of a list. It errs on the side of too many, so rules look ``term`` up."""
+
+    list_name: str
+
+    @staticmethod
+    def _in_tokens(batch: TextBatch, find: Callable[[str], list[tuple[int, int, str]]], hint: str = "") -> Located:
+        found, places, tokens = per_occurrence(batch.tokens, find, hint)
+        bounds = np.array([part[:2] for part in found], np.int64).reshape(-1, 2)
+        terms = pa.array([part[2] for part in found], pa.string())
+        return Located(*(bounds[places].T + batch.token_bounds[0][tokens]), terms.take(places))
+
+
+@dataclass(frozen=True)
+class ListedTokens(Listed):
+    """Tokens whose ``form`` is a term."""
+
+    form: Callable[[str], str]
+
+    def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
+        passes = sieve.tester(self.list_name)
+        return self._in_tokens(batch, lambda token: [(0, len(token), term)] if passes(term := self.form(token)) else [])
+
+
+@dataclass(frozen=True)
+class ListedPieces(Listed):
+    """Pieces of tokens, cut at any of the ``separators``, that are terms."""
+
+    separators: str
+
+    def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
+        passes, separators = sieve.tester(self.list_name), re.escape(self.separators)
+        pieces = re.compile(f"[^{separators}]+").finditer
+        return self._in_tokens(
+            batch,
+            lambda token: [(*piece.span(), piece[0]) for piece in pieces(token) if passes(piece[0])],
+            hint=f"[{separators}]",
+        )
+
+
+@dataclass(frozen=True)
+class ListedSubstrings(Listed):
+    """Tokens that contain a term anywhere, once for each such term."""
+
+    def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
+        passes, lengths = sieve.tester(self.list_name), sieve.lengths.get(self.list_name, [])
+
+        def substrings(token: str) -> Iterable[str]:
+            return (token[start : start + length] for length in lengths for start in range(len(token) - length + 1))
+
+        return self._in_tokens(
+            batch,
+            lambda token: [(0, len(token), term) for term in sorted(set(filter(passes, substrings(token))))],
+        )
+
+
+@dataclass(frozen=True)
+class ListedPhrases(Listed):
+    """Runs of tokens whose forms spell a phrase or its beginning."""
+
+    form: Callable[[str], str]
+
+    def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
+        passes, (starts, ends) = sieve.tester(self.list_name), batch.token_bounds
+        forms = [self.form(token) for token in batch.tokens.dictionary.to_numpy(zero_copy_only=False)]
+        ids = batch.tokens.indices.to_numpy()
+        openers = np.flatnonzero(np.array([form != "" and passes(form) for form in forms], bool)[ids])
+        limits = batch.first_tokens[batch.text_at(starts[openers]) + 1]
+        firsts, lasts, terms = [], [], []
+        for first, limit in zip(openers.tolist(), limits.tolist()):
+            term = ""
+            for last in range(first, limit):
+                term = f"{term} {forms[ids[last]]}" if term else forms[ids[last]]
+                if not passes(term):
+                    break
+                firsts.append(first)
+                lasts.append(last)
+                terms.append(term)
+        return Located(starts[firsts], ends[lasts], pa.array(terms, pa.string()))

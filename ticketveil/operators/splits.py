@@ -1,0 +1,111 @@
+"""Training, dev and test splits of ``samples(sample_id, text, entities)``, and what each holds."""
+
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketveil.functions.scores import ratio
+from ticketveil.operators.numbering import number_rows
+
+ALL = "all"
+SPLIT_NAMES = ("training", "dev", "test")
+DEFAULT_SHARES = (0.8, 0.1, 0.1)
+
+# A sample's digest is summed in words of 60 bits, so that a decimal(38) holds any total.
+_DIGEST_WORDS, _WORD_DIGITS = 4, 15
+
+
+def check_shares(shares: Sequence[float]) -> None:
+    """Raise ``ValueError`` unless there is one share per split, none is negative, and they sum to 1."""
+    if len(shares) != len(SPLIT_NAMES) or min(shares) < 0 or not math.isclose(sum(shares), 1):
+        raise ValueError(f"the shares of {', '.join(SPLIT_NAMES)} must not be negative and sum to 1: {list(shares)}")
+
+
+def draw_split(keys: DataFrame, shares: Sequence[float] = DEFAULT_SHARES, seed: int = 0) -> DataFrame:
+    """Add a random ``split_name`` to distinct keys. Sizes are exact: rounded down, with the rest in test.
+
+    The draw orders keys by a seeded hash, so it does not depend on how they are stored.
+    """
+    check_shares(shares)
+    ranked, count = number_rows(keys, "rank", F.xxhash64(F.lit(seed), *keys.columns), *keys.columns)
+    training, dev, _ = (math.floor(Fraction(str(share)) * count) for share in shares)
+    rank = F.col("rank")
+    name = F.when(rank < training, SPLIT_NAMES[0]).when(rank < training + dev, SPLIT_NAMES[1]).otherwise(SPLIT_NAMES[2])
+    return ranked.select(*keys.columns, name.alias("split_name"))
+
+
+def in_split(samples: DataFrame, manifest: DataFrame, name: str) -> DataFrame:
+    """The samples that ``manifest(sample_id, split_name)`` lists under ``name``."""
+    return samples.join(manifest.where(F.col("split_name") == name), "sample_id", "left_semi")
+
+
+def _entity_count() -> Column:
+    return F.coalesce(F.array_size("entities"), F.lit(0))
+
+
+def manifest_drift(samples: DataFrame, manifest: DataFrame) -> DataFrame:
+    """For each id on either side, whether it is ``assigned``, ``unassigned`` or has ``no_sample``."""
+    status = (
+        F.when(F.col("entity_count").isNull(), "no_sample")
+        .when(F.col("split_name").isNull(), "unassigned")
+        .otherwise("assigned")
+    )
+    both = samples.select("sample_id", _entity_count().alias("entity_count")).join(manifest, "sample_id", "full")
+    return both.select("sample_id", "split_name", status.alias("status"), "entity_count")
+
+
+def _per_set(rows: DataFrame) -> DataFrame:
+    """Each row once under ``all``, and again under its split if it has one."""
+    split = F.when(F.col("split_name").isin(*SPLIT_NAMES), F.col("split_name"))
+    return rows.withColumn("split_name", F.explode(F.array(F.lit(ALL), split))).dropna(subset="split_name")
+
+
+def label_distribution(assigned: DataFrame) -> DataFrame:
+    """Per set and ``label`` of samples with a ``split_name``, the number of ``entities`` and their ``percentage``."""
+    labels = assigned.select("split_name", F.explode("entities.label").alias("label")).dropna(subset="label")
+    counts = _per_set(labels).groupBy("split_name", "label").agg(F.count("*").alias("entities"))
+    return counts.withColumn(
+        "percentage", ratio(100 * F.col("entities"), F.sum("entities").over(Window.partitionBy("split_name")))
+    )
+
+
+def label_distribution_wide(assigned: DataFrame) -> DataFrame:
+    """:func:`label_distribution` with one row per label, and a count and a percentage column per set."""
+    sets = [ALL, *SPLIT_NAMES]
+    return (
+        label_distribution(assigned)
+        .groupBy("label")
+        .pivot("split_name", sets)
+        .agg(F.first("entities").alias("count"), F.first("percentage").alias("pct"))
+        .select("label", *[f"{name}_{measure}" for measure in ("count", "pct") for name in sets])
+        .fillna(0)
+    )
+
+
+def fingerprints(assigned: DataFrame) -> DataFrame:
+    """Per set of samples with a ``split_name``, its size and a ``fingerprint`` of its texts and entities.
+
+    The samples' digests are added up. Unlike with an exclusive or, two equal samples do not cancel.
+    """
+    digest = F.sha2(F.to_json(F.struct("text", F.sort_array("entities").alias("entities"))), 256)
+    words = [F.conv(F.substring("digest", n * _WORD_DIGITS + 1, _WORD_DIGITS), 16, 10) for n in range(_DIGEST_WORDS)]
+    totals = [F.sum(word.cast("decimal(28, 0)")).cast("string") for word in words]
+    measured = assigned.select(
+        "split_name",
+        digest.alias("digest"),
+        _entity_count().alias("entity_count"),
+        F.coalesce(F.length("text"), F.lit(0)).alias("length"),
+    )
+    return (
+        _per_set(measured)
+        .groupBy("split_name")
+        .agg(
+            F.count("*").alias("samples"),
+            F.sum("entity_count").alias("entities"),
+            F.sum("length").alias("chars"),
+            F.sha2(F.concat_ws(":", *totals), 256).alias("fingerprint"),
+        )
+    )

@@ -1,0 +1,46 @@
+"""Token and sentence tables of ``docs(doc_id, text)``."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.tokens import sentences, tokenize
+from ticketveil.operators.dictionaries import Dictionaries
+
+
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """Add ``tokens``, the token list of each ``text``."""
+    return docs.withColumn("tokens", tokenize(F.col("text")))
+
+
+def token_table(docs: DataFrame) -> DataFrame:
+    """One row per token, with its ``token_index`` and bounds."""
+    exploded = docs.select("doc_id", F.posexplode(tokenize(F.col("text"))).alias("token_index", "found"))
+    return exploded.select("doc_id", "token_index", "found.*")
+
+
+def sentence_table(docs: DataFrame) -> DataFrame:
+    """One row per sentence, with its ``sentence_index``, bounds and ``token_count``."""
+    found = F.col("found")
+    return (
+        with_tokens(docs)
+        .select("doc_id", F.posexplode(sentences(F.col("text"), F.col("tokens"))).alias("sentence_index", "found"))
+        .select(
+            "doc_id",
+            "sentence_index",
+            "found.start_pos",
+            "found.end_pos",
+            (found.last_token - found.first_token + 1).alias("token_count"),
+            "found.sentence",
+        )
+    )
+
+
+def unknown_tokens(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """Lower-cased words outside the vocabulary, with their ``occurrences`` and number of ``tickets``."""
+    return (
+        token_table(docs)
+        .groupBy(F.lower("token").alias("token"))
+        .agg(F.count("*").alias("occurrences"), F.count_distinct("doc_id").alias("tickets"))
+        .where(F.col("token").rlike(r"\p{L}"))
+        .join(dictionaries.words("vocabulary").toDF("token"), "token", "left_anti")
+    )

@@ -1,0 +1,47 @@
+"""Bulk exports ``(file_name, content)`` that hold many tickets each."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANONYMIZED_TYPES
+from ticketveil.functions.text import has_content
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.anonymize import anonymize
+from ticketveil.session import shuffle_width
+
+TICKET_DELIMITER = "<new_ticket>"
+
+
+def _pieces(files: DataFrame) -> DataFrame:
+    """All pieces, blank ones too; a file without content has a single null piece."""
+    return files.select("file_name", F.posexplode_outer(F.split("content", TICKET_DELIMITER)).alias("piece_index", "text"))
+
+
+def split_threads(files: DataFrame) -> DataFrame:
+    """One row per ticket: its ``piece_index`` and ``start_pos`` in the file, and its unchanged ``text``."""
+    earlier = Window.partitionBy("file_name").orderBy("piece_index").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("text") + len(TICKET_DELIMITER)).over(earlier), F.lit(0))
+    located = _pieces(files).select("file_name", "piece_index", start.cast("int").alias("start_pos"), "text")
+    return located.where(has_content(F.col("text")))
+
+
+def anonymize_threads(files: DataFrame, analyzer: Analyzer, entities: Collection[str] = ANONYMIZED_TYPES) -> DataFrame:
+    """Each file's ``anonymized_content``, with its number of ``tickets`` and of spans ``replaced``.
+
+    Pieces are analyzed as texts of their own, spread over the cluster, so that no finding or context
+    reaches across a delimiter and a large export holds up no single task.
+    """
+    docs = (
+        _pieces(files)
+        .select(F.struct("file_name", "piece_index").alias("doc_id"), "text")
+        .repartition(shuffle_width(files.sparkSession), "doc_id")
+    )
+    pieces = anonymize(docs, analyzer.spans(docs, entities))
+    in_order = F.sort_array(F.collect_list(F.struct("doc_id.piece_index", "anonymized_text"))).anonymized_text
+    return pieces.groupBy("doc_id.file_name").agg(
+        F.count_if(has_content(F.col("anonymized_text"))).cast("int").alias("tickets"),
+        F.sum("replaced").cast("int").alias("replaced"),
+        F.when(F.count("anonymized_text") > 0, F.array_join(in_order, TICKET_DELIMITER)).alias("anonymized_content"),
+    )

@@ -1,0 +1,116 @@
+"""Which detectors and which score threshold serve a centre best, judged by its annotated samples."""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.entities import OUTSIDE
+from ticketveil.functions.scores import pii_scores, ratio
+from ticketveil.operators.evaluation import with_findings
+from ticketveil.session import materialize
+
+THRESHOLD_STEP = 5
+
+
+def token_profiles(labelled: DataFrame, findings: DataFrame) -> DataFrame:
+    """Counts of the tokens that are labelled or flagged, by the ``detectors`` flagging them and their best ``score_pct``.
+
+    ``tokens`` counts them all, ``gold_tokens`` the labelled ones. The size of this summary depends
+    on which detectors fire together, not on the number of samples.
+    """
+
+    def mark(places: Column, detector: Column, score: Column) -> Column:
+        return F.struct(places.alias("places"), detector.alias("detector"), score.alias("score"))
+
+    flags = F.transform("findings", lambda finding: mark(finding.places, finding.recognizer, finding.score))
+    labels = F.transform(
+        F.filter("gold", lambda span: span.label != OUTSIDE),
+        lambda span: mark(F.sequence(span.first_token, span.last_token), F.lit(None), F.lit(None)),
+    )
+    return (
+        with_findings(labelled, findings.select("doc_id", "start_pos", "end_pos", "score", "recognizer"))
+        .select("sample_id", F.inline(F.concat(flags, labels)))
+        .select("sample_id", "detector", "score", F.explode("places").alias("token_index"))
+        .groupBy("sample_id", "token_index")
+        .agg(
+            F.sort_array(F.collect_set("detector")).alias("detectors"),
+            F.round(F.max("score") * 100).cast("int").alias("score_pct"),
+            F.bool_or(F.col("detector").isNull()).alias("is_gold"),
+        )
+        .groupBy("detectors", "score_pct")
+        .agg(F.count("*").alias("tokens"), F.count_if("is_gold").alias("gold_tokens"))
+    )
+
+
+def _total(amount: str, condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))
+
+
+def _per_detector(profiles: DataFrame) -> DataFrame:
+    return (
+        profiles.withColumn("detector", F.explode("detectors"))
+        .groupBy("detector")
+        .agg(
+            F.sum("tokens").alias("flagged_tokens"),
+            F.sum("gold_tokens").alias("hit_tokens"),
+            _total("gold_tokens", F.array_size("detectors") == 1).alias("sole_hits"),
+        )
+    )
+
+
+def contribution(labelled: DataFrame, findings: DataFrame, detector_names: Sequence[str]) -> DataFrame:
+    """Per detector, its findings, the tokens it flags and hits, those that only it hits, and its precision."""
+    findings = materialize(findings.drop("matched"))
+    counts = findings.groupBy(F.col("recognizer").alias("detector")).agg(F.count("*").alias("findings"))
+    return (
+        labelled.sparkSession.createDataFrame(pa.table({"detector": pa.array(detector_names, pa.string())}))
+        .join(counts, "detector", "left")
+        .join(_per_detector(token_profiles(labelled, findings)), "detector", "left")
+        .fillna(0)
+        .withColumn("pii_precision", ratio("hit_tokens", "flagged_tokens"))
+    )
+
+
+def threshold_sweep(profiles: DataFrame) -> DataFrame:
+    """Type-blind scores if findings below each ``threshold_pct`` from 0 to 100 are ignored."""
+    flagged = F.col("score_pct") >= F.col("threshold_pct")
+    by_score = profiles.groupBy("score_pct").agg(F.sum("tokens").alias("tokens"), F.sum("gold_tokens").alias("gold"))
+    # An empty row keeps every threshold in the result even if there is nothing to count.
+    padded = by_score.unionByName(profiles.sparkSession.range(1).drop("id"), allowMissingColumns=True)
+    return (
+        padded.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(THRESHOLD_STEP))))
+        .groupBy("threshold_pct")
+        .agg(
+            _total("gold", F.lit(True)).alias("gold_tokens"),
+            _total("tokens", flagged).alias("flagged_tokens"),
+            _total("gold", flagged).alias("hit_tokens"),
+        )
+        .withColumns(pii_scores())
+    )
+
+
+def greedy_selection(profiles: DataFrame) -> DataFrame:
+    """Add the detector that raises the type-blind F2 most, until none does; one row per addition.
+
+    Each step aggregates the tokens that no chosen detector flags yet, and collects one row per detector.
+    """
+    profiles = materialize(profiles)
+    gold = profiles.agg(_total("gold_tokens", F.lit(True))).first()[0]
+    steps, chosen, flagged, hits, best = [], [], 0, 0, Fraction(0)
+    while True:
+        unflagged = profiles.where(~F.arrays_overlap("detectors", F.lit(chosen).cast("array<string>")))
+        options = [
+            (Fraction(5 * (hits + gain.hit_tokens), 4 * gold + flagged + gain.flagged_tokens), gain)
+            for gain in sorted(_per_detector(unflagged).collect())
+        ]
+        f2, gain = max(options, key=lambda option: option[0], default=(best, None))
+        if f2 <= best:
+            break
+        chosen.append(gain.detector)
+        flagged, hits, best = flagged + gain.flagged_tokens, hits + gain.hit_tokens, f2
+        steps.append((len(chosen), gain.detector, flagged, hits, float(f2)))
+    schema = "round_no int, detector string, flagged_tokens bigint, hit_tokens bigint, pii_f2 double"
+    return profiles.sparkSession.createDataFrame(steps, schema)

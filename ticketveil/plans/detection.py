@@ -1,0 +1,149 @@
+"""What the detectors find in the tickets, one by one and together."""
+
+from collections.abc import Collection
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketveil.detectors.custom import parse_patterns, scan_patterns
+from ticketveil.detectors.postal import address_blocks
+from ticketveil.detectors.urls import find_urls
+from ticketveil.entities import TECHNICAL_SECRETS
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.sources.tables import Tables
+
+
+def analyze_tickets(spark: SparkSession, folder: str, entities: Collection[str] | None = None) -> DataFrame:
+    """Every finding of the detectors and the outside models, with its score and reason."""
+    tables = Tables(spark, folder)
+    return Analyzer(tables.all_dictionaries()).analyze(tables.tickets(), entities, tables.read("model_spans"))
+
+
+def analyze_entity_subset(spark: SparkSession, folder: str, entities: Collection[str] = TECHNICAL_SECRETS) -> DataFrame:
+    """The findings of some types only; by default a sweep for technical secrets."""
+    return analyze_tickets(spark, folder, entities).drop("recognizer", "explanation")
+
+
+def scan_custom_patterns(spark: SparkSession, folder: str, configuration: str | None = None) -> DataFrame:
+    """The matches of pattern detectors given as JSON; by default badge ids, base64 fingerprints and job numbers."""
+    if configuration is None:
+        configuration = resources.files("ticketveil.detectors").joinpath("custom_patterns.json").read_text()
+    return scan_patterns(Tables(spark, folder).tickets(), parse_patterns(configuration))
+
+
+def extract_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The web addresses in the tickets, split into host and path."""
+    tables = Tables(spark, folder)
+    return find_urls(tables.tickets(), tables.dictionaries())
+
+
+def join_address_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Postal blocks of a campus line, perhaps an organisation, and a street address."""
+    tables = Tables(spark, folder)
+    return address_blocks(tables.tickets(), tables.dictionaries())
+
+
+def _detect(spark: SparkSession, folder: str, detector: str, *dictionary_tables: str) -> DataFrame:
+    tables = Tables(spark, folder)
+    analyzer = Analyzer(tables.dictionaries(*dictionary_tables))
+    return analyzer.detect(tables.tickets(), only=[detector]).drop("recognizer")
+
+
+def detect_known_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed usernames, scored by how unusual the word is and what stands around it."""
+    return _detect(spark, folder, "detect_known_usernames", "user_accounts")
+
+
+def detect_poster_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlisted usernames that stand as the author in a comment header."""
+    return _detect(spark, folder, "detect_poster_usernames", "user_accounts")
+
+
+def detect_embedded_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed usernames inside e-mail and web addresses."""
+    return _detect(spark, folder, "detect_embedded_usernames", "user_accounts")
+
+
+def detect_name_number_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens that hold a campus id of the form name.number."""
+    return _detect(spark, folder, "detect_name_number_ids")
+
+
+def detect_social_handles(spark: SparkSession, folder: str) -> DataFrame:
+    """Handles that follow the name of a social network."""
+    return _detect(spark, folder, "detect_social_handles")
+
+
+def detect_account_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The full names of account holders."""
+    return _detect(spark, folder, "detect_account_names", "user_accounts")
+
+
+def detect_project_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens that contain one of the centre's project codes."""
+    return _detect(spark, folder, "detect_project_codes", "projects")
+
+
+def detect_company_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed client companies, with or without their legal suffix."""
+    return _detect(spark, folder, "detect_company_names", "companies")
+
+
+def detect_company_suffixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Capitalized names that end in a legal suffix, listed or not."""
+    return _detect(spark, folder, "detect_company_suffixes")
+
+
+def detect_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses other than the centre's public ones."""
+    return _detect(spark, folder, "detect_emails")
+
+
+def detect_defanged_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses that a mail filter has broken up with question marks."""
+    return _detect(spark, folder, "detect_defanged_emails")
+
+
+def detect_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone numbers other than the centre's public ones."""
+    return _detect(spark, folder, "detect_phones")
+
+
+def detect_postal_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Campus, street and post box addresses other than the centre's own."""
+    return _detect(spark, folder, "detect_postal_addresses")
+
+
+def detect_ip_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """IPv4 addresses and fully written IPv6 addresses."""
+    return _detect(spark, folder, "detect_ip_addresses")
+
+
+def detect_defanged_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """IPv4 addresses that a mail filter may have broken up with question marks."""
+    return _detect(spark, folder, "detect_defanged_ips")
+
+
+def detect_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """Port numbers after a colon or a telling word."""
+    return _detect(spark, folder, "detect_ports")
+
+
+def detect_passcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-character access codes near a telling word."""
+    return _detect(spark, folder, "detect_passcodes")
+
+
+def detect_ssns(spark: SparkSession, folder: str) -> DataFrame:
+    """US social security numbers."""
+    return _detect(spark, folder, "detect_ssns")
+
+
+def detect_hex_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Colon-separated key fingerprints, scored by their context."""
+    return _detect(spark, folder, "detect_hex_fingerprints")
+
+
+def detect_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Web addresses, each classed as public or secret."""
+    return _detect(spark, folder, "detect_urls", "user_accounts", "companies", "projects")

@@ -1,0 +1,70 @@
+"""Checking and settling the spans that outside models deliver."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketveil.jobs.model_intake import take_in_model_spans
+from ticketveil.operators import spans
+from ticketveil.operators.allow_lists import mark_public
+from ticketveil.operators.model_spans import usable, within_text
+from ticketveil.operators.pages import snap_to_tokens, with_matched
+from ticketveil.session import scratch_folder
+from ticketveil.sources.tables import Tables
+
+
+def _guesses(spark: SparkSession, folder: str) -> DataFrame:
+    return usable(Tables(spark, folder).read("model_spans"))
+
+
+def _distinct_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return spans.highest_scores(_guesses(spark, folder)).drop("score")
+
+
+def validate_model_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct delivered span with its verdict; accepted and quarantined ones are stored apart."""
+    tables = Tables(spark, folder)
+    return take_in_model_spans(tables.read("model_spans"), tables.tickets(), scratch_folder(spark, "model-spans"))
+
+
+def apply_allow_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each span is only one of the centre's own public values."""
+    tables = Tables(spark, folder)
+    findings = with_matched(_distinct_ranges(spark, folder), tables.tickets()).dropna(subset="matched")
+    return mark_public(findings, tables.dictionaries())
+
+
+def dedupe_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans that no equally good span of their type swallows."""
+    return spans.drop_dominated(spans.highest_scores(_guesses(spark, folder)))
+
+
+def merge_overlapping_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping spans of one type, merged."""
+    return spans.merge_overlapping(_guesses(spark, folder))
+
+
+def drop_contained_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans that lie within no span of another type."""
+    return spans.drop_contained(_guesses(spark, folder))
+
+
+def keep_longest_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """A disjoint choice of each ticket's spans that prefers longer ones."""
+    return spans.keep_longest(_guesses(spark, folder))
+
+
+def bridge_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of one type joined across spaces, such as a first and a last name that were tagged apart."""
+    tickets = Tables(spark, folder).tickets()
+    return spans.bridge(within_text(_guesses(spark, folder), tickets), tickets)
+
+
+def resolve_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of all types settled into disjoint ones, which can be replaced safely."""
+    tickets = Tables(spark, folder).tickets()
+    return spans.resolve(within_text(_guesses(spark, folder), tickets), tickets)
+
+
+def expand_spans_to_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans widened to whole tokens, so that those of different tools line up."""
+    tickets = Tables(spark, folder).tickets()
+    return with_matched(snap_to_tokens(_distinct_ranges(spark, folder), tickets), tickets, "token_start", "token_end")

@@ -1,0 +1,22 @@
+"""The tickets as tokens and sentences."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketveil.operators.text import sentence_table, token_table, unknown_tokens
+from ticketveil.sources.tables import Tables
+
+
+def tokenize_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of every ticket with its offsets, on which context rules and token scores rest."""
+    return token_table(Tables(spark, folder).tickets())
+
+
+def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sentence of every ticket with its offsets, to show findings in their context."""
+    return sentence_table(Tables(spark, folder).tickets())
+
+
+def unknown_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each word outside the vocabulary occurs; many are names that the lists lack."""
+    tables = Tables(spark, folder)
+    return unknown_tokens(tables.tickets(), tables.dictionaries())

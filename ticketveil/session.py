@@ -1,0 +1,51 @@
+"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def build_session(app_name: str = "ticketveil") -> SparkSession:
+    """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may go without the setting, since its tasks all see the same disk.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticketveil-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a new shared folder, for results that the caller gave no place of their own."""
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a DataFrame once, into shared storage, where it outlives any executor."""
+    checkpoint_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, or the number of cores if that is more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Partition scanned rows by unique keys, over all cores and no coarser than they were read.
+
+    Text costs far more per byte than Spark's size-based coalescing assumes. Later joins and
+    aggregations on the same keys reuse this partitioning.
+    """
+    partitions = max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
+    return scan.repartition(partitions, *keys)

@@ -1,0 +1,70 @@
+"""A Parquet table that is kept current batch by batch."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketveil.sources.storage import Storage
+
+_BATCH, _SNAPSHOT = "batch=", "snapshot="
+
+
+class BatchTable:
+    """Numbered batches, each stored at most once and never changed.
+
+    An update costs only its own rows, however large the table is: ``merge`` combines the rows of a
+    key when the table is read. Every ``snapshot_every`` batches the merged state is stored too, and
+    reading starts from there. Without ``merge`` the table is a plain partitioned Parquet folder.
+    One job at a time may write to it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        snapshot_every: int = 64,
+    ):
+        self._spark = spark
+        self._storage = Storage(spark)
+        self._folder = folder
+        self._schema = schema
+        self._merge = merge
+        self._snapshot_every = snapshot_every
+
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(map(int, self._storage.names(self._folder, kind)))
+
+    def _current_parts(self) -> list[str]:
+        snapshot = self._numbers(_SNAPSHOT)[-1:]
+        later = [number for number in self._numbers(_BATCH) if number > max(snapshot, default=-1)]
+        return [f"{self._folder}/{_SNAPSHOT}{n}" for n in snapshot] + [f"{self._folder}/{_BATCH}{n}" for n in later]
+
+    def _store(self, rows: DataFrame, part: str) -> None:
+        with self._storage.publishing(f"{self._folder}/{part}") as draft:
+            rows.write.parquet(draft)
+
+    def unmerged(self) -> DataFrame:
+        """The stored rows from the last snapshot on, in which a key may occur more than once."""
+        parts = self._current_parts()
+        if not parts:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*parts)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        stored = self.unmerged()
+        return self._merge(stored).select(*stored.columns) if self._merge else stored
+
+    def commit(self, number: int, rows: DataFrame) -> None:
+        """Store batch ``number``, unless an earlier attempt did. Numbers must rise."""
+        if number in self._numbers(_BATCH):
+            return
+        self._store(rows, f"{_BATCH}{number}")
+        if self._merge and len(self._current_parts()) > self._snapshot_every:
+            self._store(self.read(), f"{_SNAPSHOT}{number}")
+
+    def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next batch."""
+        self.commit(max(self._numbers(_BATCH), default=-1) + 1, rows)

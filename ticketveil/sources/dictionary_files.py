@@ -1,0 +1,71 @@
+"""The CSV files in which a centre keeps its accounts, client companies, projects and word lists."""
+
+import json
+from importlib import resources
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.sources.storage import Storage
+from ticketveil.sources.tables import SCHEMAS
+
+ACCOUNTS_FILE = "user_accounts.csv"
+COMPANIES_FILE = "companies.csv"
+PROJECTS_FILE = "projects.csv"
+WORD_LISTS_FILE = "word_lists.csv"
+PROJECT_HEADER = "Project Code"
+
+
+def _csv(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("csv").options(multiLine=True, escape='"')
+
+
+def read_accounts(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """Username, full name, organisation and e-mail address, from quoted cells with a blank after each comma."""
+    return _csv(spark).schema(SCHEMAS["user_accounts"]).load(path, header=header, ignoreLeadingWhiteSpace=True)
+
+
+def read_companies(spark: SparkSession, path: str) -> DataFrame:
+    """A ``company`` for every cell below the header."""
+    cells = _csv(spark).load(path, header=True)
+    return cells.select(F.explode(F.array("*")).alias("company"))
+
+
+def read_projects(spark: SparkSession, path: str) -> DataFrame:
+    """A ``project_code`` for every cell of the column headed ``Project Code``."""
+    cells = _csv(spark).load(path, header=True)
+    if PROJECT_HEADER not in cells.columns:
+        raise ValueError(f"{path} has no column '{PROJECT_HEADER}'")
+    return cells.select(F.col(PROJECT_HEADER).alias("project_code"))
+
+
+def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
+    """``kind`` and ``entry``, from a file with that header."""
+    return _csv(spark).schema(SCHEMAS["word_lists"]).load(path, header=True)
+
+
+def default_word_lists(spark: SparkSession) -> DataFrame:
+    """The common top-level domains and file extensions that come with the package."""
+    lists = json.loads(resources.files(__package__).joinpath("default_word_lists.json").read_text())
+    rows = [{"kind": kind, "entry": entry} for kind, entries in lists.items() for entry in entries]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def read_dictionaries(spark: SparkSession, folder: str) -> Dictionaries:
+    """The dictionaries in a folder. Each file is optional; without word lists, the default ones apply."""
+    present = Storage(spark).names(folder)
+    if not present:
+        raise FileNotFoundError(f"{folder} holds no dictionaries")
+
+    def optional(read, name: str) -> DataFrame | None:
+        return read(spark, f"{folder}/{name}") if name in present else None
+
+    word_lists = optional(read_word_lists, WORD_LISTS_FILE)
+    return Dictionaries(
+        default_word_lists(spark) if word_lists is None else word_lists,
+        optional(read_accounts, ACCOUNTS_FILE),
+        optional(read_companies, COMPANIES_FILE),
+        optional(read_projects, PROJECTS_FILE),
+    )

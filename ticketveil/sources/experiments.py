@@ -1,0 +1,88 @@
+"""The results folder of evaluation experiments: token results as CSV, and a log for each run."""
+
+import json
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.sources.storage import Storage
+
+RUN_ID_FORMAT = "%Y%m%d-%H%M%S"
+
+# With these, commas, quotes, line breaks, padding and words such as NA all survive a round trip.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "quoteAll": True,
+    "nullValue": " <null> ",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+_COLUMN_TYPES = {
+    "sentence_id": "bigint",
+    "token_index": "int",
+    "token": "string",
+    "annotation": "string",
+    "prediction": "string",
+    "sentence": "string",
+}
+_OPTIONAL_COLUMNS = {"token_index", "sentence"}
+_RUN = "run_id="
+
+
+class UnknownRunError(LookupError):
+    """The results folder holds no run of the requested id."""
+
+
+class ExperimentStore:
+    """Runs are named by their time and never changed.
+
+    Layout: ``tokens/run_id=<id>/*.csv`` and ``logs/run_id=<id>/{experiment.json,confusion_matrix}``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._storage = Storage(spark)
+        self.tokens_folder = f"{folder}/tokens"
+        self.logs_folder = f"{folder}/logs"
+
+    def run_ids(self) -> list[str]:
+        """The stored runs, newest first."""
+        return self._storage.names(self.tokens_folder, _RUN)[::-1]
+
+    def add_run(self, tokens: DataFrame) -> str:
+        """Store token results under the present UTC time, or the next free second, and give that run id."""
+        moment, taken = datetime.now(UTC), self.run_ids()
+        while (run_id := moment.strftime(RUN_ID_FORMAT)) in taken:
+            moment += timedelta(seconds=1)
+        with self._storage.publishing(f"{self.tokens_folder}/{_RUN}{run_id}") as draft:
+            tokens.write.options(**CSV_OPTIONS).csv(draft)
+        return run_id
+
+    def tokens(self, run_id: str) -> DataFrame:
+        """A run's token results. ``token_index`` and ``sentence`` are null if its files lack them."""
+        if run_id not in self.run_ids():
+            raise UnknownRunError(f"no run {run_id} in {self.tokens_folder}")
+        path = f"{self.tokens_folder}/{_RUN}{run_id}"
+        header = self._spark.read.options(**CSV_OPTIONS).csv(path).columns
+        if missing := sorted(set(_COLUMN_TYPES) - _OPTIONAL_COLUMNS - set(header)):
+            raise ValueError(f"the results of run {run_id} lack {', '.join(missing)}")
+        schema = ", ".join(f"`{name}` {_COLUMN_TYPES.get(name, 'string')}" for name in header)
+        stored = self._spark.read.schema(schema).options(**CSV_OPTIONS).csv(path, mode="FAILFAST")
+        absent = {name: F.lit(None).cast(kind) for name, kind in _COLUMN_TYPES.items() if name not in header}
+        return stored.withColumns({"run_id": F.lit(run_id), **absent}).select("run_id", *_COLUMN_TYPES)
+
+    def add_log(self, run_id: str, record: Mapping[str, object], confusion_matrix: DataFrame) -> None:
+        """Store how a run was made and how it scored."""
+        with self._storage.publishing(f"{self.logs_folder}/{_RUN}{run_id}") as draft:
+            confusion_matrix.write.options(**CSV_OPTIONS).csv(f"{draft}/confusion_matrix")
+            self._storage.write_text(f"{draft}/experiment.json", json.dumps({"run_id": run_id, **record}, indent=2))
+
+    def log(self, run_id: str) -> dict:
+        """The record stored by :meth:`add_log`."""
+        return json.loads(self._storage.read_text(f"{self.logs_folder}/{_RUN}{run_id}/experiment.json"))

@@ -1,0 +1,60 @@
+"""The help desk's Parquet tables, all kept in one folder."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketveil.operators.deliveries import distinct_tickets
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.session import spread
+
+SCHEMAS = {
+    "tickets": (
+        "doc_id bigint, path string, queue string, requester string,"
+        " modified_at timestamp, arrived_at timestamp, text string"
+    ),
+    "model_spans": "doc_id bigint, start_pos int, end_pos int, entity_type string, score double, model string",
+    "thread_files": "file_name string, saved_at timestamp, content string",
+    "annotation_files": "file_name string, saved_at timestamp, content string",
+    "annotated_tickets": (
+        "sample_id bigint, text string, entities array<struct<start_pos: int, end_pos: int, label: string>>"
+    ),
+    "split_manifest": "sample_id bigint, split_name string",
+    "experiment_rows": (
+        "run_id string, sentence_id bigint, token_index int, token string,"
+        " annotation string, prediction string, sentence string"
+    ),
+    "user_accounts": "username string, full_name string, org string, email string",
+    "companies": "company string",
+    "projects": "open_no int, project_code string",
+    "word_lists": "kind string, entry string",
+    "documents": "doc_id bigint, text string",
+}
+
+
+@dataclass(frozen=True)
+class Tables:
+    """Reads ``<folder>/<name>.parquet`` with the declared schema of each table."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it is stored."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def tickets(self, *columns: str) -> DataFrame:
+        """One row per ticket: ``doc_id``, ``text`` and the further columns asked for."""
+        return distinct_tickets(self.read("tickets").select("doc_id", "text", *columns))
+
+    def samples(self) -> DataFrame:
+        """The annotated tickets, partitioned for work on their texts."""
+        return spread(self.read("annotated_tickets").dropna(subset="sample_id"), "sample_id")
+
+    def dictionaries(self, *names: str) -> Dictionaries:
+        """The word lists with the named tables of accounts, companies and projects."""
+        return Dictionaries(self.read("word_lists"), **{name: self.read(name) for name in names})
+
+    def all_dictionaries(self) -> Dictionaries:
+        """The word lists with all accounts, companies and projects."""
+        return self.dictionaries("user_accounts", "companies", "projects")

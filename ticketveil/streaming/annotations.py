@@ -1,0 +1,55 @@
+"""A stream over the files that annotators save."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.operators.annotations import accepted, parse_entries, rejected
+from ticketveil.sources.batch_table import BatchTable
+from ticketveil.streaming.base import StreamJob
+
+_SAMPLES = (
+    "file_name string, saved_at timestamp, entry_index int, text string,"
+    " entities array<struct<start_pos: int, end_pos: int, label: string>>"
+)
+_REJECTED = "file_name string, entry_index int, problem string"
+_LABEL_COUNTS = "label string, entities bigint, samples bigint, files bigint, last_saved timestamp"
+
+
+class AnnotationIntake(StreamJob):
+    """Appends good entries to ``samples`` and bad ones to ``rejected``, and keeps ``label_counts`` current."""
+
+    key = "file_name"
+    columns = ("saved_at", "content")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self.samples = BatchTable(spark, f"{folder}/samples", _SAMPLES)
+        self.rejected = BatchTable(spark, f"{folder}/rejected", _REJECTED)
+        self.label_counts = BatchTable(spark, f"{folder}/label_counts", _LABEL_COUNTS, merge=_add_up)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        entries = parse_entries(rows).persist()
+        try:
+            self.samples.commit(batch, accepted(entries))
+            self.rejected.commit(batch, rejected(entries))
+            self.label_counts.commit(batch, _add_up(_counts_per_file(accepted(entries))))
+        finally:
+            entries.unpersist()
+
+
+def _counts_per_file(samples: DataFrame) -> DataFrame:
+    return (
+        samples.select("file_name", "saved_at", "entry_index", F.explode("entities.label").alias("label"))
+        .groupBy("file_name", "label")
+        .agg(
+            F.count("*").alias("entities"),
+            F.count_distinct("entry_index").alias("samples"),
+            F.lit(1).alias("files"),
+            F.max("saved_at").alias("last_saved"),
+        )
+    )
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("entities", "samples", "files")]
+    return counts.groupBy("label").agg(*totals, F.max("last_saved").alias("last_saved"))

@@ -1,0 +1,50 @@
+"""What the streaming jobs share: every input counts once, however often it comes or a job restarts."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+
+class StreamJob(ABC):
+    """A stream that keeps its checkpoint and its tables together in one folder.
+
+    Spark's state store drops the rows whose ``key`` was seen before. There is no watermark, since a
+    row may come again after any time; the state holds the keys only. A micro-batch that is repeated
+    after a failure has the same number and rows, and tables store each number once.
+    """
+
+    key: str
+    columns: tuple[str, ...]
+
+    def __init__(self, folder: str):
+        self.checkpoint = f"{folder}/checkpoint"
+
+    @abstractmethod
+    def process(self, rows: DataFrame, batch: int) -> None:
+        """Commit what follows from the new rows under the number ``batch``."""
+
+    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Run on a streaming DataFrame: every ``interval`` (as in "1 minute"), or else until it has caught up."""
+
+        def on_batch(rows: DataFrame, batch: int) -> None:
+            # The state store only moves on if the whole batch is read, even one that is already stored.
+            rows.persist().count()
+            try:
+                self.process(rows, batch)
+            finally:
+                rows.unpersist()
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            arrivals.select(self.key, *self.columns)
+            .dropDuplicates([self.key])
+            .writeStream.foreachBatch(on_batch)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, arrivals: DataFrame) -> None:
+        """Process all that has arrived since the last run, then stop."""
+        self.start(arrivals).awaitTermination()

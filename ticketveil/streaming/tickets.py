@@ -1,0 +1,110 @@
+"""Streams over arriving tickets: anonymization, daily counts and alerts on pasted secrets."""
+
+import secrets
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.entities import ANONYMIZED_TYPES
+from ticketveil.functions.dates import utc_date
+from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.anonymize import anonymize, out_path
+from ticketveil.sources.batch_table import BatchTable
+from ticketveil.sources.storage import Storage
+from ticketveil.streaming.base import StreamJob
+
+
+class Anonymization(StreamJob):
+    """Appends every version of every ticket to ``table``, anonymized."""
+
+    key = "doc_id"
+    columns = ("path", "text")
+
+    def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer, entities: Collection[str] = ANONYMIZED_TYPES):
+        super().__init__(folder)
+        self._analyzer = analyzer
+        self._entities = entities
+        schema = "doc_id bigint, out_path string, replaced int, anonymized_text string"
+        self.table = BatchTable(spark, f"{folder}/anonymized", schema)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        anonymized = anonymize(rows, self._analyzer.spans(rows, self._entities))
+        self.table.commit(batch, anonymized.select("doc_id", out_path(), "replaced", "anonymized_text"))
+
+
+class DailyCounts(StreamJob):
+    """Keeps in ``table`` how much contact data and how many social security numbers each day brought."""
+
+    key = "doc_id"
+    columns = ("modified_at", "text")
+    detectors = ("detect_emails", "detect_phones", "detect_ssns")
+
+    def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer):
+        super().__init__(folder)
+        self._analyzer = analyzer
+        schema = "ticket_day date, entity_type string, findings bigint, tickets bigint"
+        self.table = BatchTable(spark, f"{folder}/daily_counts", schema, merge=self._add_up)
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("findings", "tickets")]
+        return counts.groupBy("ticket_day", "entity_type").agg(*totals)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        # The day rides along in the id, which saves joining it back.
+        docs = rows.select(F.struct("doc_id", utc_date(F.col("modified_at")).alias("ticket_day")).alias("doc_id"), "text")
+        counts = (
+            self._analyzer.detect(docs, only=self.detectors)
+            .groupBy("doc_id.ticket_day", "entity_type")
+            .agg(F.count("*").alias("findings"), F.count_distinct("doc_id.doc_id").alias("tickets"))
+        )
+        self.table.commit(batch, counts)
+
+
+class SecretAlerts(StreamJob):
+    """Keeps in ``table`` one alert per thread and secret, pointing at where the secret was first seen.
+
+    An alert is identified by a digest of its secret. Six-character codes could be guessed from a plain
+    digest, so it is salted with a random value that is kept beside the checkpoint and not in the table.
+    """
+
+    key = "doc_id"
+    columns = ("path", "modified_at", "text")
+    detectors = ("detect_passcodes", "detect_ssns")
+
+    def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer):
+        super().__init__(folder)
+        self._analyzer = analyzer
+        self._salt = _lasting_salt(Storage(spark), f"{folder}/salt")
+        schema = (
+            "alert_id string, path string, entity_type string,"
+            " doc_id bigint, start_pos int, first_seen timestamp, deliveries bigint"
+        )
+        self.table = BatchTable(spark, f"{folder}/alerts", schema, merge=self._first_sightings)
+
+    @staticmethod
+    def _first_sightings(sightings: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_seen", "doc_id", "start_pos"))
+        return sightings.groupBy("alert_id", "path", "entity_type").agg(
+            *[first[name].alias(name) for name in ("doc_id", "start_pos", "first_seen")],
+            F.sum("deliveries").alias("deliveries"),
+        )
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        docs = rows.select(F.struct("doc_id", "path", F.col("modified_at").alias("first_seen")).alias("doc_id"), "text")
+        alert_id = F.sha2(F.to_json(F.array(F.lit(self._salt), "doc_id.path", "entity_type", "matched")), 256)
+        sightings = (
+            self._analyzer.detect(docs, only=self.detectors)
+            .select(alert_id.alias("alert_id"), "entity_type", "start_pos", "doc_id.*")
+            .groupBy("alert_id", "path", "entity_type", "doc_id", "first_seen")
+            .agg(F.min("start_pos").alias("start_pos"), F.lit(1).alias("deliveries"))
+        )
+        self.table.commit(batch, self._first_sightings(sightings))
+
+
+def _lasting_salt(storage: Storage, path: str) -> str:
+    if not storage.exists(path):
+        with storage.publishing(path) as draft:
+            storage.write_text(draft, secrets.token_hex(32))
+    return storage.read_text(path)
