@@ -38,11 +38,6 @@ def beats(outer, inner):
     return within(inner, outer)
 
 
-def drop_contained(spans):
-    spans = highest_scores(spans)
-    return [span for span in spans if not any(other[2] != span[2] and beats(other, span) for other in spans)]
-
-
 def keep_longest(spans):
     kept = []
     for span in sorted(spans, key=lambda span: (span[0] - span[1], span[0], -span[3], span[2])):
@@ -62,12 +57,6 @@ def join_across_spaces(spans, text):
     return joined
 
 
-def bridge(spans, text):
-    merged = merge(spans)
-    per_type = [[span for span in merged if span[2] == entity_type] for entity_type in {span[2] for span in merged}]
-    return [span for of_type in per_type for span in join_across_spaces(of_type, text)]
-
-
 def resolve(spans, text):
     merged = merge(spans)
     joined = join_across_spaces([span for span in merged if not any(beats(other, span) for other in merged)], text)
