@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketveil.detectors.base import VOCABULARY, Rule, detector, previous_token
+from ticketveil.detectors.base import (
+    VOCABULARY,
+    Lookup,
+    Rule,
+    detector,
+    must_be_listed,
+    must_not_be_listed,
+    previous_token,
+    scores_if_listed,
+)
 from ticketveil.functions.text import contains_any, has_content
 from ticketveil.functions.tokens import core, core_of, tokenize
 from ticketveil.operators.dictionaries import Dictionaries
@@ -15,6 +24,7 @@ USERNAME_CUES = ("user", "users", "username", "usernames", "/", "finger")
 
 # The tokens that follow the author's name in the header of a comment.
 COMMENT_HEADER = ("(", "Additional", "comments", ")")
+_HEADER_CONTEXT = {"before": 1, "after": len(COMMENT_HEADER)}
 
 # A campus id such as smith.42.
 NAME_NUMBER = r"(?:^|[^\p{L}\p{N}\p{Cs}_])[a-zA-Z]{2,}\.[0-9]+(?![\p{L}\p{N}_])"
@@ -41,20 +51,15 @@ def _heads_a_comment() -> Column:
 @detector("USERNAME", explanation="is a listed username")
 def detect_known_usernames(dictionaries: Dictionaries) -> list[Rule]:
     """Listed usernames. One that is also an ordinary word scores 0 unless its neighbours give it away."""
-
-    def score(listed: Column, ordinary: Column, follows_username: Column) -> Column:
-        announced = follows_username | F.lower(previous_token()).isin(*USERNAME_CUES)
-        return F.when(listed, F.when(~ordinary, 0.8).when(announced, 0.5).when(_heads_a_comment(), 0.9).otherwise(0.0))
-
-    search = ListedTokens(
-        LOWER_USERNAMES.name, lambda token: core_of(token).lower(), before=1, after=len(COMMENT_HEADER)
-    )
+    previous = F.lower(previous_token())
+    search = ListedTokens(LOWER_USERNAMES.name, lambda token: core_of(token).lower(), **_HEADER_CONTEXT)
+    by_context = F.when(previous.isin(*USERNAME_CUES), 0.5).when(_heads_a_comment(), 0.9).otherwise(0.0)
     lookups = [
-        (LOWER_USERNAMES, F.col("term")),
-        (VOCABULARY, F.lower("matched")),
-        (LOWER_USERNAMES, F.lower(previous_token())),
+        scores_if_listed(LOWER_USERNAMES, previous, 0.5),
+        Lookup(VOCABULARY, F.lower("matched"), lambda score, ordinary: F.when(ordinary, score).otherwise(0.8)),
+        must_be_listed(LOWER_USERNAMES, F.col("term")),
     ]
-    return [Rule(search, score, lookups)]
+    return [Rule(search, by_context, lookups)]
 
 
 @detector("USERNAME", explanation="stands as the author in a comment header")
@@ -62,8 +67,8 @@ def detect_poster_usernames(dictionaries: Dictionaries) -> list[Rule]:
     """Unlisted usernames in headers of the form ``- name (Additional comments)``."""
     name = core(F.col("matched"))
     is_author = (previous_token() == "-") & _heads_a_comment() & ~name.contains("@")
-    search = Tokens(f"^{COMMENT_HEADER[1]}$", shift=-2, before=1, after=len(COMMENT_HEADER))
-    return [Rule(search, lambda listed: F.when(~listed & is_author, 0.9), [(LOWER_USERNAMES, F.lower(name))])]
+    search = Tokens(f"^{COMMENT_HEADER[1]}$", shift=-2, **_HEADER_CONTEXT)
+    return [Rule(search, F.when(is_author, 0.9), [must_not_be_listed(LOWER_USERNAMES, F.lower(name))])]
 
 
 @detector("USERNAME", explanation="is a listed username inside an address")
@@ -71,8 +76,8 @@ def detect_embedded_usernames(dictionaries: Dictionaries) -> list[Rule]:
     """Listed usernames between the ``@`` and ``/`` of a token that holds none of the public e-mail addresses."""
     address = core(F.get("covered", 0))
     private = address.rlike("[@/]") & ~contains_any(address, dictionaries.setting("allow_email"))
-    search = ListedPieces(USERNAMES.name, separators="@/")
-    return [Rule(search, lambda listed: F.when(listed & private, 0.7), [(USERNAMES, F.col("term"))])]
+    search = ListedPieces(USERNAMES.name, separators="@/", covered=True)
+    return [Rule(search, F.when(private, 0.7), [must_be_listed(USERNAMES, F.col("term"))])]
 
 
 @detector("USERNAME", explanation="holds a campus id of the form name.number")
@@ -95,10 +100,5 @@ def detect_social_handles(dictionaries: Dictionaries) -> list[Rule]:
 @detector("PERSON", explanation="is the full name of an account holder")
 def detect_account_names(dictionaries: Dictionaries) -> list[Rule]:
     """Account holders' names of two or more tokens, in any case."""
-    return [
-        Rule(
-            ListedPhrases(FULL_NAMES.name, str.lower),
-            lambda listed: F.when(listed & (F.array_size("covered") > 1), 0.85),
-            [(FULL_NAMES, F.col("term"))],
-        )
-    ]
+    search, name = ListedPhrases(FULL_NAMES.name, str.lower), F.col("term")
+    return [Rule(search, F.when(name.contains(" "), 0.85), [must_be_listed(FULL_NAMES, name)])]

@@ -11,43 +11,62 @@ from ticketveil.operators.lexicon import TermList
 from ticketveil.operators.searches import Search
 
 # A context word counts within ten tokens on either side. It adds 0.35 to a score, to at least 0.4.
-CONTEXT = {"before": 10, "after": 10}
+CONTEXT = {"before": 10, "covered": True, "after": 10}
 CONTEXT_BONUS = 0.35
 CONTEXT_FLOOR = 0.4
 
 VOCABULARY = TermList("vocabulary", lambda dictionaries: dictionaries.words("vocabulary"))
 
 
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """Revises a hit's score by whether a list holds ``term``: ``revise(score, listed)`` gives the new one.
+
+    With ``each``, ``term`` is an array, and the best outcome among its elements counts.
+    """
+
+    terms: TermList
+    term: Column
+    revise: Callable[[Column, Column], Column]
+    each: bool = False
+
+    def keys(self) -> Column:
+        """The array of lexicon keys to look for."""
+        return F.transform(self.term, self.terms.key) if self.each else F.array(self.terms.key(self.term))
+
+
+def must_be_listed(terms: TermList, term: Column) -> Lookup:
+    """A lookup that rejects the hit unless the list holds ``term``."""
+    return Lookup(terms, term, lambda score, listed: F.when(listed, score))
+
+
+def must_not_be_listed(terms: TermList, term: Column) -> Lookup:
+    """A lookup that rejects the hit if the list holds ``term``."""
+    return Lookup(terms, term, lambda score, listed: F.when(~listed, score))
+
+
+def scores_if_listed(terms: TermList, term: Column, new_score: float) -> Lookup:
+    """A lookup that sets the score if the list holds ``term``."""
+    return Lookup(terms, term, lambda score, listed: F.when(listed, new_score).otherwise(score))
+
+
 @dataclass(frozen=True, eq=False)
 class Rule:
     """A search, and Spark expressions over its concordance rows that judge each hit.
 
     Attributes:
         search: Where to look.
-        score: The hit's score, null if it is no finding. With ``lookups``, a function that takes
-            one boolean column for each of them. Of several scores for one range the highest counts.
-        lookups: Pairs of a term list and the term to look for in it.
-        terms: An array; if given, the hit is judged once with each element as its ``term``.
+        score: The hit's score from its text and context alone.
+        lookups: Dictionary lookups that revise the score, in this order. A hit whose score ends up
+            null is no finding, and of several scores for one range the highest counts.
         entity_type: The hit's type, for a detector that gives more than one.
     """
 
     search: Search
-    score: Column | Callable[..., Column]
-    lookups: Sequence[tuple[TermList, Column]] = ()
-    terms: Column | None = None
+    score: Column
+    lookups: Sequence[Lookup] = ()
     entity_type: Column | None = None
 
-    def lookup_key(self, n: int) -> Column | None:
-        """The lexicon key of the rule's ``n``-th lookup, if it has that many."""
-        if n >= len(self.lookups):
-            return None
-        terms, term = self.lookups[n]
-        return terms.key(term)
-
-    def score_given(self, answers: Sequence[Column]) -> Column:
-        """The score, given the answers to the first, second and further lookups."""
-        return self.score(*answers[: len(self.lookups)]) if self.lookups else self.score
-
 
 @dataclass(frozen=True)
 class Escalation:

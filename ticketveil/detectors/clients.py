@@ -6,7 +6,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketveil.detectors.base import Rule, detector
+from ticketveil.detectors.base import Rule, detector, must_be_listed, scores_if_listed
 from ticketveil.functions.text import is_punctuation
 from ticketveil.operators.dictionaries import Dictionaries
 from ticketveil.operators.lexicon import TermList
@@ -57,8 +57,7 @@ PROJECT_CODES = TermList("project", _project_spellings)
 @detector("PROJECT_NUMBER", explanation="holds a listed project code")
 def detect_project_codes(dictionaries: Dictionaries) -> list[Rule]:
     """Tokens that contain a project code, as listed or wholly in lower case."""
-    search = ListedSubstrings(PROJECT_CODES.name)
-    return [Rule(search, lambda listed: F.when(listed, 0.7), [(PROJECT_CODES, F.col("term"))])]
+    return [Rule(ListedSubstrings(PROJECT_CODES.name), F.lit(0.7), [must_be_listed(PROJECT_CODES, F.col("term"))])]
 
 
 @detector("CLIENT_COMPANY_NAME", explanation="is a listed client company")
@@ -66,22 +65,20 @@ def detect_company_names(dictionaries: Dictionaries) -> list[Rule]:
     """Listed companies in any case and punctuation. A name that breaks off at its legal suffix scores less."""
     following = _key(F.get("after", 0))
     stand_in = F.when(following.isin(*LEGAL_SUFFIXES), following).otherwise(_NO_SUFFIX)
-    return [
-        Rule(
-            ListedPhrases(COMPANIES.name, _key_of, after=1),
-            lambda whole, shortened: F.when(whole, 0.9).when(shortened, 0.8),
-            [(COMPANIES, F.col("term")), (SHORTENED_COMPANIES, F.concat_ws(" ", "term", stand_in))],
-        )
+    lookups = [
+        scores_if_listed(SHORTENED_COMPANIES, F.concat_ws(" ", "term", stand_in), 0.8),
+        scores_if_listed(COMPANIES, F.col("term"), 0.9),
     ]
+    return [Rule(ListedPhrases(COMPANIES.name, _key_of, after=1), F.lit(None), lookups)]
 
 
 def _may_be_in_name(token: str) -> bool:
-    return token.istitle() or all(unicodedata.category(character)[0] == "P" for character in token)
+    return token.istitle() or (not token.isalnum() and all(unicodedata.category(char)[0] == "P" for char in token))
 
 
 @detector("CLIENT_COMPANY_NAME", explanation="is a capitalized name with a legal suffix")
 def detect_company_suffixes(dictionaries: Dictionaries) -> list[Rule]:
     """A legal suffix with the title-case words and the punctuation that lead up to it."""
-    search = Tokens(rf"^(?i:{'|'.join(LEGAL_SUFFIXES)})\.*$", extend_left=_may_be_in_name)
+    search = Tokens(rf"^(?i:{'|'.join(LEGAL_SUFFIXES)})\.*$", extend_left=_may_be_in_name, covered=True)
     words = F.filter("covered", lambda token: ~is_punctuation(token))
     return [Rule(search, F.when(F.array_size(words) > 1, 0.5))]

@@ -22,7 +22,7 @@ EMAIL_CUES = ("email", "contact", "mail")
 
 # A North American number, or one with another country code.
 PHONE = Pattern(
-    r"(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"
+    r"(?=[0-9+(])(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"
     r"|\+[2-9](?:[ -]?[0-9]){7,14})(?!\w)",
     hint=r"[0-9]{3}[) .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}|\+[2-9]",
 )

@@ -55,8 +55,8 @@ def scan_patterns(docs: DataFrame, patterns: Sequence[CustomPattern]) -> DataFra
         "doc_id",
         "start_pos",
         "end_pos",
-        by_search([F.lit(pattern.entity_type) for pattern in patterns], "string").alias("entity_type"),
-        by_search([rule.score for rule in rules], "double").alias("score"),
-        by_search([near(pattern.context) for pattern in patterns], "boolean").alias("boosted"),
+        by_search([F.lit(pattern.entity_type) for pattern in patterns], F.lit("")).alias("entity_type"),
+        by_search([rule.score for rule in rules], F.lit(0.0)).alias("score"),
+        by_search([near(pattern.context) for pattern in patterns], F.lit(False)).alias("boosted"),
         "matched",
     )

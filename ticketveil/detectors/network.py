@@ -25,8 +25,8 @@ DEFANGED_IPV4 = Pattern(rf"\b{_OCTET}(?:\.\??{_OCTET}){{3}}\b", hint=r"[0-9](?:\
 IP_CUES = ("ip", "ipv4", "ipv6")
 DEFANGED_IP_CUES = ("ip", "ipv4")
 
-# A port stands after a colon or after one of these words.
-COLON_PORT = Pattern(r":(?P<span>\s*[0-9]{1,5})\b", hint=":[^!-~]*[0-9]")
+# A port stands after a colon, other than one between two digits, or after one of these words.
+COLON_PORT = Pattern(r":(?!(?<=[0-9]:)[0-9])(?P<span>\s*[0-9]{1,5})\b", hint="(?:^|[^0-9]):[0-9]|:[^!-~]+[0-9]")
 PORT_CUES = ("on", "port")
 MAX_PORT = 65535
 

@@ -20,8 +20,11 @@ ADDRESS_SCORE = 0.7
 CAMPUS = Pattern(
     r"\b[0-9]{1,5}\s+[\w .'-]+?\s*,?\s*(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b",
     hint="(?i)Mail[^!-~]+Stop",
-    dead_end=r"\b[0-9]{1,5}\s++[\w .'-]+(?=[ .'-]\w)",
-    equivalent=r"\b[0-9]{1,5}\s+(?!  )[\w .'-]+?(?! )\s*+,?\s*+(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b",
+    dead_end=r"[0-9](?<!\w.)[0-9]{0,4}+\s++[\w .'-]+(?=[ .'-]\w)",
+    equivalent=(
+        r"[0-9](?<!\w.)[0-9]{0,4}+\s+(?!  )[\w .'-]+?"
+        r"(?! )\s*+,?\s*+(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b"
+    ),
 )
 
 # A street, city, state and ZIP code, with or without the country: "4 Elm Road, Dover, DE 19901".
@@ -29,9 +32,9 @@ STREET = Pattern(
     r"\b[0-9]{1,6}\s+[A-Za-z0-9 .'-]+?(?:,?\s*|)[A-Za-z .'-]+\s*,?\s*[A-Za-z]{2}\s+[0-9]{5}(?:-[0-9]{4})?"
     r"(?:\s+(?ai:USA)|\s+(?ai:United)\s+(?ai:States))?\b",
     hint="[A-Za-z]{2}[^!-~]+[0-9]{5}(?:[^0-9]|$)",
-    dead_end=r"\b[0-9]{1,6}\s++[A-Za-z0-9 .'-]+(?=[ .'-][A-Za-z0-9])",
+    dead_end=r"[0-9](?<!\w.)[0-9]{0,5}+\s++[A-Za-z0-9 .'-]+(?=[ .'-][A-Za-z0-9])",
     equivalent=(
-        r"\b[0-9]{1,6}\s+(?!   )[A-Za-z0-9 .'-]+?(?:[A-Za-z .'-]|(?:,|[^\S ])\s*(?!  )[A-Za-z .'-]+?)"
+        r"[0-9](?<!\w.)[0-9]{0,5}+\s+(?!   )[A-Za-z0-9 .'-]+?(?:[A-Za-z .'-]|(?:,|[^\S ])\s*(?!  )[A-Za-z .'-]+?)"
         r"(?! )\s*+,?\s*+[A-Za-z]{2}\s++[0-9]{5}(?:-[0-9]{4})?(?:\s+(?ai:USA)|\s+(?ai:United)\s+(?ai:States))?\b"
     ),
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketveil.detectors.base import CONTEXT, VOCABULARY, Rule, detector, near
+from ticketveil.detectors.base import CONTEXT, VOCABULARY, Lookup, Rule, detector, must_not_be_listed, near
 from ticketveil.functions.offsets import Pattern
 from ticketveil.operators.dictionaries import Dictionaries
 from ticketveil.operators.searches import Matches, Tokens
@@ -45,8 +45,8 @@ FINGERPRINT_CUES = (
 def detect_passcodes(dictionaries: Dictionaries) -> list[Rule]:
     """Six-character codes that are no ordinary word and stand near a context word."""
     plausible = ~F.col("matched").isin(*NOT_PASSCODES) & near(PASSCODE_CUES)
-    lookups = [(VOCABULARY, F.lower("matched"))]
-    return [Rule(Tokens(PASSCODE, **CONTEXT), lambda ordinary: F.when(~ordinary & plausible, 0.4), lookups)]
+    unusual = must_not_be_listed(VOCABULARY, F.lower("matched"))
+    return [Rule(Tokens(PASSCODE, **CONTEXT), F.when(plausible, 0.4), [unusual])]
 
 
 @detector("US_SSN", explanation="has the form of a social security number")
@@ -60,9 +60,9 @@ def detect_hex_fingerprints(dictionaries: Dictionaries) -> list[Rule]:
     """Key fingerprints. A context word adds 0.25 to the score, a token outside the vocabulary 0.1."""
     by_context = F.when(near(FINGERPRINT_CUES), 0.6).otherwise(0.35)
     tokens = F.array_distinct(F.transform("covered", lambda token: F.lower(token)))
-    lookups = [(VOCABULARY, F.col("term"))]
 
-    def score(ordinary: Column) -> Column:
-        return F.round(by_context + F.when(ordinary, 0.0).otherwise(0.1), 2)
+    def revise(score: Column, ordinary: Column) -> Column:
+        return F.when(ordinary, score).otherwise(F.round(score + 0.1, 2))
 
-    return [Rule(Matches(pattern, **CONTEXT), score, lookups, terms=tokens) for pattern in FINGERPRINTS]
+    unusual_token = Lookup(VOCABULARY, tokens, revise, each=True)
+    return [Rule(Matches(pattern, **CONTEXT), by_context, [unusual_token]) for pattern in FINGERPRINTS]

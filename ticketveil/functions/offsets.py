@@ -6,26 +6,32 @@ spread over the occurrences with array arithmetic.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The characters with Unicode's White_Space property.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# Python's \s also takes the four separator controls, which are no white space in Unicode.
+# Patterns see another control character in their place.
+_CONTROL_STAND_INS = dict.fromkeys(range(0x1C, 0x20), 0x01)
+
+# By code point, up to one past the last white space in Unicode.
+_IS_WHITE_SPACE = np.array([chr(point).isspace() and point not in _CONTROL_STAND_INS for point in range(0x3002)])
 
 # The kinds of token, in order of precedence.
 _TOKEN_KINDS = {
-    "web address": r"https?://\S+",
-    "e-mail address": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)*",
+    "web address": r"https?://[\S\x1c-\x1f]+",
+    "e-mail address": r"[\w.+%-]++@[\w-]+(?:\.[\w-]+)*",
     "handle": r"@[\w.]+",
     "legal suffix": r"\b(?ai:inc|llc|ltd|co|corp)\.",
-    "word": r"[^\W_]+(?:[._'][^\W_]+)*",
+    "word": r"[^\W_]++(?:[._'][^\W_]++)*+",
+    "symbol": r"[\S\x1c-\x1f]",
     "white space": r"\s{2,}|\n",
-    "symbol": r"\S",
 }
 _TOKEN = re.compile("|".join(_TOKEN_KINDS.values()))
 _TOKEN_BUT_EMAIL = re.compile("|".join(regex for kind, regex in _TOKEN_KINDS.items() if kind != "e-mail address"))
@@ -42,7 +48,7 @@ class Pattern:
     Attributes:
         regex: What to find, in Python's syntax; matches are leftmost and do not overlap. If it has a
             group named ``span``, that group is reported in place of the whole match.
-        hint: An RE2 expression that occurs in every match. Text without it is not searched.
+        hint: An RE2 expression that occurs wherever there is a match. Text without it is not searched.
         within_word: No match holds white space, so each distinct word is searched only once.
         dead_end: A stretch in which no match can start if none starts at its beginning. Stepping
             over it keeps the search linear in long runs of look-alike characters.
@@ -65,17 +71,40 @@ class Pattern:
         ]
 
 
-def _token_bounds(word: str) -> list[tuple[int, int]]:
+class BatchTokens(NamedTuple):
+    """All tokens of a batch: the i-th is ``distinct[ids[i]]`` and reaches from ``starts[i]`` to ``ends[i]``.
+
+    ``firsts`` holds the place of each text's first token, and at its end the number of tokens.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+    distinct: pa.Array
+    firsts: np.ndarray
+
+
+def _tokens_of(word: str) -> list[str]:
     if "@" not in word:
-        return [match.span() for match in _TOKEN_BUT_EMAIL.finditer(word)]
+        return _TOKEN_BUT_EMAIL.findall(word)
     # A run of address characters that did not lead to an address is not scanned for one again.
-    bounds, position, scanned = [], 0, 0
+    tokens, position, scanned = [], 0, 0
     while match := (_TOKEN if position >= scanned else _TOKEN_BUT_EMAIL).match(word, position):
         if position >= scanned:
             scanned = _LOCAL_PART.match(word, position).end()
-        bounds.append(match.span())
+        tokens.append(match[0])
         position = match.end()
-    return bounds
+    return tokens
+
+
+def strings_of(array: pa.Array) -> np.ndarray:
+    """An Arrow array's values as Python strings."""
+    return array.to_numpy(zero_copy_only=False)
+
+
+def lengths_of(items: Iterable) -> np.ndarray:
+    """The length of each item."""
+    return np.fromiter(map(len, items), np.int64)
 
 
 def portions(texts: pa.Array) -> Iterator[slice]:
@@ -85,86 +114,76 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def ranges(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges ``first, first + 1, ...`` of the given lengths, end to end, and where each begins."""
-    offsets = np.append(0, np.cumsum(counts))
-    return np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], counts), offsets
+def ranges(firsts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """The ranges ``first, first + 1, ...`` of the given lengths, end to end."""
+    return np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
 
 
-def per_occurrence(
-    strings: pa.DictionaryArray, find: Callable[[str], list], hint: str = ""
-) -> tuple[list, np.ndarray, np.ndarray]:
-    """Apply ``find`` to each distinct string that holds ``hint``.
+def occurrences(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spread what was found in distinct strings over the places where those strings occur.
 
-    Returns all that was found and, for every occurrence of a find, its place in that list and the
-    place of the string it occurs in.
+    ``owners`` gives, in rising order, the string of each find. Returns for every occurrence of a
+    find its place in ``owners`` and its place in ``ids``.
     """
-    worthwhile = np.flatnonzero(pc.match_substring_regex(strings.dictionary, hint))
-    found = [find(string) for string in strings.dictionary.take(worthwhile).to_numpy(zero_copy_only=False)]
-    counts = np.zeros(len(strings.dictionary), np.int64)
-    counts[worthwhile] = [len(items) for items in found]
-    ids = strings.indices.to_numpy()
-    owners = np.flatnonzero((counts > 0)[ids])
-    ids = ids[owners]
-    places, _ = ranges((np.cumsum(counts) - counts)[ids], counts[ids])
-    return [item for items in found for item in items], places, np.repeat(owners, counts[ids])
+    counts = np.bincount(owners, minlength=ids.max(initial=0) + 1)
+    places = np.flatnonzero((counts > 0).take(ids))
+    present = ids.take(places)
+    repeats = counts.take(present)
+    return ranges((np.cumsum(counts) - counts).take(present), repeats), np.repeat(places, repeats)
 
 
 class TextBatch:
     """Texts laid end to end, so that one integer names a position in any of them. Null counts as empty."""
 
     def __init__(self, texts: pa.Array):
-        strings = texts.fill_null("").to_numpy(zero_copy_only=False)
+        self._texts = texts.fill_null("")
+        strings = strings_of(self._texts)
         self._joined = "".join(strings)
-        self._bytes = np.frombuffer(self._joined.encode(), np.uint8)
-        self._byte_at = np.append(np.flatnonzero((self._bytes & 0xC0) != 0x80), len(self._bytes))
-        # Python's \s also takes the four separator controls, which Unicode does not count as white space.
-        self._searchable = np.where((self._bytes >= 0x1C) & (self._bytes <= 0x1F), np.uint8(1), self._bytes)
-        self.text_starts = np.cumsum([0, *map(len, strings)])
-
-    def _cut(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
-        return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(self._byte_at[cuts]), pa.py_buffer(data))
+        self.text_starts = np.append(0, np.cumsum(lengths_of(strings)))
 
     @cached_property
     def _word_starts(self) -> np.ndarray:
         """Where each word, and each stretch of white space, begins; the last entry is the end."""
-        blank = np.isin(np.frombuffer(self._joined.encode("utf-32-le"), "<u4"), _WHITE_SPACE)
+        blank = _IS_WHITE_SPACE.take(np.frombuffer(self._joined.encode("utf-32-le"), "<i4"), mode="clip")
         border = np.append(np.diff(blank, prepend=False), True)
         border[self.text_starts] = True
         return np.flatnonzero(border)
 
     @cached_property
     def _words(self) -> pa.DictionaryArray:
-        return self._cut(self._searchable, self._word_starts).dictionary_encode()
-
-    @cached_property
-    def _texts(self) -> pa.DictionaryArray:
-        return self._cut(self._searchable, self.text_starts).dictionary_encode()
-
-    def _locate(self, find: Callable[[str], list], hint: str, within_word: bool) -> np.ndarray:
-        strings, starts = (self._words, self._word_starts) if within_word else (self._texts, self.text_starts)
-        bounds, places, owners = per_occurrence(strings, find, hint)
-        return np.array(bounds, np.int64).reshape(-1, 2).T.take(places, axis=1) + starts[owners]
+        data = np.frombuffer(self._joined.encode(), np.uint8)
+        byte_at = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
+        cuts = byte_at.take(self._word_starts)
+        return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
 
     def find(self, pattern: Pattern) -> np.ndarray:
         """Two rows: the starts and the ends of the pattern's matches."""
-        return self._locate(pattern.finder(), pattern.hint, pattern.within_word)
-
-    @cached_property
-    def token_bounds(self) -> np.ndarray:
-        """Two rows: the starts and the ends of all tokens."""
-        return self._locate(_token_bounds, hint="", within_word=True)
-
-    @cached_property
-    def tokens(self) -> pa.DictionaryArray:
-        """The text of all tokens."""
-        gaps_and_tokens = self._cut(self._bytes, np.append(0, self.token_bounds.T))
-        return gaps_and_tokens.take(np.arange(1, len(gaps_and_tokens), 2)).cast(pa.string()).dictionary_encode()
+        if pattern.within_word:
+            pieces, origins = self._words, self._word_starts
+        else:
+            pieces, origins = self._texts.dictionary_encode(), self.text_starts
+        hinted = np.flatnonzero(pc.match_substring_regex(pieces.dictionary, pattern.hint))
+        strings = strings_of(pieces.dictionary.take(hinted))
+        if any(chr(control) in self._joined for control in _CONTROL_STAND_INS):
+            strings = [string.translate(_CONTROL_STAND_INS) for string in strings]
+        found = list(map(pattern.finder(), strings))
+        bounds = np.array(list(chain.from_iterable(found)), np.int64).reshape(-1, 2)
+        finds, places = occurrences(pieces.indices.to_numpy(), np.repeat(hinted, lengths_of(found)))
+        return bounds[finds].T + origins[places]
 
     @cached_property
-    def first_tokens(self) -> np.ndarray:
-        """The place of each text's first token; the last entry is the number of tokens."""
-        return np.searchsorted(self.token_bounds[0], self.text_starts)
+    def tokens(self) -> BatchTokens:
+        """The tokens of all texts. Those of a word fill it without gaps, so their lengths give their offsets."""
+        found = list(map(_tokens_of, strings_of(self._words.dictionary)))
+        flat, counts = list(chain.from_iterable(found)), lengths_of(found)
+        lengths, words = lengths_of(flat), np.repeat(np.arange(len(found)), counts)
+        before = np.cumsum(lengths) - lengths
+        offsets = before - before.take((np.cumsum(counts) - counts).take(words))
+        finds, places = occurrences(self._words.indices.to_numpy(), words)
+        starts = self._word_starts.take(places) + offsets.take(finds)
+        encoded = pa.array(flat, pa.string()).dictionary_encode()
+        ids, firsts = encoded.indices.to_numpy().take(finds), np.searchsorted(starts, self.text_starts)
+        return BatchTokens(starts, starts + lengths.take(finds), ids, encoded.dictionary, firsts)
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The text that each position lies in."""

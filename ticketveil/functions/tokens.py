@@ -19,12 +19,10 @@ _SENTENCE_ENDS = (".", "!", "?")
 
 
 def _token_lists(batch: TextBatch) -> pa.Array:
-    origins = np.repeat(batch.text_starts[:-1], np.diff(batch.first_tokens))
-    starts, ends = (batch.token_bounds - origins).astype(np.int32)
-    tokens = pa.StructArray.from_arrays(
-        [starts, ends, batch.tokens.dictionary_decode()], ["start_pos", "end_pos", "token"]
-    )
-    return pa.ListArray.from_arrays(batch.first_tokens, tokens)
+    starts, ends, ids, distinct, firsts = batch.tokens
+    origins = np.repeat(batch.text_starts[:-1], np.diff(firsts))
+    fields = [(starts - origins).astype(np.int32), (ends - origins).astype(np.int32), distinct.take(ids)]
+    return pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(fields, ["start_pos", "end_pos", "token"]))
 
 
 def _tokenize(texts: pa.Array) -> pa.Array:
@@ -54,9 +52,12 @@ def core_of(token: str) -> str:
 
 def shape(token: Column) -> Column:
     """``X`` for capitals, ``x`` for other letters, ``d`` for digits, with runs cut to four."""
+    any_script = token
     for characters, symbol in ((r"[\p{L}&&\P{Lu}]", "x"), (r"\p{Lu}", "X"), (r"\p{Nd}", "d")):
-        token = F.regexp_replace(token, characters, symbol)
-    return F.regexp_replace(token, r"(?s)(.)\1{4,}+", "$1$1$1$1")
+        any_script = F.regexp_replace(any_script, characters, symbol)
+    is_ascii = F.octet_length(token) == F.length(token)
+    symbols = F.when(is_ascii, F.mask(token, F.lit("X"), F.lit("x"), F.lit("d"))).otherwise(any_script)
+    return F.when(F.length(token) <= 4, symbols).otherwise(F.regexp_replace(symbols, r"(?s)(.)\1{4,}+", "$1$1$1$1"))
 
 
 def token_range(tokens: Column, start: Column, end: Column) -> Column:

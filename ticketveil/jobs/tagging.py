@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ticketveil.entities import ANONYMIZED_TYPES
 from ticketveil.operators.analyzer import Analyzer
 from ticketveil.operators.anonymize import anonymize
+from ticketveil.operators.linear_training import train_linear
 from ticketveil.operators.spans import merge_overlapping
-from ticketveil.operators.tagger import Tagger, Training, train_linear
+from ticketveil.operators.tagger import Tagger, Training
 from ticketveil.session import materialize
 from ticketveil.sources.models import ModelStore
 from ticketveil.sources.storage import publish_table

@@ -9,6 +9,7 @@ from ticketveil.entities import ANONYMIZED_TYPES
 from ticketveil.operators.analyzer import Analyzer
 from ticketveil.operators.anonymize import anonymize
 from ticketveil.operators.deliveries import latest_versions, version
+from ticketveil.session import shuffle_width
 from ticketveil.sources.batch_table import BatchTable
 
 
@@ -37,8 +38,9 @@ class AnonymizedTickets:
         stored = self._table.unmerged().groupBy("path").agg(F.max(version()).alias("stored"))
         news = (
             latest_versions(deliveries.select("path", "doc_id", "modified_at", "text"))
-            .join(stored, "path", "left")
+            .join(stored.hint("merge"), "path", "left")
             .where(F.col("stored").isNull() | (version() > F.col("stored")))
+            .repartition(shuffle_width(deliveries.sparkSession), "doc_id")
         )
         anonymized = anonymize(news, analyzer.spans(news, entities, model_spans))
         self._table.append(anonymized.select("path", "doc_id", "modified_at", "anonymized_text"))

@@ -68,6 +68,9 @@ class Analyzer:
         ``entities`` and ``only`` narrow the result to some types or detectors. Detectors that cannot
         contribute are not run, and narrowing never changes a finding that remains.
         """
+        return _of_types(self._detection(entities, only).run(docs), entities)
+
+    def _detection(self, entities: Collection[str] | None, only: Collection[str] | None = None) -> Detection:
         chosen = tuple(
             detector
             for detector in self._named(self._detectors if only is None else only)
@@ -75,7 +78,7 @@ class Analyzer:
         )
         if chosen not in self._prepared:
             self._prepared[chosen] = Detection(self._dictionaries, chosen, list(self._detectors.values()))
-        return _of_types(self._prepared[chosen].run(docs), entities)
+        return self._prepared[chosen]
 
     def spans(
         self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
@@ -84,7 +87,8 @@ class Analyzer:
 
         They settle to the same result as the findings of :meth:`analyze`, and cost less.
         """
-        spans = self.detect(docs, entities).where(F.col("score") > 0).select(*SPAN_COLUMNS)
+        found = self._detection(entities).run(docs, with_text=False)
+        spans = _of_types(found, entities).where(F.col("score") > 0).select(*SPAN_COLUMNS)
         guesses = self._guesses(docs, entities, model_spans)
         return spans if guesses is None else spans.unionByName(within_text(guesses, docs))
 
@@ -97,7 +101,7 @@ class Analyzer:
         """
         findings = self.detect(docs, entities).where(F.col("score") > 0)
         if (guesses := self._guesses(docs, entities, model_spans)) is not None:
-            guesses = with_matched(guesses, docs).where(F.col("matched").isNotNull())
+            guesses = with_matched(highest_scores(guesses), docs).where(F.col("matched").isNotNull())
             findings = findings.unionByName(guesses.withColumn("recognizer", F.lit(MODEL_RECOGNIZER)))
         names = F.lit([MODEL_RECOGNIZER, *self._detectors])
         reasons = F.lit([NO_EXPLANATION, *(each.explanation or NO_EXPLANATION for each in self._detectors.values())])
@@ -105,11 +109,11 @@ class Analyzer:
         return drop_dominated(findings, tie_break=["recognizer"]).withColumn("explanation", explanation)
 
     def _guesses(self, docs: DataFrame, entities: Collection[str] | None, model_spans: DataFrame | None) -> DataFrame | None:
-        """The distinct spans of the tagger and of outside models, if there is either."""
+        """The spans of the tagger and of outside models, if there is either."""
         sources = [] if self._tagger is None else [self._tagger.spans(docs)]
         if model_spans is not None:
             sources.append(_of_types(usable(model_spans), MODEL_TYPES).select(*SPAN_COLUMNS))
-        return highest_scores(_of_types(reduce(DataFrame.union, sources), entities)) if sources else None
+        return _of_types(reduce(DataFrame.union, sources), entities) if sources else None
 
 
 def _of_types(spans: DataFrame, entities: Collection[str] | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turns texts into a table of hits in context, in one pass and without a shuffle."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,11 @@ from ticketveil.functions.offsets import TextBatch, portions, ranges
 from ticketveil.operators.lexicon import Sieve
 from ticketveil.operators.searches import Search
 
-_HIT_FIELDS = ("search", "start_pos", "end_pos", "matched")
+HIT_FIELDS = ("search", "start_pos", "end_pos", "matched")
 _HIT_SCHEMA = """
     search int, start_pos int, end_pos int, matched string, term string, lead string,
-    before array<string>, covered array<string>, after array<string>, nested boolean,
-    site struct<search: int, start_pos: int, end_pos: int, matched: string>
+    before array<string>, covered array<string>, after array<string>,
+    outer_hit struct<search: int, start_pos: int, end_pos: int, matched: string>
 """
 
 
@@ -29,12 +30,12 @@ def concordance(
     """One row per hit of a search in ``docs(doc_id, text)``.
 
     A row has the ``doc_id``, the number of the ``search``, ``start_pos``, ``end_pos``, the
-    ``matched`` text, the dictionary ``term`` it may stand for, the ``lead`` characters in front of
-    it, and the tokens ``before`` it, ``covered`` by it and ``after`` it.
+    ``matched`` text and the dictionary ``term`` it may stand for. As far as the search asks for them,
+    it also has the ``lead`` characters in front and the tokens ``before``, ``covered`` and ``after``.
 
     ``nesting`` names the searches to run over the texts (by default all), each with the searches to
-    run over its hits as if these were texts of their own. Such inner rows are marked ``nested``.
-    ``site`` describes the hit in the document itself: the row's own, or the one it is nested in.
+    run over its hits as if these were texts of their own. Such an inner row describes, as
+    its ``outer_hit``, the hit in the document that it lies in.
     """
     plan = dict.fromkeys(range(len(searches)), ()) if nesting is None else nesting
 
@@ -42,13 +43,13 @@ def concordance(
         batch = TextBatch(rows["text"])
         for number, inner_numbers in plan.items():
             texts, hits = _describe(batch, number, searches[number], sieve)
-            doc_ids, sites = rows["doc_id"].take(texts), hits.select(_HIT_FIELDS).to_struct_array()
-            yield _output(doc_ids, hits, sites, nested=False)
+            doc_ids, outer_hits = rows["doc_id"].take(texts), hits.select(HIT_FIELDS).to_struct_array()
+            yield _output(doc_ids, hits, pa.nulls(len(hits), outer_hits.type))
             if inner_numbers and len(hits):
                 inner_batch = TextBatch(hits["matched"])
                 for inner in inner_numbers:
                     owners, inner_hits = _describe(inner_batch, inner, searches[inner], sieve)
-                    yield _output(doc_ids.take(owners), inner_hits, sites.take(owners), nested=True)
+                    yield _output(doc_ids.take(owners), inner_hits, outer_hits.take(owners))
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,42 +60,50 @@ def concordance(
     return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(search_partition, schema)
 
 
-def by_search(values: Sequence[Column | None], data_type: str) -> Column:
-    """For each row of a concordance, the value given for its search; null where that is None."""
-    chosen = F.when(F.lit(False), F.lit(None).cast(data_type))
-    for number, value in enumerate(values):
-        if value is not None:
-            chosen = chosen.when(F.expr(f"search = {number}"), value)
-    return chosen
+def by_search(values: Sequence[Column | None], otherwise: Column) -> Column:
+    """For each row of a concordance, the value given for its search, or ``otherwise`` where that is None."""
+    cases = [(F.expr(f"search = {number}"), value) for number, value in enumerate(values) if value is not None]
+    if not cases:
+        return otherwise
+    return reduce(lambda chosen, case: chosen.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
 
 
 def _describe(batch: TextBatch, number: int, search: Search, sieve: Sieve | None) -> tuple[np.ndarray, pa.RecordBatch]:
     """The hits of one search with their context, and the text that each lies in."""
     starts, ends, terms = search.locate(batch, sieve)
     texts = batch.text_at(starts)
-    origins = batch.text_starts[texts]
-    first = np.searchsorted(batch.token_bounds[1], starts, side="right")
-    beyond = np.searchsorted(batch.token_bounds[0], ends)
-
-    def tokens(low: np.ndarray, high: np.ndarray) -> pa.Array:
-        places, offsets = ranges(low, high - low)
-        return pa.ListArray.from_arrays(offsets, batch.tokens.take(places).dictionary_decode())
-
+    origins, nothing = batch.text_starts[texts], pa.nulls(len(starts), pa.string())
     return texts, pa.record_batch(
         {
             "search": np.full(len(starts), number, np.int32),
             "start_pos": (starts - origins).astype(np.int32),
             "end_pos": (ends - origins).astype(np.int32),
             "matched": batch.excerpts(starts, ends),
-            "term": pa.nulls(len(starts), pa.string()) if terms is None else terms,
-            "lead": batch.excerpts(np.maximum(starts - search.lead, origins), starts),
-            "before": tokens(np.maximum(first - search.before, batch.first_tokens[texts]), first),
-            "covered": tokens(first, beyond),
-            "after": tokens(beyond, np.minimum(beyond + search.after, batch.first_tokens[texts + 1])),
+            "term": nothing if terms is None else pa.array(terms, pa.string()),
+            "lead": batch.excerpts(np.maximum(starts - search.lead, origins), starts) if search.lead else nothing,
+            **_token_context(batch, search, starts, ends, texts),
         }
     )
 
 
-def _output(doc_ids: pa.Array, hits: pa.RecordBatch, sites: pa.Array, nested: bool) -> pa.RecordBatch:
-    columns = [doc_ids, *hits.columns, pa.array(np.full(len(hits), nested)), sites]
-    return pa.record_batch(columns, names=["doc_id", *hits.column_names, "nested", "site"])
+def _token_context(
+    batch: TextBatch, search: Search, starts: np.ndarray, ends: np.ndarray, texts: np.ndarray
+) -> dict[str, pa.Array]:
+    if not (search.before or search.covered or search.after):
+        return dict.fromkeys(("before", "covered", "after"), pa.nulls(len(starts), pa.list_(pa.string())))
+    tokens = batch.tokens
+    first, beyond = np.searchsorted(tokens.ends, starts, side="right"), np.searchsorted(tokens.starts, ends)
+
+    def lists(low: np.ndarray, high: np.ndarray) -> pa.Array:
+        values = tokens.distinct.take(tokens.ids[ranges(low, high - low)])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(high - low)), values)
+
+    return {
+        "before": lists(np.maximum(first - search.before, tokens.firsts[texts]), first),
+        "covered": lists(first, beyond if search.covered else first),
+        "after": lists(beyond, np.minimum(beyond + search.after, tokens.firsts[texts + 1])),
+    }
+
+
+def _output(doc_ids: pa.Array, hits: pa.RecordBatch, outer_hits: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([doc_ids, *hits.columns, outer_hits], names=["doc_id", *hits.column_names, "outer_hit"])

@@ -1,12 +1,14 @@
 """Runs any number of detectors as one pipeline: one pass over the texts, a few joins, one aggregation."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketveil.detectors.base import Detector
-from ticketveil.operators.concordance import by_search, concordance
+from ticketveil.operators.concordance import HIT_FIELDS, by_search, concordance
 from ticketveil.operators.dictionaries import Dictionaries
 from ticketveil.operators.lexicon import Lexicon
 from ticketveil.operators.searches import Listed
@@ -33,57 +35,75 @@ class Detection:
             for number, owner in enumerate(self._owners)
             if owner in consulted
         }
-        lists = dict.fromkeys(terms for rule in self._rules for terms, _ in rule.lookups)
+        self._types = sorted({entity_type for detector in needed for entity_type in detector.entity_types})
+        lists = dict.fromkeys(lookup.terms for rule in self._rules for lookup in rule.lookups)
         searched = {rule.search.list_name for rule in self._rules if isinstance(rule.search, Listed)}
         self._lexicon = Lexicon(dictionaries, lists, searched) if lists else None
 
-    def run(self, docs: DataFrame) -> DataFrame:
-        """One row per detector and range found in ``docs(doc_id, text)``."""
+    def run(self, docs: DataFrame, with_text: bool = True) -> DataFrame:
+        """One row per detector and range found in ``docs(doc_id, text)``, if wanted with its ``matched`` text."""
         sieve = self._lexicon.sieve if self._lexicon else None
-        hits = concordance(docs, [rule.search for rule in self._rules], sieve, self._nesting)
-        return self._findings(self._score(hits))
+        hits = concordance(docs, [rule.search for rule in self._rules], sieve, self._nesting).select(*self._judgement)
+        for keys, revised_score in self._lookups:
+            hits = self._lexicon.mark(hits.withColumn("key", F.explode_outer(keys)), F.hash("doc_id", "site.start_pos"))
+            hits = hits.withColumn("score", revised_score).drop("listed")
+        return self._findings(hits, ["matched"] if with_text else [])
 
-    def _score(self, hits: DataFrame) -> DataFrame:
-        """Answer the rules' lookups, the n-th of all rules in one join, and add each hit's ``score``."""
+    @cached_property
+    def _judgement(self) -> list[Column]:
+        """All that the rules make of a hit's context, so that only narrow rows go on to the joins.
+
+        ``site`` is the range in the document that the hit speaks about. Types travel as numbers,
+        which keeps the aggregation hash-based.
+        """
         rules = self._rules
-        if any(rule.terms is not None for rule in rules):
-            terms = by_search([rule.terms for rule in rules], "array<string>")
-            hits = hits.withColumn("term", F.explode(F.coalesce(terms, F.array("term"))))
-        answers = []
-        for n in range(max((len(rule.lookups) for rule in rules), default=0)):
-            hits = hits.withColumn(f"key_{n}", by_search([rule.lookup_key(n) for rule in rules], "string"))
-            hits = self._lexicon.mark(hits, f"key_{n}", f"listed_{n}", scatter=F.hash("doc_id", "start_pos"))
-            answers.append(F.col(f"listed_{n}"))
-        return hits.withColumn("score", by_search([rule.score_given(answers) for rule in rules], "double"))
-
-    def _findings(self, hits: DataFrame) -> DataFrame:
+        usual_type = F.get(_strings([owner.entity_types[0] for owner in self._owners]), "search")
+        entity_type = by_search([rule.entity_type for rule in rules], usual_type)
+        keys = [
+            by_search([lookup and lookup.keys() for lookup in lookups], _strings([])).alias(f"keys_{n}")
+            for n, lookups in enumerate(zip_longest(*(rule.lookups for rule in rules)))
+        ]
+        return [
+            F.col("doc_id"),
+            F.col("search"),
+            F.coalesce("outer_hit", F.struct(*HIT_FIELDS)).alias("site"),
+            F.isnull("outer_hit").alias("own"),
+            F.array_position(_strings(self._types), entity_type).cast("int").alias("type_number"),
+            by_search([rule.score for rule in rules], F.lit(None).cast("double")).alias("score"),
+            *keys,
+        ]
+
+    @cached_property
+    def _lookups(self) -> list[tuple[str, Column]]:
+        """The key column and the revised score of each join. The n-th lookups of all rules share one."""
+        score, listed = F.col("score"), F.col("listed")
+        return [
+            (f"keys_{n}", by_search([lookup and lookup.revise(score, listed) for lookup in lookups], score))
+            for n, lookups in enumerate(zip_longest(*(rule.lookups for rule in self._rules)))
+        ]
+
+    def _findings(self, hits: DataFrame, text: Sequence[str]) -> DataFrame:
         """Keep the best score of each range, and let what was found inside a range escalate it."""
-        names = F.lit([owner.name for owner in self._owners]).cast("array<string>")
-        usual_types = F.lit([owner.entity_types[0] for owner in self._owners]).cast("array<string>")
-        entity_type = F.coalesce(
-            by_search([rule.entity_type for rule in self._rules], "string"), F.get(usual_types, "search")
-        )
-        # Types pass through the aggregation as numbers, which keeps it hash-based.
-        types = F.lit(sorted({name for owner in self._owners for name in owner.entity_types})).cast("array<string>")
-        own = ~F.col("nested")
-        recognizer = F.get(names, "site.search").alias("recognizer")
-        ranges = (
-            hits.withColumn("type_number", F.array_position(types, entity_type).cast("int"))
-            .groupBy("doc_id", "site.start_pos", "site.end_pos", "site.matched", recognizer)
+        own, score = F.col("own"), F.col("score")
+        recognizer = F.get(_strings([owner.name for owner in self._owners]), "site.search")
+        return (
+            hits.select("doc_id", "site.*", recognizer.alias("recognizer"), "type_number", own, score)
+            .groupBy("doc_id", "start_pos", "end_pos", *text, "recognizer")
             .agg(
                 F.max(F.when(own, F.col("type_number"))).alias("type_number"),
-                F.max(F.when(own, F.col("score"))).alias("score"),
-                F.max(~own & (F.col("score") > 0)).alias("revealing"),
+                F.max(F.when(own, score)).alias("score"),
+                F.max(~own & (score > 0)).alias("revealing"),
+            )
+            .where(score.isNotNull())
+            .select(
+                "doc_id",
+                "start_pos",
+                "end_pos",
+                self._escalated("entity_type", F.element_at(_strings(self._types), F.col("type_number"))),
+                self._escalated("score", score),
+                *text,
+                "recognizer",
             )
-        )
-        return ranges.where(F.col("score").isNotNull()).select(
-            "doc_id",
-            "start_pos",
-            "end_pos",
-            self._escalated("entity_type", F.element_at(types, F.col("type_number"))),
-            self._escalated("score", F.col("score")),
-            "matched",
-            "recognizer",
         )
 
     def _escalated(self, field: str, otherwise: Column) -> Column:
@@ -95,6 +115,10 @@ class Detection:
         return F.coalesce(*escalations, otherwise).alias(field)
 
 
+def _strings(values: Sequence[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
+
+
 def _consulted_by(detector: Detector, available: Sequence[Detector]) -> list[Detector]:
     if detector.escalation is None:
         return []

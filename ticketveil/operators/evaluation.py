@@ -20,8 +20,8 @@ def as_docs(samples: DataFrame) -> DataFrame:
     return samples.select(F.col("sample_id").alias("doc_id"), "text")
 
 
-def with_findings(labelled: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add ``findings``: each sample's own, with the ``places`` of the tokens that each overlaps."""
+def with_findings(samples: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the cleaned labels and ``findings``: each sample's own, with the ``places`` of the tokens they overlap."""
     finding = F.struct(*findings.drop("doc_id").columns)
     per_sample = findings.groupBy(F.col("doc_id").alias("sample_id")).agg(F.collect_list(finding).alias("findings"))
 
@@ -32,11 +32,11 @@ def with_findings(labelled: DataFrame, findings: DataFrame) -> DataFrame:
     def located(each: Column) -> Column:
         return each.withField("places", let(token_range(F.col("tokens"), each.start_pos, each.end_pos), places))
 
-    joined = labelled.join(per_sample, "sample_id", "left")
+    joined = with_gold(samples.join(per_sample.hint("merge"), "sample_id", "left"))
     return joined.withColumn("findings", F.transform(F.coalesce("findings", F.array()), located))
 
 
-def with_predictions(labelled: DataFrame, spans: DataFrame) -> DataFrame:
+def with_predictions(samples: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``predictions``: per token, the type of the best-scoring, then longest, span that overlaps it."""
 
     def claims(span: Column) -> Column:
@@ -56,13 +56,13 @@ def with_predictions(labelled: DataFrame, spans: DataFrame) -> DataFrame:
         return F.filter(ranked, lambda claim, k: ~claim.first_token.eqNullSafe(F.get(ranked, k - 1).first_token))
 
     best = let(F.sort_array(F.flatten(F.transform("findings", claims))), winners)
-    return with_findings(labelled, spans).withColumn("predictions", paint(F.array_size("tokens"), best, OUTSIDE))
+    return with_findings(samples, spans).withColumn("predictions", paint(F.array_size("tokens"), best, OUTSIDE))
 
 
 def predict(samples: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The samples that have a text, with their cleaned labels and the analyzer's ``predictions``."""
     kept = evaluable(samples)
-    return with_predictions(with_gold(kept), analyzer.spans(as_docs(kept)))
+    return with_predictions(kept, analyzer.spans(as_docs(kept)))
 
 
 def token_results(predicted: DataFrame) -> DataFrame:

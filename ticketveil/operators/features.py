@@ -1,5 +1,7 @@
 """What a tagger sees of a token: its form, prefix, suffix and shape, and those of its neighbours."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ FEATURES = ("norm", "prefix", "suffix", "shape", "prev_norm", "prev_shape", "nex
 # Words further off, which tell the parts of a long entity from look-alikes.
 WIDER_FEATURES = ("prev2_norm", "prev2_shape", "next2_norm", "next2_shape")
 
+# All feature values share this many slots.
+SLOTS = 1 << 13
+
 _NEIGHBOURS = {"prev2": -2, "prev": -1, "next": 1, "next2": 2}
 _PREFIX_LENGTH, _SUFFIX_LENGTH = 1, 3
 
@@ -41,3 +46,28 @@ def feature_table(tokenized: DataFrame, key: str, **per_token: Column) -> DataFr
         .withColumn("prefix", F.left("token", F.lit(_PREFIX_LENGTH)))
         .withColumn("suffix", F.right("token", F.lit(_SUFFIX_LENGTH)))
     )
+
+
+def feature_hash(name: str, value: Column) -> Column:
+    """A number that stands for one value of one feature."""
+    return F.hash(F.lit(name), value)
+
+
+def feature_hashes() -> Column:
+    """``hashes``: all features of a row of the feature table, as numbers."""
+    return F.array(*[feature_hash(name, F.col(name)) for name in (*FEATURES, *WIDER_FEATURES)]).alias("hashes")
+
+
+def slot_of(hashed: Column) -> Column:
+    """The slot of a feature hash. It is the one that Spark ML's ``HashingTF`` assigns."""
+    return F.pmod(F.hash(hashed), SLOTS)
+
+
+def with_slots(tokens: DataFrame) -> DataFrame:
+    """Replace ``hashes`` by their ``slots``."""
+    return tokens.withColumn("slots", F.transform("hashes", slot_of)).drop("hashes")
+
+
+def slot_matrix(slots: pa.ListArray) -> np.ndarray:
+    """A batch of ``slots`` with one row per token."""
+    return slots.flatten().to_numpy().reshape(len(slots), len(FEATURES) + len(WIDER_FEATURES))

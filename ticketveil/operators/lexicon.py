@@ -5,9 +5,10 @@ where they stand, so that only a few candidates reach the join, which alone deci
 """
 
 import zlib
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -44,18 +45,14 @@ class TermList:
 class Sieve:
     """A bitmap of key checksums: it passes every term and every leading part of a phrase, and little else."""
 
-    bitmap: bytes
+    bitmap: np.ndarray
     lengths: dict[str, list[int]]
 
-    def tester(self, list_name: str) -> Callable[[str], int]:
-        """A function that is falsy only for strings with which no term of the list begins."""
-        bitmap, slots, seed = self.bitmap, len(self.bitmap) * 8, zlib.crc32(f"{list_name}:".encode())
-
-        def passes(term: str) -> int:
-            slot = zlib.crc32(term.encode(), seed) % slots
-            return bitmap[slot >> 3] >> (slot & 7) & 1
-
-        return passes
+    def passes(self, list_name: str, strings: Iterable[str]) -> np.ndarray:
+        """For each string, false only if it is neither a term of the list nor the first words of one."""
+        checksums = map(zlib.crc32, map(str.encode, strings), repeat(zlib.crc32(f"{list_name}:".encode())))
+        slots = np.fromiter(checksums, np.int64) % (len(self.bitmap) * 64)
+        return (self.bitmap[slots // 64] >> (slots % 64) & 1).astype(bool)
 
 
 class Lexicon:
@@ -92,8 +89,8 @@ class Lexicon:
             self._bitmap(searched, sum(size.terms for size in sieved)), {size.list: size.lengths for size in sieved}
         )
 
-    def _bitmap(self, list_names: Collection[str], terms: int) -> bytes:
-        bitmap = np.zeros(min(MAX_SIEVE_WORDS, terms * _SIEVE_WORDS_PER_TERM + 1), "<i8")
+    def _bitmap(self, list_names: Collection[str], terms: int) -> np.ndarray:
+        bitmap = np.zeros(min(MAX_SIEVE_WORDS, terms * _SIEVE_WORDS_PER_TERM + 1), np.int64)
         if terms:
             beginnings = F.expr("transform(split(key, ' '), (word, k) -> substring_index(key, ' ', k + 1))")
             words = (
@@ -105,17 +102,18 @@ class Lexicon:
                 .toArrow()
             )
             bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-        return bitmap.tobytes()
+        return bitmap
 
-    def mark(self, rows: DataFrame, key: str, flag: str, scatter: Column) -> DataFrame:
-        """Add the boolean column ``flag``: whether the lexicon holds the value of column ``key``.
+    def mark(self, rows: DataFrame, scatter: Column) -> DataFrame:
+        """Replace the column ``key`` by the boolean ``listed``: whether the lexicon holds it.
 
         In a shuffle, rows without a key are spread by the number ``scatter``, and adaptive execution
         splits the partition of a much mentioned term.
         """
-        keys, wanted = self._keys.select(F.col("key").alias(flag)), F.col(key)
+        keys, wanted = self._keys.select(F.col("key").alias("listed")), F.col("key")
         if self._fits_broadcast:
             keys = F.broadcast(keys)
         else:
             keys, wanted = keys.hint("merge"), F.coalesce(wanted, scatter.cast("string"))
-        return rows.join(keys, wanted == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
+        joined = rows.join(keys, wanted == F.col("listed"), "left")
+        return joined.withColumn("listed", F.isnotnull("listed")).drop("key")

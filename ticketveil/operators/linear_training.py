@@ -1,0 +1,47 @@
+"""Trains a tagger by multinomial logistic regression, with Spark ML."""
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
+
+from ticketveil.operators.features import SLOTS
+from ticketveil.operators.tagger import Tagger, Training, entity_f1, tag_number, tag_set, tagged_tokens
+from ticketveil.session import materialize
+
+# The L2 strengths of the candidate models, and the optimizer's budget for each.
+REGULARIZATIONS = (1e-5, 1e-4)
+MAX_ITERATIONS = 20
+
+
+def train_linear(training: DataFrame, dev: DataFrame, regularizations: Sequence[float] = REGULARIZATIONS) -> Training:
+    """Fit one candidate per regularization on all training samples, and choose by the dev samples.
+
+    Tokens that look alike become one weighted example. The optimizer starts from zero and sees all
+    of them in every step, so nothing is left to chance.
+    """
+    hashing = HashingTF(inputCol="hashes", outputCol="features", numFeatures=SLOTS)
+    examples = materialize(hashing.transform(tagged_tokens(training).groupBy("hashes", "annotation").count()).drop("hashes"))
+    tags = tag_set(examples)
+    labelled = examples.withColumn("label", tag_number(tags))
+
+    @inheritable_thread_target(training.sparkSession)
+    def fit(strength: float) -> Tagger:
+        if len(tags) == 1:
+            return Tagger(tags, {"embedding": np.zeros((SLOTS, 1)), "bias": np.zeros(1)})
+        model = LogisticRegression(
+            family="multinomial", weightCol="count", regParam=strength, maxIter=MAX_ITERATIONS, standardization=False
+        ).fit(labelled)
+        return Tagger(tags, {"embedding": model.coefficientMatrix.toArray().T.copy(), "bias": model.interceptVector.toArray()})
+
+    with ThreadPoolExecutor() as pool:
+        fitted = pool.map(fit, regularizations)
+        dev_tokens = materialize(tagged_tokens(dev))
+        candidates = {f"l2={strength:g}": tagger for strength, tagger in zip(regularizations, fitted)}
+    scores = entity_f1(candidates, dev_tokens)
+    return Training(candidates[max(scores, key=scores.get)], scores)

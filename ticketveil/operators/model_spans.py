@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketveil.operators.pages import with_matched
+from ticketveil.operators.spans import SPAN_COLUMNS, highest_scores
 
 ACCEPTED = "ok"
 
 
 def _lengths(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.length("text").alias("text_length"))
+    return docs.select("doc_id", F.length("text").alias("text_length")).hint("merge")
 
 
 def usable(spans: DataFrame) -> DataFrame:
@@ -19,9 +20,9 @@ def usable(spans: DataFrame) -> DataFrame:
 
 
 def within_text(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """The spans that end within the text of their document."""
-    measured = spans.join(_lengths(docs), "doc_id")
-    return measured.where(F.col("end_pos") <= F.col("text_length")).select(*spans.columns)
+    """The distinct spans that end within the text of their document, each with its highest score."""
+    measured = highest_scores(spans).join(_lengths(docs), "doc_id")
+    return measured.where(F.col("end_pos") <= F.col("text_length")).select(*SPAN_COLUMNS)
 
 
 def validate(spans: DataFrame, docs: DataFrame) -> DataFrame:

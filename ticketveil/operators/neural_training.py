@@ -1,0 +1,127 @@
+"""Trains a tagger with a hidden layer, by local steps and averaging.
+
+Between two scorings every worker takes its own steps on its share of the tokens, and the results
+are averaged (McDonald, Hall and Mann, 2010). Only weights, whose size is fixed, leave the workers.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.functions.network import MAXOUT_PIECES, Weights, descend
+from ticketveil.operators.features import SLOTS, feature_hash, feature_table, slot_matrix, slot_of, with_slots
+from ticketveil.operators.tagger import Tagger, Training, entity_f1, tag_number, tag_set, tagged_tokens
+from ticketveil.operators.text import with_tokens
+from ticketveil.session import materialize
+
+HIDDEN_WIDTH = 32
+MAX_WORKERS = 128
+
+# The spread of the first embedding values, and the size of the word vectors that are derived from the texts.
+_INITIAL_SCALE = 0.05
+_CONTEXT_DIMENSIONS = 32
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long to train. Training stops early once ``patience`` steps have brought no better dev score."""
+
+    max_steps: int = 20_000
+    score_every: int = 200
+    patience: int = 1_600
+    batch_tokens: int = 128
+    seed: int = 0
+
+
+def context_vectors(samples: DataFrame) -> DataFrame:
+    """A ``vector`` per lower-cased ``word``, learnt without labels by random indexing (Sahlgren, 2005).
+
+    Each neighbour adds a fixed pattern of signs, so words used in like places get like vectors.
+    """
+    signs = [
+        F.avg(F.getbit(F.xxhash64(neighbour), F.lit(bit)) * 2 - 1)
+        for neighbour in ("prev_norm", "next_norm")
+        for bit in range(_CONTEXT_DIMENSIONS // 2)
+    ]
+    tokens = feature_table(with_tokens(samples), "sample_id")
+    return tokens.groupBy(F.col("norm").alias("word")).agg(F.array(*signs).alias("vector"))
+
+
+def train_neural(
+    training: DataFrame, dev: DataFrame, word_vectors: DataFrame | None = None, schedule: Schedule = Schedule()
+) -> Training:
+    """Train on annotated samples, and keep the weights of the scoring with the best dev F1.
+
+    Words start from ``word_vectors(word, vector)``; by default the :func:`context_vectors` of the training texts.
+    """
+    workers = min(MAX_WORKERS, training.sparkSession.sparkContext.defaultParallelism)
+    draw = F.xxhash64(F.lit(schedule.seed), "sample_id", "token_index").alias("draw")
+    tokens = materialize(with_slots(tagged_tokens(training)).select("slots", "annotation", draw).repartition(workers, "draw"))
+    dev_tokens, tags = materialize(tagged_tokens(dev)), tag_set(tokens)
+    labelled = tokens.select("slots", "draw", tag_number(tags).alias("label"))
+    # Tokens take turns in lots, each of which is about what the workers get through between two scorings.
+    lots = max(1, math.ceil(tokens.count() / (workers * schedule.score_every * schedule.batch_tokens)))
+
+    vectors = context_vectors(training) if word_vectors is None else word_vectors
+    weights = _initial_weights(len(tags), vectors, np.random.default_rng(schedule.seed))
+    scores, best, best_step = {}, Tagger(tags, weights), 0
+    for turn, step in enumerate(range(schedule.score_every, schedule.max_steps + 1, schedule.score_every)):
+        weights = _averaged_descent(weights, labelled.where(F.pmod("draw", lots) == turn % lots), schedule, turn)
+        score = entity_f1({"latest": Tagger(tags, weights)}, dev_tokens)["latest"]
+        if score > max(scores.values(), default=-1):
+            best, best_step = Tagger(tags, weights), step
+        scores[f"step={step}"] = score
+        if step - best_step >= schedule.patience:
+            break
+    return Training(best, scores)
+
+
+def _initial_weights(tag_count: int, word_vectors: DataFrame, random: np.random.Generator) -> Weights:
+    """Random weights, with a projection of the mean word vector of each slot added to its embedding."""
+    width = HIDDEN_WIDTH * MAXOUT_PIECES
+    means = (
+        word_vectors.select(slot_of(feature_hash("norm", F.lower("word"))).alias("slot"), F.posexplode("vector"))
+        .groupBy("slot", "pos")
+        .agg(F.round(F.avg("col"), 6).alias("value"))
+        .toArrow()
+    )
+    slots, dimensions, values = (column.to_numpy() for column in means.columns)
+    known = np.zeros((SLOTS, dimensions.max(initial=0) + 1))
+    known[slots, dimensions] = values
+    known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
+    weights = {
+        "embedding": _INITIAL_SCALE * (random.normal(size=(SLOTS, width)) + known @ random.normal(size=(known.shape[1], width))),
+        "bias": np.zeros(width),
+        "output": random.normal(size=(HIDDEN_WIDTH, tag_count)) / math.sqrt(HIDDEN_WIDTH),
+        "output_bias": np.zeros(tag_count),
+    }
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def _averaged_descent(weights: Weights, lot: DataFrame, schedule: Schedule, turn: int) -> Weights:
+    schema = ", ".join(f"{name} binary" for name in weights)
+    outcomes = lot.mapInArrow(partial(_local_descent, weights, schedule, turn), schema).toArrow()
+    if not len(outcomes):
+        return weights
+    return {
+        name: np.mean([np.frombuffer(raw, np.float32) for raw in outcomes[name].to_pylist()], axis=0).reshape(old.shape)
+        for name, old in weights.items()
+    }
+
+
+def _local_descent(weights: Weights, schedule: Schedule, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (share := list(batches)):
+        return
+    # Sorted and seeded by its own rows, a share gives the same weights on every attempt of its task.
+    tokens = pa.concat_batches(share).sort_by("draw")
+    random = np.random.default_rng([schedule.seed, turn, tokens["draw"][0].as_py() % 2**32])
+    slots, labels = slot_matrix(tokens["slots"]), tokens["label"].to_numpy()
+    order = np.resize(random.permutation(len(tokens)), (schedule.score_every, schedule.batch_tokens))
+    learnt = descend(weights, ((slots[rows], labels[rows]) for rows in order), random)
+    yield pa.record_batch({name: [values.tobytes()] for name, values in learnt.items()})

@@ -48,7 +48,7 @@ def with_matched(spans: DataFrame, docs: DataFrame, start: str = "start_pos", en
     text, low, high = F.col("text"), F.col(start), F.col(end)
     pages = docs.select("doc_id", F.inline(with_slicer(text, lambda cut: _pages(F.length(text), cut))))
     matched = F.when(_in_page(low, high), F.substring("content", low - F.col("page_start") + 1, high - low))
-    paged = spans.withColumn("page", _page_of(low, high)).join(pages, ["doc_id", "page"], "left")
+    paged = spans.withColumn("page", _page_of(low, high)).join(pages.hint("merge"), ["doc_id", "page"], "left")
     return paged.select(*spans.columns, matched.alias("matched"))
 
 

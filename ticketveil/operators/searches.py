@@ -1,15 +1,15 @@
 """Ways to locate candidates in a text. A search only says where to look; rules decide in Spark."""
 
 import re
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticketveil.functions.offsets import Pattern, TextBatch, per_occurrence
+from ticketveil.functions.offsets import Pattern, TextBatch, lengths_of, occurrences, ranges, strings_of
 from ticketveil.operators.lexicon import Sieve
 
 
@@ -18,20 +18,25 @@ class Located(NamedTuple):
 
     starts: np.ndarray
     ends: np.ndarray
-    terms: pa.Array | None = None
+    terms: np.ndarray | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
-class Search:
-    """How much context each hit brings along: tokens ``before`` and ``after`` it, and ``lead`` characters."""
+class Search(ABC):
+    """A way to locate hits, and the context that each brings along.
+
+    That is a number of tokens ``before`` and ``after`` it, the tokens ``covered`` by it, and a
+    number of ``lead`` characters.
+    """
 
     before: int = 0
+    covered: bool = False
     after: int = 0
     lead: int = 0
 
+    @abstractmethod
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
         """The hits in a batch of texts."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class Matches(Search):
 
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
         bounds = batch.find(self.pattern)
-        if self.unless_word_has:
+        if self.unless_word_has and bounds.size:
             barred_words = batch.word_at(batch.find(self.unless_word_has)[0])
             bounds = bounds[:, ~np.isin(batch.word_at(bounds[0]), barred_words)]
         return Located(*bounds)
@@ -61,16 +66,15 @@ class Tokens(Search):
     extend_left: Callable[[str], bool] | None = None
 
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
-        starts, ends = batch.token_bounds
-        distinct, ids = batch.tokens.dictionary, batch.tokens.indices.to_numpy()
-        anchors = np.flatnonzero(np.asarray(pc.match_substring_regex(distinct, self.anchor))[ids])
+        starts, ends, ids, distinct, firsts = batch.tokens
+        anchors = np.flatnonzero(np.asarray(pc.match_substring_regex(distinct, self.anchor)).take(ids))
         texts, last = batch.text_at(starts[anchors]), anchors + self.shift
-        in_text = (last >= batch.first_tokens[texts]) & (last < batch.first_tokens[texts + 1])
+        in_text = (last >= firsts[texts]) & (last < firsts[texts + 1])
         first = last = last[in_text]
         if self.extend_left and len(last):
-            passes = np.array([self.extend_left(token) for token in distinct.to_numpy(zero_copy_only=False)])
-            stops = np.append(-1, np.flatnonzero(~passes[ids]))
-            first = np.maximum(stops[np.searchsorted(stops, last) - 1] + 1, batch.first_tokens[texts[in_text]])
+            passes = np.fromiter(map(self.extend_left, strings_of(distinct)), bool)
+            stops = np.append(-1, np.flatnonzero(~passes.take(ids)))
+            first = np.maximum(stops[np.searchsorted(stops, last) - 1] + 1, firsts[texts[in_text]])
         return Located(starts[first], ends[last])
 
 
@@ -80,12 +84,15 @@ class Listed(Search):
 
     list_name: str
 
-    @staticmethod
-    def _in_tokens(batch: TextBatch, find: Callable[[str], list[tuple[int, int, str]]], hint: str = "") -> Located:
-        found, places, tokens = per_occurrence(batch.tokens, find, hint)
-        bounds = np.array([part[:2] for part in found], np.int64).reshape(-1, 2)
-        terms = pa.array([part[2] for part in found], pa.string())
-        return Located(*(bounds[places].T + batch.token_bounds[0][tokens]), terms.take(places))
+    def _sift(self, batch: TextBatch, sieve: Sieve, terms: list[str], owners: np.ndarray) -> tuple[Located, np.ndarray]:
+        """The tokens whose terms pass the sieve, and the place of each one's term in ``terms``.
+
+        ``owners`` gives, in rising order, the distinct token that each term comes from.
+        """
+        passing = np.flatnonzero(sieve.passes(self.list_name, terms))
+        finds, places = occurrences(batch.tokens.ids, owners[passing])
+        sifted = np.array([terms[place] for place in passing.tolist()], object)
+        return Located(batch.tokens.starts[places], batch.tokens.ends[places], sifted[finds]), passing[finds]
 
 
 @dataclass(frozen=True)
@@ -95,8 +102,8 @@ class ListedTokens(Listed):
     form: Callable[[str], str]
 
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
-        passes = sieve.tester(self.list_name)
-        return self._in_tokens(batch, lambda token: [(0, len(token), term)] if passes(term := self.form(token)) else [])
+        forms = list(map(self.form, strings_of(batch.tokens.distinct)))
+        return self._sift(batch, sieve, forms, np.arange(len(forms)))[0]
 
 
 @dataclass(frozen=True)
@@ -106,13 +113,13 @@ class ListedPieces(Listed):
     separators: str
 
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
-        passes, separators = sieve.tester(self.list_name), re.escape(self.separators)
-        pieces = re.compile(f"[^{separators}]+").finditer
-        return self._in_tokens(
-            batch,
-            lambda token: [(*piece.span(), piece[0]) for piece in pieces(token) if passes(piece[0])],
-            hint=f"[{separators}]",
-        )
+        distinct, separators = batch.tokens.distinct, re.escape(self.separators)
+        divided = np.flatnonzero(pc.match_substring_regex(distinct, f"[{separators}]"))
+        cut = list(map(list, map(re.compile(f"[^{separators}]+").finditer, strings_of(distinct.take(divided)))))
+        pieces = [piece for of_token in cut for piece in of_token]
+        tokens, finds = self._sift(batch, sieve, [piece[0] for piece in pieces], np.repeat(divided, lengths_of(cut)))
+        starts = tokens.starts + np.array([piece.start() for piece in pieces], np.int64)[finds]
+        return Located(starts, starts + lengths_of(tokens.terms), tokens.terms)
 
 
 @dataclass(frozen=True)
@@ -120,37 +127,33 @@ class ListedSubstrings(Listed):
     """Tokens that contain a term anywhere, once for each such term."""
 
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
-        passes, lengths = sieve.tester(self.list_name), sieve.lengths.get(self.list_name, [])
-
-        def substrings(token: str) -> Iterable[str]:
-            return (token[start : start + length] for length in lengths for start in range(len(token) - length + 1))
-
-        return self._in_tokens(
-            batch,
-            lambda token: [(0, len(token), term) for term in sorted(set(filter(passes, substrings(token))))],
-        )
+        tokens = strings_of(batch.tokens.distinct)
+        joined, lengths, found = "".join(tokens), lengths_of(tokens), set()
+        for size in sieve.lengths.get(self.list_name, []):
+            counts = np.maximum(lengths - size + 1, 0)
+            starts, owners = ranges(np.cumsum(lengths) - lengths, counts), np.repeat(np.arange(len(tokens)), counts)
+            passing = sieve.passes(self.list_name, (joined[start : start + size] for start in starts.tolist()))
+            found.update(zip(owners[passing], (joined[start : start + size] for start in starts[passing])))
+        parts = sorted(found)
+        return self._sift(batch, sieve, [term for _, term in parts], np.array([owner for owner, _ in parts], np.int64))[0]
 
 
 @dataclass(frozen=True)
 class ListedPhrases(Listed):
-    """Runs of tokens whose forms spell a phrase or its beginning."""
+    """Runs of tokens whose forms spell a phrase or its beginning. All runs grow by one token at a time."""
 
     form: Callable[[str], str]
 
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
-        passes, (starts, ends) = sieve.tester(self.list_name), batch.token_bounds
-        forms = [self.form(token) for token in batch.tokens.dictionary.to_numpy(zero_copy_only=False)]
-        ids = batch.tokens.indices.to_numpy()
-        openers = np.flatnonzero(np.array([form != "" and passes(form) for form in forms], bool)[ids])
-        limits = batch.first_tokens[batch.text_at(starts[openers]) + 1]
-        firsts, lasts, terms = [], [], []
-        for first, limit in zip(openers.tolist(), limits.tolist()):
-            term = ""
-            for last in range(first, limit):
-                term = f"{term} {forms[ids[last]]}" if term else forms[ids[last]]
-                if not passes(term):
-                    break
-                firsts.append(first)
-                lasts.append(last)
-                terms.append(term)
-        return Located(starts[firsts], ends[lasts], pa.array(terms, pa.string()))
+        starts, ends, ids, distinct, firsts = batch.tokens
+        forms = np.array(list(map(self.form, strings_of(distinct))), object)
+        first = np.flatnonzero((sieve.passes(self.list_name, forms) & (forms != "")).take(ids))
+        found = [(starts[first], ends[first], forms[ids[first]])]
+        while len(first):
+            in_text = first + len(found) < firsts[batch.text_at(starts[first]) + 1]
+            first = first[in_text]
+            terms = found[-1][2][in_text] + " " + forms[ids[first + len(found)]]
+            passing = sieve.passes(self.list_name, terms)
+            first = first[passing]
+            found.append((starts[first], ends[first + len(found)], terms[passing]))
+        return Located(*map(np.concatenate, zip(*found)))

@@ -1,8 +1,8 @@
 """Operators that settle overlaps among scored spans.
 
-None of them pairs spans with each other. Each first collapses equal ranges with an aggregation,
-which thins out a much repeated document before the shuffle, and then makes a sorted pass over the
-distinct ranges of one text.
+None of them pairs spans with each other; each makes sorted passes over the spans of one text. Spans
+from outside first go through :func:`highest_scores`, an aggregation that thins out a much repeated
+document before its rows meet in one task.
 """
 
 from bisect import bisect_right
@@ -45,8 +45,12 @@ def _with_chain(spans: DataFrame, *group: str) -> DataFrame:
 
 def merge_overlapping(spans: DataFrame) -> DataFrame:
     """One span per chain of overlapping spans of a type, with its highest score and number of ``members``."""
+    return _merged(highest_scores(spans))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
     return (
-        _with_chain(highest_scores(spans), "doc_id", "entity_type")
+        _with_chain(spans, "doc_id", "entity_type")
         .groupBy("doc_id", "entity_type", "chain")
         .agg(
             F.min("start_pos").alias("start_pos"),
@@ -136,14 +140,14 @@ def _keep_unblocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
-def _gather(spans: DataFrame, *group: str) -> DataFrame:
-    """Sorted ``spans`` per group. For spans with distinct starts, so at most one per character of a text."""
-    span = F.struct("start_pos", "end_pos", "entity_type", "score")
-    return spans.groupBy(*group).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+def _gather(merged: DataFrame, *order: str) -> DataFrame:
+    """Each document's ``spans`` in the given order. Being merged, they are at most one per character and type."""
+    gathered = F.sort_array(F.collect_list(F.struct(*order, "score")))
+    return merged.groupBy("doc_id").agg(gathered.alias("spans")).hint("merge")
 
 
-def _bridged(spans: Column, cut: Slicer) -> Column:
-    """Join neighbours of one type that only spaces separate, and end each span where the next starts."""
+def _bridged(spans: Column, cut: Slicer, clip: bool) -> Column:
+    """Join neighbours of one type that only spaces separate; with ``clip``, end each span where the next starts."""
 
     def joins(left: Column, right: Column) -> Column:
         return (
@@ -153,10 +157,10 @@ def _bridged(spans: Column, cut: Slicer) -> Column:
         )
 
     def joined(first: Column, last: Column) -> Column:
-        head = F.get(spans, first)
+        head, end = F.get(spans, first), F.get(spans, last).end_pos
         return F.struct(
             head.start_pos.alias("start_pos"),
-            F.least(F.get(spans, last).end_pos, F.get(spans, last + 1).start_pos).alias("end_pos"),
+            (F.least(end, F.get(spans, last + 1).start_pos) if clip else end).alias("end_pos"),
             head.entity_type.alias("entity_type"),
             F.array_max(between(spans, first, last).score).alias("score"),
             (last - first + 1).cast("bigint").alias("pieces"),
@@ -169,12 +173,11 @@ def bridge(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """Merge the spans of each type, then join those that only spaces separate; adds ``pieces`` and ``matched``."""
 
     def described(cut: Slicer) -> Column:
-        joined = F.flatten(F.transform("per_type", lambda of_type: _bridged(of_type, cut)))
+        joined = _bridged(F.col("spans"), cut, clip=False)
         return F.transform(joined, lambda span: span.withField("matched", cut(span.start_pos, span.end_pos)))
 
-    per_type = _gather(merge_overlapping(spans), "doc_id", "entity_type")
-    per_doc = per_type.groupBy("doc_id").agg(F.collect_list("spans").alias("per_type"))
-    return docs.join(per_doc, "doc_id").select("doc_id", F.inline(with_slicer(F.col("text"), described)))
+    by_type = _gather(_merged(spans.repartition("doc_id")), "entity_type", "start_pos", "end_pos")
+    return docs.join(by_type, "doc_id").select("doc_id", F.inline(with_slicer(F.col("text"), described)))
 
 
 def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -185,13 +188,13 @@ def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     ordered = Window.partitionBy("doc_id").orderBy(*_outermost_first("entity_type"))
     outermost = (
-        merge_overlapping(spans)
+        _merged(spans.repartition("doc_id"))
         .withColumn("reach", F.max("end_pos").over(_earlier(ordered)))
         .where(F.coalesce(F.col("reach") < F.col("end_pos"), F.lit(True)))
     )
     gathered = F.col("spans")
-    settled = with_slicer(F.col("text"), lambda cut: _bridged(gathered, cut))
-    return docs.join(_gather(outermost, "doc_id"), "doc_id", "left").withColumn(
+    settled = with_slicer(F.col("text"), lambda cut: _bridged(gathered, cut, clip=True))
+    return docs.join(_gather(outermost, "start_pos", "end_pos", "entity_type"), "doc_id", "left").withColumn(
         "spans", F.when(gathered.isNotNull(), settled).otherwise(F.array())
     )
 

@@ -1,60 +1,57 @@
-"""Token taggers: what every kind offers, and the linear one that is trained with Spark ML."""
+"""A trained token tagger, and how it is applied and scored."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
+from pyspark.sql.types import StructType
 
 from ticketveil.entities import ANNOTATION_ALIGNMENT, OUTSIDE
+from ticketveil.functions.network import Weights, probabilities
 from ticketveil.functions.text import renamed
 from ticketveil.operators import gold
-from ticketveil.operators.features import FEATURES, WIDER_FEATURES, feature_table
+from ticketveil.operators.features import feature_hashes, feature_table, slot_matrix, with_slots
 from ticketveil.operators.metrics import predicted_entities
 from ticketveil.operators.spans import SPAN_COLUMNS
 from ticketveil.operators.text import with_tokens
-from ticketveil.session import materialize
 
-# Features are hashed and tags are limited, so a model's size does not grow with its training data.
-HASHED_FEATURES = 1 << 13
 MAX_TAGS = 256
 
-# The L2 strengths of the candidate models, and the optimizer's budget for each.
-REGULARIZATIONS = (1e-5, 1e-4)
-MAX_ITERATIONS = 20
 
+@dataclass(frozen=True, eq=False)
+class Tagger:
+    """Gives every token one of its ``tags``. Features are hashed, so its size is fixed whatever it learnt from."""
 
-class Tagger(ABC):
-    """Gives every token one of its ``tags``."""
-
-    kind: str
     tags: Sequence[str]
+    weights: Weights
 
-    @abstractmethod
-    def predict(self, features: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``confidence`` to a feature table."""
+    def predict(self, tokens: DataFrame) -> DataFrame:
+        """Replace the feature ``hashes`` of each token by a ``prediction`` and the ``confidence`` in it."""
 
-    @abstractmethod
-    def save_weights(self, spark: SparkSession, folder: str) -> None:
-        """Store what was learnt in a new folder."""
+        def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chances = probabilities(self.weights, slot_matrix(batch["slots"]))
+                yield (
+                    batch.drop_columns("slots")
+                    .append_column("prediction", pa.array(self.tags).take(chances.argmax(axis=1)))
+                    .append_column("confidence", pa.array(chances.max(axis=1), pa.float64()))
+                )
 
-    @classmethod
-    @abstractmethod
-    def load_weights(cls, spark: SparkSession, folder: str, tags: Sequence[str]) -> "Tagger":
-        """The tagger stored by :meth:`save_weights`."""
+        added = StructType.fromDDL("prediction string, confidence double")
+        return with_slots(tokens).mapInArrow(classify, StructType([*tokens.drop("hashes").schema, *added]))
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """One span per stretch of equally tagged tokens, in the analyzer's types, scored by its least sure token."""
-        tagged = self.predict(feature_table(with_tokens(docs), "doc_id")).where(F.col("prediction") != OUTSIDE)
+        features = feature_table(with_tokens(docs), "doc_id")
         place = F.row_number().over(Window.partitionBy("doc_id", "prediction").orderBy("token_index"))
         return (
-            tagged.withColumn("stretch", F.col("token_index") - place)
+            self.predict(features.select("doc_id", "token_index", "start_pos", "end_pos", feature_hashes()))
+            .where(F.col("prediction") != OUTSIDE)
+            .withColumn("stretch", F.col("token_index") - place)
             .groupBy("doc_id", "prediction", "stretch")
             .agg(
                 F.min("start_pos").alias("start_pos"),
@@ -74,91 +71,31 @@ class Training:
     dev_scores: dict[str, float]
 
 
-def tagged_features(samples: DataFrame) -> DataFrame:
-    """The feature table of annotated samples, with each token's ``tag``."""
-    return feature_table(gold.with_gold(gold.evaluable(samples)), "sample_id", tag=gold.tags())
+def tagged_tokens(samples: DataFrame) -> DataFrame:
+    """The tokens of annotated samples, with their ``annotation`` and feature ``hashes``."""
+    features = feature_table(gold.with_gold(gold.evaluable(samples)), "sample_id", annotation=gold.tags())
+    return features.select("sample_id", "token_index", "token", "annotation", feature_hashes())
 
 
-def tag_set(examples: DataFrame) -> list[str]:
-    """O, followed by the other values of ``tag`` in sorted order."""
-    others = examples.select("tag").where(F.col("tag") != OUTSIDE).distinct().take(MAX_TAGS)
+def tag_set(tokens: DataFrame) -> list[str]:
+    """O, followed by the other values of ``annotation`` in sorted order."""
+    others = tokens.select("annotation").where(F.col("annotation") != OUTSIDE).distinct().take(MAX_TAGS)
     if len(others) == MAX_TAGS:
         raise ValueError(f"a tagger can learn at most {MAX_TAGS} tags")
-    return [OUTSIDE, *sorted(row.tag for row in others)]
-
-
-def entity_f1(candidates: Mapping[str, Tagger], features: DataFrame) -> dict[str, float]:
-    """Each candidate's F1 over the whole entities of :func:`tagged_features`, all in one pass."""
-    # The true tags go through as guess 0, which counts the gold entities along the way.
-    guessed = features.withColumn("guesses", F.array("tag"))
-    for tagger in candidates.values():
-        guessed = tagger.predict(guessed).withColumn("guesses", F.array_append("guesses", F.col("prediction")))
-        guessed = guessed.drop("prediction", "confidence")
-    results = guessed.select(
-        F.col("sample_id").alias("sentence_id"),
-        "token_index",
-        "token",
-        F.col("tag").alias("annotation"),
-        F.posexplode_outer("guesses").alias("run_id", "prediction"),
-    )
-    counts = predicted_entities(results).groupBy("run_id").agg(F.count("*"), F.count_if("exact_match")).collect()
-    found, exact = ({row.run_id: row[column] for row in counts} for column in (1, 2))
-    return {
-        name: 2 * exact.get(number, 0) / max(found.get(0, 0) + found.get(number, 0), 1)
-        for number, name in enumerate(candidates, start=1)
-    }
-
-
-def _hashed(features: DataFrame) -> DataFrame:
-    terms = F.array(*[F.hash(F.lit(name), name) for name in (*FEATURES, *WIDER_FEATURES)])
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return hashing.transform(features.withColumn("terms", terms))
-
-
-@dataclass(frozen=True)
-class LinearTagger(Tagger):
-    """Multinomial logistic regression over hashed features."""
-
-    kind = "linear"
-    tags: Sequence[str]
-    classifier: LogisticRegressionModel
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        return self.classifier.transform(_hashed(features)).select(
-            *features.columns,
-            F.get(F.lit(list(self.tags)), F.col("prediction").cast("int")).alias("prediction"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
-
-    def save_weights(self, spark: SparkSession, folder: str) -> None:
-        self.classifier.save(folder)
+    return [OUTSIDE, *sorted(row.annotation for row in others)]
 
-    @classmethod
-    def load_weights(cls, spark: SparkSession, folder: str, tags: Sequence[str]) -> "LinearTagger":
-        return cls(tags, LogisticRegressionModel.load(folder))
 
+def tag_number(tags: Sequence[str]) -> Column:
+    """The place of a token's ``annotation`` among ``tags``."""
+    return F.array_position(F.lit(list(tags)), F.col("annotation")) - 1
 
-def train_linear(training: DataFrame, dev: DataFrame, regularizations: Sequence[float] = REGULARIZATIONS) -> Training:
-    """Fit one candidate per regularization on all training samples, and choose by the dev samples.
 
-    The optimizer starts from zero and sees all data in every step, so nothing is left to chance.
-    """
-    spark = training.sparkSession
-    # Tokens that look alike become one weighted example. A blank one makes O the answer if there are no others.
-    blank = spark.range(0, 1, numPartitions=1).select(F.lit(OUTSIDE).alias("tag"))
-    tokens = tagged_features(training).unionByName(blank, allowMissingColumns=True)
-    examples = materialize(_hashed(tokens.groupBy(*FEATURES, *WIDER_FEATURES, "tag").count()).select("features", "tag", "count"))
-    tags = tag_set(examples)
-    labelled = examples.withColumn("label", F.array_position(F.lit(tags), F.col("tag")) - 1)
-
-    @inheritable_thread_target(spark)
-    def fit(strength: float) -> LinearTagger:
-        learner = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=strength, maxIter=MAX_ITERATIONS, standardization=False
-        )
-        return LinearTagger(tags, learner.fit(labelled))
-
-    with ThreadPoolExecutor() as pool:
-        candidates = dict(zip((f"l2={strength:g}" for strength in regularizations), pool.map(fit, regularizations)))
-    scores = entity_f1(candidates, tagged_features(dev))
-    return Training(candidates[max(scores, key=scores.get)], scores)
+def entity_f1(candidates: Mapping[str, Tagger], tokens: DataFrame) -> dict[str, float]:
+    """Each candidate's F1 over the whole entities in stored :func:`tagged_tokens`."""
+    # The annotation goes through as guess 0, which counts the gold entities along the way.
+    guesses = [tokens.withColumn("prediction", F.col("annotation")), *(each.predict(tokens) for each in candidates.values())]
+    columns = [F.col("sample_id").alias("sentence_id"), "token_index", "token", "annotation", "prediction"]
+    results = reduce(DataFrame.union, [rows.select(F.lit(n).alias("run_id"), *columns) for n, rows in enumerate(guesses)])
+    counts = predicted_entities(results).groupBy("run_id").agg(F.count("*"), F.count_if("exact_match")).collect()
+    found, exact = (Counter({row.run_id: row[column] for row in counts}) for column in (1, 2))
+    return {name: 2 * exact[n] / max(found[0] + found[n], 1) for n, name in enumerate(candidates, start=1)}

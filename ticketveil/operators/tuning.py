@@ -3,19 +3,18 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketveil.entities import OUTSIDE
 from ticketveil.functions.scores import pii_scores, ratio
 from ticketveil.operators.evaluation import with_findings
-from ticketveil.session import materialize
+from ticketveil.session import local_table, materialize
 
 THRESHOLD_STEP = 5
 
 
-def token_profiles(labelled: DataFrame, findings: DataFrame) -> DataFrame:
+def token_profiles(samples: DataFrame, findings: DataFrame) -> DataFrame:
     """Counts of the tokens that are labelled or flagged, by the ``detectors`` flagging them and their best ``score_pct``.
 
     ``tokens`` counts them all, ``gold_tokens`` the labelled ones. The size of this summary depends
@@ -31,7 +30,7 @@ def token_profiles(labelled: DataFrame, findings: DataFrame) -> DataFrame:
         lambda span: mark(F.sequence(span.first_token, span.last_token), F.lit(None), F.lit(None)),
     )
     return (
-        with_findings(labelled, findings.select("doc_id", "start_pos", "end_pos", "score", "recognizer"))
+        with_findings(samples, findings.select("doc_id", "start_pos", "end_pos", "score", "recognizer"))
         .select("sample_id", F.inline(F.concat(flags, labels)))
         .select("sample_id", "detector", "score", F.explode("places").alias("token_index"))
         .groupBy("sample_id", "token_index")
@@ -61,14 +60,14 @@ def _per_detector(profiles: DataFrame) -> DataFrame:
     )
 
 
-def contribution(labelled: DataFrame, findings: DataFrame, detector_names: Sequence[str]) -> DataFrame:
+def contribution(samples: DataFrame, findings: DataFrame, detector_names: Sequence[str]) -> DataFrame:
     """Per detector, its findings, the tokens it flags and hits, those that only it hits, and its precision."""
     findings = materialize(findings.drop("matched"))
     counts = findings.groupBy(F.col("recognizer").alias("detector")).agg(F.count("*").alias("findings"))
     return (
-        labelled.sparkSession.createDataFrame(pa.table({"detector": pa.array(detector_names, pa.string())}))
+        local_table(samples.sparkSession, [(name,) for name in detector_names], "detector string")
         .join(counts, "detector", "left")
-        .join(_per_detector(token_profiles(labelled, findings)), "detector", "left")
+        .join(_per_detector(token_profiles(samples, findings)), "detector", "left")
         .fillna(0)
         .withColumn("pii_precision", ratio("hit_tokens", "flagged_tokens"))
     )
@@ -113,4 +112,4 @@ def greedy_selection(profiles: DataFrame) -> DataFrame:
         flagged, hits, best = flagged + gain.flagged_tokens, hits + gain.hit_tokens, f2
         steps.append((len(chosen), gain.detector, flagged, hits, float(f2)))
     schema = "round_no int, detector string, flagged_tokens bigint, hit_tokens bigint, pii_f2 double"
-    return profiles.sparkSession.createDataFrame(steps, schema)
+    return local_table(profiles.sparkSession, steps, schema)

@@ -15,13 +15,13 @@ def _samples_and_analyzer(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return tables.samples(), Analyzer(tables.all_dictionaries())
 
 
-def _labels_and_findings(samples: DataFrame, analyzer: Analyzer) -> tuple[DataFrame, DataFrame]:
+def _samples_and_findings(samples: DataFrame, analyzer: Analyzer) -> tuple[DataFrame, DataFrame]:
     kept = gold.evaluable(samples)
-    return gold.with_gold(kept), analyzer.detect(evaluation.as_docs(kept)).where(F.col("score") > 0)
+    return kept, analyzer.detect(evaluation.as_docs(kept)).where(F.col("score") > 0)
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return tuning.token_profiles(*_labels_and_findings(*_samples_and_analyzer(spark, folder)))
+    return tuning.token_profiles(*_samples_and_findings(*_samples_and_analyzer(spark, folder)))
 
 
 def evaluation_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def span_level_scores(spark: SparkSession, folder: str) -> DataFrame:
 def detector_contribution(spark: SparkSession, folder: str) -> DataFrame:
     """How precise each detector is, and what only it catches."""
     samples, analyzer = _samples_and_analyzer(spark, folder)
-    return tuning.contribution(*_labels_and_findings(samples, analyzer), analyzer.detector_names)
+    return tuning.contribution(*_samples_and_findings(samples, analyzer), analyzer.detector_names)
 
 
 def score_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def build_session(app_name: str = "ticketveil") -> SparkSession:
@@ -36,6 +40,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as part of the plan itself, so that reading them starts no task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or the number of cores if that is more."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -49,3 +59,9 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """
     partitions = max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
     return scan.repartition(partitions, *keys)
+
+
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """:func:`spread` for a key that may be skewed: only input too small to occupy all cores is partitioned."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

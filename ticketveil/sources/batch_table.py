@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketveil.session import local_table
 from ticketveil.sources.storage import Storage
 
 _BATCH, _SNAPSHOT = "batch=", "snapshot="
@@ -49,7 +50,7 @@ class BatchTable:
         """The stored rows from the last snapshot on, in which a key may occur more than once."""
         parts = self._current_parts()
         if not parts:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return local_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*parts)
 
     def read(self) -> DataFrame:

@@ -1,18 +1,18 @@
 """The folder in which trained taggers are published under a name and a version."""
 
+import io
 import json
 import re
 
+import numpy as np
 from pyspark.sql import SparkSession
 
-from ticketveil.operators.tagger import LinearTagger, Tagger, Training
+from ticketveil.operators.tagger import Tagger, Training
 from ticketveil.sources.storage import Storage
 
-_KINDS = {kind.kind: kind for kind in (LinearTagger,)}
-
 
 class ModelStore:
-    """Layout: ``<name>/<version>/{model.json,weights}``. A published version never changes."""
+    """Layout: ``<name>/<version>/{model.json,weights.npz}``. A published version never changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -30,20 +30,21 @@ class ModelStore:
 
     def publish(self, name: str, version: str, training: Training) -> None:
         """Store a tagger with its candidates' scores. Raises ``FileExistsError`` for a version that exists."""
-        tagger = training.tagger
-        description = {"kind": tagger.kind, "tags": list(tagger.tags), "dev_scores": training.dev_scores}
+        weights = io.BytesIO()
+        np.savez(weights, **training.tagger.weights)
+        description = {"tags": list(training.tagger.tags), "dev_scores": training.dev_scores}
         with self._storage.publishing(self._path(name, version)) as draft:
-            tagger.save_weights(self._spark, f"{draft}/weights")
+            self._storage.write_bytes(f"{draft}/weights.npz", weights.getvalue())
             self._storage.write_text(f"{draft}/model.json", json.dumps(description, indent=2))
 
     def describe(self, name: str, version: str) -> dict:
-        """A version's ``kind``, ``tags`` and ``dev_scores``."""
+        """A version's ``tags`` and ``dev_scores``."""
         if not self.has(name, version):
             raise FileNotFoundError(f"no model {name} {version} in {self._folder}")
         return json.loads(self._storage.read_text(f"{self._path(name, version)}/model.json"))
 
     def load(self, name: str, version: str) -> Tagger:
         """The tagger published under this name and version."""
-        description = self.describe(name, version)
-        weights = f"{self._path(name, version)}/weights"
-        return _KINDS[description["kind"]].load_weights(self._spark, weights, description["tags"])
+        tags = self.describe(name, version)["tags"]
+        weights = self._storage.read_bytes(f"{self._path(name, version)}/weights.npz")
+        return Tagger(tags, dict(np.load(io.BytesIO(weights))))

@@ -40,17 +40,25 @@ class Storage:
         files, path = self._open(folder)
         files.mkdirs(path)
 
-    def read_text(self, location: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, location: str) -> bytes:
+        """The content of a small file."""
         files, path = self._open(location)
         with closing(files.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, location: str, text: str) -> None:
-        """Create a small UTF-8 file; it must not exist yet."""
+    def write_bytes(self, location: str, content: bytes) -> None:
+        """Create a small file; it must not exist yet."""
         files, path = self._open(location)
         with closing(files.create(path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
+
+    def read_text(self, location: str) -> str:
+        """:meth:`read_bytes` for UTF-8 text."""
+        return self.read_bytes(location).decode()
+
+    def write_text(self, location: str, text: str) -> None:
+        """:meth:`write_bytes` for UTF-8 text."""
+        self.write_bytes(location, text.encode())
 
     @contextmanager
     def publishing(self, destination: str) -> Iterator[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketveil.operators.deliveries import distinct_tickets
 from ticketveil.operators.dictionaries import Dictionaries
-from ticketveil.session import spread
+from ticketveil.session import spread, spread_if_small
 
 SCHEMAS = {
     "tickets": (
@@ -45,11 +45,11 @@ class Tables:
 
     def tickets(self, *columns: str) -> DataFrame:
         """One row per ticket: ``doc_id``, ``text`` and the further columns asked for."""
-        return distinct_tickets(self.read("tickets").select("doc_id", "text", *columns))
+        return distinct_tickets(spread_if_small(self.read("tickets").select("doc_id", "text", *columns), "doc_id"))
 
     def samples(self) -> DataFrame:
         """The annotated tickets, partitioned for work on their texts."""
-        return spread(self.read("annotated_tickets").dropna(subset="sample_id"), "sample_id")
+        return spread(self.read("annotated_tickets").where("sample_id IS NOT NULL"), "sample_id")
 
     def dictionaries(self, *names: str) -> Dictionaries:
         """The word lists with the named tables of accounts, companies and projects."""
