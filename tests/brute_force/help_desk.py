@@ -1,5 +1,6 @@
 """A folder of tables loaded into memory, and the rows that each query should give for it."""
 
+import html
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -160,6 +161,14 @@ class Tickets(Tables):
     def anonymize_tickets(self):
         return [(t.doc_id, len(found), len(covered(found)), spans.replace(t.text, found)) for t, found in self.hidden]
 
+    def highlight_findings(self):
+        for ticket, found in self.hidden:
+            characters = [html.escape(char, quote=False).replace("\n", "<br>") for char in ticket.text or ""]
+            for start, end, entity_type, _ in found:
+                characters[start] = "<mark>" + characters[start]
+                characters[end - 1] += f" <small>{entity_type}</small></mark>"
+            yield ticket.doc_id, ticket.text and "".join(characters)
+
     def anonymize_ticket_files(self):
         return [
             (t.path, t.doc_id, None, "missing", 0, None)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.brute_force.help_desk import HelpDesk
 from tests.odd_rows import odd_rows
 from ticketveil import Analyzer
+from ticketveil.session import SETTINGS
 from ticketveil.sources.tables import Tables
 
 
@@ -20,7 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -59,6 +59,7 @@ WITH_BRUTE_FORCE = [
     reports.pii_profile_by_queue,
     reports.pii_exposure_by_requester,
     reports.residual_leak_scan,
+    reports.highlight_findings,
     reports.url_host_report,
     reports.dictionary_gap_report,
     reports.frequent_pii_values,

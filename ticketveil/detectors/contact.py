@@ -26,6 +26,7 @@ PHONE = Pattern(
     r"|\+[2-9](?:[ -]?[0-9]){7,14})(?!\w)",
     hint=r"[0-9]{3}[) .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}|\+[2-9]",
 )
+PHONE_SCORE = 0.4
 
 # What gives away a word as a clock time.
 CLOCK_TIME = Pattern("[0-9]:[0-9]", hint="[0-9]:[0-9]", within_word=True)
@@ -60,4 +61,4 @@ def detect_phones(dictionaries: Dictionaries) -> list[Rule]:
     """Phone numbers, except the centre's public ones, parts of clock times and Unix times."""
     number = F.col("matched")
     genuine = ~is_public_phone(number, dictionaries) & ~is_epoch_time(number)
-    return [Rule(Matches(PHONE, unless_word_has=CLOCK_TIME), F.when(genuine, 0.4))]
+    return [Rule(Matches(PHONE, unless_word_has=CLOCK_TIME), F.when(genuine, PHONE_SCORE))]

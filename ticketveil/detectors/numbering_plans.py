@@ -1,0 +1,116 @@
+"""Phone numbers of many countries, checked against each country's numbering plan.
+
+The plans give the lengths and leading digits of fixed-line, mobile and service numbers. They are
+coarser than a carrier's database: a valid number is possible, not necessarily assigned.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketveil.detectors.contact import CLOCK_TIME, PHONE_SCORE
+from ticketveil.functions.arrays import let
+from ticketveil.functions.offsets import Pattern
+from ticketveil.functions.text import leading_words
+from ticketveil.operators.allow_lists import is_public_phone
+from ticketveil.operators.concordance import concordance
+from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.searches import Matches
+
+
+class Plan(NamedTuple):
+    """A country's calling code, the prefix for calls within it, and the form of the number after either."""
+
+    calling_code: str
+    trunk_prefix: str
+    number: str
+
+
+PLANS = {
+    "AR": Plan("54", "0", "9?[1-3][0-9]{9}"),
+    "AT": Plan("43", "0", "[1-7][0-9]{6,12}"),
+    "AU": Plan("61", "0", "[2-478][0-9]{8}"),
+    "BE": Plan("32", "0", "4[0-9]{8}|[1-9][0-9]{7}"),
+    "BR": Plan("55", "0", "[1-9]{2}(?:9[0-9]|[2-5])[0-9]{7}"),
+    "CH": Plan("41", "0", "[2-9][0-9]{8}"),
+    "CN": Plan("86", "0", "1[3-9][0-9]{9}|10[0-9]{8}|[2-9][0-9]{9,10}"),
+    "DE": Plan("49", "0", "1[5-7][0-9]{8,9}|[2-9][0-9]{6,10}"),
+    "DK": Plan("45", "", "[2-9][0-9]{7}"),
+    "ES": Plan("34", "", "[6-9][0-9]{8}"),
+    "FR": Plan("33", "0", "[1-9][0-9]{8}"),
+    "GB": Plan("44", "0", "[1-35789][0-9]{9}|[18][0-9]{8}"),
+    "IE": Plan("353", "0", "[124-9][0-9]{6,8}"),
+    "IL": Plan("972", "0", "[57][0-9]{8}|[2-489][0-9]{7}"),
+    "IN": Plan("91", "0", "[1-9][0-9]{9}"),
+    "IT": Plan("39", "", "0[0-9]{5,10}|3[0-9]{8,9}"),
+    "JP": Plan("81", "0", "[5-9]0[0-9]{8}|[1-9][0-9]{8}"),
+    "KR": Plan("82", "0", "10[0-9]{8}|2[0-9]{7,8}|[3-6][0-9]{8,9}"),
+    "MX": Plan("52", "", "[2-9][0-9]{9}"),
+    "NL": Plan("31", "0", "[1-9][0-9]{8}"),
+    "NO": Plan("47", "", "[2-9][0-9]{7}"),
+    "NZ": Plan("64", "0", "2[0-9]{7,9}|[34679][0-9]{7}"),
+    "PL": Plan("48", "", "[1-9][0-9]{8}"),
+    "RU": Plan("7", "8", "[3489][0-9]{9}"),
+    "SE": Plan("46", "0", "[1-9][0-9]{6,8}"),
+    "SG": Plan("65", "", "[3689][0-9]{7}"),
+    "TR": Plan("90", "0", "[2-58][0-9]{9}"),
+    # Stands for the whole North American plan, Canada included.
+    "US": Plan("1", "1?", "[2-9](?!11)[0-8][0-9][2-9](?!11)[0-9]{6}"),
+    "ZA": Plan("27", "0", "[1-8][0-9]{8}"),
+}
+
+# Where a number without a calling code may be from; the first country whose plan it fits is reported.
+HOME_REGIONS = ("US", "GB", "FR", "IL", "IN", "BR", "DE")
+
+# A number with a calling code, one with a leading trunk zero, or one in North American groups.
+WRITTEN_NUMBER = Pattern(
+    r"(?=[0-9+(])(?<![\w+./-])(?:(?:\+|00 ?|011 ?)[1-9](?:\)?[ .-]?\(?[0-9]){7,20}"
+    r"|\(?0[1-9](?:\)?[ ./-]?[0-9]){7,15}"
+    r"|(?:[18][ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4})(?!\w)",
+    hint="[0-9](?:[() ./-]{0,3}[0-9]){7}",
+)
+
+
+def _reading(dialled: Column, region: str, prefix: str) -> Column:
+    plan = PLANS[region]
+    number = F.regexp_extract(dialled, f"^{prefix}({plan.number})$", 1)
+    e164 = F.concat(F.lit(f"+{plan.calling_code}"), number)
+    return F.when(number != "", F.struct(F.lit(region).alias("region"), e164.alias("e164")))
+
+
+def parse_phone(written: Column, home_regions: Sequence[str] = HOME_REGIONS) -> Column:
+    """``(region, e164)`` of a written number; null if it fits no plan."""
+
+    def readings(dialled: Column) -> Column:
+        abroad = [_reading(dialled, region, rf"(?:\+|00|011){plan.calling_code}") for region, plan in PLANS.items()]
+        return F.coalesce(*[_reading(dialled, region, PLANS[region].trunk_prefix) for region in home_regions], *abroad)
+
+    return let(F.regexp_replace(written, r"\(0\)|[^0-9+]", ""), readings)
+
+
+def valid_phones(docs: DataFrame, dictionaries: Dictionaries, home_regions: Sequence[str] = HOME_REGIONS) -> DataFrame:
+    """PHONE_NUMBER findings that fit a plan and are not the centre's own, with their ``region`` and ``e164`` form.
+
+    Other figures may follow a number after a space, so its longest valid run of groups counts.
+    """
+    matched = F.col("matched")
+    return (
+        concordance(docs, [Matches(WRITTEN_NUMBER, unless_word_has=CLOCK_TIME)])
+        .select("doc_id", "start_pos", F.explode(leading_words(matched)).alias("matched"))
+        .withColumn("phone", parse_phone(matched, home_regions))
+        .where(F.col("phone").isNotNull())
+        .groupBy("doc_id", "start_pos")
+        .agg(F.max(matched).alias("matched"), F.max_by("phone", matched).alias("phone"))
+        .where(~is_public_phone(matched, dictionaries))
+        .select(
+            "doc_id",
+            "start_pos",
+            (F.col("start_pos") + F.length(matched)).alias("end_pos"),
+            F.lit("PHONE_NUMBER").alias("entity_type"),
+            F.lit(PHONE_SCORE).alias("score"),
+            matched,
+            "phone.*",
+        )
+    )

@@ -14,7 +14,8 @@ from ticketveil.operators.searches import Matches
 ADDRESS_SCORE = 0.7
 
 # Neighbouring parts of these patterns can all take spaces, so a search tries every way to share
-# them out and stalls on a column-aligned log. The equivalents allow only one way.
+# them out and stalls on a column-aligned log. The equivalents try only the ways that can differ: a
+# part begins after all the white space, or at the first space in it.
 
 # A room and a mail stop: "12 North Hall, Mail Stop 4B".
 CAMPUS = Pattern(
@@ -22,7 +23,7 @@ CAMPUS = Pattern(
     hint="(?i)Mail[^!-~]+Stop",
     dead_end=r"[0-9](?<!\w.)[0-9]{0,4}+\s++[\w .'-]+(?=[ .'-]\w)",
     equivalent=(
-        r"[0-9](?<!\w.)[0-9]{0,4}+\s+(?!  )[\w .'-]+?"
+        r"[0-9](?<!\w.)[0-9]{0,4}+(?:\s++|\s[^\S ]*+)[\w .'-]+?"
         r"(?! )\s*+,?\s*+(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b"
     ),
 )
@@ -34,7 +35,8 @@ STREET = Pattern(
     hint="[A-Za-z]{2}[^!-~]+[0-9]{5}(?:[^0-9]|$)",
     dead_end=r"[0-9](?<!\w.)[0-9]{0,5}+\s++[A-Za-z0-9 .'-]+(?=[ .'-][A-Za-z0-9])",
     equivalent=(
-        r"[0-9](?<!\w.)[0-9]{0,5}+\s+(?!   )[A-Za-z0-9 .'-]+?(?:[A-Za-z .'-]|(?:,|[^\S ])\s*(?!  )[A-Za-z .'-]+?)"
+        r"[0-9](?<!\w.)[0-9]{0,5}+(?:\s++|\s+(?= ,)|\s[^\S ]*+)[A-Za-z0-9 .'-]+?"
+        r"(?:[A-Za-z .'-]|(?:,|[^\S ])(?:\s*+|[^\S ]*+)[A-Za-z .'-]+?)"
         r"(?! )\s*+,?\s*+[A-Za-z]{2}\s++[0-9]{5}(?:-[0-9]{4})?(?:\s+(?ai:USA)|\s+(?ai:United)\s+(?ai:States))?\b"
     ),
 )

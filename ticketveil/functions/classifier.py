@@ -14,7 +14,7 @@ MAXOUT_PIECES = 2
 DROPOUT = 0.1
 
 # Adam with decoupled weight decay and gradient clipping.
-LEARNING_RATE, BETA1, BETA2, EPSILON = 0.001, 0.9, 0.999, 1e-8
+LEARNING_RATE, BETA1, BETA2, EPSILON = 0.01, 0.9, 0.999, 1e-8
 WEIGHT_DECAY, MAX_GRADIENT_NORM = 0.01, 1.0
 
 

@@ -1,6 +1,7 @@
 """String expressions. Offsets count Unicode code points from 0, and ends are exclusive."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def contains_any(text: Column, parts: Sequence[str]) -> Column:
     return F.exists(F.lit(list(parts)), lambda part: F.contains(text, part)) if parts else F.lit(False)
 
 
+def leading_words(phrase: Column) -> Column:
+    """The phrase's first word, its first two words, and so on up to all of them."""
+    return F.transform(F.split(phrase, " "), lambda _, k: F.call_function("substring_index", phrase, F.lit(" "), k + 1))
+
+
 def renamed(label: Column, mapping: Mapping[str, str]) -> Column:
     """The label's name under ``mapping``; labels that it does not list stay as they are."""
     return F.coalesce(*[F.when(label == old, new) for old, new in mapping.items()], label)
@@ -41,18 +47,21 @@ def with_slicer(text: Column, body: Callable[[Slicer], Column]) -> Column:
     """Evaluate ``body(cut)``, where ``cut(start, end)`` gives that range of the text.
 
     ``substring`` walks UTF-8 from the start on every call, which is quadratic for a long text with
-    many ranges. In a fixed-width copy a range costs only its own length.
+    many ranges. With a fixed number of bytes per character, one for ASCII text and otherwise four,
+    a range costs only its own length.
     """
 
-    def sliced(wide: Column) -> Column:
-        def cut(start: Column, end: Column) -> Column:
-            units = F.substring(wide, start * 4 + 1, (end - start) * 4)
-            # The decoder swallows one leading mark; without this one it could be the text's own.
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), units), "UTF-32")
+    def cut(is_ascii: Column, data: Column, start: Column, end: Column) -> Column:
+        # The decoder swallows one leading mark; without this one it could be the text's own.
+        marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(data, start * 4 + 1, (end - start) * 4))
+        narrow = F.substring(data, start + 1, end - start).cast("string")
+        return F.when(is_ascii, narrow).otherwise(F.decode(marked, "UTF-32"))
 
-        return body(cut)
+    def sliced(is_ascii: Column) -> Column:
+        encoded = F.when(is_ascii, text.cast("binary")).otherwise(F.encode(text, "UTF-32"))
+        return let(encoded, lambda data: body(partial(cut, is_ascii, data)))
 
-    return let(F.encode(text, "UTF-32"), sliced)
+    return let(F.octet_length(text) == F.length(text), sliced)
 
 
 def html_fragment(text: Column) -> Column:

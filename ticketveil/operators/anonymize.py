@@ -1,11 +1,13 @@
 """Replaces spans of a text by placeholders such as ``<PERSON>``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketveil.functions.arrays import total
-from ticketveil.functions.text import Slicer, anonymized_path, with_slicer
-from ticketveil.operators.spans import settle
+from ticketveil.functions.text import Slicer, anonymized_path, html_fragment, with_slicer
+from ticketveil.operators.settling import settle
 
 
 def covered_chars(spans: Column) -> Column:
@@ -13,17 +15,37 @@ def covered_chars(spans: Column) -> Column:
     return total(spans, lambda span: span.end_pos - span.start_pos)
 
 
-def with_placeholders(text: Column, spans: Column) -> Column:
-    """The text with each of the sorted, disjoint ``spans`` replaced by its type in angle brackets."""
+def _rewritten(
+    text: Column, spans: Column, stand_in: Callable[[Column, Slicer], Column], plain: Callable[[Column], Column]
+) -> Column:
+    """``stand_in(span, cut)`` for each of the sorted, disjoint ``spans``, and ``plain`` of the text around them."""
 
-    def rewritten(cut: Slicer) -> Column:
-        def placeholder_and_rest(span: Column, k: Column) -> Column:
+    def rewrite(cut: Slicer) -> Column:
+        def span_and_rest(span: Column, k: Column) -> Column:
             until = F.coalesce(F.get(spans, k + 1).start_pos, F.length(text))
-            return F.concat(F.lit("<"), span.entity_type, F.lit(">"), cut(span.end_pos, until))
+            return F.concat(stand_in(span, cut), plain(cut(span.end_pos, until)))
+
+        return F.concat_ws("", plain(F.left(text, F.get(spans, 0).start_pos)), F.transform(spans, span_and_rest))
+
+    return F.when(F.array_size(spans) > 0, with_slicer(text, rewrite)).otherwise(plain(text))
+
+
+def with_placeholders(text: Column, spans: Column) -> Column:
+    """The text with each of its settled spans replaced by its type in angle brackets."""
+    return _rewritten(text, spans, lambda span, _: F.concat(F.lit("<"), span.entity_type, F.lit(">")), lambda rest: rest)
+
+
+def with_highlights(text: Column, spans: Column) -> Column:
+    """The text as HTML in which each of its settled spans is marked and followed by its type."""
+
+    def escaped(part: Column) -> Column:
+        return html_fragment(F.replace(part, F.lit("&"), F.lit("&amp;")))
 
-        return F.concat_ws("", cut(F.lit(0), F.get(spans, 0).start_pos), F.transform(spans, placeholder_and_rest))
+    def marked(span: Column, cut: Slicer) -> Column:
+        parts = cut(span.start_pos, span.end_pos), span.entity_type
+        return F.format_string("<mark>%s <small>%s</small></mark>", *map(escaped, parts))
 
-    return F.when(F.array_size(spans) > 0, with_slicer(text, rewritten)).otherwise(text)
+    return _rewritten(text, spans, marked, escaped)
 
 
 def out_path() -> Column:

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketveil.functions.text import leading_words
 from ticketveil.operators.dictionaries import Dictionaries
 from ticketveil.session import materialize
 
@@ -92,10 +93,9 @@ class Lexicon:
     def _bitmap(self, list_names: Collection[str], terms: int) -> np.ndarray:
         bitmap = np.zeros(min(MAX_SIEVE_WORDS, terms * _SIEVE_WORDS_PER_TERM + 1), np.int64)
         if terms:
-            beginnings = F.expr("transform(split(key, ' '), (word, k) -> substring_index(key, ' ', k + 1))")
             words = (
                 self._keys.where(F.col("list").isin(*list_names))
-                .select(F.explode(beginnings).alias("beginning"))
+                .select(F.explode(leading_words(F.col("key"))).alias("beginning"))
                 .select((F.crc32(F.col("beginning").cast("binary")) % (len(bitmap) * 64)).cast("int").alias("slot"))
                 .groupBy(F.shiftright("slot", 6).alias("word"))
                 .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits"))

@@ -15,8 +15,8 @@ from ticketveil.operators.tagger import Tagger, Training, entity_f1, tag_number,
 from ticketveil.session import materialize
 
 # The L2 strengths of the candidate models, and the optimizer's budget for each.
-REGULARIZATIONS = (1e-5, 1e-4)
-MAX_ITERATIONS = 20
+REGULARIZATIONS = (1e-6, 1e-5)
+MAX_ITERATIONS = 15
 
 
 def train_linear(training: DataFrame, dev: DataFrame, regularizations: Sequence[float] = REGULARIZATIONS) -> Training:

@@ -1,5 +1,8 @@
-"""Checks on spans that outside models deliver, which may name any ticket, range or score."""
+"""Spans of outside models: running such a model, and checking what it delivers."""
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,22 @@ from ticketveil.operators.spans import SPAN_COLUMNS, highest_scores
 
 ACCEPTED = "ok"
 
+# For each text of a batch, its (start_pos, end_pos, entity_type, score) spans.
+Model = Callable[[list[str]], Iterable[list[tuple[int, int, str, float]]]]
+
+
+def run_model(docs: DataFrame, load: Callable[[], Model], name: str) -> DataFrame:
+    """The spans that any pretrained model finds in ``docs``. Each task calls ``load`` once."""
+    span = pa.struct({"start_pos": pa.int32(), "end_pos": pa.int32(), "entity_type": pa.string(), "score": pa.float64()})
+
+    @F.arrow_udf("array<struct<start_pos: int, end_pos: int, entity_type: string, score: double>>")
+    def recognize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = load()
+        for texts in batches:
+            yield pa.array(list(model(texts.to_pylist())), pa.list_(span))
+
+    return docs.dropna(subset="text").select("doc_id", F.inline(recognize("text")), F.lit(name).alias("model"))
+
 
 def _lengths(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.length("text").alias("text_length")).hint("merge")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketveil.functions.network import MAXOUT_PIECES, Weights, descend
+from ticketveil.functions.classifier import MAXOUT_PIECES, Weights, descend
 from ticketveil.operators.features import SLOTS, feature_hash, feature_table, slot_matrix, slot_of, with_slots
 from ticketveil.operators.tagger import Tagger, Training, entity_f1, tag_number, tag_set, tagged_tokens
 from ticketveil.operators.text import with_tokens

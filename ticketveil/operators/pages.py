@@ -2,7 +2,7 @@
 
 Joining on ``doc_id`` alone would hand every span a copy of the whole text and send all spans of a
 long ticket to one task. Texts are therefore cut into overlapping pages, and a span joins the page
-it starts in. Only a span that is longer than a page joins the whole text.
+it starts in. Long texts are cut in several sizes, of which a span takes the smallest that it fits.
 """
 
 from collections.abc import Callable
@@ -14,27 +14,35 @@ from ticketveil.functions.arrays import between, count_leading, let
 from ticketveil.functions.text import with_slicer
 from ticketveil.functions.tokens import token_range, tokenize
 
-PAGE_SIZE = 1024
-_WHOLE_TEXT = -1
+PAGE_SIZES = (1 << 11, 1 << 15, 1 << 19, 1 << 23, 1 << 32)
+_PAGE_KEY = ["doc_id", "page_size", "page_start"]
 
 
-def _page_of(start: Column, end: Column) -> Column:
-    return F.when(end.cast("bigint") - start > PAGE_SIZE, _WHOLE_TEXT).otherwise(F.floor(start / PAGE_SIZE).cast("int"))
+def _sizes() -> Column:
+    return F.lit(list(PAGE_SIZES)).cast("array<bigint>")
 
 
-def _pages(length: Column, content: Callable[[Column, Column], Column]) -> Column:
-    """The ``(page, page_start, page_end, content)`` list of a text; a page reaches to the end of the next."""
+def _with_page(spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    size = F.coalesce(*[F.when(end.cast("bigint") - start <= size, size) for size in PAGE_SIZES])
+    return spans.withColumn("page_size", size).withColumn("page_start", start - start % F.col("page_size"))
 
-    def describe(page: Column, size: Column) -> Column:
-        start = F.greatest(page * PAGE_SIZE, F.lit(0))
-        end = F.when(page == _WHOLE_TEXT, size).otherwise(F.least(start + 2 * PAGE_SIZE, size))
-        return F.struct(
-            page.alias("page"), start.alias("page_start"), end.alias("page_end"), content(start, end).alias("content")
-        )
 
-    def pages(size: Column) -> Column:
-        numbers = F.sequence(F.when(size > PAGE_SIZE, _WHOLE_TEXT).otherwise(0), (size / PAGE_SIZE).cast("int"))
-        return F.transform(numbers, lambda page: describe(page, size))
+def _pages(length: Column, content: Callable[[Column, Column], Column]) -> Column:
+    """The ``(page_size, page_start, page_end, content)`` list of a text; a page reaches to the end of the next."""
+
+    def page(size: Column, start: Column, text_end: Column) -> Column:
+        end = F.least(start + 2 * size, text_end)
+        held = content(start.cast("int"), end.cast("int"))
+        return F.struct(size.alias("page_size"), start.alias("page_start"), end.alias("page_end"), held.alias("content"))
+
+    def pages(text_end: Column) -> Column:
+        needed = F.filter(_sizes(), lambda _, k: F.coalesce(F.get(_sizes(), k - 1), F.lit(0)) < text_end)
+        return F.flatten(
+            F.transform(
+                needed,
+                lambda size: F.transform(F.sequence(F.lit(0), text_end - 1, size), lambda start: page(size, start, text_end)),
+            )
+        )
 
     return let(length, pages)
 
@@ -47,8 +55,8 @@ def with_matched(spans: DataFrame, docs: DataFrame, start: str = "start_pos", en
     """Add ``matched``, each span's text; null unless the span is a non-empty range of a known text."""
     text, low, high = F.col("text"), F.col(start), F.col(end)
     pages = docs.select("doc_id", F.inline(with_slicer(text, lambda cut: _pages(F.length(text), cut))))
-    matched = F.when(_in_page(low, high), F.substring("content", low - F.col("page_start") + 1, high - low))
-    paged = spans.withColumn("page", _page_of(low, high)).join(pages.hint("merge"), ["doc_id", "page"], "left")
+    matched = F.when(_in_page(low, high), F.substring("content", (low - F.col("page_start")).cast("int") + 1, high - low))
+    paged = _with_page(spans, low, high).join(pages.hint("merge"), _PAGE_KEY, "left")
     return paged.select(*spans.columns, matched.alias("matched"))
 
 
@@ -66,12 +74,12 @@ def snap_to_tokens(spans: DataFrame, docs: DataFrame) -> DataFrame:
     pages = (
         docs.select("doc_id", F.length("text").alias("length"), tokenize(F.col("text")).alias("tokens"))
         .select("doc_id", F.inline(_pages(F.col("length"), lambda low, high: let(token_range(tokens, low, high), describe))))
-        .select("doc_id", "page", "page_start", "page_end", "content.*")
+        .select(*_PAGE_KEY, "page_end", "content.*")
     )
     first, last = F.col("first"), F.col("last")
     return (
-        spans.withColumn("page", _page_of(start, end))
-        .join(pages.hint("merge"), ["doc_id", "page"])
+        _with_page(spans, start, end)
+        .join(pages.hint("merge"), _PAGE_KEY)
         .where(_in_page(start, end))
         .withColumn("first", count_leading(F.col("ends"), lambda token_end: token_end <= start))
         .withColumn("last", count_leading(F.col("starts"), lambda token_start: token_start < end) - 1)

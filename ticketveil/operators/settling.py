@@ -1,0 +1,77 @@
+"""Operators that bring spans together with their text, to join them across spaces and make them disjoint.
+
+Spans must lie within their text and be free of mass repeats, as those of an analyzer or of
+:func:`ticketveil.operators.model_spans.within_text` are. They are shuffled once, to their text, and
+gathered only after merging, when their number is bounded by the length of that text.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketveil.functions.arrays import between, runs
+from ticketveil.functions.text import Slicer, with_slicer
+from ticketveil.operators.spans import SPAN_COLUMNS, earlier, merge_chains, outermost_first
+
+
+def _gather(merged: DataFrame, *order: str) -> DataFrame:
+    """Each document's ``spans`` in the given order. Being merged, they are at most one per character and type."""
+    gathered = F.sort_array(F.collect_list(F.struct(*order, "score")))
+    return merged.groupBy("doc_id").agg(gathered.alias("spans")).hint("merge")
+
+
+def _bridged(spans: Column, cut: Slicer, clip: bool) -> Column:
+    """Join neighbours of one type that only spaces separate; with ``clip``, end each span where the next starts."""
+
+    def joins(left: Column, right: Column) -> Column:
+        return (
+            (left.entity_type == right.entity_type)
+            & (left.end_pos < right.start_pos)
+            & (F.ltrim(cut(left.end_pos, right.start_pos)) == "")
+        )
+
+    def joined(first: Column, last: Column) -> Column:
+        head, end = F.get(spans, first), F.get(spans, last).end_pos
+        return F.struct(
+            head.start_pos.alias("start_pos"),
+            (F.least(end, F.get(spans, last + 1).start_pos) if clip else end).alias("end_pos"),
+            head.entity_type.alias("entity_type"),
+            F.array_max(between(spans, first, last).score).alias("score"),
+            (last - first + 1).cast("bigint").alias("pieces"),
+        )
+
+    return runs(spans, joins, joined)
+
+
+def bridge(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """Merge the spans of each type, then join those that only spaces separate; adds ``pieces`` and ``matched``."""
+
+    def described(cut: Slicer) -> Column:
+        joined = _bridged(F.col("spans"), cut, clip=False)
+        return F.transform(joined, lambda span: span.withField("matched", cut(span.start_pos, span.end_pos)))
+
+    by_type = _gather(merge_chains(spans.repartition("doc_id")), "entity_type", "start_pos", "end_pos")
+    return docs.join(by_type, "doc_id").select("doc_id", F.inline(with_slicer(F.col("text"), described)))
+
+
+def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``spans`` to each document: sorted, disjoint spans that cover all that the given ones cover.
+
+    Overlapping spans of a type merge, spans within another are dropped, neighbours of a type join
+    across spaces, and a span that still overlaps the next ends where that one starts.
+    """
+    ordered = Window.partitionBy("doc_id").orderBy(*outermost_first("entity_type"))
+    outermost = (
+        merge_chains(spans.repartition("doc_id"))
+        .withColumn("reach", F.max("end_pos").over(earlier(ordered)))
+        .where(F.coalesce(F.col("reach") < F.col("end_pos"), F.lit(True)))
+    )
+    gathered = F.col("spans")
+    settled = with_slicer(F.col("text"), lambda cut: _bridged(gathered, cut, clip=True))
+    return docs.join(_gather(outermost, "start_pos", "end_pos", "entity_type"), "doc_id", "left").withColumn(
+        "spans", F.when(gathered.isNotNull(), settled).otherwise(F.array())
+    )
+
+
+def resolve(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The spans of :func:`settle`, one per row."""
+    return settle(docs, spans).select("doc_id", F.inline_outer("spans")).dropna(subset="start_pos").select(*SPAN_COLUMNS)

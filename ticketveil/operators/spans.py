@@ -1,8 +1,8 @@
-"""Operators that settle overlaps among scored spans.
+"""Operators on tables of scored, overlapping spans. They need no text.
 
-None of them pairs spans with each other; each makes sorted passes over the spans of one text. Spans
-from outside first go through :func:`highest_scores`, an aggregation that thins out a much repeated
-document before its rows meet in one task.
+None of them pairs spans with each other, and none sends all spans of a document to one task. Repeats
+are aggregated away before the shuffle. Positions are then cut into bands, and each span visits the
+bands it reaches, so that a sorted pass over one band sees all spans that touch it.
 """
 
 from bisect import bisect_right
@@ -12,13 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketveil.functions.arrays import between, runs
-from ticketveil.functions.text import Slicer, with_slicer
-
 SPAN_COLUMNS = ("doc_id", "start_pos", "end_pos", "entity_type", "score")
 
+# Bands widen along the text, so that there are under 800 of them and no absurd end has many to visit.
+FIRST_BAND = 256
+BAND_GROWTH = 1 / 64
+
 
-def _earlier(window: WindowSpec) -> WindowSpec:
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -26,11 +28,29 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _outermost_first(*tie_break: str) -> list[Column | str]:
+def outermost_first(*tie_break: str) -> list[Column | str]:
     """An order in which every span comes after those that contain it."""
     return ["start_pos", F.desc("end_pos"), F.desc("score"), *tie_break]
 
 
+def _band_of(position: Column) -> Column:
+    return (F.log1p(position * (BAND_GROWTH / FIRST_BAND)) / BAND_GROWTH).cast("int")
+
+
+def _home_band() -> Column:
+    return _band_of(F.col("start_pos"))
+
+
+def _last_band() -> Column:
+    return _band_of(F.col("end_pos") - 1)
+
+
+def _banded(spans: DataFrame) -> DataFrame:
+    """Each span once per ``band`` that it reaches; it is ``at_home`` in the first."""
+    visits = spans.withColumn("band", F.explode(F.sequence(_home_band(), _last_band())))
+    return visits.withColumn("at_home", F.col("band") == _home_band())
+
+
 def highest_scores(spans: DataFrame) -> DataFrame:
     """One row per document, range and type, with its highest score."""
     return spans.groupBy("doc_id", "start_pos", "end_pos", "entity_type").agg(F.max("score").alias("score"))
@@ -39,29 +59,35 @@ def highest_scores(spans: DataFrame) -> DataFrame:
 def _with_chain(spans: DataFrame, *group: str) -> DataFrame:
     """Add ``chain``, a number shared by the spans of a group that overlap, directly or through others."""
     by_start = Window.partitionBy(*group).orderBy("start_pos", "end_pos")
-    opens_chain = F.coalesce(F.max("end_pos").over(_earlier(by_start)) <= F.col("start_pos"), F.lit(True))
+    opens_chain = F.coalesce(F.max("end_pos").over(earlier(by_start)) <= F.col("start_pos"), F.lit(True))
     return spans.withColumn("chain", opens_chain).withColumn("chain", F.count_if("chain").over(_so_far(by_start)))
 
 
-def merge_overlapping(spans: DataFrame) -> DataFrame:
-    """One span per chain of overlapping spans of a type, with its highest score and number of ``members``."""
-    return _merged(highest_scores(spans))
-
-
-def _merged(spans: DataFrame) -> DataFrame:
+def merge_chains(spans: DataFrame, *also_by: str, members: Column | None = None) -> DataFrame:
+    """One span per chain of overlapping spans that agree in document, type and ``also_by``, with its best score."""
+    group = ["doc_id", "entity_type", *also_by]
     return (
-        _with_chain(spans, "doc_id", "entity_type")
-        .groupBy("doc_id", "entity_type", "chain")
+        _with_chain(spans, *group)
+        .groupBy(*group, "chain")
         .agg(
             F.min("start_pos").alias("start_pos"),
             F.max("end_pos").alias("end_pos"),
             F.max("score").alias("score"),
-            F.count("*").alias("members"),
+            (F.count("*") if members is None else members).alias("members"),
         )
-        .select(*SPAN_COLUMNS, "members")
     )
 
 
+def merge_overlapping(spans: DataFrame) -> DataFrame:
+    """One span per chain of overlapping spans of a type, with its highest score and number of ``members``.
+
+    Spans merge band by band. Only the results that cross a border, at most two per band, meet again.
+    """
+    per_band = merge_chains(_banded(highest_scores(spans)), "band", members=F.count_if("at_home"))
+    regrouped = per_band.withColumn("band", F.when(_home_band() == _last_band(), F.col("band")))
+    return merge_chains(regrouped, "band", members=F.sum("members")).select(*SPAN_COLUMNS, "members")
+
+
 def drop_dominated(spans: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """Drop each span that lies within another of its type scoring at least as high.
 
@@ -73,23 +99,25 @@ def drop_dominated(spans: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame
     all that score at least as high, in a number of levels logarithmic in the distinct scores.
     """
     level, rank = F.col("level"), F.col("rank")
-    by_score = Window.partitionBy("doc_id", "entity_type").orderBy(F.desc("score"))
+    by_score = Window.partitionBy("doc_id", "entity_type", "band").orderBy(F.desc("score"))
     worst_rank = F.max(rank).over(by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     levelled = (
-        spans.withColumn("rank", F.dense_rank().over(by_score) - 1)
+        _banded(spans)
+        .withColumn("rank", F.dense_rank().over(by_score) - 1)
         .withColumn("levels", F.ceil(F.log2(worst_rank + 1)).cast("int"))
         .withColumn("level", F.explode(F.sequence(F.lit(0), "levels")))
         .withColumn("block", F.expr("shiftright(rank, level)"))
     )
-    in_block = Window.partitionBy("doc_id", "entity_type", "level", "block").orderBy(*_outermost_first(*tie_break))
+    block = Window.partitionBy("doc_id", "entity_type", "band", "level", "block").orderBy(*outermost_first(*tie_break))
     half = F.when(level > 0, F.getbit(rank, level - 1))
-    rival_reach = F.max(F.when(~half.eqNullSafe(1), F.col("end_pos"))).over(_earlier(in_block))
+    rival_reach = F.max(F.when(~half.eqNullSafe(1), F.col("end_pos"))).over(earlier(block))
     return (
         levelled.withColumn("dominated", ~half.eqNullSafe(0) & (rival_reach >= F.col("end_pos")))
-        .groupBy(*spans.columns)
+        .where("at_home")
+        .groupBy("band", *spans.columns)
         .agg(F.count_if("dominated").alias("defeats"))
         .where(F.col("defeats") == 0)
-        .drop("defeats")
+        .select(*spans.columns)
     )
 
 
@@ -99,13 +127,13 @@ def drop_contained(spans: DataFrame) -> DataFrame:
     A span is lost once two different types reach its end. The second furthest reach among the types
     is the running maximum of how far a span and the leading span of another type both reach.
     """
-    ordered = Window.partitionBy("doc_id").orderBy(*_outermost_first("entity_type"))
+    ordered = Window.partitionBy("doc_id", "band").orderBy(*outermost_first("entity_type"))
     shared_reach = F.when(F.col("leader.entity_type") != F.col("entity_type"), F.least("leader.end_pos", "end_pos"))
     return (
-        highest_scores(spans)
-        .withColumn("leader", F.max(F.struct("end_pos", "entity_type")).over(_earlier(ordered)))
+        _banded(highest_scores(spans))
+        .withColumn("leader", F.max(F.struct("end_pos", "entity_type")).over(earlier(ordered)))
         .withColumn("second_reach", F.max(shared_reach).over(_so_far(ordered)))
-        .where(F.coalesce(F.col("second_reach") < F.col("end_pos"), F.lit(True)))
+        .where(F.col("at_home") & F.coalesce(F.col("second_reach") < F.col("end_pos"), F.lit(True)))
         .select(*SPAN_COLUMNS)
     )
 
@@ -113,92 +141,33 @@ def drop_contained(spans: DataFrame) -> DataFrame:
 def keep_longest(spans: DataFrame) -> DataFrame:
     """A disjoint choice of spans: longest first, each kept unless it overlaps one kept before.
 
-    Each choice depends on all earlier ones, which no window expresses. Spark spreads the chains of
-    overlapping spans and sorts them; a task streams through, holding only one chain's kept bounds.
+    Each choice depends on all earlier ones, which no window expresses. But chains of overlapping
+    spans are independent: those within one band form a lot, and those that cross a border another.
+    Spark spreads and sorts the lots; a task streams through, holding only one lot's kept bounds.
     """
+    crosses = F.bool_or(_home_band() < _last_band()).over(Window.partitionBy("doc_id", "band", "chain"))
     preference = [F.col("start_pos") - F.col("end_pos"), "start_pos", F.desc("score"), "entity_type"]
-    chains = (
-        _with_chain(highest_scores(spans), "doc_id")
-        .repartition("doc_id", "chain")
-        .sortWithinPartitions("doc_id", "chain", *preference)
+    lots = (
+        _with_chain(_banded(highest_scores(spans)), "doc_id", "band")
+        .withColumn("lot", F.when(crosses, -1).otherwise(F.col("band")))
+        .where("at_home")
+        .select(*SPAN_COLUMNS, "lot")
+        .repartition("doc_id", "lot")
+        .sortWithinPartitions("doc_id", "lot", *preference)
     )
-    return chains.mapInArrow(_keep_unblocked, chains.schema).drop("chain")
+    return lots.mapInArrow(_keep_unblocked, lots.schema).drop("lot")
 
 
 def _keep_unblocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, borders = None, []
     for batch in batches:
         keep = []
-        columns = [batch[name].to_pylist() for name in ("doc_id", "chain", "start_pos", "end_pos")]
-        for *chain, start, end in zip(*columns):
-            if chain != current:
-                current, borders = chain, []
+        columns = [batch[name].to_pylist() for name in ("doc_id", "lot", "start_pos", "end_pos")]
+        for *lot, start, end in zip(*columns):
+            if lot != current:
+                current, borders = lot, []
             place = bisect_right(borders, start)
             keep.append(place % 2 == 0 and (place == len(borders) or end <= borders[place]))
             if keep[-1]:
                 borders[place:place] = start, end
         yield batch.filter(pa.array(keep, pa.bool_()))
-
-
-def _gather(merged: DataFrame, *order: str) -> DataFrame:
-    """Each document's ``spans`` in the given order. Being merged, they are at most one per character and type."""
-    gathered = F.sort_array(F.collect_list(F.struct(*order, "score")))
-    return merged.groupBy("doc_id").agg(gathered.alias("spans")).hint("merge")
-
-
-def _bridged(spans: Column, cut: Slicer, clip: bool) -> Column:
-    """Join neighbours of one type that only spaces separate; with ``clip``, end each span where the next starts."""
-
-    def joins(left: Column, right: Column) -> Column:
-        return (
-            (left.entity_type == right.entity_type)
-            & (left.end_pos < right.start_pos)
-            & (F.ltrim(cut(left.end_pos, right.start_pos)) == "")
-        )
-
-    def joined(first: Column, last: Column) -> Column:
-        head, end = F.get(spans, first), F.get(spans, last).end_pos
-        return F.struct(
-            head.start_pos.alias("start_pos"),
-            (F.least(end, F.get(spans, last + 1).start_pos) if clip else end).alias("end_pos"),
-            head.entity_type.alias("entity_type"),
-            F.array_max(between(spans, first, last).score).alias("score"),
-            (last - first + 1).cast("bigint").alias("pieces"),
-        )
-
-    return runs(spans, joins, joined)
-
-
-def bridge(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """Merge the spans of each type, then join those that only spaces separate; adds ``pieces`` and ``matched``."""
-
-    def described(cut: Slicer) -> Column:
-        joined = _bridged(F.col("spans"), cut, clip=False)
-        return F.transform(joined, lambda span: span.withField("matched", cut(span.start_pos, span.end_pos)))
-
-    by_type = _gather(_merged(spans.repartition("doc_id")), "entity_type", "start_pos", "end_pos")
-    return docs.join(by_type, "doc_id").select("doc_id", F.inline(with_slicer(F.col("text"), described)))
-
-
-def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``spans`` to each document: sorted, disjoint spans that cover all that the given ones cover.
-
-    Overlapping spans of a type merge, spans within another are dropped, neighbours of a type join
-    across spaces, and a span that still overlaps the next ends where that one starts.
-    """
-    ordered = Window.partitionBy("doc_id").orderBy(*_outermost_first("entity_type"))
-    outermost = (
-        _merged(spans.repartition("doc_id"))
-        .withColumn("reach", F.max("end_pos").over(_earlier(ordered)))
-        .where(F.coalesce(F.col("reach") < F.col("end_pos"), F.lit(True)))
-    )
-    gathered = F.col("spans")
-    settled = with_slicer(F.col("text"), lambda cut: _bridged(gathered, cut, clip=True))
-    return docs.join(_gather(outermost, "start_pos", "end_pos", "entity_type"), "doc_id", "left").withColumn(
-        "spans", F.when(gathered.isNotNull(), settled).otherwise(F.array())
-    )
-
-
-def resolve(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """The spans of :func:`settle`, one per row."""
-    return settle(docs, spans).select("doc_id", F.inline_outer("spans")).dropna(subset="start_pos").select(*SPAN_COLUMNS)

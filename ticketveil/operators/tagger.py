@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketveil.entities import ANNOTATION_ALIGNMENT, OUTSIDE
-from ticketveil.functions.network import Weights, probabilities
+from ticketveil.functions.classifier import Weights, probabilities
 from ticketveil.functions.text import renamed
 from ticketveil.operators import gold
 from ticketveil.operators.features import feature_hashes, feature_table, slot_matrix, with_slots

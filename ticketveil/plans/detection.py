@@ -6,6 +6,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketveil.detectors.custom import parse_patterns, scan_patterns
+from ticketveil.detectors.numbering_plans import valid_phones
 from ticketveil.detectors.postal import address_blocks
 from ticketveil.detectors.urls import find_urls
 from ticketveil.entities import TECHNICAL_SECRETS
@@ -43,6 +44,12 @@ def join_address_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return address_blocks(tables.tickets(), tables.dictionaries())
 
 
+def validate_phone_numbering(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone numbers that fit their country's numbering plan, with that country and their international form."""
+    tables = Tables(spark, folder)
+    return valid_phones(tables.tickets(), tables.dictionaries())
+
+
 def _detect(spark: SparkSession, folder: str, detector: str, *dictionary_tables: str) -> DataFrame:
     tables = Tables(spark, folder)
     analyzer = Analyzer(tables.dictionaries(*dictionary_tables))

@@ -1,12 +1,14 @@
 """Reports on the personal data in the ticket archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketveil.entities import ANONYMIZED_TYPES
 from ticketveil.operators import reports
 from ticketveil.operators.analyzer import Analyzer
+from ticketveil.operators.anonymize import with_highlights
 from ticketveil.operators.leaks import residual_leaks
-from ticketveil.operators.spans import settle
+from ticketveil.operators.settling import settle
 from ticketveil.plans.detection import analyze_tickets
 from ticketveil.sources.tables import Tables
 
@@ -32,6 +34,12 @@ def residual_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     return residual_leaks(_settled_tickets(spark, folder))
 
 
+def highlight_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticket as HTML with all that anonymization would replace marked, for those who tune the rules."""
+    highlighted = with_highlights(F.col("text"), F.col("spans"))
+    return _settled_tickets(spark, folder).select("doc_id", highlighted.alias("html"))
+
+
 def url_host_report(spark: SparkSession, folder: str) -> DataFrame:
     """Public and secret links per host, to tune the rules for web addresses."""
     tables = Tables(spark, folder)

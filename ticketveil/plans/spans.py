@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketveil.jobs.model_intake import take_in_model_spans
-from ticketveil.operators import spans
+from ticketveil.operators import settling, spans
 from ticketveil.operators.allow_lists import mark_public
 from ticketveil.operators.model_spans import usable, within_text
 from ticketveil.operators.pages import snap_to_tokens, with_matched
@@ -55,13 +55,13 @@ def keep_longest_spans(spark: SparkSession, folder: str) -> DataFrame:
 def bridge_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of one type joined across spaces, such as a first and a last name that were tagged apart."""
     tickets = Tables(spark, folder).tickets()
-    return spans.bridge(within_text(_guesses(spark, folder), tickets), tickets)
+    return settling.bridge(within_text(_guesses(spark, folder), tickets), tickets)
 
 
 def resolve_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of all types settled into disjoint ones, which can be replaced safely."""
     tickets = Tables(spark, folder).tickets()
-    return spans.resolve(within_text(_guesses(spark, folder), tickets), tickets)
+    return settling.resolve(within_text(_guesses(spark, folder), tickets), tickets)
 
 
 def expand_spans_to_tokens(spark: SparkSession, folder: str) -> DataFrame:

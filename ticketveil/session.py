@@ -9,10 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-def build_session(app_name: str = "ticketveil") -> SparkSession:
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression takes longer than building the analyzer's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Intermediate results can hold original text, so Spark should drop them once they are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every id they have seen; this keeps them on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session() -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("ticketveil").config(map=SETTINGS).getOrCreate()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -3,11 +3,11 @@
 import json
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.session import local_table
 from ticketveil.sources.storage import Storage
 from ticketveil.sources.tables import SCHEMAS
 
@@ -28,9 +28,19 @@ def read_accounts(spark: SparkSession, path: str, header: bool = False) -> DataF
 
 
 def read_companies(spark: SparkSession, path: str) -> DataFrame:
-    """A ``company`` for every cell below the header."""
-    cells = _csv(spark).load(path, header=True)
-    return cells.select(F.explode(F.array("*")).alias("company"))
+    """A ``company`` for every cell below the header.
+
+    The cells are cut from the text, because Spark's CSV reader drops those beyond the header's width.
+    """
+    body = F.regexp_replace("value", r'\A(?:"[^"]*+"|[^"\r\n]++)*+', "")
+    cells = F.regexp_extract_all(body, F.lit(r'(?:"[^"]*+")++|[^,\r\n]++'), 0)
+    cell = F.col("cell")
+    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.explode(cells).alias("cell"))
+        .select(F.when(cell.like('"%"'), unquoted).otherwise(cell).alias("company"))
+    )
 
 
 def read_projects(spark: SparkSession, path: str) -> DataFrame:
@@ -49,14 +59,13 @@ def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
 def default_word_lists(spark: SparkSession) -> DataFrame:
     """The common top-level domains and file extensions that come with the package."""
     lists = json.loads(resources.files(__package__).joinpath("default_word_lists.json").read_text())
-    rows = [{"kind": kind, "entry": entry} for kind, entries in lists.items() for entry in entries]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    return local_table(spark, [(kind, entry) for kind in lists for entry in lists[kind]], SCHEMAS["word_lists"])
 
 
-def read_dictionaries(spark: SparkSession, folder: str) -> Dictionaries:
-    """The dictionaries in a folder. Each file is optional; without word lists, the default ones apply."""
-    present = Storage(spark).names(folder)
-    if not present:
+def read_dictionaries(spark: SparkSession, folder: str | None) -> Dictionaries:
+    """The dictionaries in a folder, if any. Each file is optional; without word lists, the default ones apply."""
+    present = Storage(spark).names(folder) if folder else []
+    if folder and not {ACCOUNTS_FILE, COMPANIES_FILE, PROJECTS_FILE, WORD_LISTS_FILE}.intersection(present):
         raise FileNotFoundError(f"{folder} holds no dictionaries")
 
     def optional(read, name: str) -> DataFrame | None:

@@ -43,6 +43,8 @@ class Storage:
     def read_bytes(self, location: str) -> bytes:
         """The content of a small file."""
         files, path = self._open(location)
+        if not files.exists(path):
+            raise FileNotFoundError(f"{location} does not exist")
         with closing(files.open(path)) as stream:
             return bytes(stream.readAllBytes())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketveil.operators.deliveries import distinct_tickets
 from ticketveil.operators.dictionaries import Dictionaries
-from ticketveil.session import spread, spread_if_small
+from ticketveil.session import spread_if_small
 
 SCHEMAS = {
     "tickets": (
@@ -49,7 +49,7 @@ class Tables:
 
     def samples(self) -> DataFrame:
         """The annotated tickets, partitioned for work on their texts."""
-        return spread(self.read("annotated_tickets").where("sample_id IS NOT NULL"), "sample_id")
+        return spread_if_small(self.read("annotated_tickets"), "sample_id")
 
     def dictionaries(self, *names: str) -> Dictionaries:
         """The word lists with the named tables of accounts, companies and projects."""
