@@ -7,7 +7,6 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from ticketveil.operators.features import SLOTS
