@@ -63,7 +63,9 @@ def clean(text, entities):
 
 
 def kept(text, entities):
-    return sorted((fate for fate in clean(text, entities) if fate["outcome"] == "kept"), key=lambda fate: fate["bounds"])
+    return sorted(
+        (fate for fate in clean(text, entities) if fate["outcome"] == "kept"), key=lambda fate: fate["bounds"]
+    )
 
 
 def stretches(labels):
@@ -92,5 +94,7 @@ def scores(rows):
         p, r = divide(hits, guesses.count(label)), hits / golds.count(label)
         for k, score in enumerate((p, r, divide(2 * p * r, p + r), divide(5 * p * r, 4 * p + r))):
             weighted[k] += score * golds.count(label) / len(golds)
-    blind = pii_scores(len(golds) - golds.count("O"), len(golds) - guesses.count("O"), sum("O" not in pair for pair in pairs))
+    blind = pii_scores(
+        len(golds) - golds.count("O"), len(golds) - guesses.count("O"), sum("O" not in pair for pair in pairs)
+    )
     return len(rows), len(tagged), verdicts.count(True), verdicts.count(False), *weighted, *blind

@@ -177,7 +177,9 @@ class Text:
                     yield campus.start, street.end, "ADDRESS", 0.7
 
     def detect_ip_addresses(self):
-        for pattern in (rf"\b{OCTET}(?:\.{OCTET}){{3}}\b", r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"):
+        for pattern in (
+            rf"\b{OCTET}(?:\.{OCTET}){{3}}\b", r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"
+        ):
             for start, end, _ in find(pattern, self.text):
                 yield start, end, "SECRET_URL_IP", 0.95 if self.near(start, end, ("ip", "ipv4", "ipv6")) else 0.6
 

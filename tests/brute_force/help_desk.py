@@ -114,7 +114,9 @@ class Tickets(Tables):
             candidates = self.positive(ticket.text)
             candidates += [(span, "model") for span in self.guesses(ticket) if span[2] in MODEL_TYPES]
             recognizers = grouped(candidates)
-            return [(*span, ticket.text[span[0] : span[1]], min(recognizers[span])) for span in spans.dedupe(recognizers)]
+            return [
+                (*span, ticket.text[span[0] : span[1]], min(recognizers[span])) for span in spans.dedupe(recognizers)
+            ]
 
         return self.per_ticket(findings)
 
@@ -188,7 +190,9 @@ class Tickets(Tables):
 
     def pii_profile_by_queue(self):
         sizes = Counter(ticket.queue for ticket in self.tickets.values())
-        groups = grouped(((t.queue, span[2]), (t.doc_id, span[1] - span[0])) for t, found in self.hidden for span in found)
+        groups = grouped(
+            ((t.queue, span[2]), (t.doc_id, span[1] - span[0])) for t, found in self.hidden for span in found
+        )
         for (queue, entity_type), found in groups.items():
             tickets = len(dict(found))
             yield queue, entity_type, len(found), sum(length for _, length in found), tickets, tickets / sizes[queue]
@@ -211,7 +215,8 @@ class Tickets(Tables):
         secret = {row[:2] for row in self.detect("detect_urls") if row[3] == "SECRET_URL_IP"}
         for host, urls in grouped((row[4], row) for row in self.extract_urls()).items():
             secrets = sum(row[:2] in secret for row in urls)
-            yield host, len(urls), secrets, len({row[3] for row in urls}), len({row[0] for row in urls}), secrets / len(urls)
+            distinct_urls, tickets = len({row[3] for row in urls}), len({row[0] for row in urls})
+            yield host, len(urls), secrets, distinct_urls, tickets, secrets / len(urls)
 
     def dictionary_gap_report(self):
         accounts = {(row["username"] or "").lower() for row in self.rows("user_accounts")}
@@ -243,7 +248,9 @@ class Tickets(Tables):
         return [(*key, len(ids), len(set(ids))) for key, ids in groups.items()]
 
     def stream_secret_alerts(self):
-        found = [(self.tickets[row[0]], row) for name in ("detect_passcodes", "detect_ssns") for row in self.detect(name)]
+        found = [
+            (self.tickets[row[0]], row) for name in ("detect_passcodes", "detect_ssns") for row in self.detect(name)
+        ]
         groups = grouped(((t.path, row[3], row[5]), (t.modified_at, t.doc_id, row[1])) for t, row in found)
         for (path, entity_type, _), sightings in groups.items():
             first_seen, doc_id, start = min(sightings)
@@ -274,7 +281,8 @@ class Files(Tables):
 
     def read_annotations(self):
         for number, (row, index, text, entities) in enumerate(self.imported):
-            yield number, row["file_name"], index, text, " ".join("{start_pos}:{end_pos}:{label}".format(**e) for e in entities)
+            described = " ".join("{start_pos}:{end_pos}:{label}".format(**entity) for entity in entities)
+            yield number, row["file_name"], index, text, described
 
     def convert_annotations(self):
         """Without the split, which is drawn at random."""
@@ -292,10 +300,14 @@ class Files(Tables):
 
     def load_dictionaries(self):
         harmless = self.words["allow_user"] | self.words["common_word"]
-        entries = [("username", row["username"]) for row in self.rows("user_accounts") if row["username"] not in harmless]
+        entries = [
+            ("username", row["username"]) for row in self.rows("user_accounts") if row["username"] not in harmless
+        ]
         entries += [("company", row["company"]) for row in self.rows("companies")]
         entries += [("project", row["project_code"]) for row in self.rows("projects")]
-        entries += [(row["kind"], row["entry"]) for row in self.rows("word_lists") if row["kind"] in ("tld", "file_ext")]
+        entries += [
+            (row["kind"], row["entry"]) for row in self.rows("word_lists") if row["kind"] in ("tld", "file_ext")
+        ]
         return [(kind, entry, entry.lower(), n) for (kind, entry), n in Counter(entries).items() if not is_blank(entry)]
 
 
@@ -311,7 +323,9 @@ class Samples(Tables):
                 words, gold = tokens(row["text"]), annotations.kept(row["text"], row["entities"])
                 labels = {place: fate["label"] for fate in gold for place in fate["places"]}
                 tags = [labels.get(place, "O") for place in range(len(words))]
-                described.append(SimpleNamespace(id=row["sample_id"], text=row["text"], tokens=words, gold=gold, tags=tags))
+                described.append(
+                    SimpleNamespace(id=row["sample_id"], text=row["text"], tokens=words, gold=gold, tags=tags)
+                )
         return described
 
     @cached_property
@@ -386,7 +400,9 @@ class Samples(Tables):
                 label, places = ALIGNMENT.get(fate["label"], fate["label"]), fate["places"]
                 unflagged = [guesses[place] == "O" for place in places]
                 exact = (label, places[0], places[-1]) in found
-                counts[label].update(gold=1, exact=int(exact), covered=int(not any(unflagged)), missed=int(all(unflagged)))
+                counts[label].update(
+                    gold=1, exact=int(exact), covered=int(not any(unflagged)), missed=int(all(unflagged))
+                )
         for label, n in counts.items():
             f1 = 2 * n["exact"] / (n["gold"] + n["predicted"])
             yield label, n["gold"], n["predicted"], n["exact"], n["covered"], n["missed"], f1

@@ -18,7 +18,9 @@ def dedupe(spans):
     return [
         span
         for span in spans
-        if not any(other != span and other[2] == span[2] and within(span, other) and other[3] >= span[3] for other in spans)
+        if not any(
+            other != span and other[2] == span[2] and within(span, other) and other[3] >= span[3] for other in spans
+        )
     ]
 
 
@@ -66,7 +68,10 @@ def resolve(spans, text):
     merged = merge(spans)
     joined = join_across_spaces([span for span in merged if not any(beats(other, span) for other in merged)], text)
     limits = [span[0] for span in joined[1:]] + [len(text or "")]
-    return [(start, min(end, limit), entity_type, score) for (start, end, entity_type, score, _), limit in zip(joined, limits)]
+    return [
+        (start, min(end, limit), entity_type, score)
+        for (start, end, entity_type, score, _), limit in zip(joined, limits)
+    ]
 
 
 def replace(text, resolved):

@@ -25,14 +25,14 @@ def docs_of(spark, *texts):
 def test_a_ticket_is_anonymized(spark, analyzer):
     ticket = (
         "2025-08-27 9:36:18 - newcomer7 (Additional comments)\r\n"
-        "I am Jane Roe of Acme Tools LLC! My job in /fs/project/ZZA0001/jroe/run.log:12 failed on 10.0.0.7.\n"
+        "I am Jane Roe of Acme Tools LLC! My job in /data/groups/ZZA0001/jroe/run.log:12 failed on 10.0.0.7.\n"
         "See https://www.hpc.example.org/guides, or write to billing@hpc.example.org.\n\n"
-        "jroe@lab.example.edu | 614-555-0199\n4 Elm Road\nDover, DE 19901"
+        "jroe@lab.example.edu | 302-555-0199\n4 Elm Road\nDover, DE 19901"
     )
     docs = docs_of(spark, ticket)
     assert anonymize(docs, analyzer.spans(docs, ANONYMIZED_TYPES)).first().anonymized_text == (
         "2025-08-27 9:36:18 - <USERNAME> (Additional comments)\r\n"
-        "I am <PERSON> of <CLIENT_COMPANY_NAME>! My job in /fs/project/<PROJECT_NUMBER>/<USERNAME>/run.log:12 "
+        "I am <PERSON> of <CLIENT_COMPANY_NAME>! My job in /data/groups/<PROJECT_NUMBER>/<USERNAME>/run.log:12 "
         "failed on <SECRET_URL_IP>.\n"
         "See https://www.hpc.example.org/guides, or write to billing@hpc.example.org.\n\n"
         "<EMAIL_ADDRESS> | <PHONE_NUMBER><ADDRESS>"
@@ -49,13 +49,21 @@ def test_findings_do_not_depend_on_broadcast_sieve_or_portions(monkeypatch, tabl
 
 def test_detectors_are_added_replaced_and_removed_by_name(spark, analyzer):
     configuration = [
-        {"name": "rooms", "entity_type": "ROOM", "pattern": r"(?i)room (?P<span>\d+)", "score": 0.2, "context": ["Key"]},
+        {
+            "name": "rooms",
+            "entity_type": "ROOM",
+            "pattern": r"(?i)room (?P<span>\d+)",
+            "score": 0.2,
+            "context": ["Key"],
+        },
         {"name": "detect_ssns", "entity_type": "US_SSN", "pattern": r"\b\d{9}\b", "score": 0.3},
     ]
     custom = analyzer.with_detectors(*[pattern.detector() for pattern in parse_patterns(json.dumps(configuration))])
     docs = docs_of(spark, "KEY to Room 12, 123-45-6789 or 123456789, a@lab.example.org")
     findings = custom.without("detect_emails").analyze(docs, ["ROOM", "US_SSN", "EMAIL_ADDRESS"])
-    assert_same(findings.select("recognizer", "matched", "score"), [("rooms", "12", 0.55), ("detect_ssns", "123456789", 0.3)])
+    assert_same(
+        findings.select("recognizer", "matched", "score"), [("rooms", "12", 0.55), ("detect_ssns", "123456789", 0.3)]
+    )
     assert analyzer.detector_names == DETECTORS
 
 
@@ -77,7 +85,7 @@ def test_all_lists_may_be_empty_and_text_need_not_be_valid(spark):
     empty = Dictionaries(local_table(spark, [], "kind string, entry string"))
     # A deliberately corrupted text: it starts with a byte that is not UTF-8.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xff code 482913").cast("string").alias("text"))
-    assert anonymize(docs, Analyzer(empty).spans(docs)).first().anonymized_text == "� code <PASSWORD_CODE>"
+    assert anonymize(docs, Analyzer(empty).spans(docs)).first().anonymized_text == "\ufffd code <PASSWORD_CODE>"
 
 
 def test_a_pretrained_model_plugs_in(spark, analyzer):
@@ -97,11 +105,11 @@ def test_phone_numbers_are_checked_against_their_plan(spark, tables):
         "06.39.98.12.34": ("FR", "+33639981234"),
         "011 61 2 5550 1234": ("AU", "+61255501234"),
         "+39 06 1234 5678": ("IT", "+390612345678"),
-        "+1 (614) 555-0199": ("US", "+16145550199"),
-        "614.555.0199": ("US", "+16145550199"),
+        "+1 (302) 555-0199": ("US", "+13025550199"),
+        "302.555.0199": ("US", "+13025550199"),
     }
-    invalid = ["+44 20 7946", "+999 1234 5678", "114-555-0199", "614-155-0199", "1700000000", "219-555-0100"]
-    look_alikes = ["2024-02-20 11:11:55", "12:30,6145550199", "residual=0.8603351234"]
+    invalid = ["+44 20 7946", "+999 1234 5678", "114-555-0199", "302-155-0199", "1700000000", "219-555-0100"]
+    look_alikes = ["2024-02-20 11:11:55", "12:30,3025550199", "residual=0.8603351234"]
     docs = docs_of(spark, *[f"ring {number} 2024 or so" for number in valid], *invalid, *look_alikes, None)
     found = valid_phones(docs, tables.dictionaries()).select("start_pos", "end_pos", "matched", "region", "e164")
     assert_same(found, [(5, 5 + len(number), number, *reading) for number, reading in valid.items()])

@@ -36,7 +36,9 @@ def test_convert_train_evaluate_review_and_anonymize(run, tmp_path):
 
 
 def test_patterns_come_from_a_file(spark, run, tmp_path):
-    (tmp_path / "patterns.json").write_text('[{"name": "rooms", "entity_type": "ROOM", "pattern": "R[0-9]+", "score": 1}]')
+    (tmp_path / "patterns.json").write_text(
+        '[{"name": "rooms", "entity_type": "ROOM", "pattern": "R[0-9]+", "score": 1}]'
+    )
     options = ["--patterns", tmp_path / "patterns.json", "--entities", "ROOM"]
     spark.sql("SELECT 1L AS doc_id, 'in R12' AS text").write.parquet(f"{tmp_path}/in")
     run("anonymize-table", tmp_path / "in", tmp_path / "out", *options)

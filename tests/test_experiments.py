@@ -14,7 +14,25 @@ from ticketveil.sources.tables import SCHEMAS
 
 
 def test_awkward_tokens_survive_the_csv_files(spark, tmp_path):
-    tokens = [None, "", ",", '"', '""', "\n", "\r\n", "\r", " \t ", "NA", "null", "\\", '\\"', "#", "\x00", "😀", "x" * 100_000]
+    tokens = [
+        None,
+        "",
+        ",",
+        '"',
+        '""',
+        "\n",
+        "\r\n",
+        "\r",
+        " \t ",
+        "NA",
+        "null",
+        "\\",
+        '\\"',
+        "#",
+        "\x00",
+        "😀",
+        "x" * 100_000,
+    ]
     stored = [("", 1, index, token, "O", "O", token and f"{token} and {token}") for index, token in enumerate(tokens)]
     store = ExperimentStore(spark, str(tmp_path))
     run_id = store.add_run(local_table(spark, stored, SCHEMAS["experiment_rows"]).drop("run_id"))
@@ -23,8 +41,12 @@ def test_awkward_tokens_survive_the_csv_files(spark, tmp_path):
 
 def test_runs_are_logged_listed_and_reviewed(spark, tables, tmp_path):
     labels = [(0, 11, "SSN"), (13, 16, "CLIENT_NAME"), (18, 30, "ID_NUMBER")]
-    samples = local_table(spark, [(1, "123-45-6789, Kim, 614-555-0199. Or 6145550198", labels)], SCHEMAS["annotated_tickets"])
-    analyzer, store = Analyzer(tables.dictionaries(), [detect_ssns, detect_phones]), ExperimentStore(spark, str(tmp_path))
+    samples = local_table(
+        spark, [(1, "123-45-6789, Kim, 302-555-0199. Or 3025550198", labels)], SCHEMAS["annotated_tickets"]
+    )
+    analyzer, store = Analyzer(tables.dictionaries(), [detect_ssns, detect_phones]), ExperimentStore(
+        spark, str(tmp_path)
+    )
     empty = run_experiment(samples.limit(0), analyzer, str(tmp_path))
     full = run_experiment(samples, analyzer, str(tmp_path), model_name="two rules")
     assert store.run_ids() == [full.run_id, empty.run_id]
@@ -36,8 +58,10 @@ def test_runs_are_logged_listed_and_reviewed(spark, tables, tmp_path):
     assert spark.read.csv(f"{store.logs_folder}/run_id={full.run_id}/confusion_matrix", header=True).count() == 5 * 5
 
     review = review_run(store)
-    assert_same(review.report.where("section = 'metric'").select("item", "amount"), [(n, scores[n]) for n in RUN_METRICS])
-    assert rows(review.false_positives.select("token", "sentence")) == [("6145550198", "Or 6145550198")]
+    assert_same(
+        review.report.where("section = 'metric'").select("item", "amount"), [(n, scores[n]) for n in RUN_METRICS]
+    )
+    assert rows(review.false_positives.select("token", "sentence")) == [("3025550198", "Or 3025550198")]
     assert rows(review.false_negatives.select("token", "annotation")) == [("Kim", "PERSON")]
     assert review.mislabels.count() == 3
     assert review_run(store, empty.run_id).report.isEmpty()

@@ -24,8 +24,45 @@ PATTERNS = {
     **{f"FINGERPRINT_{n}": pattern for n, pattern in enumerate(secrets.FINGERPRINTS)},
 }
 
-ADDRESS_PARTS = ["1", "22 ", "a", "St", "é", " ", " ", "  ", "\n", "\t", ",", ".", "OH 43209", "ab\n12345", "Mail Stop 4", "USA"]
-MAIL_PARTS = ["a", "org", "1", "é", "_", ".", ".", "-", "+", "'", "@", "@?", ".?", "?", "/", "http://", "co", " ", "\x1c"]
+ADDRESS_PARTS = [
+    "1",
+    "22 ",
+    "a",
+    "St",
+    "é",
+    " ",
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    ",",
+    ".",
+    "DE 19901",
+    "ab\n12345",
+    "Mail Stop 4",
+    "USA",
+]
+MAIL_PARTS = [
+    "a",
+    "org",
+    "1",
+    "é",
+    "_",
+    ".",
+    ".",
+    "-",
+    "+",
+    "'",
+    "@",
+    "@?",
+    ".?",
+    "?",
+    "/",
+    "http://",
+    "co",
+    " ",
+    "\x1c",
+]
 
 
 def texts_of(parts, size):
@@ -47,7 +84,9 @@ def test_search_aids_change_no_match(texts):
     for pattern in PATTERNS.values():
         plain = re.compile(pattern.regex)
         group = plain.groupindex.get("span", 0)
-        expected = [(n, *match.span(group)) for n, text in enumerate(texts) for match in plain.finditer(searchable(text))]
+        expected = [
+            (n, *match.span(group)) for n, text in enumerate(texts) for match in plain.finditer(searchable(text))
+        ]
         assert by_text(batch, *batch.find(pattern)) == expected, pattern.regex
 
 
@@ -64,7 +103,7 @@ def test_tokens_equal_a_plain_search(texts):
 def test_long_runs_take_linear_time(unit):
     run = unit * 100_000
     started = time.process_time()
-    batch = TextBatch(pa.array([f"7 {run}@?!x.org x@ {run}! 1 Hall Mail Stop 4 and OH 43209"]))
+    batch = TextBatch(pa.array([f"7 {run}@?!x.org x@ {run}! 1 Hall Mail Stop 4 and DE 19901"]))
     for pattern in PATTERNS.values():
         batch.find(pattern)
     assert len(batch.tokens.ids) > 0

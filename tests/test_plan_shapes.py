@@ -43,7 +43,9 @@ def test_evaluation_tokenizes_after_its_last_shuffle(spark, help_desk, capsys):
     assert plan.index("ArrowEvalPython") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("query", [experiments.pii_level_scores, experiments.confusion_matrix], ids=attrgetter("__name__"))
+@pytest.mark.parametrize(
+    "query", [experiments.pii_level_scores, experiments.confusion_matrix], ids=attrgetter("__name__")
+)
 def test_scores_read_only_the_labels(spark, help_desk, capsys, query):
     plan = executed_plan(query(spark, help_desk.folder), capsys)
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<run_id:string,annotation:string,prediction:string>"]

@@ -20,7 +20,9 @@ def spans_by_doc():
 
     def scatter(count, reach, lengths):
         starts = [generator.randrange(reach) for _ in range(count)]
-        return [(s, s + generator.choice(lengths), generator.choice("ABC"), generator.randint(1, 40) / 40) for s in starts]
+        return [
+            (s, s + generator.choice(lengths), generator.choice("ABC"), generator.randint(1, 40) / 40) for s in starts
+        ]
 
     return {
         1: scatter(300, 40, range(1, 12)),
@@ -43,12 +45,14 @@ def spans_by_doc():
     ],
 )
 def test_operator_equals_comparing_all_pairs(spark, spans_by_doc, operator, rule):
-    table = local_table(spark, [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in found * 2], SCHEMA)
+    table = local_table(
+        spark, [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in found * 2], SCHEMA
+    )
     assert_same(operator(table), [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in rule(found)])
 
 
 def test_spans_of_any_length_get_their_text_and_tokens(spark):
-    text = "﻿é😀 word  a.b " * 3000
+    text = "\ufeffé😀 word  a.b " * 3000
     edges = [size + step for size in (0, *pages.PAGE_SIZES[:2], 2 * pages.PAGE_SIZES[0]) for step in (-1, 0, 1)]
     bounds = [(start, end) for start in edges for end in (*edges, len(text), len(text) + 1)]
     table = local_table(spark, [(1, *pair) for pair in bounds], "doc_id bigint, start_pos int, end_pos int")
@@ -63,7 +67,10 @@ def test_spans_of_any_length_get_their_text_and_tokens(spark):
 
 
 def test_replacement_joins_across_spaces_and_clips_overlaps(spark):
-    docs = local_table(spark, [(1, "😀 Jane  Roe\tRoe at Dover!"), (2, None), (3, "plain")], "doc_id bigint, text string")
+    # The name is made up for the test.
+    docs = local_table(
+        spark, [(1, "😀 Jane  Roe\tRoe at Dover!"), (2, None), (3, "plain")], "doc_id bigint, text string"
+    )
     found = [(2, 6, "PERSON"), (8, 11, "PERSON"), (12, 17, "PERSON"), (16, 24, "LOCATION"), (19, 22, "NRP")]
     assert_same(
         anonymize(docs, local_table(spark, [(1, *span, 0.5) for span in found], SCHEMA)),

@@ -63,7 +63,10 @@ def test_each_secret_raises_one_alert_that_does_not_show_it(spark, analyzer, hel
 def test_annotation_files_are_taken_in_or_set_aside(spark, help_desk, deliver):
     job = deliver("annotation_files", lambda folder: AnnotationIntake(spark, folder))
     assert_same(job.label_counts.read(), help_desk.stream_annotation_intake())
-    assert_same(job.samples.read().select("file_name", "entry_index", "text"), [row[1:4] for row in help_desk.read_annotations()])
+    assert_same(
+        job.samples.read().select("file_name", "entry_index", "text"),
+        [row[1:4] for row in help_desk.read_annotations()],
+    )
     assert ("_ödd 2.json", None, "invalid_json") in rows(job.rejected.read())
 
 

@@ -78,7 +78,9 @@ def anonymize_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an anonymized copy of every ticket file in a folder."""
     manifest, model_spans = _optional_table(spark, args.manifest), _optional_table(spark, args.model_spans)
     analyzer = _analyzer(spark, args)
-    report = files.anonymize_ticket_folder(spark, args.input, args.output, analyzer, args.entities, manifest, model_spans)
+    report = files.anonymize_ticket_folder(
+        spark, args.input, args.output, analyzer, args.entities, manifest, model_spans
+    )
     _show(report.groupBy("status").count())
     _show(report.where("status = 'missing'").select("path", "status"))
 
@@ -112,7 +114,8 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a tagger and publish it under a name and version."""
-    training, dev, store = spark.read.parquet(args.training), spark.read.parquet(args.dev), ModelStore(spark, args.models)
+    training, dev = spark.read.parquet(args.training), spark.read.parquet(args.dev)
+    store = ModelStore(spark, args.models)
     scores = tagging.train_and_publish(training, dev, store, args.name, args.version, _TRAINERS[args.kind])
     print(f"published {args.name} {args.version} with dev F1 {max(scores.values()):.4f}")
 
@@ -165,14 +168,14 @@ def stream_annotations(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     analyzing, replacing, guessing, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    analyzing.add_argument("--dictionaries", metavar="FOLDER", help="accounts, companies, projects and word lists as CSV")
+    analyzing.add_argument("--dictionaries", metavar="FOLDER", help="accounts, companies, projects and word lists")
     analyzing.add_argument("--patterns", metavar="JSON", help="pattern detectors to add")
     analyzing.add_argument("--without", nargs="+", default=[], metavar="DETECTOR", help="detectors to leave out")
     analyzing.add_argument("--tagger", nargs=3, metavar=("MODELS", "NAME", "VERSION"), help="a published tagger to add")
     replacing.add_argument("--entities", nargs="+", default=ANONYMIZED_TYPES, metavar="TYPE", help="types to replace")
     guessing.add_argument("--model-spans", metavar="PARQUET", help="spans of outside models")
     streaming.add_argument("--parquet", action="store_true", help="the folder holds Parquet records, not plain files")
-    streaming.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"; else stop when caught up')
+    streaming.add_argument("--every", metavar="INTERVAL", help='keep running after catching up, e.g. "1 minute"')
 
     parser = argparse.ArgumentParser(prog="ticketveil", description="Find and replace personal data in tickets.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

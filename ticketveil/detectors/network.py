@@ -52,7 +52,8 @@ def detect_ports(dictionaries: Dictionaries) -> list[Rule]:
     # One character more than the longest extension and its colon, so that a longer word never passes as one.
     lead = max(map(len, extensions), default=0) + 2
     after_file = F.lower(F.regexp_extract("lead", r"([^.\p{IsWhite_Space}]*):\z", 1)).isin(extensions)
+    score = F.when(number <= MAX_PORT, 0.25)
     return [
-        Rule(Matches(COLON_PORT, unless_word_has=CLOCK_TIME, lead=lead), F.when((number <= MAX_PORT) & ~after_file, 0.25)),
-        Rule(Tokens(f"^(?i:{'|'.join(PORT_CUES)})$", shift=1), F.when(number <= MAX_PORT, 0.25)),
+        Rule(Matches(COLON_PORT, unless_word_has=CLOCK_TIME, lead=lead), F.when(~after_file, score)),
+        Rule(Tokens(f"^(?i:{'|'.join(PORT_CUES)})$", shift=1), score),
     ]

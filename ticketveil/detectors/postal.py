@@ -41,7 +41,7 @@ STREET = Pattern(
     ),
 )
 
-# A post box: "Box 3527".
+# A post box: "Box 1450".
 BOX = Pattern(r"(?ai:Box)\s[0-9]{3,6}", hint="(?i)Box[^!-~][0-9]{3}")
 
 # Between the campus line and the street of a block stands at most one line, the organisation's.

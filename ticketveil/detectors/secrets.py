@@ -19,7 +19,9 @@ UNISSUED_SSN = "^(?:000|666|9)|-00-|-0000"
 
 # MD5, SHA-1 and SHA-256 digests written as colon-separated bytes, and their context words.
 FINGERPRINTS = tuple(
-    Pattern(rf"\b(?:[A-Fa-f0-9]{{2}}:){{{size - 1}}}[A-Fa-f0-9]{{2}}\b", hint="(?::[A-Fa-f0-9]{2}){15}", within_word=True)
+    Pattern(
+        rf"\b(?:[A-Fa-f0-9]{{2}}:){{{size - 1}}}[A-Fa-f0-9]{{2}}\b", hint="(?::[A-Fa-f0-9]{2}){15}", within_word=True
+    )
     for size in (16, 20, 32)
 )
 FINGERPRINT_CUES = (

@@ -102,6 +102,11 @@ def strings_of(array: pa.Array) -> np.ndarray:
     return array.to_numpy(zero_copy_only=False)
 
 
+def code_points(string: str) -> np.ndarray:
+    """A string's characters as numbers."""
+    return np.frombuffer(string.encode("utf-32-le"), "<i4")
+
+
 def lengths_of(items: Iterable) -> np.ndarray:
     """The length of each item."""
     return np.fromiter(map(len, items), np.int64)
@@ -144,7 +149,7 @@ class TextBatch:
     @cached_property
     def _word_starts(self) -> np.ndarray:
         """Where each word, and each stretch of white space, begins; the last entry is the end."""
-        blank = _IS_WHITE_SPACE.take(np.frombuffer(self._joined.encode("utf-32-le"), "<i4"), mode="clip")
+        blank = _IS_WHITE_SPACE.take(code_points(self._joined), mode="clip")
         border = np.append(np.diff(blank, prepend=False), True)
         border[self.text_starts] = True
         return np.flatnonzero(border)
@@ -154,7 +159,8 @@ class TextBatch:
         data = np.frombuffer(self._joined.encode(), np.uint8)
         byte_at = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
         cuts = byte_at.take(self._word_starts)
-        return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return words.dictionary_encode()
 
     def find(self, pattern: Pattern) -> np.ndarray:
         """Two rows: the starts and the ends of the pattern's matches."""

@@ -34,7 +34,9 @@ def import_annotations(spark: SparkSession, pattern: str, rejected_folder: str)
     return annotations.number_samples(annotations.accepted(entries))
 
 
-def write_manifest(samples: DataFrame, path: str, shares: Sequence[float] = splits.DEFAULT_SHARES, seed: int = 0) -> DataFrame:
+def write_manifest(
+    samples: DataFrame, path: str, shares: Sequence[float] = splits.DEFAULT_SHARES, seed: int = 0
+) -> DataFrame:
     """Draw a split of the samples, store it under a new path, and give the stored manifest."""
     return publish_table(splits.draw_split(samples.select("sample_id"), shares, seed), path)
 
@@ -52,7 +54,11 @@ def _write_splits(assigned: DataFrame, folder: str) -> None:
 
 
 def convert(
-    spark: SparkSession, pattern: str, output_folder: str, shares: Sequence[float] = splits.DEFAULT_SHARES, seed: int = 0
+    spark: SparkSession,
+    pattern: str,
+    output_folder: str,
+    shares: Sequence[float] = splits.DEFAULT_SHARES,
+    seed: int = 0,
 ) -> Conversion:
     """Turn annotation files into the cleaned sets ``all``, ``training``, ``dev`` and ``test``.
 
@@ -66,17 +72,17 @@ def convert(
     with storage.publishing(folder) as draft:
         samples = import_annotations(spark, pattern, f"{draft}/rejected")
         manifest = _extended_manifest(samples, f"{output_folder}/manifest", shares, seed)
-        cleaned = gold.with_gold(spread(samples, *_SAMPLE_KEY).join(manifest, _SAMPLE_KEY))
-        cleaned = materialize(cleaned.withColumn("token_count", F.array_size("tokens")).drop("tokens").hint("rebalance"))
+        labelled = gold.with_gold(spread(samples, *_SAMPLE_KEY).join(manifest.hint("merge"), _SAMPLE_KEY))
+        cleaned = materialize(labelled.withColumn("token_count", F.array_size("tokens")).drop("tokens"))
         converted = cleaned.select(
             "sample_id",
             *_SAMPLE_KEY,
             "split_name",
             "text",
             "token_count",
-            F.transform("gold", lambda span: F.struct(*[span[name].alias(name) for name in gold.ENTITY_FIELDS])).alias("spans"),
+            gold.kept_entities().alias("entities"),
             (F.array_size("cleaned") - F.array_size("gold")).alias("dropped"),
-        ).withColumnRenamed("spans", "entities")
+        )
         converted.write.parquet(f"{draft}/{splits.ALL}")
         _write_splits(converted, draft)
         changed = (F.col("outcome") != gold.KEPT) | F.col("clamped") | F.col("trimmed") | F.col("snapped")

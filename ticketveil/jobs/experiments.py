@@ -35,7 +35,11 @@ class Review:
 
 
 def run_experiment(
-    samples: DataFrame, analyzer: Analyzer, results_folder: str, model_name: str = "rules", dataset_name: str = splits.ALL
+    samples: DataFrame,
+    analyzer: Analyzer,
+    results_folder: str,
+    model_name: str = "rules",
+    dataset_name: str = splits.ALL,
 ) -> Experiment:
     """Analyze annotated samples, store the token results under a new run id, and log how they score.
 

@@ -39,7 +39,7 @@ def anonymize_ticket_folder(
     source, target = _folders(spark, input_folder, output_folder)
     expected = source.list().withColumn("doc_id", F.col("path")) if manifest is None else manifest
     # Spans are only valid for the very text they were found in, even if a file changes meanwhile.
-    docs = materialize(source.read(expected.select("path", "doc_id"), key="doc_id"))
+    docs = materialize(source.read(expected.select("path", "doc_id")))
     report = materialize(
         anonymize(docs, analyzer.spans(docs, entities, model_spans)).select(
             "path",

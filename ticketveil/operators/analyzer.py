@@ -28,7 +28,9 @@ class Analyzer:
     and prepares its dictionaries once, so keep it for all batches of a job.
     """
 
-    def __init__(self, dictionaries: Dictionaries, detectors: Iterable[Detector] = BUILT_IN, tagger: Tagger | None = None):
+    def __init__(
+        self, dictionaries: Dictionaries, detectors: Iterable[Detector] = BUILT_IN, tagger: Tagger | None = None
+    ):
         self._dictionaries = dictionaries
         self._tagger = tagger
         self._detectors = {detector.name: detector for detector in detectors}
@@ -108,7 +110,9 @@ class Analyzer:
         explanation = F.element_at(reasons, F.array_position(names, F.col("recognizer")).cast("int"))
         return drop_dominated(findings, tie_break=["recognizer"]).withColumn("explanation", explanation)
 
-    def _guesses(self, docs: DataFrame, entities: Collection[str] | None, model_spans: DataFrame | None) -> DataFrame | None:
+    def _guesses(
+        self, docs: DataFrame, entities: Collection[str] | None, model_spans: DataFrame | None
+    ) -> DataFrame | None:
         """The spans of the tagger and of outside models, if there is either."""
         sources = [] if self._tagger is None else [self._tagger.spans(docs)]
         if model_spans is not None:

@@ -93,4 +93,5 @@ def number_samples(samples: DataFrame) -> DataFrame:
 
 def describe_spans(spans: Column) -> Column:
     """Labelled ranges written as ``start:end:label``, with single spaces between them."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.start_pos, span.end_pos, span.label)), " ")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span.start_pos, span.end_pos, span.label))
+    return F.array_join(described, " ")

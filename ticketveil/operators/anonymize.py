@@ -32,7 +32,7 @@ def _rewritten(
 
 def with_placeholders(text: Column, spans: Column) -> Column:
     """The text with each of its settled spans replaced by its type in angle brackets."""
-    return _rewritten(text, spans, lambda span, _: F.concat(F.lit("<"), span.entity_type, F.lit(">")), lambda rest: rest)
+    return _rewritten(text, spans, lambda span, _: F.concat(F.lit("<"), span.entity_type, F.lit(">")), lambda gap: gap)
 
 
 def with_highlights(text: Column, spans: Column) -> Column:

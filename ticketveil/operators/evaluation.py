@@ -94,27 +94,29 @@ def token_results(predicted: DataFrame) -> DataFrame:
 def entity_level_scores(predicted: DataFrame) -> DataFrame:
     """Per label, its ``gold`` and ``predicted`` entities, and how many gold ones were hit, covered or missed."""
 
-    def tallies(predictions: Column) -> Column:
-        def tally(label: Column, is_gold: bool, first: Column, last: Column) -> Column:
-            inside = F.array_distinct(between(predictions, first, last))
-            overruns = label.eqNullSafe(F.get(predictions, first - 1)) | label.eqNullSafe(F.get(predictions, last + 1))
+    def entities(predictions: Column) -> Column:
+        def describe(label: Column, first: Column, last: Column, is_gold: bool) -> Column:
+            beside = F.array(F.get(predictions, first - 1), F.get(predictions, last + 1))
             return F.struct(
-                label.alias("label"), F.lit(is_gold).alias("is_gold"), inside.alias("inside"), overruns.alias("overruns")
+                label.alias("label"),
+                F.lit(is_gold).alias("is_gold"),
+                F.array_distinct(between(predictions, first, last)).alias("inside"),
+                F.array_contains(F.array_compact(beside), label).alias("overruns"),
             )
 
-        gold = F.transform(
-            "gold", lambda span: tally(renamed(span.label, ANNOTATION_ALIGNMENT), True, span.first_token, span.last_token)
-        )
+        def annotated(span: Column) -> Column:
+            return describe(renamed(span.label, ANNOTATION_ALIGNMENT), span.first_token, span.last_token, is_gold=True)
+
         found = runs(
             predictions,
             lambda previous, label: previous == label,
-            lambda first, last: tally(F.get(predictions, first), False, first, last),
+            lambda first, last: describe(F.get(predictions, first), first, last, is_gold=False),
         )
-        return F.concat(gold, F.filter(found, lambda entity: entity.label != OUTSIDE))
+        return F.concat(F.transform("gold", annotated), F.filter(found, lambda entity: entity.label != OUTSIDE))
 
     is_gold, inside = F.col("is_gold"), F.col("inside")
     return (
-        predicted.select(F.inline(let(F.col("predictions"), tallies)))
+        predicted.select(F.inline(let(F.col("predictions"), entities)))
         .groupBy("label")
         .agg(
             F.count_if(is_gold).alias("gold"),

@@ -42,7 +42,9 @@ def _snap(entity: Column, place: Column, bounds: Column, tokens: Column) -> Colu
         start, end = F.get(tokens, found.first_token).start_pos, F.get(tokens, found.last_token).end_pos
         on_tokens = found.first_token <= found.last_token
         placed = complete & ~bounds.empty & on_tokens
-        outcome = F.when(~complete, "incomplete").when(bounds.empty, "empty").when(~on_tokens, "no_token").otherwise(KEPT)
+        outcome = (
+            F.when(~complete, "incomplete").when(bounds.empty, "empty").when(~on_tokens, "no_token").otherwise(KEPT)
+        )
         return F.struct(
             start.alias("start_pos"),
             end.alias("end_pos"),
@@ -65,15 +67,18 @@ def _decide_chain(chain: Column) -> Column:
     def preference(span: Column) -> Column:
         return F.array(span.first_token - span.last_token, span.start_pos, span.entity_index)
 
-    def decide(decided: Column, span: Column) -> Column:
-        blocked = F.exists(
-            decided,
-            lambda other: (other.outcome == KEPT) & (other.start_pos < span.end_pos) & (span.start_pos < other.end_pos),
-        )
-        return F.array_append(decided, F.when(blocked, span.withField("outcome", F.lit("overlap"))).otherwise(span))
+    def admit(kept: Column, span: Column) -> Column:
+        blocked = F.exists(kept, lambda other: (other.start_pos < span.end_pos) & (span.start_pos < other.end_pos))
+        return F.when(blocked, kept).otherwise(F.array_append(kept, span))
+
+    def marked(span: Column, winners: Column) -> Column:
+        lost = span.withField("outcome", F.lit("overlap"))
+        return F.when(F.array_contains(winners, span.entity_index), span).otherwise(lost)
 
     ranked = F.sort_array(F.transform(chain, lambda span: F.struct(preference(span), span.alias("span")))).span
-    return F.when(F.array_size(chain) == 1, chain).otherwise(F.aggregate(ranked, F.slice(chain, 1, 0), decide))
+    admitted = F.aggregate(ranked, F.slice(chain, 1, 0), admit).entity_index
+    decided = let(admitted, lambda winners: F.transform(chain, lambda span: marked(span, winners)))
+    return F.when(F.array_size(chain) == 1, chain).otherwise(decided)
 
 
 def _decide_overlaps(by_start: Column) -> Column:
@@ -140,6 +145,11 @@ def audit(labelled: DataFrame) -> DataFrame:
     return fates.select("sample_id", "entity_index", "label", "outcome", "clamped", "trimmed", "snapped")
 
 
+def kept_entities() -> Column:
+    """For a row of :func:`with_gold`, the kept labels in the layout of ``entities``."""
+    return F.transform("gold", lambda span: F.struct(*[span[field].alias(field) for field in ENTITY_FIELDS]))
+
+
 def tags() -> Column:
     """For a row of :func:`with_gold`, the label of each token."""
     return paint(F.array_size("tokens"), F.col("gold"), OUTSIDE)

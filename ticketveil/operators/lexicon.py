@@ -44,10 +44,14 @@ class TermList:
 
 @dataclass(frozen=True)
 class Sieve:
-    """A bitmap of key checksums: it passes every term and every leading part of a phrase, and little else."""
+    """A bitmap of key checksums: it passes every term and every leading part of a phrase, and little else.
+
+    It also knows the ``lengths`` of each list's terms and the code points that are their ``initials``.
+    """
 
     bitmap: np.ndarray
     lengths: dict[str, list[int]]
+    initials: dict[str, list[int]]
 
     def passes(self, list_name: str, strings: Iterable[str]) -> np.ndarray:
         """For each string, false only if it is neither a term of the list nor the first words of one."""
@@ -68,10 +72,8 @@ class Lexicon:
     def __init__(self, dictionaries: Dictionaries, lists: Collection[TermList], searched: Collection[str]):
         term = F.col("term")
         keyed = [
-            terms.terms(dictionaries)
-            .toDF("term")
-            .select(F.lit(terms.name).alias("list"), terms.key(term).alias("key"), F.length(term).alias("length"))
-            for terms in lists
+            each.terms(dictionaries).toDF("term").withColumns({"list": F.lit(each.name), "key": each.key(term)})
+            for each in lists
         ]
         self._keys = materialize(reduce(DataFrame.union, keyed).distinct())
         sizes = (
@@ -80,14 +82,17 @@ class Lexicon:
             .agg(
                 F.count("*").alias("terms"),
                 F.sum(F.octet_length("key") + _BYTES_PER_ROW).alias("bytes"),
-                F.sort_array(F.collect_set("length")).alias("lengths"),
+                F.collect_set(F.length(term)).alias("lengths"),
+                F.collect_set(F.ascii(term)).alias("initials"),
             )
             .collect()
         )
         self._fits_broadcast = sum(size.bytes for size in sizes) <= BROADCAST_BYTES
         sieved = [size for size in sizes if size.list in searched]
         self.sieve = Sieve(
-            self._bitmap(searched, sum(size.terms for size in sieved)), {size.list: size.lengths for size in sieved}
+            self._bitmap(searched, sum(size.terms for size in sieved)),
+            {size.list: size.lengths for size in sieved},
+            {size.list: size.initials for size in sieved},
         )
 
     def _bitmap(self, list_names: Collection[str], terms: int) -> np.ndarray:

@@ -25,7 +25,8 @@ def train_linear(training: DataFrame, dev: DataFrame, regularizations: Sequence[
     of them in every step, so nothing is left to chance.
     """
     hashing = HashingTF(inputCol="hashes", outputCol="features", numFeatures=SLOTS)
-    examples = materialize(hashing.transform(tagged_tokens(training).groupBy("hashes", "annotation").count()).drop("hashes"))
+    distinct = tagged_tokens(training).groupBy("hashes", "annotation").count()
+    examples = materialize(hashing.transform(distinct).drop("hashes"))
     tags = tag_set(examples)
     labelled = examples.withColumn("label", tag_number(tags))
 
@@ -36,7 +37,8 @@ def train_linear(training: DataFrame, dev: DataFrame, regularizations: Sequence[
         model = LogisticRegression(
             family="multinomial", weightCol="count", regParam=strength, maxIter=MAX_ITERATIONS, standardization=False
         ).fit(labelled)
-        return Tagger(tags, {"embedding": model.coefficientMatrix.toArray().T.copy(), "bias": model.interceptVector.toArray()})
+        embedding = np.ascontiguousarray(model.coefficientMatrix.toArray().T)
+        return Tagger(tags, {"embedding": embedding, "bias": model.interceptVector.toArray()})
 
     with ThreadPoolExecutor() as pool:
         fitted = pool.map(fit, regularizations)

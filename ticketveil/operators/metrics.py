@@ -97,7 +97,9 @@ def run_scores(pairs: DataFrame) -> DataFrame:
 def label_scores(pairs: DataFrame) -> DataFrame:
     """From :func:`label_pairs`: precision, recall and F2 per run and label other than O."""
     scores = _per_label(pairs).where(F.col("label") != OUTSIDE)
-    return scores.select("run_id", "label", "annotated", "predicted", "hits", "label_precision", "label_recall", "label_f2")
+    return scores.select(
+        "run_id", "label", "annotated", "predicted", "hits", "label_precision", "label_recall", "label_f2"
+    )
 
 
 def confusion(pairs: DataFrame) -> DataFrame:
@@ -117,7 +119,11 @@ def confusion(pairs: DataFrame) -> DataFrame:
 def errors(results: DataFrame) -> DataFrame:
     """The words with differing labels, with ``error_kind``: false_positive, false_negative or mislabel."""
     annotation, prediction = F.col("annotation"), F.col("prediction")
-    kind = F.when(annotation == OUTSIDE, "false_positive").when(prediction == OUTSIDE, "false_negative").otherwise("mislabel")
+    kind = (
+        F.when(annotation == OUTSIDE, "false_positive")
+        .when(prediction == OUTSIDE, "false_negative")
+        .otherwise("mislabel")
+    )
     wrong = aligned(results).where((annotation != prediction) & has_letter_or_number(F.col("token")))
     return wrong.select(
         "run_id", "sentence_id", "token_index", kind.alias("error_kind"), "token", annotation, prediction, "sentence"
@@ -168,9 +174,9 @@ def run_changes(results: DataFrame) -> DataFrame:
             F.count_if(~right & ~was_right).alias("still_wrong"),
         )
     )
-    run_ids = results.agg(F.sort_array(F.collect_set("run_id")).alias("ids"))
-    pairs = F.transform("ids", lambda run, k: F.struct(run.alias("run_id"), F.get("ids", k - 1).alias("previous_run_id")))
-    return changes.join(run_ids.select(F.inline(pairs)), ["run_id", "previous_run_id"])
+    run_ids = results.agg(F.sort_array(F.collect_set("run_id")).alias("run_id"))
+    successions = F.arrays_zip("run_id", F.array_prepend("run_id", None).alias("previous_run_id"))
+    return changes.join(run_ids.select(F.inline(successions)), ["run_id", "previous_run_id"])
 
 
 def predicted_entities(results: DataFrame) -> DataFrame:

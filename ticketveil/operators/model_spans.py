@@ -17,7 +17,7 @@ Model = Callable[[list[str]], Iterable[list[tuple[int, int, str, float]]]]
 
 def run_model(docs: DataFrame, load: Callable[[], Model], name: str) -> DataFrame:
     """The spans that any pretrained model finds in ``docs``. Each task calls ``load`` once."""
-    span = pa.struct({"start_pos": pa.int32(), "end_pos": pa.int32(), "entity_type": pa.string(), "score": pa.float64()})
+    span = pa.struct(dict(start_pos=pa.int32(), end_pos=pa.int32(), entity_type=pa.string(), score=pa.float64()))
 
     @F.arrow_udf("array<struct<start_pos: int, end_pos: int, entity_type: string, score: double>>")
     def recognize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

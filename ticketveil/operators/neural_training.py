@@ -62,7 +62,8 @@ def train_neural(
     """
     workers = min(MAX_WORKERS, training.sparkSession.sparkContext.defaultParallelism)
     draw = F.xxhash64(F.lit(schedule.seed), "sample_id", "token_index").alias("draw")
-    tokens = materialize(with_slots(tagged_tokens(training)).select("slots", "annotation", draw).repartition(workers, "draw"))
+    drawn = with_slots(tagged_tokens(training)).select("slots", "annotation", draw)
+    tokens = materialize(drawn.repartition(workers, "draw"))
     dev_tokens, tags = materialize(tagged_tokens(dev)), tag_set(tokens)
     labelled = tokens.select("slots", "draw", tag_number(tags).alias("label"))
     # Tokens take turns in lots, each of which is about what the workers get through between two scorings.
@@ -95,8 +96,9 @@ def _initial_weights(tag_count: int, word_vectors: DataFrame, random: np.random.
     known = np.zeros((SLOTS, dimensions.max(initial=0) + 1))
     known[slots, dimensions] = values
     known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
+    projected = known @ random.normal(size=(known.shape[1], width))
     weights = {
-        "embedding": _INITIAL_SCALE * (random.normal(size=(SLOTS, width)) + known @ random.normal(size=(known.shape[1], width))),
+        "embedding": _INITIAL_SCALE * (random.normal(size=(SLOTS, width)) + projected),
         "bias": np.zeros(width),
         "output": random.normal(size=(HIDDEN_WIDTH, tag_count)) / math.sqrt(HIDDEN_WIDTH),
         "output_bias": np.zeros(tag_count),
@@ -115,7 +117,9 @@ def _averaged_descent(weights: Weights, lot: DataFrame, schedule: Schedule, turn
     }
 
 
-def _local_descent(weights: Weights, schedule: Schedule, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_descent(
+    weights: Weights, schedule: Schedule, turn: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     if not (share := list(batches)):
         return
     # Sorted and seeded by its own rows, a share gives the same weights on every attempt of its task.

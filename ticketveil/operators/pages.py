@@ -33,16 +33,16 @@ def _pages(length: Column, content: Callable[[Column, Column], Column]) -> Colum
     def page(size: Column, start: Column, text_end: Column) -> Column:
         end = F.least(start + 2 * size, text_end)
         held = content(start.cast("int"), end.cast("int"))
-        return F.struct(size.alias("page_size"), start.alias("page_start"), end.alias("page_end"), held.alias("content"))
+        return F.struct(
+            size.alias("page_size"), start.alias("page_start"), end.alias("page_end"), held.alias("content")
+        )
 
     def pages(text_end: Column) -> Column:
+        def of_size(size: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), text_end - 1, size), lambda start: page(size, start, text_end))
+
         needed = F.filter(_sizes(), lambda _, k: F.coalesce(F.get(_sizes(), k - 1), F.lit(0)) < text_end)
-        return F.flatten(
-            F.transform(
-                needed,
-                lambda size: F.transform(F.sequence(F.lit(0), text_end - 1, size), lambda start: page(size, start, text_end)),
-            )
-        )
+        return F.flatten(F.transform(needed, of_size))
 
     return let(length, pages)
 
@@ -55,7 +55,8 @@ def with_matched(spans: DataFrame, docs: DataFrame, start: str = "start_pos", en
     """Add ``matched``, each span's text; null unless the span is a non-empty range of a known text."""
     text, low, high = F.col("text"), F.col(start), F.col(end)
     pages = docs.select("doc_id", F.inline(with_slicer(text, lambda cut: _pages(F.length(text), cut))))
-    matched = F.when(_in_page(low, high), F.substring("content", (low - F.col("page_start")).cast("int") + 1, high - low))
+    offset = (low - F.col("page_start")).cast("int")
+    matched = F.when(_in_page(low, high), F.substring("content", offset + 1, high - low))
     paged = _with_page(spans, low, high).join(pages.hint("merge"), _PAGE_KEY, "left")
     return paged.select(*spans.columns, matched.alias("matched"))
 
@@ -69,11 +70,14 @@ def snap_to_tokens(spans: DataFrame, docs: DataFrame) -> DataFrame:
 
     def describe(found: Column) -> Column:
         on_page = between(tokens, found.first_token, found.last_token)
-        return F.struct(found.first_token.alias("skipped"), on_page.start_pos.alias("starts"), on_page.end_pos.alias("ends"))
+        return F.struct(
+            found.first_token.alias("skipped"), on_page.start_pos.alias("starts"), on_page.end_pos.alias("ends")
+        )
 
+    token_pages = _pages(F.col("length"), lambda low, high: let(token_range(tokens, low, high), describe))
     pages = (
         docs.select("doc_id", F.length("text").alias("length"), tokenize(F.col("text")).alias("tokens"))
-        .select("doc_id", F.inline(_pages(F.col("length"), lambda low, high: let(token_range(tokens, low, high), describe))))
+        .select("doc_id", F.inline(token_pages))
         .select(*_PAGE_KEY, "page_end", "content.*")
     )
     first, last = F.col("first"), F.col("last")

@@ -12,7 +12,7 @@ from ticketveil.detectors.clients import detect_company_names, detect_company_su
 from ticketveil.detectors.urls import detect_urls, url_host
 from ticketveil.functions.dates import utc_month
 from ticketveil.functions.scores import ratio
-from ticketveil.functions.text import with_slicer
+from ticketveil.functions.text import Slicer, with_slicer
 from ticketveil.operators.analyzer import Analyzer
 from ticketveil.operators.anonymize import covered_chars
 from ticketveil.session import materialize
@@ -44,10 +44,11 @@ def queue_profile(settled: DataFrame) -> DataFrame:
 def requester_exposure(settled: DataFrame) -> DataFrame:
     """Per ``requester`` of settled tickets: what they expose, and the share of their text that is hidden."""
     spans, text = F.col("spans"), F.col("text")
-    values = with_slicer(
-        text,
-        lambda cut: F.transform(spans, lambda span: F.array(span.entity_type, F.lower(cut(span.start_pos, span.end_pos)))),
-    )
+
+    def value(span: Column, cut: Slicer) -> Column:
+        return F.array(span.entity_type, F.lower(cut(span.start_pos, span.end_pos)))
+
+    values = with_slicer(text, lambda cut: F.transform(spans, lambda span: value(span, cut)))
     measured = settled.select(
         "requester",
         F.array_size(spans).alias("span_count"),

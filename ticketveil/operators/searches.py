@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 
-from ticketveil.functions.offsets import Pattern, TextBatch, lengths_of, occurrences, ranges, strings_of
+from ticketveil.functions.offsets import Pattern, TextBatch, code_points, lengths_of, occurrences, strings_of
 from ticketveil.operators.lexicon import Sieve
 
 
@@ -128,14 +128,17 @@ class ListedSubstrings(Listed):
 
     def locate(self, batch: TextBatch, sieve: Sieve | None) -> Located:
         tokens = strings_of(batch.tokens.distinct)
-        joined, lengths, found = "".join(tokens), lengths_of(tokens), set()
+        joined, token_ends = "".join(tokens), np.cumsum(lengths_of(tokens))
+        starts = np.flatnonzero(np.isin(code_points(joined), sieve.initials.get(self.list_name, [])))
+        owners, found = np.searchsorted(token_ends, starts, side="right"), set()
         for size in sieve.lengths.get(self.list_name, []):
-            counts = np.maximum(lengths - size + 1, 0)
-            starts, owners = ranges(np.cumsum(lengths) - lengths, counts), np.repeat(np.arange(len(tokens)), counts)
-            passing = sieve.passes(self.list_name, (joined[start : start + size] for start in starts.tolist()))
+            fitting = np.flatnonzero(starts + size <= token_ends[owners])
+            parts = (joined[start : start + size] for start in starts[fitting].tolist())
+            passing = fitting[sieve.passes(self.list_name, parts)]
             found.update(zip(owners[passing], (joined[start : start + size] for start in starts[passing])))
-        parts = sorted(found)
-        return self._sift(batch, sieve, [term for _, term in parts], np.array([owner for owner, _ in parts], np.int64))[0]
+        in_order = sorted(found)
+        terms, owners = [term for _, term in in_order], np.array([owner for owner, _ in in_order], np.int64)
+        return self._sift(batch, sieve, terms, owners)[0]
 
 
 @dataclass(frozen=True)

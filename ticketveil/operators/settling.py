@@ -74,4 +74,5 @@ def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def resolve(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """The spans of :func:`settle`, one per row."""
-    return settle(docs, spans).select("doc_id", F.inline_outer("spans")).dropna(subset="start_pos").select(*SPAN_COLUMNS)
+    exploded = settle(docs, spans).select("doc_id", F.inline_outer("spans"))
+    return exploded.dropna(subset="start_pos").select(*SPAN_COLUMNS)

@@ -93,9 +93,11 @@ def tag_number(tags: Sequence[str]) -> Column:
 def entity_f1(candidates: Mapping[str, Tagger], tokens: DataFrame) -> dict[str, float]:
     """Each candidate's F1 over the whole entities in stored :func:`tagged_tokens`."""
     # The annotation goes through as guess 0, which counts the gold entities along the way.
-    guesses = [tokens.withColumn("prediction", F.col("annotation")), *(each.predict(tokens) for each in candidates.values())]
+    guesses = [tokens.withColumn("prediction", F.col("annotation"))]
+    guesses += [tagger.predict(tokens) for tagger in candidates.values()]
     columns = [F.col("sample_id").alias("sentence_id"), "token_index", "token", "annotation", "prediction"]
-    results = reduce(DataFrame.union, [rows.select(F.lit(n).alias("run_id"), *columns) for n, rows in enumerate(guesses)])
-    counts = predicted_entities(results).groupBy("run_id").agg(F.count("*"), F.count_if("exact_match")).collect()
+    runs = [rows.select(F.lit(n).alias("run_id"), *columns) for n, rows in enumerate(guesses)]
+    entities = predicted_entities(reduce(DataFrame.union, runs))
+    counts = entities.groupBy("run_id").agg(F.count("*"), F.count_if("exact_match")).collect()
     found, exact = (Counter({row.run_id: row[column] for row in counts}) for column in (1, 2))
     return {name: 2 * exact[n] / max(found[0] + found[n], 1) for n, name in enumerate(candidates, start=1)}

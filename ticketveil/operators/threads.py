@@ -16,7 +16,8 @@ TICKET_DELIMITER = "<new_ticket>"
 
 def _pieces(files: DataFrame) -> DataFrame:
     """All pieces, blank ones too; a file without content has a single null piece."""
-    return files.select("file_name", F.posexplode_outer(F.split("content", TICKET_DELIMITER)).alias("piece_index", "text"))
+    pieces = F.split("content", TICKET_DELIMITER)
+    return files.select("file_name", F.posexplode_outer(pieces).alias("piece_index", "text"))
 
 
 def split_threads(files: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ THRESHOLD_STEP = 5
 
 
 def token_profiles(samples: DataFrame, findings: DataFrame) -> DataFrame:
-    """Counts of the tokens that are labelled or flagged, by the ``detectors`` flagging them and their best ``score_pct``.
+    """Counts of labelled or flagged tokens, by the ``detectors`` flagging them and their best ``score_pct``.
 
     ``tokens`` counts them all, ``gold_tokens`` the labelled ones. The size of this summary depends
     on which detectors fire together, not on the number of samples.

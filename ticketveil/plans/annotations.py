@@ -21,7 +21,8 @@ def split_annotations(spark: SparkSession, folder: str, seed: int = 0) -> DataFr
 def reuse_split_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Where the stored split and the samples have drifted apart; the listed samples are stored per split."""
     tables = Tables(spark, folder)
-    return apply_manifest(tables.read("annotated_tickets"), tables.read("split_manifest"), scratch_folder(spark, "splits"))
+    output = scratch_folder(spark, "splits")
+    return apply_manifest(tables.read("annotated_tickets"), tables.read("split_manifest"), output)
 
 
 def entity_distribution(spark: SparkSession, folder: str) -> DataFrame:

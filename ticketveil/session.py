@@ -24,7 +24,8 @@ SETTINGS = {
 
 def build_session() -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("ticketveil").config(map=SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName("ticketveil").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

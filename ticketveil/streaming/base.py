@@ -1,7 +1,11 @@
 """What the streaming jobs share: every input counts once, however often it comes or a job restarts."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,9 +39,10 @@ class StreamJob(ABC):
             finally:
                 rows.unpersist()
 
+        needed = arrivals.select(self.key, *self.columns)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            arrivals.select(self.key, *self.columns)
+            needed.mapInArrow(partial(_without_nearby_repeats, self.key), needed.schema)
             .dropDuplicates([self.key])
             .writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", self.checkpoint)
@@ -48,3 +53,10 @@ class StreamJob(ABC):
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(arrivals).awaitTermination()
+
+
+def _without_nearby_repeats(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a much repeated key. On a stream, Spark would shuffle all its copies to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch[key].dictionary_encode("encode").indices, return_index=True)
+        yield batch.take(firsts)

@@ -21,7 +21,9 @@ class Anonymization(StreamJob):
     key = "doc_id"
     columns = ("path", "text")
 
-    def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer, entities: Collection[str] = ANONYMIZED_TYPES):
+    def __init__(
+        self, spark: SparkSession, folder: str, analyzer: Analyzer, entities: Collection[str] = ANONYMIZED_TYPES
+    ):
         super().__init__(folder)
         self._analyzer = analyzer
         self._entities = entities
@@ -53,7 +55,8 @@ class DailyCounts(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         # The day rides along in the id, which saves joining it back.
-        docs = rows.select(F.struct("doc_id", utc_date(F.col("modified_at")).alias("ticket_day")).alias("doc_id"), "text")
+        day = utc_date(F.col("modified_at")).alias("ticket_day")
+        docs = rows.select(F.struct("doc_id", day).alias("doc_id"), "text")
         counts = (
             self._analyzer.detect(docs, only=self.detectors)
             .groupBy("doc_id.ticket_day", "entity_type")
