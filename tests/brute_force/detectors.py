@@ -55,6 +55,7 @@ class Text:
         self.text, self.lists, self.words = text or "", lists, lists.words
         self.tokens = tokens(text)
         self.strings = [token.text for token in self.tokens]
+        self.between_spaces = find(r"\S+", text)
 
     def findings(self, name):
         best = {}
@@ -67,7 +68,7 @@ class Text:
         return any(token.lower() in words for token in self.strings[max(0, places[0] - 10) : places[-1] + 11])
 
     def word_at(self, position):
-        return next(word for word in find(r"\S+", self.text) if word.start <= position < word.end)
+        return next(word for word in self.between_spaces if word.start <= position < word.end)
 
     def previous(self, i):
         return self.strings[i - 1] if i else ""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketveil.detectors.base import CONTEXT, Rule, boosted, detector, near
 from ticketveil.functions.offsets import Pattern
+from ticketveil.functions.text import number_in
 from ticketveil.operators.allow_lists import is_public_email, is_public_phone
 from ticketveil.operators.dictionaries import Dictionaries
 from ticketveil.operators.searches import Matches
@@ -35,10 +36,9 @@ CLOCK_TIME = Pattern("[0-9]:[0-9]", hint="[0-9]:[0-9]", within_word=True)
 EPOCH_SECONDS = (1420070400, 1924991999)
 
 
-def is_epoch_time(text: Column) -> Column:
+def _is_epoch_time(text: Column) -> Column:
     """True if the text begins with ten digits that read as a present-day Unix time."""
-    seconds = F.regexp_extract(text, "^[0-9]{10}", 0).try_cast("bigint")
-    return F.coalesce(seconds.between(*EPOCH_SECONDS), F.lit(False))
+    return F.coalesce(number_in(text, "^([0-9]{10})").between(*EPOCH_SECONDS), F.lit(False))
 
 
 @detector("EMAIL_ADDRESS", explanation="is an e-mail address with a known top-level domain")
@@ -60,5 +60,5 @@ def detect_defanged_emails(dictionaries: Dictionaries) -> list[Rule]:
 def detect_phones(dictionaries: Dictionaries) -> list[Rule]:
     """Phone numbers, except the centre's public ones, parts of clock times and Unix times."""
     number = F.col("matched")
-    genuine = ~is_public_phone(number, dictionaries) & ~is_epoch_time(number)
+    genuine = ~is_public_phone(number, dictionaries) & ~_is_epoch_time(number)
     return [Rule(Matches(PHONE, unless_word_has=CLOCK_TIME), F.when(genuine, PHONE_SCORE))]

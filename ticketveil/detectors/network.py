@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ticketveil.detectors.base import CONTEXT, Rule, boosted, detector, near
 from ticketveil.detectors.contact import CLOCK_TIME
 from ticketveil.functions.offsets import Pattern
+from ticketveil.functions.text import number_in
 from ticketveil.operators.dictionaries import Dictionaries
 from ticketveil.operators.searches import Matches, Tokens
 
@@ -48,7 +49,7 @@ def detect_defanged_ips(dictionaries: Dictionaries) -> list[Rule]:
 def detect_ports(dictionaries: Dictionaries) -> list[Rule]:
     """Port numbers, but neither the minutes of a clock time nor a line number after a file name."""
     extensions = dictionaries.setting("file_ext")
-    number = F.regexp_extract("matched", r"\A\p{IsWhite_Space}*+([0-9]++)\z", 1).try_cast("int")
+    number = number_in(F.col("matched"), r"\A\p{IsWhite_Space}*+([0-9]++)\z")
     # One character more than the longest extension and its colon, so that a longer word never passes as one.
     lead = max(map(len, extensions), default=0) + 2
     after_file = F.lower(F.regexp_extract("lead", r"([^.\p{IsWhite_Space}]*):\z", 1)).isin(extensions)

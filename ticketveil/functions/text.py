@@ -33,6 +33,11 @@ def contains_any(text: Column, parts: Sequence[str]) -> Column:
     return F.exists(F.lit(list(parts)), lambda part: F.contains(text, part)) if parts else F.lit(False)
 
 
+def number_in(text: Column, pattern: str) -> Column:
+    """The number that the first group of ``pattern`` captures; null if there is none or it is too large."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("bigint")
+
+
 def leading_words(phrase: Column) -> Column:
     """The phrase's first word, its first two words, and so on up to all of them."""
     return F.transform(F.split(phrase, " "), lambda _, k: F.call_function("substring_index", phrase, F.lit(" "), k + 1))

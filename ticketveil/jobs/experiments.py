@@ -77,4 +77,4 @@ def review_run(store: ExperimentStore, run_id: str | None = None) -> Review:
     results = store.tokens(run_id)
     errors = metrics.errors(results)
     lists = [errors.where(F.col("error_kind") == kind) for kind in ("false_positive", "false_negative", "mislabel")]
-    return Review(run_id, metrics.report(results), *lists)
+    return Review(run_id, metrics.report(materialize(metrics.label_pairs(results))), *lists)

@@ -9,8 +9,8 @@ from ticketveil.functions.tokens import shape
 
 FEATURES = ("norm", "prefix", "suffix", "shape", "prev_norm", "prev_shape", "next_norm", "next_shape")
 
-# Words further off, which tell the parts of a long entity from look-alikes.
-WIDER_FEATURES = ("prev2_norm", "prev2_shape", "next2_norm", "next2_shape")
+# Taggers also see the words further off, which tell the parts of a long entity from look-alikes.
+_ALL_FEATURES = (*FEATURES, "prev2_norm", "prev2_shape", "next2_norm", "next2_shape")
 
 # All feature values share this many slots.
 SLOTS = 1 << 13
@@ -55,7 +55,7 @@ def feature_hash(name: str, value: Column) -> Column:
 
 def feature_hashes() -> Column:
     """``hashes``: all features of a row of the feature table, as numbers."""
-    return F.array(*[feature_hash(name, F.col(name)) for name in (*FEATURES, *WIDER_FEATURES)]).alias("hashes")
+    return F.array(*[feature_hash(name, F.col(name)) for name in _ALL_FEATURES]).alias("hashes")
 
 
 def slot_of(hashed: Column) -> Column:
@@ -64,10 +64,11 @@ def slot_of(hashed: Column) -> Column:
 
 
 def with_slots(tokens: DataFrame) -> DataFrame:
-    """Replace ``hashes`` by their ``slots``."""
-    return tokens.withColumn("slots", F.transform("hashes", slot_of)).drop("hashes")
+    """Replace ``hashes`` by their ``slots``, one by one: a lambda would keep the hashing out of generated code."""
+    slots = F.array(*[slot_of(F.col("hashes")[place]) for place in range(len(_ALL_FEATURES))])
+    return tokens.withColumn("slots", slots).drop("hashes")
 
 
 def slot_matrix(slots: pa.ListArray) -> np.ndarray:
     """A batch of ``slots`` with one row per token."""
-    return slots.flatten().to_numpy().reshape(len(slots), len(FEATURES) + len(WIDER_FEATURES))
+    return slots.flatten().to_numpy().reshape(len(slots), len(_ALL_FEATURES))

@@ -29,12 +29,25 @@ def aligned(results: DataFrame) -> DataFrame:
     return results.withColumns({side: renamed(F.col(side), STORED_ALIGNMENT) for side in ("annotation", "prediction")})
 
 
+def _is_tagged() -> Column:
+    return (F.col("annotation") != OUTSIDE) | (F.col("prediction") != OUTSIDE)
+
+
+def _error_kind() -> Column:
+    return (
+        F.when(F.col("annotation") == OUTSIDE, "false_positive")
+        .when(F.col("prediction") == OUTSIDE, "false_negative")
+        .otherwise("mislabel")
+    )
+
+
 def label_pairs(results: DataFrame) -> DataFrame:
-    """Per run and pair of labels, its ``tokens`` and how many of them are ``words`` rather than punctuation."""
+    """Per run and pair of labels, its ``tokens``, and how many are tagged ``words`` rather than punctuation."""
+    is_word = _is_tagged() & has_letter_or_number(F.col("token"))
     return (
         aligned(results)
         .groupBy("run_id", "annotation", "prediction")
-        .agg(F.count("*").alias("tokens"), F.count_if(has_letter_or_number(F.col("token"))).alias("words"))
+        .agg(F.count("*").alias("tokens"), F.count_if(is_word).alias("words"))
     )
 
 
@@ -45,7 +58,7 @@ def _count(amount: str, condition: Column) -> Column:
 def _per_label(pairs: DataFrame) -> DataFrame:
     """Counts and scores per run and label. Except in ``total``, tokens that are O on both sides do not count."""
     annotation, prediction, as_annotation = F.col("annotation"), F.col("prediction"), F.col("side") == 0
-    tagged, agree = (annotation != OUTSIDE) | (prediction != OUTSIDE), annotation == prediction
+    tagged, agree = _is_tagged(), annotation == prediction
     hits, annotated, predicted = F.col("hits"), F.col("annotated"), F.col("predicted")
     return (
         pairs.select("*", F.posexplode(F.array(annotation, prediction)).alias("side", "label"))
@@ -104,42 +117,40 @@ def label_scores(pairs: DataFrame) -> DataFrame:
 
 def confusion(pairs: DataFrame) -> DataFrame:
     """From :func:`label_pairs`: each run's square matrix of ``tokens`` by annotation and prediction, with its zeros."""
-    cells = F.map_from_entries(F.collect_list(F.struct(F.struct("annotation", "prediction"), "tokens")))
-    labels = F.array_union(F.collect_set("annotation"), F.collect_set("prediction"))
-    tokens = F.try_element_at("cells", F.struct("annotation", "prediction"))
+    # Every label gets a line of the matrix, also one that was only ever predicted.
+    cell = F.when(F.col("line") == F.col("annotation"), F.struct("prediction", "tokens"))
+    tokens = F.coalesce(F.try_element_at("cells", F.col("prediction")), F.lit(0))
     return (
-        pairs.groupBy("run_id")
-        .agg(cells.alias("cells"), labels.alias("labels"))
-        .withColumn("annotation", F.explode("labels"))
+        pairs.withColumn("line", F.explode(F.array_distinct(F.array("annotation", "prediction"))))
+        .groupBy("run_id", "line")
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
+        .withColumn("labels", F.collect_list("line").over(Window.partitionBy("run_id")))
         .withColumn("prediction", F.explode("labels"))
-        .select("run_id", "annotation", "prediction", F.coalesce(tokens, F.lit(0)).alias("tokens"))
+        .select("run_id", F.col("line").alias("annotation"), "prediction", tokens.alias("tokens"))
     )
 
 
 def errors(results: DataFrame) -> DataFrame:
     """The words with differing labels, with ``error_kind``: false_positive, false_negative or mislabel."""
-    annotation, prediction = F.col("annotation"), F.col("prediction")
-    kind = (
-        F.when(annotation == OUTSIDE, "false_positive")
-        .when(prediction == OUTSIDE, "false_negative")
-        .otherwise("mislabel")
-    )
-    wrong = aligned(results).where((annotation != prediction) & has_letter_or_number(F.col("token")))
-    return wrong.select(
-        "run_id", "sentence_id", "token_index", kind.alias("error_kind"), "token", annotation, prediction, "sentence"
+    return (
+        aligned(results)
+        .where((F.col("annotation") != F.col("prediction")) & has_letter_or_number(F.col("token")))
+        .withColumn("error_kind", _error_kind())
+        .select("run_id", "sentence_id", "token_index", "error_kind", "token", "annotation", "prediction", "sentence")
     )
 
 
-def histograms(results: DataFrame) -> DataFrame:
-    """Error ``tokens`` per run, ``histogram`` and label. A mislabel counts once for each of its two labels."""
+def histograms(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: errors per run, ``histogram`` and label. A mislabel counts for both its labels."""
     kind = F.col("error_kind")
     return (
-        errors(results)
-        .unpivot(["run_id", "error_kind"], ["annotation", "prediction"], "side", "label")
+        pairs.where((F.col("annotation") != F.col("prediction")) & (F.col("words") > 0))
+        .withColumn("error_kind", _error_kind())
+        .unpivot(["run_id", "error_kind", "words"], ["annotation", "prediction"], "side", "label")
         .where(F.col("label") != OUTSIDE)
         .withColumn("histogram", F.when(kind == "mislabel", F.concat_ws("_", kind, "side")).otherwise(kind))
         .groupBy("run_id", "histogram", "label")
-        .agg(F.count("*").alias("tokens"))
+        .agg(F.sum("words").alias("tokens"))
     )
 
 
@@ -208,11 +219,11 @@ def predicted_entities(results: DataFrame) -> DataFrame:
     )
 
 
-def report(results: DataFrame) -> DataFrame:
-    """The run metrics and error histograms as rows of ``section``, ``item`` and ``amount``."""
+def report(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: the run metrics and histograms as rows of ``section``, ``item`` and ``amount``."""
     metrics = (
-        run_scores(label_pairs(results))
+        run_scores(pairs)
         .select("run_id", F.lit("metric").alias("section"), *[F.col(name).cast("double") for name in RUN_METRICS])
         .unpivot(["run_id", "section"], list(RUN_METRICS), "item", "amount")
     )
-    return metrics.union(histograms(results))
+    return metrics.union(histograms(pairs))

@@ -41,7 +41,7 @@ def list_token_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Which labels each run most often raises wrongly, misses or confuses."""
-    return metrics.histograms(_results(spark, folder))
+    return metrics.histograms(_pairs(spark, folder))
 
 
 def top_error_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "nullValue": " <null> ",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A file with line breaks inside its cells is read by a single task, so files are kept small.
+    "maxRecordsPerFile": 250_000,
 }
 
 _COLUMN_TYPES = {
