@@ -67,7 +67,9 @@ def test_detectors_are_added_replaced_and_removed_by_name(spark, analyzer):
     assert analyzer.detector_names == DETECTORS
 
 
-def test_bad_configuration_is_refused(analyzer):
+def test_bad_configuration_is_refused(spark, analyzer):
+    with pytest.raises(ValueError, match="unknown entity types: PERSN"):
+        analyzer.spans(docs_of(spark), ["PERSN", "US_SSN"])
     with pytest.raises(ValueError, match="unknown detectors: detect_nothing"):
         analyzer.without("detect_nothing")
     for pattern, score, context in (("(", 0.5, []), ("x", 1.5, []), ("x", 0.5, "word")):
@@ -93,8 +95,9 @@ def test_a_pretrained_model_plugs_in(spark, analyzer):
         return lambda texts: [[(0, 5, "NRP", 0.8), (0, 5, "DATE_TIME", 0.9), (3, 99, "NRP", 0.9)] for _ in texts]
 
     docs = docs_of(spark, "Welsh team", None)
-    findings = analyzer.analyze(docs, ["NRP", "DATE_TIME"], run_model(docs, load, "stub"))
-    assert rows(findings) == [(0, 0, 5, "NRP", 0.8, "Welsh", "model", "N/A")]
+    guesses = run_model(docs, load, "stub")
+    for entities in (None, ["NRP"]):
+        assert rows(analyzer.analyze(docs, entities, guesses)) == [(0, 0, 5, "NRP", 0.8, "Welsh", "model", "N/A")]
 
 
 def test_phone_numbers_are_checked_against_their_plan(spark, tables):

@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketveil.detectors.custom import parse_patterns
@@ -220,7 +221,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ticketveil").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except (ValueError, FileExistsError, FileNotFoundError, UnknownRunError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, UnknownRunError, AnalysisException) as error:
         print(f"ticketveil: {error}", file=sys.stderr)
         return 1
     return 0

@@ -30,6 +30,8 @@ class Conversion:
 def import_annotations(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:
     """The numbered samples of the JSON files that match a glob. What is set aside is written with its reason."""
     entries = materialize(annotations.parse_entries(read_matching(spark, pattern)))
+    if entries.isEmpty():
+        logger.warning("%s matches no file with annotations", pattern)
     annotations.rejected(entries).hint("rebalance").write.parquet(rejected_folder)
     return annotations.number_samples(annotations.accepted(entries))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketveil.detectors import BUILT_IN
 from ticketveil.detectors.base import Detector
-from ticketveil.entities import MODEL_TYPES
+from ticketveil.entities import ANONYMIZED_TYPES, MODEL_TYPES
 from ticketveil.operators.detection import Detection
 from ticketveil.operators.dictionaries import Dictionaries
 from ticketveil.operators.model_spans import usable, within_text
@@ -41,6 +41,13 @@ class Analyzer:
         """The names of the registered detectors, sorted."""
         return sorted(self._detectors)
 
+    @property
+    def entity_types(self) -> set[str]:
+        """The types that may be asked for: those of the detectors, the tagger and outside models."""
+        of_detectors = {name for detector in self._detectors.values() for name in detector.entity_types}
+        of_tagger = self._tagger.entity_types if self._tagger else ()
+        return {*of_detectors, *of_tagger, *MODEL_TYPES, *ANONYMIZED_TYPES}
+
     def with_detectors(self, *detectors: Detector) -> "Analyzer":
         """An analyzer with these detectors added, each in place of any that has its name."""
         return Analyzer(self._dictionaries, [*self._detectors.values(), *detectors], self._tagger)
@@ -73,6 +80,9 @@ class Analyzer:
         return _of_types(self._detection(entities, only).run(docs), entities)
 
     def _detection(self, entities: Collection[str] | None, only: Collection[str] | None = None) -> Detection:
+        # A misspelt type would otherwise leave its data readable without a word of warning.
+        if unknown := sorted(set(entities or ()) - self.entity_types):
+            raise ValueError(f"unknown entity types: {', '.join(unknown)}")
         chosen = tuple(
             detector
             for detector in self._named(self._detectors if only is None else only)

@@ -29,6 +29,11 @@ class Tagger:
     tags: Sequence[str]
     weights: Weights
 
+    @property
+    def entity_types(self) -> set[str]:
+        """The types that its spans can have."""
+        return {ANNOTATION_ALIGNMENT.get(tag, tag) for tag in self.tags if tag != OUTSIDE}
+
     def predict(self, tokens: DataFrame) -> DataFrame:
         """Replace the feature ``hashes`` of each token by a ``prediction`` and the ``confidence`` in it."""
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression takes longer than building the analyzer's plan.
@@ -25,7 +27,14 @@ SETTINGS = {
 def build_session() -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
     builder = SparkSession.builder.appName("ticketveil").config(map=SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, shuffle_width(spark))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -36,7 +45,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticketveil-"))
     return context.getCheckpointDir()
@@ -60,8 +69,9 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or the number of cores if that is more."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Partitions for rows whose size says little about their work: all cores, or on a cluster more if configured."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
