@@ -85,9 +85,9 @@ def test_oversized_settings_are_refused(monkeypatch, tables):
 
 def test_all_lists_may_be_empty_and_text_need_not_be_valid(spark):
     empty = Dictionaries(local_table(spark, [], "kind string, entry string"))
-    # A deliberately corrupted text: it starts with a byte that is not UTF-8.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xff code 482913").cast("string").alias("text"))
-    assert anonymize(docs, Analyzer(empty).spans(docs)).first().anonymized_text == "\ufffd code <PASSWORD_CODE>"
+    # A deliberately corrupted text: it starts with a character that is cut off after its first byte.
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xe2 code 482913.").cast("string").alias("text"))
+    assert anonymize(docs, Analyzer(empty).spans(docs)).first().anonymized_text == "\ufffd code <PASSWORD_CODE>."
 
 
 def test_a_pretrained_model_plugs_in(spark, analyzer):

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import spans as brute
 from tests.brute_force.text import overlapped, tokens
@@ -51,6 +52,17 @@ def test_operator_equals_comparing_all_pairs(spark, spans_by_doc, operator, rule
     assert_same(operator(table), [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in rule(found)])
 
 
+@pytest.mark.parametrize(
+    "operator", [spans.drop_dominated, spans.merge_overlapping, spans.drop_contained, spans.keep_longest]
+)
+def test_spans_of_one_document_are_spread_over_the_tasks(spark, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = local_table(session, [(1, start, start + 5, "A", 0.5) for start in range(0, 90_000, 9)], SCHEMA)
+    sizes = dict(operator(table).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 10_000 and max(sizes.values()) < 2_500
+
+
 def test_spans_of_any_length_get_their_text_and_tokens(spark):
     text = "\ufeffé😀 word  a.b " * 3000
     edges = [size + step for size in (0, *pages.PAGE_SIZES[:2], 2 * pages.PAGE_SIZES[0]) for step in (-1, 0, 1)]

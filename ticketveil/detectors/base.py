@@ -52,7 +52,7 @@ def scores_if_listed(terms: TermList, term: Column, new_score: float) -> Lookup:
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A search, and Spark expressions over its concordance rows that judge each hit.
+    """A search, and Spark expressions over its concordance rows that score each hit.
 
     Attributes:
         search: Where to look.

@@ -43,14 +43,14 @@ class Detection:
     def run(self, docs: DataFrame, with_text: bool = True) -> DataFrame:
         """One row per detector and range found in ``docs(doc_id, text)``, if wanted with its ``matched`` text."""
         sieve = self._lexicon.sieve if self._lexicon else None
-        hits = concordance(docs, [rule.search for rule in self._rules], sieve, self._nesting).select(*self._judgement)
+        hits = concordance(docs, [rule.search for rule in self._rules], sieve, self._nesting).select(*self._assessment)
         for keys, revised_score in self._lookups:
             hits = self._lexicon.mark(hits.withColumn("key", F.explode_outer(keys)), F.hash("doc_id", "site.start_pos"))
             hits = hits.withColumn("score", revised_score).drop("listed")
         return self._findings(hits, ["matched"] if with_text else [])
 
     @cached_property
-    def _judgement(self) -> list[Column]:
+    def _assessment(self) -> list[Column]:
         """All that the rules make of a hit's context, so that only narrow rows go on to the joins.
 
         ``site`` is the range in the document that the hit speaks about. Types travel as numbers,

@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ MAX_WORKERS = 128
 _INITIAL_SCALE = 0.05
 _CONTEXT_DIMENSIONS = 32
 
+# Each token draws a number below this, which decides its worker and its lot.
+_DRAWS = 1 << 62
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -61,22 +65,33 @@ def train_neural(
     Words start from ``word_vectors(word, vector)``; by default the :func:`context_vectors` of the training texts.
     """
     workers = min(MAX_WORKERS, training.sparkSession.sparkContext.defaultParallelism)
-    draw = F.xxhash64(F.lit(schedule.seed), "sample_id", "token_index").alias("draw")
+    draw = F.pmod(F.xxhash64(F.lit(schedule.seed), "sample_id", "token_index"), _DRAWS).alias("draw")
     drawn = with_slots(tagged_tokens(training)).select("slots", "annotation", draw)
-    tokens = materialize(drawn.repartition(workers, "draw"))
-    dev_tokens, tags = materialize(tagged_tokens(dev)), tag_set(tokens)
-    labelled = tokens.select("slots", "draw", tag_number(tags).alias("label"))
-    # Tokens take turns in lots, each of which is about what the workers get through between two scorings.
-    lots = max(1, math.ceil(tokens.count() / (workers * schedule.score_every * schedule.batch_tokens)))
-
-    vectors = context_vectors(training) if word_vectors is None else word_vectors
-    weights = _initial_weights(len(tags), vectors, np.random.default_rng(schedule.seed))
-    scores, best, best_step = {}, Tagger(tags, weights), 0
-    for turn, step in enumerate(range(schedule.score_every, schedule.max_steps + 1, schedule.score_every)):
-        weights = _averaged_descent(weights, labelled.where(F.pmod("draw", lots) == turn % lots), schedule, turn)
-        score = entity_f1({"latest": Tagger(tags, weights)}, dev_tokens)["latest"]
+    tokens = drawn.repartition(workers, "draw").sortWithinPartitions("draw").persist()
+    try:
+        tags, vectors = tag_set(tokens), context_vectors(training) if word_vectors is None else word_vectors
+        untrained = Tagger(tags, _initial_weights(len(tags), vectors, np.random.default_rng(schedule.seed)))
+        labelled = tokens.select("slots", "draw", tag_number(tags).alias("label"))
+        lots = _lots(labelled, workers * schedule.score_every * schedule.batch_tokens)
+        return _train(untrained, lots, materialize(tagged_tokens(dev)), schedule)
+    finally:
+        tokens.unpersist()
+
+
+def _lots(tokens: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Random lots of about ``size`` tokens, in turn and without end. Each is a range of the sorted cache."""
+    width = math.ceil(_DRAWS / max(1, math.ceil(tokens.count() / size)))
+    for low in cycle(range(0, _DRAWS, width)):
+        yield tokens.where(F.col("draw").between(low, low + width - 1))
+
+
+def _train(tagger: Tagger, lots: Iterator[DataFrame], dev_tokens: DataFrame, schedule: Schedule) -> Training:
+    scores, best, best_step = {}, tagger, 0
+    for step, lot in zip(range(schedule.score_every, schedule.max_steps + 1, schedule.score_every), lots):
+        tagger = Tagger(tagger.tags, _averaged_descent(tagger.weights, lot, schedule, step))
+        score = entity_f1({"latest": tagger}, dev_tokens)["latest"]
         if score > max(scores.values(), default=-1):
-            best, best_step = Tagger(tags, weights), step
+            best, best_step = tagger, step
         scores[f"step={step}"] = score
         if step - best_step >= schedule.patience:
             break
@@ -106,9 +121,9 @@ def _initial_weights(tag_count: int, word_vectors: DataFrame, random: np.random.
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _averaged_descent(weights: Weights, lot: DataFrame, schedule: Schedule, turn: int) -> Weights:
+def _averaged_descent(weights: Weights, lot: DataFrame, schedule: Schedule, step: int) -> Weights:
     schema = ", ".join(f"{name} binary" for name in weights)
-    outcomes = lot.mapInArrow(partial(_local_descent, weights, schedule, turn), schema).toArrow()
+    outcomes = lot.mapInArrow(partial(_local_descent, weights, schedule, step), schema).toArrow()
     if not len(outcomes):
         return weights
     return {
@@ -118,13 +133,13 @@ def _averaged_descent(weights: Weights, lot: DataFrame, schedule: Schedule, turn
 
 
 def _local_descent(
-    weights: Weights, schedule: Schedule, turn: int, batches: Iterator[pa.RecordBatch]
+    weights: Weights, schedule: Schedule, step: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if not (share := list(batches)):
         return
     # Sorted and seeded by its own rows, a share gives the same weights on every attempt of its task.
     tokens = pa.concat_batches(share).sort_by("draw")
-    random = np.random.default_rng([schedule.seed, turn, tokens["draw"][0].as_py() % 2**32])
+    random = np.random.default_rng([schedule.seed, step, tokens["draw"][0].as_py() % 2**32])
     slots, labels = slot_matrix(tokens["slots"]), tokens["label"].to_numpy()
     order = np.resize(random.permutation(len(tokens)), (schedule.score_every, schedule.batch_tokens))
     learnt = descend(weights, ((slots[rows], labels[rows]) for rows in order), random)

@@ -67,8 +67,11 @@ def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     gathered = F.col("spans")
     settled = with_slicer(F.col("text"), lambda cut: _bridged(gathered, cut, clip=True))
-    return docs.join(_gather(outermost, "start_pos", "end_pos", "entity_type"), "doc_id", "left").withColumn(
-        "spans", F.when(gathered.isNotNull(), settled).otherwise(F.array())
+    return (
+        # Offsets were counted in the repaired text, so a text with broken bytes must be cut in that form.
+        docs.withColumn("text", F.make_valid_utf8("text"))
+        .join(_gather(outermost, "start_pos", "end_pos", "entity_type"), "doc_id", "left")
+        .withColumn("spans", F.when(gathered.isNotNull(), settled).otherwise(F.array()))
     )
 
 

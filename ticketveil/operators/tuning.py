@@ -1,4 +1,4 @@
-"""Which detectors and which score threshold serve a centre best, judged by its annotated samples."""
+"""Which detectors and which score threshold serve a centre best, measured on its annotated samples."""
 
 from collections.abc import Sequence
 from fractions import Fraction

@@ -6,7 +6,7 @@ WITH aligned AS (
     )
     FROM experiment_rows
 ),
-judged AS (SELECT *, annotation = prediction AS is_right FROM aligned),
+marked AS (SELECT *, annotation = prediction AS is_right FROM aligned),
 runs AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id FROM (SELECT DISTINCT run_id FROM aligned))
 SELECT runs.run_id, runs.previous_run_id, later.annotation AS label,
     count(*) AS shared_tokens,
@@ -14,7 +14,7 @@ SELECT runs.run_id, runs.previous_run_id, later.annotation AS label,
     count(*) FILTER (earlier.is_right AND NOT later.is_right) AS regressed,
     count(*) FILTER (NOT earlier.is_right AND NOT later.is_right) AS still_wrong
 FROM runs
-JOIN judged AS later ON later.run_id = runs.run_id
-JOIN judged AS earlier ON earlier.run_id = runs.previous_run_id
+JOIN marked AS later ON later.run_id = runs.run_id
+JOIN marked AS earlier ON earlier.run_id = runs.previous_run_id
     AND earlier.sentence_id = later.sentence_id AND earlier.token_index = later.token_index
 GROUP BY ALL
