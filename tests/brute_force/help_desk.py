@@ -13,7 +13,7 @@ from tests.brute_force import annotations, spans
 from tests.brute_force.annotations import ALIGNMENT, divide, pii_scores
 from tests.brute_force.detectors import DETECTORS, Lists, Text
 from tests.brute_force.text import find, is_blank, overlapped, sentences, shape, tokens
-from ticketveil.entities import ANONYMIZED_TYPES, MODEL_TYPES, TECHNICAL_SECRETS
+from ticketveil.schemas import ANONYMIZED_TYPES, MODEL_TYPES, TECHNICAL_SECRETS
 
 
 def grouped(pairs):

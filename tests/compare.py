@@ -2,27 +2,22 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from ticketveil.sources.tables import SCHEMAS
-
-
-def _tuples(table):
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
 
 def rows(frame):
     """A DataFrame's rows as tuples, with timestamps that know their time zone."""
-    return _tuples(frame.toArrow())
+    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
 def sql_rows(statement, folder):
     """The rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return database.execute(statement).fetchall()
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import SparkSession
 
 from tests.brute_force.help_desk import HelpDesk
 from tests.odd_rows import odd_rows
-from ticketveil import Analyzer
-from ticketveil.session import SETTINGS
-from ticketveil.sources.tables import Tables
+from ticketveil import Analyzer, Dictionaries
+from ticketveil.cli import SPARK_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +20,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "4g")
-        .config(map=SETTINGS)
+        .config(map=SPARK_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -41,10 +40,11 @@ def help_desk(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(spark, help_desk):
-    return Tables(spark, help_desk.folder)
+def dictionary_tables(spark, help_desk):
+    names = ("word_lists", "user_accounts", "companies", "projects")
+    return [spark.read.parquet(f"{help_desk.folder}/{name}.parquet") for name in names]
 
 
 @pytest.fixture(scope="session")
-def analyzer(tables):
-    return Analyzer(tables.all_dictionaries())
+def analyzer(dictionary_tables):
+    return Analyzer(Dictionaries(*dictionary_tables))

@@ -1,25 +1,21 @@
 """The analyzer as a library. All personal data and codes in here are made up for the tests."""
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force.detectors import DETECTORS
 from tests.compare import assert_same, rows
 from ticketveil import Analyzer, Dictionaries, anonymize
-from ticketveil.detectors.custom import CustomPattern, parse_patterns
-from ticketveil.detectors.numbering_plans import valid_phones
-from ticketveil.entities import ANONYMIZED_TYPES
 from ticketveil.functions import offsets
-from ticketveil.operators import dictionaries, lexicon
-from ticketveil.operators.model_spans import run_model
-from ticketveil.plans.detection import validate_phone_numbering
-from ticketveil.session import local_table
+from ticketveil.operators.detection import CustomPattern
+from ticketveil.operators.phone_numbers import validate_phone_numbering
+from ticketveil.operators.spans import run_model
+from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.sources import dictionaries
 
 
 def docs_of(spark, *texts):
-    return local_table(spark, list(enumerate(texts)), "doc_id bigint, text string")
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
 
 
 def test_a_ticket_is_anonymized(spark, analyzer):
@@ -39,11 +35,12 @@ def test_a_ticket_is_anonymized(spark, analyzer):
     )
 
 
-def test_findings_do_not_depend_on_broadcast_sieve_or_portions(monkeypatch, tables, help_desk):
-    monkeypatch.setattr(lexicon, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lexicon, "MAX_SIEVE_WORDS", 64)
+def test_findings_do_not_depend_on_broadcast_sieve_or_portions(spark, monkeypatch, dictionary_tables, help_desk):
+    monkeypatch.setattr(dictionaries, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(dictionaries, "MAX_SIEVE_WORDS", 64)
     monkeypatch.setattr(offsets, "_PORTION_BYTES", 4096)
-    findings = Analyzer(tables.all_dictionaries()).detect(tables.tickets())
+    tickets = spark.read.parquet(f"{help_desk.folder}/tickets.parquet").dropDuplicates(["doc_id"])
+    findings = Analyzer(Dictionaries(*dictionary_tables)).detect(tickets)
     assert_same(findings, [(*row, name) for name in DETECTORS for row in help_desk.detect(name)])
 
 
@@ -58,7 +55,7 @@ def test_detectors_are_added_replaced_and_removed_by_name(spark, analyzer):
         },
         {"name": "detect_ssns", "entity_type": "US_SSN", "pattern": r"\b\d{9}\b", "score": 0.3},
     ]
-    custom = analyzer.with_detectors(*[pattern.detector() for pattern in parse_patterns(json.dumps(configuration))])
+    custom = analyzer.with_detectors(*[CustomPattern(**fields).detector() for fields in configuration])
     docs = docs_of(spark, "KEY to Room 12, 123-45-6789 or 123456789, a@lab.example.org")
     findings = custom.without("detect_emails").analyze(docs, ["ROOM", "US_SSN", "EMAIL_ADDRESS"])
     assert_same(
@@ -77,14 +74,14 @@ def test_bad_configuration_is_refused(spark, analyzer):
             CustomPattern("broken", "TYPE", pattern, score, context)
 
 
-def test_oversized_settings_are_refused(monkeypatch, tables):
+def test_oversized_settings_are_refused(monkeypatch, dictionary_tables):
     monkeypatch.setattr(dictionaries, "MAX_SETTINGS", 3)
     with pytest.raises(ValueError, match="3 entries"):
-        tables.dictionaries().setting("tld")
+        Dictionaries(*dictionary_tables).settings.get("tld")
 
 
 def test_all_lists_may_be_empty_and_text_need_not_be_valid(spark):
-    empty = Dictionaries(local_table(spark, [], "kind string, entry string"))
+    empty = Dictionaries(spark.createDataFrame([], "kind string, entry string"))
     # A deliberately corrupted text: it starts with a character that is cut off after its first byte.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xe2 code 482913.").cast("string").alias("text"))
     assert anonymize(docs, Analyzer(empty).spans(docs)).first().anonymized_text == "\ufffd code <PASSWORD_CODE>."
@@ -100,7 +97,12 @@ def test_a_pretrained_model_plugs_in(spark, analyzer):
         assert rows(analyzer.analyze(docs, entities, guesses)) == [(0, 0, 5, "NRP", 0.8, "Welsh", "model", "N/A")]
 
 
-def test_phone_numbers_are_checked_against_their_plan(spark, tables):
+def test_phone_numbers_are_checked_against_their_plan(spark, dictionary_tables, tmp_path):
+    def folder_with(name, *texts):
+        docs_of(spark, *texts).write.parquet(f"{tmp_path}/{name}/tickets.parquet")
+        dictionary_tables[0].write.parquet(f"{tmp_path}/{name}/word_lists.parquet")
+        return f"{tmp_path}/{name}"
+
     valid = {
         "+44 (0)20 7946 0958": ("GB", "+442079460958"),
         "020 7946 0958": ("GB", "+442079460958"),
@@ -113,13 +115,13 @@ def test_phone_numbers_are_checked_against_their_plan(spark, tables):
     }
     invalid = ["+44 20 7946", "+999 1234 5678", "114-555-0199", "302-155-0199", "1700000000", "219-555-0100"]
     look_alikes = ["2024-02-20 11:11:55", "12:30,3025550199", "residual=0.8603351234"]
-    docs = docs_of(spark, *[f"ring {number} 2024 or so" for number in valid], *invalid, *look_alikes, None)
-    found = valid_phones(docs, tables.dictionaries()).select("start_pos", "end_pos", "matched", "region", "e164")
+    folder = folder_with("mixed", *[f"ring {number} 2024 or so" for number in valid], *invalid, *look_alikes, None)
+    found = validate_phone_numbering(spark, folder).select("start_pos", "end_pos", "matched", "region", "e164")
     assert_same(found, [(5, 5 + len(number), number, *reading) for number, reading in valid.items()])
 
-    ambiguous = docs_of(spark, "01 99 00 12 34")
+    ambiguous = folder_with("ambiguous", "01 99 00 12 34")
     for regions in (["FR", "GB"], ["GB", "FR"]):
-        assert valid_phones(ambiguous, tables.dictionaries(), regions).first().region == regions[0]
+        assert validate_phone_numbering(spark, ambiguous, regions).first().region == regions[0]
 
 
 def test_valid_phones_in_tickets_largely_agree_with_the_plain_detector(spark, help_desk):

@@ -40,7 +40,7 @@ def test_patterns_come_from_a_file(spark, run, tmp_path):
         '[{"name": "rooms", "entity_type": "ROOM", "pattern": "R[0-9]+", "score": 1}]'
     )
     options = ["--patterns", tmp_path / "patterns.json", "--entities", "ROOM"]
-    spark.sql("SELECT 1L AS doc_id, 'in R12' AS text").write.parquet(f"{tmp_path}/in")
+    spark.createDataFrame([(1, "in R12")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/in")
     run("anonymize-table", tmp_path / "in", tmp_path / "out", *options)
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(1, 1, 3, "in <ROOM>")]
     assert run("try-text", "in R12", *options).endswith("in <ROOM>")

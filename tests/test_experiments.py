@@ -1,16 +1,12 @@
 """Storing, logging and reviewing experiments. The personal data in here is made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
-from ticketveil import Analyzer
-from ticketveil.detectors.contact import detect_phones
-from ticketveil.detectors.secrets import detect_ssns
-from ticketveil.jobs.experiments import review_run, run_experiment
-from ticketveil.operators.metrics import RUN_METRICS
-from ticketveil.session import local_table
-from ticketveil.sources.experiments import ExperimentStore, UnknownRunError
-from ticketveil.sources.tables import SCHEMAS
+from ticketveil import schemas
+from ticketveil.plans.evaluation import run_experiment
+from ticketveil.plans.experiments import CSV_OPTIONS, RUN_METRICS, UnknownRunError, load_run, review_run, stored_runs
 
 
 def test_awkward_tokens_survive_the_csv_files(spark, tmp_path):
@@ -33,49 +29,47 @@ def test_awkward_tokens_survive_the_csv_files(spark, tmp_path):
         "😀",
         "x" * 100_000,
     ]
-    stored = [("", 1, index, token, "O", "O", token and f"{token} and {token}") for index, token in enumerate(tokens)]
-    store = ExperimentStore(spark, str(tmp_path))
-    run_id = store.add_run(local_table(spark, stored, SCHEMAS["experiment_rows"]).drop("run_id"))
-    assert_same(store.tokens(run_id), [(run_id, *row[1:]) for row in stored])
+    stored = [("7", 1, index, token, "O", "O", token and f"{token} and {token}") for index, token in enumerate(tokens)]
+    results = spark.createDataFrame(stored, schemas.EXPERIMENT_ROWS)
+    results.write.options(**CSV_OPTIONS).partitionBy("run_id").csv(f"{tmp_path}/tokens")
+    assert_same(load_run(spark, str(tmp_path), "7"), stored)
 
 
-def test_runs_are_logged_listed_and_reviewed(spark, tables, tmp_path):
+def test_runs_are_logged_listed_and_reviewed(spark, analyzer, tmp_path):
     labels = [(0, 11, "SSN"), (13, 16, "CLIENT_NAME"), (18, 30, "ID_NUMBER")]
-    samples = local_table(
-        spark, [(1, "123-45-6789, Kim, 302-555-0199. Or 3025550198", labels)], SCHEMAS["annotated_tickets"]
-    )
-    analyzer, store = Analyzer(tables.dictionaries(), [detect_ssns, detect_phones]), ExperimentStore(
-        spark, str(tmp_path)
+    samples = spark.createDataFrame(
+        [(1, "123-45-6789, Kim, 302-555-0199. Or 3025550198", labels)], schemas.ANNOTATED_TICKETS
     )
+    analyzer = analyzer.without(*set(analyzer.detector_names) - {"detect_ssns", "detect_phones"})
     empty = run_experiment(samples.limit(0), analyzer, str(tmp_path))
     full = run_experiment(samples, analyzer, str(tmp_path), model_name="two rules")
-    assert store.run_ids() == [full.run_id, empty.run_id]
+    assert stored_runs(spark, str(tmp_path)) == [full.run_id, empty.run_id]
     assert set(empty.scores.first()) == {0}
 
-    log, scores = store.log(full.run_id), full.scores.first().asDict()
-    assert log["scores"] == scores and log["parameters"]["model_name"] == "two rules"
+    log = spark.read.json(f"{tmp_path}/logs/run_id={full.run_id}/experiment").first()
+    scores = full.scores.first().asDict()
+    assert log["scores"].asDict() == scores and log["parameters"]["model_name"] == "two rules"
     assert log["label_mapping"]["SSN"] == "US_SSN" and len(log["dataset_hash"]) == 64
-    assert spark.read.csv(f"{store.logs_folder}/run_id={full.run_id}/confusion_matrix", header=True).count() == 5 * 5
+    assert spark.read.csv(f"{tmp_path}/logs/run_id={full.run_id}/confusion_matrix", header=True).count() == 5 * 5
 
-    review = review_run(store)
-    assert_same(
-        review.report.where("section = 'metric'").select("item", "amount"), [(n, scores[n]) for n in RUN_METRICS]
-    )
+    review = review_run(spark, str(tmp_path))
+    metrics = review.report.where(F.col("section") == "metric").select("item", "amount")
+    assert_same(metrics, [(name, scores[name]) for name in RUN_METRICS])
     assert rows(review.false_positives.select("token", "sentence")) == [("3025550198", "Or 3025550198")]
     assert rows(review.false_negatives.select("token", "annotation")) == [("Kim", "PERSON")]
     assert review.mislabels.count() == 3
-    assert review_run(store, empty.run_id).report.isEmpty()
+    assert review_run(spark, str(tmp_path), empty.run_id).report.isEmpty()
 
 
 def test_results_of_other_tools_need_only_the_main_columns(spark, tmp_path):
     run = tmp_path / "tokens" / "run_id=20240101-000000"
     run.mkdir(parents=True)
     (run / "results.csv").write_text(",sentence_id,token,annotation,prediction\n0,0,NA,CLIENT_NAME,O\n")
-    review = review_run(ExperimentStore(spark, str(tmp_path)))
+    review = review_run(spark, str(tmp_path))
     assert rows(review.false_negatives.select("token", "annotation", "sentence")) == [("NA", "PERSON", None)]
 
 
 @pytest.mark.parametrize("run_id", [None, "20200101-000000"])
 def test_unknown_runs_are_reported(spark, tmp_path, run_id):
     with pytest.raises(UnknownRunError):
-        review_run(ExperimentStore(spark, str(tmp_path)), run_id)
+        review_run(spark, str(tmp_path), run_id)

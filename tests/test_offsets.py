@@ -10,18 +10,18 @@ from hypothesis import strategies as st
 
 from tests.brute_force.text import searchable, tokens
 from tests.odd_rows import FRAGMENTS, SEPARATORS
-from ticketveil.detectors import contact, network, numbering_plans, postal, secrets, urls
 from ticketveil.functions import offsets
 from ticketveil.functions.offsets import Pattern, TextBatch, portions
+from ticketveil.operators import detection, phone_numbers
 
 PATTERNS = {
     **{
         name: value
-        for module in (contact, network, numbering_plans, postal, secrets, urls)
+        for module in (detection, phone_numbers)
         for name, value in vars(module).items()
         if isinstance(value, Pattern)
     },
-    **{f"FINGERPRINT_{n}": pattern for n, pattern in enumerate(secrets.FINGERPRINTS)},
+    **{f"FINGERPRINT_{n}": pattern for n, pattern in enumerate(detection.FINGERPRINTS)},
 }
 
 ADDRESS_PARTS = [

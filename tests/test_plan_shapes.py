@@ -5,7 +5,8 @@ from operator import attrgetter
 
 import pytest
 
-from ticketveil.plans import annotations, anonymization, detection, evaluation, experiments, reports, spans, text
+from ticketveil.operators import detection, spans, tokens
+from ticketveil.plans import annotations, anonymization, evaluation, experiments, reports
 
 
 def executed_plan(frame, capsys):
@@ -23,7 +24,7 @@ def executed_plan(frame, capsys):
         (anonymization.anonymize_documents, "documents", 1),
         (reports.pii_profile_by_queue, "tickets", 1),
         (spans.expand_spans_to_tokens, "tickets", 1),
-        (text.split_sentences, "tickets", 1),
+        (tokens.split_sentences, "tickets", 1),
         (annotations.normalize_gold_spans, "annotated_tickets", 1),
     ],
 )

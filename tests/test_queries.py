@@ -1,23 +1,15 @@
 """Every query with a fixed result, against its SQL statement or its brute-force version."""
 
+import inspect
 from operator import attrgetter
+from pathlib import Path
 
 import pytest
 
 from tests.brute_force.detectors import DETECTORS
 from tests.compare import assert_same, sql_rows
-from ticketveil.plans import (
-    annotations,
-    anonymization,
-    detection,
-    evaluation,
-    experiments,
-    plain_sql,
-    reports,
-    spans,
-    tagging,
-    text,
-)
+from ticketveil.operators import detection, spans, tokens
+from ticketveil.plans import annotations, anonymization, evaluation, experiments, reports, tagging
 
 WITH_SQL = [
     spans.validate_model_spans,
@@ -42,9 +34,9 @@ WITH_SQL = [
 ]
 
 WITH_BRUTE_FORCE = [
-    text.tokenize_tickets,
-    text.split_sentences,
-    text.unknown_token_counts,
+    tokens.tokenize_tickets,
+    tokens.split_sentences,
+    tokens.unknown_token_counts,
     detection.extract_urls,
     detection.join_address_blocks,
     detection.scan_custom_patterns,
@@ -59,7 +51,7 @@ WITH_BRUTE_FORCE = [
     reports.pii_profile_by_queue,
     reports.pii_exposure_by_requester,
     reports.residual_leak_scan,
-    reports.highlight_findings,
+    anonymization.highlight_findings,
     reports.url_host_report,
     reports.dictionary_gap_report,
     reports.frequent_pii_values,
@@ -79,7 +71,8 @@ WITH_BRUTE_FORCE = [
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=attrgetter("__name__"))
 def test_query_equals_its_sql(spark, help_desk, query):
-    assert_same(query(spark, help_desk.folder), sql_rows(plain_sql(query.__name__), help_desk.folder))
+    statement = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
+    assert_same(query(spark, help_desk.folder), sql_rows(statement.read_text(), help_desk.folder))
 
 
 @pytest.mark.parametrize("query", WITH_BRUTE_FORCE, ids=attrgetter("__name__"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tests.brute_force import spans as brute
 from tests.brute_force.text import overlapped, tokens
 from tests.compare import assert_same
-from ticketveil.operators import pages, spans
-from ticketveil.operators.anonymize import anonymize
-from ticketveil.session import local_table
+from ticketveil import anonymize
+from ticketveil.operators import spans
 
 SCHEMA = "doc_id bigint, start_pos int, end_pos int, entity_type string, score double"
 
@@ -37,54 +36,58 @@ def spans_by_doc():
 
 
 @pytest.mark.parametrize(
-    ("operator", "rule"),
+    ("job", "rule"),
     [
-        (lambda rows: spans.drop_dominated(spans.highest_scores(rows)), brute.dedupe),
-        (spans.merge_overlapping, brute.merge),
-        (spans.drop_contained, brute.drop_contained),
-        (spans.keep_longest, brute.keep_longest),
+        (spans.dedupe_spans, brute.dedupe),
+        (spans.merge_overlapping_spans, brute.merge),
+        (spans.drop_contained_spans, brute.drop_contained),
+        (spans.keep_longest_spans, brute.keep_longest),
     ],
 )
-def test_operator_equals_comparing_all_pairs(spark, spans_by_doc, operator, rule):
-    table = local_table(
-        spark, [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in found * 2], SCHEMA
-    )
-    assert_same(operator(table), [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in rule(found)])
+def test_job_equals_comparing_all_pairs(spark, tmp_path, spans_by_doc, job, rule):
+    twice = [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in found * 2]
+    spark.createDataFrame(twice, SCHEMA).write.parquet(f"{tmp_path}/model_spans.parquet")
+    expected = [(doc_id, *span) for doc_id, found in spans_by_doc.items() for span in rule(found)]
+    assert_same(job(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize(
-    "operator", [spans.drop_dominated, spans.merge_overlapping, spans.drop_contained, spans.keep_longest]
+    "job", [spans.dedupe_spans, spans.merge_overlapping_spans, spans.drop_contained_spans, spans.keep_longest_spans]
 )
-def test_spans_of_one_document_are_spread_over_the_tasks(spark, operator):
+def test_spans_of_one_document_are_spread_over_the_tasks(spark, tmp_path, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table = local_table(session, [(1, start, start + 5, "A", 0.5) for start in range(0, 90_000, 9)], SCHEMA)
-    sizes = dict(operator(table).groupBy(F.spark_partition_id()).count().collect())
+    table = session.createDataFrame([(1, start, start + 5, "A", 0.5) for start in range(0, 90_000, 9)], SCHEMA)
+    table.write.parquet(f"{tmp_path}/model_spans.parquet")
+    sizes = dict(job(session, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect())
     assert sum(sizes.values()) == 10_000 and max(sizes.values()) < 2_500
 
 
-def test_spans_of_any_length_get_their_text_and_tokens(spark):
+def test_spans_of_any_length_get_their_text_and_tokens(spark, tmp_path):
     text = "\ufeffé😀 word  a.b " * 3000
-    edges = [size + step for size in (0, *pages.PAGE_SIZES[:2], 2 * pages.PAGE_SIZES[0]) for step in (-1, 0, 1)]
+    edges = [size + step for size in (0, *spans.PAGE_SIZES[:2], 2 * spans.PAGE_SIZES[0]) for step in (-1, 0, 1)]
     bounds = [(start, end) for start in edges for end in (*edges, len(text), len(text) + 1)]
-    table = local_table(spark, [(1, *pair) for pair in bounds], "doc_id bigint, start_pos int, end_pos int")
-    docs = local_table(spark, [(1, text)], "doc_id bigint, text string")
+    table = spark.createDataFrame([(1, *pair) for pair in bounds], "doc_id bigint, start_pos int, end_pos int")
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     valid = [(start, end) for start, end in bounds if 0 <= start < end <= len(text)]
 
-    assert_same(pages.with_matched(table, docs), [(1, s, e, text[s:e] if (s, e) in valid else None) for s, e in bounds])
+    assert_same(spans.with_matched(table, docs), [(1, s, e, text[s:e] if (s, e) in valid else None) for s, e in bounds])
     words = tokens(text)
     touched = [(start, end, overlapped(words, start, end)) for start, end in valid]
-    expected = [(1, s, e, at[0], at[-1], words[at[0]].start, words[at[-1]].end) for s, e, at in touched if at]
-    assert_same(pages.snap_to_tokens(table, docs), expected)
+    snapped = [(1, s, e, "A", at[0], at[-1], words[at[0]].start, words[at[-1]].end) for s, e, at in touched if at]
+    docs.write.parquet(f"{tmp_path}/tickets.parquet")
+    table.withColumns({"entity_type": F.lit("A"), "score": F.lit(0.5)}).write.parquet(f"{tmp_path}/model_spans.parquet")
+    expected = [(*row, text[row[-2] : row[-1]]) for row in snapped]
+    assert_same(spans.expand_spans_to_tokens(spark, str(tmp_path)), expected)
 
 
 def test_replacement_joins_across_spaces_and_clips_overlaps(spark):
     # The name is made up for the test.
-    docs = local_table(
-        spark, [(1, "😀 Jane  Roe\tRoe at Dover!"), (2, None), (3, "plain")], "doc_id bigint, text string"
+    docs = spark.createDataFrame(
+        [(1, "😀 Jane  Roe\tRoe at Dover!"), (2, None), (3, "plain")], "doc_id bigint, text string"
     )
     found = [(2, 6, "PERSON"), (8, 11, "PERSON"), (12, 17, "PERSON"), (16, 24, "LOCATION"), (19, 22, "NRP")]
     assert_same(
-        anonymize(docs, local_table(spark, [(1, *span, 0.5) for span in found], SCHEMA)),
+        anonymize(docs, spark.createDataFrame([(1, *span, 0.5) for span in found], SCHEMA)),
         [(1, 3, 21, "😀 <PERSON>\t<PERSON><LOCATION>!"), (2, 0, 0, None), (3, 0, 0, "plain")],
     )

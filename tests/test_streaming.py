@@ -8,66 +8,65 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same, rows
-from ticketveil.streaming.annotations import AnnotationIntake
-from ticketveil.streaming.drop_folders import record_stream, ticket_file_stream
-from ticketveil.streaming.tickets import Anonymization, DailyCounts, SecretAlerts
+from ticketveil.sources.storage import commit_batch, committed_rows
+from ticketveil.streaming import drop_folders
 
 
 @pytest.fixture
-def deliver(spark, help_desk, tmp_path):
+def deliver(spark, help_desk, monkeypatch, tmp_path):
     """Feeds a table to a job, shuffled and in two overlapping parts, with a crash between storing and checkpointing."""
 
-    def run(table_name, make_job):
+    def commit_and_crash(new_rows, table, *arguments, **options):
+        commit_batch(new_rows, table, *arguments, **options)
+        if not table.endswith("/salt"):
+            raise RuntimeError("stopped")
+
+    def run(table_name, start, *arguments):
         table = pq.read_table(f"{help_desk.folder}/{table_name}.parquet")
         order = random.Random(5).sample(range(len(table)), len(table))
-        drop = tmp_path / "drop"
+        drop, output = tmp_path / "drop", f"{tmp_path}/job"
         drop.mkdir()
 
         pq.write_table(table.take(pa.array(order[: len(order) * 2 // 3])), drop / "1.parquet")
-        crashing = make_job(f"{tmp_path}/job")
-        process = crashing.process
-
-        def process_and_crash(new_rows, batch):
-            process(new_rows, batch)
-            raise RuntimeError("stopped")
-
-        crashing.process = process_and_crash
-        with pytest.raises(StreamingQueryException, match="stopped"):
-            crashing.catch_up(record_stream(spark, str(drop), table_name))
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            patch.setattr(drop_folders, "commit_batch", commit_and_crash)
+            start(spark, str(drop), output, *arguments).awaitTermination()
 
         pq.write_table(table.take(pa.array(order[len(order) // 2 :])), drop / "2.parquet")
-        restarted = make_job(f"{tmp_path}/job")
-        restarted.catch_up(record_stream(spark, str(drop), table_name))
-        return restarted
+        start(spark, str(drop), output, *arguments).awaitTermination()
+        return output
 
     return run
 
 
 def test_every_ticket_is_anonymized_once(spark, analyzer, help_desk, deliver):
-    job = deliver("tickets", lambda folder: Anonymization(spark, folder, analyzer))
-    assert_same(job.table.read(), help_desk.anonymize_stream())
+    output = deliver("tickets", drop_folders.start_anonymization, analyzer)
+    assert_same(spark.read.parquet(f"{output}/anonymized").drop("batch"), help_desk.anonymize_stream())
 
 
 def test_late_tickets_count_on_their_own_day(spark, analyzer, help_desk, deliver):
-    job = deliver("tickets", lambda folder: DailyCounts(spark, folder, analyzer))
-    assert_same(job.table.read(), help_desk.stream_daily_pii_counts())
+    output = deliver("tickets", drop_folders.start_daily_counts, analyzer)
+    stored = committed_rows(spark, f"{output}/daily_counts", drop_folders.DAILY_COUNTS)
+    assert_same(drop_folders.add_up_days(stored), help_desk.stream_daily_pii_counts())
 
 
 def test_each_secret_raises_one_alert_that_does_not_show_it(spark, analyzer, help_desk, deliver):
-    job = deliver("tickets", lambda folder: SecretAlerts(spark, folder, analyzer))
-    assert_same(job.table.read().drop("alert_id"), help_desk.stream_secret_alerts())
-    stored = str(rows(job.table.unmerged()))
-    assert not any(row[-1] in stored for row in help_desk.detect("detect_ssns"))
+    output = deliver("tickets", drop_folders.start_secret_alerts, analyzer)
+    stored = committed_rows(spark, f"{output}/alerts", drop_folders.ALERTS)
+    assert_same(drop_folders.first_sightings(stored).drop("alert_id"), help_desk.stream_secret_alerts())
+    everything = str(rows(stored))
+    assert not any(row[-1] in everything for row in help_desk.detect("detect_ssns"))
 
 
 def test_annotation_files_are_taken_in_or_set_aside(spark, help_desk, deliver):
-    job = deliver("annotation_files", lambda folder: AnnotationIntake(spark, folder))
-    assert_same(job.label_counts.read(), help_desk.stream_annotation_intake())
+    output = deliver("annotation_files", drop_folders.start_annotation_intake)
+    stored = committed_rows(spark, f"{output}/label_counts", drop_folders.LABEL_COUNTS)
+    assert_same(drop_folders.add_up_labels(stored), help_desk.stream_annotation_intake())
     assert_same(
-        job.samples.read().select("file_name", "entry_index", "text"),
+        spark.read.parquet(f"{output}/samples").select("file_name", "entry_index", "text"),
         [row[1:4] for row in help_desk.read_annotations()],
     )
-    assert ("_ödd 2.json", None, "invalid_json") in rows(job.rejected.read())
+    assert ("_ödd 2.json", None, "invalid_json") in rows(spark.read.parquet(f"{output}/rejected").drop("batch"))
 
 
 def test_plain_files_can_be_dropped(spark, analyzer, tmp_path):
@@ -75,6 +74,9 @@ def test_plain_files_can_be_dropped(spark, analyzer, tmp_path):
     # The number and the corrupt byte are made up for the test.
     (tmp_path / "drop" / "a b" / "one.txt").write_text("mine is 123-45-6789")
     (tmp_path / "drop" / "two.txt").write_bytes(b"\xff")
-    job = Anonymization(spark, f"{tmp_path}/job", analyzer, ["US_SSN"])
-    job.catch_up(ticket_file_stream(spark, f"{tmp_path}/drop"))
-    assert_same(job.table.read().drop("doc_id"), [("a b/one.anonymized.txt", 1, "mine is <US_SSN>"), (None, 0, None)])
+    drop, output = f"{tmp_path}/drop", f"{tmp_path}/job"
+    drop_folders.start_anonymization(spark, drop, output, analyzer, ["US_SSN"], plain_files=True).awaitTermination()
+    assert_same(
+        spark.read.parquet(f"{output}/anonymized").drop("doc_id", "batch"),
+        [("a b/one.anonymized.txt", 1, "mine is <US_SSN>"), (None, 0, None)],
+    )

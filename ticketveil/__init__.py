@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from ticketveil.operators.analyzer import Analyzer
-from ticketveil.operators.anonymize import anonymize
-from ticketveil.operators.dictionaries import Dictionaries
+from ticketveil.operators.detection import Analyzer
+from ticketveil.plans.anonymization import anonymize
+from ticketveil.sources.dictionaries import Dictionaries
 
 __all__ = ["Analyzer", "Dictionaries", "anonymize"]
 

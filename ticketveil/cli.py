@@ -1,170 +1,174 @@
 """The command line. On a cluster, hand ``ticketveil/__main__.py`` to ``spark-submit``."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-
-from ticketveil.detectors.custom import parse_patterns
-from ticketveil.entities import ANONYMIZED_TYPES
-from ticketveil.jobs import datasets, experiments, files, model_intake, tagging
-from ticketveil.jobs.upsert import AnonymizedTickets
-from ticketveil.operators.analyzer import Analyzer
-from ticketveil.operators.anonymize import anonymize
-from ticketveil.operators.deliveries import distinct_tickets
-from ticketveil.operators.linear_training import train_linear
-from ticketveil.operators.neural_training import train_neural
-from ticketveil.operators.splits import DEFAULT_SHARES
-from ticketveil.session import build_session, local_table
-from ticketveil.sources.dictionary_files import read_dictionaries
-from ticketveil.sources.experiments import ExperimentStore, UnknownRunError
-from ticketveil.sources.models import ModelStore
-from ticketveil.sources.storage import Storage, publish_table
-from ticketveil.streaming.annotations import AnnotationIntake
-from ticketveil.streaming.drop_folders import file_stream, record_stream, ticket_file_stream
-from ticketveil.streaming.tickets import Anonymization, DailyCounts, SecretAlerts
-
-Command = Callable[[SparkSession, argparse.Namespace], None]
-
-_TRAINERS = {"linear": train_linear, "neural": train_neural}
-_SHOWN_ROWS = 100
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from ticketveil.operators.detection import Analyzer, CustomPattern
+from ticketveil.operators.spans import validate_model_spans
+from ticketveil.plans import annotations, anonymization, evaluation, experiments, tagging
+from ticketveil.plans.neural_tagging import train_neural
+from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.sources.dictionaries import read_dictionaries
+from ticketveil.sources.storage import publishing, task_count
+from ticketveil.streaming import drop_folders
+
+# Master, memory and partitions come from spark-submit.
+SPARK_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression takes longer than building the analyzer's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Intermediate results can hold original text, so Spark should drop them once they are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every id they have seen; this keeps them on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+TRAINERS = {"linear": tagging.train_linear, "neural": train_neural}
+SHOWN_ROWS = 100
 
 
 def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
     analyzer = Analyzer(read_dictionaries(spark, args.dictionaries)).without(*args.without)
     if args.patterns:
-        patterns = parse_patterns(Storage(spark).read_text(args.patterns))
-        analyzer = analyzer.with_detectors(*[pattern.detector() for pattern in patterns])
+        configuration = json.loads(spark.read.text(args.patterns, wholetext=True).first().value)
+        analyzer = analyzer.with_detectors(*[CustomPattern(**fields).detector() for fields in configuration])
     if args.tagger:
-        folder, name, version = args.tagger
-        analyzer = analyzer.with_tagger(ModelStore(spark, folder).load(name, version))
+        analyzer = analyzer.with_tagger(tagging.load_tagger(spark, *args.tagger))
     return analyzer
 
 
-def _docs(spark: SparkSession, path: str) -> DataFrame:
-    return distinct_tickets(spark.read.parquet(path).select("doc_id", "text"))
-
-
-def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return spark.read.parquet(path) if path else None
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
-
-
 def try_text(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what is found in one text and why, and the text as anonymized."""
-    docs, analyzer = local_table(spark, [(0, args.text)], "doc_id int, text string"), _analyzer(spark, args)
-    _show(analyzer.analyze(docs).drop("doc_id").orderBy("start_pos", "end_pos"))
-    print(anonymize(docs, analyzer.spans(docs, args.entities)).first().anonymized_text)
+    docs, analyzer = spark.createDataFrame([(0, args.text)], "doc_id int, text string"), _analyzer(spark, args)
+    analyzer.analyze(docs).drop("doc_id").orderBy("start_pos", "end_pos").show(SHOWN_ROWS, truncate=False)
+    print(anonymization.anonymize(docs, analyzer.spans(docs, args.entities)).first().anonymized_text)
 
 
 def analyze_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the findings in a Parquet table of doc_id and text."""
-    model_spans = _optional_table(spark, args.model_spans)
-    publish_table(_analyzer(spark, args).analyze(_docs(spark, args.input), args.entities, model_spans), args.output)
+    docs = spark.read.parquet(args.input).select("doc_id", "text").dropDuplicates(["doc_id"])
+    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    with publishing(spark, args.output) as draft:
+        _analyzer(spark, args).analyze(docs, args.entities, model_spans).write.parquet(draft)
 
 
 def anonymize_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store an anonymized copy of a Parquet table of doc_id and text."""
-    docs, model_spans = _docs(spark, args.input), _optional_table(spark, args.model_spans)
-    publish_table(anonymize(docs, _analyzer(spark, args).spans(docs, args.entities, model_spans)), args.output)
+    docs = spark.read.parquet(args.input).select("doc_id", "text").dropDuplicates(["doc_id"])
+    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    with publishing(spark, args.output) as draft:
+        spans = _analyzer(spark, args).spans(docs, args.entities, model_spans)
+        anonymization.anonymize(docs, spans).write.parquet(draft)
 
 
 def anonymize_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an anonymized copy of every ticket file in a folder."""
-    manifest, model_spans = _optional_table(spark, args.manifest), _optional_table(spark, args.model_spans)
-    analyzer = _analyzer(spark, args)
-    report = files.anonymize_ticket_folder(
-        spark, args.input, args.output, analyzer, args.entities, manifest, model_spans
+    manifest = spark.read.parquet(args.manifest) if args.manifest else None
+    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    report = anonymization.anonymize_ticket_folder(
+        spark, args.input, args.output, _analyzer(spark, args), args.entities, manifest, model_spans
     )
-    _show(report.groupBy("status").count())
-    _show(report.where("status = 'missing'").select("path", "status"))
+    report.groupBy("status").count().show()
+    report.where(F.col("status") == "missing").select("path", "status").show(SHOWN_ROWS, truncate=False)
 
 
 def anonymize_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an anonymized copy of every bulk export in a folder."""
-    report = files.anonymize_export_folder(spark, args.input, args.output, _analyzer(spark, args), args.entities)
-    _show(report.selectExpr("count(*) AS files", "count(anonymized_content) AS written", "sum(tickets) AS tickets"))
+    analyzer = _analyzer(spark, args)
+    report = anonymization.anonymize_export_folder(spark, args.input, args.output, analyzer, args.entities)
+    report.agg(
+        F.count("*").alias("files"), F.count("anonymized_content").alias("written"), F.sum("tickets").alias("tickets")
+    ).show()
+
+
+def split_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the single tickets of the bulk exports in a folder as a Parquet table."""
+    with publishing(spark, args.output) as draft:
+        anonymization.split_export_folder(spark, args.input).write.parquet(draft)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet batch of tickets into the table of anonymized ones."""
-    deliveries, model_spans = spark.read.parquet(args.batch), _optional_table(spark, args.model_spans)
-    AnonymizedTickets(spark, args.table).upsert(deliveries, _analyzer(spark, args), args.entities, model_spans)
+    deliveries = spark.read.parquet(args.batch)
+    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    anonymization.upsert_batch(deliveries, args.table, _analyzer(spark, args), args.entities, model_spans)
 
 
 def check_spans(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Sort an outside model's spans into accepted and quarantined ones."""
-    verdicts = model_intake.take_in_model_spans(spark.read.parquet(args.spans), _docs(spark, args.tickets), args.output)
-    _show(verdicts.groupBy("status").count())
+    """Sort the outside models' spans in a folder of tables into accepted and quarantined ones."""
+    validate_model_spans(spark, args.tables, args.output).groupBy("status").count().show()
 
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn annotation files into cleaned data sets for training and evaluation."""
-    conversion = datasets.convert(spark, args.pattern, args.output, args.shares, args.seed)
-    _show(spark.read.parquet(f"{conversion.folder}/rejected").groupBy("problem").count())
-    _show(spark.read.parquet(f"{conversion.folder}/audit").groupBy("outcome", "clamped").count())
-    _show(spark.read.parquet(f"{conversion.folder}/label_distribution").orderBy("label"))
-    print(conversion.folder)
+    folder = annotations.convert(spark, args.pattern, args.output, args.shares, args.seed)
+    spark.read.parquet(f"{folder}/rejected").groupBy("problem").count().show()
+    spark.read.parquet(f"{folder}/audit").groupBy("outcome", "clamped").count().show()
+    spark.read.parquet(f"{folder}/label_distribution").orderBy("label", "split_name").show(SHOWN_ROWS, truncate=False)
+    print(folder)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a tagger and publish it under a name and version."""
     training, dev = spark.read.parquet(args.training), spark.read.parquet(args.dev)
-    store = ModelStore(spark, args.models)
-    scores = tagging.train_and_publish(training, dev, store, args.name, args.version, _TRAINERS[args.kind])
+    scores = tagging.train_and_publish(training, dev, args.models, args.name, args.version, TRAINERS[args.kind])
     print(f"published {args.name} {args.version} with dev F1 {max(scores.values()):.4f}")
 
 
 def tag(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a published tagger's spans for a Parquet table of doc_id and text."""
-    tagger = ModelStore(spark, args.models).load(args.name, args.version)
-    tagging.tag_tickets(_docs(spark, args.input), tagger, f"{args.name}-{args.version}", args.output)
+    """Store a published tagger's spans for the tickets in a folder of tables."""
+    tagging.apply_tagger(spark, args.tables, args.models, args.name, args.version, args.output)
 
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the analyzer on an annotated data set, and store the run."""
     model_name = "-".join(args.tagger[1:]) if args.tagger else "rules"
     samples = spark.read.parquet(args.dataset)
-    experiment = experiments.run_experiment(samples, _analyzer(spark, args), args.results, model_name, args.dataset)
+    experiment = evaluation.run_experiment(samples, _analyzer(spark, args), args.results, model_name, args.dataset)
     experiment.scores.show(vertical=True)
     print(experiment.run_id)
 
 
 def runs(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the stored runs, newest first."""
-    print(*ExperimentStore(spark, args.results).run_ids(), sep="\n")
+    print(*experiments.stored_runs(spark, args.results), sep="\n")
 
 
 def review(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report on a stored run, and store its lists of errors if asked to."""
-    outcome = experiments.review_run(ExperimentStore(spark, args.results), args.run_id)
-    _show(outcome.report.orderBy("section", "item"))
+    outcome = experiments.review_run(spark, args.results, args.run_id)
+    outcome.report.orderBy("section", "item").show(SHOWN_ROWS, truncate=False)
     if args.errors:
-        for name in ("false_positives", "false_negatives", "mislabels"):
-            publish_table(getattr(outcome, name), f"{args.errors}/{name}")
+        with publishing(spark, args.errors) as draft:
+            outcome.false_positives.write.parquet(f"{draft}/false_positives")
+            outcome.false_negatives.write.parquet(f"{draft}/false_negatives")
+            outcome.mislabels.write.parquet(f"{draft}/mislabels")
 
 
 def stream_tickets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Anonymize, count or raise alerts on the tickets that land in a drop folder."""
-    analyzer = _analyzer(spark, args)
+    options = {"analyzer": _analyzer(spark, args), "plain_files": not args.parquet, "interval": args.every}
     if args.job == "anonymize":
-        job = Anonymization(spark, args.output, analyzer, args.entities)
+        query = drop_folders.start_anonymization(spark, args.input, args.output, entities=args.entities, **options)
+    elif args.job == "counts":
+        query = drop_folders.start_daily_counts(spark, args.input, args.output, **options)
     else:
-        job = (DailyCounts if args.job == "counts" else SecretAlerts)(spark, args.output, analyzer)
-    arrivals = record_stream(spark, args.input, "tickets") if args.parquet else ticket_file_stream(spark, args.input)
-    job.start(arrivals, args.every).awaitTermination()
+        query = drop_folders.start_secret_alerts(spark, args.input, args.output, **options)
+    query.awaitTermination()
 
 
 def stream_annotations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the annotation files that land in a drop folder."""
-    arrivals = record_stream(spark, args.input, "annotation_files") if args.parquet else file_stream(spark, args.input)
-    AnnotationIntake(spark, args.output).start(arrivals, args.every).awaitTermination()
+    drop_folders.start_annotation_intake(spark, args.input, args.output, not args.parquet, args.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -181,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticketveil", description="Find and replace personal data in tickets.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, arguments: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, arguments: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
         subparser.set_defaults(command=command)
@@ -196,13 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     own = add(anonymize_folder, "input output", analyzing, replacing, guessing)
     own.add_argument("--manifest", metavar="PARQUET", help="path and doc_id of the expected files")
     add(anonymize_exports, "input output", analyzing, replacing)
+    add(split_exports, "input output")
     add(upsert, "batch table", analyzing, replacing, guessing)
-    add(check_spans, "spans tickets output")
+    add(check_spans, "tables output")
     own = add(convert, "pattern output")
-    own.add_argument("--shares", nargs=3, type=float, default=DEFAULT_SHARES, metavar=("TRAINING", "DEV", "TEST"))
+    own.add_argument("--shares", nargs=3, type=float, default=annotations.DEFAULT_SHARES, help="training, dev, test")
     own.add_argument("--seed", type=int, default=0)
-    add(train, "training dev models name version").add_argument("--kind", choices=_TRAINERS, default="linear")
-    add(tag, "input output models name version")
+    add(train, "training dev models name version").add_argument("--kind", choices=TRAINERS, default="linear")
+    add(tag, "tables output models name version")
     add(evaluate, "dataset results", analyzing)
     add(runs, "results")
     own = add(review, "results")
@@ -219,9 +224,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ticketveil").setLevel(logging.INFO)
+
+    spark = SparkSession.builder.appName("ticketveil").config(map=SPARK_SETTINGS).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", task_count(spark))
     try:
-        args.command(build_session(), args)
-    except (ValueError, FileExistsError, FileNotFoundError, UnknownRunError, AnalysisException) as error:
+        args.command(spark, args)
+    except (ValueError, FileExistsError, FileNotFoundError, experiments.UnknownRunError, AnalysisException) as error:
         print(f"ticketveil: {error}", file=sys.stderr)
         return 1
     return 0

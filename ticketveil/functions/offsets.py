@@ -1,12 +1,13 @@
-"""Code-point offsets of pattern matches and tokens in an Arrow batch of texts.
+"""Offsets of tokens and pattern matches, the one part of detection that runs as Python inside the tasks.
 
-Spark's regular expression functions tell what matched but not where, so this one step runs inside
-the tasks. A pattern is tried once per distinct word (or text) of a batch, and its offsets are
-spread over the occurrences with array arithmetic.
+Spark's regular expression functions tell what matched but not where. Here a pattern is tried once
+per distinct word (or text) of an Arrow batch, and its offsets are spread over the occurrences with
+array arithmetic. Nothing is scored or decided here.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -15,6 +16,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Python's \s also takes the four separator controls, which are no white space in Unicode.
 # Patterns see another control character in their place.
@@ -97,18 +101,7 @@ def _tokens_of(word: str) -> list[str]:
     return tokens
 
 
-def strings_of(array: pa.Array) -> np.ndarray:
-    """An Arrow array's values as Python strings."""
-    return array.to_numpy(zero_copy_only=False)
-
-
-def code_points(string: str) -> np.ndarray:
-    """A string's characters as numbers."""
-    return np.frombuffer(string.encode("utf-32-le"), "<i4")
-
-
-def lengths_of(items: Iterable) -> np.ndarray:
-    """The length of each item."""
+def _lengths(items: Iterable) -> np.ndarray:
     return np.fromiter(map(len, items), np.int64)
 
 
@@ -119,12 +112,12 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def ranges(firsts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+def _ranges(firsts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     """The ranges ``first, first + 1, ...`` of the given lengths, end to end."""
     return np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
 
 
-def occurrences(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spread what was found in distinct strings over the places where those strings occur.
 
     ``owners`` gives, in rising order, the string of each find. Returns for every occurrence of a
@@ -134,7 +127,7 @@ def occurrences(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
     places = np.flatnonzero((counts > 0).take(ids))
     present = ids.take(places)
     repeats = counts.take(present)
-    return ranges((np.cumsum(counts) - counts).take(present), repeats), np.repeat(places, repeats)
+    return _ranges((np.cumsum(counts) - counts).take(present), repeats), np.repeat(places, repeats)
 
 
 class TextBatch:
@@ -142,14 +135,14 @@ class TextBatch:
 
     def __init__(self, texts: pa.Array):
         self._texts = texts.fill_null("")
-        strings = strings_of(self._texts)
+        strings = self._texts.to_numpy(zero_copy_only=False)
         self._joined = "".join(strings)
-        self.text_starts = np.append(0, np.cumsum(lengths_of(strings)))
+        self.text_starts = np.append(0, np.cumsum(_lengths(strings)))
 
     @cached_property
     def _word_starts(self) -> np.ndarray:
         """Where each word, and each stretch of white space, begins; the last entry is the end."""
-        blank = _IS_WHITE_SPACE.take(code_points(self._joined), mode="clip")
+        blank = _IS_WHITE_SPACE.take(np.frombuffer(self._joined.encode("utf-32-le"), "<i4"), mode="clip")
         border = np.append(np.diff(blank, prepend=False), True)
         border[self.text_starts] = True
         return np.flatnonzero(border)
@@ -169,23 +162,23 @@ class TextBatch:
         else:
             pieces, origins = self._texts.dictionary_encode(), self.text_starts
         hinted = np.flatnonzero(pc.match_substring_regex(pieces.dictionary, pattern.hint))
-        strings = strings_of(pieces.dictionary.take(hinted))
+        strings = pieces.dictionary.take(hinted).to_numpy(zero_copy_only=False)
         if any(chr(control) in self._joined for control in _CONTROL_STAND_INS):
             strings = [string.translate(_CONTROL_STAND_INS) for string in strings]
         found = list(map(pattern.finder(), strings))
         bounds = np.array(list(chain.from_iterable(found)), np.int64).reshape(-1, 2)
-        finds, places = occurrences(pieces.indices.to_numpy(), np.repeat(hinted, lengths_of(found)))
+        finds, places = _occurrences(pieces.indices.to_numpy(), np.repeat(hinted, _lengths(found)))
         return bounds[finds].T + origins[places]
 
     @cached_property
     def tokens(self) -> BatchTokens:
         """The tokens of all texts. Those of a word fill it without gaps, so their lengths give their offsets."""
-        found = list(map(_tokens_of, strings_of(self._words.dictionary)))
-        flat, counts = list(chain.from_iterable(found)), lengths_of(found)
-        lengths, words = lengths_of(flat), np.repeat(np.arange(len(found)), counts)
+        found = list(map(_tokens_of, self._words.dictionary.to_numpy(zero_copy_only=False)))
+        flat, counts = list(chain.from_iterable(found)), _lengths(found)
+        lengths, words = _lengths(flat), np.repeat(np.arange(len(found)), counts)
         before = np.cumsum(lengths) - lengths
         offsets = before - before.take((np.cumsum(counts) - counts).take(words))
-        finds, places = occurrences(self._words.indices.to_numpy(), words)
+        finds, places = _occurrences(self._words.indices.to_numpy(), words)
         starts = self._word_starts.take(places) + offsets.take(finds)
         encoded = pa.array(flat, pa.string()).dictionary_encode()
         ids, firsts = encoded.indices.to_numpy().take(finds), np.searchsorted(starts, self.text_starts)
@@ -202,3 +195,192 @@ class TextBatch:
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The text of each range."""
         return pa.array([self._joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.string())
+
+
+def tokenize(text: Column) -> Column:
+    """The ``(start_pos, end_pos, token)`` list of a text; empty for null.
+
+    Web and e-mail addresses, handles and dotted words stay whole. A line break, or two or more
+    white-space characters, make one token; a single space makes none.
+    """
+
+    @F.arrow_udf("array<struct<start_pos: int, end_pos: int, token: string>>")
+    def token_lists(texts: pa.Array) -> pa.Array:
+        lists = []
+        for rows in portions(texts):
+            batch = TextBatch(texts[rows])
+            starts, ends, ids, distinct, firsts = batch.tokens
+            origins = np.repeat(batch.text_starts[:-1], np.diff(firsts))
+            fields = [(starts - origins).astype(np.int32), (ends - origins).astype(np.int32), distinct.take(ids)]
+            tokens = pa.StructArray.from_arrays(fields, ["start_pos", "end_pos", "token"])
+            lists.append(pa.ListArray.from_arrays(firsts, tokens))
+        return pa.concat_arrays(lists)
+
+    return token_lists(F.make_valid_utf8(text))
+
+
+def _may_be_listed(sieve: np.ndarray, terms: Iterable[str]) -> np.ndarray:
+    """Whether the bit of each term's checksum is set, as it is for all dictionary terms and few others."""
+    slots = np.fromiter(map(zlib.crc32, map(str.encode, terms)), np.int64) % (len(sieve) * 64)
+    return (sieve[slots // 64] >> (slots % 64) & 1).astype(bool)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Context:
+    """What a candidate brings along: some tokens ``before`` and ``after`` it, those ``covered``, ``lead`` characters."""
+
+    before: int = 0
+    covered: bool = False
+    after: int = 0
+    lead: int = 0
+
+
+@dataclass(frozen=True)
+class Matches(Context):
+    """Matches of a pattern, except those that start in a word holding a match of ``unless_word_has``."""
+
+    pattern: Pattern
+    unless_word_has: Pattern | None = None
+
+    def locate(self, batch: TextBatch, sieve: np.ndarray | None) -> tuple:
+        starts, ends = batch.find(self.pattern)
+        if self.unless_word_has and len(starts):
+            barred = np.isin(batch.word_at(starts), batch.word_at(batch.find(self.unless_word_has)[0]))
+            starts, ends = starts[~barred], ends[~barred]
+        return starts, ends, None
+
+
+@dataclass(frozen=True)
+class Tokens(Context):
+    """The token ``shift`` places after each token in which the RE2 expression ``anchor`` occurs.
+
+    With ``extend_left``, a candidate also takes in the run of tokens before it that pass this test.
+    """
+
+    anchor: str
+    shift: int = 0
+    extend_left: Callable[[str], bool] | None = None
+
+    def locate(self, batch: TextBatch, sieve: np.ndarray | None) -> tuple:
+        starts, ends, ids, distinct, firsts = batch.tokens
+        anchors = np.flatnonzero(np.asarray(pc.match_substring_regex(distinct, self.anchor)).take(ids))
+        texts, last = batch.text_at(starts[anchors]), anchors + self.shift
+        in_text = (last >= firsts[texts]) & (last < firsts[texts + 1])
+        first = last = last[in_text]
+        if self.extend_left and len(last):
+            passes = np.fromiter(map(self.extend_left, distinct.to_numpy(zero_copy_only=False)), bool)
+            stops = np.append(-1, np.flatnonzero(~passes.take(ids)))
+            first = np.maximum(stops[np.searchsorted(stops, last) - 1] + 1, firsts[texts[in_text]])
+        return starts[first], ends[last], None
+
+
+@dataclass(frozen=True)
+class Terms(Context):
+    """Parts of tokens that may be dictionary terms. ``spell`` gives each ``(term, start, end)`` of a token.
+
+    Only tokens in which the RE2 expression ``anchor`` occurs are tried.
+    """
+
+    spell: Callable[[str], Iterable[tuple[str, int, int]]]
+    anchor: str = ""
+
+    def locate(self, batch: TextBatch, sieve: np.ndarray) -> tuple:
+        starts, _, ids, distinct, _ = batch.tokens
+        tried = np.flatnonzero(pc.match_substring_regex(distinct, self.anchor))
+        spelt = list(map(self.spell, distinct.take(tried).to_numpy(zero_copy_only=False)))
+        parts = np.array(list(chain.from_iterable(spelt)), [("term", object), ("start", int), ("end", int)])
+        passing = _may_be_listed(sieve, parts["term"])
+        finds, places = _occurrences(ids, np.repeat(tried, _lengths(spelt))[passing])
+        parts = parts[passing][finds]
+        return starts[places] + parts["start"], starts[places] + parts["end"], parts["term"]
+
+
+@dataclass(frozen=True)
+class Phrases(Context):
+    """Runs of tokens whose ``form``s may spell a phrase of a dictionary, or its beginning."""
+
+    kind: str
+    form: Callable[[str], str]
+
+    def locate(self, batch: TextBatch, sieve: np.ndarray) -> tuple:
+        starts, ends, ids, distinct, firsts = batch.tokens
+        forms = np.array(list(map(self.form, distinct.to_numpy(zero_copy_only=False))), object)
+        openings = f"{self.kind}:" + forms
+        first = np.flatnonzero((_may_be_listed(sieve, openings) & (forms != "")).take(ids))
+        found = [(starts[first], ends[first], openings[ids[first]])]
+        while len(first):
+            in_text = first + len(found) < firsts[batch.text_at(starts[first]) + 1]
+            first = first[in_text]
+            terms = found[-1][2][in_text] + " " + forms[ids[first + len(found)]]
+            passing = _may_be_listed(sieve, terms)
+            first = first[passing]
+            found.append((starts[first], ends[first + len(found)], terms[passing]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+Search = Matches | Tokens | Terms | Phrases
+Searches = Mapping[str, Sequence[Search]]
+
+SITE_FIELDS = ("search", "start_pos", "end_pos", "matched")
+_CANDIDATES = """
+    search string, start_pos int, end_pos int, matched string, term string, lead string,
+    before array<string>, covered array<string>, after array<string>,
+    inside struct<search: string, start_pos: int, end_pos: int, matched: string>
+"""
+
+
+def _search(texts: pa.Array, searches: Searches, sieve: np.ndarray | None) -> Iterator[tuple[np.ndarray, dict]]:
+    """For each search that finds something: the text that each candidate lies in, and the candidates' columns."""
+    batch = TextBatch(texts)
+    for name, search in ((name, search) for name in searches for search in searches[name]):
+        starts, ends, terms = search.locate(batch, sieve)
+        if not len(starts):
+            continue
+        owners = batch.text_at(starts)
+        origins, nothing = batch.text_starts[owners], pa.nulls(len(starts), pa.string())
+        columns = {
+            "search": pa.repeat(name, len(starts)),
+            "start_pos": (starts - origins).astype(np.int32),
+            "end_pos": (ends - origins).astype(np.int32),
+            "matched": batch.excerpts(starts, ends),
+            "term": nothing if terms is None else pa.array(terms, pa.string()),
+            "lead": batch.excerpts(np.maximum(starts - search.lead, origins), starts) if search.lead else nothing,
+            **dict.fromkeys(("before", "covered", "after"), pa.nulls(len(starts), pa.list_(pa.string()))),
+        }
+        if search.before or search.covered or search.after:
+            tokens = batch.tokens
+            first, beyond = np.searchsorted(tokens.ends, starts, side="right"), np.searchsorted(tokens.starts, ends)
+            for side, low, high in (
+                ("before", np.maximum(first - search.before, tokens.firsts[owners]), first),
+                ("covered", first, beyond if search.covered else first),
+                ("after", beyond, np.minimum(beyond + search.after, tokens.firsts[owners + 1])),
+            ):
+                values = tokens.distinct.take(tokens.ids[_ranges(low, high - low)])
+                columns[side] = pa.ListArray.from_arrays(np.append(0, np.cumsum(high - low)), values)
+        yield owners, columns
+
+
+def find_candidates(
+    docs: DataFrame, searches: Searches, sieve: np.ndarray | None = None, inner: Mapping[str, Searches] | None = None
+) -> DataFrame:
+    """One row per candidate that the named searches find in ``docs(doc_id, text)``, in one pass without a shuffle.
+
+    A row has the ``doc_id``, the name of the ``search``, ``start_pos``, ``end_pos``, the ``matched``
+    text, the dictionary ``term`` that it may stand for, and the context that its search asks for.
+
+    ``inner`` gives, for some names, the searches to run over their candidates as if these were texts
+    of their own. A row found that way names the candidate that it lies ``inside``.
+    """
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
+            for owners, found in _search(rows["text"], searches, sieve):
+                doc_ids = rows["doc_id"].take(owners)
+                sites = pa.StructArray.from_arrays([found[field] for field in SITE_FIELDS], SITE_FIELDS)
+                yield pa.record_batch({"doc_id": doc_ids, **found, "inside": pa.nulls(len(sites), sites.type)})
+                if nested := (inner or {}).get(found["search"][0].as_py()):
+                    for outer, within in _search(found["matched"], nested, sieve):
+                        yield pa.record_batch({"doc_id": doc_ids.take(outer), **within, "inside": sites.take(outer)})
+
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(search_partition, StructType([docs.schema["doc_id"], *StructType.fromDDL(_CANDIDATES)]))

@@ -1,81 +1,104 @@
-"""String expressions. Offsets count Unicode code points from 0, and ends are exclusive."""
+"""Expressions over a text and the arrays of tokens or spans in its row, each close to linear in their length.
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+Spark evaluates the body of a lambda anew for every element. A value that must be computed only once
+is therefore put into a one-element array and read as the argument of an outer lambda.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketveil.functions.arrays import let
+from ticketveil.schemas import OUTSIDE
 
-Slicer = Callable[[Column, Column], Column]
+# For ``rlike``: a character other than Unicode white space, a letter or number, and anything but punctuation.
+NOT_BLANK = r"\P{IsWhite_Space}"
+ALPHANUMERIC = r"[\p{L}\p{N}]"
+NOT_PUNCTUATION = r"\P{P}"
 
-_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+# Tokens that end a sentence.
+SENTENCE_ENDS = (".", "!", "?")
 
+_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
-def has_content(text: Column) -> Column:
-    """True if the text holds anything but Unicode white space; false for null."""
-    return F.coalesce(text.rlike(r"\P{IsWhite_Space}"), F.lit(False))
 
+def excerpts(text: Column, spans: Column) -> Column:
+    """The array ``spans``, in which each struct with a ``start_pos`` and ``end_pos`` gains its ``matched`` text.
 
-def has_letter_or_number(text: Column) -> Column:
-    """True if the text holds a Unicode letter or number; false for null."""
-    return F.coalesce(text.rlike(r"[\p{L}\p{N}]"), F.lit(False))
+    ``substring`` walks UTF-8 from the start on every call, which is quadratic for a long text with
+    many spans. With a fixed number of bytes per character, one for ASCII text and otherwise four, a
+    span costs only its own length.
+    """
 
+    def cut(source: Column, span: Column) -> Column:
+        start, size = span.start_pos, span.end_pos - span.start_pos
+        narrow = F.substring(source.data, start + 1, size).cast("string")
+        # The decoder swallows one leading mark; without this one it could be the text's own.
+        wide = F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(source.data, start * 4 + 1, size * 4)), "UTF-32")
+        return span.withField("matched", F.when(source.is_ascii, narrow).otherwise(wide))
 
-def is_punctuation(token: Column) -> Column:
-    """True if all characters are in Unicode category P."""
-    return ~token.rlike(r"\P{P}")
+    is_ascii = F.octet_length(text) == F.length(text)
+    data = F.when(is_ascii, text.cast("binary")).otherwise(F.encode(text, "UTF-32"))
+    once = F.array(F.struct(is_ascii.alias("is_ascii"), data.alias("data")))
+    return F.transform(once, lambda source: F.transform(spans, lambda span: cut(source, span)))[0]
 
 
-def contains_any(text: Column, parts: Sequence[str]) -> Column:
-    """True if one of ``parts`` occurs in the text."""
-    return F.exists(F.lit(list(parts)), lambda part: F.contains(text, part)) if parts else F.lit(False)
+def count_leading(array: Column, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, how many elements of an array column satisfy ``holds``; they must precede all others."""
 
+    def advance(known: Column, bit: Column) -> Column:
+        further = known + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.try_element_at(array, further)), further).otherwise(known)
 
-def number_in(text: Column, pattern: str) -> Column:
-    """The number that the first group of ``pattern`` captures; null if there is none or it is too large."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("bigint")
+    highest_bit = F.log2(F.array_size(array) + 1).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
-def leading_words(phrase: Column) -> Column:
-    """The phrase's first word, its first two words, and so on up to all of them."""
-    return F.transform(F.split(phrase, " "), lambda _, k: F.call_function("substring_index", phrase, F.lit(" "), k + 1))
+def split_before(array: Column, places: Column) -> Column:
+    """The pieces of an array that begin at the given rising, 0-based ``places``; nulls among those are ignored."""
 
+    def pieces(whole: Column) -> Column:
+        def piece(first: Column, number: Column) -> Column:
+            following = F.coalesce(F.get(whole.cuts, number + 1), F.array_size(whole.elements))
+            return F.slice(whole.elements, first + 1, following - first)
 
-def renamed(label: Column, mapping: Mapping[str, str]) -> Column:
-    """The label's name under ``mapping``; labels that it does not list stay as they are."""
-    return F.coalesce(*[F.when(label == old, new) for old, new in mapping.items()], label)
+        return F.transform(whole.cuts, piece)
 
+    return F.transform(F.array(F.struct(array.alias("elements"), F.array_compact(places).alias("cuts"))), pieces)[0]
 
-def with_slicer(text: Column, body: Callable[[Slicer], Column]) -> Column:
-    """Evaluate ``body(cut)``, where ``cut(start, end)`` gives that range of the text.
 
-    ``substring`` walks UTF-8 from the start on every call, which is quadratic for a long text with
-    many ranges. With a fixed number of bytes per character, one for ASCII text and otherwise four,
-    a range costs only its own length.
-    """
+def token_labels(token_count: Column, ranges: Column) -> Column:
+    """One label per token, from a column of sorted, disjoint ``(first_token, last_token, label)`` ranges."""
+
+    def gap_and_range(this: Column, previous_last: Column) -> Column:
+        gap = F.array_repeat(F.lit(OUTSIDE), F.coalesce(this.first_token, token_count) - previous_last - 1)
+        labelled = F.array_repeat(this.label, this.last_token - this.first_token + 1)
+        return F.when(this.isNull(), gap).otherwise(F.concat(gap, labelled))
+
+    return F.flatten(F.zip_with(ranges, F.array_prepend(ranges.last_token, -1), gap_and_range))
 
-    def cut(is_ascii: Column, data: Column, start: Column, end: Column) -> Column:
-        # The decoder swallows one leading mark; without this one it could be the text's own.
-        marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(data, start * 4 + 1, (end - start) * 4))
-        narrow = F.substring(data, start + 1, end - start).cast("string")
-        return F.when(is_ascii, narrow).otherwise(F.decode(marked, "UTF-32"))
 
-    def sliced(is_ascii: Column) -> Column:
-        encoded = F.when(is_ascii, text.cast("binary")).otherwise(F.encode(text, "UTF-32"))
-        return let(encoded, lambda data: body(partial(cut, is_ascii, data)))
+def sentences(text: Column, tokens: Column) -> Column:
+    """The sentences of a tokenized text, each with ``start_pos``, ``end_pos``, its ``tokens`` and ``matched`` text.
+
+    After a full stop, exclamation mark or question mark, the next token that is not punctuation
+    opens a new sentence.
+    """
 
-    return let(F.octet_length(text) == F.length(text), sliced)
+    def mark(token: Column, place: Column) -> Column:
+        closes = token.isin(*SENTENCE_ENDS)
+        matters = (place == 0) | closes | token.rlike(NOT_PUNCTUATION)
+        return F.when(matters, F.struct(place.alias("place"), closes.alias("closes")))
 
+    def openers(marks: Column) -> Column:
+        def opener(this: Column, number: Column) -> Column:
+            return F.when((number == 0) | (F.get(marks, number - 1).closes & ~this.closes), this.place)
 
-def html_fragment(text: Column) -> Column:
-    """The text as HTML that shows its placeholders and line breaks."""
-    for plain, escaped in (("<", "&lt;"), (">", "&gt;"), ("\n", "<br>")):
-        text = F.replace(text, F.lit(plain), F.lit(escaped))
-    return text
+        return F.transform(marks, opener)
 
+    def bounds(piece: Column) -> Column:
+        start, end = piece[0].start_pos, F.element_at(piece, -1).end_pos
+        return F.struct(start.alias("start_pos"), end.alias("end_pos"), piece.alias("tokens"))
 
-def anonymized_path(path: Column) -> Column:
-    """Where a file's anonymized copy goes: ``a/b.txt`` to ``a/b.anonymized.txt``, ``a/b`` to ``a/anonymized.b``."""
-    return F.regexp_replace(path, r"(?s)\A(.*[./])?", "$1anonymized.")
+    places = F.transform(F.array(F.array_compact(F.transform(tokens.token, mark))), openers)[0]
+    return excerpts(text, F.transform(split_before(tokens, places), bounds))

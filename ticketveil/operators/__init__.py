@@ -1 +1 @@
-"""DataFrame-in, DataFrame-out operators. They choose no input or output location."""
+"""The steps that other jobs build on, each with the jobs that run it alone: tokens, detection and spans."""

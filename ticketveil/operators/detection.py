@@ -1,94 +1,917 @@
-"""Runs any number of detectors as one pipeline: one pass over the texts, a few joins, one aggregation."""
+"""Finds personal data in tickets: twenty rule detectors, alone and together with outside models.
 
-from collections.abc import Sequence
-from functools import cached_property
-from itertools import zip_longest
+However many detectors run, the texts are searched once and :meth:`Analyzer.detect` takes the same steps:
 
-from pyspark.sql import Column, DataFrame
+1. ``find_candidates`` turns the texts into rows of candidates with the tokens around them.
+2. The candidates are tested for context words and joined with the dictionaries.
+3. Each detector's rule, a column expression, scores its own candidates.
+4. One aggregation keeps the best score of each range.
+
+Each rule below is followed by the job that runs it alone. The analyzer and its jobs come last.
+"""
+
+import copy
+import json
+import re
+import unicodedata
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from importlib import resources
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketveil.detectors.base import Detector
-from ticketveil.operators.concordance import HIT_FIELDS, by_search, concordance
-from ticketveil.operators.dictionaries import Dictionaries
-from ticketveil.operators.lexicon import Lexicon
-from ticketveil.operators.searches import Listed
+from ticketveil import schemas
+from ticketveil.functions.offsets import SITE_FIELDS, Matches, Pattern, Phrases, Search, Terms, Tokens, find_candidates
+from ticketveil.functions.text import NOT_PUNCTUATION
+from ticketveil.operators.spans import drop_dominated, is_public, usable_spans, with_matched
+from ticketveil.schemas import ANONYMIZED_TYPES, MODEL_TYPES, SPAN_COLUMNS, TECHNICAL_SECRETS
+from ticketveil.sources.dictionaries import IGNORED_IN_COMPANIES, LEGAL_SUFFIXES, NO_SUFFIX, Dictionaries
+from ticketveil.sources.storage import spread
 
 
-class Detection:
-    """The rules and the lexicon of some detectors, prepared once for any number of batches.
+class Rule(NamedTuple):
+    """Where a detector looks, and how it scores a candidate.
 
-    Args:
-        dictionaries: The lists that the rules consult.
-        reporting: The detectors whose findings are wanted.
-        available: All detectors that may be asked about the text of a finding that can escalate.
+    Attributes:
+        searches: How candidates are found.
+        score: The score, or null for no finding. Besides a candidate's own columns it may read the flags
+            ``cued``, ``listed`` (its ``term`` is in the lexicon), ``also_listed`` and ``ordinary``.
+        cues: A candidate is ``cued`` if one of these words is among its tokens or their context.
+        lists: The dictionaries that the rule needs. With ``vocabulary``, a candidate is scored once per
+            token that it covers, which is ``ordinary`` or not, and its best score counts.
+        also_look_up: A second term, which decides ``also_listed``.
+        entity_type: The finding's type, for a detector that gives more than one.
     """
 
-    def __init__(self, dictionaries: Dictionaries, reporting: Sequence[Detector], available: Sequence[Detector]):
-        consulted = {detector: _consulted_by(detector, available) for detector in reporting}
-        needed = dict.fromkeys([*reporting, *(other for others in consulted.values() for other in others)])
-        owned = [(detector, rule) for detector in needed for rule in detector.rules(dictionaries)]
-        self._reporting = reporting
-        self._owners = [detector for detector, _ in owned]
-        self._rules = [rule for _, rule in owned]
-        self._nesting = {
-            number: [inner for inner, other in enumerate(self._owners) if other in consulted[owner]]
-            for number, owner in enumerate(self._owners)
-            if owner in consulted
-        }
-        self._types = sorted({entity_type for detector in needed for entity_type in detector.entity_types})
-        lists = dict.fromkeys(lookup.terms for rule in self._rules for lookup in rule.lookups)
-        searched = {rule.search.list_name for rule in self._rules if isinstance(rule.search, Listed)}
-        self._lexicon = Lexicon(dictionaries, lists, searched) if lists else None
-
-    def run(self, docs: DataFrame, with_text: bool = True) -> DataFrame:
-        """One row per detector and range found in ``docs(doc_id, text)``, if wanted with its ``matched`` text."""
-        sieve = self._lexicon.sieve if self._lexicon else None
-        hits = concordance(docs, [rule.search for rule in self._rules], sieve, self._nesting).select(*self._assessment)
-        for keys, revised_score in self._lookups:
-            hits = self._lexicon.mark(hits.withColumn("key", F.explode_outer(keys)), F.hash("doc_id", "site.start_pos"))
-            hits = hits.withColumn("score", revised_score).drop("listed")
-        return self._findings(hits, ["matched"] if with_text else [])
-
-    @cached_property
-    def _assessment(self) -> list[Column]:
-        """All that the rules make of a hit's context, so that only narrow rows go on to the joins.
-
-        ``site`` is the range in the document that the hit speaks about. Types travel as numbers,
-        which keeps the aggregation hash-based.
-        """
-        rules = self._rules
-        usual_type = F.get(_strings([owner.entity_types[0] for owner in self._owners]), "search")
-        entity_type = by_search([rule.entity_type for rule in rules], usual_type)
-        keys = [
-            by_search([lookup and lookup.keys() for lookup in lookups], _strings([])).alias(f"keys_{n}")
-            for n, lookups in enumerate(zip_longest(*(rule.lookups for rule in rules)))
-        ]
+    searches: Sequence[Search]
+    score: Column
+    cues: Sequence[str] = ()
+    lists: Sequence[str] = ()
+    also_look_up: Column | None = None
+    entity_type: Column | None = None
+
+
+class Detector(NamedTuple):
+    """A named rule with the types that it can give and the reason shown for a finding.
+
+    If it ``looks_inside``, the other detectors examine the text of each of its findings as well.
+    """
+
+    name: str
+    entity_types: tuple[str, ...]
+    rule: Callable[[Dictionaries], Rule]
+    explanation: str = "N/A"
+    looks_inside: bool = False
+
+
+# A context word counts within ten tokens on either side. It adds 0.35 to a score, to at least 0.4.
+CONTEXT = {"before": 10, "covered": True, "after": 10}
+CONTEXT_BONUS = 0.35
+CONTEXT_FLOOR = 0.4
+
+# A token's core: from its first to its last character among A-Z, a-z and 0-9.
+CORE = re.compile(r"[A-Za-z0-9](?s:.*[A-Za-z0-9])?")
+
+
+# Usernames and account holders
+
+# Tokens that announce a username.
+USERNAME_CUES = ("user", "users", "username", "usernames", "/", "finger")
+
+# The tokens that follow the author's name in the header of a comment.
+COMMENT_HEADER = ["(", "Additional", "comments", ")"]
+
+# A campus id such as smith.42.
+NAME_NUMBER = r"(?:^|[^\p{L}\p{N}\p{Cs}_])[a-zA-Z]{2,}\.[0-9]+(?![\p{L}\p{N}_])"
+
+# Networks whose name announces a handle within the next five tokens.
+SOCIAL_NETWORKS = ("linkedin", "twitter", "bluesky")
+HANDLE_REACH = 5
+
+
+def known_username_rule(dictionaries: Dictionaries) -> Rule:
+    """Tokens whose core is a username in any case. An ordinary word scores 0 unless its neighbours give it away."""
+
+    def spell(token: str) -> list[tuple[str, int, int]]:
+        return [(f"any_case:{CORE.search(token)[0].lower()}", 0, len(token))]
+
+    previous = F.lower(F.get("before", 0))
+    score = (
+        F.when(~F.col("ordinary"), 0.8)
+        .when(previous.isin(*USERNAME_CUES) | F.col("also_listed"), 0.5)
+        .when(F.col("after") == F.lit(COMMENT_HEADER), 0.9)
+        .otherwise(0.0)
+    )
+    return Rule(
+        [Terms(spell, anchor="[A-Za-z0-9]", before=1, covered=True, after=len(COMMENT_HEADER))],
+        F.when(F.col("listed"), score),
+        lists=["usernames", "vocabulary"],
+        also_look_up=F.concat(F.lit("any_case:"), previous),
+    )
+
+
+def detect_known_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed usernames, scored by how unusual the word is and what stands around it."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
+    return Analyzer(Dictionaries(word_lists, accounts)).detect(docs, only=["detect_known_usernames"]).drop("recognizer")
+
+
+def poster_username_rule(dictionaries: Dictionaries) -> Rule:
+    """The unlisted name in a header of the form ``- name (Additional comments)``."""
+    name = F.regexp_extract("matched", CORE.pattern, 0)
+    is_author = (F.get("before", 0) == "-") & (F.col("after") == F.lit(COMMENT_HEADER))
+    return Rule(
+        [Tokens(f"^{COMMENT_HEADER[1]}$", shift=-2, before=1, after=len(COMMENT_HEADER))],
+        F.when(is_author & ~name.contains("@") & ~F.col("also_listed"), 0.9),
+        lists=["usernames"],
+        also_look_up=F.concat(F.lit("any_case:"), F.lower(name)),
+    )
+
+
+def detect_poster_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlisted usernames that stand as the author in a comment header."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
+    analyzer = Analyzer(Dictionaries(word_lists, accounts))
+    return analyzer.detect(docs, only=["detect_poster_usernames"]).drop("recognizer")
+
+
+def embedded_username_rule(dictionaries: Dictionaries) -> Rule:
+    """Usernames between the ``@`` and ``/`` of a token that holds none of the public e-mail addresses."""
+
+    def spell(token: str) -> list[tuple[str, int, int]]:
+        return [(f"username:{piece[0]}", *piece.span()) for piece in re.finditer("[^@/]+", token)]
+
+    address = F.regexp_extract(F.get("covered", 0), CORE.pattern, 0)
+    public_addresses = F.lit(dictionaries.settings["allow_email"]).cast("array<string>")
+    private = address.rlike("[@/]") & ~F.exists(public_addresses, lambda public: address.contains(public))
+    return Rule([Terms(spell, "[@/]", covered=True)], F.when(F.col("listed") & private, 0.7), lists=["usernames"])
+
+
+def detect_embedded_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed usernames inside e-mail and web addresses."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
+    analyzer = Analyzer(Dictionaries(word_lists, accounts))
+    return analyzer.detect(docs, only=["detect_embedded_usernames"]).drop("recognizer")
+
+
+def name_number_rule(dictionaries: Dictionaries) -> Rule:
+    """Tokens that hold a campus id, even as part of an e-mail or web address."""
+    core = F.regexp_extract("matched", CORE.pattern, 0)
+    return Rule([Tokens(r"[a-zA-Z]{2}\.[0-9]")], F.when(core.rlike(NAME_NUMBER), 0.5))
+
+
+def detect_name_number_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Campus ids of the form name.number, found without any dictionary."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
+    return Analyzer(no_lists).detect(docs, only=["detect_name_number_ids"]).drop("recognizer")
+
+
+def social_handle_rule(dictionaries: Dictionaries) -> Rule:
+    """The first token with a leading ``@`` shortly after the name of a network."""
+
+    def awaits_handle(waiting: Column, token: Column) -> Column:
+        names_network = F.lower(F.regexp_extract(token, CORE.pattern, 0)).isin(*SOCIAL_NETWORKS)
+        return names_network | (waiting & ~token.startswith("@"))
+
+    return Rule([Tokens("^@", before=HANDLE_REACH)], F.when(F.aggregate("before", F.lit(False), awaits_handle), 0.7))
+
+
+def detect_social_handles(spark: SparkSession, folder: str) -> DataFrame:
+    """Handles that follow the name of a social network."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
+    return Analyzer(no_lists).detect(docs, only=["detect_social_handles"]).drop("recognizer")
+
+
+def account_name_rule(dictionaries: Dictionaries) -> Rule:
+    """Runs of two or more tokens that spell an account holder's name, in any case."""
+    score = F.when(F.col("listed") & F.col("term").contains(" "), 0.85)
+    return Rule([Phrases("name", str.lower)], score, lists=["full_names"])
+
+
+def detect_account_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The full names of account holders, so that persons are caught without a model."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
+    dictionaries = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS), accounts)
+    return Analyzer(dictionaries).detect(docs, only=["detect_account_names"]).drop("recognizer")
+
+
+# Projects and client companies
+
+
+def project_code_rule(dictionaries: Dictionaries) -> Rule:
+    """Tokens that contain a project code, as listed or wholly in lower case.
+
+    Containment becomes an equi-join: every part of a token that has the length and the last
+    character of some code is looked up.
+    """
+    shapes = (
+        dictionaries.project_codes.select(F.explode(F.array("entry", F.lower("entry"))).alias("code"))
+        .groupBy(F.length("code"))
+        .agg(F.concat_ws("", F.collect_set(F.right("code", F.lit(1)))))
+        .collect()
+    )
+    forms = [re.compile(f"(?s)(?=(.{{{size - 1}}}[{re.escape(endings)}]))") for size, endings in shapes]
+
+    def spell(token: str) -> list[tuple[str, int, int]]:
+        return [(f"project:{part}", 0, len(token)) for form in forms for part in set(form.findall(token))]
+
+    return Rule([Terms(spell)], F.when(F.col("listed"), 0.7), lists=["project_codes"])
+
+
+def detect_project_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens that contain one of the centre's project codes."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    projects = spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet")
+    dictionaries = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS), projects=projects)
+    return Analyzer(dictionaries).detect(docs, only=["detect_project_codes"]).drop("recognizer")
+
+
+def company_name_rule(dictionaries: Dictionaries) -> Rule:
+    """Listed companies in any case and punctuation. A name that breaks off at its legal suffix scores less."""
+    ignored = re.compile(IGNORED_IN_COMPANIES)
+    following = F.lower(F.regexp_replace(F.get("after", 0), IGNORED_IN_COMPANIES, ""))
+    in_place_of_suffix = F.when(following.isin(*LEGAL_SUFFIXES), following).otherwise(NO_SUFFIX)
+    return Rule(
+        [Phrases("company", lambda token: ignored.sub("", token).lower(), after=1)],
+        F.when(F.col("listed"), 0.9).when(F.col("also_listed"), 0.8),
+        lists=["companies"],
+        also_look_up=F.concat(F.lit("short_"), "term", F.lit(" "), in_place_of_suffix),
+    )
+
+
+def detect_company_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed client companies, with or without their legal suffix."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet")
+    dictionaries = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS), companies=companies)
+    return Analyzer(dictionaries).detect(docs, only=["detect_company_names"]).drop("recognizer")
+
+
+def company_suffix_rule(dictionaries: Dictionaries) -> Rule:
+    """A legal suffix with the title-case words and the punctuation that lead up to it."""
+
+    def may_be_in_name(token: str) -> bool:
+        return token.istitle() or (not token.isalnum() and all(unicodedata.category(char)[0] == "P" for char in token))
+
+    suffixes = Tokens(rf"^(?i:{'|'.join(LEGAL_SUFFIXES)})\.*$", extend_left=may_be_in_name, covered=True)
+    words = F.filter("covered", lambda token: token.rlike(NOT_PUNCTUATION))
+    return Rule([suffixes], F.when(F.array_size(words) > 1, 0.5))
+
+
+def detect_company_suffixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Capitalized names that end in a legal suffix, listed or not."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
+    return Analyzer(no_lists).detect(docs, only=["detect_company_suffixes"]).drop("recognizer")
+
+
+# E-mail addresses and phone numbers
+
+EMAIL = Pattern(r"\b[\w.%+-]+@[\w-]+(?:\.[\w-]+)+\b", hint="@", within_word=True, dead_end=r"\b[\w.%+-]+")
+
+# An address that a mail filter has broken up, such as first.?last@?example.?edu, and its context words.
+DEFANGED_EMAIL = Pattern(
+    r"\b[A-Za-z0-9._%+-]+(?:\?[A-Za-z0-9._%+-]+)*@(?:\?[A-Za-z0-9-]+)+(?:\.(?:\?[A-Za-z0-9-]+)+)+\b",
+    hint=r"@\?",
+    within_word=True,
+    dead_end=r"\b[A-Za-z0-9._%+-]+(?:\?[A-Za-z0-9._%+-]+)*",
+)
+EMAIL_CUES = ("email", "contact", "mail")
+
+# A North American number, or one with another country code.
+PHONE = Pattern(
+    r"(?=[0-9+(])(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"
+    r"|\+[2-9](?:[ -]?[0-9]){7,14})(?!\w)",
+    hint=r"[0-9]{3}[) .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}|\+[2-9]",
+)
+PHONE_SCORE = 0.4
+
+# What gives away a word as a clock time.
+CLOCK_TIME = Pattern("[0-9]:[0-9]", hint="[0-9]:[0-9]", within_word=True)
+
+# Unix time from the start of 2015 to the end of 2030.
+EPOCH_SECONDS = (1420070400, 1924991999)
+
+
+def email_rule(dictionaries: Dictionaries) -> Rule:
+    """E-mail addresses with a listed top-level domain that are not public."""
+    address = F.col("matched")
+    valid = F.lower(F.substring_index(address, ".", -1)).isin(dictionaries.settings["tld"])
+    return Rule([Matches(EMAIL)], F.when(valid & ~is_public("EMAIL_ADDRESS", address, dictionaries), 1.0))
+
+
+def detect_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses other than the centre's public ones."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_emails"]).drop("recognizer")
+
+
+def defanged_email_rule(dictionaries: Dictionaries) -> Rule:
+    """E-mail addresses with a question mark before every label of the domain."""
+    private = ~is_public("EMAIL_ADDRESS", F.col("matched"), dictionaries)
+    score = F.when(F.col("cued"), 0.95).otherwise(0.6)
+    return Rule([Matches(DEFANGED_EMAIL, **CONTEXT)], F.when(private, score), cues=EMAIL_CUES)
+
+
+def detect_defanged_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses that a mail filter has broken up with question marks."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_defanged_emails"]).drop("recognizer")
+
+
+def phone_rule(dictionaries: Dictionaries) -> Rule:
+    """Phone numbers that are not public, part of a clock time, or a present-day Unix time."""
+    number = F.col("matched")
+    leading_digits = F.when(number.rlike("^[0-9]{10}"), F.left(number, F.lit(10)).try_cast("bigint")).otherwise(0)
+    genuine = ~is_public("PHONE_NUMBER", number, dictionaries) & ~leading_digits.between(*EPOCH_SECONDS)
+    return Rule([Matches(PHONE, unless_word_has=CLOCK_TIME)], F.when(genuine, PHONE_SCORE))
+
+
+def detect_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone numbers other than the centre's public ones and their look-alikes."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_phones"]).drop("recognizer")
+
+
+# Postal addresses
+
+ADDRESS_SCORE = 0.7
+
+# Neighbouring parts of these patterns can all take spaces, so a search tries every way to share
+# them out and stalls on a column-aligned log. The equivalents try only the ways that can differ: a
+# part begins after all the white space, or at the first space in it.
+
+# A room and a mail stop: "12 North Hall, Mail Stop 4B".
+CAMPUS = Pattern(
+    r"\b[0-9]{1,5}\s+[\w .'-]+?\s*,?\s*(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b",
+    hint="(?i)Mail[^!-~]+Stop",
+    dead_end=r"[0-9](?<!\w.)[0-9]{0,4}+\s++[\w .'-]+(?=[ .'-]\w)",
+    equivalent=(
+        r"[0-9](?<!\w.)[0-9]{0,4}+(?:\s++|\s[^\S ]*+)[\w .'-]+?"
+        r"(?! )\s*+,?\s*+(?ai:Mail)\s+(?ai:Stop)\s+[A-Za-z0-9]{1,6}\b"
+    ),
+)
+
+# A street, city, state and ZIP code, with or without the country: "4 Elm Road, Dover, DE 19901".
+STREET = Pattern(
+    r"\b[0-9]{1,6}\s+[A-Za-z0-9 .'-]+?(?:,?\s*|)[A-Za-z .'-]+\s*,?\s*[A-Za-z]{2}\s+[0-9]{5}(?:-[0-9]{4})?"
+    r"(?:\s+(?ai:USA)|\s+(?ai:United)\s+(?ai:States))?\b",
+    hint="[A-Za-z]{2}[^!-~]+[0-9]{5}(?:[^0-9]|$)",
+    dead_end=r"[0-9](?<!\w.)[0-9]{0,5}+\s++[A-Za-z0-9 .'-]+(?=[ .'-][A-Za-z0-9])",
+    equivalent=(
+        r"[0-9](?<!\w.)[0-9]{0,5}+(?:\s++|\s+(?= ,)|\s[^\S ]*+)[A-Za-z0-9 .'-]+?"
+        r"(?:[A-Za-z .'-]|(?:,|[^\S ])(?:\s*+|[^\S ]*+)[A-Za-z .'-]+?)"
+        r"(?! )\s*+,?\s*+[A-Za-z]{2}\s++[0-9]{5}(?:-[0-9]{4})?(?:\s+(?ai:USA)|\s+(?ai:United)\s+(?ai:States))?\b"
+    ),
+)
+
+# A post box: "Box 1450".
+BOX = Pattern(r"(?ai:Box)\s[0-9]{3,6}", hint="(?i)Box[^!-~][0-9]{3}")
+
+# Between the campus line and the street of a block stands at most one line, the organisation's.
+MAX_LINE_FEEDS_IN_GAP = 2
+
+
+def postal_address_rule(dictionaries: Dictionaries) -> Rule:
+    """Matches of any of the three forms that hold no public address."""
+    score = F.when(~is_public("ADDRESS", F.col("matched"), dictionaries), ADDRESS_SCORE)
+    return Rule([Matches(CAMPUS), Matches(STREET), Matches(BOX)], score)
+
+
+def detect_postal_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Campus, street and post box addresses other than the centre's own."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_postal_addresses"]).drop("recognizer")
+
+
+def join_address_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """One ADDRESS finding from each campus line, over perhaps an organisation's, to the end of a street address."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+    with_mail_stop = docs.where(F.col("text").rlike(CAMPUS.hint))
+
+    searches = {"campus": [Matches(CAMPUS)], "street": [Matches(STREET)], "line_feed": [Matches(Pattern("\n"))]}
+    campus, street, line_feed = (F.col("search") == name for name in searches)
+    marks = (
+        find_candidates(with_mail_stop, searches)
+        .where(line_feed | ~is_public("ADDRESS", F.col("matched"), dictionaries))
+        .withColumn("position", F.when(campus, F.col("end_pos")).otherwise(F.col("start_pos")))
+    )
+
+    # Read backwards, both the next street and the line feeds still to come are running aggregates.
+    rest_of_text = (
+        Window.partitionBy("doc_id")
+        .orderBy(F.desc("position"), campus)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    street_here = F.when(street, F.struct("end_pos", "lines_left"))
+    blocks = (
+        marks.withColumn("lines_left", F.count_if(line_feed).over(rest_of_text))
+        .withColumn("street", F.last(street_here, ignorenulls=True).over(rest_of_text))
+        .where(campus & (F.col("lines_left") - F.col("street.lines_left") <= MAX_LINE_FEEDS_IN_GAP))
+        .select("doc_id", "start_pos", "street.end_pos")
+        .withColumns({"entity_type": F.lit("ADDRESS"), "score": F.lit(ADDRESS_SCORE)})
+    )
+    return with_matched(blocks, with_mail_stop)
+
+
+# IP addresses and ports
+
+# A number from 0 to 255.
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9][0-9]?)"
+
+IPV4 = Pattern(rf"\b{_OCTET}(?:\.{_OCTET}){{3}}\b", hint=r"[0-9](?:\.[0-9]+){3}", within_word=True)
+
+# Only addresses written in full: with "::" they are too easily confused with source code.
+IPV6 = Pattern(
+    r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])", hint="(?::[0-9A-Fa-f]+){7}", within_word=True
+)
+
+# An address that a mail filter may have broken up, such as 10.?0.?0.?1.
+DEFANGED_IPV4 = Pattern(rf"\b{_OCTET}(?:\.\??{_OCTET}){{3}}\b", hint=r"[0-9](?:\.\??[0-9]+){3}", within_word=True)
+
+# Context words of IP addresses.
+IP_CUES = ("ip", "ipv4", "ipv6")
+DEFANGED_IP_CUES = ("ip", "ipv4")
+
+# A port stands after a colon, other than one between two digits, or after one of these words.
+COLON_PORT = Pattern(r":(?!(?<=[0-9]:)[0-9])(?P<span>\s*[0-9]{1,5})\b", hint="(?:^|[^0-9]):[0-9]|:[^!-~]+[0-9]")
+PORT_CUES = ("on", "port")
+MAX_PORT = 65535
+
+
+def ip_address_rule(dictionaries: Dictionaries) -> Rule:
+    """Addresses of either version, which score higher near a context word."""
+    searches = [Matches(IPV4, **CONTEXT), Matches(IPV6, **CONTEXT)]
+    return Rule(searches, F.when(F.col("cued"), 0.95).otherwise(0.6), cues=IP_CUES)
+
+
+def detect_ip_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """IPv4 addresses and fully written IPv6 addresses."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
+    return Analyzer(no_lists).detect(docs, only=["detect_ip_addresses"]).drop("recognizer")
+
+
+def defanged_ip_rule(dictionaries: Dictionaries) -> Rule:
+    """IPv4 addresses with or without a question mark after each dot."""
+    return Rule([Matches(DEFANGED_IPV4, **CONTEXT)], F.when(F.col("cued"), 0.95).otherwise(0.6), cues=DEFANGED_IP_CUES)
+
+
+def detect_defanged_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """IPv4 addresses that a mail filter may have broken up with question marks."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
+    return Analyzer(no_lists).detect(docs, only=["detect_defanged_ips"]).drop("recognizer")
+
+
+def port_rule(dictionaries: Dictionaries) -> Rule:
+    """Numbers in the range of ports, but neither the minutes of a clock time nor a line number after a file name."""
+    extensions = dictionaries.settings["file_ext"]
+    # One character more than the longest extension and its colon, so that a longer word never passes as one.
+    after_colon = Matches(COLON_PORT, unless_word_has=CLOCK_TIME, lead=max(map(len, extensions), default=0) + 2)
+    after_word = Tokens(f"^(?i:{'|'.join(PORT_CUES)})$", shift=1)
+
+    digits = F.regexp_extract("matched", r"\A\p{IsWhite_Space}*+([0-9]++)\z", 1)
+    in_range = F.nullif(digits, F.lit("")).try_cast("bigint") <= MAX_PORT
+    after_file = F.lower(F.regexp_extract("lead", r"([^.\p{IsWhite_Space}]*):\z", 1)).isin(extensions)
+    return Rule([after_colon, after_word], F.when(in_range & (F.col("lead").isNull() | ~after_file), 0.25))
+
+
+def detect_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """Port numbers after a colon or a telling word."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_ports"]).drop("recognizer")
+
+
+# Access codes, social security numbers and key fingerprints
+
+# The form of an access code, its context words, and software names that only look like one.
+PASSCODE = "^(?:[A-Z2-9]{6}|[0-9]{6})$"
+PASSCODE_CUES = ("access", "code", "passcode")
+NOT_PASSCODES = ("ABAQUS",)
+
+# A social security number, and the groups that are never issued.
+SSN = Pattern(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", hint="[0-9]{3}-[0-9]{2}-[0-9]{4}", within_word=True)
+UNISSUED_SSN = "^(?:000|666|9)|-00-|-0000"
+
+# MD5, SHA-1 and SHA-256 digests written as colon-separated bytes, and their context words.
+FINGERPRINTS = tuple(
+    Pattern(
+        rf"\b(?:[A-Fa-f0-9]{{2}}:){{{size - 1}}}[A-Fa-f0-9]{{2}}\b", hint="(?::[A-Fa-f0-9]{2}){15}", within_word=True
+    )
+    for size in (16, 20, 32)
+)
+FINGERPRINT_CUES = (
+    "fingerprint",
+    "fp",
+    "ssh",
+    "host",
+    "hostkey",
+    "pubkey",
+    "public",
+    "key",
+    "auth",
+    "verify",
+    "known_hosts",
+    "sha1",
+    "sha256",
+    "md5",
+    "rsa",
+)
+
+
+def passcode_rule(dictionaries: Dictionaries) -> Rule:
+    """Six-character tokens that are no ordinary word and stand near a context word."""
+    plausible = F.col("cued") & ~F.col("ordinary") & ~F.col("matched").isin(*NOT_PASSCODES)
+    return Rule([Tokens(PASSCODE, **CONTEXT)], F.when(plausible, 0.4), cues=PASSCODE_CUES, lists=["vocabulary"])
+
+
+def detect_passcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-character access codes near a telling word."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_passcodes"]).drop("recognizer")
+
+
+def ssn_rule(dictionaries: Dictionaries) -> Rule:
+    """Numbers of the right form that could have been issued."""
+    return Rule([Matches(SSN)], F.when(~F.col("matched").rlike(UNISSUED_SSN), 0.5))
+
+
+def detect_ssns(spark: SparkSession, folder: str) -> DataFrame:
+    """US social security numbers, without those that have impossible groups."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
+    return Analyzer(no_lists).detect(docs, only=["detect_ssns"]).drop("recognizer")
+
+
+def fingerprint_rule(dictionaries: Dictionaries) -> Rule:
+    """Fingerprints score 0.35. A context word adds 0.25, a token outside the vocabulary 0.1."""
+    score = 0.35 + F.when(F.col("cued"), 0.25).otherwise(0.0) + F.when(F.col("ordinary"), 0.0).otherwise(0.1)
+    searches = [Matches(pattern, **CONTEXT) for pattern in FINGERPRINTS]
+    return Rule(searches, F.round(score, 2), cues=FINGERPRINT_CUES, lists=["vocabulary"])
+
+
+def detect_hex_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Colon-separated key fingerprints of 16, 20 or 32 bytes, scored by their context."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_hex_fingerprints"]).drop("recognizer")
+
+
+# Web addresses
+
+# Optional scheme, dotted host, optional port and path; sentence punctuation at the end is left out.
+URL = Pattern(
+    r"""\b(?ai:https?://)?(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b(?::[0-9]+)?(?:[/?#][^\s<>"]*)?(?<![.,;:!?)'])""",
+    hint=r"[A-Za-z0-9-]\.[A-Za-z]{2}",
+    within_word=True,
+    dead_end=r"\b[A-Za-z0-9-](?:(?!\.\.|(?ai:https?://))[A-Za-z0-9.-])*",
+)
+URL_SCHEME = "^(?i:https?://)"
+
+# The first group of each is that part of a web address.
+URL_HOST = f"{URL_SCHEME}?([A-Za-z0-9.-]+)"
+URL_PATH = f"{URL_SCHEME}?[^/?#]+([^?#]*)"
+
+# Words that make a foreign address secret, and the form pages that are secret on the centre's own site.
+PRIVATE_WORDS = "personal|pwd"
+SUBMISSION_PAGE = r"https://www\.(?:{hosts})/node/[0-9]+/submission/[0-9]+"
+
+# Any finding inside a web address makes it secret, unless it is of these types.
+HARMLESS_INSIDE_URLS = {"PORT_NUMBER", "SECRET_URL_IP", "PUBLIC_URL_IP"}
+REVEALING_URL_SCORE = 0.9
+
+
+def _is_web_address(url: Column, dictionaries: Dictionaries) -> Column:
+    """False for an unknown top-level domain, and for a bare file name such as ``run.sh``."""
+    tld = F.lower(F.substring_index(F.regexp_extract(url, URL_HOST, 1), ".", -1))
+    is_file_name = tld.isin(dictionaries.settings["file_ext"]) & (F.regexp_extract(url, URL_PATH, 1) == "")
+    return tld.isin(dictionaries.settings["tld"]) & ~is_file_name
+
+
+def extract_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The web addresses in the tickets, split into host and path; e-mail domains and file names are left out."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+    return (
+        find_candidates(docs, {"url": [Matches(URL, unless_word_has=EMAIL)]})
+        .select("doc_id", "start_pos", "end_pos", F.col("matched").alias("url"))
+        .where(_is_web_address(F.col("url"), dictionaries))
+        .withColumn("host", F.lower(F.regexp_extract("url", URL_HOST, 1)))
+        .withColumn("tld", F.substring_index("host", ".", -1))
+        .withColumn("url_path", F.regexp_extract("url", URL_PATH, 1))
+    )
+
+
+def url_rule(dictionaries: Dictionaries) -> Rule:
+    """Web addresses, which are secret if they lead to a submitted form or, on other sites, hold a private word."""
+    url, home_hosts = F.col("matched"), dictionaries.settings["home_host"]
+    is_home = F.exists(F.lit(home_hosts).cast("array<string>"), lambda host: url.contains(host))
+    submission = SUBMISSION_PAGE.format(hosts="|".join(map(re.escape, home_hosts)))
+    secret = F.when(is_home, url.rlike(submission)).otherwise(url.rlike(PRIVATE_WORDS))
+    return Rule(
+        [Matches(URL, unless_word_has=EMAIL)],
+        F.when(_is_web_address(url, dictionaries), F.when(url.rlike(URL_SCHEME), 0.6).otherwise(0.5)),
+        entity_type=F.when(secret, "SECRET_URL_IP").otherwise("PUBLIC_URL_IP"),
+    )
+
+
+def detect_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Web addresses, classed as public or secret by where they point and what the other detectors find in them."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    return Analyzer(dictionaries).detect(docs, only=["detect_urls"]).drop("recognizer")
+
+
+# Patterns that a centre supplies as configuration
+
+
+@dataclass(frozen=True)
+class CustomPattern:
+    """A regular expression whose matches get ``score``, or more near one of the ``context`` words."""
+
+    name: str
+    entity_type: str
+    pattern: str
+    score: float
+    context: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.score <= 1:
+            raise ValueError(f"{self.name}: the score must lie between 0 and 1")
+        if isinstance(self.context, str):
+            raise ValueError(f"{self.name}: the context must be a list of words")
+        try:
+            re.compile(self.pattern)
+        except re.error as error:
+            raise ValueError(f"{self.name}: invalid pattern: {error}") from error
+
+    @property
+    def boosted_score(self) -> float:
+        """The score of a match near a context word."""
+        return min(1.0, max(CONTEXT_FLOOR, round(self.score + CONTEXT_BONUS, 10)))
+
+    def detector(self) -> Detector:
+        """The pattern as a detector, to add to an analyzer."""
+
+        def rule(dictionaries: Dictionaries) -> Rule:
+            score = F.when(F.col("cued"), self.boosted_score).otherwise(float(self.score))
+            return Rule([Matches(Pattern(self.pattern), **CONTEXT)], score, cues=self.context)
+
+        return Detector(self.name, (self.entity_type,), rule, "matches a configured pattern")
+
+
+def _chosen_by(column: str, values: Mapping[str, object], otherwise: Column) -> Column:
+    """The value given for the detector that a row's ``column`` names, or ``otherwise`` where that is None."""
+    cases = [(F.col(column) == name, value) for name, value in values.items() if value is not None]
+    if not cases:
+        return otherwise
+    return reduce(lambda chosen, case: chosen.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
+
+
+def _is_cued(cues: Mapping[str, Sequence[str]]) -> Column:
+    """Whether a candidate's tokens or their context hold one of its search's words, ignoring case."""
+    words = {name: F.lit([word.lower() for word in listed]) for name, listed in cues.items() if listed}
+    # Only white-space tokens hold spaces, so the others survive being lower-cased as one string.
+    context = F.split(F.lower(F.concat_ws(" ", "before", "covered", "after")), " ")
+    return _chosen_by("search", {name: F.arrays_overlap(context, words[name]) for name in words}, F.lit(False))
+
+
+def scan_custom_patterns(spark: SparkSession, folder: str, configuration: str | None = None) -> DataFrame:
+    """Every match of the centre's own patterns, with its score and whether a context word ``boosted`` it.
+
+    ``configuration`` is a JSON list of objects with the fields of :class:`CustomPattern`. The default
+    finds badge ids, base64 fingerprints and job numbers.
+    """
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    if configuration is None:
+        configuration = resources.files(__package__).joinpath("custom_patterns.json").read_text()
+    patterns = {fields["name"]: CustomPattern(**fields) for fields in json.loads(configuration)}
+
+    searches = {name: [Matches(Pattern(each.pattern), **CONTEXT)] for name, each in patterns.items()}
+    entity_types = {name: each.entity_type for name, each in patterns.items()}
+    scores = {
+        name: F.when(F.col("boosted"), each.boosted_score).otherwise(float(each.score))
+        for name, each in patterns.items()
+    }
+    return (
+        find_candidates(docs, searches)
+        .withColumn("boosted", _is_cued({name: each.context for name, each in patterns.items()}))
+        .withColumn("entity_type", _chosen_by("search", entity_types, F.lit(None).cast("string")))
+        .withColumn("score", _chosen_by("search", scores, F.lit(None).cast("double")))
+        .select(*SPAN_COLUMNS, "boosted", "matched")
+    )
+
+
+# The analyzer
+
+BUILT_IN = (
+    Detector("detect_known_usernames", ("USERNAME",), known_username_rule, "is a listed username"),
+    Detector("detect_poster_usernames", ("USERNAME",), poster_username_rule, "is the author in a comment header"),
+    Detector("detect_embedded_usernames", ("USERNAME",), embedded_username_rule, "is a listed username in an address"),
+    Detector("detect_name_number_ids", ("USERNAME",), name_number_rule, "holds a campus id of the form name.number"),
+    Detector("detect_social_handles", ("USERNAME",), social_handle_rule, "is a handle after a social network's name"),
+    Detector("detect_account_names", ("PERSON",), account_name_rule, "is the full name of an account holder"),
+    Detector("detect_project_codes", ("PROJECT_NUMBER",), project_code_rule, "holds a listed project code"),
+    Detector("detect_company_names", ("CLIENT_COMPANY_NAME",), company_name_rule, "is a listed client company"),
+    Detector("detect_company_suffixes", ("CLIENT_COMPANY_NAME",), company_suffix_rule, "ends in a legal suffix"),
+    Detector("detect_emails", ("EMAIL_ADDRESS",), email_rule, "is an e-mail address with a known top-level domain"),
+    Detector("detect_defanged_emails", ("EMAIL_ADDRESS",), defanged_email_rule, "is a broken-up e-mail address"),
+    Detector("detect_phones", ("PHONE_NUMBER",), phone_rule, "has the form of a phone number"),
+    Detector("detect_postal_addresses", ("ADDRESS",), postal_address_rule, "has the form of a postal address"),
+    Detector("detect_ip_addresses", ("SECRET_URL_IP",), ip_address_rule, "is an IP address"),
+    Detector("detect_defanged_ips", ("SECRET_URL_IP",), defanged_ip_rule, "is an IPv4 address, possibly broken up"),
+    Detector("detect_ports", ("PORT_NUMBER",), port_rule, "is a port number after a colon or a telling word"),
+    Detector("detect_passcodes", ("PASSWORD_CODE",), passcode_rule, "is a six-character code near a telling word"),
+    Detector("detect_ssns", ("US_SSN",), ssn_rule, "has the form of a social security number"),
+    Detector("detect_hex_fingerprints", ("HEX_FINGERPRINT",), fingerprint_rule, "has the form of a key fingerprint"),
+    Detector("detect_urls", ("PUBLIC_URL_IP", "SECRET_URL_IP"), url_rule, "is a web address", looks_inside=True),
+)
+
+MODEL_RECOGNIZER = "model"
+
+
+class SpanModel(Protocol):
+    """A model that an analyzer can run beside its rules, such as a trained tagger."""
+
+    @property
+    def entity_types(self) -> Collection[str]:
+        """The types that its spans can have."""
+
+    def spans(self, docs: DataFrame) -> DataFrame:
+        """The spans that it finds in ``docs(doc_id, text)``."""
+
+
+class Analyzer:
+    """Finds personal data in ``docs(doc_id, text)``, which hold one row per ``doc_id`` of any type.
+
+    It runs its detectors and, if it has one, the centre's own ``tagger``. An analyzer is immutable
+    and prepares its rules and dictionaries once, so keep it for all batches of a job.
+    """
+
+    def __init__(
+        self, dictionaries: Dictionaries, detectors: Iterable[Detector] = BUILT_IN, tagger: SpanModel | None = None
+    ):
+        self._dictionaries = dictionaries
+        self._tagger = tagger
+        self._detectors = {detector.name: detector for detector in detectors}
+        self._rules: dict[str, Rule] = {}
+
+    @property
+    def detector_names(self) -> list[str]:
+        """The names of the registered detectors, sorted."""
+        return sorted(self._detectors)
+
+    @property
+    def entity_types(self) -> set[str]:
+        """The types that may be asked for: those of the detectors, the tagger and outside models."""
+        of_detectors = {name for detector in self._detectors.values() for name in detector.entity_types}
+        of_tagger = self._tagger.entity_types if self._tagger else ()
+        return {*of_detectors, *of_tagger, *MODEL_TYPES, *ANONYMIZED_TYPES}
+
+    def with_detectors(self, *detectors: Detector) -> "Analyzer":
+        """An analyzer with these detectors added, each in place of any that has its name."""
+        return Analyzer(self._dictionaries, [*self._detectors.values(), *detectors], self._tagger)
+
+    def without(self, *names: str) -> "Analyzer":
+        """An analyzer that lacks the named detectors."""
+        removed = self._chosen(None, names)
+        remaining = [detector for detector in self._detectors.values() if detector not in removed]
+        return Analyzer(self._dictionaries, remaining, self._tagger)
+
+    def with_tagger(self, tagger: SpanModel) -> "Analyzer":
+        """An analyzer that also reports this tagger's spans. It shares the prepared rules."""
+        extended = copy.copy(self)
+        extended._tagger = tagger
+        return extended
+
+    def _chosen(self, entities: Collection[str] | None, names: Collection[str] | None) -> list[Detector]:
+        # A misspelt type or name would otherwise leave data readable without a word of warning.
+        if unknown := sorted(set(entities or ()) - self.entity_types):
+            raise ValueError(f"unknown entity types: {', '.join(unknown)}")
+        if unknown := sorted(set(names or ()) - set(self._detectors)):
+            raise ValueError(f"unknown detectors: {', '.join(unknown)}")
         return [
-            F.col("doc_id"),
-            F.col("search"),
-            F.coalesce("outer_hit", F.struct(*HIT_FIELDS)).alias("site"),
-            F.isnull("outer_hit").alias("own"),
-            F.array_position(_strings(self._types), entity_type).cast("int").alias("type_number"),
-            by_search([rule.score for rule in rules], F.lit(None).cast("double")).alias("score"),
-            *keys,
+            detector
+            for detector in self._detectors.values()
+            if (names is None or detector.name in names)
+            and (entities is None or not set(entities).isdisjoint(detector.entity_types))
         ]
 
-    @cached_property
-    def _lookups(self) -> list[tuple[str, Column]]:
-        """The key column and the revised score of each join. The n-th lookups of all rules share one."""
-        score, listed = F.col("score"), F.col("listed")
-        return [
-            (f"keys_{n}", by_search([lookup and lookup.revise(score, listed) for lookup in lookups], score))
-            for n, lookups in enumerate(zip_longest(*(rule.lookups for rule in self._rules)))
+    def detect(
+        self, docs: DataFrame, entities: Collection[str] | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """What each detector finds, zero scores included: the span columns, ``matched`` and ``recognizer``.
+
+        ``entities`` and ``only`` narrow the result to some types or detectors. Detectors that cannot
+        contribute are not run, and narrowing never changes a finding that remains.
+        """
+        reporting = self._chosen(entities, only)
+        openers = [detector.name for detector in reporting if detector.looks_inside]
+        consulted = [
+            detector
+            for detector in self._detectors.values()
+            if openers and HARMLESS_INSIDE_URLS.isdisjoint(detector.entity_types)
         ]
+        for detector in (*reporting, *consulted):
+            if detector.name not in self._rules:
+                self._rules[detector.name] = detector.rule(self._dictionaries)
+        rules = {detector.name: self._rules[detector.name] for detector in (*reporting, *consulted)}
+        lists = {name for rule in rules.values() for name in rule.lists}
+        lexicon = self._dictionaries.lexicon(lists) if lists else None
+
+        candidates = find_candidates(
+            docs,
+            {detector.name: rules[detector.name].searches for detector in reporting},
+            lexicon.sieve if lexicon else None,
+            inner=dict.fromkeys(openers, {detector.name: rules[detector.name].searches for detector in consulted}),
+        ).withColumn("cued", _is_cued({name: rule.cues for name, rule in rules.items()}))
+
+        if lexicon:
+            needs_vocabulary = F.col("search").isin([name for name, rule in rules.items() if "vocabulary" in rule.lists])
+            second_terms = {name: rule.also_look_up for name, rule in rules.items()}
+            candidates = (
+                candidates.withColumn("second_term", _chosen_by("search", second_terms, F.lit(None).cast("string")))
+                .withColumn("word", F.explode_outer(F.when(needs_vocabulary, F.array_distinct("covered"))))
+                .withColumn("word", F.concat(F.lit("word:"), F.lower("word")))
+            )
+            for term, flag in (("term", "listed"), ("second_term", "also_listed"), ("word", "ordinary")):
+                if lexicon.fits_broadcast:
+                    entries, key = F.broadcast(lexicon.terms.toDF("listed_term")), F.col(term)
+                else:
+                    # Rows without a term are scattered. Adaptive execution splits the partition of a frequent one.
+                    scattered = F.hash("doc_id", "start_pos").cast("string")
+                    entries, key = lexicon.terms.toDF("listed_term").hint("merge"), F.coalesce(term, scattered)
+                looked_up = candidates.join(entries, key == F.col("listed_term"), "left")
+                candidates = looked_up.withColumn(flag, F.isnotnull("listed_term")).drop("listed_term")
 
-    def _findings(self, hits: DataFrame, text: Sequence[str]) -> DataFrame:
-        """Keep the best score of each range, and let what was found inside a range escalate it."""
-        own, score = F.col("own"), F.col("score")
-        recognizer = F.get(_strings([owner.name for owner in self._owners]), "site.search")
-        return (
-            hits.select("doc_id", "site.*", recognizer.alias("recognizer"), "type_number", own, score)
-            .groupBy("doc_id", "start_pos", "end_pos", *text, "recognizer")
+        # Types travel as numbers, which keeps the aggregation hash-based.
+        type_names = sorted({name for detector in reporting for name in detector.entity_types})
+        types = F.lit(type_names).cast("array<string>")
+        type_numbers = {detector.name: type_names.index(detector.entity_types[0]) + 1 for detector in reporting}
+        for name in type_numbers:
+            if rules[name].entity_type is not None:
+                type_numbers[name] = F.array_position(types, rules[name].entity_type).cast("int")
+
+        # A candidate inside a web address speaks about that address.
+        scores = {name: rule.score for name, rule in rules.items()}
+        scored = candidates.select(
+            "doc_id",
+            *[F.coalesce(f"inside.{field}", field).alias(field) for field in SITE_FIELDS],
+            F.isnull("inside").alias("own"),
+            _chosen_by("search", type_numbers, F.lit(None).cast("int")).alias("type_number"),
+            _chosen_by("search", scores, F.lit(None).cast("double")).alias("score"),
+        )
+        own, score, revealing = F.col("own"), F.col("score"), F.col("revealing")
+        findings = (
+            scored.groupBy("doc_id", *SITE_FIELDS)
             .agg(
                 F.max(F.when(own, F.col("type_number"))).alias("type_number"),
                 F.max(F.when(own, score)).alias("score"),
@@ -99,28 +922,68 @@ class Detection:
                 "doc_id",
                 "start_pos",
                 "end_pos",
-                self._escalated("entity_type", F.element_at(_strings(self._types), F.col("type_number"))),
-                self._escalated("score", score),
-                *text,
-                "recognizer",
+                F.when(revealing, "SECRET_URL_IP").otherwise(F.element_at(types, F.col("type_number"))),
+                F.when(revealing, REVEALING_URL_SCORE).otherwise(score),
+                "matched",
+                "search",
             )
+            .toDF(*SPAN_COLUMNS, "matched", "recognizer")
         )
+        return findings if entities is None else findings.where(F.col("entity_type").isin(list(entities)))
 
-    def _escalated(self, field: str, otherwise: Column) -> Column:
-        escalations = [
-            F.when(F.col("revealing") & (F.col("recognizer") == detector.name), getattr(detector.escalation, field))
-            for detector in self._reporting
-            if detector.escalation
-        ]
-        return F.coalesce(*escalations, otherwise).alias(field)
+    def _guesses(
+        self, docs: DataFrame, entities: Collection[str] | None, model_spans: DataFrame | None
+    ) -> DataFrame | None:
+        """The spans of the tagger and those of outside models that have an accepted type, if there is either."""
+        guesses = self._tagger.spans(docs) if self._tagger else None
+        if model_spans is not None:
+            accepted = model_spans.where(F.col("entity_type").isin(*MODEL_TYPES)).select(*SPAN_COLUMNS)
+            guesses = accepted if guesses is None else guesses.unionByName(accepted)
+        if guesses is None or entities is None:
+            return guesses
+        return guesses.where(F.col("entity_type").isin(list(entities)))
+
+    def spans(
+        self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
+    ) -> DataFrame:
+        """All spans with a score above 0, overlaps included.
+
+        They settle to the same result as the findings of :meth:`analyze`, and cost less.
+        """
+        spans = self.detect(docs, entities).where(F.col("score") > 0).select(*SPAN_COLUMNS)
+        guesses = self._guesses(docs, entities, model_spans)
+        return spans if guesses is None else spans.unionByName(usable_spans(guesses, docs))
+
+    def analyze(
+        self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
+    ) -> DataFrame:
+        """The findings with their ``matched`` text, ``recognizer`` and ``explanation``.
+
+        A finding that lies within an equally good one of its type is left out; others may overlap.
+        """
+        findings = self.detect(docs, entities).where(F.col("score") > 0)
+        if (guesses := self._guesses(docs, entities, model_spans)) is not None:
+            in_text = with_matched(usable_spans(guesses), docs).where(F.col("matched").isNotNull())
+            findings = findings.unionByName(in_text.withColumn("recognizer", F.lit(MODEL_RECOGNIZER)))
+        reasons = {name: detector.explanation for name, detector in self._detectors.items()}
+        explanation = _chosen_by("recognizer", reasons, F.lit("N/A"))
+        return drop_dominated(findings, tie_break=["recognizer"]).withColumn("explanation", explanation)
 
 
-def _strings(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+def analyze_tickets(spark: SparkSession, folder: str, entities: Collection[str] | None = None) -> DataFrame:
+    """Every finding of the detectors and the outside models, of all types or some, with its score and reason."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    return Analyzer(dictionaries).analyze(docs, entities, model_spans)
 
 
-def _consulted_by(detector: Detector, available: Sequence[Detector]) -> list[Detector]:
-    if detector.escalation is None:
-        return []
-    ignored = set(detector.escalation.ignored_types)
-    return [other for other in available if other != detector and ignored.isdisjoint(other.entity_types)]
+def analyze_entity_subset(spark: SparkSession, folder: str, entities: Collection[str] = TECHNICAL_SECRETS) -> DataFrame:
+    """The findings of some types only; by default a sweep for technical secrets."""
+    return analyze_tickets(spark, folder, entities).select(*SPAN_COLUMNS, "matched")

@@ -7,17 +7,15 @@ coarser than a carrier's database: a valid number is possible, not necessarily a
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketveil.detectors.contact import CLOCK_TIME, PHONE_SCORE
-from ticketveil.functions.arrays import let
-from ticketveil.functions.offsets import Pattern
-from ticketveil.functions.text import leading_words
-from ticketveil.operators.allow_lists import is_public_phone
-from ticketveil.operators.concordance import concordance
-from ticketveil.operators.dictionaries import Dictionaries
-from ticketveil.operators.searches import Matches
+from ticketveil import schemas
+from ticketveil.functions.offsets import Matches, Pattern, find_candidates
+from ticketveil.operators.detection import CLOCK_TIME, PHONE_SCORE
+from ticketveil.operators.spans import is_public
+from ticketveil.sources.dictionaries import Dictionaries
+from ticketveil.sources.storage import spread
 
 
 class Plan(NamedTuple):
@@ -73,37 +71,34 @@ WRITTEN_NUMBER = Pattern(
 )
 
 
-def _reading(dialled: Column, region: str, prefix: str) -> Column:
-    plan = PLANS[region]
-    number = F.regexp_extract(dialled, f"^{prefix}({plan.number})$", 1)
-    e164 = F.concat(F.lit(f"+{plan.calling_code}"), number)
-    return F.when(number != "", F.struct(F.lit(region).alias("region"), e164.alias("e164")))
-
-
-def parse_phone(written: Column, home_regions: Sequence[str] = HOME_REGIONS) -> Column:
-    """``(region, e164)`` of a written number; null if it fits no plan."""
-
-    def readings(dialled: Column) -> Column:
-        abroad = [_reading(dialled, region, rf"(?:\+|00|011){plan.calling_code}") for region, plan in PLANS.items()]
-        return F.coalesce(*[_reading(dialled, region, PLANS[region].trunk_prefix) for region in home_regions], *abroad)
-
-    return let(F.regexp_replace(written, r"\(0\)|[^0-9+]", ""), readings)
-
-
-def valid_phones(docs: DataFrame, dictionaries: Dictionaries, home_regions: Sequence[str] = HOME_REGIONS) -> DataFrame:
+def validate_phone_numbering(spark: SparkSession, folder: str, home_regions: Sequence[str] = HOME_REGIONS) -> DataFrame:
     """PHONE_NUMBER findings that fit a plan and are not the centre's own, with their ``region`` and ``e164`` form.
 
     Other figures may follow a number after a space, so its longest valid run of groups counts.
     """
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+
+    def reading(region: str, prefix: str) -> Column:
+        plan = PLANS[region]
+        number = F.regexp_extract("dialled", f"^{prefix}({plan.number})$", 1)
+        e164 = F.concat(F.lit(f"+{plan.calling_code}"), number)
+        return F.when(number != "", F.struct(F.lit(region).alias("region"), e164.alias("e164")))
+
+    at_home = [reading(region, PLANS[region].trunk_prefix) for region in home_regions]
+    abroad = [reading(region, rf"(?:\+|00|011){plan.calling_code}") for region, plan in PLANS.items()]
     matched = F.col("matched")
     return (
-        concordance(docs, [Matches(WRITTEN_NUMBER, unless_word_has=CLOCK_TIME)])
-        .select("doc_id", "start_pos", F.explode(leading_words(matched)).alias("matched"))
-        .withColumn("phone", parse_phone(matched, home_regions))
+        find_candidates(docs, {"number": [Matches(WRITTEN_NUMBER, unless_word_has=CLOCK_TIME)]})
+        .withColumn("groups", F.explode(F.sequence(F.lit(1), F.array_size(F.split(matched, " ")))))
+        .withColumn("matched", F.call_function("substring_index", matched, F.lit(" "), "groups"))
+        .withColumn("dialled", F.regexp_replace(matched, r"\(0\)|[^0-9+]", ""))
+        .withColumn("phone", F.coalesce(*at_home, *abroad))
         .where(F.col("phone").isNotNull())
         .groupBy("doc_id", "start_pos")
         .agg(F.max(matched).alias("matched"), F.max_by("phone", matched).alias("phone"))
-        .where(~is_public_phone(matched, dictionaries))
+        .where(~is_public("PHONE_NUMBER", matched, dictionaries))
         .select(
             "doc_id",
             "start_pos",

@@ -1,73 +1,102 @@
-"""Operators on tables of scored, overlapping spans. They need no text.
+"""Checks the spans that outside models deliver, and settles their overlaps.
 
-None of them pairs spans with each other, and none sends all spans of a document to one task. Repeats
-are aggregated away before the shuffle. Positions are then cut into bands, and each span visits the
-bands it reaches, so that a sorted pass over one band sees all spans that touch it.
+No job here pairs spans with each other, and repeats are aggregated away before the first shuffle.
+The spans of a long ticket are split by position, in one of two ways:
+
+- Jobs that need no text cut positions into *bands*. Each span visits the bands that it reaches, so a
+  sorted pass over one band sees all spans that touch it.
+- Jobs that need each span's text cut the texts into overlapping *pages*, and a span joins the page
+  that it starts in. Joining on ``doc_id`` alone would hand every span a copy of the whole text.
+
+Only :func:`settle` and :func:`bridge_spans` gather a ticket's spans in its row. They do so after
+merging, when there is at most one span per character and type.
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SPAN_COLUMNS = ("doc_id", "start_pos", "end_pos", "entity_type", "score")
+from ticketveil import schemas
+from ticketveil.functions.offsets import tokenize
+from ticketveil.functions.text import count_leading, excerpts, split_before
+from ticketveil.schemas import SPAN_COLUMNS
+from ticketveil.sources.dictionaries import Dictionaries
+from ticketveil.sources.storage import ensure_checkpoint_dir, publishing, scratch_folder, spread
 
 # Bands widen along the text, so that there are under 800 of them and no absurd end has many to visit.
 FIRST_BAND = 256
 BAND_GROWTH = 1 / 64
 
+# Long texts are cut into pages of several sizes, of which a span takes the smallest that it fits.
+PAGE_SIZES = (1 << 11, 1 << 15, 1 << 19, 1 << 23, 1 << 32)
+_PAGE_KEY = ["doc_id", "page_size", "page_start"]
 
-def earlier(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+# Window frames: all rows before the current one, and those with the current one.
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
+# For each text of a batch, its (start_pos, end_pos, entity_type, score) spans.
+Model = Callable[[list[str]], Iterable[list[tuple[int, int, str, float]]]]
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+def run_model(docs: DataFrame, load: Callable[[], Model], name: str) -> DataFrame:
+    """The spans that any pretrained model finds in ``docs``, laid out as delivered. Each task calls ``load`` once."""
+    span = pa.struct(dict(start_pos=pa.int32(), end_pos=pa.int32(), entity_type=pa.string(), score=pa.float64()))
 
-def outermost_first(*tie_break: str) -> list[Column | str]:
-    """An order in which every span comes after those that contain it."""
-    return ["start_pos", F.desc("end_pos"), F.desc("score"), *tie_break]
+    @F.arrow_udf("array<struct<start_pos: int, end_pos: int, entity_type: string, score: double>>")
+    def recognize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = load()
+        for texts in batches:
+            yield pa.array(list(model(texts.to_pylist())), pa.list_(span))
 
+    return docs.dropna(subset="text").select("doc_id", F.inline(recognize("text")), F.lit(name).alias("model"))
 
-def _band_of(position: Column) -> Column:
-    return (F.log1p(position * (BAND_GROWTH / FIRST_BAND)) / BAND_GROWTH).cast("int")
 
+def usable_spans(spans: DataFrame, docs: DataFrame | None = None) -> DataFrame:
+    """One row per non-empty range and type, with its highest score above 0 and at most 1.
 
-def _home_band() -> Column:
-    return _band_of(F.col("start_pos"))
+    Given ``docs``, a span must also end within the text of its document.
+    """
+    score, start, end = F.col("score"), F.col("start_pos"), F.col("end_pos")
+    best = (
+        spans.where((score > 0) & (score <= 1) & (start >= 0) & (start < end))
+        .groupBy("doc_id", "start_pos", "end_pos", "entity_type")
+        .agg(F.max("score").alias("score"))
+    )
+    if docs is None:
+        return best
+    lengths = docs.select("doc_id", F.length("text").alias("text_length"))
+    return best.join(lengths.hint("merge"), "doc_id").where(end <= F.col("text_length")).select(*SPAN_COLUMNS)
 
 
-def _last_band() -> Column:
-    return _band_of(F.col("end_pos") - 1)
+# Overlaps, band by band
 
 
-def _banded(spans: DataFrame) -> DataFrame:
-    """Each span once per ``band`` that it reaches; it is ``at_home`` in the first."""
-    visits = spans.withColumn("band", F.explode(F.sequence(_home_band(), _last_band())))
-    return visits.withColumn("at_home", F.col("band") == _home_band())
+def _band(position: Column) -> Column:
+    return (F.log1p(position * (BAND_GROWTH / FIRST_BAND)) / BAND_GROWTH).cast("int")
 
 
-def highest_scores(spans: DataFrame) -> DataFrame:
-    """One row per document, range and type, with its highest score."""
-    return spans.groupBy("doc_id", "start_pos", "end_pos", "entity_type").agg(F.max("score").alias("score"))
+def _banded(spans: DataFrame) -> DataFrame:
+    """Each span once per ``band`` that it reaches; it is ``at_home`` in the first."""
+    first, last = _band(F.col("start_pos")), _band(F.col("end_pos") - 1)
+    return spans.withColumn("band", F.explode(F.sequence(first, last))).withColumn("at_home", F.col("band") == first)
 
 
-def _with_chain(spans: DataFrame, *group: str) -> DataFrame:
-    """Add ``chain``, a number shared by the spans of a group that overlap, directly or through others."""
+def _chain_number(*group: str) -> Column:
+    """A number shared by the spans of a group that overlap, directly or through others."""
     by_start = Window.partitionBy(*group).orderBy("start_pos", "end_pos")
-    opens_chain = F.coalesce(F.max("end_pos").over(earlier(by_start)) <= F.col("start_pos"), F.lit(True))
-    return spans.withColumn("chain", opens_chain).withColumn("chain", F.count_if("chain").over(_so_far(by_start)))
+    reach = F.max("end_pos").over(by_start.rowsBetween(*_EARLIER))
+    return F.count(F.when(reach <= F.col("start_pos"), True)).over(by_start.rowsBetween(*_SO_FAR))
 
 
-def merge_chains(spans: DataFrame, *also_by: str, members: Column | None = None) -> DataFrame:
+def _merge_chains(spans: DataFrame, *also_by: str, members: Column | None = None) -> DataFrame:
     """One span per chain of overlapping spans that agree in document, type and ``also_by``, with its best score."""
     group = ["doc_id", "entity_type", *also_by]
     return (
-        _with_chain(spans, *group)
+        spans.withColumn("chain", _chain_number(*group))
         .groupBy(*group, "chain")
         .agg(
             F.min("start_pos").alias("start_pos"),
@@ -78,14 +107,16 @@ def merge_chains(spans: DataFrame, *also_by: str, members: Column | None = None)
     )
 
 
-def merge_overlapping(spans: DataFrame) -> DataFrame:
+def merge_overlapping_spans(spark: SparkSession, folder: str) -> DataFrame:
     """One span per chain of overlapping spans of a type, with its highest score and number of ``members``.
 
     Spans merge band by band. Only the results that cross a border, at most two per band, meet again.
     """
-    per_band = merge_chains(_banded(highest_scores(spans)), "band", members=F.count_if("at_home"))
-    regrouped = per_band.withColumn("band", F.when(_home_band() == _last_band(), F.col("band")))
-    return merge_chains(regrouped, "band", members=F.sum("members")).select(*SPAN_COLUMNS, "members")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    per_band = _merge_chains(_banded(usable_spans(model_spans)), "band", members=F.count_if("at_home"))
+    stays_in_band = _band(F.col("start_pos")) == _band(F.col("end_pos") - 1)
+    regrouped = per_band.withColumn("band", F.when(stays_in_band, F.col("band")))
+    return _merge_chains(regrouped, "band", members=F.sum("members")).select(*SPAN_COLUMNS, "members")
 
 
 def drop_dominated(spans: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -106,14 +137,16 @@ def drop_dominated(spans: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame
         .withColumn("rank", F.dense_rank().over(by_score) - 1)
         .withColumn("levels", F.ceil(F.log2(worst_rank + 1)).cast("int"))
         .withColumn("level", F.explode(F.sequence(F.lit(0), "levels")))
-        .withColumn("block", F.expr("shiftright(rank, level)"))
+        .withColumn("block", F.call_function("shiftright", rank, level))
+    )
+    containers_first = Window.partitionBy("doc_id", "entity_type", "band", "level", "block").orderBy(
+        "start_pos", F.desc("end_pos"), F.desc("score"), *tie_break
     )
-    block = Window.partitionBy("doc_id", "entity_type", "band", "level", "block").orderBy(*outermost_first(*tie_break))
     half = F.when(level > 0, F.getbit(rank, level - 1))
-    rival_reach = F.max(F.when(~half.eqNullSafe(1), F.col("end_pos"))).over(earlier(block))
+    rival_reach = F.max(F.when(~half.eqNullSafe(1), F.col("end_pos"))).over(containers_first.rowsBetween(*_EARLIER))
     return (
         levelled.withColumn("dominated", ~half.eqNullSafe(0) & (rival_reach >= F.col("end_pos")))
-        .where("at_home")
+        .where(F.col("at_home"))
         .groupBy("band", *spans.columns)
         .agg(F.count_if("dominated").alias("defeats"))
         .where(F.col("defeats") == 0)
@@ -121,53 +154,301 @@ def drop_dominated(spans: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame
     )
 
 
-def drop_contained(spans: DataFrame) -> DataFrame:
-    """Drop each span that lies within one of another type; on equal bounds the higher score, then first type, wins.
+def dedupe_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans that no equally good span of their type swallows."""
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    return drop_dominated(usable_spans(model_spans))
+
+
+def drop_contained_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans that lie within no span of another type; on equal bounds the higher score, then the first type, wins.
 
     A span is lost once two different types reach its end. The second furthest reach among the types
     is the running maximum of how far a span and the leading span of another type both reach.
     """
-    ordered = Window.partitionBy("doc_id", "band").orderBy(*outermost_first("entity_type"))
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    containers_first = Window.partitionBy("doc_id", "band").orderBy(
+        "start_pos", F.desc("end_pos"), F.desc("score"), "entity_type"
+    )
     shared_reach = F.when(F.col("leader.entity_type") != F.col("entity_type"), F.least("leader.end_pos", "end_pos"))
     return (
-        _banded(highest_scores(spans))
-        .withColumn("leader", F.max(F.struct("end_pos", "entity_type")).over(earlier(ordered)))
-        .withColumn("second_reach", F.max(shared_reach).over(_so_far(ordered)))
+        _banded(usable_spans(model_spans))
+        .withColumn("leader", F.max(F.struct("end_pos", "entity_type")).over(containers_first.rowsBetween(*_EARLIER)))
+        .withColumn("second_reach", F.max(shared_reach).over(containers_first.rowsBetween(*_SO_FAR)))
         .where(F.col("at_home") & F.coalesce(F.col("second_reach") < F.col("end_pos"), F.lit(True)))
         .select(*SPAN_COLUMNS)
     )
 
 
-def keep_longest(spans: DataFrame) -> DataFrame:
-    """A disjoint choice of spans: longest first, each kept unless it overlaps one kept before.
+def keep_longest_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """A disjoint choice of each ticket's spans: longest first, each kept unless it overlaps one kept before.
 
     Each choice depends on all earlier ones, which no window expresses. But chains of overlapping
     spans are independent: those within one band form a lot, and those that cross a border another.
     Spark spreads and sorts the lots; a task streams through, holding only one lot's kept bounds.
     """
-    crosses = F.bool_or(_home_band() < _last_band()).over(Window.partitionBy("doc_id", "band", "chain"))
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    crosses_border = _band(F.col("start_pos")) < _band(F.col("end_pos") - 1)
+    chain_crosses = F.bool_or(crosses_border).over(Window.partitionBy("doc_id", "band", "chain"))
     preference = [F.col("start_pos") - F.col("end_pos"), "start_pos", F.desc("score"), "entity_type"]
     lots = (
-        _with_chain(_banded(highest_scores(spans)), "doc_id", "band")
-        .withColumn("lot", F.when(crosses, -1).otherwise(F.col("band")))
-        .where("at_home")
+        _banded(usable_spans(model_spans))
+        .withColumn("chain", _chain_number("doc_id", "band"))
+        .withColumn("lot", F.when(chain_crosses, -1).otherwise(F.col("band")))
+        .where(F.col("at_home"))
         .select(*SPAN_COLUMNS, "lot")
         .repartition("doc_id", "lot")
         .sortWithinPartitions("doc_id", "lot", *preference)
     )
-    return lots.mapInArrow(_keep_unblocked, lots.schema).drop("lot")
-
-
-def _keep_unblocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, borders = None, []
-    for batch in batches:
-        keep = []
-        columns = [batch[name].to_pylist() for name in ("doc_id", "lot", "start_pos", "end_pos")]
-        for *lot, start, end in zip(*columns):
-            if lot != current:
-                current, borders = lot, []
-            place = bisect_right(borders, start)
-            keep.append(place % 2 == 0 and (place == len(borders) or end <= borders[place]))
-            if keep[-1]:
-                borders[place:place] = start, end
-        yield batch.filter(pa.array(keep, pa.bool_()))
+
+    def keep_unblocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, borders = None, []
+        for batch in batches:
+            keep = []
+            columns = [batch[name].to_pylist() for name in ("doc_id", "lot", "start_pos", "end_pos")]
+            for *lot, start, end in zip(*columns):
+                if lot != current:
+                    current, borders = lot, []
+                place = bisect_right(borders, start)
+                keep.append(place % 2 == 0 and (place == len(borders) or end <= borders[place]))
+                if keep[-1]:
+                    borders[place:place] = start, end
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return lots.mapInArrow(keep_unblocked, lots.schema).drop("lot")
+
+
+# Spans and their text, page by page
+
+
+def _pages(length: Column) -> Column:
+    """The ``(page_size, start_pos, end_pos)`` list for a column of text lengths. A page runs to the end of the next."""
+
+    def of_size(size: int, smaller_size: int) -> Column:
+        step = F.lit(size).cast("bigint")
+
+        def page(start: Column) -> Column:
+            end = F.least(start + 2 * step, length).cast("int")
+            return F.struct(step.alias("page_size"), start.cast("int").alias("start_pos"), end.alias("end_pos"))
+
+        return F.when(length > smaller_size, F.transform(F.sequence(F.lit(0), length - 1, step), page))
+
+    return F.flatten(F.array_compact(F.array(*map(of_size, PAGE_SIZES, (0, *PAGE_SIZES)))))
+
+
+def _page_of(start: Column, end: Column) -> dict[str, Column]:
+    """``page_size`` and ``page_start`` of the smallest page that holds a range."""
+    size = F.coalesce(*[F.when(end.cast("bigint") - start <= size, size) for size in PAGE_SIZES])
+    return {"page_size": size, "page_start": (start - start % size).cast("int")}
+
+
+def with_matched(spans: DataFrame, docs: DataFrame, start: str = "start_pos", end: str = "end_pos") -> DataFrame:
+    """Add ``matched``, each span's text; null unless the span is a non-empty range of a known text."""
+    pages = (
+        docs.withColumn("length", F.length("text"))
+        .select("doc_id", F.inline(excerpts(F.col("text"), _pages(F.col("length")))))
+        .toDF(*_PAGE_KEY, "page_end", "content")
+    )
+    low, high, page_start = F.col(start), F.col(end), F.col("page_start")
+    on_page = (page_start <= low) & (low < high) & (high <= F.col("page_end"))
+    matched = F.when(on_page, F.substring("content", low - page_start + 1, high - low))
+    paged = spans.withColumns(_page_of(low, high)).join(pages.hint("merge"), _PAGE_KEY, "left")
+    return paged.select(*spans.columns, matched.alias("matched"))
+
+
+def validate_model_spans(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Each distinct delivered span with its ``copies``, its ``status`` and, if that is ``ok``, its ``matched`` text.
+
+    Usable spans are written to ``accepted`` and the others, with their status, to ``quarantine`` in a
+    new folder. The stored rows hold none of the tickets' text.
+    """
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    lengths = docs.select("doc_id", F.length("text").alias("text_length"))
+    measured = (
+        model_spans.groupBy(*model_spans.columns)
+        .agg(F.count("*").alias("copies"))
+        .join(lengths.hint("merge"), "doc_id", "left")
+    )
+    status = (
+        F.when(F.col("text_length").isNull(), "no_text")
+        .when(F.col("matched").isNull(), "bad_offsets")
+        .when(F.col("score").between(0, 1), "ok")
+        .otherwise("bad_score")
+    )
+    accepted = F.col("status") == "ok"
+    ensure_checkpoint_dir(spark)
+    verdicts = (
+        with_matched(measured, docs)
+        .withColumn("status", status)
+        .select(*model_spans.columns, "copies", "status", F.when(accepted, F.col("matched")).alias("matched"))
+        .checkpoint()
+    )
+    with publishing(spark, output_folder or scratch_folder(spark, "model-spans")) as draft:
+        verdicts.where(accepted).select(*model_spans.columns).write.parquet(f"{draft}/accepted")
+        verdicts.where(~accepted).drop("matched").write.parquet(f"{draft}/quarantine")
+    return verdicts
+
+
+def is_public(entity_type: str, text: Column, dictionaries: Dictionaries) -> Column:
+    """Whether a finding is one of the centre's own e-mail addresses, phone numbers, accounts or postal addresses.
+
+    A phone number need only contain an allowed one, so that a country code makes no difference.
+    """
+    settings = dictionaries.settings
+    if entity_type == "EMAIL_ADDRESS":
+        return F.lower(text).isin(settings["allow_email"])
+    if entity_type == "USERNAME":
+        return text.isin(settings["allow_user"])
+    if entity_type == "PHONE_NUMBER":
+        value, allowed = F.regexp_replace(text, "[^0-9]+", ""), settings["allow_phone"]
+    elif entity_type == "ADDRESS":
+        value, allowed = F.lower(text), [address.lower() for address in settings["allow_address"]]
+    else:
+        raise ValueError(f"{entity_type} has no allow list")
+    return F.exists(F.lit(allowed).cast("array<string>"), lambda entry: value.contains(entry))
+
+
+def apply_allow_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable span with its text, and whether it is ``suppressed`` as one of the centre's own public values."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+    verdicts = [
+        F.when(F.col("entity_type") == entity_type, is_public(entity_type, F.col("matched"), dictionaries))
+        for entity_type in ("EMAIL_ADDRESS", "PHONE_NUMBER", "USERNAME", "ADDRESS")
+    ]
+    return (
+        with_matched(usable_spans(model_spans).drop("score"), docs)
+        .dropna(subset="matched")
+        .withColumn("suppressed", F.coalesce(*verdicts, F.lit(False)))
+    )
+
+
+def expand_spans_to_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans widened to the whole tokens that they overlap, so that those of different tools line up."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+
+    def with_token_bounds(page: Column) -> Column:
+        skipped = count_leading(F.col("tokens"), lambda token: token.end_pos <= page.start_pos)
+        begun = count_leading(F.col("tokens"), lambda token: token.start_pos < page.end_pos)
+        on_page = F.slice("tokens", skipped + 1, begun - skipped)
+        return F.struct(page.page_size, page.start_pos, page.end_pos, skipped, on_page.start_pos, on_page.end_pos)
+
+    pages = (
+        docs.select("doc_id", F.length("text").alias("length"), tokenize(F.col("text")).alias("tokens"))
+        .select("doc_id", F.inline(F.transform(_pages(F.col("length")), with_token_bounds)))
+        .toDF(*_PAGE_KEY, "page_end", "skipped", "starts", "ends")
+    )
+    start, end, first, last = F.col("start_pos"), F.col("end_pos"), F.col("first"), F.col("last")
+    snapped = (
+        usable_spans(model_spans)
+        .withColumns(_page_of(start, end))
+        .join(pages.hint("merge"), _PAGE_KEY)
+        .where(end <= F.col("page_end"))
+        .withColumn("first", count_leading(F.col("ends"), lambda token_end: token_end <= start))
+        .withColumn("last", count_leading(F.col("starts"), lambda token_start: token_start < end) - 1)
+        .where(first <= last)
+        .select(
+            "doc_id",
+            "start_pos",
+            "end_pos",
+            "entity_type",
+            (F.col("skipped") + first).alias("first_token"),
+            (F.col("skipped") + last).alias("last_token"),
+            F.get("starts", first).alias("token_start"),
+            F.get("ends", last).alias("token_end"),
+        )
+    )
+    return with_matched(snapped, docs, "token_start", "token_end")
+
+
+# Settling, in the row of the text
+
+
+def _joined_across_spaces(text: Column, spans: Column) -> Column:
+    """A column of sorted spans, with the neighbours of one type that only spaces separate joined into one."""
+
+    def gap_before(span: Column, place: Column) -> Column:
+        previous = F.get(spans, place - 1)
+        start = F.when(previous.entity_type == span.entity_type, previous.end_pos)
+        return F.struct(start.alias("start_pos"), span.start_pos.alias("end_pos"))
+
+    def unless_bridged(gap: Column, place: Column) -> Column:
+        return F.when((gap.matched != "") & (F.ltrim(gap.matched) == ""), None).otherwise(place)
+
+    def joined(run: Column) -> Column:
+        return F.struct(
+            run[0].start_pos.alias("start_pos"),
+            F.element_at(run, -1).end_pos.alias("end_pos"),
+            run[0].entity_type.alias("entity_type"),
+            F.array_max(run.score).alias("score"),
+            F.array_size(run).cast("bigint").alias("pieces"),
+        )
+
+    gaps = excerpts(text, F.transform(spans, gap_before))
+    return F.transform(split_before(spans, F.transform(gaps, unless_bridged)), joined)
+
+
+def bridge_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of one type merged and then joined across spaces, such as a first and a last name tagged apart."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    by_type = (
+        _merge_chains(usable_spans(model_spans, docs).repartition("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("entity_type", "start_pos", "end_pos", "score"))).alias("spans"))
+    )
+    bridged = excerpts(F.col("text"), _joined_across_spaces(F.col("text"), F.col("spans")))
+    return docs.join(by_type.hint("merge"), "doc_id").select("doc_id", F.inline(bridged))
+
+
+def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add to each document with an id its sorted, disjoint ``spans``, and the ``gaps`` before, between and after them.
+
+    Overlapping spans of a type merge, spans within another are dropped, neighbours of a type join
+    across spaces, and a span that still overlaps the next ends where that one starts. The result
+    covers all that the given spans cover. Those must lie within their text and be free of mass
+    repeats, as an analyzer's are and those of :func:`usable_spans`.
+    """
+    containers_first = Window.partitionBy("doc_id").orderBy(
+        "start_pos", F.desc("end_pos"), F.desc("score"), "entity_type"
+    )
+    outermost = (
+        _merge_chains(spans.repartition("doc_id"))
+        .withColumn("reach", F.max("end_pos").over(containers_first.rowsBetween(*_EARLIER)))
+        .where(F.col("reach").isNull() | (F.col("reach") < F.col("end_pos")))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start_pos", "end_pos", "entity_type", "score"))).alias("spans"))
+    )
+    text, found = F.col("text"), F.col("spans")
+    next_starts = F.slice(found.start_pos, 2, F.array_size(found))
+    clipped = F.zip_with(found, next_starts, lambda span, limit: span.withField("end_pos", F.least(span.end_pos, limit)))
+    gaps = F.arrays_zip(
+        F.array_prepend(found.end_pos, 0).alias("start_pos"),
+        F.array_append(found.start_pos, F.length(text)).alias("end_pos"),
+    )
+    return (
+        docs.where(F.col("doc_id").isNotNull())
+        # Offsets were counted in the repaired text, so a text with broken bytes must be cut in that form.
+        .withColumn("text", F.make_valid_utf8("text"))
+        .join(outermost.hint("merge"), "doc_id", "left")
+        .withColumn("spans", F.when(found.isNotNull(), _joined_across_spaces(text, found)).otherwise(F.array()))
+        .withColumn("spans", clipped)
+        .withColumn("gaps", gaps)
+    )
+
+
+def resolve_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of all types settled into disjoint ones, which can be replaced safely."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    # With a plain inline, Spark would compute the array a second time to filter out the empty ones.
+    settled = settle(docs, usable_spans(model_spans, docs)).select("doc_id", F.inline_outer("spans"))
+    return settled.dropna(subset="start_pos").select(*SPAN_COLUMNS)

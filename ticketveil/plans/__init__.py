@@ -1,12 +1 @@
-"""Ready-made queries. Each takes a session and the folder of the help desk's tables, and gives a DataFrame.
-
-A query that stores something does so in a new folder under ``spark.checkpoint.dir``; the jobs behind
-it take the location as an argument. ``sql/`` states some of the queries in plain SQL, for DuckDB.
-"""
-
-from importlib import resources
-
-
-def plain_sql(name: str) -> str:
-    """The statement in ``sql/<name>.sql``, which computes the query of that name from views of the tables."""
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+"""End-to-end jobs: anonymization, reports, data sets, evaluation, stored experiments and taggers."""

@@ -1,60 +1,481 @@
-"""Splitting, cleaning and describing the annotated tickets."""
+"""From the annotation tool's JSON files to cleaned and split data sets for training and evaluation.
 
-from pyspark.sql import DataFrame, SparkSession
+A sample is a row of ``sample_id``, ``text`` and its labelled ``entities``.
+"""
 
-from ticketveil.jobs.datasets import apply_manifest, write_manifest
-from ticketveil.operators import gold, splits
-from ticketveil.session import scratch_folder
-from ticketveil.sources.tables import Tables
+import logging
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def _assigned(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
-    return tables.read("annotated_tickets").join(tables.read("split_manifest"), "sample_id", "left")
+from ticketveil import schemas
+from ticketveil.functions.offsets import tokenize
+from ticketveil.functions.text import NOT_BLANK, count_leading, excerpts, split_before, token_labels
+from ticketveil.schemas import ANNOTATION_ALIGNMENT
+from ticketveil.sources.storage import (
+    commit_batch,
+    committed_rows,
+    ensure_checkpoint_dir,
+    folder_entries,
+    publishing,
+    scratch_folder,
+    spread,
+    task_count,
+)
+from ticketveil.sources.text_files import read_matching
 
+logger = logging.getLogger(__name__)
 
-def split_annotations(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """A new random split into 80 percent training, 10 percent dev and 10 percent test, as stored."""
-    return write_manifest(Tables(spark, folder).read("annotated_tickets"), scratch_folder(spark, "manifest"), seed=seed)
+ALL = "all"
+SPLIT_NAMES = ("training", "dev", "test")
+DEFAULT_SHARES = (0.8, 0.1, 0.1)
 
+# Texts that the tool saves for the gaps between tickets.
+FILLER_TEXTS = ("", "\n")
 
-def reuse_split_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the stored split and the samples have drifted apart; the listed samples are stored per split."""
-    tables = Tables(spark, folder)
-    output = scratch_folder(spark, "splits")
-    return apply_manifest(tables.read("annotated_tickets"), tables.read("split_manifest"), output)
+# What is trimmed from the ends of a labelled range. Tabs stay.
+PADDING = " \n\r"
 
+# The outcome of a label that survives cleaning.
+KEPT = "kept"
 
-def entity_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and percentages of the labels, in all samples and in each split."""
-    return splits.label_distribution(_assigned(spark, folder))
+# monotonically_increasing_id keeps the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
 
+# A sample's digest is summed in words of 60 bits, so that a decimal(38) holds any total.
+_DIGEST_WORDS, _WORD_DIGITS = 4, 15
 
-def entity_distribution_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """The splits' label counts and percentages side by side, to see whether they are balanced."""
-    return splits.label_distribution_wide(_assigned(spark, folder))
 
+# Reading the tool's files
+
+
+def parse_entries(files: DataFrame) -> DataFrame:
+    """One row per entry of each file's ``content``, or a single row for a bad file.
+
+    A file is ``{"annotations": [[text, {"entities": [[start, end, label], ...]}], ...]}``. Its arrays
+    mix types, so it is read as a variant. That also keeps a number from passing as a text, and one
+    malformed entry from spoiling its neighbours.
+
+    The file's other columns stay; ``entry_index``, ``text``, ``entities`` and ``problem`` are added.
+    ``problem`` is null for a sample, and otherwise says why the file or entry is set aside.
+    """
+
+    def typed(parts: Column, place: int, data_type: str, *json_types: str) -> Column:
+        value = F.get(parts, place)
+        return F.when(F.schema_of_variant(value).isin(*json_types), F.try_variant_get(value, "$", data_type))
+
+    def entity(parts: Column) -> Column:
+        fields = F.struct(
+            typed(parts, 0, "int", "BIGINT", "STRING").alias("start_pos"),
+            typed(parts, 1, "int", "BIGINT", "STRING").alias("end_pos"),
+            typed(parts, 2, "string", "STRING").alias("label"),
+        )
+        return F.when(F.array_size(parts) == 3, fields)
+
+    def is_malformed(parsed: Column) -> Column:
+        return parsed.start_pos.isNull() | parsed.end_pos.isNull() | parsed.label.isNull()
+
+    # The parser stops after the first value. Inside an array it also sees what trails that value.
+    content = F.col("content")
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), content, F.lit(",0]"))), "$", "array<variant>")
+    file_problem = (
+        F.when(content.isNull(), "unreadable_file")
+        .when(~content.rlike(NOT_BLANK), "empty_file")
+        .when(F.col("document").isNull(), "invalid_json")
+        .when(F.col("entries").isNull(), "no_annotations")
+    )
+    parts, text, entities = F.col("parts"), F.col("text"), F.col("entities")
+    well_formed = (F.array_size(parts) == 2) & text.isNotNull() & entities.isNotNull()
+    entry_problem = (
+        F.when(~F.coalesce(well_formed, F.lit(False)), "malformed_entry")
+        .when(F.exists(entities, is_malformed), "malformed_entity")
+        .when(text.isin(*FILLER_TEXTS), "empty_text")
+    )
+    listed = F.try_variant_get(F.get(parts, 1), "$.entities", "array<array<variant>>")
+    kept = files.drop("content").columns
+    return (
+        files.withColumn("wrapped", wrapped)
+        .withColumn("document", F.when(F.array_size("wrapped") == 2, F.get("wrapped", 0)))
+        .withColumn("entries", F.try_variant_get("document", "$.annotations", "array<variant>"))
+        .withColumn("problem", file_problem)
+        .select(*kept, "problem", F.posexplode_outer("entries").alias("entry_index", "entry"))
+        .where(F.col("entry_index").isNotNull() | F.col("problem").isNotNull())
+        .withColumn("parts", F.try_variant_get("entry", "$", "array<variant>"))
+        .withColumn("text", typed(parts, 0, "string", "STRING"))
+        .withColumn("entities", F.transform(listed, entity))
+        .select(*kept, "entry_index", "text", "entities", F.coalesce("problem", entry_problem).alias("problem"))
+    )
+
+
+def number_rows(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
+    """Add the column ``name``, counting from 0 in ``order``, which must leave no ties. Also gives the row count.
+
+    No task sorts all rows. They are sorted into ranges and stored with their place in each; only the
+    size of each range is collected, to tell where its numbers begin.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    number = F.get(F.lit(starts).cast("array<bigint>"), partition) + F.col(name) % (1 << _ROW_BITS)
+    return placed.withColumn(name, number), starts[-1]
+
+
+def import_annotations(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:
+    """The samples of the JSON files that match a glob, numbered by file name and place in the file.
+
+    What is set aside is written to ``rejected_folder`` with its reason.
+    """
+    ensure_checkpoint_dir(spark)
+    entries = parse_entries(read_matching(spark, pattern)).checkpoint()
+    rejected = entries.where(F.col("problem").isNotNull()).select("file_name", "entry_index", "problem")
+    rejected.hint("rebalance").write.parquet(rejected_folder)
+
+    accepted = entries.where(F.col("problem").isNull()).drop("problem")
+    samples, count = number_rows(accepted, "sample_id", "file_name", "entry_index")
+    if not count:
+        logger.warning("%s matches no file with annotations", pattern)
+    return samples
 
-def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    """A fingerprint of all samples and of each split, to tell whether two experiments used the same data."""
-    return splits.fingerprints(_assigned(spark, folder))
+
+def describe_labels(labels: Column) -> Column:
+    """Labelled ranges written as ``start:end:label``, with single spaces between them."""
+    described = F.transform(labels, lambda span: F.concat_ws(":", span.start_pos, span.end_pos, span.label))
+    return F.array_join(described, " ")
+
+
+# Cleaning the labels
+
+
+def clean_labels(samples: DataFrame) -> DataFrame:
+    """Add ``tokens``, ``cleaned`` and ``gold``. A sample's labels come in its own row, so nothing is shuffled.
+
+    ``cleaned`` follows every label as it is clamped to the text, trimmed, widened to whole tokens and
+    weighed against those it overlaps. ``gold`` holds the ones that are kept, sorted and disjoint, each
+    with its ``first_token`` and ``last_token``.
+    """
+    text, length, tokens = F.col("text"), F.col("length"), F.col("tokens")
+
+    def clamp(entity: Column, place: Column) -> Column:
+        start, end = (F.least(F.greatest(offset, F.lit(0)), length) for offset in (entity.start_pos, entity.end_pos))
+        complete = length.isNotNull() & entity.start_pos.isNotNull() & entity.end_pos.isNotNull()
+        return F.struct(
+            start.alias("start_pos"),
+            end.alias("end_pos"),
+            entity.label.alias("label"),
+            place.alias("entity_index"),
+            (complete & entity.label.isNotNull()).alias("complete"),
+            ((start != entity.start_pos) | (end != entity.end_pos)).alias("clamped"),
+        )
+
+    def trim(span: Column) -> Column:
+        leading = F.length(span.matched) - F.length(F.ltrim(span.matched, F.lit(PADDING)))
+        start, end = span.start_pos + leading, span.start_pos + F.length(F.rtrim(span.matched, F.lit(PADDING)))
+        return F.struct(start.alias("start_pos"), end.alias("end_pos"), span.alias("given"))
+
+    def find_tokens(span: Column) -> Column:
+        first = count_leading(tokens, lambda token: token.end_pos <= span.start_pos)
+        last = count_leading(tokens, lambda token: token.start_pos < span.end_pos) - 1
+        return span.withField("first_token", first).withField("last_token", last)
+
+    def snap(span: Column) -> Column:
+        given = span.given
+        start, end = F.get(tokens, span.first_token).start_pos, F.get(tokens, span.last_token).end_pos
+        outcome = (
+            F.when(~given.complete, "incomplete")
+            .when(span.start_pos >= span.end_pos, "empty")
+            .when(span.first_token > span.last_token, "no_token")
+            .otherwise(KEPT)
+        )
+        trimmed = (span.start_pos != given.start_pos) | (span.end_pos != given.end_pos)
+        snapped = (start != span.start_pos) | (end != span.end_pos)
+        return F.struct(
+            start.alias("start_pos"),
+            end.alias("end_pos"),
+            given.label.alias("label"),
+            span.first_token.alias("first_token"),
+            span.last_token.alias("last_token"),
+            given.entity_index.alias("entity_index"),
+            outcome.alias("outcome"),
+            (given.complete & given.clamped).alias("clamped"),
+            ((outcome == KEPT) & trimmed).alias("trimmed"),
+            ((outcome == KEPT) & snapped).alias("snapped"),
+        )
+
+    def decide(chain: Column) -> Column:
+        """Go through overlapping spans by more tokens, earlier start and earlier place; mark those that are blocked."""
+
+        def by_preference(span: Column) -> Column:
+            return F.struct(span.first_token - span.last_token, span.start_pos, span.entity_index, span.alias("span"))
+
+        def admit(kept: Column, span: Column) -> Column:
+            blocked = F.exists(kept, lambda other: (other.start_pos < span.end_pos) & (span.start_pos < other.end_pos))
+            return F.when(blocked, kept).otherwise(F.array_append(kept, span))
+
+        def mark(span: Column, kept: Column) -> Column:
+            lost = span.withField("outcome", F.lit("overlap"))
+            return F.when(F.array_contains(kept.entity_index, span.entity_index), span).otherwise(lost)
+
+        ranked = F.sort_array(F.transform(chain, by_preference)).span
+        decided = F.aggregate(
+            ranked, F.slice(chain, 1, 0), admit, lambda kept: F.transform(chain, lambda span: mark(span, kept))
+        )
+        return F.when(F.array_size(chain) == 1, chain).otherwise(decided)
+
+    # In the order of starts, a span opens a chain of overlaps if all spans before it have ended by its start.
+    placed = F.col("placed")
+    ends_so_far = F.array_prepend(F.sort_array(placed.end_pos), 0)
+    opens_chain = F.zip_with(placed.start_pos, ends_so_far, lambda start, end: end <= start)
+    chains = split_before(placed, F.transform(opens_chain, lambda opens, place: F.when(opens, place)))
+
+    clamped = excerpts(text, F.transform(F.coalesce("entities", F.array()), clamp))
+    skipped = F.filter("snapped", lambda span: span.outcome != KEPT)
+    return (
+        samples.withColumns({"length": F.length(text), "tokens": tokenize(text)})
+        .withColumn("snapped", F.transform(F.transform(F.transform(clamped, trim), find_tokens), snap))
+        .withColumn("placed", F.sort_array(F.filter("snapped", lambda span: span.outcome == KEPT)))
+        .withColumn("decided", F.flatten(F.transform(chains, decide)))
+        .select(
+            *samples.columns,
+            "tokens",
+            F.concat("decided", skipped).alias("cleaned"),
+            F.filter("decided", lambda span: span.outcome == KEPT).alias("gold"),
+        )
+    )
 
 
 def normalize_gold_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The labels as disjoint spans on token borders, fit for training and evaluation."""
-    return gold.gold_spans(gold.with_gold(Tables(spark, folder).samples()))
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    return (
+        clean_labels(spread(annotated, "sample_id"))
+        .select("sample_id", F.inline(excerpts(F.col("text"), F.col("gold"))))
+        .select("sample_id", "start_pos", "end_pos", "label", "matched")
+    )
 
 
 def audit_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning did to each label, as feedback for the annotators."""
-    return gold.audit(gold.with_gold(Tables(spark, folder).samples()))
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    # With a plain inline, Spark would compute the array a second time to filter out the empty ones.
+    return (
+        clean_labels(spread(annotated, "sample_id"))
+        .select("sample_id", F.inline_outer("cleaned"))
+        .dropna(subset="entity_index")
+        .select("sample_id", "entity_index", "label", "outcome", "clamped", "trimmed", "snapped")
+    )
 
 
 def gold_token_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """One tag per token, in the annotators' labels and in the analyzer's types."""
-    return gold.token_tags(gold.with_gold(gold.evaluable(Tables(spark, folder).samples())))
+    """One row per token, with its ``tag`` in the annotators' labels and its ``aligned_tag`` in the analyzer's types."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    samples = spread(annotated, "sample_id").where(F.col("text").rlike(NOT_BLANK))
+    tags = token_labels(F.array_size("tokens"), F.col("gold"))
+    tagged = F.arrays_zip(F.col("tokens.token").alias("token"), tags.alias("tag"))
+    return (
+        clean_labels(samples)
+        .select("sample_id", F.posexplode(tagged).alias("token_index", "tagged"))
+        .select("sample_id", "token_index", "tagged.token", "tagged.tag", F.col("tagged.tag").alias("aligned_tag"))
+        .replace(ANNOTATION_ALIGNMENT, subset="aligned_tag")
+    )
 
 
 def gold_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens per tag before and after alignment, to see what an evaluation can measure."""
-    return gold.tag_counts(gold_token_tags(spark, folder))
+    """Tokens and samples per tag before and after alignment, to see what an evaluation can measure."""
+    return (
+        gold_token_tags(spark, folder)
+        .groupBy("sample_id", F.col("tag").alias("annotated"), F.col("aligned_tag").alias("aligned"))
+        .count()
+        .unpivot(["sample_id", "count"], ["annotated", "aligned"], "stage", "tag")
+        .groupBy("stage", "tag")
+        .agg(F.sum("count").alias("tokens"), F.count_distinct("sample_id").alias("samples"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("stage").orderBy(F.desc("tokens"), "tag")))
+    )
+
+
+# Splitting the samples
+
+
+def check_shares(shares: Sequence[float]) -> None:
+    """Raise ``ValueError`` unless there is one share per split, none is negative, and they sum to 1."""
+    if len(shares) != len(SPLIT_NAMES) or min(shares) < 0 or not math.isclose(sum(shares), 1):
+        raise ValueError(f"the shares of {', '.join(SPLIT_NAMES)} must not be negative and sum to 1: {list(shares)}")
+
+
+def draw_split(keys: DataFrame, shares: Sequence[float] = DEFAULT_SHARES, seed: int = 0) -> DataFrame:
+    """Add a random ``split_name`` to distinct keys. Sizes are exact: rounded down, with the rest in test.
+
+    The draw orders keys by a seeded hash, so it does not depend on how they are stored.
+    """
+    check_shares(shares)
+    ranked, count = number_rows(keys, "rank", F.xxhash64(F.lit(seed), *keys.columns), *keys.columns)
+    training, dev, _ = (math.floor(Fraction(str(share)) * count) for share in shares)
+    rank = F.col("rank")
+    name = F.when(rank < training, "training").when(rank < training + dev, "dev").otherwise("test")
+    return ranked.select(*keys.columns, name.alias("split_name"))
+
+
+def split_annotations(
+    spark: SparkSession,
+    folder: str,
+    manifest_path: str | None = None,
+    shares: Sequence[float] = DEFAULT_SHARES,
+    seed: int = 0,
+) -> DataFrame:
+    """Draw a new split of the annotated tickets, store it under a new path, and give the stored manifest."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    manifest_path = manifest_path or scratch_folder(spark, "manifest")
+    with publishing(spark, manifest_path) as draft:
+        draw_split(annotated.select("sample_id"), shares, seed).write.parquet(draft)
+    return spark.read.schema(schemas.SPLIT_MANIFEST).parquet(manifest_path)
+
+
+def reuse_split_manifest(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Write the listed samples as one data set per split in a new folder, and report how the two have drifted.
+
+    Each id on either side is ``assigned``, ``unassigned`` or has ``no_sample``.
+    """
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    manifest = spark.read.schema(schemas.SPLIT_MANIFEST).parquet(f"{folder}/split_manifest.parquet")
+    with publishing(spark, output_folder or scratch_folder(spark, "splits")) as draft:
+        for name in SPLIT_NAMES:
+            annotated.join(manifest.where(F.col("split_name") == name), "sample_id").write.parquet(f"{draft}/{name}")
+
+    status = (
+        F.when(F.col("entity_count").isNull(), "no_sample")
+        .when(F.col("split_name").isNull(), "unassigned")
+        .otherwise("assigned")
+    )
+    return (
+        annotated.select("sample_id", F.coalesce(F.array_size("entities"), F.lit(0)).alias("entity_count"))
+        .join(manifest, "sample_id", "full")
+        .select("sample_id", "split_name", status.alias("status"), "entity_count")
+    )
+
+
+# Describing the sets
+
+
+def _label_distribution(assigned: DataFrame) -> DataFrame:
+    """Per set and ``label`` of samples with a ``split_name``, the number of ``entities`` and their ``percentage``."""
+    sets = F.array(F.lit(ALL), F.when(F.col("split_name").isin(*SPLIT_NAMES), F.col("split_name")))
+    return (
+        assigned.select("split_name", F.explode("entities.label").alias("label"))
+        .withColumn("split_name", F.explode(sets))
+        .dropna()
+        .groupBy("split_name", "label")
+        .agg(F.count("*").alias("entities"))
+        .withColumn("percentage", 100 * F.col("entities") / F.sum("entities").over(Window.partitionBy("split_name")))
+    )
+
+
+def entity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and percentages of the labels as annotated, in all samples and in each split."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    manifest = spark.read.schema(schemas.SPLIT_MANIFEST).parquet(f"{folder}/split_manifest.parquet")
+    return _label_distribution(annotated.join(manifest, "sample_id", "left"))
+
+
+def entity_distribution_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The sets' label counts and percentages side by side, to see whether the split is balanced."""
+    sets = [ALL, *SPLIT_NAMES]
+    return (
+        entity_distribution(spark, folder)
+        .groupBy("label")
+        .pivot("split_name", sets)
+        .agg(F.first("entities").alias("count"), F.first("percentage").alias("pct"))
+        .select("label", *[f"{name}_{measure}" for measure in ("count", "pct") for name in sets])
+        .fillna(0)
+    )
+
+
+def fingerprints(samples: DataFrame, *group: str) -> DataFrame:
+    """Per group of samples, its size and a ``fingerprint`` that depends on its texts and entities alone.
+
+    The samples' digests are added up. Unlike with an exclusive or, two equal samples do not cancel.
+    """
+    digest = F.sha2(F.to_json(F.struct("text", F.sort_array("entities").alias("entities"))), 256)
+    words = [F.conv(F.substring("digest", n * _WORD_DIGITS + 1, _WORD_DIGITS), 16, 10) for n in range(_DIGEST_WORDS)]
+    totals = [F.sum(word.cast("decimal(28, 0)")).cast("string") for word in words]
+    return (
+        samples.withColumn("digest", digest)
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("samples"),
+            F.coalesce(F.sum(F.array_size("entities")), F.lit(0)).alias("entities"),
+            F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars"),
+            F.sha2(F.concat_ws(":", *totals), 256).alias("fingerprint"),
+        )
+    )
+
+
+def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """A fingerprint of all samples and of each split, to tell whether two experiments used the same data."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    manifest = spark.read.schema(schemas.SPLIT_MANIFEST).parquet(f"{folder}/split_manifest.parquet")
+    assigned = annotated.join(manifest.where(F.col("split_name").isin(*SPLIT_NAMES)), "sample_id", "left")
+    members = assigned.withColumn("split_name", F.explode(F.array(F.lit(ALL), "split_name")))
+    return fingerprints(members.dropna(subset="split_name"), "split_name")
+
+
+# The whole conversion
+
+
+def convert(
+    spark: SparkSession, pattern: str, output_folder: str, shares: Sequence[float] = DEFAULT_SHARES, seed: int = 0
+) -> str:
+    """Turn annotation files into the cleaned sets ``all``, ``training``, ``dev`` and ``test``, and give their folder.
+
+    Each run writes a new ``conversion=<n>`` folder, which also holds what was ``rejected``, an
+    ``audit`` of the labels that cleaning changed, and the ``label_distribution``. The ``manifest``
+    beside it is shared by all runs: a sample keeps its split, and only new samples are drawn.
+    """
+    check_shares(shares)
+    number = max(map(int, folder_entries(spark, output_folder, "conversion=")), default=0) + 1
+    folder = f"{output_folder}/conversion={number}"
+    # This key stays valid when further files shift the samples' numbers.
+    key, manifest_schema = ["file_name", "entry_index"], "file_name string, entry_index int, split_name string"
+
+    with publishing(spark, folder) as draft:
+        samples = import_annotations(spark, pattern, f"{draft}/rejected")
+
+        saved = committed_rows(spark, f"{output_folder}/manifest", manifest_schema)
+        unlisted = samples.select(*key).join(saved, key, "left_anti")
+        if not unlisted.isEmpty():
+            commit_batch(draw_split(unlisted, shares, seed), f"{output_folder}/manifest")
+        manifest = committed_rows(spark, f"{output_folder}/manifest", manifest_schema)
+
+        entities = F.arrays_zip(*[F.col("gold")[field].alias(field) for field in ("start_pos", "end_pos", "label")])
+        converted = (
+            clean_labels(samples.repartition(task_count(spark), *key).join(manifest.hint("merge"), key))
+            .select(
+                "sample_id",
+                *key,
+                "split_name",
+                "text",
+                F.array_size("tokens").alias("token_count"),
+                entities.alias("entities"),
+                (F.array_size("cleaned") - F.array_size("gold")).alias("dropped"),
+                "cleaned",
+            )
+            .checkpoint()
+        )
+        converted.drop("cleaned").write.parquet(f"{draft}/{ALL}")
+        for name in SPLIT_NAMES:
+            converted.where(F.col("split_name") == name).drop("cleaned").write.parquet(f"{draft}/{name}")
+
+        changes = (
+            converted.select("sample_id", F.inline("cleaned"))
+            .where((F.col("outcome") != KEPT) | F.col("clamped") | F.col("trimmed") | F.col("snapped"))
+            .select("sample_id", "entity_index", "label", "outcome", "clamped", "trimmed", "snapped")
+        )
+        changes.write.parquet(f"{draft}/audit")
+        _label_distribution(converted).write.parquet(f"{draft}/label_distribution")
+
+    logger.info("wrote the data sets and their reports to %s", folder)
+    return folder

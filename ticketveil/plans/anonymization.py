@@ -1,53 +1,281 @@
-"""Tickets and other texts with their personal data replaced."""
+"""Replaces personal data by placeholders such as ``<PERSON>``: in tables, in folders of files and in bulk exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketveil.detectors import GENERAL_PURPOSE
-from ticketveil.entities import ANONYMIZED_TYPES
-from ticketveil.functions.dates import utc_half_year
-from ticketveil.functions.text import html_fragment
-from ticketveil.jobs.upsert import AnonymizedTickets
-from ticketveil.operators.analyzer import Analyzer
-from ticketveil.operators.anonymize import anonymize
-from ticketveil.operators.model_spans import usable, within_text
-from ticketveil.session import scratch_folder, spread
-from ticketveil.sources.tables import Tables
+from ticketveil import schemas
+from ticketveil.functions.text import NOT_BLANK, excerpts
+from ticketveil.operators.detection import Analyzer
+from ticketveil.operators.spans import settle, usable_spans
+from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.sources.dictionaries import Dictionaries
+from ticketveil.sources.storage import (
+    commit_batch,
+    committed_rows,
+    ensure_checkpoint_dir,
+    hadoop_path,
+    scratch_folder,
+    spread,
+    task_count,
+)
+from ticketveil.sources.text_files import list_files, read_texts, write_texts
+
+# Detectors that suit any text, since they need no list of accounts, companies or projects.
+GENERAL_PURPOSE = ("detect_emails", "detect_phones", "detect_ssns", "detect_ip_addresses", "detect_name_number_ids")
+
+# The pattern and replacement that name a file's copy: a/b.txt gives a/b.anonymized.txt, a/b gives a/anonymized.b.
+OUTPUT_NAME = (r"(?s)\A(.*[./])?", "$1anonymized.")
+
+# What stands between two tickets of a bulk export.
+TICKET_DELIMITER = "<new_ticket>"
+
+# What HTML needs in order to show placeholders and line breaks, in the order of replacement.
+HTML_ESCAPES = {"<": "&lt;", ">": "&gt;", "\n": "<br>"}
+
+ANONYMIZED_TICKETS = "path string, doc_id bigint, modified_at timestamp, anonymized_text string"
+
+
+def anonymize(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Settle the spans, which must lie within their texts, and replace each by its type in angle brackets.
+
+    Every document comes back with ``replaced``, ``hidden_chars`` and ``anonymized_text`` in place of
+    its ``text``. Null text stays null.
+    """
+
+    def gap_and_placeholder(gap: Column, span: Column) -> Column:
+        return F.concat_ws("", gap.matched, F.concat(F.lit("<"), span.entity_type, F.lit(">")))
+
+    text, replaced = F.col("text"), F.array_size("spans")
+    rewritten = F.concat_ws("", F.zip_with(excerpts(text, F.col("gaps")), "spans", gap_and_placeholder))
+    return settle(docs, spans).select(
+        *docs.drop("text").columns,
+        replaced.alias("replaced"),
+        F.aggregate("spans", F.lit(0), lambda total, span: total + span.end_pos - span.start_pos).alias("hidden_chars"),
+        F.when(replaced > 0, rewritten).otherwise(text).alias("anonymized_text"),
+    )
 
 
-def anonymize_tickets(spark: SparkSession, folder: str) -> DataFrame:
+# Tables
+
+
+def anonymize_tickets(spark: SparkSession, folder: str, entities: Collection[str] = ANONYMIZED_TYPES) -> DataFrame:
     """Every version of every ticket, anonymized with all detectors and the outside models."""
-    tables = Tables(spark, folder)
-    tickets, analyzer = tables.tickets(), Analyzer(tables.all_dictionaries())
-    return anonymize(tickets, analyzer.spans(tickets, ANONYMIZED_TYPES, tables.read("model_spans")))
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    return anonymize(docs, Analyzer(dictionaries).spans(docs, entities, model_spans))
 
 
 def replace_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets anonymized with the outside models' spans alone, of whatever type."""
-    tables = Tables(spark, folder)
-    tickets = tables.tickets()
-    return anonymize(tickets, within_text(usable(tables.read("model_spans")), tickets))
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    return anonymize(docs, usable_spans(model_spans, docs))
+
+
+def anonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A general text collection, anonymized with the detectors that need no accounts, companies or projects."""
+    documents = spark.read.schema(schemas.DOCUMENTS).parquet(f"{folder}/documents.parquet")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    # Searching and replacing both read this one shuffle of the texts.
+    docs = documents.repartition(task_count(spark), "doc_id")
+    findings = Analyzer(Dictionaries(word_lists)).detect(docs, only=GENERAL_PURPOSE)
+    return anonymize(docs, findings).select("doc_id", "replaced", "anonymized_text")
 
 
 def anonymized_html_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The texts of :func:`replace_spans` as HTML fragments, for a person to look over."""
-    return replace_spans(spark, folder).select("doc_id", html_fragment(F.col("anonymized_text")).alias("preview"))
+    preview = F.col("anonymized_text")
+    for plain, escaped in HTML_ESCAPES.items():
+        preview = F.replace(preview, F.lit(plain), F.lit(escaped))
+    return replace_spans(spark, folder).select("doc_id", preview.alias("preview"))
 
 
-def anonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """A general text collection, anonymized with the detectors that need no accounts, companies or projects."""
-    tables = Tables(spark, folder)
-    docs = spread(tables.read("documents").where(F.col("doc_id").isNotNull()), "doc_id")
-    return anonymize(docs, Analyzer(tables.dictionaries()).detect(docs, only=GENERAL_PURPOSE)).drop("hidden_chars")
+def highlight_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticket as HTML with all that anonymization would replace marked and typed, for those who tune the rules."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+
+    def as_html(part: Column) -> Column:
+        for plain, escaped in {"&": "&amp;", **HTML_ESCAPES}.items():
+            part = F.replace(part, F.lit(plain), F.lit(escaped))
+        return part
+
+    def gap_and_mark(gap: Column, span: Column) -> Column:
+        mark = F.format_string("<mark>%s <small>%s</small></mark>", as_html(span.matched), as_html(span.entity_type))
+        return F.concat_ws("", as_html(gap.matched), F.when(span.isNotNull(), mark))
+
+    text = F.col("text")
+    html = F.concat_ws("", F.zip_with(excerpts(text, F.col("gaps")), excerpts(text, F.col("spans")), gap_and_mark))
+    settled = settle(docs, Analyzer(dictionaries).spans(docs, ANONYMIZED_TYPES, model_spans))
+    return settled.select("doc_id", F.when(text.isNotNull(), html).alias("html"))
+
+
+# Folders of files
+
+
+def _check_apart(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    source, target = (hadoop_path(spark, name)[1].toString().rstrip("/") + "/" for name in (input_folder, output_folder))
+    if source.startswith(target) or target.startswith(source):
+        raise ValueError("input and output folder must lie apart, so that no input is ever overwritten")
+
+
+def anonymize_ticket_folder(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    entities: Collection[str] = ANONYMIZED_TYPES,
+    manifest: DataFrame | None = None,
+    model_spans: DataFrame | None = None,
+) -> DataFrame:
+    """Write an anonymized copy of each ticket file, and report on every one.
+
+    By default all files below ``input_folder`` are taken, with their path as ``doc_id``. A
+    ``manifest(path, doc_id)`` names the expected files instead, and the ids that ``model_spans`` use.
+    A file that is missing or unreadable gets the ``status`` ``missing``, and the job goes on.
+    """
+    _check_apart(spark, input_folder, output_folder)
+    ensure_checkpoint_dir(spark)
+    if manifest is None:
+        manifest = list_files(spark, input_folder).withColumn("doc_id", F.col("path"))
+
+    # Spans are only valid for the very text they were found in, even if a file changes meanwhile.
+    docs = read_texts(manifest.select("path", "doc_id"), input_folder).checkpoint()
+    readable = F.col("anonymized_text").isNotNull()
+    report = (
+        anonymize(docs, analyzer.spans(docs, entities, model_spans))
+        .select(
+            "path",
+            "doc_id",
+            F.when(readable, F.regexp_replace("path", *OUTPUT_NAME)).alias("out_path"),
+            F.when(readable, "written").otherwise("missing").alias("status"),
+            "replaced",
+            "anonymized_text",
+        )
+        .checkpoint()
+    )
+    write_texts(report.where(readable).select("out_path", "anonymized_text").toDF("path", "text"), output_folder)
+    return report
+
+
+def split_export_folder(spark: SparkSession, input_folder: str) -> DataFrame:
+    """One row per ticket of each bulk export: its ``piece_index`` and ``start_pos`` there, and its unchanged text."""
+    exports = read_texts(list_files(spark, input_folder), input_folder).toDF("file_name", "content")
+    earlier = Window.partitionBy("file_name").orderBy("piece_index").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("text") + len(TICKET_DELIMITER)).over(earlier), F.lit(0))
+    return (
+        exports.select("file_name", F.posexplode(F.split("content", TICKET_DELIMITER)).alias("piece_index", "text"))
+        .select("file_name", "piece_index", start.cast("int").alias("start_pos"), "text")
+        .where(F.col("text").rlike(NOT_BLANK))
+    )
+
+
+def anonymize_export_folder(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    entities: Collection[str] = ANONYMIZED_TYPES,
+) -> DataFrame:
+    """Write an anonymized copy of each bulk export, with its delimiters intact, and report on every one.
+
+    Pieces are analyzed as texts of their own, spread over the cluster, so that no finding or context
+    reaches across a delimiter and a large export holds up no single task.
+    """
+    _check_apart(spark, input_folder, output_folder)
+    ensure_checkpoint_dir(spark)
+    exports = read_texts(list_files(spark, input_folder), input_folder).toDF("file_name", "content").checkpoint()
+
+    pieces = F.posexplode_outer(F.split("content", TICKET_DELIMITER)).alias("piece_index", "text")
+    docs = (
+        exports.select("file_name", pieces)
+        .select(F.struct("file_name", "piece_index").alias("doc_id"), "text")
+        .repartition(task_count(spark), "doc_id")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("doc_id.piece_index", "anonymized_text"))).anonymized_text
+    content = F.when(F.count("anonymized_text") > 0, F.array_join(in_order, TICKET_DELIMITER))
+    report = (
+        anonymize(docs, analyzer.spans(docs, entities))
+        .groupBy("doc_id.file_name")
+        .agg(
+            F.count_if(F.col("anonymized_text").rlike(NOT_BLANK)).cast("int").alias("tickets"),
+            F.sum("replaced").cast("int").alias("replaced"),
+            content.alias("anonymized_content"),
+        )
+        .checkpoint()
+    )
+    copies = report.select(F.regexp_replace("file_name", *OUTPUT_NAME), "anonymized_content").toDF("path", "text")
+    write_texts(copies.dropna(), output_folder)
+    return report
+
+
+# A table that is kept current
+
+
+def latest_versions(deliveries: DataFrame) -> DataFrame:
+    """Per ``path``, the delivery that was changed last, and of several such the one with the highest id."""
+    # The row stays packed so that every consumer sees the same plan and shares one shuffle.
+    row = F.max_by(F.struct(*deliveries.drop("path").columns), F.struct("modified_at", "doc_id"))
+    return deliveries.where(F.col("path").isNotNull()).groupBy("path").agg(row.alias("row")).select("path", "row.*")
+
+
+def upsert_batch(
+    deliveries: DataFrame,
+    table: str,
+    analyzer: Analyzer,
+    entities: Collection[str] = ANONYMIZED_TYPES,
+    model_spans: DataFrame | None = None,
+) -> None:
+    """Merge a batch into a table of anonymized tickets, which holds no original text.
+
+    Only deliveries that are newer than what is stored are analyzed and written. The batch takes effect
+    whole or not at all, and merging it again changes nothing. The table's present state is the
+    :func:`latest_versions` of its committed rows.
+    """
+    spark = deliveries.sparkSession
+    version = F.struct("modified_at", "doc_id")
+    stored = committed_rows(spark, table, ANONYMIZED_TICKETS).groupBy("path").agg(F.max(version).alias("stored"))
+    news = (
+        latest_versions(deliveries.select("path", "doc_id", "modified_at", "text"))
+        .join(stored.hint("merge"), "path", "left")
+        .where(F.col("stored").isNull() | (version > F.col("stored")))
+        .repartition(task_count(spark), "doc_id")
+    )
+    anonymized = anonymize(news, analyzer.spans(news, entities, model_spans))
+    commit_batch(anonymized.select("path", "doc_id", "modified_at", "anonymized_text"), table, merge=latest_versions)
+
 
+def upsert_anonymized_tickets(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The table of anonymized tickets, one per path, after merging the deliveries of each UTC half-year in turn."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    analyzer, table = Analyzer(dictionaries), table or scratch_folder(spark, "anonymized-tickets")
 
-def upsert_anonymized_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of anonymized tickets after merging the deliveries of each half-year in turn."""
-    tables = Tables(spark, folder)
-    deliveries = tables.read("tickets").withColumn("half_year", utc_half_year(F.col("arrived_at")))
-    analyzer = Analyzer(tables.all_dictionaries())
-    table = AnonymizedTickets(spark, scratch_folder(spark, "anonymized-tickets"))
+    in_utc = F.convert_timezone(None, F.lit("UTC"), "arrived_at")
+    deliveries = tickets.withColumn("half_year", F.year(in_utc) * 2 + (F.month(in_utc) > 6).cast("int"))
     for (half_year,) in sorted(deliveries.select("half_year").distinct().collect()):
-        batch = deliveries.where(F.col("half_year") == half_year)
-        table.upsert(batch, analyzer, model_spans=tables.read("model_spans"))
-    return table.read()
+        upsert_batch(deliveries.where(F.col("half_year") == half_year), table, analyzer, model_spans=model_spans)
+    return latest_versions(committed_rows(spark, table, ANONYMIZED_TICKETS))

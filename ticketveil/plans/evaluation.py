@@ -1,56 +1,360 @@
-"""The analyzer measured against the annotated tickets."""
+"""Measures the analyzer against the annotated tickets: token by token, entity by entity and detector by detector.
 
-from pyspark.sql import DataFrame, SparkSession
+Findings travel to their sample's row. Tokens, which are far more numerous, are never shuffled.
+"""
+
+import logging
+from datetime import UTC, datetime, timedelta
+from fractions import Fraction
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketveil.jobs.experiments import run_experiment
-from ticketveil.operators import evaluation, gold, metrics, tuning
-from ticketveil.operators.analyzer import Analyzer
-from ticketveil.session import scratch_folder
-from ticketveil.sources.tables import Tables
+from ticketveil import schemas
+from ticketveil.functions.text import NOT_BLANK, count_leading, sentences, token_labels
+from ticketveil.operators.detection import Analyzer
+from ticketveil.plans.annotations import ALL, clean_labels, fingerprints
+from ticketveil.plans.experiments import (
+    CSV_OPTIONS,
+    PII_COUNTS,
+    PII_SCORES,
+    RUN_METRICS,
+    label_pairs,
+    pii_scores,
+    run_scores,
+    square_matrix,
+    stored_runs,
+)
+from ticketveil.schemas import ANNOTATION_ALIGNMENT, OUTSIDE, PREDICTION_ALIGNMENT
+from ticketveil.sources.dictionaries import Dictionaries
+from ticketveil.sources.storage import ensure_checkpoint_dir, publishing, scratch_folder, spread
+
+logger = logging.getLogger(__name__)
+
+RUN_ID_FORMAT = "%Y%m%d-%H%M%S"
+THRESHOLD_STEP = 5
+
+
+def _with_findings(samples: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the cleaned labels and ``findings``: each sample's own, with the ``places`` of the tokens they overlap."""
+
+    def with_places(finding: Column) -> Column:
+        first = count_leading(F.col("tokens"), lambda token: token.end_pos <= finding.start_pos)
+        beyond = count_leading(F.col("tokens"), lambda token: token.start_pos < finding.end_pos)
+        # A sequence cannot be empty, so it starts one place early.
+        return finding.withField("places", F.slice(F.sequence(first - 1, beyond - 1), 2, F.array_size("tokens")))
+
+    gathered = F.collect_list(F.struct(*findings.drop("doc_id").columns))
+    per_sample = findings.groupBy(F.col("doc_id").alias("sample_id")).agg(gathered.alias("findings"))
+    labelled = clean_labels(samples.join(per_sample.hint("merge"), "sample_id", "left"))
+    return labelled.withColumn("findings", F.transform(F.coalesce("findings", F.array()), with_places))
+
 
+def _with_predictions(samples: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Add the cleaned labels and ``predictions``: per token, the type of the best, then longest, span over it."""
 
-def _samples_and_analyzer(spark: SparkSession, folder: str) -> tuple[DataFrame, Analyzer]:
-    tables = Tables(spark, folder)
-    return tables.samples(), Analyzer(tables.all_dictionaries())
+    def claims(span: Column) -> Column:
+        preference = [-span.score, span.start_pos - span.end_pos, span.entity_type]
+        label = span.label.alias("label")
+        return F.transform(
+            span.places, lambda at: F.struct(at.alias("first_token"), at.alias("last_token"), *preference, label)
+        )
 
+    def is_first_on_token(claim: Column, number: Column) -> Column:
+        return ~claim.first_token.eqNullSafe(F.get("claims", number - 1).first_token)
 
-def _samples_and_findings(samples: DataFrame, analyzer: Analyzer) -> tuple[DataFrame, DataFrame]:
-    kept = gold.evaluable(samples)
-    return kept, analyzer.detect(evaluation.as_docs(kept)).where(F.col("score") > 0)
+    spans = (
+        analyzer.spans(samples.select(F.col("sample_id").alias("doc_id"), "text"))
+        .withColumn("label", F.col("entity_type"))
+        .replace(PREDICTION_ALIGNMENT, subset="label")
+    )
+    return (
+        _with_findings(samples, spans)
+        .withColumn("claims", F.sort_array(F.flatten(F.transform("findings", claims))))
+        .withColumn("winners", F.filter("claims", is_first_on_token))
+        .withColumn("predictions", token_labels(F.array_size("tokens"), F.col("winners")))
+    )
 
 
-def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return tuning.token_profiles(*_samples_and_findings(*_samples_and_analyzer(spark, folder)))
+def token_results(samples: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """One row per token of the samples, with its aligned ``annotation``, the ``prediction`` and its ``sentence``."""
+
+    def describe(token: Column, place: Column) -> Column:
+        return F.struct(
+            token.tokens.start_pos.alias("start_pos"),
+            token.tokens.end_pos.alias("end_pos"),
+            place.alias("token_index"),
+            token.tokens.token.alias("token"),
+            token.annotations.alias("annotation"),
+            token.predictions.alias("prediction"),
+        )
+
+    return (
+        _with_predictions(samples, analyzer)
+        .withColumn("annotations", token_labels(F.array_size("tokens"), F.col("gold")))
+        .withColumn("tokens", F.transform(F.arrays_zip("tokens", "annotations", "predictions"), describe))
+        .select("sample_id", F.inline(sentences(F.col("text"), F.col("tokens"))))
+        .select("sample_id", F.inline("tokens"), F.col("matched").alias("sentence"))
+        .select("sample_id", "token_index", "token", "annotation", "prediction", "sentence")
+        .replace(ANNOTATION_ALIGNMENT, subset="annotation")
+    )
 
 
 def evaluation_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every annotated token with its annotation, the analyzer's prediction and its sentence."""
-    return evaluation.token_results(evaluation.predict(*_samples_and_analyzer(spark, folder)))
+    """Every token of the annotated tickets with its annotation, the analyzer's prediction and its sentence."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    samples = spread(annotated, "sample_id").where(F.col("text").rlike(NOT_BLANK))
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    return token_results(samples, Analyzer(dictionaries))
+
+
+class Experiment(NamedTuple):
+    """A finished run and its single row of scores."""
+
+    run_id: str
+    scores: DataFrame
+
+
+def run_experiment(
+    samples: DataFrame, analyzer: Analyzer, results_folder: str, model_name: str = "rules", dataset_name: str = ALL
+) -> Experiment:
+    """Analyze annotated samples, store the token results under a new run id, and log how they score.
+
+    The id is the present UTC time, or the next free second. The scores are computed from the stored
+    files, so a later review gives the same ones.
+    """
+    spark = samples.sparkSession
+    ensure_checkpoint_dir(spark)
+    moment, taken = datetime.now(UTC), stored_runs(spark, results_folder)
+    while (run_id := moment.strftime(RUN_ID_FORMAT)) in taken:
+        moment += timedelta(seconds=1)
+
+    evaluated = samples.where(F.col("text").rlike(NOT_BLANK))
+    results = token_results(evaluated, analyzer).withColumnRenamed("sample_id", "sentence_id")
+    tokens_path, log_path = (f"{results_folder}/{part}/run_id={run_id}" for part in ("tokens", "logs"))
+    with publishing(spark, tokens_path) as draft:
+        results.write.options(**CSV_OPTIONS).csv(draft)
 
+    stored = spark.read.schema(results.schema).options(**CSV_OPTIONS).csv(tokens_path, mode="FAILFAST")
+    pairs = label_pairs(stored.withColumn("run_id", F.lit(run_id))).checkpoint()
+    dataset = fingerprints(evaluated).first()
 
-def evaluate_analyzer(spark: SparkSession, folder: str) -> DataFrame:
+    # Aggregating once more turns a run without tokens into a row of zeros.
+    scores = [F.zeroifnull(F.first(name)).alias(name) for name in (*RUN_METRICS, *PII_COUNTS, *PII_SCORES)]
+    parameters = {"model_name": model_name, "dataset_name": dataset_name, "detectors": analyzer.detector_names}
+    log = run_scores(pairs).agg(
+        F.lit(run_id).alias("run_id"),
+        F.struct(*[F.lit(value).alias(name) for name, value in parameters.items()]).alias("parameters"),
+        F.struct(*[F.lit(new).alias(old) for old, new in ANNOTATION_ALIGNMENT.items()]).alias("label_mapping"),
+        F.lit(dataset.fingerprint).alias("dataset_hash"),
+        F.struct(F.lit(dataset.samples).cast("bigint").alias("samples"), *scores).alias("scores"),
+    )
+    with publishing(spark, log_path) as draft:
+        log.write.json(f"{draft}/experiment")
+        square_matrix(pairs).drop("run_id").write.options(**CSV_OPTIONS).csv(f"{draft}/confusion_matrix")
+
+    logger.info("stored run %s of %s in %s", run_id, model_name, results_folder)
+    return Experiment(run_id, spark.read.schema(log.schema).json(f"{log_path}/experiment").select("scores.*"))
+
+
+def evaluate_analyzer(spark: SparkSession, folder: str, results_folder: str | None = None) -> DataFrame:
     """The scores of one stored and logged experiment on all annotated tickets."""
-    experiment = run_experiment(*_samples_and_analyzer(spark, folder), scratch_folder(spark, "experiments"))
-    return experiment.scores.drop(*metrics.PII_COUNTS)
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    results_folder = results_folder or scratch_folder(spark, "experiments")
+    experiment = run_experiment(spread(annotated, "sample_id"), Analyzer(dictionaries), results_folder)
+    return experiment.scores.select("samples", *RUN_METRICS, *PII_SCORES)
 
 
 def span_level_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per label, how many whole entities the analyzer finds exactly, hides completely or misses."""
-    return evaluation.entity_level_scores(evaluation.predict(*_samples_and_analyzer(spark, folder)))
+    """Per label, how many whole entities the analyzer finds exactly, hides completely or misses altogether."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    samples = spread(annotated, "sample_id").where(F.col("text").rlike(NOT_BLANK))
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    predictions = F.col("predictions")
+
+    def annotated_entity(span: Column) -> Column:
+        inside = F.array_distinct(F.slice(predictions, span.first_token + 1, span.last_token - span.first_token + 1))
+        beside = F.array(F.get(predictions, span.first_token - 1), F.get(predictions, span.last_token + 1))
+        return F.struct(span.label, F.lit(None).cast("string"), inside, F.array_compact(beside))
+
+    def predicted_entity(label: Column) -> Column:
+        return F.struct(F.lit(None).cast("string"), label, F.array(label), F.array(label))
+
+    layout = "array<struct<gold_label: string, predicted_label: string, inside: array<string>, beside: array<string>>>"
+    openings = F.filter(predictions, lambda tag, at: (tag != OUTSIDE) & ~tag.eqNullSafe(F.get(predictions, at - 1)))
+    entities = F.concat(
+        F.transform("gold", annotated_entity).cast(layout), F.transform(openings, predicted_entity).cast(layout)
+    )
+    is_gold, label, inside = F.col("gold_label").isNotNull(), F.col("label"), F.col("inside")
+    return (
+        _with_predictions(samples, Analyzer(dictionaries))
+        .select(F.inline(entities))
+        .replace(ANNOTATION_ALIGNMENT, subset="gold_label")
+        .withColumn("label", F.coalesce("gold_label", "predicted_label"))
+        .groupBy("label")
+        .agg(
+            F.count_if(is_gold).alias("gold"),
+            F.count_if(~is_gold).alias("predicted"),
+            F.count_if(is_gold & (inside == F.array(label)) & ~F.array_contains("beside", label)).alias("exact_hits"),
+            F.count_if(is_gold & ~F.array_contains(inside, OUTSIDE)).alias("covered"),
+            F.count_if(is_gold & (inside == F.lit([OUTSIDE]))).alias("missed"),
+        )
+        .withColumn("entity_f1", 2 * F.col("exact_hits") / (F.col("gold") + F.col("predicted")))
+    )
+
+
+# Tuning: which detectors and which threshold serve a centre best
+
+
+def _token_profiles(samples: DataFrame, findings: DataFrame) -> DataFrame:
+    """Counts of labelled or flagged tokens, by the ``detectors`` flagging them and their best ``score_pct``.
+
+    ``tokens`` counts them all, ``gold_tokens`` the labelled ones. The size of this summary depends
+    on which detectors fire together, not on the number of samples.
+    """
+
+    def mark(places: Column, detector: Column, score: Column) -> Column:
+        return F.struct(places.alias("places"), detector.alias("detector"), score.alias("score"))
+
+    flags = F.transform("findings", lambda finding: mark(finding.places, finding.recognizer, finding.score))
+    labels = F.transform(
+        F.filter("gold", lambda span: span.label != OUTSIDE),
+        lambda span: mark(F.sequence(span.first_token, span.last_token), F.lit(None), F.lit(None)),
+    )
+    return (
+        _with_findings(samples, findings.select("doc_id", "start_pos", "end_pos", "score", "recognizer"))
+        .select("sample_id", F.inline(F.concat(flags, labels)))
+        .select("sample_id", "detector", "score", F.explode("places").alias("token_index"))
+        .groupBy("sample_id", "token_index")
+        .agg(
+            F.sort_array(F.collect_set("detector")).alias("detectors"),
+            F.round(F.max("score") * 100).cast("int").alias("score_pct"),
+            F.bool_or(F.col("detector").isNull()).alias("is_gold"),
+        )
+        .groupBy("detectors", "score_pct")
+        .agg(F.count("*").alias("tokens"), F.count_if("is_gold").alias("gold_tokens"))
+    )
 
 
 def detector_contribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How precise each detector is, and what only it catches."""
-    samples, analyzer = _samples_and_analyzer(spark, folder)
-    return tuning.contribution(*_samples_and_findings(samples, analyzer), analyzer.detector_names)
+    """Per detector: its findings, the tokens that it flags and hits, those that only it hits, and its precision."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    samples = spread(annotated, "sample_id").where(F.col("text").rlike(NOT_BLANK))
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    ensure_checkpoint_dir(spark)
+    analyzer, docs = Analyzer(dictionaries), samples.select(F.col("sample_id").alias("doc_id"), "text")
+    findings = analyzer.detect(docs).where(F.col("score") > 0).drop("matched").checkpoint()
+
+    counts = findings.groupBy(F.col("recognizer").alias("detector")).agg(F.count("*").alias("findings"))
+    tokens = (
+        _token_profiles(samples, findings)
+        .withColumn("detector", F.explode("detectors"))
+        .groupBy("detector")
+        .agg(
+            F.sum("tokens").alias("flagged_tokens"),
+            F.sum("gold_tokens").alias("hit_tokens"),
+            F.sum(F.when(F.array_size("detectors") == 1, F.col("gold_tokens"))).alias("sole_hits"),
+        )
+    )
+    return (
+        spark.createDataFrame([(name,) for name in analyzer.detector_names], "detector string")
+        .join(counts, "detector", "left")
+        .join(tokens, "detector", "left")
+        .withColumn("pii_precision", F.try_divide("hit_tokens", "flagged_tokens"))
+        .fillna(0)
+    )
 
 
 def score_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How precision and recall trade off as low-scoring findings are ignored."""
-    return tuning.threshold_sweep(_profiles(spark, folder))
+    """How precision and recall trade off as the findings below each ``threshold_pct`` from 0 to 100 are ignored."""
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    samples = spread(annotated, "sample_id").where(F.col("text").rlike(NOT_BLANK))
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    docs = samples.select(F.col("sample_id").alias("doc_id"), "text")
+    findings = Analyzer(dictionaries).detect(docs).where(F.col("score") > 0)
+    by_score = (
+        _token_profiles(samples, findings)
+        .groupBy("score_pct")
+        .agg(F.sum("tokens").alias("tokens"), F.sum("gold_tokens").alias("gold"))
+    )
+
+    # An empty row keeps every threshold in the result even if there is nothing to count.
+    flagged = F.col("score_pct") >= F.col("threshold_pct")
+    return (
+        by_score.unionByName(spark.range(1).drop("id"), allowMissingColumns=True)
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(THRESHOLD_STEP))))
+        .groupBy("threshold_pct")
+        .agg(
+            F.sum("gold").alias("gold_tokens"),
+            F.sum(F.when(flagged, F.col("tokens"))).alias("flagged_tokens"),
+            F.sum(F.when(flagged, F.col("gold"))).alias("hit_tokens"),
+        )
+        .fillna(0)
+        .withColumns(pii_scores())
+    )
 
 
 def select_detectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The detectors worth enabling, in the order in which they help most."""
-    return tuning.greedy_selection(_profiles(spark, folder))
+    """The detectors worth enabling: the one that raises the type-blind F2 most is added until none does.
+
+    Each step aggregates the tokens that no chosen detector flags yet, and collects one row per detector.
+    """
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    samples = spread(annotated, "sample_id").where(F.col("text").rlike(NOT_BLANK))
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    ensure_checkpoint_dir(spark)
+    docs = samples.select(F.col("sample_id").alias("doc_id"), "text")
+    profiles = _token_profiles(samples, Analyzer(dictionaries).detect(docs).where(F.col("score") > 0)).checkpoint()
+    gold = profiles.agg(F.sum("gold_tokens")).first()[0] or 0
+
+    steps, chosen, flagged, hits, best = [], [], 0, 0, Fraction(0)
+    while True:
+        gains = (
+            profiles.where(~F.arrays_overlap("detectors", F.lit(chosen).cast("array<string>")))
+            .withColumn("detector", F.explode("detectors"))
+            .groupBy("detector")
+            .agg(F.sum("tokens").alias("flagged"), F.sum("gold_tokens").alias("hits"))
+            .collect()
+        )
+        options = [(Fraction(5 * (hits + gain.hits), 4 * gold + flagged + gain.flagged), gain) for gain in sorted(gains)]
+        f2, gain = max(options, key=lambda option: option[0], default=(best, None))
+        if f2 <= best:
+            break
+        chosen.append(gain.detector)
+        flagged, hits, best = flagged + gain.flagged, hits + gain.hits, f2
+        steps.append((len(chosen), gain.detector, flagged, hits, float(f2)))
+    return spark.createDataFrame(
+        steps, "round_no int, detector string, flagged_tokens bigint, hit_tokens bigint, pii_f2 double"
+    )

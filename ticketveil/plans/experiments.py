@@ -1,59 +1,367 @@
-"""Scores and errors of the stored experiments."""
+"""Scores and errors of stored experiments, which hold one row per run and token.
 
-from pyspark.sql import DataFrame, SparkSession
+Scores start from counts per pair of labels, so a run of any size shuffles a handful of rows per task.
+Any division by zero gives 0.
 
-from ticketveil.operators import metrics
-from ticketveil.sources.tables import Tables
+A results folder holds ``tokens/run_id=<id>`` as CSV and a log under ``logs/run_id=<id>``. Runs are
+named by their time and never changed.
+"""
 
+from typing import NamedTuple
 
-def _results(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).read("experiment_rows")
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from ticketveil import schemas
+from ticketveil.functions.text import ALPHANUMERIC
+from ticketveil.schemas import OUTSIDE, STORED_ALIGNMENT
+from ticketveil.sources.storage import ensure_checkpoint_dir, folder_entries
 
-def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.label_pairs(_results(spark, folder))
+RUN_METRICS = (
+    "total_tokens",
+    "tagged_tokens",
+    "correct",
+    "incorrect",
+    "weighted_precision",
+    "weighted_recall",
+    "weighted_f1",
+    "weighted_f2",
+)
+PII_COUNTS = ("gold_tokens", "flagged_tokens", "hit_tokens")
+PII_SCORES = ("pii_precision", "pii_recall", "pii_f2")
+
+# With these, commas, quotes, line breaks, padding and words such as NA all survive a round trip.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "quoteAll": True,
+    "nullValue": " <null> ",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # A file with line breaks inside its cells is read by a single task, so files are kept small.
+    "maxRecordsPerFile": 250_000,
+}
+CSV_COLUMNS = {
+    "sentence_id": "bigint",
+    "token_index": "int",
+    "token": "string",
+    "annotation": "string",
+    "prediction": "string",
+    "sentence": "string",
+}
+OPTIONAL_COLUMNS = {"token_index", "sentence"}
+
+# The tokens of a text are formed into entities in blocks of this many, so that a long text is shared by the tasks.
+TOKENS_PER_BLOCK = 4096
+
+_SIDES = ["annotation", "prediction"]
+
+
+# Scores
+
+
+def label_pairs(results: DataFrame) -> DataFrame:
+    """Per run and pair of labels, its ``tokens``, and how many are tagged ``words`` rather than punctuation."""
+    tagged = (F.col("annotation") != OUTSIDE) | (F.col("prediction") != OUTSIDE)
+    return (
+        results.replace(STORED_ALIGNMENT, subset=_SIDES)
+        .groupBy("run_id", "annotation", "prediction")
+        .agg(F.count("*").alias("tokens"), F.count_if(tagged & F.col("token").rlike(ALPHANUMERIC)).alias("words"))
+    )
+
+
+def pii_scores() -> dict[str, Column]:
+    """The ``PII_SCORES``, which ignore types, from columns with the ``PII_COUNTS``."""
+    gold, flagged, hits = map(F.col, PII_COUNTS)
+    return {
+        "pii_precision": F.zeroifnull(F.try_divide(hits, flagged)),
+        "pii_recall": F.zeroifnull(F.try_divide(hits, gold)),
+        "pii_f2": F.zeroifnull(F.try_divide(5 * hits, 4 * gold + flagged)),
+    }
+
+
+def _label_scores(pairs: DataFrame) -> DataFrame:
+    """Counts and scores per run and label. Except in ``total``, tokens that are O on both sides do not count."""
+    annotation, prediction, as_annotation = F.col("annotation"), F.col("prediction"), F.col("side") == 0
+    tagged, agree = (annotation != OUTSIDE) | (prediction != OUTSIDE), annotation == prediction
+    counted = {
+        "total": ("tokens", as_annotation),
+        "annotated": ("tokens", as_annotation & tagged),
+        "predicted": ("tokens", ~as_annotation & tagged),
+        "hits": ("tokens", as_annotation & tagged & agree),
+        "flagged": ("tokens", as_annotation & (prediction != OUTSIDE)),
+        "correct": ("words", as_annotation & agree),
+        "incorrect": ("words", as_annotation & ~agree),
+    }
+    counts = [F.sum(F.when(rule, F.col(unit)).otherwise(0)).alias(name) for name, (unit, rule) in counted.items()]
+    hits, annotated, predicted = F.col("hits"), F.col("annotated"), F.col("predicted")
+    return (
+        pairs.select("*", F.posexplode(F.array(annotation, prediction)).alias("side", "label"))
+        .groupBy("run_id", "label")
+        .agg(*counts)
+        .withColumns(
+            {
+                "label_precision": F.zeroifnull(F.try_divide(hits, predicted)),
+                "label_recall": F.zeroifnull(F.try_divide(hits, annotated)),
+                "label_f1": F.zeroifnull(F.try_divide(2 * hits, annotated + predicted)),
+                "label_f2": F.zeroifnull(F.try_divide(5 * hits, 4 * annotated + predicted)),
+            }
+        )
+    )
+
+
+def run_scores(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: per run, the support-weighted ``RUN_METRICS``, the ``PII_COUNTS`` and ``PII_SCORES``."""
+    annotated, flagged, is_entity = F.col("annotated"), F.col("flagged"), F.col("label") != OUTSIDE
+    weighted = {
+        f"weighted_{score}": F.try_divide(F.sum(F.col(f"label_{score}") * annotated), F.sum(annotated))
+        for score in ("precision", "recall", "f1", "f2")
+    }
+    return (
+        _label_scores(pairs)
+        .groupBy("run_id")
+        .agg(
+            F.sum("total").alias("total_tokens"),
+            F.sum(annotated).alias("tagged_tokens"),
+            F.sum("correct").alias("correct"),
+            F.sum("incorrect").alias("incorrect"),
+            *[F.zeroifnull(average).alias(name) for name, average in weighted.items()],
+            F.sum(F.when(is_entity, annotated).otherwise(0)).alias("gold_tokens"),
+            F.sum(flagged).alias("flagged_tokens"),
+            F.sum(F.when(is_entity, flagged).otherwise(0)).alias("hit_tokens"),
+        )
+        .withColumns(pii_scores())
+    )
 
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's token totals and its support-weighted precision, recall, F1 and F2."""
-    return metrics.run_scores(_pairs(spark, folder)).select("run_id", *metrics.RUN_METRICS)
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    return run_scores(label_pairs(results)).select("run_id", *RUN_METRICS)
 
 
 def pii_level_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well each run tells personal data from other text, whatever the type."""
-    return metrics.run_scores(_pairs(spark, folder)).select("run_id", *metrics.PII_COUNTS, *metrics.PII_SCORES)
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    gold, flagged = F.col("annotation") != OUTSIDE, F.col("prediction") != OUTSIDE
+    return (
+        results.groupBy("run_id")
+        .agg(
+            F.count_if(gold).alias("gold_tokens"),
+            F.count_if(flagged).alias("flagged_tokens"),
+            F.count_if(gold & flagged).alias("hit_tokens"),
+        )
+        .withColumns(pii_scores())
+    )
 
 
 def entity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each run's precision, recall and F2 per label."""
-    return metrics.label_scores(_pairs(spark, folder))
+    """Each run's precision, recall and F2 per label other than O."""
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    return (
+        _label_scores(label_pairs(results))
+        .where(F.col("label") != OUTSIDE)
+        .select("run_id", "label", "annotated", "predicted", "hits", "label_precision", "label_recall", "label_f2")
+    )
+
+
+def square_matrix(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: each run's ``tokens`` by annotation and prediction, with the cells that are zero."""
+    # Every label gets a line of the matrix, also one that was only ever predicted.
+    cell = F.when(F.col("line") == F.col("annotation"), F.struct("prediction", "tokens"))
+    tokens = F.coalesce(F.try_element_at("cells", F.col("prediction")), F.lit(0))
+    return (
+        pairs.withColumn("line", F.explode(F.array_distinct(F.array("annotation", "prediction"))))
+        .groupBy("run_id", "line")
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
+        .withColumn("labels", F.collect_list("line").over(Window.partitionBy("run_id")))
+        .withColumn("prediction", F.explode("labels"))
+        .select("run_id", F.col("line").alias("annotation"), "prediction", tokens.alias("tokens"))
+    )
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's full matrix of annotated against predicted labels."""
-    return metrics.confusion(_pairs(spark, folder))
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    return square_matrix(label_pairs(results))
+
+
+def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and label, what improved or regressed since the run before, on the tokens that both cover.
+
+    Tokens meet their earlier results in a window by position, which holds at most one row per run.
+    """
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    history = Window.partitionBy("sentence_id", "token_index").orderBy("run_id")
+    right, was_right = F.col("right"), F.col("was_right")
+    changes = (
+        results.replace(STORED_ALIGNMENT, subset=_SIDES)
+        .withColumn("right", F.col("annotation") == F.col("prediction"))
+        .withColumns({"previous_run_id": F.lag("run_id").over(history), "was_right": F.lag(right).over(history)})
+        .groupBy("run_id", "previous_run_id", F.col("annotation").alias("label"))
+        .agg(
+            F.count("*").alias("shared_tokens"),
+            F.count_if(right & ~was_right).alias("improved"),
+            F.count_if(~right & was_right).alias("regressed"),
+            F.count_if(~right & ~was_right).alias("still_wrong"),
+        )
+    )
+    # A token that the run before left out was paired with an older one; those pairs do not count.
+    run_ids = results.agg(F.sort_array(F.collect_set("run_id")).alias("run_id"))
+    successions = F.arrays_zip("run_id", F.array_prepend("run_id", None).alias("previous_run_id"))
+    return changes.join(run_ids.select(F.inline(successions)), ["run_id", "previous_run_id"])
+
+
+def tags_to_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole entities that each run predicted, with their ``phrase`` and whether they match an annotated one.
+
+    Stretches of one label are formed on both sides, block by block. Only those that touch the border
+    of a block meet again, to be joined across it.
+    """
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    place, first, last = F.col("token_index").cast("bigint"), F.col("first_token"), F.col("last_token")
+    group = ["run_id", "sentence_id", "side", "label", "block"]
+    predicted = F.col("side") == "prediction"
+
+    # Along consecutive tokens, the place rises in step with the number of tokens so far.
+    words = F.sort_array(F.collect_list(F.when(predicted, F.struct("token_index", "token")))).token
+    pieces = (
+        results.replace(STORED_ALIGNMENT, subset=_SIDES)
+        .unpivot(["run_id", "sentence_id", "token_index", "token"], _SIDES, "side", "label")
+        .where(F.col("label") != OUTSIDE)
+        .withColumn("block", F.floor(place / TOKENS_PER_BLOCK))
+        .withColumn("stretch", place - F.row_number().over(Window.partitionBy(*group).orderBy("token_index")))
+        .groupBy(*group, "stretch")
+        .agg(F.min(place).alias("first_token"), F.max(place).alias("last_token"), words.alias("words"))
+    )
+
+    at_border = (first % TOKENS_PER_BLOCK == 0) | ((last + 1) % TOKENS_PER_BLOCK == 0)
+    phrase = F.array_join(F.flatten(F.sort_array(F.collect_list(F.struct(first, "words"))).words), " ")
+    entities = (
+        pieces.withColumn("block", F.when(~at_border, F.col("block")))
+        .repartition("run_id", "sentence_id", "block")
+        .withColumn("stretch", last - F.sum(last - first + 1).over(Window.partitionBy(*group).orderBy(first)))
+        .groupBy(*group, "stretch")
+        .agg(F.min(first).alias("first_token"), F.max(last).alias("last_token"), phrase.alias("phrase"))
+    )
+
+    same_entity = Window.partitionBy("run_id", "sentence_id", "block", "label", first, last)
+    return (
+        entities.withColumn("exact_match", F.count("*").over(same_entity) == len(_SIDES))
+        .where(predicted)
+        .select("run_id", "sentence_id", first.cast("int"), last.cast("int"), "label", "phrase", "exact_match")
+    )
+
+
+# Errors
+
+
+def _errors(results: DataFrame) -> DataFrame:
+    """The words with differing labels, with ``error_kind``: false_positive, false_negative or mislabel."""
+    annotation, prediction = F.col("annotation"), F.col("prediction")
+    kind = F.when(annotation == OUTSIDE, "false_positive").when(prediction == OUTSIDE, "false_negative")
+    return (
+        results.replace(STORED_ALIGNMENT, subset=_SIDES)
+        .where((annotation != prediction) & F.col("token").rlike(ALPHANUMERIC))
+        .withColumn("error_kind", kind.otherwise("mislabel"))
+        .select("run_id", "sentence_id", "token_index", "error_kind", "token", "annotation", "prediction", "sentence")
+    )
 
 
 def list_token_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every false positive, false negative and mislabel, with its sentence."""
-    return metrics.errors(_results(spark, folder))
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    return _errors(results)
+
+
+def top_error_tokens(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """The lower-cased words behind most errors of each kind and run: candidates for allow lists and new rules."""
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    by_frequency = Window.partitionBy("run_id", "error_kind").orderBy(F.desc("errors"), "token")
+    return (
+        _errors(results)
+        .groupBy("run_id", "error_kind", F.lower("token").alias("token"))
+        .agg(F.count("*").alias("errors"), F.count_distinct("sentence_id").alias("samples"))
+        .select("run_id", "error_kind", F.row_number().over(by_frequency).alias("place"), "token", "errors", "samples")
+        .where(F.col("place") <= places)
+    )
+
+
+def _histograms(pairs: DataFrame) -> DataFrame:
+    """From :func:`label_pairs`: errors per run, ``histogram`` and label. A mislabel counts for both its labels."""
+    annotation, prediction = F.col("annotation"), F.col("prediction")
+    kind = F.when(annotation == OUTSIDE, "false_positive").when(prediction == OUTSIDE, "false_negative")
+    return (
+        pairs.where((annotation != prediction) & (F.col("words") > 0))
+        .withColumn("kind", kind)
+        .unpivot(["run_id", "kind", "words"], _SIDES, "side", "label")
+        .where(F.col("label") != OUTSIDE)
+        .groupBy("run_id", F.coalesce("kind", F.concat(F.lit("mislabel_"), "side")).alias("histogram"), "label")
+        .agg(F.sum("words").alias("tokens"))
+    )
 
 
 def error_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Which labels each run most often raises wrongly, misses or confuses."""
-    return metrics.histograms(_pairs(spark, folder))
+    results = spark.read.schema(schemas.EXPERIMENT_ROWS).parquet(f"{folder}/experiment_rows.parquet")
+    return _histograms(label_pairs(results))
 
 
-def top_error_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten words behind most errors of each kind and run: candidates for allow lists and new rules."""
-    return metrics.most_frequent_errors(_results(spark, folder))
+# Reviewing a run from its result files
 
 
-def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """What each run fixed and broke compared with the one before."""
-    return metrics.run_changes(_results(spark, folder))
+class UnknownRunError(LookupError):
+    """The results folder holds no run of the requested id."""
 
 
-def tags_to_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole entities that each run predicted, and whether they match an annotated one exactly."""
-    return metrics.predicted_entities(metrics.aligned(_results(spark, folder)))
+class Review(NamedTuple):
+    """A stored run's report of metrics and histograms, and its three lists of errors."""
+
+    run_id: str
+    report: DataFrame
+    false_positives: DataFrame
+    false_negatives: DataFrame
+    mislabels: DataFrame
+
+
+def stored_runs(spark: SparkSession, results_folder: str) -> list[str]:
+    """The ids of the runs in a results folder, newest first."""
+    return folder_entries(spark, f"{results_folder}/tokens", "run_id=")[::-1]
+
+
+def load_run(spark: SparkSession, results_folder: str, run_id: str) -> DataFrame:
+    """A run's token results, whatever the order of its columns. ``token_index`` and ``sentence`` may be missing."""
+    if run_id not in stored_runs(spark, results_folder):
+        raise UnknownRunError(f"no run {run_id} in {results_folder}")
+    path = f"{results_folder}/tokens/run_id={run_id}"
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    if missing := sorted(set(CSV_COLUMNS) - OPTIONAL_COLUMNS - set(header)):
+        raise ValueError(f"the results of run {run_id} lack {', '.join(missing)}")
+    schema = ", ".join(f"`{name}` {CSV_COLUMNS.get(name, 'string')}" for name in header)
+    stored = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path, mode="FAILFAST")
+    absent = {name: F.lit(None).cast(kind) for name, kind in CSV_COLUMNS.items() if name not in header}
+    return stored.withColumns({"run_id": F.lit(run_id), **absent}).select("run_id", *CSV_COLUMNS)
+
+
+def review_run(spark: SparkSession, results_folder: str, run_id: str | None = None) -> Review:
+    """Review a stored run, by default the newest, without running the analyzer again.
+
+    The report has rows of ``run_id``, ``section``, ``item`` and ``amount``.
+    """
+    run_id = run_id or next(iter(stored_runs(spark, results_folder)), None)
+    if run_id is None:
+        raise UnknownRunError(f"no runs in {results_folder}")
+    results = load_run(spark, results_folder, run_id)
+
+    ensure_checkpoint_dir(spark)
+    pairs = label_pairs(results).checkpoint()
+    metrics = (
+        run_scores(pairs)
+        .select("run_id", F.lit("metric").alias("section"), *[F.col(name).cast("double") for name in RUN_METRICS])
+        .unpivot(["run_id", "section"], list(RUN_METRICS), "item", "amount")
+    )
+    errors = _errors(results)
+    lists = [errors.where(F.col("error_kind") == kind) for kind in ("false_positive", "false_negative", "mislabel")]
+    return Review(run_id, metrics.union(_histograms(pairs)), *lists)

@@ -1,68 +1,241 @@
-"""Reports on the personal data in the ticket archive."""
+"""Reports on how much personal data the ticket archive holds, and on where the lists and rules fall short.
 
-from pyspark.sql import DataFrame, SparkSession
+Each aggregates before it shuffles and counts distinct values in two steps, so one busy queue,
+requester or host weighs on no single task.
+"""
+
+from collections.abc import Iterator
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketveil.entities import ANONYMIZED_TYPES
-from ticketveil.operators import reports
-from ticketveil.operators.analyzer import Analyzer
-from ticketveil.operators.anonymize import with_highlights
-from ticketveil.operators.leaks import residual_leaks
-from ticketveil.operators.settling import settle
-from ticketveil.plans.detection import analyze_tickets
-from ticketveil.sources.tables import Tables
+from ticketveil import schemas
+from ticketveil.functions.text import ALPHANUMERIC, excerpts
+from ticketveil.operators.detection import URL_HOST, Analyzer, analyze_tickets, detect_urls
+from ticketveil.operators.spans import settle
+from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.sources.dictionaries import Dictionaries
+from ticketveil.sources.storage import ensure_checkpoint_dir, spread
+
+# Shorter values occur by chance too often to count as a leak.
+MIN_LEAK_LENGTH = 4
+
+# 2**14 registers put the standard error of a distinct count below 1 percent.
+SKETCH_BITS = 14
 
+# A quantile's rank is off by at most one in this many.
+QUANTILE_ACCURACY = 10_000
 
-def _settled_tickets(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    tables = Tables(spark, folder)
-    tickets, analyzer = tables.tickets(*columns), Analyzer(tables.all_dictionaries())
-    return settle(tickets, analyzer.spans(tickets, ANONYMIZED_TYPES, tables.read("model_spans")))
+SECONDS_PER_DAY = 86_400
 
 
 def pii_profile_by_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """How much personal data of each type every queue holds."""
-    return reports.queue_profile(_settled_tickets(spark, folder, "queue"))
+    """Per queue and type: the spans that are replaced, their characters, and the share of tickets that have one."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    # Packed with its queue, a text is scanned and shuffled once for both searching and settling.
+    unique = spread(tickets, "doc_id").groupBy("doc_id").agg(F.first(F.struct("queue", "text")).alias("ticket"))
+    docs = unique.select("doc_id", "ticket.*")
+    settled = settle(docs, Analyzer(dictionaries).spans(docs, ANONYMIZED_TYPES, model_spans))
+
+    # Each ticket adds one row without a type, so the size of its queue is counted in the same pass.
+    queue_size = F.max(F.when(F.col("entity_type").isNull(), F.col("tickets"))).over(Window.partitionBy("queue"))
+    return (
+        settled.select("doc_id", "queue", F.inline(F.concat("spans", F.array(F.lit(None)))))
+        .groupBy("queue", "entity_type")
+        .agg(
+            F.count("*").alias("spans"),
+            F.sum(F.col("end_pos") - F.col("start_pos")).alias("hidden_chars"),
+            F.count_distinct("doc_id").alias("tickets"),
+        )
+        .withColumn("ticket_share", F.col("tickets") / queue_size)
+        .dropna(subset="entity_type")
+    )
 
 
 def pii_exposure_by_requester(spark: SparkSession, folder: str) -> DataFrame:
-    """How much personal data each requester's tickets expose, and how much of their text is hidden."""
-    return reports.requester_exposure(_settled_tickets(spark, folder, "requester"))
+    """How much personal data each requester's tickets expose, and the share of their text that is hidden."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    # Packed with its requester, a text is scanned and shuffled once for both searching and settling.
+    unique = spread(tickets, "doc_id").groupBy("doc_id").agg(F.first(F.struct("requester", "text")).alias("ticket"))
+    docs = unique.select("doc_id", "ticket.*")
+    settled = settle(docs, Analyzer(dictionaries).spans(docs, ANONYMIZED_TYPES, model_spans))
+
+    # A ticket without spans has one row with no place, so each ticket has exactly one first row.
+    span, first_row = F.col("span"), F.coalesce("place", F.lit(0)) == 0
+    value = F.when(span.isNotNull(), F.array(span.entity_type, F.lower(span.matched)))
+    hidden_share = F.try_divide(F.sum(span.end_pos - span.start_pos), F.sum(F.when(first_row, F.col("length"))))
+    return (
+        settled.select("requester", F.length("text"), excerpts(F.col("text"), F.col("spans")))
+        .toDF("requester", "length", "spans")
+        .select("requester", "length", F.posexplode_outer("spans").alias("place", "span"))
+        .groupBy("requester")
+        .agg(
+            F.count_if(first_row).alias("tickets"),
+            F.count_if(F.col("place") == 0).alias("tickets_with_pii"),
+            F.count(span).alias("spans"),
+            F.count_distinct(value).alias("distinct_values"),
+            F.coalesce(hidden_share, F.lit(0.0)).alias("hidden_share"),
+        )
+    )
+
+
+def _whole_words(text: str, values: list[str], starts: list[int], ends: list[int]) -> Iterator[tuple[str, int]]:
+    """Where the values stand as whole words in the given ranges. One automaton finds them all in a single pass."""
+    if not values:
+        return
+    automaton = ahocorasick.Automaton()
+    for value in values:
+        automaton.add_word(value, value)
+    automaton.make_automaton()
+    for gap_start, gap_end in zip(starts, ends):
+        for last, value in automaton.iter(text[gap_start:gap_end]):
+            end = gap_start + last + 1
+            start = end - len(value)
+            if not text[max(start - 1, 0) : start].isalnum() and not text[end : end + 1].isalnum():
+                yield value, start
 
 
 def residual_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     """A check before release: values that are hidden in one place of a ticket and readable in another."""
-    return residual_leaks(_settled_tickets(spark, folder))
-
-
-def highlight_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticket as HTML with all that anonymization would replace marked, for those who tune the rules."""
-    highlighted = with_highlights(F.col("text"), F.col("spans"))
-    return _settled_tickets(spark, folder).select("doc_id", highlighted.alias("html"))
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    dictionaries = Dictionaries(
+        spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
+        spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
+        spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
+        spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
+    )
+    settled = settle(docs, Analyzer(dictionaries).spans(docs, ANONYMIZED_TYPES, model_spans))
+
+    @F.arrow_udf("array<struct<hidden_value: string, position: int>>")
+    def search_gaps(texts: pa.Array, values: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (texts, values, starts, ends)))
+        leak = pa.struct([("hidden_value", pa.string()), ("position", pa.int32())])
+        return pa.array([list(_whole_words(*row)) for row in rows], pa.list_(leak))
+
+    def long_enough(span: Column) -> Column:
+        return span.end_pos - span.start_pos >= MIN_LEAK_LENGTH
+
+    hidden_values = F.array_distinct(excerpts(F.col("text"), F.filter("spans", long_enough)).matched)
+    return (
+        settled.withColumn("hidden_values", hidden_values)
+        .select("doc_id", F.inline(search_gaps("text", "hidden_values", "gaps.start_pos", "gaps.end_pos")))
+        .groupBy("doc_id", "hidden_value")
+        .agg(F.count("*").cast("int").alias("leaks"), F.min("position").alias("first_pos"))
+    )
 
 
 def url_host_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Public and secret links per host, to tune the rules for web addresses."""
-    tables = Tables(spark, folder)
-    return reports.host_report(tables.tickets(), Analyzer(tables.all_dictionaries()))
+    """Per linked host, how often it is mentioned and how often as a secret address, to tune the rules for links."""
+    return (
+        detect_urls(spark, folder)
+        .groupBy(F.lower(F.regexp_extract("matched", URL_HOST, 1)).alias("host"))
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_if(F.col("entity_type") == "SECRET_URL_IP").alias("secret_mentions"),
+            F.count_distinct("matched").alias("distinct_urls"),
+            F.count_distinct("doc_id").alias("tickets"),
+        )
+        .withColumn("secret_share", F.col("secret_mentions") / F.col("mentions"))
+    )
 
 
 def dictionary_gap_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Usernames and companies that the tickets reveal and the dictionaries lack."""
-    tables = Tables(spark, folder)
-    analyzer = Analyzer(tables.dictionaries("user_accounts", "companies"))
-    return reports.dictionary_gaps(tables.tickets("modified_at"), analyzer, tables.read("user_accounts"))
+    """Comment authors and companies that the tickets name and the dictionaries lack, so the lists can be updated."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet")
+
+    names = ["detect_poster_usernames", "detect_company_suffixes", "detect_company_names"]
+    findings = Analyzer(Dictionaries(word_lists, accounts, companies)).detect(docs, only=names)
+
+    # Listed companies stand at their start and the rest at their last character. A listed company
+    # that comes earlier in this order, and reaches past a finding's start, overlaps that finding.
+    poster, suffix, listed = (F.col("recognizer") == name for name in names)
+    start, end = F.col("start_pos"), F.col("end_pos")
+    in_text = Window.partitionBy("doc_id").orderBy(F.when(listed, start).otherwise(end - 1))
+    clear_of_listed = F.coalesce(F.max(F.when(listed, end)).over(in_text) <= start, F.lit(True))
+
+    known = accounts.select(F.lit("username").alias("kind"), F.lower("username").alias("value"))
+    return (
+        findings.withColumn("kind", F.when(poster, "username").when(suffix & clear_of_listed, "company"))
+        .dropna(subset="kind")
+        .select("doc_id", "kind", F.lower("matched").alias("value"))
+        .join(tickets.select("doc_id", "modified_at").distinct(), "doc_id")
+        .join(known, ["kind", "value"], "left_anti")
+        .groupBy("kind", F.regexp_extract("value", f"{ALPHANUMERIC}(?s:.*{ALPHANUMERIC})?", 0).alias("candidate"))
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_distinct("doc_id").alias("tickets"),
+            F.max("modified_at").alias("last_seen"),
+        )
+        .where(F.col("candidate") != "")
+    )
 
 
 def approx_distinct_pii_values(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of how many different values of each type the archive exposes, per month and overall."""
-    return reports.distinct_values(analyze_tickets(spark, folder), Tables(spark, folder).read("tickets"))
-
-
-def frequent_pii_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The values flagged most often, which tend to be public or machine-made and belong on an allow list."""
-    return reports.frequent_values(analyze_tickets(spark, folder))
+    """Per type, for each UTC month and for ``all``: the findings, and an estimate of their distinct values."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / SECONDS_PER_DAY).cast("int"))
+    months = tickets.select("doc_id", F.date_format(utc_day, "yyyy-MM").alias("month")).distinct()
+    return (
+        analyze_tickets(spark, folder)
+        .join(months, "doc_id")
+        .withColumn("period", F.explode(F.array("month", F.lit("all"))))
+        .groupBy("period", "entity_type")
+        .agg(
+            F.count("*").alias("findings"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.lower("matched"), SKETCH_BITS)).alias("distinct_values"),
+        )
+    )
+
+
+def frequent_pii_values(spark: SparkSession, folder: str, min_percent: float = 1) -> DataFrame:
+    """The values that make up at least ``min_percent`` of their type's findings, counted exactly.
+
+    They tend to be public or machine-made, and belong on an allow list.
+    """
+    ensure_checkpoint_dir(spark)
+    counts = (
+        analyze_tickets(spark, folder)
+        .groupBy("entity_type", F.lower("matched").alias("pii_value"))
+        .agg(F.count("*").alias("mentions"))
+        .checkpoint()
+    )
+    totals = counts.groupBy("entity_type").agg(F.sum("mentions").alias("type_findings"))
+    return counts.join(totals, "entity_type").where(F.col("mentions") * 100 >= F.col("type_findings") * min_percent)
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each outside model's confidence per type, to compare models and choose cut-offs."""
-    return reports.score_quantiles(Tables(spark, folder).read("model_spans"))
+    """The 10th, 50th and 90th percentile of each outside model's scores per type, to choose cut-offs."""
+    model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
+    quantiles = F.percentile_approx("score", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
+    return (
+        model_spans.where(F.col("score").between(0, 1))
+        .groupBy("model", "entity_type")
+        .agg(
+            F.count("*").alias("spans"),
+            quantiles[0].alias("p10"),
+            quantiles[1].alias("p50"),
+            quantiles[2].alias("p90"),
+        )
+    )

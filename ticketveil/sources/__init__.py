@@ -1 +1 @@
-"""Readers and writers for the tables, files and stores that the jobs work on."""
+"""Dictionaries, folders of text files and shared storage."""

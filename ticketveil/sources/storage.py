@@ -1,91 +1,118 @@
-"""Folders and small files on whatever file system the cluster is configured for. Nothing here deletes."""
+"""Shared storage: the checkpoint folder, all-or-nothing outputs, and tables that grow batch by batch.
+
+Nothing here deletes or overwrites.
+"""
 
 import posixpath
+import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A table whose rows are merged on reading is stored in merged form after this many batches.
+SNAPSHOT_EVERY = 64
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``checkpoint()`` at ``spark.checkpoint.dir``, and give this application's folder there.
+
+    Only a local session may go without the setting, since its tasks all see the same disk.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticketveil-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a new shared folder, for results that the caller gave no place of their own."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for rows whose size says little about their work: all cores, or on a cluster more if configured."""
+    context = spark.sparkContext
+    if context.master.split("[")[0] == "local":
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that is too small to occupy them all. A large one stays as it was read.
+
+    Text costs far more per byte than Spark's size-based splitting assumes.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system that holds a location, and the location as a qualified path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
+
+
+def folder_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """What follows ``prefix`` in the names of a folder's entries, sorted; empty for a missing folder."""
+    files, path = hadoop_path(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+@contextmanager
+def publishing(spark: SparkSession, destination: str) -> Iterator[str]:
+    """Give a hidden folder to write to, which is renamed to ``destination`` once the writing has succeeded.
+
+    Readers thus see all or nothing, and a job that stops halfway can simply be run again.
+
+    Raises:
+        FileExistsError: If ``destination`` exists.
+    """
+    files, target = hadoop_path(spark, destination)
+    if files.exists(target):
+        raise FileExistsError(f"{destination} exists and is not overwritten")
+    draft = posixpath.join(posixpath.dirname(destination.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+    yield draft
+    if files.exists(target):
+        raise FileExistsError(f"another job has written {destination} in the meantime")
+    if not files.rename(hadoop_path(spark, draft)[1], target):
+        raise OSError(f"could not rename {draft} to {destination}")
+
+
+def _current_parts(spark: SparkSession, table: str) -> list[str]:
+    snapshot = max(map(int, folder_entries(spark, table, "snapshot=")), default=-1)
+    later = [f"{table}/batch={number}" for number in folder_entries(spark, table, "batch=") if int(number) > snapshot]
+    return later if snapshot < 0 else [f"{table}/snapshot={snapshot}", *later]
+
+
+def committed_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a table's last snapshot and of all later batches, among which a key may occur more than once."""
+    return spark.read.schema(schema).parquet(*_current_parts(spark, table))
+
+
+def commit_batch(
+    rows: DataFrame, table: str, number: int | None = None, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Add ``rows`` to a Parquet table as the partition ``batch=<number>``, unless an earlier attempt did.
 
-class Storage:
-    """The few file operations that jobs need besides Spark's readers and writers."""
-
-    def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _open(self, location: str):
-        path = self._path(location)
-        return path.getFileSystem(self._configuration), path
-
-    def qualified(self, location: str) -> str:
-        """The location with its scheme and absolute path."""
-        files, path = self._open(location)
-        return files.makeQualified(path).toString()
-
-    def exists(self, location: str) -> bool:
-        """Whether a file or folder is there."""
-        files, path = self._open(location)
-        return files.exists(path)
-
-    def names(self, folder: str, prefix: str = "") -> list[str]:
-        """What follows ``prefix`` in the names of a folder's entries, sorted; empty for a missing folder."""
-        files, path = self._open(folder)
-        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
-
-    def make_folder(self, folder: str) -> None:
-        """Create a folder with its parents, unless it exists."""
-        files, path = self._open(folder)
-        files.mkdirs(path)
-
-    def read_bytes(self, location: str) -> bytes:
-        """The content of a small file."""
-        files, path = self._open(location)
-        if not files.exists(path):
-            raise FileNotFoundError(f"{location} does not exist")
-        with closing(files.open(path)) as stream:
-            return bytes(stream.readAllBytes())
-
-    def write_bytes(self, location: str, content: bytes) -> None:
-        """Create a small file; it must not exist yet."""
-        files, path = self._open(location)
-        with closing(files.create(path, False)) as stream:
-            stream.write(bytearray(content))
-
-    def read_text(self, location: str) -> str:
-        """:meth:`read_bytes` for UTF-8 text."""
-        return self.read_bytes(location).decode()
-
-    def write_text(self, location: str, text: str) -> None:
-        """:meth:`write_bytes` for UTF-8 text."""
-        self.write_bytes(location, text.encode())
-
-    @contextmanager
-    def publishing(self, destination: str) -> Iterator[str]:
-        """Give a hidden place to write to, which is renamed to ``destination`` once the writing has succeeded.
-
-        Readers thus see all or nothing, and a job that stops halfway can simply be run again.
-
-        Raises:
-            FileExistsError: If ``destination`` exists.
-        """
-        self._refuse_existing(destination)
-        draft = posixpath.join(posixpath.dirname(destination.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
-        yield draft
-        self._refuse_existing(destination)
-        files, path = self._open(destination)
-        if not files.rename(self._path(draft), path):
-            raise OSError(f"could not rename {draft} to {destination}")
-
-    def _refuse_existing(self, destination: str) -> None:
-        if self.exists(destination):
-            raise FileExistsError(f"{destination} exists and is not overwritten")
-
-
-def publish_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows as Parquet under a path that must be new, and give them as stored."""
-    with Storage(rows.sparkSession).publishing(path) as draft:
+    An update costs only its own rows, however large the table is. If readers ``merge`` the rows of a
+    key, the merged state is stored as a snapshot from time to time, so that they need not start from
+    the first batch. Numbers must rise; the default is the next free one. One job at a time may write.
+    """
+    spark = rows.sparkSession
+    stored = list(map(int, folder_entries(spark, table, "batch=")))
+    if number is None:
+        number = max(stored, default=-1) + 1
+    if number in stored:
+        return
+    with publishing(spark, f"{table}/batch={number}") as draft:
         rows.write.parquet(draft)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if merge and len(parts := _current_parts(spark, table)) > SNAPSHOT_EVERY:
+        with publishing(spark, f"{table}/snapshot={number}") as draft:
+            merge(spark.read.schema(rows.schema).parquet(*parts)).write.parquet(draft)

@@ -1,12 +1,40 @@
-"""Drop folders read as streams."""
+"""Streams over drop folders: anonymization, daily counts, alerts on pasted secrets, and the intake of annotations.
 
+Every input counts once, however often it comes or a job restarts. Spark's state store drops the rows
+whose key was seen before. There is no watermark, since a row may come again after any time; the state
+holds the keys only. A micro-batch that is repeated after a failure has the same number and rows, and
+a table stores each number once.
+
+A job keeps its checkpoint and its tables together in its output folder. It runs every ``interval``
+(as in "1 minute"), or without one until it has caught up. The drop folder holds Parquet records or,
+with ``plain_files``, the files themselves.
+"""
+
+import secrets
+from collections.abc import Collection, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ticketveil.sources.storage import Storage
-from ticketveil.sources.tables import SCHEMAS
+from ticketveil import schemas
+from ticketveil.operators.detection import Analyzer
+from ticketveil.plans.annotations import parse_entries
+from ticketveil.plans.anonymization import OUTPUT_NAME, anonymize
+from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.sources.storage import commit_batch, committed_rows, hadoop_path
 
-_OPTIONS = {
+ANONYMIZED = "doc_id bigint, out_path string, replaced int, anonymized_text string"
+DAILY_COUNTS = "ticket_day date, entity_type string, findings bigint, tickets bigint"
+ALERTS = (
+    "alert_id string, path string, entity_type string,"
+    " doc_id bigint, start_pos int, first_seen timestamp, deliveries bigint"
+)
+LABEL_COUNTS = "label string, entities bigint, samples bigint, files bigint, last_saved timestamp"
+
+SOURCE_OPTIONS = {
     "recursiveFileLookup": True,
     # Bounds a micro-batch, also when a stream starts on a large backlog.
     "maxBytesPerTrigger": 64 << 30,
@@ -14,27 +42,204 @@ _OPTIONS = {
     "maxFileAge": "36500d",
 }
 
-
-def record_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land in a folder, with the declared schema of ``tickets`` or ``annotation_files``."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**_OPTIONS).parquet(folder)
+SECONDS_PER_DAY = 86_400
 
 
-def file_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _landing_files(spark: SparkSession, drop_folder: str) -> DataFrame:
     """The non-empty files that land in a folder: ``file_name``, ``saved_at`` and ``content``, null unless it is UTF-8.
 
     Spark takes in each path once, so a changed file must land under a new name.
     """
-    root = Storage(spark).qualified(folder).rstrip("/")
+    root = hadoop_path(spark, drop_folder)[1].toString().rstrip("/")
     reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return reader.load(root, "binaryFile", **_OPTIONS).select(
+    return reader.load(root, "binaryFile", **SOURCE_OPTIONS).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
         F.col("modificationTime").alias("saved_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
-def ticket_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticket files that land in a folder, with a hash of the path as ``doc_id``."""
-    files = file_stream(spark, folder).toDF("path", "modified_at", "text")
-    return files.withColumn("doc_id", F.xxhash64("path"))
+def _new_tickets(spark: SparkSession, drop_folder: str, plain_files: bool) -> DataFrame:
+    """``doc_id``, ``path``, ``modified_at`` and ``text`` of each ticket when it first arrives."""
+    if plain_files:
+        files = _landing_files(spark, drop_folder).toDF("path", "modified_at", "text")
+        arrivals = files.withColumn("doc_id", F.xxhash64("path"))
+    else:
+        arrivals = spark.readStream.schema(schemas.TICKETS).options(**SOURCE_OPTIONS).parquet(drop_folder)
+
+    # On a stream, Spark would shuffle all copies of a much repeated ticket to one task.
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["doc_id"].dictionary_encode("encode").indices, return_index=True)
+            yield batch.take(firsts)
+
+    needed = arrivals.select("doc_id", "path", "modified_at", "text")
+    return needed.mapInArrow(without_nearby_copies, needed.schema).dropDuplicates(["doc_id"])
+
+
+def start_anonymization(
+    spark: SparkSession,
+    drop_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    entities: Collection[str] = ANONYMIZED_TYPES,
+    plain_files: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append every version of every ticket to the Parquet table ``anonymized``, which holds no original text."""
+
+    def anonymize_batch(tickets: DataFrame, batch: int) -> None:
+        # The state store only moves on if the whole batch is read, even one that is already stored.
+        tickets.persist().count()
+        out_path = F.when(F.col("anonymized_text").isNotNull(), F.regexp_replace("path", *OUTPUT_NAME))
+        anonymized = anonymize(tickets, analyzer.spans(tickets, entities))
+        rows = anonymized.select("doc_id", out_path.alias("out_path"), "replaced", "anonymized_text")
+        commit_batch(rows, f"{output_folder}/anonymized", batch)
+        tickets.unpersist()
+
+    return (
+        _new_tickets(spark, drop_folder, plain_files)
+        .writeStream.foreachBatch(anonymize_batch)
+        .option("checkpointLocation", f"{output_folder}/checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
+
+
+def add_up_days(counts: DataFrame) -> DataFrame:
+    """The totals per day and type, from the committed rows of the table ``daily_counts``."""
+    return counts.groupBy("ticket_day", "entity_type").agg(
+        F.sum("findings").alias("findings"), F.sum("tickets").alias("tickets")
+    )
+
+
+def start_daily_counts(
+    spark: SparkSession,
+    drop_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    plain_files: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep in ``daily_counts`` how much contact data and how many social security numbers each UTC day brought.
+
+    Each batch stores what it adds, so a late ticket counts on its own day; see :func:`add_up_days`.
+    """
+
+    def count_batch(tickets: DataFrame, batch: int) -> None:
+        tickets.persist().count()
+        # The day rides along in the id, which saves joining it back.
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / SECONDS_PER_DAY).cast("int"))
+        docs = tickets.select(F.struct("doc_id", day.alias("ticket_day")).alias("doc_id"), "text")
+        counts = (
+            analyzer.detect(docs, only=["detect_emails", "detect_phones", "detect_ssns"])
+            .groupBy("doc_id.ticket_day", "entity_type")
+            .agg(F.count("*").alias("findings"), F.count_distinct("doc_id.doc_id").alias("tickets"))
+        )
+        commit_batch(counts, f"{output_folder}/daily_counts", batch, merge=add_up_days)
+        tickets.unpersist()
+
+    return (
+        _new_tickets(spark, drop_folder, plain_files)
+        .writeStream.foreachBatch(count_batch)
+        .option("checkpointLocation", f"{output_folder}/checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
+
+
+def first_sightings(sightings: DataFrame) -> DataFrame:
+    """One alert per thread and secret, at its earliest sighting, from the committed rows of the table ``alerts``."""
+    first = F.min(F.struct("first_seen", "doc_id", "start_pos"))
+    return sightings.groupBy("alert_id", "path", "entity_type").agg(
+        first.doc_id.alias("doc_id"),
+        first.start_pos.alias("start_pos"),
+        first.first_seen.alias("first_seen"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+
+
+def start_secret_alerts(
+    spark: SparkSession,
+    drop_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    plain_files: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep in ``alerts`` where each thread's passcodes and social security numbers were seen.
+
+    See :func:`first_sightings`. An alert is identified by a digest of its secret. Six-character codes
+    could be guessed from a plain digest, so it is salted with a random value that is drawn on the
+    first start and kept beside the checkpoint, not in the table.
+    """
+    commit_batch(spark.createDataFrame(pa.table({"salt": [secrets.token_hex(32)]})), f"{output_folder}/salt", 0)
+    salt = committed_rows(spark, f"{output_folder}/salt", "salt string").first().salt
+
+    def alert_batch(tickets: DataFrame, batch: int) -> None:
+        tickets.persist().count()
+        version = F.struct("doc_id", "path", F.col("modified_at").alias("first_seen"))
+        alert_id = F.sha2(F.to_json(F.array(F.lit(salt), "doc_id.path", "entity_type", "matched")), 256)
+        sightings = (
+            analyzer.detect(tickets.select(version.alias("doc_id"), "text"), only=["detect_passcodes", "detect_ssns"])
+            .select(alert_id.alias("alert_id"), "entity_type", "start_pos", "doc_id.*")
+            .groupBy("alert_id", "path", "entity_type", "doc_id", "first_seen")
+            .agg(F.min("start_pos").alias("start_pos"), F.lit(1).alias("deliveries"))
+        )
+        commit_batch(first_sightings(sightings), f"{output_folder}/alerts", batch, merge=first_sightings)
+        tickets.unpersist()
+
+    return (
+        _new_tickets(spark, drop_folder, plain_files)
+        .writeStream.foreachBatch(alert_batch)
+        .option("checkpointLocation", f"{output_folder}/checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
+
+
+def add_up_labels(counts: DataFrame) -> DataFrame:
+    """The totals per label, from the committed rows of the table ``label_counts``."""
+    totals = [F.sum(name).alias(name) for name in ("entities", "samples", "files")]
+    return counts.groupBy("label").agg(*totals, F.max("last_saved").alias("last_saved"))
+
+
+def start_annotation_intake(
+    spark: SparkSession, drop_folder: str, output_folder: str, plain_files: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Append good entries to the table ``samples`` and bad ones to ``rejected``, and keep ``label_counts`` current.
+
+    Each batch stores what it adds to the counts; see :func:`add_up_labels`.
+    """
+    if plain_files:
+        arrivals = _landing_files(spark, drop_folder)
+    else:
+        arrivals = spark.readStream.schema(schemas.ANNOTATION_FILES).options(**SOURCE_OPTIONS).parquet(drop_folder)
+
+    def take_in_batch(files: DataFrame, batch: int) -> None:
+        entries = parse_entries(files).persist()
+        entries.count()
+        samples = entries.where(F.col("problem").isNull()).drop("problem")
+        rejected = entries.where(F.col("problem").isNotNull()).select("file_name", "entry_index", "problem")
+        per_file = (
+            samples.select("file_name", "saved_at", "entry_index", F.explode("entities.label").alias("label"))
+            .groupBy("file_name", "label")
+            .agg(
+                F.count("*").alias("entities"),
+                F.count_distinct("entry_index").alias("samples"),
+                F.lit(1).alias("files"),
+                F.max("saved_at").alias("last_saved"),
+            )
+        )
+        commit_batch(samples, f"{output_folder}/samples", batch)
+        commit_batch(rejected, f"{output_folder}/rejected", batch)
+        commit_batch(add_up_labels(per_file), f"{output_folder}/label_counts", batch, merge=add_up_labels)
+        entries.unpersist()
+
+    return (
+        arrivals.dropDuplicates(["file_name"])
+        .writeStream.foreachBatch(take_in_batch)
+        .option("checkpointLocation", f"{output_folder}/checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
