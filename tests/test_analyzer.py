@@ -9,7 +9,7 @@ from ticketveil import Analyzer, Dictionaries, anonymize
 from ticketveil.functions import offsets
 from ticketveil.operators.detection import CustomPattern
 from ticketveil.operators.phone_numbers import validate_phone_numbering
-from ticketveil.operators.spans import run_model
+from ticketveil.operators.pretrained import run_model
 from ticketveil.schemas import ANONYMIZED_TYPES
 from ticketveil.sources import dictionaries
 

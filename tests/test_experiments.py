@@ -1,10 +1,15 @@
 """Storing, logging and reviewing experiments. The personal data in here is made up for the tests."""
 
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, rows, sql_rows
 from ticketveil import schemas
+from ticketveil.plans import experiments
 from ticketveil.plans.evaluation import run_experiment
 from ticketveil.plans.experiments import CSV_OPTIONS, RUN_METRICS, UnknownRunError, load_run, review_run, stored_runs
 
@@ -35,6 +40,22 @@ def test_awkward_tokens_survive_the_csv_files(spark, tmp_path):
     assert_same(load_run(spark, str(tmp_path), "7"), stored)
 
 
+@pytest.mark.parametrize("block", [1, 4])
+def test_entities_are_rebuilt_across_the_borders_of_blocks(spark, monkeypatch, tmp_path, block):
+    monkeypatch.setattr(experiments, "TOKENS_PER_BLOCK", block)
+    generator = random.Random(2)
+    labels = [label for label in generator.choices("OAB", k=80) for _ in range(generator.randint(1, 9))]
+    places = [*range(-20, len(labels) - 23), 2**31 - 3, 2**31 - 2, 2**31 - 1]
+    stored = [
+        ("run", 1, place, generator.choice([None, f"w{place}"]), label, generator.choice(label * 12 + "OAB"), None)
+        for place, label in zip(places, labels)
+        if place % 37
+    ]
+    pq.write_table(spark.createDataFrame(stored, schemas.EXPERIMENT_ROWS).toArrow(), tmp_path / "experiment_rows.parquet")
+    statement = Path(experiments.__file__).with_name("sql") / "tags_to_spans.sql"
+    assert_same(experiments.tags_to_spans(spark, str(tmp_path)), sql_rows(statement.read_text(), tmp_path))
+
+
 def test_runs_are_logged_listed_and_reviewed(spark, analyzer, tmp_path):
     labels = [(0, 11, "SSN"), (13, 16, "CLIENT_NAME"), (18, 30, "ID_NUMBER")]
     samples = spark.createDataFrame(

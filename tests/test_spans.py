@@ -1,5 +1,6 @@
 """Span operators on dense, long and far-reaching spans, which cross many bands and pages."""
 
+import math
 import random
 
 import pytest
@@ -63,6 +64,21 @@ def test_spans_of_one_document_are_spread_over_the_tasks(spark, tmp_path, job):
     assert sum(sizes.values()) == 10_000 and max(sizes.values()) < 2_500
 
 
+def test_a_crowded_text_is_merged_over_many_tasks_and_settles_the_same(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowd = [(1, start, start + size, "AB"[start % 2], 0.5) for start in range(0, 90_000, 9) for size in (3, 5, 12)]
+    table = session.createDataFrame([*crowd, (1, 100, 9_000, "A", 0.9)], SCHEMA)
+    docs = session.createDataFrame([(1, "ab " * 29_999)], "doc_id bigint, text string")
+
+    merged = spans.merged_within_text(table, docs)
+    sizes = dict(merged.groupBy(F.spark_partition_id()).count().collect())
+    # Each of the 10,000 groups leaves as one span, or as two if the border of a band runs between its ends.
+    bands = math.ceil(math.log1p(90_000 * spans.BAND_GROWTH / spans.FIRST_BAND) / spans.BAND_GROWTH)
+    assert sum(sizes.values()) <= 10_000 + bands and max(sizes.values()) < 2_500
+    assert_same(anonymize(docs, merged), anonymize(docs, table.where(F.col("end_pos") <= 89_997)))
+
+
 def test_spans_of_any_length_get_their_text_and_tokens(spark, tmp_path):
     text = "\ufeffé😀 word  a.b " * 3000
     edges = [size + step for size in (0, *spans.PAGE_SIZES[:2], 2 * spans.PAGE_SIZES[0]) for step in (-1, 0, 1)]

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil.operators.detection import Analyzer, CustomPattern
+from ticketveil.operators.pretrained import NameRecognizer
 from ticketveil.operators.spans import validate_model_spans
 from ticketveil.plans import annotations, anonymization, evaluation, experiments, tagging
 from ticketveil.plans.neural_tagging import train_neural
@@ -43,6 +44,8 @@ def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
         analyzer = analyzer.with_detectors(*[CustomPattern(**fields).detector() for fields in configuration])
     if args.tagger:
         analyzer = analyzer.with_tagger(tagging.load_tagger(spark, *args.tagger))
+    if args.pretrained:
+        analyzer = analyzer.with_tagger(NameRecognizer(spark, args.pretrained))
     return analyzer
 
 
@@ -131,7 +134,7 @@ def tag(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the analyzer on an annotated data set, and store the run."""
-    model_name = "-".join(args.tagger[1:]) if args.tagger else "rules"
+    model_name = "-".join(args.tagger[1:]) if args.tagger else args.pretrained or "rules"
     samples = spark.read.parquet(args.dataset)
     experiment = evaluation.run_experiment(samples, _analyzer(spark, args), args.results, model_name, args.dataset)
     experiment.scores.show(vertical=True)
@@ -176,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     analyzing.add_argument("--dictionaries", metavar="FOLDER", help="accounts, companies, projects and word lists")
     analyzing.add_argument("--patterns", metavar="JSON", help="pattern detectors to add")
     analyzing.add_argument("--without", nargs="+", default=[], metavar="DETECTOR", help="detectors to leave out")
-    analyzing.add_argument("--tagger", nargs=3, metavar=("MODELS", "NAME", "VERSION"), help="a published tagger to add")
+    model = analyzing.add_mutually_exclusive_group()
+    model.add_argument("--tagger", nargs=3, metavar=("MODELS", "NAME", "VERSION"), help="a published tagger to add")
+    model.add_argument("--pretrained", metavar="FOLDER", help="a name recognizer to add, exported as ONNX")
     replacing.add_argument("--entities", nargs="+", default=ANONYMIZED_TYPES, metavar="TYPE", help="types to replace")
     guessing.add_argument("--model-spans", metavar="PARQUET", help="spans of outside models")
     streaming.add_argument("--parquet", action="store_true", help="the folder holds Parquet records, not plain files")

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from ticketveil import schemas
 from ticketveil.functions.offsets import SITE_FIELDS, Matches, Pattern, Phrases, Search, Terms, Tokens, find_candidates
 from ticketveil.functions.text import NOT_PUNCTUATION
-from ticketveil.operators.spans import drop_dominated, is_public, usable_spans, with_matched
+from ticketveil.operators.spans import drop_dominated, is_public, merged_within_text, usable_spans, with_matched
 from ticketveil.schemas import ANONYMIZED_TYPES, MODEL_TYPES, SPAN_COLUMNS, TECHNICAL_SECRETS
-from ticketveil.sources.dictionaries import IGNORED_IN_COMPANIES, LEGAL_SUFFIXES, NO_SUFFIX, Dictionaries
-from ticketveil.sources.storage import spread
+from ticketveil.sources.dictionaries import IGNORED_IN_COMPANIES, LEGAL_SUFFIXES, NO_SUFFIX, Dictionaries, Lexicon
+from ticketveil.sources.storage import ensure_checkpoint_dir, spread
 
 
 class Rule(NamedTuple):
@@ -176,8 +176,7 @@ def detect_name_number_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Campus ids of the form name.number, found without any dictionary."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
-    return Analyzer(no_lists).detect(docs, only=["detect_name_number_ids"]).drop("recognizer")
+    return Analyzer(Dictionaries()).detect(docs, only=["detect_name_number_ids"]).drop("recognizer")
 
 
 def social_handle_rule(dictionaries: Dictionaries) -> Rule:
@@ -194,8 +193,7 @@ def detect_social_handles(spark: SparkSession, folder: str) -> DataFrame:
     """Handles that follow the name of a social network."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
-    return Analyzer(no_lists).detect(docs, only=["detect_social_handles"]).drop("recognizer")
+    return Analyzer(Dictionaries()).detect(docs, only=["detect_social_handles"]).drop("recognizer")
 
 
 def account_name_rule(dictionaries: Dictionaries) -> Rule:
@@ -209,7 +207,7 @@ def detect_account_names(spark: SparkSession, folder: str) -> DataFrame:
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
-    dictionaries = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS), accounts)
+    dictionaries = Dictionaries(user_accounts=accounts)
     return Analyzer(dictionaries).detect(docs, only=["detect_account_names"]).drop("recognizer")
 
 
@@ -233,7 +231,8 @@ def project_code_rule(dictionaries: Dictionaries) -> Rule:
     def spell(token: str) -> list[tuple[str, int, int]]:
         return [(f"project:{part}", 0, len(token)) for form in forms for part in set(form.findall(token))]
 
-    return Rule([Terms(spell)], F.when(F.col("listed"), 0.7), lists=["project_codes"])
+    any_ending = "|".join({rf"\x{{{ord(ending):x}}}" for _, endings in shapes for ending in endings})
+    return Rule([Terms(spell, any_ending)], F.when(F.col("listed"), 0.7), lists=["project_codes"])
 
 
 def detect_project_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +240,7 @@ def detect_project_codes(spark: SparkSession, folder: str) -> DataFrame:
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     projects = spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet")
-    dictionaries = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS), projects=projects)
+    dictionaries = Dictionaries(projects=projects)
     return Analyzer(dictionaries).detect(docs, only=["detect_project_codes"]).drop("recognizer")
 
 
@@ -263,7 +262,7 @@ def detect_company_names(spark: SparkSession, folder: str) -> DataFrame:
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     companies = spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet")
-    dictionaries = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS), companies=companies)
+    dictionaries = Dictionaries(companies=companies)
     return Analyzer(dictionaries).detect(docs, only=["detect_company_names"]).drop("recognizer")
 
 
@@ -282,8 +281,7 @@ def detect_company_suffixes(spark: SparkSession, folder: str) -> DataFrame:
     """Capitalized names that end in a legal suffix, listed or not."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
-    return Analyzer(no_lists).detect(docs, only=["detect_company_suffixes"]).drop("recognizer")
+    return Analyzer(Dictionaries()).detect(docs, only=["detect_company_suffixes"]).drop("recognizer")
 
 
 # E-mail addresses and phone numbers
@@ -480,8 +478,7 @@ def detect_ip_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """IPv4 addresses and fully written IPv6 addresses."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
-    return Analyzer(no_lists).detect(docs, only=["detect_ip_addresses"]).drop("recognizer")
+    return Analyzer(Dictionaries()).detect(docs, only=["detect_ip_addresses"]).drop("recognizer")
 
 
 def defanged_ip_rule(dictionaries: Dictionaries) -> Rule:
@@ -493,8 +490,7 @@ def detect_defanged_ips(spark: SparkSession, folder: str) -> DataFrame:
     """IPv4 addresses that a mail filter may have broken up with question marks."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
-    return Analyzer(no_lists).detect(docs, only=["detect_defanged_ips"]).drop("recognizer")
+    return Analyzer(Dictionaries()).detect(docs, only=["detect_defanged_ips"]).drop("recognizer")
 
 
 def port_rule(dictionaries: Dictionaries) -> Rule:
@@ -578,8 +574,7 @@ def detect_ssns(spark: SparkSession, folder: str) -> DataFrame:
     """US social security numbers, without those that have impossible groups."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    no_lists = Dictionaries(spark.createDataFrame([], schemas.WORD_LISTS))
-    return Analyzer(no_lists).detect(docs, only=["detect_ssns"]).drop("recognizer")
+    return Analyzer(Dictionaries()).detect(docs, only=["detect_ssns"]).drop("recognizer")
 
 
 def fingerprint_rule(dictionaries: Dictionaries) -> Rule:
@@ -777,6 +772,37 @@ BUILT_IN = (
 
 MODEL_RECOGNIZER = "model"
 
+# In a join by shuffle, the candidates of one term are spread over this many keys.
+LOOKUP_SALTS = 4096
+
+
+def _look_up(candidates: DataFrame, rules: Mapping[str, Rule], lexicon: Lexicon) -> DataFrame:
+    """Add the flags ``listed``, ``also_listed`` and ``ordinary``. All rules share the three joins behind them."""
+    flags = {"term": "listed", "second_term": "also_listed", "word": "ordinary"}
+    second_terms = {name: rule.also_look_up for name, rule in rules.items()}
+    needs_vocabulary = F.col("search").isin([name for name, rule in rules.items() if "vocabulary" in rule.lists])
+    asking = (
+        candidates.withColumn("second_term", _chosen_by("search", second_terms, F.lit(None).cast("string")))
+        .withColumn("word", F.explode_outer(F.when(needs_vocabulary, F.array_distinct("covered"))))
+        .withColumn("word", F.concat(F.lit("word:"), F.lower("word")))
+    )
+
+    entries = lexicon.terms.toDF("listed_term")
+    if lexicon.fits_broadcast:
+        entries, same_salt = F.broadcast(entries), F.lit(True)
+    else:
+        # However often a term is mentioned, it meets the lexicon once per salt, and its answer returns by salt.
+        ensure_checkpoint_dir(asking.sparkSession)
+        asking = asking.withColumn("salt", F.pmod(F.hash("doc_id", "start_pos"), LOOKUP_SALTS)).checkpoint()
+        questions = asking.select(F.explode(F.array(*flags)), "salt").toDF("listed_term", "listed_salt").distinct()
+        entries = questions.join(entries.hint("merge"), "listed_term", "left_semi").hint("merge")
+        same_salt = F.col("salt") == F.col("listed_salt")
+
+    for term, flag in flags.items():
+        answered = asking.join(entries, (F.col(term) == F.col("listed_term")) & same_salt, "left")
+        asking = answered.withColumn(flag, F.isnotnull("listed_term")).drop(*entries.columns)
+    return asking
+
 
 class SpanModel(Protocol):
     """A model that an analyzer can run beside its rules, such as a trained tagger."""
@@ -873,24 +899,8 @@ class Analyzer:
             lexicon.sieve if lexicon else None,
             inner=dict.fromkeys(openers, {detector.name: rules[detector.name].searches for detector in consulted}),
         ).withColumn("cued", _is_cued({name: rule.cues for name, rule in rules.items()}))
-
         if lexicon:
-            needs_vocabulary = F.col("search").isin([name for name, rule in rules.items() if "vocabulary" in rule.lists])
-            second_terms = {name: rule.also_look_up for name, rule in rules.items()}
-            candidates = (
-                candidates.withColumn("second_term", _chosen_by("search", second_terms, F.lit(None).cast("string")))
-                .withColumn("word", F.explode_outer(F.when(needs_vocabulary, F.array_distinct("covered"))))
-                .withColumn("word", F.concat(F.lit("word:"), F.lower("word")))
-            )
-            for term, flag in (("term", "listed"), ("second_term", "also_listed"), ("word", "ordinary")):
-                if lexicon.fits_broadcast:
-                    entries, key = F.broadcast(lexicon.terms.toDF("listed_term")), F.col(term)
-                else:
-                    # Rows without a term are scattered. Adaptive execution splits the partition of a frequent one.
-                    scattered = F.hash("doc_id", "start_pos").cast("string")
-                    entries, key = lexicon.terms.toDF("listed_term").hint("merge"), F.coalesce(term, scattered)
-                looked_up = candidates.join(entries, key == F.col("listed_term"), "left")
-                candidates = looked_up.withColumn(flag, F.isnotnull("listed_term")).drop("listed_term")
+            candidates = _look_up(candidates, rules, lexicon)
 
         # Types travel as numbers, which keeps the aggregation hash-based.
         type_names = sorted({name for detector in reporting for name in detector.entity_types})
@@ -931,28 +941,20 @@ class Analyzer:
         )
         return findings if entities is None else findings.where(F.col("entity_type").isin(list(entities)))
 
-    def _guesses(
-        self, docs: DataFrame, entities: Collection[str] | None, model_spans: DataFrame | None
-    ) -> DataFrame | None:
-        """The spans of the tagger and those of outside models that have an accepted type, if there is either."""
-        guesses = self._tagger.spans(docs) if self._tagger else None
-        if model_spans is not None:
-            accepted = model_spans.where(F.col("entity_type").isin(*MODEL_TYPES)).select(*SPAN_COLUMNS)
-            guesses = accepted if guesses is None else guesses.unionByName(accepted)
-        if guesses is None or entities is None:
-            return guesses
-        return guesses.where(F.col("entity_type").isin(list(entities)))
-
     def spans(
         self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
     ) -> DataFrame:
-        """All spans with a score above 0, overlaps included.
+        """Spans with a score above 0 from the detectors, the tagger and outside models. They may overlap.
 
         They settle to the same result as the findings of :meth:`analyze`, and cost less.
         """
         spans = self.detect(docs, entities).where(F.col("score") > 0).select(*SPAN_COLUMNS)
-        guesses = self._guesses(docs, entities, model_spans)
-        return spans if guesses is None else spans.unionByName(usable_spans(guesses, docs))
+        if self._tagger:
+            spans = spans.unionByName(self._tagger.spans(docs))
+        if model_spans is not None:
+            accepted = model_spans.where(F.col("entity_type").isin(*MODEL_TYPES))
+            spans = spans.unionByName(merged_within_text(accepted, docs))
+        return spans if entities is None else spans.where(F.col("entity_type").isin(list(entities)))
 
     def analyze(
         self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
@@ -962,9 +964,15 @@ class Analyzer:
         A finding that lies within an equally good one of its type is left out; others may overlap.
         """
         findings = self.detect(docs, entities).where(F.col("score") > 0)
-        if (guesses := self._guesses(docs, entities, model_spans)) is not None:
-            in_text = with_matched(usable_spans(guesses), docs).where(F.col("matched").isNotNull())
+        guesses = [self._tagger.spans(docs)] if self._tagger else []
+        if model_spans is not None:
+            guesses.append(model_spans.where(F.col("entity_type").isin(*MODEL_TYPES)).select(*SPAN_COLUMNS))
+        if guesses:
+            in_text = with_matched(usable_spans(reduce(DataFrame.unionByName, guesses)), docs).dropna(subset="matched")
             findings = findings.unionByName(in_text.withColumn("recognizer", F.lit(MODEL_RECOGNIZER)))
+        if entities is not None:
+            findings = findings.where(F.col("entity_type").isin(list(entities)))
+
         reasons = {name: detector.explanation for name, detector in self._detectors.items()}
         explanation = _chosen_by("recognizer", reasons, F.lit("N/A"))
         return drop_dominated(findings, tie_break=["recognizer"]).withColumn("explanation", explanation)

@@ -13,7 +13,7 @@ merging, when there is at most one span per character and type.
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,38 +38,15 @@ _PAGE_KEY = ["doc_id", "page_size", "page_start"]
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
-# For each text of a batch, its (start_pos, end_pos, entity_type, score) spans.
-Model = Callable[[list[str]], Iterable[list[tuple[int, int, str, float]]]]
 
-
-def run_model(docs: DataFrame, load: Callable[[], Model], name: str) -> DataFrame:
-    """The spans that any pretrained model finds in ``docs``, laid out as delivered. Each task calls ``load`` once."""
-    span = pa.struct(dict(start_pos=pa.int32(), end_pos=pa.int32(), entity_type=pa.string(), score=pa.float64()))
-
-    @F.arrow_udf("array<struct<start_pos: int, end_pos: int, entity_type: string, score: double>>")
-    def recognize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load()
-        for texts in batches:
-            yield pa.array(list(model(texts.to_pylist())), pa.list_(span))
-
-    return docs.dropna(subset="text").select("doc_id", F.inline(recognize("text")), F.lit(name).alias("model"))
-
-
-def usable_spans(spans: DataFrame, docs: DataFrame | None = None) -> DataFrame:
-    """One row per non-empty range and type, with its highest score above 0 and at most 1.
-
-    Given ``docs``, a span must also end within the text of its document.
-    """
+def usable_spans(spans: DataFrame) -> DataFrame:
+    """One row per non-empty range and type, with its highest score above 0 and at most 1."""
     score, start, end = F.col("score"), F.col("start_pos"), F.col("end_pos")
-    best = (
+    return (
         spans.where((score > 0) & (score <= 1) & (start >= 0) & (start < end))
         .groupBy("doc_id", "start_pos", "end_pos", "entity_type")
         .agg(F.max("score").alias("score"))
     )
-    if docs is None:
-        return best
-    lengths = docs.select("doc_id", F.length("text").alias("text_length"))
-    return best.join(lengths.hint("merge"), "doc_id").where(end <= F.col("text_length")).select(*SPAN_COLUMNS)
 
 
 # Overlaps, band by band
@@ -107,6 +84,26 @@ def _merge_chains(spans: DataFrame, *also_by: str, members: Column | None = None
     )
 
 
+def merged_within_text(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The usable spans that end within their text, with those of a type merged that overlap and end in one band.
+
+    However many spans a document had, it leaves with at most one per character and type, and they
+    settle to the same result.
+    """
+    lengths = (
+        docs.select("doc_id", F.length("text").alias("text_length"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("text_length")))))
+        .hint("merge")
+    )
+    in_text = (
+        usable_spans(spans)
+        .withColumn("band", _band(F.col("end_pos")))
+        .join(lengths, ["doc_id", "band"])
+        .where(F.col("end_pos") <= F.col("text_length"))
+    )
+    return _merge_chains(in_text, "band").select(*SPAN_COLUMNS)
+
+
 def merge_overlapping_spans(spark: SparkSession, folder: str) -> DataFrame:
     """One span per chain of overlapping spans of a type, with its highest score and number of ``members``.
 
@@ -400,7 +397,7 @@ def bridge_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
     by_type = (
-        _merge_chains(usable_spans(model_spans, docs).repartition("doc_id"))
+        _merge_chains(merged_within_text(model_spans, docs).repartition("doc_id"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("entity_type", "start_pos", "end_pos", "score"))).alias("spans"))
     )
@@ -414,7 +411,7 @@ def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Overlapping spans of a type merge, spans within another are dropped, neighbours of a type join
     across spaces, and a span that still overlaps the next ends where that one starts. The result
     covers all that the given spans cover. Those must lie within their text and be free of mass
-    repeats, as an analyzer's are and those of :func:`usable_spans`.
+    overlaps, as an analyzer's are and those of :func:`merged_within_text`.
     """
     containers_first = Window.partitionBy("doc_id").orderBy(
         "start_pos", F.desc("end_pos"), F.desc("score"), "entity_type"
@@ -450,5 +447,5 @@ def resolve_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
     # With a plain inline, Spark would compute the array a second time to filter out the empty ones.
-    settled = settle(docs, usable_spans(model_spans, docs)).select("doc_id", F.inline_outer("spans"))
+    settled = settle(docs, merged_within_text(model_spans, docs)).select("doc_id", F.inline_outer("spans"))
     return settled.dropna(subset="start_pos").select(*SPAN_COLUMNS)

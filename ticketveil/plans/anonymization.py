@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketveil import schemas
 from ticketveil.functions.text import NOT_BLANK, excerpts
 from ticketveil.operators.detection import Analyzer
-from ticketveil.operators.spans import settle, usable_spans
+from ticketveil.operators.spans import merged_within_text, settle
 from ticketveil.schemas import ANONYMIZED_TYPES
 from ticketveil.sources.dictionaries import Dictionaries
 from ticketveil.sources.storage import (
@@ -79,7 +79,7 @@ def replace_spans(spark: SparkSession, folder: str) -> DataFrame:
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
-    return anonymize(docs, usable_spans(model_spans, docs))
+    return anonymize(docs, merged_within_text(model_spans, docs))
 
 
 def anonymize_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -221,7 +221,8 @@ def frequent_pii_values(spark: SparkSession, folder: str, min_percent: float = 1
         .agg(F.count("*").alias("mentions"))
         .checkpoint()
     )
-    totals = counts.groupBy("entity_type").agg(F.sum("mentions").alias("type_findings"))
+    # An analyzer gives a fixed set of some twenty types, which bounds the broadcast.
+    totals = F.broadcast(counts.groupBy("entity_type").agg(F.sum("mentions").alias("type_findings")))
     return counts.join(totals, "entity_type").where(F.col("mentions") * 100 >= F.col("type_findings") * min_percent)
 
 

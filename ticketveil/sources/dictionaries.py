@@ -67,11 +67,14 @@ class Dictionaries:
 
     def __init__(
         self,
-        word_lists: DataFrame,
+        word_lists: DataFrame | None = None,
         user_accounts: DataFrame | None = None,
         companies: DataFrame | None = None,
         projects: DataFrame | None = None,
     ):
+        if word_lists is None:
+            word_lists = SparkSession.active().createDataFrame([], schemas.WORD_LISTS).limit(0)
+
         def entries(table: DataFrame | None, column: str) -> DataFrame:
             if table is None:
                 return word_lists.select("entry").limit(0)
@@ -149,8 +152,9 @@ class Dictionaries:
         if wanted in self._lexicons:
             return self._lexicons[wanted]
 
-        ensure_checkpoint_dir(self.word_lists.sparkSession)
-        terms = reduce(DataFrame.union, map(self._terms, sorted(wanted))).toDF("entry").distinct().checkpoint()
+        spellings = reduce(DataFrame.union, map(self._terms, sorted(wanted))).toDF("entry")
+        ensure_checkpoint_dir(spellings.sparkSession)
+        terms = spellings.distinct().checkpoint()
 
         leading_words = F.call_function("substring_index", "entry", F.lit(" "), F.col("pos") + 1)
         slot = (F.crc32(leading_words.cast("binary")) % (MAX_SIEVE_WORDS * 64)).cast("int")
