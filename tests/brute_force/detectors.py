@@ -223,7 +223,7 @@ class Text:
         """``(start, end, url, host, tld, path)`` of each web address."""
         for start, _, candidate in find(URL, self.text):
             url = candidate.rstrip(".,;:!?)'")
-            parts = re.match(URL, searchable(url))
+            parts = re.match(URL.removeprefix(r"\b"), searchable(url))
             host, path = parts[1].lower(), re.split("[?#]", url[parts.start(2) :] if parts[2] else "")[0]
             tld = host.rsplit(".", 1)[1]
             file_name = not path and tld in self.words["file_ext"]

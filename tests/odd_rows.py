@@ -31,13 +31,13 @@ FRAGMENTS = [
     *("4 Elm Road\nDover, DE 19901-1234 USA", "PO BOX 14507", "inbox 123"),
     *("3 Süd Wing mail  stop Z\nOld Institute\n9 Oak Way, Dover DE 19901", "880 THALORN WAY, Aboton, XN 85956"),
     *("10.0.0.1", "10.?0.?0.1", "256.1.1.1", "1.2.3.4.5", "IP", "ipv6", "2001:db8:0:0:0:0:0:1", "fe80::1"),
-    *("host:8080", "host: 70000", ":\n22", "run.PY:12", "json: 5"),
+    *("host:8080", "host: 70000", ":\n22", "run.PY:12", "json: 5", "12:30: 80", "at: 12:30"),
     *("xxjson:5", "10.0.0.1:80", "on 0000080", "PORT 65536", "port"),
     *("access", "Code", "482913", "AB23CD", "ABAQUS", "AB01CD", "KERNEL"),
     *("123-45-6789", "é123-45-6789", "666-45-6789", "123-00-6789", "123-45-0000", "900-45-6789"),
     *(FINGERPRINT, FINGERPRINT[:59], "MD5:" + FINGERPRINT[:47], ":".join(["10"] * 16), "ssh", "known_hosts"),
     *("lab.example.org", "(HTTP://Lab.Example.org:8080/a?b#c).", "run.sh"),
-    *("run.sh/x", "lab.example.org?pwd=1", "a-http://b.org"),
+    *("run.sh/x", "lab.example.org?pwd=1", "a-http://b.org", "é-lab.org"),
     *("https://www.hpc.example.org/node/1/submission/22", "https://www.hpc.example.org/personal", "acme.com/Acme"),
     *("ID-12345678", "badge", "SHA256:c2FtcGxlS2V5+/8=", "job 1234567"),
     *("Done.", "Why?!", "...", "😀", "𝒜𝒷", "e\u0301", "½", "日本語"),

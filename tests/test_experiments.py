@@ -51,7 +51,8 @@ def test_entities_are_rebuilt_across_the_borders_of_blocks(spark, monkeypatch, t
         for place, label in zip(places, labels)
         if place % 37
     ]
-    pq.write_table(spark.createDataFrame(stored, schemas.EXPERIMENT_ROWS).toArrow(), tmp_path / "experiment_rows.parquet")
+    results = spark.createDataFrame(stored, schemas.EXPERIMENT_ROWS)
+    pq.write_table(results.toArrow(), tmp_path / "experiment_rows.parquet")
     statement = Path(experiments.__file__).with_name("sql") / "tags_to_spans.sql"
     assert_same(experiments.tags_to_spans(spark, str(tmp_path)), sql_rows(statement.read_text(), tmp_path))
 

@@ -171,7 +171,8 @@ def stream_tickets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_annotations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the annotation files that land in a drop folder."""
-    drop_folders.start_annotation_intake(spark, args.input, args.output, not args.parquet, args.every).awaitTermination()
+    query = drop_folders.start_annotation_intake(spark, args.input, args.output, not args.parquet, args.every)
+    query.awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -227,7 +227,7 @@ def _may_be_listed(sieve: np.ndarray, terms: Iterable[str]) -> np.ndarray:
 
 @dataclass(frozen=True, kw_only=True)
 class Context:
-    """What a candidate brings along: some tokens ``before`` and ``after`` it, those ``covered``, ``lead`` characters."""
+    """What a candidate brings along: tokens ``before`` and ``after`` it, those ``covered``, ``lead`` characters."""
 
     before: int = 0
     covered: bool = False
@@ -237,17 +237,21 @@ class Context:
 
 @dataclass(frozen=True)
 class Matches(Context):
-    """Matches of a pattern, except those that start in a word holding a match of ``unless_word_has``."""
+    """Matches of a pattern, except those that start in a word holding a match of ``unless_word_has``.
+
+    A candidate leaves out the first ``skip`` characters of its match.
+    """
 
     pattern: Pattern
     unless_word_has: Pattern | None = None
+    skip: int = 0
 
     def locate(self, batch: TextBatch, sieve: np.ndarray | None) -> tuple:
         starts, ends = batch.find(self.pattern)
         if self.unless_word_has and len(starts):
             barred = np.isin(batch.word_at(starts), batch.word_at(batch.find(self.unless_word_has)[0]))
             starts, ends = starts[~barred], ends[~barred]
-        return starts, ends, None
+        return starts + self.skip, ends, None
 
 
 @dataclass(frozen=True)

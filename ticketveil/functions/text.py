@@ -4,6 +4,7 @@ Spark evaluates the body of a lambda anew for every element. A value that must b
 is therefore put into a one-element array and read as the argument of an outer lambda.
 """
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,8 +20,6 @@ NOT_PUNCTUATION = r"\P{P}"
 # Tokens that end a sentence.
 SENTENCE_ENDS = (".", "!", "?")
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 def excerpts(text: Column, spans: Column) -> Column:
     """The array ``spans``, in which each struct with a ``start_pos`` and ``end_pos`` gains its ``matched`` text.
@@ -33,9 +32,9 @@ def excerpts(text: Column, spans: Column) -> Column:
     def cut(source: Column, span: Column) -> Column:
         start, size = span.start_pos, span.end_pos - span.start_pos
         narrow = F.substring(source.data, start + 1, size).cast("string")
-        # The decoder swallows one leading mark; without this one it could be the text's own.
-        wide = F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(source.data, start * 4 + 1, size * 4)), "UTF-32")
-        return span.withField("matched", F.when(source.is_ascii, narrow).otherwise(wide))
+        # The decoder swallows one leading byte order mark; without this one it could be the text's own.
+        wide = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(source.data, start * 4 + 1, size * 4))
+        return span.withField("matched", F.when(source.is_ascii, narrow).otherwise(F.decode(wide, "UTF-32")))
 
     is_ascii = F.octet_length(text) == F.length(text)
     data = F.when(is_ascii, text.cast("binary")).otherwise(F.encode(text, "UTF-32"))

@@ -463,7 +463,7 @@ IP_CUES = ("ip", "ipv4", "ipv6")
 DEFANGED_IP_CUES = ("ip", "ipv4")
 
 # A port stands after a colon, other than one between two digits, or after one of these words.
-COLON_PORT = Pattern(r":(?!(?<=[0-9]:)[0-9])(?P<span>\s*[0-9]{1,5})\b", hint="(?:^|[^0-9]):[0-9]|:[^!-~]+[0-9]")
+COLON_PORT = Pattern(r":(?!(?<=[0-9]:)[0-9])\s*[0-9]{1,5}\b", hint="(?:^|[^0-9]):[0-9]|:[^!-~]+[0-9]")
 PORT_CUES = ("on", "port")
 MAX_PORT = 65535
 
@@ -497,7 +497,8 @@ def port_rule(dictionaries: Dictionaries) -> Rule:
     """Numbers in the range of ports, but neither the minutes of a clock time nor a line number after a file name."""
     extensions = dictionaries.settings["file_ext"]
     # One character more than the longest extension and its colon, so that a longer word never passes as one.
-    after_colon = Matches(COLON_PORT, unless_word_has=CLOCK_TIME, lead=max(map(len, extensions), default=0) + 2)
+    lead = max(map(len, extensions), default=0) + 2
+    after_colon = Matches(COLON_PORT, unless_word_has=CLOCK_TIME, skip=1, lead=lead)
     after_word = Tokens(f"^(?i:{'|'.join(PORT_CUES)})$", shift=1)
 
     digits = F.regexp_extract("matched", r"\A\p{IsWhite_Space}*+([0-9]++)\z", 1)

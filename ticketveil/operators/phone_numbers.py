@@ -7,7 +7,8 @@ coarser than a carrier's database: a valid number is possible, not necessarily a
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
@@ -62,6 +63,9 @@ PLANS = {
 # Where a number without a calling code may be from; the first country whose plan it fits is reported.
 HOME_REGIONS = ("US", "GB", "FR", "IL", "IN", "BR", "DE")
 
+# What is dialled before a calling code, which has up to three digits.
+EXIT_PREFIX = r"(?:\+|00|011)"
+
 # A number with a calling code, one with a leading trunk zero, or one in North American groups.
 WRITTEN_NUMBER = Pattern(
     r"(?=[0-9+(])(?<![\w+./-])(?:(?:\+|00 ?|011 ?)[1-9](?:\)?[ .-]?\(?[0-9]){7,20}"
@@ -80,24 +84,35 @@ def validate_phone_numbering(spark: SparkSession, folder: str, home_regions: Seq
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
 
-    def reading(region: str, prefix: str) -> Column:
-        plan = PLANS[region]
-        number = F.regexp_extract("dialled", f"^{prefix}({plan.number})$", 1)
-        e164 = F.concat(F.lit(f"+{plan.calling_code}"), number)
-        return F.when(number != "", F.struct(F.lit(region).alias("region"), e164.alias("e164")))
+    # One row per way to dial a country: from within a home region, or with its calling code.
+    ways = [(region, "", PLANS[region].trunk_prefix) for region in home_regions]
+    ways += [(region, plan.calling_code, EXIT_PREFIX + plan.calling_code) for region, plan in PLANS.items()]
+    plans = [
+        {
+            "dialled_code": code,
+            "priority": -place,
+            "region": region,
+            "calling_code": PLANS[region].calling_code,
+            "form": f"^{prefix}({PLANS[region].number})$",
+        }
+        for place, (region, code, prefix) in enumerate(ways)
+    ]
 
-    at_home = [reading(region, PLANS[region].trunk_prefix) for region in home_regions]
-    abroad = [reading(region, rf"(?:\+|00|011){plan.calling_code}") for region, plan in PLANS.items()]
     matched = F.col("matched")
+    after_exit = F.regexp_extract("dialled", f"^{EXIT_PREFIX}([0-9]+)", 1)
+    possible_codes = F.array_distinct(F.array(*[F.substring(after_exit, 1, digits) for digits in range(4)]))
     return (
         find_candidates(docs, {"number": [Matches(WRITTEN_NUMBER, unless_word_has=CLOCK_TIME)]})
         .withColumn("groups", F.explode(F.sequence(F.lit(1), F.array_size(F.split(matched, " ")))))
         .withColumn("matched", F.call_function("substring_index", matched, F.lit(" "), "groups"))
         .withColumn("dialled", F.regexp_replace(matched, r"\(0\)|[^0-9+]", ""))
-        .withColumn("phone", F.coalesce(*at_home, *abroad))
-        .where(F.col("phone").isNotNull())
+        .withColumn("dialled_code", F.explode(possible_codes))
+        .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(plans))), "dialled_code")
+        .withColumn("number", F.explode(F.regexp_extract_all("dialled", "form", 1)))
+        .withColumn("e164", F.concat(F.lit("+"), "calling_code", "number"))
         .groupBy("doc_id", "start_pos")
-        .agg(F.max(matched).alias("matched"), F.max_by("phone", matched).alias("phone"))
+        .agg(F.max(F.struct(matched, "priority", "region", "e164")).alias("best"))
+        .select("doc_id", "start_pos", "best.*")
         .where(~is_public("PHONE_NUMBER", matched, dictionaries))
         .select(
             "doc_id",
@@ -106,6 +121,7 @@ def validate_phone_numbering(spark: SparkSession, folder: str, home_regions: Seq
             F.lit("PHONE_NUMBER").alias("entity_type"),
             F.lit(PHONE_SCORE).alias("score"),
             matched,
-            "phone.*",
+            "region",
+            "e164",
         )
     )

@@ -49,7 +49,7 @@ class NameRecognizer:
     def __init__(self, spark: SparkSession, model_folder: str, step: int = 384, margin: int = 60):
         network = spark.read.format("binaryFile").load(f"{model_folder}/model.onnx")
         if network.select("length").first().length > MAX_MODEL_BYTES:
-            raise ValueError(f"{model_folder}/model.onnx is too large to broadcast; load it in the tasks with run_model")
+            raise ValueError(f"{model_folder}/model.onnx is too large to broadcast; use run_model instead")
         self._network = spark.sparkContext.broadcast(bytes(network.select("content").first().content))
         self._tokenizer = spark.read.text(f"{model_folder}/tokenizer.json", wholetext=True).first().value
         tags = json.loads(spark.read.text(f"{model_folder}/config.json", wholetext=True).first().value)["id2label"]
@@ -109,7 +109,8 @@ class NameRecognizer:
 
         def window(first: Column) -> Column:
             lead = F.least(first, F.lit(margin))
-            seen, decided = F.slice("pieces", first - lead + 1, lead + step + margin), F.slice("pieces", first + 1, step)
+            seen = F.slice("pieces", first - lead + 1, lead + step + margin)
+            decided = F.slice("pieces", first + 1, step)
             return F.struct(first.alias("first"), lead.alias("lead"), seen.id.alias("ids"), decided.alias("piece"))
 
         firsts = F.sequence(F.lit(0), F.greatest(F.array_size("pieces") - 1, F.lit(0)), F.lit(step))

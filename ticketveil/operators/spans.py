@@ -425,7 +425,7 @@ def settle(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     text, found = F.col("text"), F.col("spans")
     next_starts = F.slice(found.start_pos, 2, F.array_size(found))
-    clipped = F.zip_with(found, next_starts, lambda span, limit: span.withField("end_pos", F.least(span.end_pos, limit)))
+    clipped = F.zip_with(found, next_starts, lambda span, stop: span.withField("end_pos", F.least(span.end_pos, stop)))
     gaps = F.arrays_zip(
         F.array_prepend(found.end_pos, 0).alias("start_pos"),
         F.array_append(found.start_pos, F.length(text)).alias("end_pos"),

@@ -131,7 +131,8 @@ def highlight_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _check_apart(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    source, target = (hadoop_path(spark, name)[1].toString().rstrip("/") + "/" for name in (input_folder, output_folder))
+    source = hadoop_path(spark, input_folder)[1].toString().rstrip("/") + "/"
+    target = hadoop_path(spark, output_folder)[1].toString().rstrip("/") + "/"
     if source.startswith(target) or target.startswith(source):
         raise ValueError("input and output folder must lie apart, so that no input is ever overwritten")
 

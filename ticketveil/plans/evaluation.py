@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,25 +190,26 @@ def span_level_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
     predictions = F.col("predictions")
 
-    def annotated_entity(span: Column) -> Column:
+    def compared(span: Column) -> Column:
         inside = F.array_distinct(F.slice(predictions, span.first_token + 1, span.last_token - span.first_token + 1))
         beside = F.array(F.get(predictions, span.first_token - 1), F.get(predictions, span.last_token + 1))
-        return F.struct(span.label, F.lit(None).cast("string"), inside, F.array_compact(beside))
+        return F.struct(span.label.alias("gold_label"), inside.alias("inside"), F.array_compact(beside).alias("beside"))
 
-    def predicted_entity(label: Column) -> Column:
-        return F.struct(F.lit(None).cast("string"), label, F.array(label), F.array(label))
+    def opens_entity(tag: Column, place: Column) -> Column:
+        return (tag != OUTSIDE) & ~tag.eqNullSafe(F.get(predictions, place - 1))
 
-    layout = "array<struct<gold_label: string, predicted_label: string, inside: array<string>, beside: array<string>>>"
-    openings = F.filter(predictions, lambda tag, at: (tag != OUTSIDE) & ~tag.eqNullSafe(F.get(predictions, at - 1)))
-    entities = F.concat(
-        F.transform("gold", annotated_entity).cast(layout), F.transform(openings, predicted_entity).cast(layout)
+    # The two lists are zipped only to leave the row in one pass; the n-th entities need not belong together.
+    entities = F.arrays_zip(
+        F.transform("gold", compared).alias("gold"), F.filter(predictions, opens_entity).alias("predicted_label")
     )
-    is_gold, label, inside = F.col("gold_label").isNotNull(), F.col("label"), F.col("inside")
+    is_gold, label, inside = F.col("side") == "gold_label", F.col("label"), F.col("inside")
     return (
         _with_predictions(samples, Analyzer(dictionaries))
         .select(F.inline(entities))
+        .select("gold.*", "predicted_label")
         .replace(ANNOTATION_ALIGNMENT, subset="gold_label")
-        .withColumn("label", F.coalesce("gold_label", "predicted_label"))
+        .unpivot(["inside", "beside"], ["gold_label", "predicted_label"], "side", "label")
+        .dropna(subset="label")
         .groupBy("label")
         .agg(
             F.count_if(is_gold).alias("gold"),
@@ -279,7 +281,7 @@ def detector_contribution(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return (
-        spark.createDataFrame([(name,) for name in analyzer.detector_names], "detector string")
+        spark.createDataFrame(pa.table({"detector": analyzer.detector_names}))
         .join(counts, "detector", "left")
         .join(tokens, "detector", "left")
         .withColumn("pii_precision", F.try_divide("hit_tokens", "flagged_tokens"))
@@ -348,7 +350,8 @@ def select_detectors(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.sum("tokens").alias("flagged"), F.sum("gold_tokens").alias("hits"))
             .collect()
         )
-        options = [(Fraction(5 * (hits + gain.hits), 4 * gold + flagged + gain.flagged), gain) for gain in sorted(gains)]
+        gains.sort(key=lambda gain: gain.detector)
+        options = [(Fraction(5 * (hits + gain.hits), 4 * gold + flagged + gain.flagged), gain) for gain in gains]
         f2, gain = max(options, key=lambda option: option[0], default=(best, None))
         if f2 <= best:
             break

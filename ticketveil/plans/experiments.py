@@ -113,7 +113,7 @@ def _label_scores(pairs: DataFrame) -> DataFrame:
 
 
 def run_scores(pairs: DataFrame) -> DataFrame:
-    """From :func:`label_pairs`: per run, the support-weighted ``RUN_METRICS``, the ``PII_COUNTS`` and ``PII_SCORES``."""
+    """From :func:`label_pairs`: per run, the support-weighted ``RUN_METRICS``, ``PII_COUNTS`` and ``PII_SCORES``."""
     annotated, flagged, is_entity = F.col("annotated"), F.col("flagged"), F.col("label") != OUTSIDE
     weighted = {
         f"weighted_{score}": F.try_divide(F.sum(F.col(f"label_{score}") * annotated), F.sum(annotated))

@@ -208,6 +208,6 @@ def read_dictionaries(spark: SparkSession, folder: str | None, accounts_header:
         word_lists = spark.read.schema(schemas.WORD_LISTS).csv(f"{folder}/{WORD_LISTS_FILE}", header=True, **quoted)
     else:
         built_in = json.loads(resources.files(__package__).joinpath("default_word_lists.json").read_text())
-        rows = [(kind, entry) for kind, entries in built_in.items() for entry in entries]
-        word_lists = spark.createDataFrame(rows, schemas.WORD_LISTS)
+        rows = [{"kind": kind, "entry": entry} for kind, entries in built_in.items() for entry in entries]
+        word_lists = spark.createDataFrame(pa.Table.from_pylist(rows))
     return Dictionaries(word_lists, accounts, companies, projects)
