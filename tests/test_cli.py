@@ -1,10 +1,11 @@
 """The command line, from annotation files to anonymized tickets. All personal data in here is made up for the tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 
-from tests.compare import rows
+from tests.compare import assert_same, rows
 from ticketveil.cli import main
 
 
@@ -46,6 +47,25 @@ def test_patterns_come_from_a_file(spark, run, tmp_path):
     assert run("try-text", "in R12", *options).endswith("in <ROOM>")
 
 
+def test_table_jobs_are_listed_and_run_by_name(spark, run, help_desk, tmp_path):
+    listed = [line.split()[0] for line in run("jobs").splitlines()]
+    assert {"detect_ssns", "run_metrics", "train_tagger"} <= set(listed) and "anonymize" not in listed
+    run("run", "detect_ssns", help_desk.folder, tmp_path / "out")
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), help_desk.detect("detect_ssns"))
+    assert "not overwritten" in run("run", "detect_ssns", help_desk.folder, tmp_path / "out", status=1)
+    assert "no job" in run("run", "detect_nothing", help_desk.folder, tmp_path / "other", status=1)
+
+
+def test_an_upserted_table_is_exported_as_it_is_now(spark, run, tmp_path):
+    for doc_id, text in ((1, "first"), (2, "second 123-45-6789")):
+        batch = spark.createDataFrame([("a", doc_id, datetime(2024, 1, doc_id), text)])
+        batch.toDF("path", "doc_id", "modified_at", "text").write.parquet(f"{tmp_path}/{doc_id}")
+        run("upsert", tmp_path / str(doc_id), tmp_path / "table", "--entities", "US_SSN")
+    run("export", tmp_path / "table", tmp_path / "now", "--kind", "tickets")
+    assert rows(spark.read.parquet(f"{tmp_path}/now").drop("modified_at")) == [("a", 2, "second <US_SSN>")]
+    assert "no batches" in run("export", tmp_path / "typo", tmp_path / "none", "--kind", "tickets", status=1)
+
+
 def test_mistakes_are_reported_without_a_trace(run, tmp_path):
     assert "sum to 1" in run("convert", tmp_path / "*.json", tmp_path / "sets", "--shares", 0.5, 0.1, 0.1, status=1)
     assert "no run 1" in run("review", tmp_path, "--run-id", 1, status=1)

@@ -1,23 +1,23 @@
 """The command line. On a cluster, hand ``ticketveil/__main__.py`` to ``spark-submit``."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketveil.operators import detection, phone_numbers, spans, tokens
 from ticketveil.operators.detection import Analyzer, CustomPattern
 from ticketveil.operators.pretrained import NameRecognizer
-from ticketveil.operators.spans import validate_model_spans
-from ticketveil.plans import annotations, anonymization, evaluation, experiments, tagging
-from ticketveil.plans.neural_tagging import train_neural
+from ticketveil.plans import annotations, anonymization, evaluation, experiments, neural_tagging, reports, tagging
 from ticketveil.schemas import ANONYMIZED_TYPES
 from ticketveil.sources.dictionaries import read_dictionaries
-from ticketveil.sources.storage import publishing, task_count
+from ticketveil.sources.storage import committed_rows, folder_entries, publishing, task_count
 from ticketveil.streaming import drop_folders
 
 # Master, memory and partitions come from spark-submit.
@@ -33,9 +33,34 @@ SPARK_SETTINGS = {
     ),
 }
 
-TRAINERS = {"linear": tagging.train_linear, "neural": train_neural}
+TRAINERS = {"linear": tagging.train_linear, "neural": neural_tagging.train_neural}
 SHOWN_ROWS = 100
 
+JOB_MODULES = (
+    *(tokens, detection, phone_numbers, spans),
+    *(anonymization, reports, annotations, evaluation, experiments, tagging, neural_tagging),
+)
+
+# The tables that store changes batch by batch: the layout of each, and how its rows merge.
+CHANGING_TABLES = {
+    "tickets": (anonymization.ANONYMIZED_TICKETS, anonymization.latest_versions),
+    "counts": (drop_folders.DAILY_COUNTS, drop_folders.add_up_days),
+    "alerts": (drop_folders.ALERTS, drop_folders.first_sightings),
+    "labels": (drop_folders.LABEL_COUNTS, drop_folders.add_up_labels),
+}
+
+
+def _table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs that need nothing but a session and the folder of the help desk's tables, by name."""
+    found = {}
+    for module in JOB_MODULES:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+            if required == ["spark", "folder"] and signature.return_annotation is DataFrame:
+                found[name] = function
+    return found
+
 
 def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
     analyzer = Analyzer(read_dictionaries(spark, args.dictionaries)).without(*args.without)
@@ -49,6 +74,20 @@ def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
     return analyzer
 
 
+def jobs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the jobs that run on a folder of tables."""
+    for name, job in _table_jobs().items():
+        print(f"{name:30} {job.__doc__.splitlines()[0]}")
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of those jobs, and store its result as Parquet."""
+    if (job := _table_jobs().get(args.job)) is None:
+        raise ValueError(f"no job {args.job}; the command 'jobs' lists them")
+    with publishing(spark, args.output) as draft:
+        job(spark, args.tables).write.parquet(draft)
+
+
 def try_text(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what is found in one text and why, and the text as anonymized."""
     docs, analyzer = spark.createDataFrame([(0, args.text)], "doc_id int, text string"), _analyzer(spark, args)
@@ -69,8 +108,8 @@ def anonymize_table(spark: SparkSession, args: argparse.Namespace) -> None:
     docs = spark.read.parquet(args.input).select("doc_id", "text").dropDuplicates(["doc_id"])
     model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
     with publishing(spark, args.output) as draft:
-        spans = _analyzer(spark, args).spans(docs, args.entities, model_spans)
-        anonymization.anonymize(docs, spans).write.parquet(draft)
+        found = _analyzer(spark, args).spans(docs, args.entities, model_spans)
+        anonymization.anonymize(docs, found).write.parquet(draft)
 
 
 def anonymize_folder(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,9 +145,18 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     anonymization.upsert_batch(deliveries, args.table, _analyzer(spark, args), args.entities, model_spans)
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the present state of an upserted or streamed table as plain Parquet."""
+    if not folder_entries(spark, args.table, "batch="):
+        raise FileNotFoundError(f"{args.table} holds no batches")
+    schema, merge = CHANGING_TABLES[args.kind]
+    with publishing(spark, args.output) as draft:
+        merge(committed_rows(spark, args.table, schema)).write.parquet(draft)
+
+
 def check_spans(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort the outside models' spans in a folder of tables into accepted and quarantined ones."""
-    validate_model_spans(spark, args.tables, args.output).groupBy("status").count().show()
+    spans.validate_model_spans(spark, args.tables, args.output).groupBy("status").count().show()
 
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,6 +247,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
+    add(jobs, "")
+    add(run, "job tables output")
     add(try_text, "text", analyzing, replacing)
     own = add(analyze_table, "input output", analyzing, guessing)
     own.add_argument("--entities", nargs="+", metavar="TYPE", help="types to report; all by default")
@@ -208,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     add(anonymize_exports, "input output", analyzing, replacing)
     add(split_exports, "input output")
     add(upsert, "batch table", analyzing, replacing, guessing)
+    add(export, "table output").add_argument("--kind", choices=CHANGING_TABLES, required=True)
     add(check_spans, "tables output")
     own = add(convert, "pattern output")
     own.add_argument("--shares", nargs=3, type=float, default=annotations.DEFAULT_SHARES, help="training, dev, test")

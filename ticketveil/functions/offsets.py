@@ -301,10 +301,11 @@ class Terms(Context):
 
 @dataclass(frozen=True)
 class Phrases(Context):
-    """Runs of tokens whose ``form``s may spell a phrase of a dictionary, or its beginning."""
+    """Runs of at least ``min_tokens`` tokens whose ``form``s may spell a phrase of a dictionary, or its beginning."""
 
     kind: str
     form: Callable[[str], str]
+    min_tokens: int = 1
 
     def locate(self, batch: TextBatch, sieve: np.ndarray) -> tuple:
         starts, ends, ids, distinct, firsts = batch.tokens
@@ -312,14 +313,14 @@ class Phrases(Context):
         openings = f"{self.kind}:" + forms
         first = np.flatnonzero((_may_be_listed(sieve, openings) & (forms != "")).take(ids))
         found = [(starts[first], ends[first], openings[ids[first]])]
-        while len(first):
+        while len(first) or len(found) < self.min_tokens:
             in_text = first + len(found) < firsts[batch.text_at(starts[first]) + 1]
             first = first[in_text]
             terms = found[-1][2][in_text] + " " + forms[ids[first + len(found)]]
             passing = _may_be_listed(sieve, terms)
             first = first[passing]
             found.append((starts[first], ends[first + len(found)], terms[passing]))
-        return tuple(map(np.concatenate, zip(*found)))
+        return tuple(map(np.concatenate, zip(*found[self.min_tokens - 1 :])))
 
 
 Search = Matches | Tokens | Terms | Phrases

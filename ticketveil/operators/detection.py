@@ -198,8 +198,7 @@ def detect_social_handles(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_name_rule(dictionaries: Dictionaries) -> Rule:
     """Runs of two or more tokens that spell an account holder's name, in any case."""
-    score = F.when(F.col("listed") & F.col("term").contains(" "), 0.85)
-    return Rule([Phrases("name", str.lower)], score, lists=["full_names"])
+    return Rule([Phrases("name", str.lower, min_tokens=2)], F.when(F.col("listed"), 0.85), lists=["full_names"])
 
 
 def detect_account_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +217,7 @@ def project_code_rule(dictionaries: Dictionaries) -> Rule:
     """Tokens that contain a project code, as listed or wholly in lower case.
 
     Containment becomes an equi-join: every part of a token that has the length and the last
-    character of some code is looked up.
+    character of some code is looked up. Only one row per length of code is collected.
     """
     shapes = (
         dictionaries.project_codes.select(F.explode(F.array("entry", F.lower("entry"))).alias("code"))

@@ -43,12 +43,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that is too small to occupy them all. A large one stays as it was read.
+    """Give every core a share of a scan that would occupy at most half of them.
 
-    Text costs far more per byte than Spark's size-based splitting assumes.
+    Text costs far more per byte than Spark's size-based splitting assumes. A larger scan stays as it
+    was read, so that the copies of a key can be thinned out before any shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
