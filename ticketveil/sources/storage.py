@@ -4,11 +4,11 @@ Nothing here deletes or overwrites.
 """
 
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 # A table whose rows are merged on reading is stored in merged form after this many batches.
@@ -18,14 +18,15 @@ SNAPSHOT_EVERY = 64
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``checkpoint()`` at ``spark.checkpoint.dir``, and give this application's folder there.
 
-    Only a local session may go without the setting, since its tasks all see the same disk.
+    Only a local session may go without the setting, since its tasks all see the same disk. It then
+    uses the session's own working folder under ``spark.local.dir``, which Spark removes when it stops.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticketveil-"))
+        context.setCheckpointDir(configured or f"file://{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
