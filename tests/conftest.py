@@ -13,13 +13,14 @@ from ticketveil.cli import SPARK_SETTINGS
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session, deliberately far from UTC."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config(map=SPARK_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,11 +31,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def help_desk(tmp_path_factory):
+def test_data():
+    """The folder that holds the test tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def help_desk(test_data, tmp_path_factory):
     """The smallest test tables with odd rows added, and what each query should give for them."""
     folder = tmp_path_factory.mktemp("tables")
     for name, rows in odd_rows().items():
-        given = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+        given = pq.read_table(test_data / "sf0.001" / f"{name}.parquet")
         pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)]), folder / f"{name}.parquet")
     return HelpDesk(folder)
 
