@@ -227,8 +227,8 @@ def apply_quality_rules(
 
     A document fails the base rules if it has fewer than ``min_words`` words, or if more than
     ``max_repeat_percent`` of them lie in three-word windows that occur twice in it. The others are compared with a
-    robust estimate of their peers, which up to ``1 - support`` of junk among these does not disturb. Documents
-    with equal statistics count once in it, so copies cannot pull it their way. The peers are those of the same
+    robust estimate of their peers, which up to ``1 - support`` of junk among these does not disturb. Equal
+    texts count once in it, so copies cannot pull it their way. The peers are those of the same
     ``lang`` and ``source``. If they are fewer than ``min_peers``, they are those of the language, or else all;
     and if even those are too few, the base rules decide alone.
 
@@ -247,14 +247,15 @@ def apply_quality_rules(
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     count_columns = ", ".join(f"{name} long" for name in COUNTS)
     measured = (
-        docs.select(F.col("doc_id").cast("long"), groups.alias("groups"), "text")
-        .mapInArrow(_count_statistics, f"doc_id long, groups array<long>, {count_columns}")
+        docs.select(F.col("doc_id").cast("long"), groups.alias("groups"), F.xxhash64("text").alias("digest"), "text")
+        .mapInArrow(_count_statistics, f"doc_id long, groups array<long>, digest long, {count_columns}")
         .withColumn("base_failed", (F.col("n_words") < max(min_words, 1)) | is_repetitive)
         .withColumn("vector", F.when(~F.col("base_failed"), _statistic_vector()))
         .checkpoint()
     )
     passed = measured.where(~F.col("base_failed"))
-    vectors = passed.select(F.explode("groups").alias("peers"), "vector").distinct().checkpoint()
+    distinct = passed.select("groups", "digest", "vector").distinct().drop("digest").checkpoint()
+    vectors = distinct.select(F.explode("groups").alias("peers"), "vector")
     estimates = _estimate_bulk(vectors, min_peers, support, max_steps)
 
     choices = passed.select("groups").distinct()
