@@ -63,9 +63,13 @@ class Text:
             best[start, end, entity_type] = max(score, best.get((start, end, entity_type), 0.0))
         return [(*span, score) for span, score in best.items()]
 
-    def near(self, start, end, words):
+    def cue(self, start, end, words):
         places = overlapped(self.tokens, start, end)
-        return any(token.lower() in words for token in self.strings[max(0, places[0] - 10) : places[-1] + 11])
+        window = map(str.lower, self.strings[max(0, places[0] - 10) : places[-1] + 11])
+        return next((token for token in window if token in words), None)
+
+    def near(self, start, end, words):
+        return self.cue(start, end, words) is not None
 
     def word_at(self, position):
         return next(word for word in self.between_spaces if word.start <= position < word.end)

@@ -36,9 +36,9 @@ def covered(found):
 class Tables:
     """The rows of a folder's tables, and what the detectors find in any text."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, **added_rows):
         self.folder = str(folder)
-        self.rows = cache(lambda name: pq.read_table(f"{folder}/{name}.parquet").to_pylist())
+        self.rows = cache(lambda name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() + added_rows.get(name, []))
         lists = Lists(*map(self.rows, ("word_lists", "user_accounts", "companies", "projects")))
         self.words = lists.words
         self.text = cache(lambda text: Text(text, lists))
@@ -120,6 +120,57 @@ class Tickets(Tables):
 
         return self.per_ticket(findings)
 
+    def explain_finding_scores(self):
+        cues = {
+            "detect_passcodes": "access code passcode",
+            "detect_ip_addresses": "ip ipv4 ipv6",
+            "detect_defanged_ips": "ip ipv4",
+            "detect_defanged_emails": "email contact mail",
+            "detect_hex_fingerprints": "fingerprint fp ssh host hostkey pubkey public key auth verify known_hosts"
+            " sha1 sha256 md5 rsa",
+        }
+        for doc_id, start, end, entity_type, score, _, name in self.analyze_tickets():
+            text, case = self.text(self.tickets[doc_id].text), (name.removeprefix("detect_"), round(score, 2))
+            unknown = case in {("known_usernames", 0.8), ("hex_fingerprints", 0.45), ("hex_fingerprints", 0.7)}
+            in_header = case in {("known_usernames", 0.9), ("poster_usernames", 0.9)}
+            cue = text.cue(start, end, cues[name].split()) if name in cues else None
+            if case == ("known_usernames", 0.5):
+                cue = text.previous(overlapped(text.tokens, start, end)[0]).lower()
+            yield doc_id, start, end, entity_type, score, name, unknown or name == "detect_passcodes", in_header, cue
+
+    def index_account_mentions(self):
+        owners = defaultdict(set)
+        for row in self.rows("user_accounts"):
+            for column in ("username", "email", "full_name"):
+                if row[column] is not None and not is_blank(row["username"]):
+                    owners[column, row[column].lower()].add(row["username"].lower())
+        columns = {"USERNAME": "username", "EMAIL_ADDRESS": "email", "PERSON": "full_name", "CLIENT_NAME": "full_name"}
+        seen = defaultdict(lambda: defaultdict(set))
+        for doc_id, start, end, entity_type, _, matched, _ in self.analyze_tickets():
+            column = columns.get(entity_type)
+            for account in owners[column, (matched.replace("?", "") if column == "email" else matched).lower()]:
+                seen[account, doc_id][column].add((start, end))
+        for ticket in self.tickets.values():
+            for account in owners["username", (ticket.requester or "").lower()]:
+                seen[account, ticket.doc_id]["requester"].add(True)
+        return [
+            (*key, bool(found["requester"]), *(len(found[column]) for column in ("username", "email", "full_name")))
+            for key, found in seen.items()
+        ]
+
+    def refresh_anonymized_archive(self):
+        candidates = grouped(row[:2] for row in self.dictionary_gap_report())
+        enlarged = Tickets(
+            self.folder,
+            user_accounts=[{"username": name, "full_name": None} for name in candidates["username"]],
+            companies=[{"company": name} for name in candidates["company"]],
+        )
+        before = {row[0]: row for row in self.anonymize_tickets()}
+        return [
+            (doc_id, text != before[doc_id][3], before[doc_id][2], hidden_chars, text)
+            for doc_id, _, hidden_chars, text in enlarged.anonymize_tickets()
+        ]
+
     def analyze_entity_subset(self):
         return [row[:6] for row in self.analyze_tickets() if row[3] in TECHNICAL_SECRETS]
 
@@ -284,6 +335,15 @@ class Files(Tables):
             described = " ".join("{start_pos}:{end_pos}:{label}".format(**entity) for entity in entities)
             yield number, row["file_name"], index, text, described
 
+    def import_annotations(self):
+        saved = {row["sample_id"]: row["split_name"] for row in self.rows("split_manifest")}
+        earlier = {row["sample_id"]: len(row["entities"] or []) for row in self.rows("annotated_tickets")}
+        next_id = max([*saved, *earlier], default=-1) + 1
+        return [(n, None, None, count, saved.get(n)) for n, count in earlier.items()] + [
+            (next_id + n, file["file_name"], index, len(entities), None)
+            for n, (file, index, _, entities) in enumerate(self.imported)
+        ]
+
     def convert_annotations(self):
         """Without the split, which is drawn at random."""
         for number, (row, index, text, entities) in enumerate(self.imported):

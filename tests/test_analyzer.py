@@ -1,5 +1,8 @@
 """The analyzer as a library. All personal data and codes in here are made up for the tests."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +10,11 @@ from tests.brute_force.detectors import DETECTORS
 from tests.compare import assert_same, rows
 from ticketveil import Analyzer, Dictionaries, anonymize
 from ticketveil.functions import offsets
-from ticketveil.operators.detection import CustomPattern
-from ticketveil.operators.phone_numbers import validate_phone_numbering
+from ticketveil.operators.detection import BUILT_IN, CustomPattern, detect_emails
+from ticketveil.operators.phone_numbers import PLANS, validate_overseas_phones, validate_phone_numbering
 from ticketveil.operators.pretrained import run_model
-from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.operators.spans import apply_allow_lists
+from ticketveil.schemas import ANONYMIZED_TYPES, MODEL_SPANS, NUMBERING_PLANS
 from ticketveil.sources import dictionaries
 
 
@@ -74,10 +78,78 @@ def test_bad_configuration_is_refused(spark, analyzer):
             CustomPattern("broken", "TYPE", pattern, score, context)
 
 
-def test_oversized_settings_are_refused(monkeypatch, dictionary_tables):
-    monkeypatch.setattr(dictionaries, "MAX_SETTINGS", 3)
-    with pytest.raises(ValueError, match="3 entries"):
-        Dictionaries(*dictionary_tables).settings.get("tld")
+def test_allow_lists_may_have_any_length(spark, tmp_path):
+    number = F.col("id").cast("string")
+    entries = {
+        "allow_email": F.concat(F.lit("desk"), number, F.lit("@lab.org")),
+        "allow_user": F.concat(F.lit("bot"), number),
+        "allow_phone": F.concat(F.lit("30255"), F.lpad(number, 5, "0")),
+        "allow_address": F.concat(F.lit("Süd Wing "), number, F.lit(",")),
+        "tld": F.when(number == "0", "org").otherwise(F.concat(F.lit("x"), number)),
+    }
+    lists = spark.range(100_000).withColumns(entries).unpivot([], list(entries), "kind", "entry")
+    cases = [
+        ("EMAIL_ADDRESS", "Desk99999@lab.org", "desk100000@lab.org"),
+        ("USERNAME", "bot99999", "Bot99999"),
+        ("PHONE_NUMBER", "+1 302-559-9999", "+1 302-560-0000"),
+        ("ADDRESS", "in SÜD WING 99999, left", "in Süd Wing 100000, left"),
+    ]
+    values = [(entity_type, text, text == public) for entity_type, public, other in cases for text in (public, other)]
+    guesses = [(n, 0, len(text), entity_type, 0.5, "m") for n, (entity_type, text, _) in enumerate(values)]
+    lists.write.parquet(f"{tmp_path}/word_lists.parquet")
+    docs_of(spark, *[text for _, text, _ in values]).write.parquet(f"{tmp_path}/tickets.parquet")
+    spark.createDataFrame(guesses, MODEL_SPANS).write.parquet(f"{tmp_path}/model_spans.parquet")
+
+    assert rows(detect_emails(spark, str(tmp_path)).select("matched")) == [("desk100000@lab.org",)]
+    assert_same(apply_allow_lists(spark, str(tmp_path)).select("entity_type", "matched", "suppressed"), values)
+
+
+def long_tokens(size):
+    """A hex dump with a project code in it, and web addresses that are full of IP addresses and usernames."""
+    dump = random.Random(1).randbytes(size * 10).hex()
+    addresses = "/".join(f"10.1.{n // 250}.{n % 250}" for n in range(size))
+    return f"{dump}zza0001{dump}", f"ip https://lab.example.org/{addresses}", f"https://lab.org{'/jroe' * size}"
+
+
+def test_very_long_tokens_are_analyzed_whole(spark, analyzer):
+    texts = long_tokens(50_000)
+    found = analyzer.analyze(docs_of(spark, *texts)).groupBy("doc_id", "entity_type", "score")
+    assert_same(
+        found.agg(F.count("*"), F.max(F.length("matched"))),
+        [
+            (0, "PROJECT_NUMBER", 0.7, 1, 2_000_007),
+            (1, "SECRET_URL_IP", 0.95, 50_000, 12),
+            (1, "PUBLIC_URL_IP", 0.6, 1, len(texts[1]) - 3),
+            (2, "USERNAME", 0.7, 50_000, 4),
+            (2, "SECRET_URL_IP", 0.9, 1, len(texts[2])),
+        ],
+    )
+
+
+def test_candidates_grow_linearly_with_the_length_of_a_token(spark, dictionary_tables):
+    lists = Dictionaries(*dictionary_tables)
+    searches = {detector.name: detector.rule(lists).searches for detector in BUILT_IN}
+    sieve = lists.lexicon(["usernames", "project_codes"]).sieve
+
+    def candidate_bytes(size):
+        found = offsets.find_candidates(docs_of(spark, *long_tokens(size)), searches, sieve, {"detect_urls": searches})
+        return found.toArrow().nbytes
+
+    assert candidate_bytes(8000) < 4.5 * candidate_bytes(2000)
+
+
+def test_built_in_lists_know_all_domains_and_common_words(spark, help_desk, tmp_path):
+    (tmp_path / "user_accounts.csv").write_text('"will"\n"test"\n"jroe"\n')
+    addresses = [f"a@b.{domain}" for domain in ("lk", "np", "qa", "email", "рф", "xn--p1ai")]
+    docs = docs_of(spark, f"jroe will test {' '.join(addresses)} a@b.invalid")
+    found = Analyzer(dictionaries.read_dictionaries(spark, str(tmp_path))).detect(docs, ["USERNAME", "EMAIL_ADDRESS"])
+    assert_same(found.select("matched"), [(text,) for text in ("jroe", *addresses)])
+
+    completed = rows(dictionaries.complete_word_lists(spark, help_desk.folder))
+    own = {(kind, entry, False) for kind, entries in help_desk.words.items() for entry in entries}
+    assert_same([row for row in completed if not row[2]], own)
+    assert len({row[:2] for row in completed}) == len(completed) > len(own) + 1400
+    assert {("tld", "museum"), ("common_word", "because")} <= {row[:2] for row in completed}
 
 
 def test_all_lists_may_be_empty_and_text_need_not_be_valid(spark):
@@ -111,19 +183,56 @@ def test_phone_numbers_are_checked_against_their_plan(spark, dictionary_tables,
         "011 61 2 5550 1234": ("AU", "+61255501234"),
         "+39 06 1234 5678": ("IT", "+390612345678"),
         "+1 (302) 555-0199": ("US", "+13025550199"),
+        "612 34 56 78": ("ES", "+34612345678"),
         "302.555.0199": ("US", "+13025550199"),
     }
     invalid = ["+44 20 7946", "+999 1234 5678", "114-555-0199", "302-155-0199", "1700000000", "219-555-0100"]
     look_alikes = ["2024-02-20 11:11:55", "12:30,3025550199", "residual=0.8603351234"]
+    look_alikes += ["Sent: 03/15/2024 10:30 AM", "02139-4307", "023-45-6789", "22.60.25.87", "0639 9812 34"]
     folder = folder_with("mixed", *[f"ring {number} 2024 or so" for number in valid], *invalid, *look_alikes, None)
     found = validate_phone_numbering(spark, folder).select("start_pos", "end_pos", "matched", "region", "e164")
     assert_same(found, [(5, 5 + len(number), number, *reading) for number, reading in valid.items()])
 
-    ambiguous = folder_with("ambiguous", "01 99 00 12 34")
-    for regions in (["FR", "GB"], ["GB", "FR"]):
+    ambiguous = folder_with("ambiguous", "0299001234")
+    for regions in (["FR", "CH"], ["CH", "FR"]):
         assert validate_phone_numbering(spark, ambiguous, regions).first().region == regions[0]
 
 
+def test_every_range_of_every_country_is_found_in_both_forms(spark, dictionary_tables, tmp_path):
+    national, international = [], []
+    for region, plan in PLANS.items():
+        for pattern in plan.ranges:
+            number = re.sub(r"\[(.).*?\]", r"\1", pattern).replace("#", "7")
+            national += [prefix + number for prefix in plan.trunk_prefixes]
+            international.append((f"+{plan.calling_code} {number}", region))
+    docs_of(spark, *national, *dict(international)).write.parquet(f"{tmp_path}/tickets.parquet")
+    dictionary_tables[0].write.parquet(f"{tmp_path}/word_lists.parquet")
+    found = validate_phone_numbering(spark, str(tmp_path)).collect()
+    assert_same([(row.doc_id, row.matched) for row in found if row.doc_id < len(national)], enumerate(national))
+    assert_same(
+        [(row.matched, row.region, row.e164) for row in found if row.doc_id >= len(national)],
+        [(number, region, number.replace(" ", "")) for number, region in international],
+    )
+
+
+def test_phone_numbers_follow_the_centres_own_plans(spark, dictionary_tables, tmp_path):
+    plans = [("QM", "990", "0", "6# ## ## ##"), ("QR", "422", "06", "5### ####"), ("QV", "217", "", "2 ### ####")] * 2
+    valid = {
+        "061 23 45 67": ("QM", "+99061234567"),
+        "0 (61) 23-45-67": ("QM", "+99061234567"),
+        "+422\xa05123\xa04567": ("QR", "+42251234567"),
+        "(065123) 4567": ("QR", "+42251234567"),
+        "2.123.4567": ("QV", "+21721234567"),
+    }
+    invalid = ["071 23 45 67", "061 23 45", "0612 345 67", "+998 2 123 4567", "x061 23 45 67", "7/2.123.4567", "21234567"]
+    docs = docs_of(spark, " ".join(valid), *invalid, None, "")
+    docs.union(docs).write.parquet(f"{tmp_path}/overseas_tickets.parquet")
+    spark.createDataFrame(plans, NUMBERING_PLANS).write.parquet(f"{tmp_path}/numbering_plans.parquet")
+    dictionary_tables[0].write.parquet(f"{tmp_path}/word_lists.parquet")
+    found = validate_overseas_phones(spark, str(tmp_path)).select("matched", "region", "e164")
+    assert_same(found, [(number, *reading) for number, reading in valid.items()])
+
+
 def test_valid_phones_in_tickets_largely_agree_with_the_plain_detector(spark, help_desk):
     found = validate_phone_numbering(spark, help_desk.folder).collect()
     plain = {row[:2] for row in help_desk.detect("detect_phones")}

@@ -90,3 +90,10 @@ def test_analysis_equals_brute_force_and_gives_reasons(spark, help_desk):
     assert_same([finding[:-1] for finding in findings], help_desk.analyze_tickets())
     assert all((finding.explanation == "N/A") == (finding.recognizer == "model") for finding in findings)
     assert all(finding.explanation for finding in findings)
+
+
+def test_evidence_equals_brute_force_and_shows_in_the_explanation(spark, help_desk):
+    findings = detection.explain_finding_scores(spark, help_desk.folder).collect()
+    assert_same([finding[:-1] for finding in findings], help_desk.explain_finding_scores())
+    assert all((finding.cue_word or "") in finding.explanation for finding in findings)
+    assert len({finding[5:9] for finding in findings}) == len({finding.explanation for finding in findings})

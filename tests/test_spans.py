@@ -10,6 +10,7 @@ from tests.brute_force import spans as brute
 from tests.brute_force.text import overlapped, tokens
 from tests.compare import assert_same
 from ticketveil import anonymize
+from ticketveil.functions.skew import join_skewed
 from ticketveil.operators import spans
 
 SCHEMA = "doc_id bigint, start_pos int, end_pos int, entity_type string, score double"
@@ -64,6 +65,29 @@ def test_spans_of_one_document_are_spread_over_the_tasks(spark, tmp_path, job):
     assert sum(sizes.values()) == 10_000 and max(sizes.values()) < 2_500
 
 
+def test_chains_that_cross_borders_are_spread_over_the_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chains = [(1, start + n, start + 2000, "A", 0.5) for start in range(0, 100_000, 2000) for n in range(20)]
+    session.createDataFrame(chains, SCHEMA).write.parquet(f"{tmp_path}/model_spans.parquet")
+    sizes = dict(spans.keep_longest_spans(session, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 50 and max(sizes.values()) < 15
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_frequent_key_is_joined_by_many_tasks(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    number = F.col("id")
+    facts = session.range(9000).withColumn("key", F.when(number % 3 < 2, number % 3).when(number > 9, number))
+    table = session.range(0, 9000, 2).select(number.alias("key"), (-number).alias("value"))
+    joined = join_skewed(facts, table, "key", how)
+    assert_same(joined, facts.join(table, "key", how))
+    assert max(dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()) < 3000
+
+
 def test_a_crowded_text_is_merged_over_many_tasks_and_settles_the_same(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -2,7 +2,8 @@
 
 Spark's regular expression functions tell what matched but not where. Here a pattern is tried once
 per distinct word (or text) of an Arrow batch, and its offsets are spread over the occurrences with
-array arithmetic. Nothing is scored or decided here.
+array arithmetic. A search may narrow or widen its candidates by what surrounds them in the text,
+but scores and dictionary lookups are left to Spark.
 """
 
 import re
@@ -225,14 +226,25 @@ def _may_be_listed(sieve: np.ndarray, terms: Iterable[str]) -> np.ndarray:
     return (sieve[slots // 64] >> (slots % 64) & 1).astype(bool)
 
 
+def _term_lists(terms: np.ndarray, starts: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Terms with their starts, cut into lists before each of the places ``firsts``."""
+    pairs = pa.StructArray.from_arrays([pa.array(terms, pa.string()), starts], ["term", "start"])
+    return pa.ListArray.from_arrays(np.append(firsts, len(terms)), pairs)
+
+
 @dataclass(frozen=True, kw_only=True)
 class Context:
-    """What a candidate brings along: tokens ``before`` and ``after`` it, those ``covered``, ``lead`` characters."""
+    """What a candidate brings along: tokens ``before`` and ``after`` it, those ``covered``, ``lead`` characters.
+
+    One long token can hold or adjoin any number of matches. If the context is only compared with words
+    of at most ``longest`` characters, a longer token equals none of them, and null stands in for it.
+    """
 
     before: int = 0
     covered: bool = False
     after: int = 0
     lead: int = 0
+    longest: int | None = None
 
 
 @dataclass(frozen=True)
@@ -280,23 +292,24 @@ class Tokens(Context):
 
 @dataclass(frozen=True)
 class Terms(Context):
-    """Parts of tokens that may be dictionary terms. ``spell`` gives each ``(term, start, end)`` of a token.
+    """Tokens that may hold dictionary terms, each once with all of them. ``spell`` gives a token's ``(term, start)``.
 
     Only tokens in which the RE2 expression ``anchor`` occurs are tried.
     """
 
-    spell: Callable[[str], Iterable[tuple[str, int, int]]]
+    spell: Callable[[str], Iterable[tuple[str, int]]]
     anchor: str = ""
 
     def locate(self, batch: TextBatch, sieve: np.ndarray) -> tuple:
-        starts, _, ids, distinct, _ = batch.tokens
+        starts, ends, ids, distinct, _ = batch.tokens
         tried = np.flatnonzero(pc.match_substring_regex(distinct, self.anchor))
         spelt = list(map(self.spell, distinct.take(tried).to_numpy(zero_copy_only=False)))
-        parts = np.array(list(chain.from_iterable(spelt)), [("term", object), ("start", int), ("end", int)])
+        parts = np.array(list(chain.from_iterable(spelt)), [("term", object), ("start", np.int32)])
         passing = _may_be_listed(sieve, parts["term"])
-        finds, places = _occurrences(ids, np.repeat(tried, _lengths(spelt))[passing])
-        parts = parts[passing][finds]
-        return starts[places] + parts["start"], starts[places] + parts["end"], parts["term"]
+        holders, firsts = np.unique(np.repeat(tried, _lengths(spelt))[passing], return_index=True)
+        finds, places = _occurrences(ids, holders)
+        terms = _term_lists(parts["term"][passing], parts["start"][passing], firsts)
+        return starts[places], ends[places], terms.take(finds)
 
 
 @dataclass(frozen=True)
@@ -320,17 +333,19 @@ class Phrases(Context):
             passing = _may_be_listed(sieve, terms)
             first = first[passing]
             found.append((starts[first], ends[first + len(found)], terms[passing]))
-        return tuple(map(np.concatenate, zip(*found[self.min_tokens - 1 :])))
+        starts, ends, terms = map(np.concatenate, zip(*found[self.min_tokens - 1 :]))
+        return starts, ends, _term_lists(terms, np.zeros(len(terms), np.int32), np.arange(len(terms)))
 
 
 Search = Matches | Tokens | Terms | Phrases
 Searches = Mapping[str, Sequence[Search]]
 
-SITE_FIELDS = ("search", "start_pos", "end_pos", "matched")
+SITE_FIELDS = ("search", "start_pos", "end_pos")
+_TERMS = pa.list_(pa.struct({"term": pa.string(), "start": pa.int32()}))
 _CANDIDATES = """
-    search string, start_pos int, end_pos int, matched string, term string, lead string,
-    before array<string>, covered array<string>, after array<string>,
-    inside struct<search: string, start_pos: int, end_pos: int, matched: string>
+    search string, start_pos int, end_pos int, matched string, terms array<struct<term: string, start: int>>,
+    lead string, before array<string>, covered array<string>, after array<string>,
+    inside struct<search: string, start_pos: int, end_pos: int>
 """
 
 
@@ -348,19 +363,22 @@ def _search(texts: pa.Array, searches: Searches, sieve: np.ndarray | None) -> It
             "start_pos": (starts - origins).astype(np.int32),
             "end_pos": (ends - origins).astype(np.int32),
             "matched": batch.excerpts(starts, ends),
-            "term": nothing if terms is None else pa.array(terms, pa.string()),
+            "terms": pa.nulls(len(starts), _TERMS) if terms is None else terms,
             "lead": batch.excerpts(np.maximum(starts - search.lead, origins), starts) if search.lead else nothing,
             **dict.fromkeys(("before", "covered", "after"), pa.nulls(len(starts), pa.list_(pa.string()))),
         }
         if search.before or search.covered or search.after:
             tokens = batch.tokens
             first, beyond = np.searchsorted(tokens.ends, starts, side="right"), np.searchsorted(tokens.starts, ends)
+            words = tokens.distinct
+            if search.longest is not None:
+                words = pc.if_else(pc.less_equal(pc.utf8_length(words), search.longest), words, None)
             for side, low, high in (
                 ("before", np.maximum(first - search.before, tokens.firsts[owners]), first),
                 ("covered", first, beyond if search.covered else first),
                 ("after", beyond, np.minimum(beyond + search.after, tokens.firsts[owners + 1])),
             ):
-                values = tokens.distinct.take(tokens.ids[_ranges(low, high - low)])
+                values = words.take(tokens.ids[_ranges(low, high - low)])
                 columns[side] = pa.ListArray.from_arrays(np.append(0, np.cumsum(high - low)), values)
         yield owners, columns
 
@@ -371,7 +389,7 @@ def find_candidates(
     """One row per candidate that the named searches find in ``docs(doc_id, text)``, in one pass without a shuffle.
 
     A row has the ``doc_id``, the name of the ``search``, ``start_pos``, ``end_pos``, the ``matched``
-    text, the dictionary ``term`` that it may stand for, and the context that its search asks for.
+    text, the dictionary ``terms`` that it may hold, and the context that its search asks for.
 
     ``inner`` gives, for some names, the searches to run over their candidates as if these were texts
     of their own. A row found that way names the candidate that it lies ``inside``.

@@ -3,9 +3,10 @@
 However many detectors run, the texts are searched once and :meth:`Analyzer.detect` takes the same steps:
 
 1. ``find_candidates`` turns the texts into rows of candidates with the tokens around them.
-2. The candidates are tested for context words and joined with the dictionaries.
-3. Each detector's rule, a column expression, scores its own candidates.
-4. One aggregation keeps the best score of each range.
+2. The candidates are tested for context words, and their terms are joined with the dictionaries.
+3. One aggregation gathers each candidate's listed terms. It also merges the copies from repeated
+   tickets, so the texts themselves need no shuffle.
+4. Each detector's rule, a column expression, scores its own candidates.
 
 Each rule below is followed by the job that runs it alone. The analyzer and its jobs come last.
 """
@@ -26,10 +27,17 @@ from pyspark.sql import functions as F
 from ticketveil import schemas
 from ticketveil.functions.offsets import SITE_FIELDS, Matches, Pattern, Phrases, Search, Terms, Tokens, find_candidates
 from ticketveil.functions.text import NOT_PUNCTUATION
-from ticketveil.operators.spans import drop_dominated, is_public, merged_within_text, usable_spans, with_matched
+from ticketveil.operators.spans import drop_dominated, merged_within_text, usable_spans, with_matched
 from ticketveil.schemas import ANONYMIZED_TYPES, MODEL_TYPES, SPAN_COLUMNS, TECHNICAL_SECRETS
-from ticketveil.sources.dictionaries import IGNORED_IN_COMPANIES, LEGAL_SUFFIXES, NO_SUFFIX, Dictionaries, Lexicon
-from ticketveil.sources.storage import ensure_checkpoint_dir, spread
+from ticketveil.sources.dictionaries import (
+    IGNORED_IN_COMPANIES,
+    LEGAL_SUFFIXES,
+    NO_SUFFIX,
+    Dictionaries,
+    has_listed,
+    terms_of,
+)
+from ticketveil.sources.storage import spread
 
 
 class Rule(NamedTuple):
@@ -37,21 +45,25 @@ class Rule(NamedTuple):
 
     Attributes:
         searches: How candidates are found.
-        score: The score, or null for no finding. Besides a candidate's own columns it may read the flags
-            ``cued``, ``listed`` (its ``term`` is in the lexicon), ``also_listed`` and ``ordinary``.
-        cues: A candidate is ``cued`` if one of these words is among its tokens or their context.
-        lists: The dictionaries that the rule needs. With ``vocabulary``, a candidate is scored once per
-            token that it covers, which is ``ordinary`` or not, and its best score counts.
-        also_look_up: A second term, which decides ``also_listed``.
+        score: The score, or null for no finding. Besides a candidate's own columns it may read ``cue`` and
+            ``listed``, which holds those of its terms that are in the lexicon.
+        cues: The first of these words among a candidate's tokens and their context is its ``cue``. It takes
+            the place of ``before`` and ``after``.
+        lists: The dictionaries that the rule needs.
+        look_up: An array of terms to look up besides the candidate's own.
         entity_type: The finding's type, for a detector that gives more than one.
+        parts: The ``(start_pos, end_pos, matched)`` ranges to report in place of the whole candidate.
+        evidence: Those of the columns in ``EVIDENCE`` that the rule sets itself.
     """
 
     searches: Sequence[Search]
     score: Column
     cues: Sequence[str] = ()
     lists: Sequence[str] = ()
-    also_look_up: Column | None = None
+    look_up: Column | None = None
     entity_type: Column | None = None
+    parts: Column | None = None
+    evidence: Mapping[str, Column] = {}
 
 
 class Detector(NamedTuple):
@@ -68,13 +80,32 @@ class Detector(NamedTuple):
 
 
 # A context word counts within ten tokens on either side. It adds 0.35 to a score, to at least 0.4.
-CONTEXT = {"before": 10, "covered": True, "after": 10}
+CONTEXT_REACH = 10
 CONTEXT_BONUS = 0.35
 CONTEXT_FLOOR = 0.4
 
 # A token's core: from its first to its last character among A-Z, a-z and 0-9.
 CORE = re.compile(r"[A-Za-z0-9](?s:.*[A-Za-z0-9])?")
 
+# What a score can rest on besides a finding's form.
+EVIDENCE = ("unknown_word", "in_header", "cue_word")
+
+
+def _context(cues: Sequence[str], vocabulary_sizes: Sequence[int] = ()) -> dict:
+    """The context that a search needs for comparing tokens with these cues, and perhaps with the vocabulary."""
+    longest = max([0, *(len(cue.lower()) for cue in cues), *vocabulary_sizes])
+    return {"before": CONTEXT_REACH, "covered": True, "after": CONTEXT_REACH, "longest": longest}
+
+
+def _covered_words() -> Column:
+    """A candidate's tokens as terms of the vocabulary."""
+    return terms_of("word", F.transform("covered", F.lower))
+
+
+def _has_unknown_word() -> Column:
+    """Whether the vocabulary lacks one of a candidate's tokens, once :func:`_covered_words` were looked up."""
+    return F.array_size(F.array_except(_covered_words(), "listed")) > 0
+
 
 # Usernames and account holders
 
@@ -95,28 +126,31 @@ HANDLE_REACH = 5
 def known_username_rule(dictionaries: Dictionaries) -> Rule:
     """Tokens whose core is a username in any case. An ordinary word scores 0 unless its neighbours give it away."""
 
-    def spell(token: str) -> list[tuple[str, int, int]]:
-        return [(f"any_case:{CORE.search(token)[0].lower()}", 0, len(token))]
+    def spell(token: str) -> list[tuple[str, int]]:
+        return [(f"any_case:{CORE.search(token)[0].lower()}", 0)]
 
     previous = F.lower(F.get("before", 0))
+    previous_term = terms_of("any_case", F.array(previous))
     score = (
-        F.when(~F.col("ordinary"), 0.8)
-        .when(previous.isin(*USERNAME_CUES) | F.col("also_listed"), 0.5)
+        F.when(_has_unknown_word(), 0.8)
+        .when(previous.isin(*USERNAME_CUES) | F.arrays_overlap("listed", previous_term), 0.5)
         .when(F.col("after") == F.lit(COMMENT_HEADER), 0.9)
         .otherwise(0.0)
     )
+    given = F.col("score")
     return Rule(
         [Terms(spell, anchor="[A-Za-z0-9]", before=1, covered=True, after=len(COMMENT_HEADER))],
-        F.when(F.col("listed"), score),
+        F.when(F.arrays_overlap("listed", "terms.term"), score),
         lists=["usernames", "vocabulary"],
-        also_look_up=F.concat(F.lit("any_case:"), previous),
+        look_up=F.concat(previous_term, _covered_words()),
+        evidence={"unknown_word": given == 0.8, "in_header": given == 0.9, "cue_word": F.when(given == 0.5, previous)},
     )
 
 
 def detect_known_usernames(spark: SparkSession, folder: str) -> DataFrame:
     """Listed usernames, scored by how unusual the word is and what stands around it."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
     return Analyzer(Dictionaries(word_lists, accounts)).detect(docs, only=["detect_known_usernames"]).drop("recognizer")
@@ -128,16 +162,17 @@ def poster_username_rule(dictionaries: Dictionaries) -> Rule:
     is_author = (F.get("before", 0) == "-") & (F.col("after") == F.lit(COMMENT_HEADER))
     return Rule(
         [Tokens(f"^{COMMENT_HEADER[1]}$", shift=-2, before=1, after=len(COMMENT_HEADER))],
-        F.when(is_author & ~name.contains("@") & ~F.col("also_listed"), 0.9),
+        F.when(is_author & ~name.contains("@") & ~has_listed("any_case"), 0.9),
         lists=["usernames"],
-        also_look_up=F.concat(F.lit("any_case:"), F.lower(name)),
+        look_up=terms_of("any_case", F.array(F.lower(name))),
+        evidence={"in_header": F.lit(True)},
     )
 
 
 def detect_poster_usernames(spark: SparkSession, folder: str) -> DataFrame:
     """Unlisted usernames that stand as the author in a comment header."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
     analyzer = Analyzer(Dictionaries(word_lists, accounts))
@@ -147,19 +182,27 @@ def detect_poster_usernames(spark: SparkSession, folder: str) -> DataFrame:
 def embedded_username_rule(dictionaries: Dictionaries) -> Rule:
     """Usernames between the ``@`` and ``/`` of a token that holds none of the public e-mail addresses."""
 
-    def spell(token: str) -> list[tuple[str, int, int]]:
-        return [(f"username:{piece[0]}", *piece.span()) for piece in re.finditer("[^@/]+", token)]
+    def spell(token: str) -> list[tuple[str, int]]:
+        return [(f"username:{piece[0]}", piece.start()) for piece in re.finditer("[^@/]+", token)]
+
+    def as_range(piece: Column) -> Column:
+        name, start = F.substr(piece.term, F.lit(len("username:") + 1)), F.col("start_pos") + piece.start
+        return F.struct(start.alias("start_pos"), (start + F.length(name)).alias("end_pos"), name.alias("matched"))
 
-    address = F.regexp_extract(F.get("covered", 0), CORE.pattern, 0)
-    public_addresses = F.lit(dictionaries.settings["allow_email"]).cast("array<string>")
-    private = address.rlike("[@/]") & ~F.exists(public_addresses, lambda public: address.contains(public))
-    return Rule([Terms(spell, "[@/]", covered=True)], F.when(F.col("listed") & private, 0.7), lists=["usernames"])
+    address = F.regexp_extract("matched", CORE.pattern, 0)
+    return Rule(
+        [Terms(spell, "[@/]")],
+        F.when(address.rlike("[@/]") & ~has_listed("allow_email"), 0.7),
+        lists=["usernames", "settings"],
+        look_up=dictionaries.contained_terms("allow_email", address),
+        parts=F.transform(F.filter("terms", lambda piece: F.array_contains("listed", piece.term)), as_range),
+    )
 
 
 def detect_embedded_usernames(spark: SparkSession, folder: str) -> DataFrame:
     """Listed usernames inside e-mail and web addresses."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
     analyzer = Analyzer(Dictionaries(word_lists, accounts))
@@ -175,7 +218,7 @@ def name_number_rule(dictionaries: Dictionaries) -> Rule:
 def detect_name_number_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Campus ids of the form name.number, found without any dictionary."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     return Analyzer(Dictionaries()).detect(docs, only=["detect_name_number_ids"]).drop("recognizer")
 
 
@@ -192,19 +235,19 @@ def social_handle_rule(dictionaries: Dictionaries) -> Rule:
 def detect_social_handles(spark: SparkSession, folder: str) -> DataFrame:
     """Handles that follow the name of a social network."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     return Analyzer(Dictionaries()).detect(docs, only=["detect_social_handles"]).drop("recognizer")
 
 
 def account_name_rule(dictionaries: Dictionaries) -> Rule:
     """Runs of two or more tokens that spell an account holder's name, in any case."""
-    return Rule([Phrases("name", str.lower, min_tokens=2)], F.when(F.col("listed"), 0.85), lists=["full_names"])
+    return Rule([Phrases("name", str.lower, min_tokens=2)], F.when(has_listed("name"), 0.85), lists=["full_names"])
 
 
 def detect_account_names(spark: SparkSession, folder: str) -> DataFrame:
     """The full names of account holders, so that persons are caught without a model."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
     dictionaries = Dictionaries(user_accounts=accounts)
     return Analyzer(dictionaries).detect(docs, only=["detect_account_names"]).drop("recognizer")
@@ -227,17 +270,17 @@ def project_code_rule(dictionaries: Dictionaries) -> Rule:
     )
     forms = [re.compile(f"(?s)(?=(.{{{size - 1}}}[{re.escape(endings)}]))") for size, endings in shapes]
 
-    def spell(token: str) -> list[tuple[str, int, int]]:
-        return [(f"project:{part}", 0, len(token)) for form in forms for part in set(form.findall(token))]
+    def spell(token: str) -> list[tuple[str, int]]:
+        return [(f"project:{part}", 0) for form in forms for part in set(form.findall(token))]
 
     any_ending = "|".join({rf"\x{{{ord(ending):x}}}" for _, endings in shapes for ending in endings})
-    return Rule([Terms(spell, any_ending)], F.when(F.col("listed"), 0.7), lists=["project_codes"])
+    return Rule([Terms(spell, any_ending)], F.when(has_listed("project"), 0.7), lists=["project_codes"])
 
 
 def detect_project_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens that contain one of the centre's project codes."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     projects = spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet")
     dictionaries = Dictionaries(projects=projects)
     return Analyzer(dictionaries).detect(docs, only=["detect_project_codes"]).drop("recognizer")
@@ -250,16 +293,16 @@ def company_name_rule(dictionaries: Dictionaries) -> Rule:
     in_place_of_suffix = F.when(following.isin(*LEGAL_SUFFIXES), following).otherwise(NO_SUFFIX)
     return Rule(
         [Phrases("company", lambda token: ignored.sub("", token).lower(), after=1)],
-        F.when(F.col("listed"), 0.9).when(F.col("also_listed"), 0.8),
+        F.when(has_listed("company"), 0.9).when(has_listed("short_company"), 0.8),
         lists=["companies"],
-        also_look_up=F.concat(F.lit("short_"), "term", F.lit(" "), in_place_of_suffix),
+        look_up=F.array(F.concat(F.lit("short_"), F.get("terms", 0).term, F.lit(" "), in_place_of_suffix)),
     )
 
 
 def detect_company_names(spark: SparkSession, folder: str) -> DataFrame:
     """Listed client companies, with or without their legal suffix."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     companies = spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet")
     dictionaries = Dictionaries(companies=companies)
     return Analyzer(dictionaries).detect(docs, only=["detect_company_names"]).drop("recognizer")
@@ -279,7 +322,7 @@ def company_suffix_rule(dictionaries: Dictionaries) -> Rule:
 def detect_company_suffixes(spark: SparkSession, folder: str) -> DataFrame:
     """Capitalized names that end in a legal suffix, listed or not."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     return Analyzer(Dictionaries()).detect(docs, only=["detect_company_suffixes"]).drop("recognizer")
 
 
@@ -314,29 +357,38 @@ EPOCH_SECONDS = (1420070400, 1924991999)
 def email_rule(dictionaries: Dictionaries) -> Rule:
     """E-mail addresses with a listed top-level domain that are not public."""
     address = F.col("matched")
-    valid = F.lower(F.substring_index(address, ".", -1)).isin(dictionaries.settings["tld"])
-    return Rule([Matches(EMAIL)], F.when(valid & ~is_public("EMAIL_ADDRESS", address, dictionaries), 1.0))
+    domain = terms_of("tld", F.array(F.lower(F.substring_index(address, ".", -1))))
+    return Rule(
+        [Matches(EMAIL)],
+        F.when(has_listed("tld") & ~has_listed("allow_email"), 1.0),
+        lists=["settings"],
+        look_up=F.concat(domain, dictionaries.public_terms("EMAIL_ADDRESS", address)),
+    )
 
 
 def detect_emails(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses other than the centre's public ones."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_emails"]).drop("recognizer")
 
 
 def defanged_email_rule(dictionaries: Dictionaries) -> Rule:
     """E-mail addresses with a question mark before every label of the domain."""
-    private = ~is_public("EMAIL_ADDRESS", F.col("matched"), dictionaries)
-    score = F.when(F.col("cued"), 0.95).otherwise(0.6)
-    return Rule([Matches(DEFANGED_EMAIL, **CONTEXT)], F.when(private, score), cues=EMAIL_CUES)
+    return Rule(
+        [Matches(DEFANGED_EMAIL, **_context(EMAIL_CUES))],
+        F.when(~has_listed("allow_email"), F.when(F.isnotnull("cue"), 0.95).otherwise(0.6)),
+        cues=EMAIL_CUES,
+        lists=["settings"],
+        look_up=dictionaries.public_terms("EMAIL_ADDRESS", F.col("matched")),
+    )
 
 
 def detect_defanged_emails(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses that a mail filter has broken up with question marks."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_defanged_emails"]).drop("recognizer")
 
@@ -345,14 +397,18 @@ def phone_rule(dictionaries: Dictionaries) -> Rule:
     """Phone numbers that are not public, part of a clock time, or a present-day Unix time."""
     number = F.col("matched")
     leading_digits = F.when(number.rlike("^[0-9]{10}"), F.left(number, F.lit(10)).try_cast("bigint")).otherwise(0)
-    genuine = ~is_public("PHONE_NUMBER", number, dictionaries) & ~leading_digits.between(*EPOCH_SECONDS)
-    return Rule([Matches(PHONE, unless_word_has=CLOCK_TIME)], F.when(genuine, PHONE_SCORE))
+    return Rule(
+        [Matches(PHONE, unless_word_has=CLOCK_TIME)],
+        F.when(~has_listed("allow_phone") & ~leading_digits.between(*EPOCH_SECONDS), PHONE_SCORE),
+        lists=["settings"],
+        look_up=dictionaries.public_terms("PHONE_NUMBER", number),
+    )
 
 
 def detect_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Phone numbers other than the centre's public ones and their look-alikes."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_phones"]).drop("recognizer")
 
@@ -398,14 +454,18 @@ MAX_LINE_FEEDS_IN_GAP = 2
 
 def postal_address_rule(dictionaries: Dictionaries) -> Rule:
     """Matches of any of the three forms that hold no public address."""
-    score = F.when(~is_public("ADDRESS", F.col("matched"), dictionaries), ADDRESS_SCORE)
-    return Rule([Matches(CAMPUS), Matches(STREET), Matches(BOX)], score)
+    return Rule(
+        [Matches(CAMPUS), Matches(STREET), Matches(BOX)],
+        F.when(~has_listed("allow_address"), ADDRESS_SCORE),
+        lists=["settings"],
+        look_up=dictionaries.public_terms("ADDRESS", F.col("matched")),
+    )
 
 
 def detect_postal_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Campus, street and post box addresses other than the centre's own."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_postal_addresses"]).drop("recognizer")
 
@@ -419,9 +479,12 @@ def join_address_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
     searches = {"campus": [Matches(CAMPUS)], "street": [Matches(STREET)], "line_feed": [Matches(Pattern("\n"))]}
     campus, street, line_feed = (F.col("search") == name for name in searches)
+    found = find_candidates(with_mail_stop, searches).select("doc_id", *SITE_FIELDS, "matched")
+    public_terms = F.when(~line_feed, dictionaries.public_terms("ADDRESS", F.col("matched")))
     marks = (
-        find_candidates(with_mail_stop, searches)
-        .where(line_feed | ~is_public("ADDRESS", F.col("matched"), dictionaries))
+        dictionaries.lexicon(["settings"])
+        .look_up(found, ["doc_id", *SITE_FIELDS], public_terms)
+        .where(~has_listed("allow_address"))
         .withColumn("position", F.when(campus, F.col("end_pos")).otherwise(F.col("start_pos")))
     )
 
@@ -469,47 +532,52 @@ MAX_PORT = 65535
 
 def ip_address_rule(dictionaries: Dictionaries) -> Rule:
     """Addresses of either version, which score higher near a context word."""
-    searches = [Matches(IPV4, **CONTEXT), Matches(IPV6, **CONTEXT)]
-    return Rule(searches, F.when(F.col("cued"), 0.95).otherwise(0.6), cues=IP_CUES)
+    searches = [Matches(IPV4, **_context(IP_CUES)), Matches(IPV6, **_context(IP_CUES))]
+    return Rule(searches, F.when(F.isnotnull("cue"), 0.95).otherwise(0.6), cues=IP_CUES)
 
 
 def detect_ip_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """IPv4 addresses and fully written IPv6 addresses."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     return Analyzer(Dictionaries()).detect(docs, only=["detect_ip_addresses"]).drop("recognizer")
 
 
 def defanged_ip_rule(dictionaries: Dictionaries) -> Rule:
     """IPv4 addresses with or without a question mark after each dot."""
-    return Rule([Matches(DEFANGED_IPV4, **CONTEXT)], F.when(F.col("cued"), 0.95).otherwise(0.6), cues=DEFANGED_IP_CUES)
+    searches = [Matches(DEFANGED_IPV4, **_context(DEFANGED_IP_CUES))]
+    return Rule(searches, F.when(F.isnotnull("cue"), 0.95).otherwise(0.6), cues=DEFANGED_IP_CUES)
 
 
 def detect_defanged_ips(spark: SparkSession, folder: str) -> DataFrame:
     """IPv4 addresses that a mail filter may have broken up with question marks."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     return Analyzer(Dictionaries()).detect(docs, only=["detect_defanged_ips"]).drop("recognizer")
 
 
 def port_rule(dictionaries: Dictionaries) -> Rule:
     """Numbers in the range of ports, but neither the minutes of a clock time nor a line number after a file name."""
-    extensions = dictionaries.settings["file_ext"]
     # One character more than the longest extension and its colon, so that a longer word never passes as one.
-    lead = max(map(len, extensions), default=0) + 2
+    lead = max(dictionaries.entry_sizes["file_ext"], default=0) + 2
     after_colon = Matches(COLON_PORT, unless_word_has=CLOCK_TIME, skip=1, lead=lead)
     after_word = Tokens(f"^(?i:{'|'.join(PORT_CUES)})$", shift=1)
 
     digits = F.regexp_extract("matched", r"\A\p{IsWhite_Space}*+([0-9]++)\z", 1)
     in_range = F.nullif(digits, F.lit("")).try_cast("bigint") <= MAX_PORT
-    after_file = F.lower(F.regexp_extract("lead", r"([^.\p{IsWhite_Space}]*):\z", 1)).isin(extensions)
-    return Rule([after_colon, after_word], F.when(in_range & (F.col("lead").isNull() | ~after_file), 0.25))
+    extension = F.lower(F.regexp_extract("lead", r"([^.\p{IsWhite_Space}]*):\z", 1))
+    return Rule(
+        [after_colon, after_word],
+        F.when(in_range & ~has_listed("file_ext"), 0.25),
+        lists=["settings"],
+        look_up=terms_of("file_ext", F.array(extension)),
+    )
 
 
 def detect_ports(spark: SparkSession, folder: str) -> DataFrame:
     """Port numbers after a colon or a telling word."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_ports"]).drop("recognizer")
 
@@ -553,14 +621,20 @@ FINGERPRINT_CUES = (
 
 def passcode_rule(dictionaries: Dictionaries) -> Rule:
     """Six-character tokens that are no ordinary word and stand near a context word."""
-    plausible = F.col("cued") & ~F.col("ordinary") & ~F.col("matched").isin(*NOT_PASSCODES)
-    return Rule([Tokens(PASSCODE, **CONTEXT)], F.when(plausible, 0.4), cues=PASSCODE_CUES, lists=["vocabulary"])
+    return Rule(
+        [Tokens(PASSCODE, **_context(PASSCODE_CUES, dictionaries.entry_sizes["vocabulary"]))],
+        F.when(F.isnotnull("cue") & _has_unknown_word() & ~F.col("matched").isin(*NOT_PASSCODES), 0.4),
+        cues=PASSCODE_CUES,
+        lists=["vocabulary"],
+        look_up=_covered_words(),
+        evidence={"unknown_word": F.lit(True)},
+    )
 
 
 def detect_passcodes(spark: SparkSession, folder: str) -> DataFrame:
     """Six-character access codes near a telling word."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_passcodes"]).drop("recognizer")
 
@@ -573,21 +647,28 @@ def ssn_rule(dictionaries: Dictionaries) -> Rule:
 def detect_ssns(spark: SparkSession, folder: str) -> DataFrame:
     """US social security numbers, without those that have impossible groups."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     return Analyzer(Dictionaries()).detect(docs, only=["detect_ssns"]).drop("recognizer")
 
 
 def fingerprint_rule(dictionaries: Dictionaries) -> Rule:
     """Fingerprints score 0.35. A context word adds 0.25, a token outside the vocabulary 0.1."""
-    score = 0.35 + F.when(F.col("cued"), 0.25).otherwise(0.0) + F.when(F.col("ordinary"), 0.0).otherwise(0.1)
-    searches = [Matches(pattern, **CONTEXT) for pattern in FINGERPRINTS]
-    return Rule(searches, F.round(score, 2), cues=FINGERPRINT_CUES, lists=["vocabulary"])
+    score = 0.35 + F.when(F.isnotnull("cue"), 0.25).otherwise(0.0) + F.when(_has_unknown_word(), 0.1).otherwise(0.0)
+    context = _context(FINGERPRINT_CUES, dictionaries.entry_sizes["vocabulary"])
+    return Rule(
+        [Matches(pattern, **context) for pattern in FINGERPRINTS],
+        F.round(score, 2),
+        cues=FINGERPRINT_CUES,
+        lists=["vocabulary"],
+        look_up=F.array_distinct(_covered_words()),
+        evidence={"unknown_word": _has_unknown_word()},
+    )
 
 
 def detect_hex_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Colon-separated key fingerprints of 16, 20 or 32 bytes, scored by their context."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     return Analyzer(Dictionaries(word_lists)).detect(docs, only=["detect_hex_fingerprints"]).drop("recognizer")
 
@@ -609,29 +690,36 @@ URL_PATH = f"{URL_SCHEME}?[^/?#]+([^?#]*)"
 
 # Words that make a foreign address secret, and the form pages that are secret on the centre's own site.
 PRIVATE_WORDS = "personal|pwd"
-SUBMISSION_PAGE = r"https://www\.(?:{hosts})/node/[0-9]+/submission/[0-9]+"
+SUBMISSION_PAGE = r"https://www\.(?=(.{{0,{longest_host}}}?)/node/[0-9]+/submission/[0-9])"
 
 # Any finding inside a web address makes it secret, unless it is of these types.
 HARMLESS_INSIDE_URLS = {"PORT_NUMBER", "SECRET_URL_IP", "PUBLIC_URL_IP"}
 REVEALING_URL_SCORE = 0.9
 
 
-def _is_web_address(url: Column, dictionaries: Dictionaries) -> Column:
+def _domain_terms(url: Column) -> Column:
+    """The last label of an address's host, as a top-level domain and as a file extension."""
+    label = F.array(F.lower(F.substring_index(F.regexp_extract(url, URL_HOST, 1), ".", -1)))
+    return F.concat(terms_of("tld", label), terms_of("file_ext", label))
+
+
+def _is_web_address(url: Column) -> Column:
     """False for an unknown top-level domain, and for a bare file name such as ``run.sh``."""
-    tld = F.lower(F.substring_index(F.regexp_extract(url, URL_HOST, 1), ".", -1))
-    is_file_name = tld.isin(dictionaries.settings["file_ext"]) & (F.regexp_extract(url, URL_PATH, 1) == "")
-    return tld.isin(dictionaries.settings["tld"]) & ~is_file_name
+    return has_listed("tld") & ~(has_listed("file_ext") & (F.regexp_extract(url, URL_PATH, 1) == ""))
 
 
 def extract_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The web addresses in the tickets, split into host and path; e-mail domains and file names are left out."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+    key = ["doc_id", "start_pos", "end_pos"]
+    found = find_candidates(docs, {"url": [Matches(URL, unless_word_has=EMAIL)]})
     return (
-        find_candidates(docs, {"url": [Matches(URL, unless_word_has=EMAIL)]})
-        .select("doc_id", "start_pos", "end_pos", F.col("matched").alias("url"))
-        .where(_is_web_address(F.col("url"), dictionaries))
+        dictionaries.lexicon(["settings"])
+        .look_up(found.select(*key, F.col("matched").alias("url")), key, _domain_terms(F.col("url")))
+        .where(_is_web_address(F.col("url")))
+        .drop("listed")
         .withColumn("host", F.lower(F.regexp_extract("url", URL_HOST, 1)))
         .withColumn("tld", F.substring_index("host", ".", -1))
         .withColumn("url_path", F.regexp_extract("url", URL_PATH, 1))
@@ -640,13 +728,16 @@ def extract_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_rule(dictionaries: Dictionaries) -> Rule:
     """Web addresses, which are secret if they lead to a submitted form or, on other sites, hold a private word."""
-    url, home_hosts = F.col("matched"), dictionaries.settings["home_host"]
-    is_home = F.exists(F.lit(home_hosts).cast("array<string>"), lambda host: url.contains(host))
-    submission = SUBMISSION_PAGE.format(hosts="|".join(map(re.escape, home_hosts)))
-    secret = F.when(is_home, url.rlike(submission)).otherwise(url.rlike(PRIVATE_WORDS))
+    url = F.col("matched")
+    submission = SUBMISSION_PAGE.format(longest_host=max(dictionaries.entry_sizes["home_host"], default=0))
+    submitted_to = terms_of("home_host", F.regexp_extract_all(url, F.lit(submission), 1))
+    is_home = has_listed("home_host")
+    secret = F.when(is_home, F.arrays_overlap("listed", submitted_to)).otherwise(url.rlike(PRIVATE_WORDS))
     return Rule(
         [Matches(URL, unless_word_has=EMAIL)],
-        F.when(_is_web_address(url, dictionaries), F.when(url.rlike(URL_SCHEME), 0.6).otherwise(0.5)),
+        F.when(_is_web_address(url), F.when(url.rlike(URL_SCHEME), 0.6).otherwise(0.5)),
+        lists=["settings"],
+        look_up=F.concat(_domain_terms(url), dictionaries.contained_terms("home_host", url)),
         entity_type=F.when(secret, "SECRET_URL_IP").otherwise("PUBLIC_URL_IP"),
     )
 
@@ -654,7 +745,7 @@ def url_rule(dictionaries: Dictionaries) -> Rule:
 def detect_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Web addresses, classed as public or secret by where they point and what the other detectors find in them."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     dictionaries = Dictionaries(
         spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"),
         spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet"),
@@ -696,8 +787,8 @@ class CustomPattern:
         """The pattern as a detector, to add to an analyzer."""
 
         def rule(dictionaries: Dictionaries) -> Rule:
-            score = F.when(F.col("cued"), self.boosted_score).otherwise(float(self.score))
-            return Rule([Matches(Pattern(self.pattern), **CONTEXT)], score, cues=self.context)
+            score = F.when(F.isnotnull("cue"), self.boosted_score).otherwise(float(self.score))
+            return Rule([Matches(Pattern(self.pattern), **_context(self.context))], score, cues=self.context)
 
         return Detector(self.name, (self.entity_type,), rule, "matches a configured pattern")
 
@@ -710,12 +801,13 @@ def _chosen_by(column: str, values: Mapping[str, object], otherwise: Column) ->
     return reduce(lambda chosen, case: chosen.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
 
 
-def _is_cued(cues: Mapping[str, Sequence[str]]) -> Column:
-    """Whether a candidate's tokens or their context hold one of its search's words, ignoring case."""
+def _first_cue(cues: Mapping[str, Sequence[str]]) -> Column:
+    """The first of a candidate's tokens and their context that is one of its search's words, in lower case."""
     words = {name: F.lit([word.lower() for word in listed]) for name, listed in cues.items() if listed}
     # Only white-space tokens hold spaces, so the others survive being lower-cased as one string.
     context = F.split(F.lower(F.concat_ws(" ", "before", "covered", "after")), " ")
-    return _chosen_by("search", {name: F.arrays_overlap(context, words[name]) for name in words}, F.lit(False))
+    firsts = {name: F.get(F.array_intersect(context, words[name]), 0) for name in words}
+    return _chosen_by("search", firsts, F.lit(None).cast("string"))
 
 
 def scan_custom_patterns(spark: SparkSession, folder: str, configuration: str | None = None) -> DataFrame:
@@ -725,12 +817,12 @@ def scan_custom_patterns(spark: SparkSession, folder: str, configuration: str |
     finds badge ids, base64 fingerprints and job numbers.
     """
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = spread(tickets.select("doc_id", "text"), "doc_id")
     if configuration is None:
         configuration = resources.files(__package__).joinpath("custom_patterns.json").read_text()
     patterns = {fields["name"]: CustomPattern(**fields) for fields in json.loads(configuration)}
 
-    searches = {name: [Matches(Pattern(each.pattern), **CONTEXT)] for name, each in patterns.items()}
+    searches = {name: [Matches(Pattern(each.pattern), **_context(each.context))] for name, each in patterns.items()}
     entity_types = {name: each.entity_type for name, each in patterns.items()}
     scores = {
         name: F.when(F.col("boosted"), each.boosted_score).otherwise(float(each.score))
@@ -738,7 +830,9 @@ def scan_custom_patterns(spark: SparkSession, folder: str, configuration: str |
     }
     return (
         find_candidates(docs, searches)
-        .withColumn("boosted", _is_cued({name: each.context for name, each in patterns.items()}))
+        .withColumn("boosted", _first_cue({name: each.context for name, each in patterns.items()}).isNotNull())
+        .select("doc_id", *SITE_FIELDS, "boosted", "matched")
+        .distinct()
         .withColumn("entity_type", _chosen_by("search", entity_types, F.lit(None).cast("string")))
         .withColumn("score", _chosen_by("search", scores, F.lit(None).cast("double")))
         .select(*SPAN_COLUMNS, "boosted", "matched")
@@ -772,37 +866,6 @@ BUILT_IN = (
 
 MODEL_RECOGNIZER = "model"
 
-# In a join by shuffle, the candidates of one term are spread over this many keys.
-LOOKUP_SALTS = 4096
-
-
-def _look_up(candidates: DataFrame, rules: Mapping[str, Rule], lexicon: Lexicon) -> DataFrame:
-    """Add the flags ``listed``, ``also_listed`` and ``ordinary``. All rules share the three joins behind them."""
-    flags = {"term": "listed", "second_term": "also_listed", "word": "ordinary"}
-    second_terms = {name: rule.also_look_up for name, rule in rules.items()}
-    needs_vocabulary = F.col("search").isin([name for name, rule in rules.items() if "vocabulary" in rule.lists])
-    asking = (
-        candidates.withColumn("second_term", _chosen_by("search", second_terms, F.lit(None).cast("string")))
-        .withColumn("word", F.explode_outer(F.when(needs_vocabulary, F.array_distinct("covered"))))
-        .withColumn("word", F.concat(F.lit("word:"), F.lower("word")))
-    )
-
-    entries = lexicon.terms.toDF("listed_term")
-    if lexicon.fits_broadcast:
-        entries, same_salt = F.broadcast(entries), F.lit(True)
-    else:
-        # However often a term is mentioned, it meets the lexicon once per salt, and its answer returns by salt.
-        ensure_checkpoint_dir(asking.sparkSession)
-        asking = asking.withColumn("salt", F.pmod(F.hash("doc_id", "start_pos"), LOOKUP_SALTS)).checkpoint()
-        questions = asking.select(F.explode(F.array(*flags)), "salt").toDF("listed_term", "listed_salt").distinct()
-        entries = questions.join(entries.hint("merge"), "listed_term", "left_semi").hint("merge")
-        same_salt = F.col("salt") == F.col("listed_salt")
-
-    for term, flag in flags.items():
-        answered = asking.join(entries, (F.col(term) == F.col("listed_term")) & same_salt, "left")
-        asking = answered.withColumn(flag, F.isnotnull("listed_term")).drop(*entries.columns)
-    return asking
-
 
 class SpanModel(Protocol):
     """A model that an analyzer can run beside its rules, such as a trained tagger."""
@@ -877,8 +940,14 @@ class Analyzer:
         """What each detector finds, zero scores included: the span columns, ``matched`` and ``recognizer``.
 
         ``entities`` and ``only`` narrow the result to some types or detectors. Detectors that cannot
-        contribute are not run, and narrowing never changes a finding that remains.
+        contribute are not run, and narrowing never changes a finding that remains. Here ``docs`` may
+        hold copies of a row, which count once.
         """
+        return self._findings(docs, entities, only, with_evidence=False)
+
+    def _findings(
+        self, docs: DataFrame, entities: Collection[str] | None, only: Collection[str] | None, with_evidence: bool
+    ) -> DataFrame:
         reporting = self._chosen(entities, only)
         openers = [detector.name for detector in reporting if detector.looks_inside]
         consulted = [
@@ -898,47 +967,49 @@ class Analyzer:
             {detector.name: rules[detector.name].searches for detector in reporting},
             lexicon.sieve if lexicon else None,
             inner=dict.fromkeys(openers, {detector.name: rules[detector.name].searches for detector in consulted}),
-        ).withColumn("cued", _is_cued({name: rule.cues for name, rule in rules.items()}))
+        )
+        cues = {name: rule.cues for name, rule in rules.items() if rule.cues}
+        unless_cued = {side: F.when(~F.col("search").isin(*cues), F.col(side)) for side in ("before", "after")}
+        candidates = candidates.withColumns({"cue": _first_cue(cues), **unless_cued})
         if lexicon:
-            candidates = _look_up(candidates, rules, lexicon)
-
-        # Types travel as numbers, which keeps the aggregation hash-based.
-        type_names = sorted({name for detector in reporting for name in detector.entity_types})
-        types = F.lit(type_names).cast("array<string>")
-        type_numbers = {detector.name: type_names.index(detector.entity_types[0]) + 1 for detector in reporting}
-        for name in type_numbers:
-            if rules[name].entity_type is not None:
-                type_numbers[name] = F.array_position(types, rules[name].entity_type).cast("int")
-
-        # A candidate inside a web address speaks about that address.
+            further = _chosen_by("search", {name: rule.look_up for name, rule in rules.items()}, F.array())
+            terms = F.concat(F.coalesce("terms.term", F.array()), further)
+            candidates = lexicon.look_up(candidates, ["doc_id", *SITE_FIELDS, "inside"], terms)
+        else:
+            candidates = candidates.distinct()
+
+        types = {detector.name: detector.entity_types[0] for detector in reporting}
+        types |= {name: rule.entity_type for name, rule in rules.items() if rule.entity_type is not None}
         scores = {name: rule.score for name, rule in rules.items()}
-        scored = candidates.select(
-            "doc_id",
-            *[F.coalesce(f"inside.{field}", field).alias(field) for field in SITE_FIELDS],
-            F.isnull("inside").alias("own"),
-            _chosen_by("search", type_numbers, F.lit(None).cast("int")).alias("type_number"),
-            _chosen_by("search", scores, F.lit(None).cast("double")).alias("score"),
+        whole = F.array(F.struct("start_pos", "end_pos", "matched"))
+        # Exploding the score, where a filter would do, keeps Spark from computing it twice.
+        findings = candidates.select(
+            *candidates.drop(*SITE_FIELDS, "matched").columns,
+            F.col("search").alias("recognizer"),
+            _chosen_by("search", {name: rule.parts for name, rule in rules.items()}, whole).alias("parts"),
+            _chosen_by("search", types, F.lit(None).cast("string")).alias("entity_type"),
+            F.explode(F.array(_chosen_by("search", scores, F.lit(None).cast("double")))).alias("score"),
         )
-        own, score, revealing = F.col("own"), F.col("score"), F.col("revealing")
-        findings = (
-            scored.groupBy("doc_id", *SITE_FIELDS)
-            .agg(
-                F.max(F.when(own, F.col("type_number"))).alias("type_number"),
-                F.max(F.when(own, score)).alias("score"),
-                F.max(~own & (score > 0)).alias("revealing"),
-            )
-            .where(score.isNotNull())
-            .select(
-                "doc_id",
-                "start_pos",
-                "end_pos",
-                F.when(revealing, "SECRET_URL_IP").otherwise(F.element_at(types, F.col("type_number"))),
-                F.when(revealing, REVEALING_URL_SCORE).otherwise(score),
-                "matched",
-                "search",
+        findings = findings.select("*", F.inline_outer("parts")).where(F.isnotnull("score") & F.isnotnull("matched"))
+        usual = dict(zip(EVIDENCE, [F.lit(False), F.lit(False), F.col("cue")])) if with_evidence else {}
+        evidence = [
+            _chosen_by("recognizer", {name: rule.evidence.get(kind) for name, rule in rules.items()}, value).alias(kind)
+            for kind, value in usual.items()
+        ]
+        findings = findings.select(*SPAN_COLUMNS, "matched", "recognizer", *evidence, "inside")
+
+        if openers:
+            # A finding inside a web address speaks about that address.
+            own_site = F.struct(F.col("recognizer").alias("search"), "start_pos", "end_pos")
+            same_site = Window.partitionBy("doc_id", F.coalesce("inside", own_site))
+            revealing = F.col("revealing")
+            findings = (
+                findings.withColumn("revealing", F.max(F.isnotnull("inside") & (F.col("score") > 0)).over(same_site))
+                .where(F.isnull("inside"))
+                .withColumn("entity_type", F.when(revealing, "SECRET_URL_IP").otherwise(F.col("entity_type")))
+                .withColumn("score", F.when(revealing, REVEALING_URL_SCORE).otherwise(F.col("score")))
             )
-            .toDF(*SPAN_COLUMNS, "matched", "recognizer")
-        )
+        findings = findings.drop("inside", "revealing")
         return findings if entities is None else findings.where(F.col("entity_type").isin(list(entities)))
 
     def spans(
@@ -957,28 +1028,45 @@ class Analyzer:
         return spans if entities is None else spans.where(F.col("entity_type").isin(list(entities)))
 
     def analyze(
-        self, docs: DataFrame, entities: Collection[str] | None = None, model_spans: DataFrame | None = None
+        self,
+        docs: DataFrame,
+        entities: Collection[str] | None = None,
+        model_spans: DataFrame | None = None,
+        with_evidence: bool = False,
     ) -> DataFrame:
         """The findings with their ``matched`` text, ``recognizer`` and ``explanation``.
 
         A finding that lies within an equally good one of its type is left out; others may overlap.
+        ``with_evidence`` adds what each particular score rests on, in the explanation and as columns: whether
+        the rule met an ``unknown_word``, whether the finding is ``in_header``, and its ``cue_word``.
         """
-        findings = self.detect(docs, entities).where(F.col("score") > 0)
+        findings = self._findings(docs, entities, None, with_evidence).where(F.col("score") > 0)
         guesses = [self._tagger.spans(docs)] if self._tagger else []
         if model_spans is not None:
             guesses.append(model_spans.where(F.col("entity_type").isin(*MODEL_TYPES)).select(*SPAN_COLUMNS))
         if guesses:
             in_text = with_matched(usable_spans(reduce(DataFrame.unionByName, guesses)), docs).dropna(subset="matched")
-            findings = findings.unionByName(in_text.withColumn("recognizer", F.lit(MODEL_RECOGNIZER)))
+            guessed = in_text.withColumn("recognizer", F.lit(MODEL_RECOGNIZER))
+            findings = findings.unionByName(guessed, allowMissingColumns=True).fillna(False)
         if entities is not None:
             findings = findings.where(F.col("entity_type").isin(list(entities)))
 
         reasons = {name: detector.explanation for name, detector in self._detectors.items()}
         explanation = _chosen_by("recognizer", reasons, F.lit("N/A"))
+        if with_evidence:
+            explanation = F.concat_ws(
+                "; ",
+                F.when(F.col("recognizer") == MODEL_RECOGNIZER, "was scored by a model").otherwise(explanation),
+                F.when(F.col("unknown_word"), "is not in the vocabulary"),
+                F.when(F.col("in_header"), "stands before '(Additional comments)'"),
+                F.concat(F.lit("stands near the word '"), "cue_word", F.lit("'")),
+            )
         return drop_dominated(findings, tie_break=["recognizer"]).withColumn("explanation", explanation)
 
 
-def analyze_tickets(spark: SparkSession, folder: str, entities: Collection[str] | None = None) -> DataFrame:
+def analyze_tickets(
+    spark: SparkSession, folder: str, entities: Collection[str] | None = None, with_evidence: bool = False
+) -> DataFrame:
     """Every finding of the detectors and the outside models, of all types or some, with its score and reason."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
@@ -989,7 +1077,12 @@ def analyze_tickets(spark: SparkSession, folder: str, entities: Collection[str]
         spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet"),
         spark.read.schema(schemas.PROJECTS).parquet(f"{folder}/projects.parquet"),
     )
-    return Analyzer(dictionaries).analyze(docs, entities, model_spans)
+    return Analyzer(dictionaries).analyze(docs, entities, model_spans, with_evidence)
+
+
+def explain_finding_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each finding has its particular score: an unknown word, a comment header or a cue word."""
+    return analyze_tickets(spark, folder, with_evidence=True).drop("matched")
 
 
 def analyze_entity_subset(spark: SparkSession, folder: str, entities: Collection[str] = TECHNICAL_SECRETS) -> DataFrame:

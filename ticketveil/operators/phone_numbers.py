@@ -1,127 +1,189 @@
 """Phone numbers of many countries, checked against each country's numbering plan.
 
-The plans give the lengths and leading digits of fixed-line, mobile and service numbers. They are
-coarser than a carrier's database: a valid number is possible, not necessarily assigned.
+A plan lists ranges of numbers such as ``6## ## ## ##``. A digit stands for itself, ``#`` for any digit, ``[2-9]`` for
+one of several, and a space parts two groups. The grouping is what tells a number from a date or a part number.
+The built-in plans are coarser than a carrier's database: a valid number is possible, not necessarily assigned.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
 from ticketveil.functions.offsets import Matches, Pattern, find_candidates
-from ticketveil.operators.detection import CLOCK_TIME, PHONE_SCORE
-from ticketveil.operators.spans import is_public
-from ticketveil.sources.dictionaries import Dictionaries
-from ticketveil.sources.storage import spread
+from ticketveil.functions.skew import join_skewed
+from ticketveil.operators.detection import CLOCK_TIME, EPOCH_SECONDS, IPV4, PHONE_SCORE
+from ticketveil.sources.dictionaries import Dictionaries, has_listed
+from ticketveil.sources.storage import ensure_checkpoint_dir, spread
 
 
 class Plan(NamedTuple):
-    """A country's calling code, the prefix for calls within it, and the form of the number after either."""
+    """A country's calling code, the prefixes for calls within it, and the ranges of numbers after either."""
 
     calling_code: str
-    trunk_prefix: str
-    number: str
+    trunk_prefixes: Sequence[str]
+    ranges: Sequence[str]
 
 
 PLANS = {
-    "AR": Plan("54", "0", "9?[1-3][0-9]{9}"),
-    "AT": Plan("43", "0", "[1-7][0-9]{6,12}"),
-    "AU": Plan("61", "0", "[2-478][0-9]{8}"),
-    "BE": Plan("32", "0", "4[0-9]{8}|[1-9][0-9]{7}"),
-    "BR": Plan("55", "0", "[1-9]{2}(?:9[0-9]|[2-5])[0-9]{7}"),
-    "CH": Plan("41", "0", "[2-9][0-9]{8}"),
-    "CN": Plan("86", "0", "1[3-9][0-9]{9}|10[0-9]{8}|[2-9][0-9]{9,10}"),
-    "DE": Plan("49", "0", "1[5-7][0-9]{8,9}|[2-9][0-9]{6,10}"),
-    "DK": Plan("45", "", "[2-9][0-9]{7}"),
-    "ES": Plan("34", "", "[6-9][0-9]{8}"),
-    "FR": Plan("33", "0", "[1-9][0-9]{8}"),
-    "GB": Plan("44", "0", "[1-35789][0-9]{9}|[18][0-9]{8}"),
-    "IE": Plan("353", "0", "[124-9][0-9]{6,8}"),
-    "IL": Plan("972", "0", "[57][0-9]{8}|[2-489][0-9]{7}"),
-    "IN": Plan("91", "0", "[1-9][0-9]{9}"),
-    "IT": Plan("39", "", "0[0-9]{5,10}|3[0-9]{8,9}"),
-    "JP": Plan("81", "0", "[5-9]0[0-9]{8}|[1-9][0-9]{8}"),
-    "KR": Plan("82", "0", "10[0-9]{8}|2[0-9]{7,8}|[3-6][0-9]{8,9}"),
-    "MX": Plan("52", "", "[2-9][0-9]{9}"),
-    "NL": Plan("31", "0", "[1-9][0-9]{8}"),
-    "NO": Plan("47", "", "[2-9][0-9]{7}"),
-    "NZ": Plan("64", "0", "2[0-9]{7,9}|[34679][0-9]{7}"),
-    "PL": Plan("48", "", "[1-9][0-9]{8}"),
-    "RU": Plan("7", "8", "[3489][0-9]{9}"),
-    "SE": Plan("46", "0", "[1-9][0-9]{6,8}"),
-    "SG": Plan("65", "", "[3689][0-9]{7}"),
-    "TR": Plan("90", "0", "[2-58][0-9]{9}"),
+    "AR": Plan("54", ["0"], ["11 #### ####", "[23]## ### ####", "9 11 #### ####"]),
+    "AT": Plan("43", ["0"], ["1 #######", "6[5-9]# #######", "[2-7]## ######"]),
+    "AU": Plan("61", ["0"], ["[2378] #### ####", "4## ### ###"]),
+    "BE": Plan("32", ["0"], ["4## ## ## ##", "[2349] ### ## ##", "[15-8]# ## ## ##"]),
+    "BR": Plan("55", ["", "0"], ["[1-9][1-9] 9#### ####", "[1-9][1-9] [2-5]### ####"]),
+    "CH": Plan("41", ["0"], ["[2-9]# ### ## ##"]),
+    "CN": Plan("86", ["", "0"], ["1[3-9]# #### ####", "10 #### ####", "2# #### ####", "[3-9]## #### ####"]),
+    "DE": Plan(
+        "49",
+        ["0"],
+        ["1[5-7]# #######", "1[5-7]# ########", "[3468][09] ######", "[3468][09] ########", "[2-9]#1 #######"],
+    ),
+    "DK": Plan("45", [""], ["[2-9]# ## ## ##"]),
+    "ES": Plan("34", [""], ["[6-9]## ## ## ##", "[6-9]## ### ###"]),
+    "FR": Plan("33", ["0"], ["[1-9] ## ## ## ##"]),
+    "GB": Plan("44", ["0"], ["2# #### ####", "[1389]## ### ####", "[17]### ######"]),
+    "IE": Plan("353", ["0"], ["1 ### ####", "[24-9]# ### ####"]),
+    "IL": Plan("972", ["0"], ["[57]# ### ####", "[2-489] ### ####"]),
+    "IN": Plan("91", ["0"], ["[6-9]#### #####", "[1-8]# #### ####"]),
+    "IT": Plan("39", [""], ["0[26] #### ####", "0[1-9]# ### ####", "3## #######"]),
+    "JP": Plan("81", ["0"], ["[5-9]0 #### ####", "[36] #### ####", "[1-9]# ### ####"]),
+    "KR": Plan("82", ["0"], ["10 #### ####", "2 #### ####", "2 ### ####", "[3-6]# ### ####"]),
+    "MX": Plan("52", [""], ["[358][135] #### ####", "[2-9]## ### ## ##"]),
+    "NL": Plan("31", ["0"], ["6 ########", "[1-57]# ### ####"]),
+    "NO": Plan("47", [""], ["[235-7]# ## ## ##", "[49]## ## ###"]),
+    "NZ": Plan("64", ["0"], ["2# ### ####", "[34679] ### ####"]),
+    "PL": Plan("48", [""], ["[4-8]## ### ###", "[1-9]# ### ## ##"]),
+    "RU": Plan("7", ["8"], ["[3489]## ### ## ##"]),
+    "SE": Plan("46", ["0"], ["[1-79]# ### ## ##", "8 ### ### ##"]),
+    "SG": Plan("65", [""], ["[3689]### ####"]),
+    "TR": Plan("90", ["0"], ["[2-58]## ### ## ##"]),
     # Stands for the whole North American plan, Canada included.
-    "US": Plan("1", "1?", "[2-9](?!11)[0-8][0-9][2-9](?!11)[0-9]{6}"),
-    "ZA": Plan("27", "0", "[1-8][0-9]{8}"),
+    "US": Plan("1", ["", "1"], ["[2-9][0-8]# [2-9]## ####"]),
+    "ZA": Plan("27", ["0"], ["[1-8]# ### ####"]),
 }
 
-# Where a number without a calling code may be from; the first country whose plan it fits is reported.
+# If a number fits several countries, these come first, and then the others by name.
 HOME_REGIONS = ("US", "GB", "FR", "IL", "IN", "BR", "DE")
 
-# What is dialled before a calling code, which has up to three digits.
-EXIT_PREFIX = r"(?:\+|00|011)"
-
-# A number with a calling code, one with a leading trunk zero, or one in North American groups.
+# Up to twenty digits in groups, from the start of any word. Such runs overlap, as numbers may stand side by side.
 WRITTEN_NUMBER = Pattern(
-    r"(?=[0-9+(])(?<![\w+./-])(?:(?:\+|00 ?|011 ?)[1-9](?:\)?[ .-]?\(?[0-9]){7,20}"
-    r"|\(?0[1-9](?:\)?[ ./-]?[0-9]){7,15}"
-    r"|(?:[18][ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4})(?!\w)",
-    hint="[0-9](?:[() ./-]{0,3}[0-9]){7}",
+    r"(?=[0-9+(])(?<![\w+/()-])(?<![0-9]\.)(?=(?P<span>[+(]?[0-9](?:\)?[ \xa0./-]?\(?[0-9]){6,19})(?!\w|[./-][0-9]))",
+    hint=r"[0-9](?:[() \xa0./-]{0,3}[0-9]){6}",
 )
 
+# Dates, ZIP+4 codes, social security numbers, decimal fractions and IPv4 addresses.
+LOOK_ALIKES = (
+    r"[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2}(?: .*)?",
+    r"(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9](?: .*)?",
+    r"[0-9]{5}-[0-9]{4}",
+    r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    r"[0-9]\.[0-9]+",
+    IPV4.regex,
+)
 
-def validate_phone_numbering(spark: SparkSession, folder: str, home_regions: Sequence[str] = HOME_REGIONS) -> DataFrame:
-    """PHONE_NUMBER findings that fit a plan and are not the centre's own, with their ``region`` and ``e164`` form.
 
-    Other figures may follow a number after a space, so its longest valid run of groups counts.
-    """
-    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+def _ways_to_write(plans: DataFrame) -> DataFrame:
+    """Each range as it may be written: its ``layout`` of groups, and which ``digits`` may stand in each place.
 
-    # One row per way to dial a country: from within a home region, or with its calling code.
-    ways = [(region, "", PLANS[region].trunk_prefix) for region in home_regions]
-    ways += [(region, plan.calling_code, EXIT_PREFIX + plan.calling_code) for region, plan in PLANS.items()]
-    plans = [
-        {
-            "dialled_code": code,
-            "priority": -place,
-            "region": region,
-            "calling_code": PLANS[region].calling_code,
-            "form": f"^{prefix}({PLANS[region].number})$",
-        }
-        for place, (region, code, prefix) in enumerate(ways)
-    ]
+    A number is written in its groups or in one piece, after a trunk prefix or a calling code, with or without a gap.
+    """
+    gap, pattern = F.col("gap"), F.col("number_pattern")
+    prefixes = F.array("trunk_prefix", F.concat(F.lit("+"), "calling_code"))
+    written = (
+        plans.withColumn("prefix", F.explode(prefixes))
+        .withColumn("gap", F.explode(F.lit(["", " "])))
+        .withColumn("number_pattern", F.explode(F.array(pattern, F.replace(pattern, F.lit(" ")))))
+        .withColumn("form", F.ltrim(F.concat("prefix", gap, pattern)))
+    )
+    places = F.regexp_extract_all(F.replace("form", F.lit("#"), F.lit(".")), F.lit(r"\[.*?\]|[0-9.]"), 0)
+    allowed = F.transform(places, lambda place: F.array_join(F.regexp_extract_all(F.lit("0123456789"), place, 0), ""))
+    return written.select(
+        "region",
+        "calling_code",
+        F.length(F.replace("prefix", F.lit("+"))).alias("prefix_digits"),
+        F.regexp_replace("form", r"\[.*?\]|[0-9]", "#").alias("layout"),
+        allowed.alias("digits"),
+    ).distinct()
+
+
+def find_valid_numbers(
+    docs: DataFrame, plans: DataFrame, dictionaries: Dictionaries, home_regions: Sequence[str] = HOME_REGIONS
+) -> DataFrame:
+    """PHONE_NUMBER findings that fit a plan and are not the centre's own, with their ``region`` and ``e164`` form.
 
-    matched = F.col("matched")
-    after_exit = F.regexp_extract("dialled", f"^{EXIT_PREFIX}([0-9]+)", 1)
-    possible_codes = F.array_distinct(F.array(*[F.substring(after_exit, 1, digits) for digits in range(4)]))
-    return (
-        find_candidates(docs, {"number": [Matches(WRITTEN_NUMBER, unless_word_has=CLOCK_TIME)]})
-        .withColumn("groups", F.explode(F.sequence(F.lit(1), F.array_size(F.split(matched, " ")))))
-        .withColumn("matched", F.call_function("substring_index", matched, F.lit(" "), "groups"))
-        .withColumn("dialled", F.regexp_replace(matched, r"\(0\)|[^0-9+]", ""))
-        .withColumn("dialled_code", F.explode(possible_codes))
-        .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(plans))), "dialled_code")
-        .withColumn("number", F.explode(F.regexp_extract_all("dialled", "form", 1)))
-        .withColumn("e164", F.concat(F.lit("+"), "calling_code", "number"))
-        .groupBy("doc_id", "start_pos")
-        .agg(F.max(F.struct(matched, "priority", "region", "e164")).alias("best"))
-        .select("doc_id", "start_pos", "best.*")
-        .where(~is_public("PHONE_NUMBER", matched, dictionaries))
+    Other figures may follow a number after a space, so its longest valid run of groups counts. A number may start
+    in the middle of a run of figures only right after another valid one. Bare digits, with neither prefix nor
+    groups, are a number only in the ``home_regions``. Copies of a row count once.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    spaced = F.col("spaced")
+    in_groups = F.ltrim(F.regexp_replace(F.replace(spaced, F.lit("(0)"), F.lit(" ")), "[^0-9+]+", " "))
+    is_epoch = spaced.rlike("^[0-9]+$") & F.zeroifnull(spaced.try_cast("bigint")).between(*EPOCH_SECONDS)
+    # A leading 00 or 011 may be an exit prefix, or the start of a national number.
+    readings = F.array_distinct(F.array(in_groups, F.regexp_replace(in_groups, "^(?:00|011) ?", "+")))
+    candidates = (
+        find_candidates(docs, {"number": [Matches(WRITTEN_NUMBER, unless_word_has=CLOCK_TIME, lead=3)]})
+        .withColumn("spaced", F.translate("matched", "\N{NO-BREAK SPACE}", " "))
+        .withColumn("groups", F.explode(F.sequence(F.lit(1), F.array_size(F.split(spaced, " ")))))
+        .withColumn("spaced", F.call_function("substring_index", spaced, F.lit(" "), "groups"))
+        .where(~spaced.rlike(f"^(?:{'|'.join(LOOK_ALIKES)})$") & ~is_epoch)
         .select(
             "doc_id",
             "start_pos",
-            (F.col("start_pos") + F.length(matched)).alias("end_pos"),
-            F.lit("PHONE_NUMBER").alias("entity_type"),
-            F.lit(PHONE_SCORE).alias("score"),
-            matched,
-            "region",
-            "e164",
+            F.left("matched", F.length(spaced)).alias("matched"),
+            F.col("lead").rlike(r"[0-9]\)?[ \xa0]\z").alias("in_run"),
+            F.explode(readings).alias("dialled"),
         )
+        .withColumn("layout", F.translate("dialled", "0123456789", "#" * 10))
+        .distinct()
+        .checkpoint()
     )
+
+    digits = F.translate("dialled", "+ ", "")
+    fits = F.zip_with("digits", F.split(digits, ""), lambda allowed, digit: allowed.contains(digit))
+    e164 = F.concat(F.lit("+"), "calling_code", F.substr(digits, F.col("prefix_digits") + 1))
+    preference = F.array_position(F.lit(list(home_regions)[::-1]).cast("array<string>"), F.col("region"))
+    reading = F.struct(-F.length("matched"), -preference, "region", e164.alias("e164"), "matched")
+    just_before = Window.partitionBy("doc_id").orderBy("start_pos").rangeBetween(-80, -1)
+    numbers = (
+        join_skewed(candidates, _ways_to_write(plans), "layout")
+        .where(F.array_min(fits) & ((F.col("prefix_digits") > 0) | F.col("layout").contains(" ") | (preference > 0)))
+        .groupBy("doc_id", "start_pos", "in_run")
+        .agg(F.min(reading).alias("best"))
+        .withColumn("end_pos", F.col("start_pos") + F.length("best.matched"))
+        .withColumn("follows", F.array_contains(F.collect_list("end_pos").over(just_before), F.col("start_pos") - 1))
+        .where(~F.col("in_run") | F.col("follows"))
+        .select("doc_id", "start_pos", "end_pos", "best.matched", "best.region", "best.e164")
+    )
+    return (
+        dictionaries.lexicon(["settings"])
+        .look_up(numbers, ["doc_id", "start_pos"], dictionaries.public_terms("PHONE_NUMBER", F.col("matched")))
+        .where(~has_listed("allow_phone"))
+        .withColumns({"entity_type": F.lit("PHONE_NUMBER"), "score": F.lit(PHONE_SCORE)})
+        .select(*schemas.SPAN_COLUMNS, "matched", "region", "e164")
+    )
+
+
+def validate_phone_numbering(spark: SparkSession, folder: str, home_regions: Sequence[str] = HOME_REGIONS) -> DataFrame:
+    """The phone numbers in the tickets that are valid under one of the built-in plans."""
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+    ranges = [
+        {"region": region, "calling_code": plan.calling_code, "trunk_prefix": prefix, "number_pattern": pattern}
+        for region, plan in PLANS.items()
+        for prefix in plan.trunk_prefixes
+        for pattern in plan.ranges
+    ]
+    plans = spark.createDataFrame(pa.Table.from_pylist(ranges))
+    return find_valid_numbers(spread(tickets.select("doc_id", "text"), "doc_id"), plans, dictionaries, home_regions)
+
+
+def validate_overseas_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """The phone numbers in the tickets from abroad that are valid under the centre's own table of plans."""
+    tickets = spark.read.schema(schemas.DOCUMENTS).parquet(f"{folder}/overseas_tickets.parquet")
+    plans = spark.read.schema(schemas.NUMBERING_PLANS).parquet(f"{folder}/numbering_plans.parquet")
+    dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
+    return find_valid_numbers(spread(tickets, "doc_id"), plans, dictionaries)

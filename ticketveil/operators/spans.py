@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ticketveil import schemas
 from ticketveil.functions.offsets import tokenize
+from ticketveil.functions.skew import join_skewed
 from ticketveil.functions.text import count_leading, excerpts, split_before
 from ticketveil.schemas import SPAN_COLUMNS
 from ticketveil.sources.dictionaries import Dictionaries
@@ -181,38 +182,49 @@ def keep_longest_spans(spark: SparkSession, folder: str) -> DataFrame:
     """A disjoint choice of each ticket's spans: longest first, each kept unless it overlaps one kept before.
 
     Each choice depends on all earlier ones, which no window expresses. But chains of overlapping
-    spans are independent: those within one band form a lot, and those that cross a border another.
-    Spark spreads and sorts the lots; a task streams through, holding only one lot's kept bounds.
+    spans are independent, and most spans overlap none and are kept at once. Spark spreads and sorts
+    the other chains; a task streams through, holding only one chain's kept bounds.
     """
     model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
-    crosses_border = _band(F.col("start_pos")) < _band(F.col("end_pos") - 1)
-    chain_crosses = F.bool_or(crosses_border).over(Window.partitionBy("doc_id", "band", "chain"))
+    ensure_checkpoint_dir(spark)
+    banded = _banded(usable_spans(model_spans)).withColumn("part", _chain_number("doc_id", "band"))
+
+    # A chain is found in parts, band by band. Only the parts that cross a border, at most two per band, meet again.
+    stays_in_band = _band(F.col("start_pos")) == _band(F.col("end_pos") - 1)
+    whole = Window.partitionBy("doc_id", "scope", "number")
+    chains = (
+        banded.groupBy("doc_id", "band", "part")
+        .agg(F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"), F.count_if("at_home").alias("n"))
+        .withColumn("scope", F.when(stays_in_band, F.col("band")))
+        .withColumn("number", _chain_number("doc_id", "scope"))
+        .withColumns({"chain": F.min("start_pos").over(whole), "members": F.sum("n").over(whole)})
+        .select("doc_id", "band", "part", "chain", "members")
+    )
+    chained = banded.where(F.col("at_home")).join(chains.hint("merge"), ["doc_id", "band", "part"]).checkpoint()
     preference = [F.col("start_pos") - F.col("end_pos"), "start_pos", F.desc("score"), "entity_type"]
-    lots = (
-        _banded(usable_spans(model_spans))
-        .withColumn("chain", _chain_number("doc_id", "band"))
-        .withColumn("lot", F.when(chain_crosses, -1).otherwise(F.col("band")))
-        .where(F.col("at_home"))
-        .select(*SPAN_COLUMNS, "lot")
-        .repartition("doc_id", "lot")
-        .sortWithinPartitions("doc_id", "lot", *preference)
+    contested = (
+        chained.where(F.col("members") > 1)
+        .select(*SPAN_COLUMNS, "chain")
+        .repartition("doc_id", "chain")
+        .sortWithinPartitions("doc_id", "chain", *preference)
     )
 
     def keep_unblocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, borders = None, []
         for batch in batches:
             keep = []
-            columns = [batch[name].to_pylist() for name in ("doc_id", "lot", "start_pos", "end_pos")]
-            for *lot, start, end in zip(*columns):
-                if lot != current:
-                    current, borders = lot, []
+            columns = [batch[name].to_pylist() for name in ("doc_id", "chain", "start_pos", "end_pos")]
+            for *chain, start, end in zip(*columns):
+                if chain != current:
+                    current, borders = chain, []
                 place = bisect_right(borders, start)
                 keep.append(place % 2 == 0 and (place == len(borders) or end <= borders[place]))
                 if keep[-1]:
                     borders[place:place] = start, end
             yield batch.filter(pa.array(keep, pa.bool_()))
 
-    return lots.mapInArrow(keep_unblocked, lots.schema).drop("lot")
+    alone = chained.where(F.col("members") == 1).select(*SPAN_COLUMNS)
+    return alone.unionByName(contested.mapInArrow(keep_unblocked, contested.schema).drop("chain"))
 
 
 # Spans and their text, page by page
@@ -263,11 +275,9 @@ def validate_model_spans(spark: SparkSession, folder: str, output_folder: str |
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
     lengths = docs.select("doc_id", F.length("text").alias("text_length"))
-    measured = (
-        model_spans.groupBy(*model_spans.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(lengths.hint("merge"), "doc_id", "left")
-    )
+    ensure_checkpoint_dir(spark)
+    counted = model_spans.groupBy(*model_spans.columns).agg(F.count("*").alias("copies")).checkpoint()
+    measured = join_skewed(counted, lengths, "doc_id", "left")
     status = (
         F.when(F.col("text_length").isNull(), "no_text")
         .when(F.col("matched").isNull(), "bad_offsets")
@@ -275,7 +285,6 @@ def validate_model_spans(spark: SparkSession, folder: str, output_folder: str |
         .otherwise("bad_score")
     )
     accepted = F.col("status") == "ok"
-    ensure_checkpoint_dir(spark)
     verdicts = (
         with_matched(measured, docs)
         .withColumn("status", status)
@@ -288,39 +297,22 @@ def validate_model_spans(spark: SparkSession, folder: str, output_folder: str |
     return verdicts
 
 
-def is_public(entity_type: str, text: Column, dictionaries: Dictionaries) -> Column:
-    """Whether a finding is one of the centre's own e-mail addresses, phone numbers, accounts or postal addresses.
-
-    A phone number need only contain an allowed one, so that a country code makes no difference.
-    """
-    settings = dictionaries.settings
-    if entity_type == "EMAIL_ADDRESS":
-        return F.lower(text).isin(settings["allow_email"])
-    if entity_type == "USERNAME":
-        return text.isin(settings["allow_user"])
-    if entity_type == "PHONE_NUMBER":
-        value, allowed = F.regexp_replace(text, "[^0-9]+", ""), settings["allow_phone"]
-    elif entity_type == "ADDRESS":
-        value, allowed = F.lower(text), [address.lower() for address in settings["allow_address"]]
-    else:
-        raise ValueError(f"{entity_type} has no allow list")
-    return F.exists(F.lit(allowed).cast("array<string>"), lambda entry: value.contains(entry))
-
-
 def apply_allow_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable span with its text, and whether it is ``suppressed`` as one of the centre's own public values."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
     dictionaries = Dictionaries(spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet"))
-    verdicts = [
-        F.when(F.col("entity_type") == entity_type, is_public(entity_type, F.col("matched"), dictionaries))
+    terms = [
+        F.when(F.col("entity_type") == entity_type, dictionaries.public_terms(entity_type, F.col("matched")))
         for entity_type in ("EMAIL_ADDRESS", "PHONE_NUMBER", "USERNAME", "ADDRESS")
     ]
+    in_text = with_matched(usable_spans(model_spans).drop("score"), docs).dropna(subset="matched")
     return (
-        with_matched(usable_spans(model_spans).drop("score"), docs)
-        .dropna(subset="matched")
-        .withColumn("suppressed", F.coalesce(*verdicts, F.lit(False)))
+        dictionaries.lexicon(["settings"])
+        .look_up(in_text, ["doc_id", "start_pos", "end_pos", "entity_type"], F.coalesce(*terms))
+        .withColumn("suppressed", F.array_size("listed") > 0)
+        .drop("listed")
     )
 
 

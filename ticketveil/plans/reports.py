@@ -4,17 +4,14 @@ Each aggregates before it shuffles and counts distinct values in two steps, so o
 requester or host weighs on no single task.
 """
 
-from collections.abc import Iterator
-
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
+from ticketveil.functions.skew import join_skewed
 from ticketveil.functions.text import ALPHANUMERIC, excerpts
 from ticketveil.operators.detection import URL_HOST, Analyzer, analyze_tickets, detect_urls
-from ticketveil.operators.spans import settle
+from ticketveil.operators.spans import settle, with_matched
 from ticketveil.schemas import ANONYMIZED_TYPES
 from ticketveil.sources.dictionaries import Dictionaries
 from ticketveil.sources.storage import ensure_checkpoint_dir, spread
@@ -22,6 +19,9 @@ from ticketveil.sources.storage import ensure_checkpoint_dir, spread
 # Shorter values occur by chance too often to count as a leak.
 MIN_LEAK_LENGTH = 4
 
+# A run of letters and numbers, or any other single character.
+WORD_OR_SIGN = f"(?s){ALPHANUMERIC}+|."
+
 # 2**14 registers put the standard error of a distinct count below 1 percent.
 SKETCH_BITS = 14
 
@@ -95,24 +95,12 @@ def pii_exposure_by_requester(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _whole_words(text: str, values: list[str], starts: list[int], ends: list[int]) -> Iterator[tuple[str, int]]:
-    """Where the values stand as whole words in the given ranges. One automaton finds them all in a single pass."""
-    if not values:
-        return
-    automaton = ahocorasick.Automaton()
-    for value in values:
-        automaton.add_word(value, value)
-    automaton.make_automaton()
-    for gap_start, gap_end in zip(starts, ends):
-        for last, value in automaton.iter(text[gap_start:gap_end]):
-            end = gap_start + last + 1
-            start = end - len(value)
-            if not text[max(start - 1, 0) : start].isalnum() and not text[end : end + 1].isalnum():
-                yield value, start
-
-
 def residual_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """A check before release: values that are hidden in one place of a ticket and readable in another."""
+    """A check before release: values that are hidden in one place of a ticket and readable in another.
+
+    A value can only stand where its first word does. Each readable word therefore meets the shapes of its
+    ticket's values with that first word, and the text that a shape covers there is compared with the values.
+    """
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     model_spans = spark.read.schema(schemas.MODEL_SPANS).parquet(f"{folder}/model_spans.parquet")
@@ -124,21 +112,46 @@ def residual_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
     settled = settle(docs, Analyzer(dictionaries).spans(docs, ANONYMIZED_TYPES, model_spans))
 
-    @F.arrow_udf("array<struct<hidden_value: string, position: int>>")
-    def search_gaps(texts: pa.Array, values: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (texts, values, starts, ends)))
-        leak = pa.struct([("hidden_value", pa.string()), ("position", pa.int32())])
-        return pa.array([list(_whole_words(*row)) for row in rows], pa.list_(leak))
-
-    def long_enough(span: Column) -> Column:
-        return span.end_pos - span.start_pos >= MIN_LEAK_LENGTH
+    def stretches(ranges: Column, hidden: bool) -> Column:
+        bounds = F.arrays_zip(ranges.start_pos.alias("start_pos"), ranges.end_pos.alias("end_pos"))
+        return F.transform(bounds, lambda one: one.withField("hidden", F.lit(hidden)))
+
+    start, end, hidden, matched = F.col("start_pos"), F.col("end_pos"), F.col("hidden"), F.col("matched")
+    values = stretches(F.filter("spans", lambda span: span.end_pos - span.start_pos >= MIN_LEAK_LENGTH), True)
+    ranges = F.when(F.array_size(values) > 0, F.concat(values, stretches(F.col("gaps"), False)))
+    first_word = F.coalesce(F.regexp_substr(matched, F.lit(f"{ALPHANUMERIC}+")), F.left(matched, F.lit(1)))
+    words = F.when(hidden, F.array(first_word)).otherwise(F.regexp_extract_all(matched, F.lit(WORD_OR_SIGN), 0))
+    shape = F.struct((F.instr(matched, first_word) - 1).alias("lead"), (end - start).alias("length"))
+
+    # Both windows keep the partitioning by ticket that settling left, so the words are never shuffled.
+    in_stretch = Window.partitionBy("doc_id", "start_pos", "hidden").orderBy("place")
+    same_word = Window.partitionBy("doc_id", "word")
+    begin = F.when(hidden, start).otherwise(F.col("word_start") - F.col("shape.lead"))
+    places = (
+        settled.select("doc_id", F.inline_outer(excerpts(F.col("text"), ranges)))
+        .select("doc_id", start, end, hidden, F.when(hidden, shape).alias("shape"), words.alias("words"))
+        .select("doc_id", start, end, hidden, "shape", F.posexplode_outer("words").alias("place", "word"))
+        .withColumn("word_start", start + F.sum(F.length("word")).over(in_stretch) - F.length("word"))
+        .withColumn("shapes", F.collect_set("shape").over(same_word))
+        .withColumn("shape", F.explode("shapes"))
+        .where((begin >= start) & (begin + F.col("shape.length") <= end))
+        .select("doc_id", hidden, begin.cast("int").alias("start_pos"), "shape.length")
+    )
 
-    hidden_values = F.array_distinct(excerpts(F.col("text"), F.filter("spans", long_enough)).matched)
+    # Each place is read with one more character on either side, which must be no letter or number.
+    padded = docs.withColumn("text", F.concat(F.lit(" "), F.make_valid_utf8("text"), F.lit(" ")))
+    margins = F.concat(F.left(matched, F.lit(1)), F.right(matched, F.lit(1)))
     return (
-        settled.withColumn("hidden_values", hidden_values)
-        .select("doc_id", F.inline(search_gaps("text", "hidden_values", "gaps.start_pos", "gaps.end_pos")))
-        .groupBy("doc_id", "hidden_value")
-        .agg(F.count("*").cast("int").alias("leaks"), F.min("position").alias("first_pos"))
+        with_matched(places.withColumn("end_pos", start + F.col("length") + 2), padded)
+        .where(hidden | ~margins.rlike(ALPHANUMERIC))
+        .groupBy("doc_id", F.substring(matched, 2, F.col("length")).alias("hidden_value"))
+        .agg(
+            F.count_if(~hidden).cast("int").alias("leaks"),
+            F.min(F.when(~hidden, start)).alias("first_pos"),
+            F.max(hidden).alias("hidden"),
+        )
+        .where(hidden & (F.col("leaks") > 0))
+        .drop("hidden")
     )
 
 
@@ -160,7 +173,8 @@ def url_host_report(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Comment authors and companies that the tickets name and the dictionaries lack, so the lists can be updated."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
-    docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    # The time rides along in the id, which saves joining it back.
+    docs = spread(tickets, "doc_id").select(F.struct("doc_id", "modified_at").alias("doc_id"), "text")
     word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
     accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
     companies = spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies.parquet")
@@ -175,13 +189,17 @@ def dictionary_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     in_text = Window.partitionBy("doc_id").orderBy(F.when(listed, start).otherwise(end - 1))
     clear_of_listed = F.coalesce(F.max(F.when(listed, end)).over(in_text) <= start, F.lit(True))
 
-    known = accounts.select(F.lit("username").alias("kind"), F.lower("username").alias("value"))
-    return (
+    ensure_checkpoint_dir(spark)
+    mentions = (
         findings.withColumn("kind", F.when(poster, "username").when(suffix & clear_of_listed, "company"))
         .dropna(subset="kind")
-        .select("doc_id", "kind", F.lower("matched").alias("value"))
-        .join(tickets.select("doc_id", "modified_at").distinct(), "doc_id")
-        .join(known, ["kind", "value"], "left_anti")
+        .select("doc_id.*", "start_pos", "kind", F.lower("matched").alias("value"))
+        .checkpoint()
+    )
+    known = accounts.select(F.lower("username").alias("value"))
+    return (
+        join_skewed(mentions.where(F.col("kind") == "username"), known, "value", "left_anti")
+        .unionByName(mentions.where(F.col("kind") == "company"))
         .groupBy("kind", F.regexp_extract("value", f"{ALPHANUMERIC}(?s:.*{ALPHANUMERIC})?", 0).alias("candidate"))
         .agg(
             F.count("*").alias("mentions"),

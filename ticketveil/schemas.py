@@ -33,6 +33,12 @@ COMPANIES = "company string"
 PROJECTS = "open_no int, project_code string"
 WORD_LISTS = "kind string, entry string"
 
+# The valid phone numbers of some countries, one row per range and way to dial it.
+NUMBERING_PLANS = "region string, calling_code string, trunk_prefix string, number_pattern string"
+
+# Pretrained vectors of lower-case words.
+WORD_VECTORS = "word string, vector array<float>"
+
 # Any other text collection, with one row per doc_id.
 DOCUMENTS = "doc_id bigint, text string"
 

@@ -1,9 +1,11 @@
 """A centre's accounts, client companies, project codes and word lists, from CSV files to the detectors' lexicon."""
 
 import json
-from collections.abc import Collection
+import zipfile
+from collections.abc import Collection, Sequence
 from functools import cached_property, reduce
 from importlib import resources
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +24,11 @@ PROJECTS_FILE = "projects.csv"
 WORD_LISTS_FILE = "word_lists.csv"
 PROJECT_HEADER = "Project Code"
 
-# Word lists that are short, hand-kept settings. Rules take them as literals; all others are joined.
+# The word lists that hold the centre's settings. Like all lists they are joined, and may have any length.
 SETTING_KINDS = ("allow_email", "allow_phone", "allow_user", "allow_address", "home_host", "tld", "file_ext")
-MAX_SETTINGS = 50_000
+
+# Where a Java runtime keeps the Public Suffix List, as an archive with one member per top-level domain.
+SUFFIX_ARCHIVE = "lib/security/public_suffix_list.dat"
 
 # The legal forms that end a company's name, and what stands for any other word in their place.
 LEGAL_SUFFIXES = ("inc", "llc", "co", "ltd")
@@ -40,6 +44,19 @@ _BYTES_PER_ROW = 48
 # The sieve grows with the lexicon up to 32 MiB. Beyond that it only lets more candidates through.
 MAX_SIEVE_WORDS = 1 << 22
 
+# In a join by shuffle, the mentions of one term are spread over this many keys.
+LOOKUP_SALTS = 4096
+
+
+def terms_of(kind: str, values: Column) -> Column:
+    """An array of values as terms of one kind, in the lexicon's spelling."""
+    return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
+
+
+def has_listed(kind: str) -> Column:
+    """Whether :meth:`Lexicon.look_up` found a term of this kind."""
+    return F.exists("listed", lambda term: term.startswith(f"{kind}:"))
+
 
 class Lexicon(NamedTuple):
     """Dictionary terms, ready to be looked up.
@@ -55,6 +72,32 @@ class Lexicon(NamedTuple):
     fits_broadcast: bool
     sieve: np.ndarray
 
+    def look_up(self, rows: DataFrame, key: Sequence[str], terms: Column) -> DataFrame:
+        """One row per ``key``, with the array ``listed`` of those of its ``terms`` that are in the lexicon.
+
+        Rows that share a key must be copies. A row's other columns travel with its first term only,
+        so that a long text with many terms is not repeated for each.
+        """
+        payload = F.array(F.struct(*rows.drop(*key).columns)).alias("payload")
+        asking = rows.select(*key, F.inline_outer(F.arrays_zip(payload, F.coalesce(terms, F.array()).alias("term"))))
+        is_answer = F.col("term") == F.col("entry")
+        if self.fits_broadcast:
+            answered = asking.join(F.broadcast(self.terms), is_answer, "left")
+        else:
+            # However often a term is mentioned, it meets the lexicon once per salt, and its answer returns by salt.
+            ensure_checkpoint_dir(rows.sparkSession)
+            asking = asking.withColumn("salt", F.pmod(F.hash(*key), LOOKUP_SALTS)).distinct().checkpoint()
+            questions = asking.select("term", "salt").toDF("entry", "entry_salt").distinct()
+            answers = questions.join(self.terms.hint("merge"), "entry", "left_semi").hint("merge")
+            answered = asking.join(answers, is_answer & (F.col("salt") == F.col("entry_salt")), "left")
+        # A set takes the payload once, where first() would copy it again for every term that is found.
+        return (
+            answered.where(F.col("payload").isNotNull() | F.col("entry").isNotNull())
+            .groupBy(*key)
+            .agg(F.collect_set("payload")[0].alias("payload"), F.collect_set("entry").alias("listed"))
+            .select(*key, "payload.*", "listed")
+        )
+
 
 class Dictionaries:
     """The lists that detectors consult, each cleaned into a table of ``entry`` rows. One that is left out is empty.
@@ -87,6 +130,9 @@ class Dictionaries:
         self.full_names = entries(user_accounts, "full_name")
         self.companies = entries(companies, "company")
         self.project_codes = entries(projects, "project_code")
+        self._settings = word_lists.where(F.col("kind").isin(*SETTING_KINDS) & F.col("entry").isNotNull()).withColumn(
+            "entry", F.when(F.col("kind") == "allow_address", F.lower("entry")).otherwise(F.col("entry"))
+        )
         self._lexicons: dict[frozenset[str], Lexicon] = {}
 
     def catalogue(self) -> DataFrame:
@@ -102,19 +148,49 @@ class Dictionaries:
         )
 
     @cached_property
-    def settings(self) -> dict[str, list[str]]:
-        """The sorted entries of each of the ``SETTING_KINDS``."""
-        settings = self.word_lists.where(F.col("kind").isin(*SETTING_KINDS)).select("kind", "entry")
-        rows = settings.dropna().distinct().take(MAX_SETTINGS + 1)
-        if len(rows) > MAX_SETTINGS:
-            raise ValueError(f"the lists {', '.join(SETTING_KINDS)} may hold {MAX_SETTINGS} entries in all")
-        return {kind: sorted(row.entry for row in rows if row.kind == kind) for kind in SETTING_KINDS}
+    def entry_sizes(self) -> dict[str, list[int]]:
+        """The distinct sizes in bytes of the entries of each setting and of the vocabulary.
+
+        There are few of them however long a list is: n sizes take entries of n² / 2 bytes in all.
+        """
+        vocabulary = self.word_lists.where((F.col("kind") == "vocabulary") & F.col("entry").isNotNull())
+        found = self._settings.unionByName(vocabulary).groupBy("kind").agg(F.collect_set(F.octet_length("entry")))
+        return {kind: [] for kind in (*SETTING_KINDS, "vocabulary")} | dict(found.collect())
+
+    def contained_terms(self, kind: str, text: Column) -> Column:
+        """Every part of a text that is as long as some entry of a setting, so that containment is an equi-join."""
+
+        def parts(data: Column, size: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.length(data) - size + 1, F.lit(1)))
+            return F.transform(starts, lambda start: F.substring(data, start, size).cast("string"))
+
+        # Bytes are cut in constant time. As the argument of a lambda, they are computed only once.
+        sizes = F.lit(self.entry_sizes[kind]).cast("array<int>")
+        by_size = F.transform(F.array(text.cast("binary")), lambda data: F.transform(sizes, lambda n: parts(data, n)))
+        return terms_of(kind, F.flatten(by_size[0]))
+
+    def public_terms(self, entity_type: str, text: Column) -> Column:
+        """The terms of which one is listed if a finding is the centre's own address, phone number or account.
+
+        A phone number need only contain an allowed one, so that a country code makes no difference.
+        """
+        if entity_type == "EMAIL_ADDRESS":
+            return terms_of("allow_email", F.array(F.lower(text)))
+        if entity_type == "USERNAME":
+            return terms_of("allow_user", F.array(text))
+        if entity_type == "PHONE_NUMBER":
+            return self.contained_terms("allow_phone", F.regexp_replace(text, "[^0-9]+", ""))
+        if entity_type == "ADDRESS":
+            return self.contained_terms("allow_address", F.lower(text))
+        raise ValueError(f"{entity_type} has no allow list")
 
     def _terms(self, name: str) -> DataFrame:
         """A list's entries in the spellings under which detectors look them up."""
         entry = F.col("entry")
         if name == "vocabulary":
             return self.word_lists.where(F.col("kind") == "vocabulary").select(F.concat(F.lit("word:"), entry))
+        if name == "settings":
+            return self._settings.select(F.concat("kind", F.lit(":"), entry))
         if name == "usernames":
             spellings = F.array(F.concat(F.lit("username:"), entry), F.concat(F.lit("any_case:"), F.lower(entry)))
             return self.usernames.select(F.explode(spellings))
@@ -147,7 +223,7 @@ class Dictionaries:
     def lexicon(self, names: Collection[str]) -> Lexicon:
         """The lexicon of some lists, computed and measured once.
 
-        The lists are ``vocabulary``, ``usernames``, ``full_names``, ``companies`` and ``project_codes``.
+        The lists are ``settings``, ``vocabulary``, ``usernames``, ``full_names``, ``companies`` and ``project_codes``.
         """
         wanted = frozenset(names)
         if wanted in self._lexicons:
@@ -175,6 +251,36 @@ class Dictionaries:
         return self._lexicons[wanted]
 
 
+def default_word_lists(spark: SparkSession) -> DataFrame:
+    """The built-in ``kind`` and ``entry`` rows: top-level domains, file extensions and common English words.
+
+    All registered domains come from the Public Suffix List that ships with the Java runtime, so they need no
+    network and are as recent as that runtime. Internationalized ones are given in both spellings.
+    """
+    built_in = json.loads(resources.files(__package__).joinpath("default_word_lists.json").read_text())
+    with zipfile.ZipFile(Path(spark.sparkContext.getSystemProperty("java.home"), SUFFIX_ARCHIVE)) as archive:
+        domains = archive.namelist()
+    built_in["tld"] = domains + [f"xn--{name.encode('punycode').decode()}" for name in domains if not name.isascii()]
+    rows = [{"kind": kind, "entry": entry} for kind, entries in built_in.items() for entry in entries]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def complete_word_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The centre's word lists, and as ``added`` rows the top-level domains and common words that they lack.
+
+    Without a domain, e-mail addresses under it stay readable. Without a common word, an account of that name
+    hides the word in every ticket.
+    """
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    defaults = default_word_lists(spark).where(F.col("kind").isin("tld", "common_word"))
+    return (
+        word_lists.withColumn("added", F.lit(False))
+        .unionByName(defaults.withColumn("added", F.lit(True)))
+        .groupBy("kind", "entry")
+        .agg(F.every("added").alias("added"))
+    )
+
+
 def read_dictionaries(spark: SparkSession, folder: str | None, accounts_header: bool = False) -> Dictionaries:
     """Load the CSV files in a folder, if any. Each is optional; without word lists, the built-in ones apply."""
     present = folder_entries(spark, folder) if folder else []
@@ -208,7 +314,5 @@ def read_dictionaries(spark: SparkSession, folder: str | None, accounts_header:
     if WORD_LISTS_FILE in present:
         word_lists = spark.read.schema(schemas.WORD_LISTS).csv(f"{folder}/{WORD_LISTS_FILE}", header=True, **quoted)
     else:
-        built_in = json.loads(resources.files(__package__).joinpath("default_word_lists.json").read_text())
-        rows = [{"kind": kind, "entry": entry} for kind, entries in built_in.items() for entry in entries]
-        word_lists = spark.createDataFrame(pa.Table.from_pylist(rows))
+        word_lists = default_word_lists(spark)
     return Dictionaries(word_lists, accounts, companies, projects)
