@@ -67,6 +67,8 @@ ANNOTATION_ENTRIES = [
     ),
     ["three parts", {"entities": []}, 1],
     {"text": "an object"},
+    '["an entry as a string", {"entities": []}]',
+    ['"quoted" \\', {"entities": [[0, 1, ""]]}],
     None,
     ["Jane Roe wrote", {"entities": [[5, 8, "client_name"]]}],
 ]
@@ -130,6 +132,7 @@ def odd_rows(seed=7, count=120):
         document + " x",
         document[:-5],
         f"{document},{document}",
+        f'{document},""]',
         "[]",
         '{"annotations": {}}',
         " ",

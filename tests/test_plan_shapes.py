@@ -35,7 +35,42 @@ def test_texts_are_read_once_and_nothing_is_gathered_in_one_place(spark, help_de
     assert plan.count(f"/{table}.parquet") == 1
     assert len(re.findall("MapInArrow|ArrowEvalPython", plan)) == python_steps
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
-    assert all("listed" in join for join in re.findall("BroadcastHashJoin .*", plan))
+    assert all("entry" in join for join in re.findall("BroadcastHashJoin .*", plan))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [detection.detect_ssns, detection.detect_urls, detection.extract_urls, detection.scan_custom_patterns],
+    ids=attrgetter("__name__"),
+)
+def test_detection_alone_searches_straight_from_the_scan(spark, help_desk, capsys, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    below_search = executed_plan(query(session, help_desk.folder), capsys).split("MapInArrow")[1].split("FileScan")[0]
+    assert not re.search("Exchange|Sort|Aggregate", below_search)
+
+
+def test_leak_scan_sends_the_texts_to_python_only_to_analyze_them(spark, help_desk, capsys):
+    plan = executed_plan(reports.residual_leak_scan(spark, help_desk.folder), capsys)
+    assert len(re.findall("MapInArrow|EvalPython", plan)) == 1 and not re.search(r"partitioning\(.*word#", plan)
+
+
+def test_an_upsert_reads_only_its_batch(spark, help_desk, capsys, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+
+    def explain(rows, *arguments, **options):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+
+    monkeypatch.setattr(anonymization, "commit_batch", explain)
+    anonymization.upsert_anonymized_tickets(session, help_desk.folder)
+    lines = plans[0].splitlines()
+    ticket_scans = [line for line in lines if "/tickets.parquet" in line]
+    assert ticket_scans
+    assert all("GreaterThanOrEqual(arrived_at" in line and "LessThan(arrived_at" in line for line in ticket_scans)
+    span_scan = next(number for number, line in enumerate(lines) if "/model_spans.parquet" in line)
+    assert "LeftSemi" in next(line for line in lines[span_scan::-1] if re.search("Join|Aggregate|Exchange", line))
 
 
 def test_evaluation_tokenizes_after_its_last_shuffle(spark, help_desk, capsys):

@@ -12,15 +12,16 @@ from ticketveil.sources.storage import commit_batch, committed_rows
 from ticketveil.streaming import drop_folders
 
 
+def commit_and_crash(new_rows, table, *arguments, **options):
+    commit_batch(new_rows, table, *arguments, **options)
+    if not table.endswith("/salt"):
+        raise RuntimeError("stopped")
+
+
 @pytest.fixture
 def deliver(spark, help_desk, monkeypatch, tmp_path):
     """Feeds a table to a job, shuffled and in two overlapping parts, with a crash between storing and checkpointing."""
 
-    def commit_and_crash(new_rows, table, *arguments, **options):
-        commit_batch(new_rows, table, *arguments, **options)
-        if not table.endswith("/salt"):
-            raise RuntimeError("stopped")
-
     def run(table_name, start, *arguments):
         table = pq.read_table(f"{help_desk.folder}/{table_name}.parquet")
         order = random.Random(5).sample(range(len(table)), len(table))
@@ -34,6 +35,7 @@ def deliver(spark, help_desk, monkeypatch, tmp_path):
 
         pq.write_table(table.take(pa.array(order[len(order) // 2 :])), drop / "2.parquet")
         start(spark, str(drop), output, *arguments).awaitTermination()
+        assert any(tmp_path.glob("job/checkpoint/state/**/*.zip")), "the state is not kept by RocksDB"
         return output
 
     return run
@@ -80,3 +82,24 @@ def test_plain_files_can_be_dropped(spark, analyzer, tmp_path):
         spark.read.parquet(f"{output}/anonymized").drop("doc_id", "batch"),
         [("a b/one.anonymized.txt", 1, "mine is <US_SSN>"), (None, 0, None)],
     )
+
+
+def test_every_version_of_every_plain_file_counts_once_across_restarts(spark, analyzer, monkeypatch, tmp_path):
+    def run():
+        drop_folders.start_anonymization(spark, str(drop), output, analyzer, ["US_SSN"], True).awaitTermination()
+
+    drop, output = tmp_path / "drop", f"{tmp_path}/job"
+    drop.mkdir()
+    for name, text in {"a.txt": "first", "_b.txt": "under", ".c.txt": "dot", "d.txt": ""}.items():
+        (drop / name).write_text(text)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(drop_folders, "commit_batch", commit_and_crash)
+        run()
+    run()
+    (drop / "a.txt").write_text("again")
+    for _ in range(2):
+        run()
+    stored = spark.read.parquet(f"{output}/anonymized")
+    assert_same(stored.select("anonymized_text"), [("first",), ("under",), ("dot",), ("",), ("again",)])
+    assert stored.select("doc_id").distinct().count() == 5
+    assert not any(b"a.txt" in path.read_bytes() for path in tmp_path.glob("job/checkpoint/**/*") if path.is_file())

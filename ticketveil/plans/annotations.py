@@ -17,8 +17,6 @@ from ticketveil.functions.offsets import tokenize
 from ticketveil.functions.text import NOT_BLANK, count_leading, excerpts, split_before, token_labels
 from ticketveil.schemas import ANNOTATION_ALIGNMENT
 from ticketveil.sources.storage import (
-    commit_batch,
-    committed_rows,
     ensure_checkpoint_dir,
     folder_entries,
     publishing,
@@ -37,6 +35,15 @@ DEFAULT_SHARES = (0.8, 0.1, 0.1)
 # Texts that the tool saves for the gaps between tickets.
 FILLER_TEXTS = ("", "\n")
 
+# A string in JSON, the mark that is put at its start, and a parser that is strict but has no limits on size.
+JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+STRING_MARK = "s"
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
 # What is trimmed from the ends of a labelled range. Tabs stay.
 PADDING = " \n\r"
 
@@ -57,31 +64,33 @@ def parse_entries(files: DataFrame) -> DataFrame:
     """One row per entry of each file's ``content``, or a single row for a bad file.
 
     A file is ``{"annotations": [[text, {"entities": [[start, end, label], ...]}], ...]}``. Its arrays
-    mix types, so it is read as a variant. That also keeps a number from passing as a text, and one
-    malformed entry from spoiling its neighbours.
+    mix types, and one malformed entry must not spoil its neighbours. So it is cut level by level, each
+    part staying JSON text until its turn. Read that way, the number 12 and the string "12" look alike,
+    which is why every string first gets a mark. Of a repeated key, the last counts.
 
     The file's other columns stay; ``entry_index``, ``text``, ``entities`` and ``problem`` are added.
     ``problem`` is null for a sample, and otherwise says why the file or entry is set aside.
     """
 
-    def typed(parts: Column, place: int, data_type: str, *json_types: str) -> Column:
-        value = F.get(parts, place)
-        return F.when(F.schema_of_variant(value).isin(*json_types), F.try_variant_get(value, "$", data_type))
+    def member(value: Column, name: str, data_type: str) -> Column:
+        parsed = F.from_json(value, f"{STRING_MARK}{name} {data_type}", JSON_OPTIONS)
+        return F.when(value.startswith("{"), parsed[STRING_MARK + name])
+
+    def string(value: Column) -> Column:
+        return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(len(STRING_MARK) + 1)))
 
     def entity(parts: Column) -> Column:
-        fields = F.struct(
-            typed(parts, 0, "int", "BIGINT", "STRING").alias("start_pos"),
-            typed(parts, 1, "int", "BIGINT", "STRING").alias("end_pos"),
-            typed(parts, 2, "string", "STRING").alias("label"),
-        )
+        start, end = (F.coalesce(string(parts[place]), parts[place]).try_cast("int") for place in (0, 1))
+        fields = F.struct(start.alias("start_pos"), end.alias("end_pos"), string(parts[2]).alias("label"))
         return F.when(F.array_size(parts) == 3, fields)
 
     def is_malformed(parsed: Column) -> Column:
         return parsed.start_pos.isNull() | parsed.end_pos.isNull() | parsed.label.isNull()
 
-    # The parser stops after the first value. Inside an array it also sees what trails that value.
+    # The parser stops after the first value. Inside an array, only an unmarked string may follow that value.
     content = F.col("content")
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), content, F.lit(",0]"))), "$", "array<variant>")
+    marked = F.regexp_replace(content, JSON_STRING, f'"{STRING_MARK}$1')
+    wrapped = F.from_json(F.concat(F.lit("["), marked, F.lit(',""]')), "array<string>", JSON_OPTIONS)
     file_problem = (
         F.when(content.isNull(), "unreadable_file")
         .when(~content.rlike(NOT_BLANK), "empty_file")
@@ -95,18 +104,17 @@ def parse_entries(files: DataFrame) -> DataFrame:
         .when(F.exists(entities, is_malformed), "malformed_entity")
         .when(text.isin(*FILLER_TEXTS), "empty_text")
     )
-    listed = F.try_variant_get(F.get(parts, 1), "$.entities", "array<array<variant>>")
     kept = files.drop("content").columns
     return (
         files.withColumn("wrapped", wrapped)
-        .withColumn("document", F.when(F.array_size("wrapped") == 2, F.get("wrapped", 0)))
-        .withColumn("entries", F.try_variant_get("document", "$.annotations", "array<variant>"))
+        .withColumn("document", F.when(F.get("wrapped", 1) == "", F.get("wrapped", 0)))
+        .withColumn("entries", member(F.col("document"), "annotations", "array<string>"))
         .withColumn("problem", file_problem)
         .select(*kept, "problem", F.posexplode_outer("entries").alias("entry_index", "entry"))
         .where(F.col("entry_index").isNotNull() | F.col("problem").isNotNull())
-        .withColumn("parts", F.try_variant_get("entry", "$", "array<variant>"))
-        .withColumn("text", typed(parts, 0, "string", "STRING"))
-        .withColumn("entities", F.transform(listed, entity))
+        .withColumn("parts", F.from_json("entry", "array<string>", JSON_OPTIONS))
+        .withColumn("text", string(F.get(parts, 0)))
+        .withColumn("entities", F.transform(member(F.get(parts, 1), "entities", "array<array<string>>"), entity))
         .select(*kept, "entry_index", "text", "entities", F.coalesce("problem", entry_problem).alias("problem"))
     )
 
@@ -126,7 +134,7 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataF
     return placed.withColumn(name, number), starts[-1]
 
 
-def import_annotations(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:
+def read_annotation_files(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:
     """The samples of the JSON files that match a glob, numbered by file name and place in the file.
 
     What is set aside is written to ``rejected_folder`` with its reason.
@@ -427,13 +435,18 @@ def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert(
-    spark: SparkSession, pattern: str, output_folder: str, shares: Sequence[float] = DEFAULT_SHARES, seed: int = 0
+    spark: SparkSession,
+    pattern: str,
+    output_folder: str,
+    shares: Sequence[float] = DEFAULT_SHARES,
+    seed: int = 0,
+    fresh_split: bool = False,
 ) -> str:
     """Turn annotation files into the cleaned sets ``all``, ``training``, ``dev`` and ``test``, and give their folder.
 
     Each run writes a new ``conversion=<n>`` folder, which also holds what was ``rejected``, an
-    ``audit`` of the labels that cleaning changed, and the ``label_distribution``. The ``manifest``
-    beside it is shared by all runs: a sample keeps its split, and only new samples are drawn.
+    ``audit`` of the labels that cleaning changed, the ``label_distribution`` and the split's ``manifest``.
+    A sample keeps its split from the run before and only new ones are drawn, unless a ``fresh_split`` is asked for.
     """
     check_shares(shares)
     number = max(map(int, folder_entries(spark, output_folder, "conversion=")), default=0) + 1
@@ -442,13 +455,13 @@ def convert(
     key, manifest_schema = ["file_name", "entry_index"], "file_name string, entry_index int, split_name string"
 
     with publishing(spark, folder) as draft:
-        samples = import_annotations(spark, pattern, f"{draft}/rejected")
+        samples = read_annotation_files(spark, pattern, f"{draft}/rejected")
 
-        saved = committed_rows(spark, f"{output_folder}/manifest", manifest_schema)
+        earlier = [] if fresh_split or number == 1 else [f"{output_folder}/conversion={number - 1}/manifest"]
+        saved = spark.read.schema(manifest_schema).parquet(*earlier)
         unlisted = samples.select(*key).join(saved, key, "left_anti")
-        if not unlisted.isEmpty():
-            commit_batch(draw_split(unlisted, shares, seed), f"{output_folder}/manifest")
-        manifest = committed_rows(spark, f"{output_folder}/manifest", manifest_schema)
+        saved.unionByName(draw_split(unlisted, shares, seed)).write.parquet(f"{draft}/manifest")
+        manifest = spark.read.schema(manifest_schema).parquet(f"{draft}/manifest")
 
         entities = F.arrays_zip(*[F.col("gold")[field].alias(field) for field in ("start_pos", "end_pos", "label")])
         converted = (
@@ -479,3 +492,53 @@ def convert(
 
     logger.info("wrote the data sets and their reports to %s", folder)
     return folder
+
+
+def import_annotations(
+    spark: SparkSession, folder: str, output_folder: str | None = None, fresh_split: bool = True, seed: int = 0
+) -> DataFrame:
+    """Merge the newly saved annotation files into the annotated tickets, and tell where each sample now belongs.
+
+    The new ``output_folder`` is the corpus's next version: ``annotated_tickets.parquet`` and
+    ``split_manifest.parquet`` there replace the saved ones, which stay untouched. It also holds what was
+    ``rejected``, and the cleaned sets ``all``, ``training``, ``dev`` and ``test``. New samples get ids above any that
+    was ever used. A ``fresh_split`` is drawn over all samples; otherwise only unlisted samples are drawn.
+    """
+    files = spark.read.schema(schemas.ANNOTATION_FILES).parquet(f"{folder}/annotation_files.parquet")
+    annotated = spark.read.schema(schemas.ANNOTATED_TICKETS).parquet(f"{folder}/annotated_tickets.parquet")
+    saved = spark.read.schema(schemas.SPLIT_MANIFEST).parquet(f"{folder}/split_manifest.parquet")
+    output_folder = output_folder or scratch_folder(spark, "corpus")
+
+    ensure_checkpoint_dir(spark)
+    entries = parse_entries(spread(files, "file_name").drop("saved_at")).checkpoint()
+    accepted = entries.where(F.col("problem").isNull()).drop("problem")
+    numbered, _ = number_rows(accepted, "sample_id", "file_name", "entry_index")
+    used_ids = annotated.select("sample_id").unionByName(saved.select("sample_id"))
+    next_id = used_ids.agg(F.coalesce(F.max("sample_id") + 1, F.lit(0))).first()[0]
+    added = numbered.withColumn("sample_id", F.col("sample_id") + next_id)
+    corpus = annotated.unionByName(added, allowMissingColumns=True)
+
+    with publishing(spark, output_folder) as draft:
+        rejected = entries.where(F.col("problem").isNotNull()).select("file_name", "entry_index", "problem")
+        rejected.hint("rebalance").write.parquet(f"{draft}/rejected")
+        corpus.write.parquet(f"{draft}/annotated_tickets.parquet")
+
+        ids = corpus.select("sample_id")
+        kept = saved.limit(0) if fresh_split else saved.join(ids, "sample_id", "left_semi")
+        drawn = draw_split(ids.join(kept, "sample_id", "left_anti"), seed=seed)
+        kept.unionByName(drawn).write.parquet(f"{draft}/split_manifest.parquet")
+
+        manifest = spark.read.schema(schemas.SPLIT_MANIFEST).parquet(f"{draft}/split_manifest.parquet")
+        assigned = corpus.repartition(task_count(spark), "sample_id").join(manifest.hint("merge"), "sample_id")
+        entities = F.arrays_zip(*[F.col("gold")[field].alias(field) for field in ("start_pos", "end_pos", "label")])
+        cleaned = clean_labels(assigned).select("sample_id", "split_name", "text", entities.alias("entities"))
+        cleaned.write.parquet(f"{draft}/{ALL}")
+        for name in SPLIT_NAMES:
+            spark.read.parquet(f"{draft}/{ALL}").where(F.col("split_name") == name).write.parquet(f"{draft}/{name}")
+
+    return (
+        spark.read.parquet(f"{output_folder}/annotated_tickets.parquet")
+        .select("sample_id", "file_name", "entry_index", F.zeroifnull(F.array_size("entities")).alias("entity_count"))
+        .join(saved.withColumnRenamed("split_name", "previous_split"), "sample_id", "left")
+        .join(spark.read.parquet(f"{output_folder}/split_manifest.parquet"), "sample_id")
+    )

@@ -1,6 +1,9 @@
 """Replaces personal data by placeholders such as ``<PERSON>``: in tables, in folders of files and in bulk exports."""
 
+import logging
+import posixpath
 from collections.abc import Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,13 +17,14 @@ from ticketveil.sources.dictionaries import Dictionaries
 from ticketveil.sources.storage import (
     commit_batch,
     committed_rows,
-    ensure_checkpoint_dir,
     hadoop_path,
     scratch_folder,
     spread,
     task_count,
 )
-from ticketveil.sources.text_files import list_files, read_texts, write_texts
+from ticketveil.sources.text_files import list_files, read_pinned, write_texts
+
+logger = logging.getLogger(__name__)
 
 # Detectors that suit any text, since they need no list of accounts, companies or projects.
 GENERAL_PURPOSE = ("detect_emails", "detect_phones", "detect_ssns", "detect_ip_addresses", "detect_name_number_ids")
@@ -36,6 +40,9 @@ HTML_ESCAPES = {"<": "&lt;", ">": "&gt;", "\n": "<br>"}
 
 ANONYMIZED_TICKETS = "path string, doc_id bigint, modified_at timestamp, anonymized_text string"
 
+# A batch of up to this many deliveries has its keys broadcast, at eight bytes each.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def anonymize(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Settle the spans, which must lie within their texts, and replace each by its type in angle brackets.
@@ -153,32 +160,67 @@ def anonymize_ticket_folder(
     A file that is missing or unreadable gets the ``status`` ``missing``, and the job goes on.
     """
     _check_apart(spark, input_folder, output_folder)
-    ensure_checkpoint_dir(spark)
     if manifest is None:
         manifest = list_files(spark, input_folder).withColumn("doc_id", F.col("path"))
+    return _anonymize_files(manifest, input_folder, output_folder, analyzer, entities, model_spans)
+
 
-    # Spans are only valid for the very text they were found in, even if a file changes meanwhile.
-    docs = read_texts(manifest.select("path", "doc_id"), input_folder).checkpoint()
+def anonymize_ticket_file(
+    spark: SparkSession, path: str, analyzer: Analyzer, entities: Collection[str] = ANONYMIZED_TYPES
+) -> str:
+    """Write an anonymized copy beside one file, and give the copy's path."""
+    folder, name = posixpath.split(path)
+    manifest = spark.range(1).select(F.lit(name).alias("path"), F.col("id").alias("doc_id"))
+    outcome = _anonymize_files(manifest, folder or ".", folder or ".", analyzer, entities).first()
+    if outcome.status == "missing":
+        raise FileNotFoundError(f"{path} is missing or not UTF-8")
+    return posixpath.join(folder, outcome.out_path)
+
+
+def _anonymize_files(
+    manifest: DataFrame,
+    input_folder: str,
+    output_folder: str,
+    analyzer: Analyzer,
+    entities: Collection[str],
+    model_spans: DataFrame | None = None,
+) -> DataFrame:
+    files, _ = read_pinned(manifest.select("path", "doc_id"), input_folder)
+    # Behind an aggregation, searching and replacing see the same plan, and so share one reading and one shuffle.
+    docs = (
+        files.repartition(task_count(manifest.sparkSession), "doc_id")
+        .groupBy("doc_id", "path")
+        .agg(F.first("text").alias("text"))
+    )
     readable = F.col("anonymized_text").isNotNull()
-    report = (
-        anonymize(docs, analyzer.spans(docs, entities, model_spans))
-        .select(
-            "path",
-            "doc_id",
-            F.when(readable, F.regexp_replace("path", *OUTPUT_NAME)).alias("out_path"),
-            F.when(readable, "written").otherwise("missing").alias("status"),
-            "replaced",
-            "anonymized_text",
-        )
-        .checkpoint()
+    copies = anonymize(docs, analyzer.spans(docs, entities, model_spans)).select(
+        F.col("path").alias("input_path"),
+        "doc_id",
+        F.when(readable, F.regexp_replace("path", *OUTPUT_NAME)).alias("path"),
+        F.when(readable, "written").otherwise("missing").alias("status"),
+        "replaced",
+        F.col("anonymized_text").alias("text"),
     )
-    write_texts(report.where(readable).select("out_path", "anonymized_text").toDF("path", "text"), output_folder)
-    return report
+    return write_texts(copies, output_folder).toDF("path", "doc_id", "out_path", "status", "replaced")
 
 
-def split_export_folder(spark: SparkSession, input_folder: str) -> DataFrame:
-    """One row per ticket of each bulk export: its ``piece_index`` and ``start_pos`` there, and its unchanged text."""
-    exports = read_texts(list_files(spark, input_folder), input_folder).toDF("file_name", "content")
+def _read_exports(spark: SparkSession, input_folder: str, rejected_path: str | None) -> DataFrame:
+    """``file_name`` and ``content`` of the exports. Unreadable ones are also written to a table, with the reason."""
+    exports, unreadable = read_pinned(list_files(spark, input_folder).select("path"), input_folder)
+    if (count := unreadable.count()) or rejected_path:
+        rejected_path = rejected_path or scratch_folder(spark, "rejected")
+        unreadable.withColumnRenamed("path", "file_name").write.parquet(rejected_path)
+    if count:
+        logger.warning("%d exports are unreadable; %s lists them", count, rejected_path)
+    return exports.toDF("file_name", "content")
+
+
+def split_export_folder(spark: SparkSession, input_folder: str, rejected_path: str | None = None) -> DataFrame:
+    """One row per ticket of each bulk export: its ``piece_index`` and ``start_pos`` there, and its unchanged text.
+
+    Unreadable exports are listed with their ``problem`` in the new table ``rejected_path``.
+    """
+    exports = _read_exports(spark, input_folder, rejected_path)
     earlier = Window.partitionBy("file_name").orderBy("piece_index").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("text") + len(TICKET_DELIMITER)).over(earlier), F.lit(0))
     return (
@@ -194,15 +236,16 @@ def anonymize_export_folder(
     output_folder: str,
     analyzer: Analyzer,
     entities: Collection[str] = ANONYMIZED_TYPES,
+    rejected_path: str | None = None,
 ) -> DataFrame:
     """Write an anonymized copy of each bulk export, with its delimiters intact, and report on every one.
 
     Pieces are analyzed as texts of their own, spread over the cluster, so that no finding or context
-    reaches across a delimiter and a large export holds up no single task.
+    reaches across a delimiter and a large export holds up no single task. Unreadable exports are listed
+    with their ``problem`` in the new table ``rejected_path``.
     """
     _check_apart(spark, input_folder, output_folder)
-    ensure_checkpoint_dir(spark)
-    exports = read_texts(list_files(spark, input_folder), input_folder).toDF("file_name", "content").checkpoint()
+    exports = _read_exports(spark, input_folder, rejected_path)
 
     pieces = F.posexplode_outer(F.split("content", TICKET_DELIMITER)).alias("piece_index", "text")
     docs = (
@@ -223,7 +266,7 @@ def anonymize_export_folder(
         .checkpoint()
     )
     copies = report.select(F.regexp_replace("file_name", *OUTPUT_NAME), "anonymized_content").toDF("path", "text")
-    write_texts(copies.dropna(), output_folder)
+    write_texts(copies, output_folder)
     return report
 
 
@@ -252,7 +295,20 @@ def upsert_batch(
     """
     spark = deliveries.sparkSession
     version = F.struct("modified_at", "doc_id")
-    stored = committed_rows(spark, table, ANONYMIZED_TICKETS).groupBy("path").agg(F.max(version).alias("stored"))
+    size, lowest, highest = deliveries.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
+    strategy = "broadcast" if size <= MAX_BROADCAST_KEYS else "merge"
+
+    # Stored rows and model spans are cut down to the batch's keys before anything is aggregated.
+    paths, ids = (deliveries.select(F.xxhash64(key).alias("key")).hint(strategy) for key in ("path", "doc_id"))
+    if model_spans is not None:
+        in_range = model_spans.where(F.col("doc_id").between(lowest, highest))
+        model_spans = in_range.join(ids, F.xxhash64("doc_id") == F.col("key"), "left_semi")
+    stored = (
+        committed_rows(spark, table, ANONYMIZED_TICKETS)
+        .join(paths, F.xxhash64("path") == F.col("key"), "left_semi")
+        .groupBy("path")
+        .agg(F.max(version).alias("stored"))
+    )
     news = (
         latest_versions(deliveries.select("path", "doc_id", "modified_at", "text"))
         .join(stored.hint("merge"), "path", "left")
@@ -276,7 +332,9 @@ def upsert_anonymized_tickets(spark: SparkSession, folder: str, table: str | Non
     analyzer, table = Analyzer(dictionaries), table or scratch_folder(spark, "anonymized-tickets")
 
     in_utc = F.convert_timezone(None, F.lit("UTC"), "arrived_at")
-    deliveries = tickets.withColumn("half_year", F.year(in_utc) * 2 + (F.month(in_utc) > 6).cast("int"))
-    for (half_year,) in sorted(deliveries.select("half_year").distinct().collect()):
-        upsert_batch(deliveries.where(F.col("half_year") == half_year), table, analyzer, model_spans=model_spans)
+    half_years = tickets.select(F.year(in_utc) * 2 + (F.month(in_utc) > 6).cast("int")).dropna().distinct()
+    for (half_year,) in sorted(half_years.collect()):
+        start, end = (datetime(n // 2, 1 + n % 2 * 6, 1, tzinfo=UTC) for n in (half_year, half_year + 1))
+        batch = tickets.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+        upsert_batch(batch, table, analyzer, model_spans=model_spans)
     return latest_versions(committed_rows(spark, table, ANONYMIZED_TICKETS))

@@ -1,17 +1,19 @@
 """Streams over drop folders: anonymization, daily counts, alerts on pasted secrets, and the intake of annotations.
 
-Every input counts once, however often it comes or a job restarts. Spark's state store drops the rows
-whose key was seen before. There is no watermark, since a row may come again after any time; the state
-holds the keys only. A micro-batch that is repeated after a failure has the same number and rows, and
-a table stores each number once.
+Every input counts once, however often it comes or a job restarts. A micro-batch that is repeated after
+a failure has the same number and rows, and a table stores each number once.
+
+The drop folder holds Parquet records or, with ``plain_files``, the files themselves. For records, Spark's
+state store drops those whose key was seen before. There is no watermark, since a record may come again
+after any time; the state holds the keys only, on disk. For plain files, the executors list the folder and
+compare it with the table ``deliveries``, so that every version of every file counts, whatever its name or size.
 
 A job keeps its checkpoint and its tables together in its output folder. It runs every ``interval``
-(as in "1 minute"), or without one until it has caught up. The drop folder holds Parquet records or,
-with ``plain_files``, the files themselves.
+(as in "1 minute"), or without one until it has caught up.
 """
 
 import secrets
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,10 @@ from ticketveil.operators.detection import Analyzer
 from ticketveil.plans.annotations import parse_entries
 from ticketveil.plans.anonymization import OUTPUT_NAME, anonymize
 from ticketveil.schemas import ANONYMIZED_TYPES
-from ticketveil.sources.storage import commit_batch, committed_rows, hadoop_path
+from ticketveil.sources.storage import commit_batch, committed_rows, folder_entries
+from ticketveil.sources.text_files import list_files, read_texts
 
+DELIVERIES = "doc_id bigint, path string, modified_at timestamp"
 ANONYMIZED = "doc_id bigint, out_path string, replaced int, anonymized_text string"
 DAILY_COUNTS = "ticket_day date, entity_type string, findings bigint, tickets bigint"
 ALERTS = (
@@ -38,43 +42,73 @@ SOURCE_OPTIONS = {
     "recursiveFileLookup": True,
     # Bounds a micro-batch, also when a stream starts on a large backlog.
     "maxBytesPerTrigger": 64 << 30,
-    # By default a file is ignored if it was last changed a week before the newest one.
+    # By default a file of records is ignored if it was last changed a week before the newest one.
     "maxFileAge": "36500d",
 }
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SECONDS_PER_DAY = 86_400
 
+BatchJob = Callable[[DataFrame, int], None]
 
-def _landing_files(spark: SparkSession, drop_folder: str) -> DataFrame:
-    """The non-empty files that land in a folder: ``file_name``, ``saved_at`` and ``content``, null unless it is UTF-8.
 
-    Spark takes in each path once, so a changed file must land under a new name.
+def _watch_files(
+    spark: SparkSession, drop_folder: str, output_folder: str, job: BatchJob, interval: str | None
+) -> StreamingQuery:
+    """Give ``job`` each new version of a plain file: ``doc_id``, ``path``, ``modified_at`` and ``text``.
+
+    Spark's file source skips empty files and names with a leading dot or underscore, takes each path only once,
+    and remembers all paths in one process. So this stream only keeps time and numbers the batches.
     """
-    root = hadoop_path(spark, drop_folder)[1].toString().rstrip("/")
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return reader.load(root, "binaryFile", **SOURCE_OPTIONS).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
-        F.col("modificationTime").alias("saved_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    table = f"{output_folder}/deliveries"
+
+    def poll(_: DataFrame, batch: int) -> None:
+        files = list_files(spark, drop_folder)
+        versions = files.select(F.xxhash64("path", "modified_at", "size").alias("doc_id"), "path", "modified_at")
+        news = versions.join(committed_rows(spark, table, DELIVERIES), ["doc_id", "path"], "left_anti")
+        if not news.isEmpty():
+            commit_batch(news, table, batch, merge=DataFrame.distinct)
+        if str(batch) in folder_entries(spark, table, "batch="):
+            deliveries = spark.read.schema(DELIVERIES).parquet(f"{table}/batch={batch}")
+            job(read_texts(deliveries, drop_folder).drop("problem"), batch)
+
+    return (
+        spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        .writeStream.foreachBatch(poll)
+        .option("checkpointLocation", f"{output_folder}/checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
     )
 
 
-def _new_tickets(spark: SparkSession, drop_folder: str, plain_files: bool) -> DataFrame:
-    """``doc_id``, ``path``, ``modified_at`` and ``text`` of each ticket when it first arrives."""
-    if plain_files:
-        files = _landing_files(spark, drop_folder).toDF("path", "modified_at", "text")
-        arrivals = files.withColumn("doc_id", F.xxhash64("path"))
-    else:
-        arrivals = spark.readStream.schema(schemas.TICKETS).options(**SOURCE_OPTIONS).parquet(drop_folder)
+def _watch_records(
+    records: DataFrame, key: str, output_folder: str, job: BatchJob, interval: str | None
+) -> StreamingQuery:
+    """Give ``job`` each record of a stream when its ``key`` first arrives."""
 
-    # On a stream, Spark would shuffle all copies of a much repeated ticket to one task.
+    # On a stream, Spark would shuffle all copies of a much repeated record to one task.
     def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch["doc_id"].dictionary_encode("encode").indices, return_index=True)
+            _, firsts = np.unique(batch[key].dictionary_encode("encode").indices, return_index=True)
             yield batch.take(firsts)
 
-    needed = arrivals.select("doc_id", "path", "modified_at", "text")
-    return needed.mapInArrow(without_nearby_copies, needed.schema).dropDuplicates(["doc_id"])
+    # A stream takes its own copy of the settings when it starts.
+    settings = records.sparkSession.conf
+    usual_store = settings.get(STATE_STORE_SETTING)
+    settings.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        return (
+            records.mapInArrow(without_nearby_copies, records.schema)
+            .dropDuplicates([key])
+            .writeStream.foreachBatch(job)
+            .option("checkpointLocation", f"{output_folder}/checkpoint")
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
+        )
+    finally:
+        settings.set(STATE_STORE_SETTING, usual_store)
 
 
 def start_anonymization(
@@ -97,13 +131,10 @@ def start_anonymization(
         commit_batch(rows, f"{output_folder}/anonymized", batch)
         tickets.unpersist()
 
-    return (
-        _new_tickets(spark, drop_folder, plain_files)
-        .writeStream.foreachBatch(anonymize_batch)
-        .option("checkpointLocation", f"{output_folder}/checkpoint")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+    if plain_files:
+        return _watch_files(spark, drop_folder, output_folder, anonymize_batch, interval)
+    records = spark.readStream.schema(f"{DELIVERIES}, text string").options(**SOURCE_OPTIONS).parquet(drop_folder)
+    return _watch_records(records, "doc_id", output_folder, anonymize_batch, interval)
 
 
 def add_up_days(counts: DataFrame) -> DataFrame:
@@ -139,13 +170,10 @@ def start_daily_counts(
         commit_batch(counts, f"{output_folder}/daily_counts", batch, merge=add_up_days)
         tickets.unpersist()
 
-    return (
-        _new_tickets(spark, drop_folder, plain_files)
-        .writeStream.foreachBatch(count_batch)
-        .option("checkpointLocation", f"{output_folder}/checkpoint")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+    if plain_files:
+        return _watch_files(spark, drop_folder, output_folder, count_batch, interval)
+    records = spark.readStream.schema(f"{DELIVERIES}, text string").options(**SOURCE_OPTIONS).parquet(drop_folder)
+    return _watch_records(records, "doc_id", output_folder, count_batch, interval)
 
 
 def first_sightings(sightings: DataFrame) -> DataFrame:
@@ -189,13 +217,10 @@ def start_secret_alerts(
         commit_batch(first_sightings(sightings), f"{output_folder}/alerts", batch, merge=first_sightings)
         tickets.unpersist()
 
-    return (
-        _new_tickets(spark, drop_folder, plain_files)
-        .writeStream.foreachBatch(alert_batch)
-        .option("checkpointLocation", f"{output_folder}/checkpoint")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+    if plain_files:
+        return _watch_files(spark, drop_folder, output_folder, alert_batch, interval)
+    records = spark.readStream.schema(f"{DELIVERIES}, text string").options(**SOURCE_OPTIONS).parquet(drop_folder)
+    return _watch_records(records, "doc_id", output_folder, alert_batch, interval)
 
 
 def add_up_labels(counts: DataFrame) -> DataFrame:
@@ -209,12 +234,9 @@ def start_annotation_intake(
 ) -> StreamingQuery:
     """Append good entries to the table ``samples`` and bad ones to ``rejected``, and keep ``label_counts`` current.
 
-    Each batch stores what it adds to the counts; see :func:`add_up_labels`.
+    Each batch stores what it adds to the counts; see :func:`add_up_labels`. A plain file that is saved again
+    is a new delivery, whose samples are told from the earlier ones by ``saved_at``.
     """
-    if plain_files:
-        arrivals = _landing_files(spark, drop_folder)
-    else:
-        arrivals = spark.readStream.schema(schemas.ANNOTATION_FILES).options(**SOURCE_OPTIONS).parquet(drop_folder)
 
     def take_in_batch(files: DataFrame, batch: int) -> None:
         entries = parse_entries(files).persist()
@@ -236,10 +258,10 @@ def start_annotation_intake(
         commit_batch(add_up_labels(per_file), f"{output_folder}/label_counts", batch, merge=add_up_labels)
         entries.unpersist()
 
-    return (
-        arrivals.dropDuplicates(["file_name"])
-        .writeStream.foreachBatch(take_in_batch)
-        .option("checkpointLocation", f"{output_folder}/checkpoint")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+    def take_in_files(files: DataFrame, batch: int) -> None:
+        take_in_batch(files.drop("doc_id").toDF("file_name", "saved_at", "content"), batch)
+
+    if plain_files:
+        return _watch_files(spark, drop_folder, output_folder, take_in_files, interval)
+    records = spark.readStream.schema(schemas.ANNOTATION_FILES).options(**SOURCE_OPTIONS).parquet(drop_folder)
+    return _watch_records(records, "file_name", output_folder, take_in_batch, interval)
