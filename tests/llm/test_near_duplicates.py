@@ -21,16 +21,25 @@ def smallest_reachable(ids, links):
     return {node: min(members) for node, members in group.items()}
 
 
-def by_all_pairs(texts, width, percent):
+def shingle_sets(texts, width):
     sets = {}
     for doc_id, text in texts.items():
         tokens = lowered_words(text)
         sets[doc_id] = {" ".join(tokens[n : n + width]) for n in range(max(len(tokens) - width + 1, bool(tokens)))}
-    links = [
-        (one, other)
+    return sets
+
+
+def linked_pairs(sets, percent):
+    return [
+        (one, other, shared / len(left | right))
         for (one, left), (other, right) in combinations(sets.items(), 2)
         if left and 100 * (shared := len(left & right)) >= percent * (len(left) + len(right) - shared)
     ]
+
+
+def by_all_pairs(texts, width, percent):
+    sets = shingle_sets(texts, width)
+    links = [pair[:2] for pair in linked_pairs(sets, percent)]
     return [(doc_id, len(sets[doc_id]), root) for doc_id, root in smallest_reachable(texts, links).items()]
 
 
@@ -65,6 +74,15 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, tangled_texts,
     assert_same(found, by_all_pairs(tangled_texts, width, percent))
 
 
+def test_pairs_hold_every_link_between_different_sets(spark, tangled_texts):
+    sets = shingle_sets(dict(sorted(tangled_texts.items(), reverse=True)), 5)
+    firsts = {frozenset(shingles): doc_id for doc_id, shingles in sets.items()}
+    first_of = {doc_id: firsts[frozenset(shingles)] for doc_id, shingles in sets.items() if shingles}
+    copies = [(doc_id, first, 1.0) for doc_id, first in first_of.items() if first != doc_id]
+    links = linked_pairs({doc_id: sets[doc_id] for doc_id, first in first_of.items() if first == doc_id}, 80)
+    assert_same(near_duplicates.jaccard_pairs(documents(spark, list(tangled_texts.items()))), copies + links)
+
+
 def test_the_threshold_links_and_repeated_or_missing_ids_are_settled(spark):
     numbers = [f"w{n}" for n in range(300_000)]
     texts = [(1, " ".join(numbers[:17])), (2, " ".join(numbers[:20])), (3, " ".join(numbers[:24]))]

@@ -168,6 +168,22 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
+def _build_matrix(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """All rows; those that can link; the first of each set among those, without columns; and its copies' ``root``."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent between 1 and 100")
+    ensure_checkpoint_dir(docs.sparkSession)
+    all_rows = _incidence_rows(docs, width, percent).checkpoint()
+    matrix = all_rows.where(F.size("leading") > 0)
+
+    # A row that has lost a column holds a shingle of its own, and so equals no other.
+    is_whole = F.octet_length("columns") == 8 * F.col("n_shingles")
+    whole = matrix.where(is_whole).select("doc_id", F.sha2("columns", 256).alias("digest")).checkpoint()
+    firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("root"))
+    copies = join_skewed(whole, firsts, "digest").where(F.col("doc_id") != F.col("root")).drop("digest").checkpoint()
+    return all_rows, matrix, matrix.drop("columns").join(copies, "doc_id", "left_anti").checkpoint(), copies
+
+
 def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """The product of one block of sparse rows with the transpose of another, summed over strips of columns."""
     sides = [unpack(left, np.int64), unpack(right, np.int64)]
@@ -198,19 +214,23 @@ def _stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return ids, ids[root]
 
 
-def _multiply(matrix: DataFrame, factors: DataFrame, percent: int) -> DataFrame:
+def _multiply(matrix: DataFrame, factors: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
     """For each ``product`` in ``factors``, multiply the rows that are ``on_left`` with the others, tile by tile.
 
-    A tile reports its links as stars, so it gives no more rows than it got: ``product``, the ``doc_id``
-    of each linked row, and the ``root`` that the tile connects it with.
+    The result has ``product`` and the links from ``doc_id`` to ``root``. Unless ``every_link`` is wanted with its
+    ``similarity``, a tile reports its links as stars, and so gives no more rows than it got.
     """
 
     def multiply_tile(tile: pa.Table) -> pa.Table:
         left, right = tile.filter(tile["on_left"]), tile.filter(pc.invert(tile["on_left"]))
-        sizes = left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy()
-        rows, columns = np.nonzero(_overlaps(left["columns"], right["columns"]) * (100 + percent) >= percent * sizes)
-        ids, roots = _stars(left["doc_id"].to_numpy()[rows], right["doc_id"].to_numpy()[columns])
-        return pa.table({"product": pa.repeat(tile["product"][0], len(ids)), "doc_id": ids, "root": roots})
+        overlaps = _overlaps(left["columns"], right["columns"])
+        unions = left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy() - overlaps
+        linked = np.nonzero(100 * overlaps >= percent * unions)
+        ends = left["doc_id"].to_numpy()[linked[0]], right["doc_id"].to_numpy()[linked[1]]
+        ids, roots = ends if every_link else _stars(*ends)
+        similarity = overlaps[linked] / unions[linked] if every_link else pa.nulls(len(ids), pa.float64())
+        product = pa.repeat(tile["product"][0], len(ids))
+        return pa.table({"product": product, "doc_id": ids, "root": roots, "similarity": similarity})
 
     on_left = F.col("on_left")
     load = F.greatest("n_shingles", F.lit(TILE_ENTRIES // TILE_ROWS))
@@ -227,7 +247,7 @@ def _multiply(matrix: DataFrame, factors: DataFrame, percent: int) -> DataFrame:
         .withColumn("left_block", F.when(on_left, own).otherwise(F.col("opposite")))
         .withColumn("right_block", F.when(on_left, F.col("opposite")).otherwise(own))
         .groupBy("product", "left_block", "right_block")
-        .applyInArrow(multiply_tile, "product string, doc_id long, root long")
+        .applyInArrow(multiply_tile, "product string, doc_id long, root long, similarity double")
     )
 
 
@@ -260,8 +280,8 @@ def _gather_around_pivots(matrix: DataFrame, rows: DataFrame, percent: int) -> D
     )
 
 
-def _link_clusters(matrix: DataFrame, rows: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """Multiply all clusters between which, or inside which, the bounds leave room for a new link.
+def _open_products(rows: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """The factors for all clusters between which, or inside which, the bounds leave room for a new link.
 
     If a leading column is the first that two rows share, they overlap in no more than the columns
     from there on. That gives the ``reach``, the largest set with which the row could still link.
@@ -294,7 +314,7 @@ def _link_clusters(matrix: DataFrame, rows: DataFrame, clusters: DataFrame, perc
         .distinct()
     )
     factors = join_skewed(clusters.select("cluster", "doc_id", "n_shingles"), products, "cluster")
-    return _multiply(matrix, factors.drop("cluster").checkpoint(), percent)
+    return factors.drop("cluster").checkpoint()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -344,28 +364,33 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     Returns:
         Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent between 1 and 100")
-    ensure_checkpoint_dir(docs.sparkSession)
-    all_rows = _incidence_rows(docs, width, percent).checkpoint()
-    matrix = all_rows.where(F.size("leading") > 0)
-
-    # A row that has lost a column holds a shingle of its own, and so equals no other.
-    is_whole = F.octet_length("columns") == 8 * F.col("n_shingles")
-    whole = matrix.where(is_whole).select("doc_id", F.sha2("columns", 256).alias("digest")).checkpoint()
-    firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("root"))
-    copies = join_skewed(whole, firsts, "digest").where(F.col("doc_id") != F.col("root")).drop("digest").checkpoint()
-    rows = matrix.drop("columns").join(copies, "doc_id", "left_anti").checkpoint()
-
+    all_rows, matrix, rows, copies = _build_matrix(docs, width, percent)
     clusters = _gather_around_pivots(matrix, rows, percent).checkpoint()
     links = copies.union(clusters.where(F.col("connected")).select("doc_id", "pivot")).union(
-        _link_clusters(matrix, rows, clusters, percent).select("doc_id", "root")
+        _multiply(matrix, _open_products(rows, clusters, percent), percent).select("doc_id", "root")
     )
     return all_rows.join(connected_components(links), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
+def jaccard_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """List the links behind :func:`jaccard_components`, as ``doc_id``, a smaller ``other_id`` and their ``similarity``.
+
+    Of documents with equal sets, the one with the smallest id stands for all, and each of the others has its one link
+    with it. No link between different sets is left out, so a group of near copies gives as many rows as it has pairs.
+    """
+    _, matrix, rows, copies = _build_matrix(docs, width, percent)
+    clusters = _gather_around_pivots(matrix, rows, percent).withColumn("connected", F.lit(False)).checkpoint()
+    return (
+        _multiply(matrix, _open_products(rows, clusters, percent), percent, every_link=True)
+        .where(F.col("doc_id") != F.col("root"))
+        .select(F.greatest("doc_id", "root").alias("doc_id"), F.least("doc_id", "root").alias("other_id"), "similarity")
+        .distinct()
+        .union(copies.withColumn("similarity", F.lit(1.0)))
+    )
+
+
 def group_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their four-word shingles."""
     return jaccard_components(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=4, percent=85)
