@@ -27,7 +27,7 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 # The optimizer's state takes 1 MiB per language and is broadcast, so its size is checked against this.
 MAX_STATE_BYTES = 512 << 20
 
-# Documents that one task learns from in a round.
+# Documents that one task learns from in a pass.
 SHARD_DOCUMENTS = 1000
 
 # One in so many sampled documents is kept back for the calibration.
@@ -119,7 +119,7 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + documents))).astype(np.float32)
 
 
-def _fit_weights(examples: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl, rounds: int) -> np.ndarray:
+def _fit_weights(examples: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl, passes: int) -> np.ndarray:
     """Run FTRL over each ``shard`` of the examples from a common state, average the states, and repeat."""
     shards = examples.select("shard").distinct().count()
     state = np.zeros((2, FEATURES, classes), np.float32)
@@ -143,7 +143,7 @@ def _fit_weights(examples: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl,
         cells = np.flatnonzero(changes.any(axis=0))
         return pa.table({"cell": cells, "leader": changes[0, cells], "squares": changes[1, cells]})
 
-    for _ in range(rounds):
+    for _ in range(passes):
         shared = examples.sparkSession.sparkContext.broadcast((state, idf))
         change = (
             examples.repartitionById(shards, "shard")
@@ -184,7 +184,7 @@ def _fit_temperature(examples: DataFrame, model: LanguageIdentifier) -> float:
 
 
 def train_language_identifier(
-    docs: DataFrame, sample_per_language: int = 2000, rounds: int = 2, ftrl: Ftrl = Ftrl()
+    docs: DataFrame, sample_per_language: int = 2000, passes: int = 2, ftrl: Ftrl = Ftrl()
 ) -> LanguageIdentifier:
     """Learn the values of ``lang`` from ``text``.
 
@@ -193,7 +193,7 @@ def train_language_identifier(
 
     Args:
         sample_per_language: The most documents of one language that weights and temperature are fitted on.
-        rounds: Passes over that sample.
+        passes: How often the fit goes through that sample.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
@@ -222,7 +222,7 @@ def train_language_identifier(
         .checkpoint()
     )
     kept_back = F.col("rank") % CALIBRATION_EVERY == 0
-    weights = _fit_weights(sample.where(~kept_back), idf, len(counts), ftrl, rounds)
+    weights = _fit_weights(sample.where(~kept_back), idf, len(counts), ftrl, passes)
     model = LanguageIdentifier(tuple(counts), idf, weights)
     return replace(model, temperature=_fit_temperature(sample.where(kept_back), model))
 
