@@ -224,7 +224,8 @@ def test_phone_numbers_follow_the_centres_own_plans(spark, dictionary_tables, tm
         "(065123) 4567": ("QR", "+42251234567"),
         "2.123.4567": ("QV", "+21721234567"),
     }
-    invalid = ["071 23 45 67", "061 23 45", "0612 345 67", "+998 2 123 4567", "x061 23 45 67", "7/2.123.4567", "21234567"]
+    invalid = ["071 23 45 67", "061 23 45", "0612 345 67", "+998 2 123 4567", "x061 23 45 67"]
+    invalid += ["7/2.123.4567", "21234567"]
     docs = docs_of(spark, " ".join(valid), *invalid, None, "")
     docs.union(docs).write.parquet(f"{tmp_path}/overseas_tickets.parquet")
     spark.createDataFrame(plans, NUMBERING_PLANS).write.parquet(f"{tmp_path}/numbering_plans.parquet")

@@ -66,6 +66,13 @@ def test_an_upserted_table_is_exported_as_it_is_now(spark, run, tmp_path):
     assert "no batches" in run("export", tmp_path / "typo", tmp_path / "none", "--kind", "tickets", status=1)
 
 
+def test_one_named_file_is_anonymized(run, tmp_path):
+    (tmp_path / "t.txt").write_text("mine is 123-45-6789")
+    assert run("anonymize-file", tmp_path / "t.txt", "--entities", "US_SSN") == f"{tmp_path}/t.anonymized.txt"
+    assert (tmp_path / "t.anonymized.txt").read_text() == "mine is <US_SSN>"
+    assert "missing" in run("anonymize-file", tmp_path / "gone.txt", "--entities", "US_SSN", status=1)
+
+
 def test_mistakes_are_reported_without_a_trace(run, tmp_path):
     assert "sum to 1" in run("convert", tmp_path / "*.json", tmp_path / "sets", "--shares", 0.5, 0.1, 0.1, status=1)
     assert "no run 1" in run("review", tmp_path, "--run-id", 1, status=1)

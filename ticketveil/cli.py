@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,18 @@ from pyspark.sql import functions as F
 from ticketveil.operators import detection, phone_numbers, spans, tokens
 from ticketveil.operators.detection import Analyzer, CustomPattern
 from ticketveil.operators.pretrained import NameRecognizer
-from ticketveil.plans import annotations, anonymization, evaluation, experiments, neural_tagging, reports, tagging
+from ticketveil.plans import (
+    annotations,
+    anonymization,
+    archive,
+    evaluation,
+    experiments,
+    neural_tagging,
+    reports,
+    tagging,
+)
 from ticketveil.schemas import ANONYMIZED_TYPES
-from ticketveil.sources.dictionaries import read_dictionaries
+from ticketveil.sources import dictionaries
 from ticketveil.sources.storage import committed_rows, folder_entries, publishing, task_count
 from ticketveil.streaming import drop_folders
 
@@ -27,23 +37,19 @@ SPARK_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Intermediate results can hold original text, so Spark should drop them once they are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every id they have seen; this keeps them on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
-TRAINERS = {"linear": tagging.train_linear, "neural": neural_tagging.train_neural}
 SHOWN_ROWS = 100
 
 JOB_MODULES = (
-    *(tokens, detection, phone_numbers, spans),
-    *(anonymization, reports, annotations, evaluation, experiments, tagging, neural_tagging),
+    *(dictionaries, tokens, detection, phone_numbers, spans),
+    *(anonymization, archive, reports, annotations, evaluation, experiments, tagging, neural_tagging),
 )
 
 # The tables that store changes batch by batch: the layout of each, and how its rows merge.
 CHANGING_TABLES = {
     "tickets": (anonymization.ANONYMIZED_TICKETS, anonymization.latest_versions),
+    "archive": (archive.ARCHIVE, archive.latest_revisions),
     "counts": (drop_folders.DAILY_COUNTS, drop_folders.add_up_days),
     "alerts": (drop_folders.ALERTS, drop_folders.first_sightings),
     "labels": (drop_folders.LABEL_COUNTS, drop_folders.add_up_labels),
@@ -63,7 +69,7 @@ def _table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
-    analyzer = Analyzer(read_dictionaries(spark, args.dictionaries)).without(*args.without)
+    analyzer = Analyzer(dictionaries.read_dictionaries(spark, args.dictionaries)).without(*args.without)
     if args.patterns:
         configuration = json.loads(spark.read.text(args.patterns, wholetext=True).first().value)
         analyzer = analyzer.with_detectors(*[CustomPattern(**fields).detector() for fields in configuration])
@@ -112,6 +118,11 @@ def anonymize_table(spark: SparkSession, args: argparse.Namespace) -> None:
         anonymization.anonymize(docs, found).write.parquet(draft)
 
 
+def anonymize_file(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write an anonymized copy beside one ticket file."""
+    print(anonymization.anonymize_ticket_file(spark, args.file, _analyzer(spark, args), args.entities))
+
+
 def anonymize_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an anonymized copy of every ticket file in a folder."""
     manifest = spark.read.parquet(args.manifest) if args.manifest else None
@@ -126,7 +137,9 @@ def anonymize_folder(spark: SparkSession, args: argparse.Namespace) -> None:
 def anonymize_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an anonymized copy of every bulk export in a folder."""
     analyzer = _analyzer(spark, args)
-    report = anonymization.anonymize_export_folder(spark, args.input, args.output, analyzer, args.entities)
+    report = anonymization.anonymize_export_folder(
+        spark, args.input, args.output, analyzer, args.entities, args.rejected
+    )
     report.agg(
         F.count("*").alias("files"), F.count("anonymized_content").alias("written"), F.sum("tickets").alias("tickets")
     ).show()
@@ -135,7 +148,7 @@ def anonymize_exports(spark: SparkSession, args: argparse.Namespace) -> None:
 def split_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the single tickets of the bulk exports in a folder as a Parquet table."""
     with publishing(spark, args.output) as draft:
-        anonymization.split_export_folder(spark, args.input).write.parquet(draft)
+        anonymization.split_export_folder(spark, args.input, args.rejected).write.parquet(draft)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,17 +174,40 @@ def check_spans(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn annotation files into cleaned data sets for training and evaluation."""
-    folder = annotations.convert(spark, args.pattern, args.output, args.shares, args.seed)
+    folder = annotations.convert(spark, args.pattern, args.output, args.shares, args.seed, args.fresh_split)
     spark.read.parquet(f"{folder}/rejected").groupBy("problem").count().show()
     spark.read.parquet(f"{folder}/audit").groupBy("outcome", "clamped").count().show()
     spark.read.parquet(f"{folder}/label_distribution").orderBy("label", "split_name").show(SHOWN_ROWS, truncate=False)
     print(folder)
 
 
+def import_annotations(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the new annotation files in a folder of tables into the annotated tickets."""
+    merged = annotations.import_annotations(spark, args.tables, args.output, args.fresh_split, args.seed)
+    merged.groupBy("previous_split", "split_name").count().show()
+
+
+def refresh_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add usernames and companies to the dictionaries, and correct the anonymized archive."""
+    if args.additions:
+        outcome = archive.apply_additions(spark, args.tables, args.archive, spark.read.parquet(args.additions))
+    else:
+        outcome = archive.refresh_anonymized_archive(spark, args.tables, args.archive)
+    outcome.groupBy("changed").count().show()
+
+
+def tickets_of(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the tickets that concern some accounts, from a stored index of mentions."""
+    found = archive.tickets_of_accounts(spark, args.index, args.accounts).orderBy("account", "doc_id")
+    for row in found.toLocalIterator():
+        print(row.account, row.doc_id)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a tagger and publish it under a name and version."""
     training, dev = spark.read.parquet(args.training), spark.read.parquet(args.dev)
-    scores = tagging.train_and_publish(training, dev, args.models, args.name, args.version, TRAINERS[args.kind])
+    trainer = partial(tagging.train_linear, slots=args.slots, max_iterations=args.iterations)
+    scores = tagging.train_and_publish(training, dev, args.models, args.name, args.version, trainer)
     print(f"published {args.name} {args.version} with dev F1 {max(scores.values()):.4f}")
 
 
@@ -255,15 +291,23 @@ def _parser() -> argparse.ArgumentParser:
     add(anonymize_table, "input output", analyzing, replacing, guessing)
     own = add(anonymize_folder, "input output", analyzing, replacing, guessing)
     own.add_argument("--manifest", metavar="PARQUET", help="path and doc_id of the expected files")
-    add(anonymize_exports, "input output", analyzing, replacing)
-    add(split_exports, "input output")
+    add(anonymize_file, "file", analyzing, replacing)
+    for own in (add(anonymize_exports, "input output", analyzing, replacing), add(split_exports, "input output")):
+        own.add_argument("--rejected", metavar="PARQUET", help="where to list the unreadable exports")
     add(upsert, "batch table", analyzing, replacing, guessing)
     add(export, "table output").add_argument("--kind", choices=CHANGING_TABLES, required=True)
     add(check_spans, "tables output")
+    own = add(refresh_archive, "tables archive")
+    own.add_argument("--additions", metavar="PARQUET", help="kind and candidate; by default all that tickets reveal")
+    add(tickets_of, "index").add_argument("accounts", nargs="+")
     own = add(convert, "pattern output")
     own.add_argument("--shares", nargs=3, type=float, default=annotations.DEFAULT_SHARES, help="training, dev, test")
-    own.add_argument("--seed", type=int, default=0)
-    add(train, "training dev models name version").add_argument("--kind", choices=TRAINERS, default="linear")
+    for splitting in (own, add(import_annotations, "tables output")):
+        splitting.add_argument("--fresh-split", action="store_true", help="draw the split anew over all samples")
+        splitting.add_argument("--seed", type=int, default=0)
+    own = add(train, "training dev models name version")
+    own.add_argument("--slots", type=int, default=8192, help="how many slots the features are hashed into")
+    own.add_argument("--iterations", type=int, default=15, help="the optimizer's budget")
     add(tag, "tables output models name version")
     add(evaluate, "dataset results", analyzing)
     add(runs, "results")
