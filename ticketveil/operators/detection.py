@@ -981,16 +981,18 @@ class Analyzer:
         types = {detector.name: detector.entity_types[0] for detector in reporting}
         types |= {name: rule.entity_type for name, rule in rules.items() if rule.entity_type is not None}
         scores = {name: rule.score for name, rule in rules.items()}
-        whole = F.array(F.struct("start_pos", "end_pos", "matched"))
-        # Exploding the score, where a filter would do, keeps Spark from computing it twice.
-        findings = candidates.select(
-            *candidates.drop(*SITE_FIELDS, "matched").columns,
-            F.col("search").alias("recognizer"),
-            _chosen_by("search", {name: rule.parts for name, rule in rules.items()}, whole).alias("parts"),
-            _chosen_by("search", types, F.lit(None).cast("string")).alias("entity_type"),
-            F.explode(F.array(_chosen_by("search", scores, F.lit(None).cast("double")))).alias("score"),
+        parts = {name: rule.parts for name, rule in rules.items()}
+        findings = (
+            candidates.select(
+                *candidates.drop(*SITE_FIELDS, "matched").columns,
+                F.col("search").alias("recognizer"),
+                _chosen_by("search", parts, F.array(F.struct("start_pos", "end_pos", "matched"))).alias("parts"),
+                _chosen_by("search", types, F.lit(None).cast("string")).alias("entity_type"),
+                _chosen_by("search", scores, F.lit(None).cast("double")).alias("score"),
+            )
+            # A filter on the score would make Spark compute it twice.
+            .select("*", F.inline(F.when(F.isnotnull("score"), F.col("parts"))))
         )
-        findings = findings.select("*", F.inline_outer("parts")).where(F.isnotnull("score") & F.isnotnull("matched"))
         usual = dict(zip(EVIDENCE, [F.lit(False), F.lit(False), F.col("cue")])) if with_evidence else {}
         evidence = [
             _chosen_by("recognizer", {name: rule.evidence.get(kind) for name, rule in rules.items()}, value).alias(kind)
