@@ -22,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil.functions.skew import join_skewed
@@ -47,6 +47,9 @@ BLOCK_BYTES = 8 << 20
 TILE_ROWS = 1024
 TILE_ENTRIES = 1 << 20
 
+# A product with too few such tiles to occupy all tasks is cut finer, down to this many rows a side.
+MIN_TILE_ROWS = 64
+
 # Cells of the dense strips in which a tile's common columns are multiplied.
 STRIP_CELLS = 1 << 22
 
@@ -232,12 +235,13 @@ def _multiply(matrix: DataFrame, factors: DataFrame, percent: int, every_link: b
         product = pa.repeat(tile["product"][0], len(ids))
         return pa.table({"product": product, "doc_id": ids, "root": roots, "similarity": similarity})
 
+    def blocks(side: Column) -> Column:
+        load = F.sum(F.when(side, F.greatest("n_shingles", F.lit(TILE_ENTRIES // TILE_ROWS))))
+        for_all_tasks = F.least(F.count_if(side) / MIN_TILE_ROWS, F.lit(math.sqrt(task_count(factors.sparkSession))))
+        return F.ceil(F.greatest(load / TILE_ENTRIES, for_all_tasks))
+
     on_left = F.col("on_left")
-    load = F.greatest("n_shingles", F.lit(TILE_ENTRIES // TILE_ROWS))
-    grids = factors.groupBy("product").agg(
-        F.ceil(F.sum(F.when(on_left, load)) / TILE_ENTRIES).alias("left_blocks"),
-        F.ceil(F.sum(F.when(~on_left, load)) / TILE_ENTRIES).alias("right_blocks"),
-    )
+    grids = factors.groupBy("product").agg(blocks(on_left).alias("left_blocks"), blocks(~on_left).alias("right_blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.when(on_left, F.col("left_blocks")).otherwise(F.col("right_blocks")))
     opposite_blocks = F.when(on_left, F.col("right_blocks")).otherwise(F.col("left_blocks"))
     return (
