@@ -178,19 +178,21 @@ def _estimate_bulk(vectors: DataFrame, min_peers: int, support: float, max_steps
         return pa.Table.from_pylist([estimate | {"gain": shells["before"][0].as_py() - estimate["log_determinant"]}])
 
     axes = [F.col("vector")[axis] for axis in range(DIMENSIONS)]
-    quartiles = [F.col("quartiles")[axis] for axis in range(DIMENSIONS)]
+    quartiles = [F.col("axes.quartiles")[axis] for axis in range(DIMENSIONS)]
     spreads = [(quartile[2] - quartile[0]) / (2 * NormalDist().inv_cdf(0.75)) for quartile in quartiles]
     diagonal = [1 / (spreads[row] ** 2 + STEPS_PER_FLOOR**2) if row == column else F.lit(0.0) for row, column in PAIRS]
     estimates = (
-        vectors.groupBy("peers")
-        .agg(
-            F.count("*").alias("count"),
-            F.array(*(F.percentile(axis, [0.25, 0.5, 0.75]) for axis in axes)).alias("quartiles"),
-        )
-        .where(F.col("count") >= min_peers)
+        vectors.select("peers", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("peers", "axis", "value")
+        .count()
+        .groupBy("peers", "axis")
+        .agg(F.sum("count").alias("size"), F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"))
+        .where(F.col("size") >= min_peers)
+        .groupBy("peers")
+        .agg(F.array_sort(F.collect_list(F.struct("axis", "quartiles"))).alias("axes"))
         .select(
             "peers",
-            F.transform("quartiles", lambda quartile: quartile[1]).alias("centre"),
+            F.array(*(quartile[1] for quartile in quartiles)).alias("centre"),
             F.array(*diagonal).alias("precision"),
             F.lit(math.inf).alias("log_determinant"),
             F.lit(0.0).alias("middle"),
