@@ -35,7 +35,7 @@ from ticketveil.sources.dictionaries import (
     NO_SUFFIX,
     Dictionaries,
     has_listed,
-    terms_of,
+    term,
 )
 from ticketveil.sources.storage import spread
 
@@ -99,7 +99,7 @@ def _context(cues: Sequence[str], vocabulary_sizes: Sequence[int] = ()) -> dict:
 
 def _covered_words() -> Column:
     """A candidate's tokens as terms of the vocabulary."""
-    return terms_of("word", F.transform("covered", F.lower))
+    return F.transform("covered", lambda token: term("vocabulary", F.lower(token)))
 
 
 def _has_unknown_word() -> Column:
@@ -130,7 +130,7 @@ def known_username_rule(dictionaries: Dictionaries) -> Rule:
         return [(f"any_case:{CORE.search(token)[0].lower()}", 0)]
 
     previous = F.lower(F.get("before", 0))
-    previous_term = terms_of("any_case", F.array(previous))
+    previous_term = F.array(term("any_case", previous))
     score = (
         F.when(_has_unknown_word(), 0.8)
         .when(previous.isin(*USERNAME_CUES) | F.arrays_overlap("listed", previous_term), 0.5)
@@ -164,7 +164,7 @@ def poster_username_rule(dictionaries: Dictionaries) -> Rule:
         [Tokens(f"^{COMMENT_HEADER[1]}$", shift=-2, before=1, after=len(COMMENT_HEADER))],
         F.when(is_author & ~name.contains("@") & ~has_listed("any_case"), 0.9),
         lists=["usernames"],
-        look_up=terms_of("any_case", F.array(F.lower(name))),
+        look_up=F.array(term("any_case", F.lower(name))),
         evidence={"in_header": F.lit(True)},
     )
 
@@ -357,7 +357,7 @@ EPOCH_SECONDS = (1420070400, 1924991999)
 def email_rule(dictionaries: Dictionaries) -> Rule:
     """E-mail addresses with a listed top-level domain that are not public."""
     address = F.col("matched")
-    domain = terms_of("tld", F.array(F.lower(F.substring_index(address, ".", -1))))
+    domain = F.array(term("tld", F.lower(F.substring_index(address, ".", -1))))
     return Rule(
         [Matches(EMAIL)],
         F.when(has_listed("tld") & ~has_listed("allow_email"), 1.0),
@@ -559,7 +559,7 @@ def detect_defanged_ips(spark: SparkSession, folder: str) -> DataFrame:
 def port_rule(dictionaries: Dictionaries) -> Rule:
     """Numbers in the range of ports, but neither the minutes of a clock time nor a line number after a file name."""
     # One character more than the longest extension and its colon, so that a longer word never passes as one.
-    lead = max(dictionaries.entry_sizes["file_ext"], default=0) + 2
+    lead = max(dictionaries.entry_sizes("file_ext"), default=0) + 2
     after_colon = Matches(COLON_PORT, unless_word_has=CLOCK_TIME, skip=1, lead=lead)
     after_word = Tokens(f"^(?i:{'|'.join(PORT_CUES)})$", shift=1)
 
@@ -570,7 +570,7 @@ def port_rule(dictionaries: Dictionaries) -> Rule:
         [after_colon, after_word],
         F.when(in_range & ~has_listed("file_ext"), 0.25),
         lists=["settings"],
-        look_up=terms_of("file_ext", F.array(extension)),
+        look_up=F.array(term("file_ext", extension)),
     )
 
 
@@ -622,7 +622,7 @@ FINGERPRINT_CUES = (
 def passcode_rule(dictionaries: Dictionaries) -> Rule:
     """Six-character tokens that are no ordinary word and stand near a context word."""
     return Rule(
-        [Tokens(PASSCODE, **_context(PASSCODE_CUES, dictionaries.entry_sizes["vocabulary"]))],
+        [Tokens(PASSCODE, **_context(PASSCODE_CUES, dictionaries.entry_sizes("vocabulary")))],
         F.when(F.isnotnull("cue") & _has_unknown_word() & ~F.col("matched").isin(*NOT_PASSCODES), 0.4),
         cues=PASSCODE_CUES,
         lists=["vocabulary"],
@@ -654,7 +654,7 @@ def detect_ssns(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_rule(dictionaries: Dictionaries) -> Rule:
     """Fingerprints score 0.35. A context word adds 0.25, a token outside the vocabulary 0.1."""
     score = 0.35 + F.when(F.isnotnull("cue"), 0.25).otherwise(0.0) + F.when(_has_unknown_word(), 0.1).otherwise(0.0)
-    context = _context(FINGERPRINT_CUES, dictionaries.entry_sizes["vocabulary"])
+    context = _context(FINGERPRINT_CUES, dictionaries.entry_sizes("vocabulary"))
     return Rule(
         [Matches(pattern, **context) for pattern in FINGERPRINTS],
         F.round(score, 2),
@@ -699,8 +699,8 @@ REVEALING_URL_SCORE = 0.9
 
 def _domain_terms(url: Column) -> Column:
     """The last label of an address's host, as a top-level domain and as a file extension."""
-    label = F.array(F.lower(F.substring_index(F.regexp_extract(url, URL_HOST, 1), ".", -1)))
-    return F.concat(terms_of("tld", label), terms_of("file_ext", label))
+    label = F.lower(F.substring_index(F.regexp_extract(url, URL_HOST, 1), ".", -1))
+    return F.array(term("tld", label), term("file_ext", label))
 
 
 def _is_web_address(url: Column) -> Column:
@@ -729,8 +729,8 @@ def extract_urls(spark: SparkSession, folder: str) -> DataFrame:
 def url_rule(dictionaries: Dictionaries) -> Rule:
     """Web addresses, which are secret if they lead to a submitted form or, on other sites, hold a private word."""
     url = F.col("matched")
-    submission = SUBMISSION_PAGE.format(longest_host=max(dictionaries.entry_sizes["home_host"], default=0))
-    submitted_to = terms_of("home_host", F.regexp_extract_all(url, F.lit(submission), 1))
+    submission = SUBMISSION_PAGE.format(longest_host=max(dictionaries.entry_sizes("home_host"), default=0))
+    submitted_to = F.transform(F.regexp_extract_all(url, F.lit(submission), 1), lambda host: term("home_host", host))
     is_home = has_listed("home_host")
     secret = F.when(is_home, F.arrays_overlap("listed", submitted_to)).otherwise(url.rlike(PRIVATE_WORDS))
     return Rule(

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
@@ -48,14 +48,14 @@ MAX_SIEVE_WORDS = 1 << 22
 LOOKUP_SALTS = 4096
 
 
-def terms_of(kind: str, values: Column) -> Column:
-    """An array of values as terms of one kind, in the lexicon's spelling."""
-    return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
+def term(kind: str, value: Column) -> Column:
+    """A value as a term of one kind, in the lexicon's spelling."""
+    return F.concat(F.lit(f"{kind}:"), value)
 
 
 def has_listed(kind: str) -> Column:
     """Whether :meth:`Lexicon.look_up` found a term of this kind."""
-    return F.exists("listed", lambda term: term.startswith(f"{kind}:"))
+    return F.exists("listed", lambda entry: entry.startswith(f"{kind}:"))
 
 
 class Lexicon(NamedTuple):
@@ -130,8 +130,11 @@ class Dictionaries:
         self.full_names = entries(user_accounts, "full_name")
         self.companies = entries(companies, "company")
         self.project_codes = entries(projects, "project_code")
-        self._settings = word_lists.where(F.col("kind").isin(*SETTING_KINDS) & F.col("entry").isNotNull()).withColumn(
-            "entry", F.when(F.col("kind") == "allow_address", F.lower("entry")).otherwise(F.col("entry"))
+        self._looked_up = (
+            word_lists.where(F.col("kind").isin(*SETTING_KINDS, "vocabulary"))
+            .select("kind", F.when(F.col("kind") == "allow_address", F.lower("entry")).otherwise(F.col("entry")))
+            .toDF("kind", "entry")
+            .dropna()
         )
         self._lexicons: dict[frozenset[str], Lexicon] = {}
 
@@ -148,26 +151,30 @@ class Dictionaries:
         )
 
     @cached_property
-    def entry_sizes(self) -> dict[str, list[int]]:
-        """The distinct sizes in bytes of the entries of each setting and of the vocabulary.
+    def _measures(self) -> list[Row]:
+        """Per word list that is looked up, its ``kind``, its entries' distinct ``sizes``, and its ``bytes`` in all."""
+        size = F.octet_length("entry")
+        measures = F.collect_set(size).alias("sizes"), F.sum(size + _BYTES_PER_ROW).alias("bytes")
+        return self._looked_up.groupBy("kind").agg(*measures).collect()
+
+    def entry_sizes(self, kind: str) -> list[int]:
+        """The distinct sizes in bytes of the entries of a setting or of the vocabulary.
 
         There are few of them however long a list is: n sizes take entries of n² / 2 bytes in all.
         """
-        vocabulary = self.word_lists.where((F.col("kind") == "vocabulary") & F.col("entry").isNotNull())
-        found = self._settings.unionByName(vocabulary).groupBy("kind").agg(F.collect_set(F.octet_length("entry")))
-        return {kind: [] for kind in (*SETTING_KINDS, "vocabulary")} | dict(found.collect())
+        return sorted(size for row in self._measures if row.kind == kind for size in row.sizes)
 
     def contained_terms(self, kind: str, text: Column) -> Column:
         """Every part of a text that is as long as some entry of a setting, so that containment is an equi-join."""
 
         def parts(data: Column, size: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.length(data) - size + 1, F.lit(1)))
-            return F.transform(starts, lambda start: F.substring(data, start, size).cast("string"))
+            return F.transform(starts, lambda start: term(kind, F.substring(data, start, size).cast("string")))
 
         # Bytes are cut in constant time. As the argument of a lambda, they are computed only once.
-        sizes = F.lit(self.entry_sizes[kind]).cast("array<int>")
-        by_size = F.transform(F.array(text.cast("binary")), lambda data: F.transform(sizes, lambda n: parts(data, n)))
-        return terms_of(kind, F.flatten(by_size[0]))
+        sizes = self.entry_sizes(kind)
+        copies = F.array_repeat(text.cast("binary"), len(sizes))
+        return F.flatten(F.zip_with(copies, F.lit(sizes).cast("array<int>"), parts))
 
     def public_terms(self, entity_type: str, text: Column) -> Column:
         """The terms of which one is listed if a finding is the centre's own address, phone number or account.
@@ -175,9 +182,9 @@ class Dictionaries:
         A phone number need only contain an allowed one, so that a country code makes no difference.
         """
         if entity_type == "EMAIL_ADDRESS":
-            return terms_of("allow_email", F.array(F.lower(text)))
+            return F.array(term("allow_email", F.lower(text)))
         if entity_type == "USERNAME":
-            return terms_of("allow_user", F.array(text))
+            return F.array(term("allow_user", text))
         if entity_type == "PHONE_NUMBER":
             return self.contained_terms("allow_phone", F.regexp_replace(text, "[^0-9]+", ""))
         if entity_type == "ADDRESS":
@@ -187,10 +194,6 @@ class Dictionaries:
     def _terms(self, name: str) -> DataFrame:
         """A list's entries in the spellings under which detectors look them up."""
         entry = F.col("entry")
-        if name == "vocabulary":
-            return self.word_lists.where(F.col("kind") == "vocabulary").select(F.concat(F.lit("word:"), entry))
-        if name == "settings":
-            return self._settings.select(F.concat("kind", F.lit(":"), entry))
         if name == "usernames":
             spellings = F.array(F.concat(F.lit("username:"), entry), F.concat(F.lit("any_case:"), F.lower(entry)))
             return self.usernames.select(F.explode(spellings))
@@ -226,10 +229,21 @@ class Dictionaries:
         The lists are ``settings``, ``vocabulary``, ``usernames``, ``full_names``, ``companies`` and ``project_codes``.
         """
         wanted = frozenset(names)
-        if wanted in self._lexicons:
-            return self._lexicons[wanted]
+        if wanted not in self._lexicons:
+            tables, size, sieve = [], 0, np.zeros(1, np.int64)
+            if searched := sorted(wanted - {"settings", "vocabulary"}):
+                terms, size, sieve = self._sieved_terms(searched)
+                tables.append(terms)
+            # No search looks for the entries of word lists, so they need no place in the sieve.
+            if len(searched) < len(wanted):
+                tables.append(self._looked_up.select(F.concat_ws(":", "kind", "entry").alias("entry")).distinct())
+                size += sum(row.bytes for row in self._measures)
+            self._lexicons[wanted] = Lexicon(reduce(DataFrame.union, tables), size <= BROADCAST_BYTES, sieve)
+        return self._lexicons[wanted]
 
-        spellings = reduce(DataFrame.union, map(self._terms, sorted(wanted))).toDF("entry")
+    def _sieved_terms(self, names: Sequence[str]) -> tuple[DataFrame, int, np.ndarray]:
+        """The distinct terms of some lists, their size in bytes and their sieve."""
+        spellings = reduce(DataFrame.union, map(self._terms, names)).toDF("entry")
         ensure_checkpoint_dir(spellings.sparkSession)
         terms = spellings.distinct().checkpoint()
 
@@ -247,8 +261,7 @@ class Dictionaries:
         # Sizes are powers of two, so a smaller sieve is the largest one folded over itself.
         sieve = np.zeros(min(MAX_SIEVE_WORDS, 2 << len(summary).bit_length()), np.int64)
         np.bitwise_or.at(sieve, summary["word"].to_numpy() % len(sieve), summary["bits"].to_numpy())
-        self._lexicons[wanted] = Lexicon(terms, summary["bytes"].to_numpy().sum() <= BROADCAST_BYTES, sieve)
-        return self._lexicons[wanted]
+        return terms, int(summary["bytes"].to_numpy().sum()), sieve
 
 
 def default_word_lists(spark: SparkSession) -> DataFrame:
