@@ -7,13 +7,13 @@ import logging
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
 from ticketveil.functions.offsets import tokenize
+from ticketveil.functions.skew import number_rows
 from ticketveil.functions.text import NOT_BLANK, count_leading, excerpts, split_before, token_labels
 from ticketveil.schemas import ANNOTATION_ALIGNMENT
 from ticketveil.sources.storage import (
@@ -50,9 +50,6 @@ PADDING = " \n\r"
 # The outcome of a label that survives cleaning.
 KEPT = "kept"
 
-# monotonically_increasing_id keeps the partition above this many bits, and the row within it below.
-_ROW_BITS = 33
-
 # A sample's digest is summed in words of 60 bits, so that a decimal(38) holds any total.
 _DIGEST_WORDS, _WORD_DIGITS = 4, 15
 
@@ -119,21 +116,6 @@ def parse_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
-    """Add the column ``name``, counting from 0 in ``order``, which must leave no ties. Also gives the row count.
-
-    No task sorts all rows. They are sorted into ranges and stored with their place in each; only the
-    size of each range is collected, to tell where its numbers begin.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    number = F.get(F.lit(starts).cast("array<bigint>"), partition) + F.col(name) % (1 << _ROW_BITS)
-    return placed.withColumn(name, number), starts[-1]
-
-
 def read_annotation_files(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:
     """The samples of the JSON files that match a glob, numbered by file name and place in the file.
 
