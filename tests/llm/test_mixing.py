@@ -5,13 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given as for_all
-from hypothesis import settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, corrupted, documents, words
-from ticketveil.llm.mixing import capped_targets, mix_documents, mix_sources, repeating_weights, shard_share
+from ticketveil.llm import mixing
+from ticketveil.llm.mixing import mix_documents, mix_sources, repeating_weights, split_quotas
 
 
 def reshared(sizes, weights, volume=1.5, epochs=2):
@@ -25,18 +24,30 @@ def reshared(sizes, weights, volume=1.5, epochs=2):
         full |= over
 
 
-@settings(deadline=None, database=None)
-@for_all(st.lists(st.tuples(st.integers(0, 10**6), st.integers(1, 9)), min_size=1))
-def test_targets_equal_resharing_until_none_is_above(sources):
-    sizes, weights = zip(*sources)
-    assert capped_targets(sizes, weights, 1.5, 2) == pytest.approx(reshared(sizes, weights))
+def test_many_uneven_sources_are_reshared_and_dealt_by_several_trees(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 0)
+    monkeypatch.setattr(mixing, "TREE_SOURCES", 7)
+    generator = random.Random(2)
+    sizes = [2000, *(int(generator.expovariate(0.05)) + 1 for _ in range(299))]
+    names = [f"{number:03}" for number, size in enumerate(sizes) for _ in range(size)]
+    docs = documents(spark, [(n, "w", None, name) for n, name in enumerate(names)])
+    mixture = mix_sources(docs, repeating_weights(5, 2, 1), volume=1.5, block_words=1, shard_blocks=500)
+
+    targets = [target for _, target in sorted(set(rows(mixture.documents.select("source", "target"))))]
+    assert targets == pytest.approx(reshared(sizes, [5, 2, 1] * 100))
+    draws = mixture.draws.collect()
+    taken = Counter(int(names[draw.doc_id]) for draw in draws)
+    assert [taken[number] for number in range(300)] == pytest.approx(targets, abs=0.5)
+    assert list(Counter(draw.shard for draw in draws).values()) == pytest.approx([490] * mixture.shards, abs=10)
 
 
 def test_the_tree_deals_every_slot_once_and_as_a_shuffle_would():
-    quotas, shards = np.array([30_000, 0, 7, 70_000]), 501
-    firsts, counts = map(np.array, zip(*(shard_share(quotas, shard, shards, seed=1) for shard in range(shards))))
-    assert (firsts == np.cumsum(counts, axis=0) - counts).all() and (counts.sum(axis=0) == quotas).all()
-    assert set(counts.sum(axis=1)) == {199, 200} and counts[:, 0].var() == pytest.approx(200 * 0.3 * 0.7, rel=0.2)
+    quotas = np.array([30_000, 0, 7, 70_000])
+    shares = [share for wanted in (range(77), range(77, 501)) for share in split_quotas(quotas, 501, wanted, [1])]
+    slots = [pair for _, sources, slots in shares for pair in zip(sources, slots)]
+    assert sorted(slots) == [(source, slot) for source, quota in enumerate(quotas) for slot in range(quota)]
+    assert {len(sources) for _, sources, _ in shares} == {199, 200}
+    assert np.var([sum(sources == 0) for _, sources, _ in shares]) == pytest.approx(200 * 0.3 * 0.7, rel=0.2)
 
 
 def test_the_mix_meets_its_targets_in_even_shuffled_shards(spark):
@@ -72,7 +83,7 @@ def test_the_mix_meets_its_targets_in_even_shuffled_shards(spark):
 def test_long_texts_unweighted_sources_and_no_words(spark):
     table = [(1, "w " * 500_000, None, "books"), (2, "w " * 500_000, None, "spam"), (3, "", None, "void")]
     docs = documents(spark, table).union(corrupted(spark))
-    mixture = mix_sources(docs, lambda sources: {"books": 1, "void": 1}, volume=2)
+    mixture = mix_sources(docs, F.when(F.col("source").isin("books", "void"), 0.5), volume=2)
     assert_same(mixture.draws.select("doc_id", "epoch", "size"), [(1, 0, 500_000), (1, 1, 500_000)])
     for texts in ([], [None]):
         mixture = mix_sources(documents(spark, texts), repeating_weights(1))

@@ -4,37 +4,38 @@
 2. Its documents are lined up in random order, once per epoch, until the line reaches the target. The line
    is cut into blocks of equal length, whose number is the source's exact quota.
 3. A binary tree over the shards splits the quotas: each node deals its blocks to its two halves by one
-   multivariate hypergeometric draw. That is how a shuffle of all blocks would fall, yet each shard finds its
-   share by itself, on its way down from the root.
+   multivariate hypergeometric draw. That is how a shuffle of all blocks would fall, yet each task finds the
+   shares of its own shards by itself, on its way down from the root.
 4. A shard's share of a source is a range of slots, which a permutation turns into blocks that no other has.
 5. Each shard shuffles its own documents.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketveil.functions.skew import join_skewed, number_rows
 from ticketveil.llm.arrays import WORD, ranks_within
-from ticketveil.sources.storage import ensure_checkpoint_dir, spread
+from ticketveil.sources.storage import ensure_checkpoint_dir, spread, task_count
 
-# The table of sources is collected and broadcast, so its size is checked against this.
-MAX_SOURCES = 1_000_000
+# A few numbers for each of up to this many sources are broadcast.
+MAX_BROADCAST_SOURCES = 500_000
+
+# The most sources whose quotas one tree splits. Further sources get further trees.
+TREE_SOURCES = 16_384
 
 # NumPy draws from fewer than a billion items. Blocks grow as needed to stay well below that.
 MAX_BLOCKS = 900_000_000
 
-# Documents of one source that a task lines up at a time.
+# A source is lined up in at least so many stretches, each of at most about so many documents.
+MIN_STRETCHES = 256
 STRETCH_DOCUMENTS = 1_000_000
 
-Weights = Callable[[Sequence[str | None]], Mapping[str | None, float]]
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -44,62 +45,96 @@ class Mixture:
         documents: Each document's ``doc_id``, ``source`` and ``size``, with its ``source_size`` and ``target``.
         draws: One row each time a document is taken: ``doc_id``, ``epoch``, ``size``, and the ``shard`` with the
             ``position`` there from 0.
+        shards: The number of shards.
     """
 
     documents: DataFrame
     draws: DataFrame
+    shards: int
 
 
-def repeating_weights(*pattern: float) -> Weights:
+def repeating_weights(*pattern: float) -> Column:
     """Weights that repeat a pattern over the sources, which are sorted by code point with null last."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
-
-
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: float) -> list[float]:
-    """Share ``volume`` times all sizes by weight. What exceeds ``max_epochs`` times a size is shared among the rest."""
-    budget, weight_left = Fraction(volume) * sum(sizes), sum(map(Fraction, weights))
-    targets = [0.0] * len(sizes)
-    weighted = [source for source, weight in enumerate(weights) if weight > 0]
-    for source in sorted(weighted, key=lambda source: sizes[source] / Fraction(weights[source])):
-        target = min(budget * Fraction(weights[source]) / weight_left, Fraction(max_epochs) * sizes[source])
-        targets[source], budget, weight_left = float(target), budget - target, weight_left - Fraction(weights[source])
-    return targets
-
-
-def shard_share(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per source, the first slot and the number of slots that the splitting tree gives to one shard."""
-    total, low, high = int(quotas.sum()), 0, shards
-    first, counts = np.zeros_like(quotas), quotas
-    while high - low > 1:
-        middle = (low + high) // 2
-        left_size = total * middle // shards - total * low // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, left_size)
-        if shard < middle:
-            high, counts = middle, left
-        else:
-            low, first, counts = middle, first + left, counts - left
-    return first, counts
-
-
-def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block`` of every ``source_number``."""
-    random = np.random.default_rng(seed)
-    sizes = np.maximum(quotas, 1)
-    shifts, strides = random.integers(sizes), random.integers(sizes)
-    while (unfit := np.gcd(strides, sizes) != 1).any():
-        strides += unfit
+    return F.get(F.lit(list(pattern)), (F.col("source_number") % len(pattern)).cast("int"))
+
+
+def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
+    """Share ``volume`` times all words by ``weight``. What exceeds ``max_epochs`` of a source goes to the others."""
+    weight, limit = F.col("weight"), max_epochs * F.col("source_size")
+    words_per_weight = 0.0
+    while True:
+        is_full = (weight > 0) & (limit <= words_per_weight * weight)
+        sums = F.sum("source_size"), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))
+        words, given, open_weight = sources.agg(*map(F.zeroifnull, sums)).first()
+        if not open_weight or (raised := (volume * words - given) / float(open_weight)) <= words_per_weight:
+            return sources.withColumn("target", F.least(limit.cast("double"), words_per_weight * weight))
+        words_per_weight = raised
+
+
+def split_quotas(
+    quotas: np.ndarray, shards: int, wanted: range, seed: Sequence[int], dealt: int = 0
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each ``wanted`` shard, the source and the slot of every block that the splitting tree gives to it.
+
+    A shard gets as many blocks as it would if they were dealt in turn, after the ``dealt`` ones of earlier trees.
+    """
+
+    def blocks_before(shard: int) -> int:
+        with_these, without = (count // shards * shard + min(count % shards, shard) for count in (total, dealt))
+        return with_these - without
+
+    total = dealt + int(quotas.sum())
+    nodes = [(0, shards, np.stack([np.arange(len(quotas)), np.zeros_like(quotas), quotas]))]
+    while nodes:
+        low, high, held = nodes.pop()
+        sources, first, counts = held[:, held[2] > 0]
+        if high <= wanted.start or low >= wanted.stop or not len(sources):
+            continue
+        if high - low == 1:
+            yield low, np.repeat(sources, counts), np.repeat(first, counts) + ranks_within(counts)
+            continue
+        middle, random = (low + high) // 2, np.random.default_rng([*seed, low, high])
+        left = random.multivariate_hypergeometric(counts, blocks_before(middle) - blocks_before(low))
+        nodes.append((middle, high, np.stack([sources, first + left, counts - left])))
+        nodes.append((low, middle, np.stack([sources, first, left])))
+
+
+def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The ``shard`` of every ``block`` in the ``quota`` of every ``source_number``."""
+    parts = min(shards, task_count(quotas.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            first, counts = shard_share(quotas, shard, shards, seed)
-            source = np.repeat(np.arange(len(quotas)), counts)
-            blocks = ((first[source] + ranks_within(counts)) * strides[source] + shifts[source]) % sizes[source]
-            yield pa.record_batch({"source_number": source, "block": blocks, "shard": np.full(len(blocks), shard)})
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            numbers, sizes = (field.to_numpy() for field in row["sources"].values.flatten())
+            tree_seed, part = [seed, row["tree"].as_py()], row["part"].as_py()
+            shifts, strides = np.random.default_rng(tree_seed).integers(sizes, size=(2, len(sizes)))
+            while (unfit := np.gcd(strides, sizes) != 1).any():
+                strides += unfit
+            wanted = range(shards * part // parts, shards * (part + 1) // parts)
+            for shard, source, slots in split_quotas(sizes, shards, wanted, tree_seed, row["dealt"].as_py()):
+                blocks = (slots * strides[source] + shifts[source]) % sizes[source]
+                columns = {"source_number": numbers[source], "block": blocks, "shard": np.full(len(blocks), shard)}
+                yield pa.record_batch(columns)
+
+    trees = quotas.where(F.col("quota") > 0).groupBy(F.floor(F.col("source_number") / TREE_SOURCES).alias("tree"))
+    dealt = F.sum("blocks").over(Window.orderBy("tree")) - F.col("blocks")
+    return (
+        trees.agg(F.array_sort(F.collect_list(F.struct("source_number", "quota"))).alias("sources"))
+        .join(trees.agg(F.sum("quota").alias("blocks")).select("tree", dealt.alias("dealt")), "tree")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .repartitionById(parts, "part")
+        .mapInArrow(deal, "source_number long, block long, shard long")
+    )
 
-    return spark.range(shards).mapInArrow(deal, "source_number long, block long, shard long")
 
+def _with_source(rows: DataFrame, per_source: DataFrame, key: str, n_sources: int) -> DataFrame:
+    """Join a few numbers per source: by broadcast while the sources are few, and else with the large ones salted."""
+    if n_sources <= MAX_BROADCAST_SOURCES:
+        return rows.join(F.broadcast(per_source), key)
+    return join_skewed(rows, per_source, key)
 
-def _take_documents(documents: DataFrame, stretches: int, seed: int) -> DataFrame:
+
+def _take_documents(documents: DataFrame, n_sources: int, stretches: int, seed: int) -> DataFrame:
     """One row for each time a document is taken, with its ``start`` in words on its source's line.
 
     All epochs but the last take every document. The last takes those that end within the target, and of
@@ -140,7 +175,7 @@ def _take_documents(documents: DataFrame, stretches: int, seed: int) -> DataFram
     filled = left_over.groupBy("source_number").agg(F.min("start").alias("filled"))
     gap = F.col("rest") - F.col("filled")
     closing = (
-        left_over.join(F.broadcast(filled), "source_number")
+        _with_source(left_over, filled, "source_number", n_sources)
         .where(F.col("size") < 2 * gap)
         .groupBy("source_number")
         .agg(F.min_by(F.struct("*"), F.struct(F.abs(F.col("size") - gap), "start")).alias("nearest"))
@@ -153,7 +188,7 @@ def _take_documents(documents: DataFrame, stretches: int, seed: int) -> DataFram
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weight: Column,
     volume: float = 1.0,
     max_epochs: int = 2,
     block_words: int = 4096,
@@ -168,14 +203,14 @@ def mix_sources(
     share one, the longest counts. Other columns are ignored, and no rows give no rows.
 
     Args:
-        weights: Gives the weight of each source from their sorted names. A source that it omits is not taken.
+        weight: A source's weight, as an expression over ``source`` or its place in their order, ``source_number``.
+            A source without a positive weight is not taken. There may be any number of sources.
         volume: The size of the mix as a multiple of all words.
         max_epochs: How often a document may be taken.
         block_words: The length of a block. A document belongs to the block in which it starts.
         shard_blocks: The most blocks in a shard.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = (
         docs.where(F.col("doc_id").isNotNull())
@@ -185,38 +220,29 @@ def mix_sources(
         .select("doc_id", "row.*")
         .checkpoint()
     )
-    sources = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
-        .limit(MAX_SOURCES + 1)
-        .toArrow()
-        .sort_by("source")
-        .to_pydict()
-    )
-    names, sizes = sources["source"], sources["size"]
-    if len(names) > MAX_SOURCES:
-        raise ValueError(f"there are over {MAX_SOURCES} sources; group them before weighing them")
-    weight_of = weights(names)
-    targets = capped_targets(sizes, [weight_of.get(name, 0) for name in names], volume, max_epochs)
-    plan = spark.createDataFrame(
-        pa.table(
-            [names, range(len(names)), sizes, targets],
-            pa.schema({"name": "string", "source_number": "int64", "source_size": "int64", "target": "double"}),
-        )
-    )
-    documents = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-
-    block_words = max(block_words, math.ceil(sum(targets) / MAX_BLOCKS))
-    quotas = np.ceil(np.array(targets) / block_words).astype(np.int64)
-    stretches = max(256, math.ceil(max(sources["documents"], default=0) / STRETCH_DOCUMENTS))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    numbered, n_sources = number_rows(totals, "source_number", F.asc_nulls_last("source"))
+    # Decimal weights add up to the same in any order.
+    weighted = numbered.withColumn("weight", F.greatest(weight.cast("decimal(28, 12)"), F.lit(0)))
+    sources = _with_targets(weighted, volume, max_epochs)
+
+    source_key = F.xxhash64("source").alias("source_key")
+    per_source = sources.select(source_key, "source_number", "source_size", "target")
+    documents = _with_source(sized.select("*", source_key), per_source, "source_key", n_sources).drop("source_key")
+
+    words, largest = sources.agg(F.zeroifnull(F.sum(F.ceil("target"))), F.zeroifnull(F.max("documents"))).first()
+    block_words = max(block_words, math.ceil(words / MAX_BLOCKS))
+    quotas = sources.select("source_number", F.ceil(F.col("target") / block_words).alias("quota"))
+    shards = math.ceil((quotas.agg(F.sum("quota")).first()[0] or 1) / shard_blocks)
+    stretches = max(MIN_STRETCHES, math.ceil(largest / STRETCH_DOCUMENTS))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id", "epoch")
     draws = (
-        _take_documents(documents, stretches, seed)
+        _take_documents(documents, n_sources, stretches, seed)
         .withColumn("block", F.floor(F.col("start") / block_words))
-        .join(_deal_blocks(spark, quotas, math.ceil(quotas.sum() / shard_blocks), seed), ["source_number", "block"])
+        .join(_deal_blocks(quotas, shards, seed), ["source_number", "block"])
         .select("doc_id", "epoch", "size", "shard", (F.row_number().over(in_shard) - 1).alias("position"))
     )
-    return Mixture(documents.drop("source_number"), draws)
+    return Mixture(documents.drop("source_number"), draws, shards)
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
