@@ -1,5 +1,6 @@
 """The Jaccard join against comparing all pairs."""
 
+import math
 import random
 from itertools import combinations
 
@@ -96,7 +97,8 @@ def test_no_rows_or_no_words(spark):
     assert_same(jaccard_components(documents(spark, [None, ""])), [(0, 0, 0), (1, 0, 1)])
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize(("drifting", "most_pairs"), [(False, 3 * 3000), (True, math.comb(3000, 2) // 8)])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, drifting, most_pairs):
     multiply, pairs = near_duplicates._multiply, []
 
     def counting(matrix, factors, percent):
@@ -106,9 +108,11 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_multiply", counting)
     generator = random.Random(2)
-    base = prose(generator, 200).split()
-    found = jaccard_components(documents(spark, [edited(generator, base, 1) for _ in range(3000)]))
-    assert {row[2] for row in rows(found)} == {0} and sum(pairs) < 3 * 3000
+    texts = [prose(generator, 200)]
+    for _ in range(3000):
+        texts.append(edited(generator, (generator.choice(texts) if drifting else texts[0]).split(), 1))
+    found = jaccard_components(documents(spark, texts[1:]))
+    assert {row[2] for row in rows(found)} == {0} and sum(pairs) < most_pairs
 
 
 def test_components_of_long_chains_and_a_hub_over_many_partitions(uncoalesced):

@@ -7,10 +7,10 @@ bounds derived from the set sizes tell which ones, so that only the others are m
 1. Row blocks and column blocks exchange counts. Columns with a single one add to no overlap and go.
    A row that is left with too few columns can link with nothing.
 2. Rows with equal sets are represented by one of them.
-3. Each row is multiplied with one central row of its kind. This connects a large group of near
-   copies in linear time.
+3. Each row is multiplied with a few central rows that resemble it. This connects a large group of
+   near copies in linear time, and most of one that has drifted through copies of copies.
 4. Two linked rows must share one of their rarest columns, the leading ones. All tiles between clusters
-   that do so, and whose sizes allow a link, are multiplied, except inside a cluster known to be connected.
+   that do so, and whose sizes allow a link, are multiplied, unless their rows are known to be connected.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -82,8 +82,8 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows of the matrix: ``doc_id``, ``n_shingles``, and ``columns`` with the shared shingles, rarest first.
 
     ``columns`` is empty if the row cannot link. Otherwise ``leading`` repeats the first of them, of which
-    any partner must hold one; ``anchor`` is the most frequent of those; and ``centrality`` is the part
-    of the row that is no rarer than its anchor.
+    any partner must hold one; ``anchors`` has one of those per level of frequency; and ``centrality`` is the
+    mean level of all the row's shingles.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
@@ -133,19 +133,16 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         columns, rarity = hashes[kept[order]].view(np.int64), rarity[order]
         bounds = bounds_of(shared)
         leading = np.where(live, shared - needed + 1, 0)
-        anchor_at = np.searchsorted(rarity, rarity[(bounds[:-1] + leading - 1)[live]])
-        anchor, centrality = np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
-        anchor[live], centrality[live] = columns[anchor_at], (bounds[1:][live] - anchor_at) / sizes[live]
+        leads = np.repeat(bounds[:-1], leading) + ranks_within(leading)
+        anchors = leads[np.diff(rarity[leads], prepend=-1) != 0]
         rows = pa.table(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": sizes,
                 "columns": pack(columns, bounds),
-                "leading": pa.ListArray.from_arrays(
-                    bounds_of(leading), columns[np.repeat(bounds[:-1], leading) + ranks_within(leading)]
-                ),
-                "anchor": anchor,
-                "centrality": centrality,
+                "leading": pa.ListArray.from_arrays(bounds_of(leading), columns[leads]),
+                "anchors": pa.ListArray.from_arrays(np.searchsorted(anchors, bounds), columns[anchors]),
+                "centrality": np.bincount(owner, level, len(sizes)) / np.maximum(sizes, 1),
             }
         )
         by_id = pc.sort_indices(block, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
@@ -166,7 +163,7 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .cogroup(totals.groupBy("row_block"))
         .applyInArrow(
             order_rows,
-            "doc_id long, n_shingles long, columns binary, leading array<long>, anchor long, centrality double",
+            "doc_id long, n_shingles long, columns binary, leading array<long>, anchors array<long>, centrality double",
         )
     )
 
@@ -256,10 +253,10 @@ def _multiply(matrix: DataFrame, factors: DataFrame, percent: int, every_link: b
 
 
 def _gather_around_pivots(matrix: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Multiply each row with the most central row that leads with its anchor, and name its ``cluster``.
+    """Multiply each row with the most central row that leads with each of its anchors, and name its ``cluster``.
 
-    The rows that link with a ``pivot`` form a cluster that is ``connected``. Its other rows form loose
-    clusters of similar size, which keeps rows that resemble each other in the same tiles.
+    These links give each row a ``component`` so far. A large one is a cluster by itself. The other rows are
+    clustered by their most frequent anchor's pivot and their size, which keeps similar rows in the same tiles.
     """
     pivots = (
         rows.select("doc_id", "n_shingles", "centrality", F.explode("leading").alias("anchor"))
@@ -267,20 +264,22 @@ def _gather_around_pivots(matrix: DataFrame, rows: DataFrame, percent: int) -> D
         .agg(F.min(F.struct(-F.col("centrality"), "doc_id", "n_shingles")).alias("best"))
         .select("anchor", F.col("best.doc_id").alias("pivot"), F.col("best.n_shingles").alias("pivot_size"))
     )
-    assigned = join_skewed(rows.select("doc_id", "n_shingles", "anchor"), pivots, "anchor").checkpoint()
+    anchored = rows.select("doc_id", "n_shingles", F.posexplode(F.reverse("anchors")).alias("place", "anchor"))
+    assigned = join_skewed(anchored, pivots, "anchor").checkpoint()
     guests = assigned.where(F.col("doc_id") != F.col("pivot")).withColumn("product", F.col("pivot").cast("string"))
     factors = guests.select("product", "doc_id", "n_shingles", F.lit(False).alias("on_left")).union(
-        guests.select("product", "pivot", "pivot_size", F.lit(True)).distinct()
+        guests.select("product", "pivot", "pivot_size", F.lit(True))
     )
-    linked = _multiply(matrix, factors, percent).where(F.col("doc_id").cast("string") != F.col("product"))
-    connected = F.col("root").isNotNull() | (F.col("doc_id") == F.col("pivot"))
-    size_band = F.when(~connected, F.floor(4 * F.log2("n_shingles")))
-    return assigned.join(linked, "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        "pivot",
-        connected.alias("connected"),
-        F.concat_ws("/", "pivot", size_band).alias("cluster"),
+    placed = (
+        assigned.where(F.col("place") == 0)
+        .join(connected_components(_multiply(matrix, factors.distinct().checkpoint(), percent)), "doc_id", "left")
+        .select("doc_id", "n_shingles", "pivot", F.coalesce("root", "doc_id").alias("component"))
+        .checkpoint()
+    )
+    by_likeness = F.concat_ws("/", "pivot", F.floor(4 * F.log2("n_shingles")))
+    cluster = F.when(F.col("count") >= MIN_TILE_ROWS, F.col("component").cast("string")).otherwise(by_likeness)
+    return join_skewed(placed, placed.groupBy("component").count(), "component").select(
+        "doc_id", "n_shingles", "component", cluster.alias("cluster")
     )
 
 
@@ -293,12 +292,13 @@ def _open_products(rows: DataFrame, clusters: DataFrame, percent: int) -> DataFr
     needed = F.ceil(F.col("n_shingles") * percent / 100)
     remaining = needed + F.col("n_leading") - 1 - F.col("place")
     reach = F.floor(remaining * (100 + percent) / percent) - F.col("n_shingles")
-    members = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
+    sole_component = F.when(F.min("component") == F.max("component"), F.min("component"))
+    members = clusters.groupBy("cluster").agg(F.count("*").alias("members"), sole_component.alias("within"))
     cells = (
         join_skewed(clusters, members, "cluster")
         .join(rows.select("doc_id", "leading", F.size("leading").alias("n_leading")), "doc_id")
         .select("*", F.posexplode("leading").alias("place", "column"))
-        .groupBy("column", "cluster", "members", "connected")
+        .groupBy("column", "cluster", "members", "within")
         .agg(F.min("n_shingles").alias("smallest"), F.max(reach).alias("reach"))
         .checkpoint()
     )
@@ -312,7 +312,7 @@ def _open_products(rows: DataFrame, clusters: DataFrame, percent: int) -> DataFr
     )
     products = (
         join_skewed(cells, smaller, "column")
-        .where((F.col("cluster") != F.col("other.cluster")) | ~F.col("connected"))
+        .where(F.coalesce(F.col("within") != F.col("other.within"), F.lit(True)))
         .where((F.col("smallest") <= F.col("other.reach")) & (F.col("other.smallest") <= F.col("reach")))
         .select(F.greatest(*pair)["cluster"].alias("product"), F.inline(roles))
         .distinct()
@@ -370,7 +370,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     all_rows, matrix, rows, copies = _build_matrix(docs, width, percent)
     clusters = _gather_around_pivots(matrix, rows, percent).checkpoint()
-    links = copies.union(clusters.where(F.col("connected")).select("doc_id", "pivot")).union(
+    links = copies.union(clusters.select("doc_id", "component")).union(
         _multiply(matrix, _open_products(rows, clusters, percent), percent).select("doc_id", "root")
     )
     return all_rows.join(connected_components(links), "doc_id", "left").select(
@@ -385,7 +385,7 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     with it. No link between different sets is left out, so a group of near copies gives as many rows as it has pairs.
     """
     _, matrix, rows, copies = _build_matrix(docs, width, percent)
-    clusters = _gather_around_pivots(matrix, rows, percent).withColumn("connected", F.lit(False)).checkpoint()
+    clusters = _gather_around_pivots(matrix, rows, percent).withColumn("component", F.col("doc_id")).checkpoint()
     return (
         _multiply(matrix, _open_products(rows, clusters, percent), percent, every_link=True)
         .where(F.col("doc_id") != F.col("root"))
