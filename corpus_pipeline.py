@@ -15,7 +15,7 @@ from ticketveil.llm.mixing import mix_sources, repeating_weights
 from ticketveil.llm.near_duplicates import jaccard_components
 from ticketveil.llm.quality import apply_quality_rules
 from ticketveil.llm.tokenization import pack_sequences
-from ticketveil.sources.storage import scratch_folder, spread
+from ticketveil.sources.storage import scratch_folder, spread, task_count
 
 # A document stays if its likeliest language has at least this probability.
 MIN_LANGUAGE_SCORE = 0.5
@@ -65,14 +65,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document comes as often as it is taken, shard by shard in shuffled order. A null ``source`` is the last source.
     Texts without a word and rows without ``doc_id`` go, and rows that share an id count as the longest of them.
     """
-    draws = mix_sources(spread(docs, "doc_id"), repeating_weights(5, 2, 1), volume=1.5, max_epochs=2).draws
+    mixture = mix_sources(spread(docs, "doc_id"), repeating_weights(5, 2, 1), volume=1.5, max_epochs=2)
     longest_first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), F.desc("row.source"), "row.text")
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
         .withColumn("place", F.row_number().over(longest_first))
         .where(F.col("place") == 1)
-        .join(draws, "doc_id")
-        .repartition("shard")
+        .join(mixture.draws, "doc_id")
+        .repartitionById(min(mixture.shards, task_count(spark)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "position")
         .select("row.*")
     )
