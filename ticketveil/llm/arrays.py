@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # What a row weighs besides its text, so that a run of empty texts is bounded too.
 ROW_BYTES = 64
 
+# The most text that a task works through, block after block.
+TASK_BYTES = 128 << 20
+
 # Odd multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -28,6 +31,12 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = 1 << 18) -> Iterator[s
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def block_layout(volume: int, block_bytes: int, least_tasks: int) -> tuple[int, int]:
+    """The number of blocks for so many bytes, and of the tasks that each take equally many of them in turn."""
+    tasks = max(least_tasks, -(-volume // TASK_BYTES))
+    return tasks * max(1, round(volume / tasks / block_bytes)), tasks
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs with these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

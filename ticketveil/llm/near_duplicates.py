@@ -30,6 +30,7 @@ from ticketveil.llm.arrays import (
     GOLDEN,
     ROW_BYTES,
     Words,
+    block_layout,
     bounds_of,
     hash_ranges,
     mix,
@@ -89,7 +90,7 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
     volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    blocks = max(task_count(docs.sparkSession), math.ceil(volume / BLOCK_BYTES))
+    blocks, tasks = block_layout(volume, BLOCK_BYTES, task_count(docs.sparkSession))
 
     # Frequencies are kept per counter: a column block and 32 bits of the hash. Shingles that meet in a
     # counter only seem more frequent than they are, which loosens the bounds and loses no link.
@@ -149,14 +150,14 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         return rows.take(by_id[np.unique(block["doc_id"].to_numpy()[by_id], return_index=True)[1]])
 
     row_blocks = texts.withColumn("row_block", F.pmod(F.hash("doc_id"), F.lit(blocks)))
-    row_blocks = row_blocks.repartitionById(blocks, "row_block")
+    row_blocks = row_blocks.repartitionById(tasks, "row_block")
     totals = (
         row_blocks.groupBy("row_block")
         .applyInArrow(count_in_row_block, "row_block int, column_block int, counters binary, counts binary")
-        .repartitionById(blocks, "column_block")
+        .repartitionById(tasks, "column_block")
         .groupBy("column_block")
         .applyInArrow(total_in_column_block, "row_block int, column_block int, levels binary")
-        .repartitionById(blocks, "row_block")
+        .repartitionById(tasks, "row_block")
     )
     return (
         row_blocks.groupBy("row_block")

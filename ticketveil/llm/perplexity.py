@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketveil.llm.arrays import ROW_BYTES, bounds_of, hash_ranges, slices, unpack
+from ticketveil.llm.arrays import ROW_BYTES, block_layout, bounds_of, hash_ranges, slices, unpack
 from ticketveil.sources.storage import ensure_checkpoint_dir, spread, task_count
 
 # The token that ends each text, and stands before its first word. No word can equal it.
@@ -245,14 +245,14 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    n_blocks = max(task_count(docs.sparkSession), math.ceil(volume / BLOCK_BYTES))
+    n_blocks, tasks = block_layout(volume, BLOCK_BYTES, task_count(docs.sparkSession))
     blocks = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks)))
-    blocks = blocks.repartitionById(n_blocks, "block")
+    blocks = blocks.repartitionById(tasks, "block")
     answers = (
         blocks.groupBy("block")
         .applyInArrow(ask, "block int, word binary")
         .join(model.vocabulary, "word")
-        .repartitionById(n_blocks, "block")
+        .repartitionById(tasks, "block")
     )
     return (
         blocks.groupBy("block")
