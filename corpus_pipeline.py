@@ -40,7 +40,8 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts go, and so do rows without ``doc_id``. Rows that share an id stay only if all of them pass.
     """
     verdicts = apply_quality_rules(spread(docs, "doc_id")).groupBy("doc_id").agg(F.every("kept").alias("kept"))
-    return docs.join(verdicts.where(F.col("kept")), "doc_id", "left_semi").select(docs.columns)
+    kept = verdicts.where(F.col("kept"))
+    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
