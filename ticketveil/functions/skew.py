@@ -1,5 +1,6 @@
 """Joining on a frequent key and numbering sorted rows, without handing either to a single task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,9 @@ MIN_SHARE = 64
 _ROW_BITS = 33
 
 
-def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", payload: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows``, of which one key may hold any part, to a ``table`` with few rows per key.
 
     A key with more than one task's share of the rows is cut into that many salted parts, and its
@@ -23,7 +26,8 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     as ``table`` usually is.
 
     The keys of ``rows`` are counted first, so they should be cheap to read twice. Rows that are equal
-    in all columns get the same salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    in all columns but the ``payload``, which may have any type and size, get the same salt. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     spark = rows.sparkSession
     tasks = task_count(spark)
@@ -35,7 +39,8 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     frequent = F.broadcast(spark.createDataFrame(parts, rows.select(key, F.lit(1).alias("_parts")).schema))
     part_count = F.coalesce("_parts", F.lit(1))
-    salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), part_count))
+    salt = F.pmod(F.hash(*rows.drop(*payload).columns), part_count)
+    salted = rows.join(frequent, key, "left").withColumn("_salt", salt)
     repeated = table.join(frequent, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), part_count - 1)))
     return salted.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"], how).drop("_salt")
 
