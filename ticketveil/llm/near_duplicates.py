@@ -29,6 +29,7 @@ from ticketveil.functions.skew import join_skewed
 from ticketveil.llm.arrays import (
     GOLDEN,
     ROW_BYTES,
+    TASK_BYTES,
     Words,
     block_layout,
     bounds_of,
@@ -80,7 +81,7 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
 
 
 def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The rows of the matrix: ``doc_id``, ``n_shingles``, and ``columns`` with the shared shingles, rarest first.
+    """Store the matrix's rows: ``doc_id``, ``n_shingles``, and ``columns`` with the shared shingles, rarest first.
 
     ``columns`` is empty if the row cannot link. Otherwise ``leading`` repeats the first of them, of which
     any partner must hold one; ``anchors`` has one of those per level of frequency; and ``centrality`` is the
@@ -159,14 +160,21 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .applyInArrow(total_in_column_block, "row_block int, column_block int, levels binary")
         .repartitionById(tasks, "row_block")
     )
-    return (
+    incidence = (
         row_blocks.groupBy("row_block")
         .cogroup(totals.groupBy("row_block"))
         .applyInArrow(
             order_rows,
             "doc_id long, n_shingles long, columns binary, leading array<long>, anchors array<long>, centrality double",
         )
+        .persist()
     )
+    # Most rows keep no columns. So the matrix is measured first, and stored in no more files than its size calls for.
+    matrix_bytes = incidence.agg(F.sum(F.octet_length("columns") + ROW_BYTES)).first()[0] or 0
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(matrix_bytes / TASK_BYTES))
+    stored = incidence.coalesce(files).checkpoint()
+    incidence.unpersist()
+    return stored
 
 
 def _build_matrix(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -174,7 +182,7 @@ def _build_matrix(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
     ensure_checkpoint_dir(docs.sparkSession)
-    all_rows = _incidence_rows(docs, width, percent).checkpoint()
+    all_rows = _incidence_rows(docs, width, percent)
     matrix = all_rows.where(F.size("leading") > 0)
 
     # A row that has lost a column holds a shingle of its own, and so equals no other.
