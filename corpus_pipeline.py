@@ -37,11 +37,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, and the outliers of each language and source.
 
-    Null and empty texts go, and so do rows without ``doc_id``. Rows that share an id stay only if all of them pass.
+    Null and empty texts go, and so do rows without ``doc_id``. Rows that share an id are judged one by one.
     """
-    verdicts = apply_quality_rules(spread(docs, "doc_id")).groupBy("doc_id").agg(F.every("kept").alias("kept"))
-    kept = verdicts.where(F.col("kept"))
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    verdicts = apply_quality_rules(spread(docs, "doc_id"), with_rows=True)
+    return verdicts.where(F.col("kept") & F.col("doc_id").isNotNull()).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,10 @@ def test_quality_stage(spark, planted):
     assert set(kept_by(spark, "quality_rules", planted)) == CLEAN | {COPY, NEAR_COPY, UNLABELLED, LONG}
 
 
+def test_quality_stage_keeps_a_clean_row_that_shares_its_id_with_junk(spark, planted):
+    assert kept_by(spark, "quality_rules", [planted[0], (0, "too short", "en", "source0")]) == {0: 1}
+
+
 def test_near_duplicate_stage(spark, planted):
     expected = {row[0] for row in planted} - {COPY, NEAR_COPY, None, 600 + ODD_TEXTS.index("one two three")}
     assert kept_by(spark, "jaccard_join", planted) == dict.fromkeys(expected, 1)

@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, corrupted, documents, prose, words
@@ -127,3 +128,20 @@ def test_classifier_on_the_given_held_out_documents(spark, given):
     assert_same([row[:2] for row in found], folds)
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in found if row.held_out and labels.get(row[0]) == label]) > 0.9
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_whole_rows_come_with_the_same_verdicts(spark, monkeypatch, capsys, broadcast):
+    generator = random.Random(4)
+    clean = [prose(generator, 80 + n) for n in range(100)]
+    texts = [*clean, clean[0].replace(" ", "### "), *ODD_TEXTS]
+    docs = documents(spark, texts).withColumn("counts", F.create_map(F.lit("id"), "doc_id"))
+    if not broadcast:
+        monkeypatch.setattr(quality, "MAX_BROADCAST_ESTIMATES", 0)
+    kept = apply_quality_rules(docs, with_rows=True).where(F.col("kept")).select("row.*")
+    assert kept.dtypes == docs.dtypes and sorted(rows(kept)) == sorted(rows(docs))[:100]
+
+    kept.select("*").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert not broadcast or "hashpartitioning" not in plan

@@ -98,10 +98,11 @@ class _Lines(Words):
         self.is_repeat[np.unique(keys, return_index=True)[1]] = False
 
 
-def _count_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``text`` by the ``COUNTS``."""
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-        lines = _Lines(rows["text"])
+def _count_statistics(column: pa.Array) -> pa.Array:
+    """A struct with the ``COUNTS`` of each text."""
+    counted = []
+    for texts in (column[part] for part in slices(column)):
+        lines = _Lines(texts)
         hashes, owner = lines.hashes, lines.owner
         windows = np.flatnonzero(owner[:-2] == owner[2:])
         keys = (mix(hashes[:-2] + owner[:-2].view(np.uint64)) + hashes[1:-1] * GOLDEN + hashes[2:])[windows]
@@ -118,10 +119,10 @@ def _count_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             "n_upper": lines.kinds["upper"],
             "n_letters": lines.kinds["lower"] + lines.kinds["upper"] + lines.kinds["foreign"],
         }
-        counts = {name: np.bincount(lines.line_owner, values, len(rows)) for name, values in per_line.items()}
-        counts |= {"n_words": lines.counts, "n_repeat_words": np.bincount(owner[in_repeat], minlength=len(rows))}
-        kept = {name: rows[name] for name in rows.schema.names if name != "text"}
-        yield pa.record_batch(kept | {name: counts[name].astype(np.int64) for name in COUNTS})
+        counts = {name: np.bincount(lines.line_owner, values, len(texts)) for name, values in per_line.items()}
+        counts |= {"n_words": lines.counts, "n_repeat_words": np.bincount(owner[in_repeat], minlength=len(texts))}
+        counted.append(pa.StructArray.from_arrays([counts[name].astype(np.int64) for name in COUNTS], COUNTS))
+    return pa.concat_arrays(counted)
 
 
 def _statistic_vector() -> Column:
@@ -143,7 +144,7 @@ def _with_distances(vectors: DataFrame, estimates: DataFrame, n_estimates: int)
     if n_estimates <= MAX_BROADCAST_ESTIMATES:
         joined = vectors.join(F.broadcast(estimates), "peers", "left")
     else:
-        joined = join_skewed(vectors, estimates, "peers", "left")
+        joined = join_skewed(vectors, estimates, "peers", "left", payload=["row"])
     offsets = [F.col("vector")[axis] - F.col("centre")[axis] for axis in range(DIMENSIONS)]
     terms = (F.col("precision")[cell] * offsets[row] * offsets[column] for cell, (row, column) in enumerate(PAIRS))
     return joined.withColumn("squared_distance", sum(terms))
@@ -224,6 +225,7 @@ def apply_quality_rules(
     support: float = 0.75,
     min_peers: int = 60,
     max_steps: int = 20,
+    with_rows: bool = False,
 ) -> DataFrame:
     """Reject documents that are short or repetitive, or outliers among those of their language and source.
 
@@ -236,7 +238,11 @@ def apply_quality_rules(
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null text has no words. A null
     ``lang`` or ``source`` is a value like any other. A document exactly at a limit is kept. Texts of any length are
-    measured whole, other columns are ignored, and no rows give no rows.
+    measured whole, other columns have no say, and no rows give no rows.
+
+    Args:
+        with_rows: Also give each input row, as the struct ``row``. The texts are then read and measured a second
+            time, which spares a filter the shuffle of joining them to their verdicts.
 
     Returns:
         ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``,
@@ -247,14 +253,21 @@ def apply_quality_rules(
     lang, source = (F.struct(F.col(name).isNull(), name) for name in ("lang", "source"))
     groups = F.array(F.xxhash64(lang, source), F.xxhash64(lang), F.lit(0).cast("long"))
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    count_columns = ", ".join(f"{name} long" for name in COUNTS)
-    measured = (
-        docs.select(F.col("doc_id").cast("long"), groups.alias("groups"), F.xxhash64("text").alias("digest"), "text")
-        .mapInArrow(_count_statistics, f"doc_id long, groups array<long>, digest long, {count_columns}")
+    # Spark would copy a deterministic function into every filter on its result, and so count each text again.
+    count = F.arrow_udf(_count_statistics, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()
+    whole_rows = (
+        docs.select(
+            F.struct("*").alias("row"),
+            F.col("doc_id").cast("long"),
+            groups.alias("groups"),
+            F.xxhash64("text").alias("digest"),
+            count("text").alias("counts"),
+        )
+        .select("row", "doc_id", "groups", "digest", "counts.*")
         .withColumn("base_failed", (F.col("n_words") < max(min_words, 1)) | is_repetitive)
         .withColumn("vector", F.when(~F.col("base_failed"), _statistic_vector()))
-        .checkpoint()
     )
+    measured = whole_rows.drop("row").checkpoint()
     passed = measured.where(~F.col("base_failed"))
     distinct = passed.select("groups", "digest", "vector").distinct().drop("digest").checkpoint()
     vectors = distinct.select(F.explode("groups").alias("peers"), "vector")
@@ -272,11 +285,12 @@ def apply_quality_rules(
     # The nearest vectors spread less than all do. So distances shrink until their median is that of a normal sample.
     normal_median = DIMENSIONS * (1 - 2 / (9 * DIMENSIONS)) ** 3
     distance = F.sqrt(F.col("squared_distance") / F.greatest(F.col("middle") / normal_median, F.lit(1.0)))
+    judged, carried = (whole_rows, ["row"]) if with_rows else (measured, [])
     return (
-        _with_distances(measured.withColumn("peers", F.col("groups")[0]), chosen, chosen.count())
+        _with_distances(judged.withColumn("peers", F.col("groups")[0]), chosen, chosen.count())
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance))
-        .select("doc_id", *COUNTS[:5], "base_failed", "kept", "distance")
+        .select("doc_id", *COUNTS[:5], "base_failed", "kept", "distance", *carried)
     )
 
 
