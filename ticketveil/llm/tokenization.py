@@ -4,8 +4,10 @@ import json
 import math
 import os
 import re
+import sys
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -16,6 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ticketveil.llm.arrays import bounds_of, pack, ranks_within, slices
 from ticketveil.sources.storage import spread
@@ -36,12 +39,17 @@ PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, entry_id long, sequence_id long, offset long"
 )
 
-# SentencePiece writes a space as this mark, and scores an unknown character this much below its worst piece.
-SPACE_MARK = "▁"
+# SentencePiece scores an unknown character this much below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# A task remembers the piece counts of this many words.
-REMEMBERED_WORDS = 1 << 19
+# The side of the table of character pairs that occur inside a piece.
+PAIR_SIDE = 2048
+
+# A task remembers its results for this many parts of words, and for as many pairs of pieces.
+REMEMBERED = 1 << 18
+
+# The index of a piece's last character; and the piece with its length, its score and the tokens that it costs.
+Match = tuple[int, tuple[str, int, float, int]]
 
 
 def _read_vocabulary(path: str) -> bytes:
@@ -220,80 +228,142 @@ def pack_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     )
 
 
-def _piece_counter(model: sentencepiece.SentencePieceProcessor) -> Callable[[str], int]:
-    """A function that counts the pieces in the best unigram segmentation of a normalized text."""
+def _count_best_path(size: int, matches: list[Match]) -> int:
+    """The Viterbi pass. Matches come by their end, the longest first, and only a better score displaces one.
+
+    A cost of 0 marks an unknown character, of which a whole run is one token.
+    """
+    # Entry i describes the best path that ends with character i; the extra one at -1 is the empty path.
+    best, counts, last_costs = [-math.inf] * size + [0.0], [0] * (size + 1), [1] * (size + 1)
+    for last, (_, length, score, cost) in matches:
+        before = last - length
+        if (total := best[before] + score) > best[last]:
+            best[last], counts[last], last_costs[last] = total, counts[before] + (cost or last_costs[before]), cost
+    return counts[size - 1]
+
+
+def _count_merged_path(size: int, matches: list[Match], may_follow: Callable[[str, str], bool]) -> int:
+    """The length of the path that BPE takes, which is the only one in which every piece may follow the last.
+
+    At most one such path leads to any place, so the search tries each match once at most.
+    """
+    untried = [[] for _ in range(size)]
+    for last, match in matches:
+        untried[last + 1 - match[1]].append(match)
+    path, (start, left, count, last_cost) = [], (0, "", 0, 1)
+    while start < size:
+        if not untried[start]:
+            start, left, count, last_cost = path.pop()
+            continue
+        piece, length, _, cost = untried[start].pop()
+        if may_follow(left, piece):
+            path.append((start, left, count, last_cost))
+            start, left, count, last_cost = start + length, piece, count + (cost or last_cost), cost
+    return count
+
+
+def _piece_counter(
+    model: sentencepiece.SentencePieceProcessor, with_merges: bool = False
+) -> Callable[[list[str]], np.ndarray]:
+    """A function that gives a row per text, with its unigram count and, ``with_merges``, its count under BPE."""
     numbers = range(model.get_piece_size())
     reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     scores = {model.id_to_piece(n): model.get_score(n) for n in numbers if not any(test(n) for test in reserved)}
     automaton = ahocorasick.Automaton()
     for piece, score in scores.items():
-        automaton.add_word(piece, (len(piece), score, 1))
+        automaton.add_word(piece, (piece, len(piece), score, 1))
     automaton.make_automaton()
     alphabet = {piece for piece in scores if len(piece) == 1}
     unknown_score = min(scores.values()) - UNKNOWN_PENALTY
     has_bytes = any(map(model.is_byte, numbers))
 
-    @lru_cache(REMEMBERED_WORDS)
-    def count_word(word: str) -> int:
-        # Matches come by their end, the longest first, and only a better score displaces an earlier one.
-        matches = automaton.iter(word)
-        if not alphabet.issuperset(word):
-            unknown = [
-                (last, (1, unknown_score, len(character.encode()) if has_bytes else 0))
-                for last, character in enumerate(word)
+    # Every path breaks between two characters that no piece spans, so the parts between such breaks are counted by
+    # themselves, and only once. Pairs that share a cell of this table only make a part longer than it need be.
+    is_spanned, is_known = np.zeros((PAIR_SIDE, PAIR_SIDE), bool), np.zeros(sys.maxunicode + 1, bool)
+    for first, second in {pair for piece in scores for pair in pairwise(piece)}:
+        is_spanned[ord(first) % PAIR_SIDE, ord(second) % PAIR_SIDE] = True
+    is_known[list(map(ord, alphabet))] = True
+
+    @lru_cache(REMEMBERED)
+    def may_follow(left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces, best score and then leftmost first, gives just these two."""
+        symbols = list(left + right)
+        while merges := [(-scores[a + b], place) for place, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+            place = min(merges)[1]
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        return symbols == ([left, right] if left else [right])
+
+    @lru_cache(REMEMBERED)
+    def count_part(part: str) -> tuple[int, ...]:
+        matches = list(automaton.iter(part))
+        if not alphabet.issuperset(part):
+            matches += [
+                (last, (character, 1, unknown_score, len(character.encode()) if has_bytes else 0))
+                for last, character in enumerate(part)
                 if character not in alphabet
             ]
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
-        # Entry i describes the best path that ends with character i; the extra one at -1 is the empty path.
-        best, counts, last_costs = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1), [1] * (len(word) + 1)
-        for last, (length, score, cost) in matches:
-            before = last - length
-            if (total := best[before] + score) > best[last]:
-                # A cost of 0 marks an unknown character, of which a whole run is one token.
-                best[last], counts[last], last_costs[last] = total, counts[before] + (cost or last_costs[before]), cost
-        return counts[len(word) - 1]
-
-    if SPACE_MARK not in alphabet or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores):
-        return count_word.__wrapped__
-    # No piece reaches across the start of a word, so each word is segmented by itself, and only once.
-    word_pattern = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
-    return lambda text: sum(map(count_word, word_pattern.findall(text)))
-
-
-def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
+            matches.sort(key=lambda match: match[0])
+        best = _count_best_path(len(part), matches)
+        return (best, _count_merged_path(len(part), matches, may_follow)) if with_merges else (best,)
+
+    def count(texts: list[str]) -> np.ndarray:
+        normalized = [model.normalize(text) for text in texts]
+        joined, bounds = "".join(normalized), bounds_of([len(text) for text in normalized])
+        points, data = np.frombuffer(joined.encode("utf-32-le"), np.int32), np.frombuffer(joined.encode(), np.uint8)
+        cells, known, is_break = points % PAIR_SIDE, is_known[points], np.ones(len(points) + 1, bool)
+        is_break[1:-1] = ~is_spanned[cells[:-1], cells[1:]] & (known[:-1] | known[1:])
+        is_break[bounds] = True
+        breaks = np.flatnonzero(is_break)
+        first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        parts = pack(data, first_bytes[breaks]).dictionary_encode()
+        distinct = [count_part(part) for part in parts.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)]
+        counts = np.array(distinct, np.int64).reshape(-1, 1 + with_merges)[parts.indices.to_numpy()]
+        return np.column_stack([np.diff(bounds_of(column)[np.searchsorted(breaks, bounds)]) for column in counts.T])
+
+    return count
+
+
+def count_tokens(docs: DataFrame, model_file: str, with_merges: bool = False) -> DataFrame:
     """Count the tokens that a unigram tokenizer makes of each text, without building the tokens.
 
     ``model_file`` is a SentencePiece model, which gives the normalization, the pieces and their scores.
     Aho-Corasick finds all pieces in a word, and a Viterbi pass carries only the best score and its piece
     count. The rules are those of the unigram model in ``tokenizers``: scores add up in double precision; among
     equal ones the longer last piece wins; an unknown character costs its bytes if the model has byte pieces,
-    and otherwise a run of them is one token. A model trained as BPE is segmented in the same way, so its
-    counts may differ from what its merges would give.
+    and otherwise a run of them is one token.
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null or empty text has no
     tokens, and texts of any length are counted whole. Other columns are ignored; no rows give no rows.
 
+    Args:
+        with_merges: For a model that was trained as BPE, whose own tokenizer does not take the best-scoring path.
+            A second pass over the matches then counts the path that it does take. User-defined symbols count as
+            ordinary pieces.
+
     Returns:
-        ``doc_id``, ``n_bytes`` and ``n_tokens``.
+        ``doc_id``, ``n_bytes`` and ``n_tokens``, and ``n_bpe_tokens`` if asked for.
     """
     serialized = docs.sparkSession.sparkContext.broadcast(_read_vocabulary(model_file))
+    names = ["n_tokens", "n_bpe_tokens"] if with_merges else ["n_tokens"]
 
-    @F.arrow_udf("long")
-    def token_count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(StructType([StructField(name, LongType()) for name in names]))
+    def token_counts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, count = sentencepiece.SentencePieceProcessor(model_proto=serialized.value), None
         for texts in columns:
-            count = count or _piece_counter(model)
-            yield pa.array([count(model.normalize(text.as_py())) for text in texts], pa.int64())
+            count = count or _piece_counter(model, with_merges)
+            counts = np.concatenate([count(texts[part].to_pylist()) for part in slices(texts, 1 << 20)])
+            yield pa.StructArray.from_arrays(list(counts.T), names)
 
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        token_count(F.make_valid_utf8(text)).alias("n_tokens"),
-    )
+        token_counts(F.make_valid_utf8(text)).alias("counts"),
+    ).select("doc_id", "n_bytes", "counts.*")
 
 
 def count_document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Count the unigram tokens of every document under the vocabulary of 32,000 pieces."""
+    """Count every document's tokens under the vocabulary of 32,000 pieces, as a unigram model and as BPE."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(spread(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id"), model_file)
+    docs = spread(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
+    return count_tokens(docs, model_file, with_merges=True)
