@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows
+from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, corrupted, documents, lowered_words, prose
 from ticketveil.llm import language_id, perplexity
 from ticketveil.llm.language_id import Ftrl, predicted_language, train_language_identifier
@@ -149,3 +149,19 @@ def test_classes_beat_word_counts_on_the_given_held_out_documents(spark, given):
     for row in found:
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(base_scores(tokens[row.doc_id], counts))
     assert np.mean([row.score > row.base_score for row in found if row.held_out]) > 0.9
+
+
+def test_the_copies_of_a_row_are_scored_without_meeting_in_one_block(spark, monkeypatch):
+    table = [(1, "a b"), (1, "b a a"), (None, "a b c d"), (2, None)]
+    model = train_class_bigrams(documents(spark, table))
+    once = rows(score_texts(documents(spark, [text for _, text in table]), model).orderBy("doc_id"))
+    tokenize = perplexity._tokenize
+
+    def in_small_blocks(texts):
+        if len(texts) > 10:
+            raise MemoryError(f"a block of {len(texts)} rows")
+        return tokenize(texts)
+
+    monkeypatch.setattr(perplexity, "_tokenize", in_small_blocks)
+    expected = [(doc_id, *scored[1:]) for (doc_id, _), scored in zip(table, once)]
+    assert_same(score_texts(documents(spark, table * 500), model), expected * 500)

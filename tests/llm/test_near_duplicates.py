@@ -92,6 +92,19 @@ def test_the_threshold_links_and_repeated_or_missing_ids_are_settled(spark):
     assert_same(found, [(1, 17, 1), (2, 20, 1), (3, 24, 3), (4, 300_000, 4), (5, 299_991, 4), (6, 2, 6), (7, 3, 7)])
 
 
+def test_the_rows_of_a_frequent_id_do_not_meet_in_one_block(spark, monkeypatch):
+    shingle = near_duplicates._shingle_sets
+
+    def in_small_blocks(texts, width):
+        if len(texts) > 10:
+            raise MemoryError(f"a block of {len(texts)} rows")
+        return shingle(texts, width)
+
+    monkeypatch.setattr(near_duplicates, "_shingle_sets", in_small_blocks)
+    table = [*((1, f"a {n % 7}") for n in range(3000)), (2, "a 6"), (3, "a 5")]
+    assert_same(jaccard_components(documents(spark, table)), [(1, 1, 1), (2, 1, 1), (3, 1, 3)])
+
+
 def test_no_rows_or_no_words(spark):
     assert rows(jaccard_components(documents(spark, []))) == []
     assert_same(jaccard_components(documents(spark, [None, ""])), [(0, 0, 0), (1, 0, 1)])

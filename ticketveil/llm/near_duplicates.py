@@ -90,7 +90,12 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
-    volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    volume, repeats = texts.agg(
+        F.zeroifnull(F.sum(F.octet_length("text") + ROW_BYTES)), F.count("*") - F.count_distinct("doc_id")
+    ).first()
+    if repeats:
+        # Blocks are dealt by id, so the rows of a frequent one would all meet in one block.
+        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     blocks, tasks = block_layout(volume, BLOCK_BYTES, task_count(docs.sparkSession))
 
     # Frequencies are kept per counter: a column block and 32 bits of the hash. Shingles that meet in a
@@ -137,7 +142,7 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         leading = np.where(live, shared - needed + 1, 0)
         leads = np.repeat(bounds[:-1], leading) + ranks_within(leading)
         anchors = leads[np.diff(rarity[leads], prepend=-1) != 0]
-        rows = pa.table(
+        return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": sizes,
@@ -147,8 +152,6 @@ def _incidence_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 "centrality": np.bincount(owner, level, len(sizes)) / np.maximum(sizes, 1),
             }
         )
-        by_id = pc.sort_indices(block, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
-        return rows.take(by_id[np.unique(block["doc_id"].to_numpy()[by_id], return_index=True)[1]])
 
     row_blocks = texts.withColumn("row_block", F.pmod(F.hash("doc_id"), F.lit(blocks)))
     row_blocks = row_blocks.repartitionById(tasks, "row_block")

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketveil.functions.skew import join_skewed
 from ticketveil.llm.arrays import ROW_BYTES, block_layout, bounds_of, hash_ranges, slices, unpack
 from ticketveil.sources.storage import ensure_checkpoint_dir, spread, task_count
 
@@ -35,6 +36,9 @@ LONGEST_UNIT_WORD = 64
 # Text whose distinct words are looked up in the vocabulary together.
 BLOCK_BYTES = 16 << 20
 
+KEY = pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})
+SCORES = "key struct<doc_id: long, digest: long>, n_tokens long, n_known long, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class ClassBigramModel:
@@ -205,7 +209,8 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     """Give the base-10 logarithm of each whole text's probability, with its end.
 
     The texts are dealt into blocks. Each block asks the vocabulary once for each of its distinct words, and
-    not at all for the frequent ones, so no word is a hot key and tokens are never shuffled.
+    not at all for the frequent ones, so no word is a hot key and tokens are never shuffled. A repeated row is
+    scored once, since all its copies would meet in one block.
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null or blank text is the end
     token alone. Columns other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
@@ -241,12 +246,15 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
                 "score": own + np.add.reduceat(context, bounds[:-1]),
             }
             scored.append(pa.table(columns))
-        return pa.concat_tables(scored).add_column(0, "doc_id", block["doc_id"])
+        return pa.concat_tables(scored).add_column(0, "key", block["key"].cast(KEY))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    volume, repeats = texts.agg(
+        F.zeroifnull(F.sum(F.octet_length("text") + ROW_BYTES)), F.count("*") - F.count_distinct("doc_id")
+    ).first()
+    keyed = texts.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
     n_blocks, tasks = block_layout(volume, BLOCK_BYTES, task_count(docs.sparkSession))
-    blocks = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks)))
+    blocks = (keyed.distinct() if repeats else keyed).withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
     blocks = blocks.repartitionById(tasks, "block")
     answers = (
         blocks.groupBy("block")
@@ -254,12 +262,12 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
         .join(model.vocabulary, "word")
         .repartitionById(tasks, "block")
     )
-    return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-        .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
-    )
+    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
+    if repeats:
+        copies = keyed.select("key", F.monotonically_increasing_id().alias("copy")).checkpoint()
+        scores = join_skewed(copies, scores, "key")
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return scores.select("key.doc_id", "n_tokens", "n_known", "base_score", "score", perplexity.alias("perplexity"))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
