@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, corrupted, documents, lowered_words, prose
 from ticketveil.llm import language_id, perplexity
 from ticketveil.llm.language_id import Ftrl, predicted_language, train_language_identifier
-from ticketveil.llm.perplexity import exchange_classes, score_texts, train_class_bigrams
+from ticketveil.llm.perplexity import score_texts, train_class_bigrams
 
 
 def labelled(seed, count):
@@ -88,15 +88,26 @@ def base_scores(tokens, counts):
     return len(tokens), sum(t in counts for t in tokens), sum(math.log10((counts[t] + 0.5) / total) for t in tokens)
 
 
-def test_scores_equal_counting_by_hand(spark):
+def classes_of(model):
+    return {bytes(row.word): row.word_class for row in model.vocabulary.collect()}
+
+
+@pytest.mark.parametrize("shard_tokens", [perplexity.SHARD_TOKENS, 20_000])
+def test_scores_equal_counting_by_hand(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(perplexity, "SHARD_TOKENS", shard_tokens)
     generator = random.Random(4)
     seen = [*ODD_TEXTS, *ODD_TEXTS, *(prose(generator, 50) for _ in range(100)), prose(generator, 200_000)]
     unseen = [*enumerate([*ODD_TEXTS, prose(generator, 200_000, "de"), prose(generator, 80)]), (3, "one"), (None, "th")]
     model = train_class_bigrams(documents(spark, seen), n_classes=6, n_frequent=20)
 
     counts = Counter(token for text in seen for token in tokens_of(text))
-    everything = list({*counts, *(token for _, text in unseen for token in tokens_of(text))})
-    class_of = dict(zip(everything, model.classes[perplexity._units(pa.array(everything), model.frequent.value)]))
+    class_of, votes = classes_of(model), defaultdict(Counter)
+    assert class_of.keys() == counts.keys() and [word for word in class_of if not class_of[word]] == [perplexity.END]
+    for word, own in class_of.items():
+        votes[word[-3:]][own] += 1
+    largest = max(range(1, 6), key=list(class_of.values()).count)
+    for word in {token for _, text in unseen for token in tokens_of(text)} - counts.keys():
+        class_of[word] = max(((n, own) for own, n in votes[word[-3:]].items()), default=(0, largest))[1]
     stream = [class_of[token] for text in seen for token in tokens_of(text)]
     pairs, totals, sizes = Counter(zip([0, *stream], stream)), Counter(stream), Counter(map(class_of.get, counts))
 
@@ -117,21 +128,41 @@ def test_scores_equal_counting_by_hand(spark):
     assert rows(score_texts(corrupted(spark), model))[0][:2] == (7, 4)
 
 
-def test_exchange_ends_where_no_single_move_helps():
+def test_exchange_ends_where_no_single_move_helps(spark):
     def likelihood(classes):
         pairs = np.eye(4)[classes].T @ bigrams @ np.eye(4)[classes]
         return sum(n * math.log(n) for n in pairs.flat if n) - 2 * sum(n * math.log(n) for n in pairs.sum(axis=0) if n)
 
-    generator, bigrams = random.Random(5), np.zeros((13, 13))
+    generator, bigrams, texts = random.Random(5), np.zeros((13, 13)), []
     for _ in range(400):
         text = [0, generator.randint(1, 4), *generator.choices(range(5, 9), k=2), generator.randint(9, 12), 0]
         np.add.at(bigrams, (text[:-1], text[1:]), 1)
-    classes = exchange_classes(bigrams, 4, 50)
+        texts.append(" ".join(map(str, text[1:-1])))
+    class_of = classes_of(train_class_bigrams(documents(spark, texts), n_classes=4, passes=50))
+    classes = np.array([class_of[perplexity.END], *(class_of[b"%d" % word] for word in range(1, 13))])
     assert [len(set(classes[start : start + 4])) for start in (1, 5, 9)] == [1, 1, 1] and len(set(classes)) == 4
     moves = [np.where(np.arange(13) == unit, other, classes) for unit in range(1, 13) for other in range(1, 4)]
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(classes))
 
 
+@pytest.mark.parametrize("shard_tokens", [perplexity.SHARD_TOKENS, 20_000])
+def test_rare_words_with_one_ending_are_told_apart_by_their_contexts(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(perplexity, "SHARD_TOKENS", shard_tokens)
+    frames = ["the {}ing falls", "we {}ing it"]
+    right, wrong = ([frames[(n + shift) % 2].format(n) for n in range(3000)] for shift in (0, 1))
+    model = train_class_bigrams(documents(spark, right * 5))
+    scores = dict(rows(score_texts(documents(spark, right + wrong), model).select("doc_id", "score")))
+    assert sum(scores[n] > scores[3000 + n] + 1 for n in range(3000)) == 3000
+
+
+def test_bigram_counts_do_not_depend_on_how_the_texts_are_batched(spark):
+    generator, session = random.Random(6), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    texts = [prose(generator, 80) for _ in range(30)]
+    at_once, in_parts = (perplexity._count_bigrams(documents(each, texts), 4, 2) for each in (spark, session))
+    assert sorted(rows(at_once)) == sorted(rows(in_parts))
+
+
 def test_scores_without_training_or_without_rows(spark):
     model = train_class_bigrams(documents(spark, []), n_classes=10)
     assert rows(score_texts(documents(spark, ["a b"]), model)) == [pytest.approx((0, 3, 0, 0.0, -3.0, 10.0))]

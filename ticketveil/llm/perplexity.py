@@ -2,36 +2,43 @@
 
     P(word | previous) = P(class of word | class of previous) * P(word | class of word)
 
-The classes come from the exchange algorithm (Kneser and Ney, 1993). It moves units: each frequent word is
-a unit, and the other words form units by their ending. So every word has a class, also an unseen one, and
-every bigram of the corpus is counted, while the table of bigrams has a fixed size. The vocabulary has
-no bound. It stays a distributed table, in which each word keeps its own exact count.
+The classes come from the exchange algorithm (Kneser and Ney, 1993), which moves every word of the training texts
+on its own bigram counts. As in Uszkoreit and Brants (2008), shards of the vocabulary do so side by side and tell each
+other their classes between passes. Words, bigrams and classes stay in distributed tables of any size. A word that
+was not seen in training takes the class that is most common among the words with its ending.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil.functions.skew import join_skewed
-from ticketveil.llm.arrays import ROW_BYTES, block_layout, bounds_of, hash_ranges, slices, unpack
+from ticketveil.llm.arrays import ROW_BYTES, block_layout, bounds_of, hash_ranges, pack, ranks_within, slices, unpack
 from ticketveil.sources.storage import ensure_checkpoint_dir, spread, task_count
 
 # The token that ends each text, and stands before its first word. No word can equal it.
 END = b"\n"
 
-# Words that are not frequent are grouped by a hash of their last bytes.
+# An unseen word gets its class by this many last bytes.
 ENDING_BYTES = 3
-ENDING_UNITS = 256
 
-# A longer word is grouped by its ending however frequent it is, which bounds the size of the list of units.
-LONGEST_UNIT_WORD = 64
+# A longer word is looked up by a join however frequent it is, which bounds the size of the broadcast list.
+LONGEST_FREQUENT_WORD = 64
+
+# The vocabulary gets a shard for every so many training tokens.
+SHARD_TOKENS = 1 << 20
+
+# Rare words hardly change the counts between classes, so they move in steps of so many words or this share of tokens.
+STEP_WORDS = 512
+STEP_SHARE = 1 / 1024
 
 # Text whose distinct words are looked up in the vocabulary together.
 BLOCK_BYTES = 16 << 20
@@ -39,16 +46,24 @@ BLOCK_BYTES = 16 << 20
 KEY = pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})
 SCORES = "key struct<doc_id: long, digest: long>, n_tokens long, n_known long, base_score double, score double"
 
+# Binary columns hold packed arrays. Bigrams travel as the runs of neighbours on one side of each of a shard's words.
+BIGRAMS = "shard int, side int, words binary, degrees binary, neighbours binary, counts binary"
+SHARDS = (
+    "shard int, words binary, places binary, degrees binary, links binary, counts binary, exports binary, routes binary"
+)
+MESSAGES = "shard int, sender int, classes binary"
+
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """A trained model. The end token is unit 0, and alone in class 0.
+    """A trained model. The end token is alone in class 0.
 
     Attributes:
-        vocabulary: Each training ``word``, as bytes, with its ``count``.
+        vocabulary: Each training ``word``, as bytes, with its ``count`` and ``word_class``.
         n_tokens, n_words: The sum and the number of those counts.
-        frequent: The words that are units by themselves.
-        classes: The class of each unit.
+        frequent: The words that scoring looks up without a join.
+        endings: A table of each ``ending`` in the vocabulary, with the ``word_class`` of unseen words that have it.
+        default_class: The class with the most words, for an unseen word whose ending is unseen too.
         log_transitions: Base-10 logarithms, from the row's class to the column's.
         class_totals: Per class, the smoothed counts of its words and of one unseen word.
         smoothing: What is added to every count.
@@ -58,7 +73,8 @@ class ClassBigramModel:
     n_tokens: int
     n_words: int
     frequent: Broadcast
-    classes: np.ndarray
+    endings: Broadcast
+    default_class: int
     log_transitions: np.ndarray
     class_totals: np.ndarray
     smoothing: float
@@ -80,55 +96,241 @@ def _tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, list[tuple[n
     return pc.if_else(pc.equal(words, b""), END, words), list(zip(places, bounds))
 
 
-def _units(words: pa.Array, frequent: list[bytes]) -> np.ndarray:
-    """The unit of each word: its place among the frequent words, or after those the group of its ending."""
+def _hashes(words: pa.Array) -> np.ndarray:
+    """The 64-bit hashes that stand for words during the exchange."""
     data, bounds = unpack(words, np.uint8)
-    endings = hash_ranges(data, np.maximum(bounds[:-1], bounds[1:] - ENDING_BYTES), bounds[1:]) % ENDING_UNITS
-    own = pc.index_in(words, pa.array(frequent, words.type)).fill_null(-1).to_numpy()
-    return np.where(own >= 0, own, len(frequent) + endings.astype(np.int32))
+    return hash_ranges(data, bounds[:-1], bounds[1:])
+
+
+END_HASH = _hashes(pa.array([END]))[0]
+
+
+def _count_bigrams(texts: DataFrame, n_shards: int, tasks: int) -> DataFrame:
+    """Count all pairs of adjacent words, and store each pair with both of its words. A shard is a range of hashes.
+
+    A shard knows its own words and their neighbours, and names each by its place among their sorted hashes.
+
+    Returns:
+        A row per ``shard``. Its ``words`` come with the end token first and then by falling count, and have ``places``.
+        Each has a run of ``degrees`` many ``links`` and ``counts``. A link is twice the neighbour's place, plus one if
+        the neighbour comes first. ``exports`` has the places of the words that each shard knows, cut at ``routes``.
+        The counts have the narrowest unsigned type that holds them all.
+    """
+
+    def shard_of(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * n_shards >> 32).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES)):
+            words, parts = _tokenize(part)
+            hashes, ranks = np.unique(_hashes(words), return_inverse=True)
+            current = ranks[np.concatenate([places for places, _ in parts])]
+            shards, sizes = np.unique(shard_of(hashes), return_counts=True)
+            for side, shift in enumerate((-1, 1)):
+                keys, counts = np.unique(current << 32 | np.roll(current, shift), return_counts=True)
+                degrees, bounds = np.bincount(keys >> 32), bounds_of(sizes)
+                runs = bounds_of(degrees)[bounds]
+                found = pa.record_batch(
+                    {
+                        "shard": shards.astype(np.int32),
+                        "side": np.full(len(shards), side, np.int32),
+                        "words": pack(hashes, bounds),
+                        "degrees": pack(degrees.astype(np.int32), bounds),
+                        "neighbours": pack(hashes[keys & 0xFFFFFFFF], runs),
+                        "counts": pack(counts.astype(np.int32), runs),
+                    }
+                )
+                yield from (found[rows] for rows in slices(found["neighbours"], 1 << 20))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Summing batch by batch holds only distinct pairs, however many parts of the corpus report them.
+        known, counts = np.empty(0, np.uint64), np.empty(0)
+        owners = links = np.empty(0, np.int64)
+        for batch in batches:
+            shard = batch["shard"][0].as_py()
+            words, (neighbours, runs) = unpack(batch["words"], np.uint64)[0], unpack(batch["neighbours"], np.uint64)
+            cuts = [len(known), len(known) + len(words)]
+            known, places = np.unique(np.concatenate([known, words, neighbours]), return_inverse=True)
+            earlier, own, other = np.split(places, cuts)
+            sides = np.repeat(batch["side"].to_numpy(), np.diff(runs))
+            owners = np.append(earlier[owners], np.repeat(own, unpack(batch["degrees"], np.int32)[0]))
+            keys = owners << 32 | np.append(2 * earlier[links >> 1] + (links & 1), 2 * other + sides)
+            order = np.argsort(keys)
+            keys = keys[order]
+            firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+            counts = np.add.reduceat(np.append(counts, unpack(batch["counts"], np.int32)[0])[order], firsts)
+            owners, links = keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF
+
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        places, degrees = owners[starts], np.diff(starts, append=len(owners))
+        ranked = np.lexsort((-np.add.reduceat(counts, starts), known[places] != END_HASH))
+        order = np.repeat(starts[ranked], degrees[ranked]) + ranks_within(degrees[ranked])
+        # A word is known to its own shard and to those of its neighbours.
+        exports = np.sort(np.append(shard_of(known)[links >> 1] << 32 | owners, shard << 32 | places))
+        exports = exports[np.diff(exports, prepend=-1) > 0]
+        arrays = {
+            "words": known[places[ranked]],
+            "places": places[ranked].astype(np.int32),
+            "degrees": degrees[ranked].astype(np.int32),
+            "links": links[order].astype(np.int32),
+            "counts": counts[order].astype(np.min_scalar_type(int(counts.max()))),
+            "exports": (exports & 0xFFFFFFFF).astype(np.int32),
+            "routes": np.searchsorted(exports >> 32, np.arange(n_shards + 1)).astype(np.int32),
+        }
+        packed = {name: pack(values, bounds_of([len(values)])) for name, values in arrays.items()}
+        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **packed})
+
+    return (
+        texts.mapInArrow(count, BIGRAMS)
+        .repartitionById(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(merge, SHARDS)
+        .checkpoint()
+    )
+
 
+def _x_log_x(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
 
-def exchange_classes(bigrams: np.ndarray, n_classes: int, passes: int) -> np.ndarray:
-    """Move each unit in turn to the class that raises the likelihood of the bigram counts most, until none moves.
 
-    Unit 0 stays alone in class 0. Every text is a cycle through it, so each unit begins as many bigrams as it ends.
+def _gains(pairs: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    """Per word and class, what the log likelihood gains if that word alone, taken out of its ``old`` class, joins it.
+
+    Args:
+        pairs: The bigram counts between classes.
+        after, before: Per word and class, how often another word of that class follows or precedes it.
+        loops: How often each word follows itself.
     """
+    words, counts = np.arange(len(old)), after.sum(axis=1) + loops
+    is_old, inside = old[:, None] == np.arange(len(pairs)), after + before + loops[:, None]
+    diagonal, totals = pairs.diagonal() - is_old * inside, pairs.sum(axis=1) - is_old * counts[:, None]
+    gains = _x_log_x(diagonal + inside) - _x_log_x(diagonal)
+    gains -= 2 * (_x_log_x(totals + counts[:, None]) - _x_log_x(totals))
+    for context, opposite, matrix in ((after, before, pairs.T.copy()), (before, after, pairs)):
+        word, neighbour = np.nonzero(context)
+        cells, added, present = np.arange(len(word)), context[word, neighbour], matrix[neighbour]
+        present[cells, old[word]] -= added
+        in_old = neighbour == old[word]
+        present[in_old] -= opposite[word[in_old]]
+        changes = _x_log_x(present + added[:, None]) - _x_log_x(present)
+        changes[cells, neighbour] = 0
+        gains += np.add.reduceat(changes, np.searchsorted(word, words))
+    return gains
+
+
+def exchange_classes(
+    texts: DataFrame, n_tokens: int, founders: list[bytes], n_classes: int, passes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Move each word to the class that raises the likelihood of the bigrams most, ``passes`` times or until none moves.
+
+    At the start the ``founders`` are dealt to the classes in turn, and all other words share the last class.
+    The end token stays alone in class 0. Every text is a cycle through it, so each word begins as many bigrams as it
+    ends. Within a pass, a shard sees only its own moves. The counts between classes are therefore taken anew after
+    each pass. If the moves together did not help, the pass is undone, and the words take turns in the next ones.
+
+    Among many classes, one fits the few contexts of a rare word by chance, and such moves spoil the scores of new
+    texts. So a move must make the bigrams more than ``n_classes`` times as likely.
 
-    def x_log_x(counts: np.ndarray) -> np.ndarray:
-        return counts * np.log(np.maximum(counts, 1))
-
-    counts, incoming = bigrams.sum(axis=1), bigrams.T.copy()
-    order = 1 + np.argsort(-counts[1:], kind="stable")
-    classes = np.zeros(len(counts), np.int64)
-    classes[order] = 1 + np.arange(len(order)) % (n_classes - 1)
-    members = np.eye(n_classes)[classes]
-    pairs, totals = members.T @ bigrams @ members, counts @ members
-    for _ in range(passes):
-        previous = classes.copy()
-        for unit in order[counts[order] > 0]:
-            old, loops = classes[unit], bigrams[unit, unit]
-            after = np.bincount(classes, bigrams[unit], n_classes)
-            before = np.bincount(classes, incoming[unit], n_classes)
-            after[old] -= loops
-            before[old] -= loops
-            pairs[old] -= after
-            pairs[:, old] -= before
-            pairs[old, old] -= loops
-            totals[old] -= counts[unit]
-
-            present = x_log_x(pairs)
-            changes = x_log_x(pairs + after) - present + (x_log_x(pairs + before[:, None]) - present).T
-            np.fill_diagonal(changes, x_log_x(pairs.diagonal() + after + before + loops) - present.diagonal())
-            gains = changes.sum(axis=1) - 2 * (x_log_x(totals + counts[unit]) - x_log_x(totals))
-            best = 1 + gains[1:].argmax()
-            classes[unit] = new = best if gains[best] > gains[old] else old
-            pairs[new] += after
-            pairs[:, new] += before
-            pairs[new, new] += loops
-            totals[new] += counts[unit]
-        if (classes == previous).all():
+    Returns:
+        Each word's ``hash`` with its ``word_class``, and the bigram counts between these classes.
+    """
+    n_shards = max(1, -(-n_tokens // SHARD_TOKENS))
+    # Spark would shuffle a single partition again in every pass.
+    tasks = max(2, min(n_shards, task_count(texts.sparkSession)))
+    class_type = np.min_scalar_type(n_classes)
+    first_members = pa.array(_hashes(pa.array([END, *founders])))
+    first_classes = pa.array(np.append(0, 1 + np.arange(len(founders)) % (n_classes - 1)))
+
+    def numbers(shard: pa.Table, *names: str) -> list[np.ndarray]:
+        data = {name: np.frombuffer(shard[name][0].as_buffer(), np.uint8) for name in {*names, "links"}}
+        types = {"words": "u8", "counts": f"u{4 * len(data.get('counts', ())) // len(data['links'])}"}
+        return [data[name].view(types.get(name, "i4")) for name in names]
+
+    def announce(shard: pa.Table, classes: np.ndarray) -> pa.Table:
+        """A message to each shard. In the order of their senders, those to one shard give the class at each place."""
+        exports, routes = numbers(shard, "exports", "routes")
+        columns = {
+            "shard": np.arange(n_shards, dtype=np.int32),
+            "sender": pa.repeat(shard["shard"][0], n_shards),
+            "classes": pack(classes[exports].astype(class_type), routes),
+        }
+        return pa.table(columns).filter(np.diff(routes) > 0)
+
+    def start(shard: pa.Table) -> pa.Table:
+        words, places = numbers(shard, "words", "places")
+        classes = np.zeros(places.max() + 1, class_type)
+        classes[places] = first_classes.take(pc.index_in(words, first_members)).fill_null(n_classes - 1).to_numpy()
+        return announce(shard, classes)
+
+    def tally(shard: pa.Table, inbox: pa.Table) -> pa.Table:
+        places, degrees, links, counts = numbers(shard, "places", "degrees", "links", "counts")
+        classes = unpack(inbox.sort_by("sender")["classes"], class_type)[0].astype(np.int32)
+        cells = np.repeat(classes[places] * n_classes, degrees) + classes.take(links >> 1)
+        sums = np.bincount(cells, counts * (links & 1 == 0))
+        return pa.table({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
+
+    def move(shard: pa.Table, inbox: pa.Table, pairs: np.ndarray, turn: int, n_turns: int) -> pa.Table:
+        words, places, degrees, links, counts = numbers(shard, "words", "places", "degrees", "links", "counts")
+        classes = unpack(inbox.sort_by("sender")["classes"], class_type)[0].astype(np.int32)
+        pairs, bounds, members = pairs.copy(), bounds_of(degrees), np.eye(n_classes)
+        tokens = np.cumsum(np.add.reduceat(counts, bounds[:-1], dtype=float)) / 2
+        steps = np.where(words == END_HASH, -1, tokens // (STEP_SHARE * n_tokens) + np.arange(len(words)) // STEP_WORDS)
+        for first, beyond in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(words)]):
+            own, run = places[first:beyond], slice(bounds[first], bounds[beyond])
+            rows, neighbours, sides = np.arange(len(own)), links[run] >> 1, links[run] & 1
+            owner = np.repeat(rows, degrees[first:beyond])
+            is_loop = neighbours == own[owner]
+            cells = (sides * len(own) + owner) * n_classes + classes.take(neighbours)
+            contexts = np.bincount(cells, counts[run] * ~is_loop, 2 * len(own) * n_classes)
+            after, before = contexts.reshape(2, len(own), n_classes)
+            old, loops = classes[own], np.bincount(owner[is_loop], counts[run][is_loop], len(own)) / 2
+
+            gains = _gains(pairs, old, after, before, loops)
+            best = 1 + gains[:, 1:].argmax(axis=1)
+            is_better = gains[rows, best] > gains[rows, old] + math.log(n_classes)
+            moves = is_better & (words[first:beyond] % n_turns == turn)
+            classes[own[moves]] = best[moves]
+            shift = members[best[moves]] - members[old[moves]]
+            pairs += shift.T @ after[moves] + before[moves].T @ shift + np.diag(loops[moves] @ shift)
+        return announce(shard, classes)
+
+    # The bigrams stay where they are cached. Only the messages are shuffled from pass to pass.
+    bigrams = _count_bigrams(texts, n_shards, tasks).repartitionById(tasks, "shard").persist(StorageLevel.DISK_ONLY)
+    bigrams.count()
+    shards = bigrams.groupBy("shard")
+    proposed, best_likelihood, n_turns = shards.applyInArrow(start, MESSAGES), -math.inf, 1
+    for number in range(passes + 1):
+        inboxes = proposed.checkpoint().repartitionById(tasks, "shard").groupBy("shard")
+        found = (
+            bigrams.select("shard", "places", "degrees", "links", "counts")
+            .groupBy("shard")
+            .cogroup(inboxes)
+            .applyInArrow(tally, "cell long, count double")
+            .groupBy("cell")
+            .agg(F.sum("count").alias("count"))
+            .coalesce(1)
+            .toArrow()
+        )
+        counted = np.zeros((n_classes, n_classes))
+        counted.flat[found["cell"].to_numpy()] = found["count"].to_numpy()
+        likelihood = _x_log_x(counted).sum() - 2 * _x_log_x(counted.sum(axis=1)).sum()
+        if likelihood > best_likelihood:
+            accepted, pairs, best_likelihood, n_turns = inboxes, counted, likelihood, max(1, n_turns // 2)
+        elif not np.array_equal(counted, pairs):
+            n_turns *= 2
+        elif n_turns == 1:
             break
-    return classes
+        state = (pairs, number % n_turns, n_turns)
+        proposed = shards.cogroup(accepted).applyInArrow(lambda shard, inbox: move(shard, inbox, *state), MESSAGES)
+
+    def list_classes(shard: pa.Table, inbox: pa.Table) -> pa.Table:
+        words, places = numbers(shard, "words", "places")
+        classes = unpack(inbox.sort_by("sender")["classes"], class_type)[0].astype(np.int32)
+        return pa.table({"hash": words.view(np.int64), "word_class": classes[places]})
+
+    word_classes = shards.cogroup(accepted).applyInArrow(list_classes, "hash long, word_class int").checkpoint()
+    bigrams.unpersist()
+    return word_classes, pairs
 
 
 def train_class_bigrams(
@@ -137,8 +339,8 @@ def train_class_bigrams(
     """Count the words and bigrams in all of ``text``, and cluster them into ``n_classes``.
 
     Words are parted by ASCII white space, and A-Z count as lower case. A null or blank text is the end token
-    alone, and repeated rows count each time. Among equally frequent words, those that sort first become the
-    ``n_frequent`` units of their own. Without rows, all classes are equally likely.
+    alone, and repeated rows count each time. Without rows, all classes are equally likely. The ``n_frequent``
+    most frequent words are broadcast for scoring, which changes no result.
     """
     if n_classes < 2 or smoothing <= 0:
         raise ValueError("there must be two classes at least, and smoothing must be positive")
@@ -154,51 +356,39 @@ def train_class_bigrams(
                 np.add.at(counts, places, 1)
             yield pa.record_batch({"word": words, "count": counts})
 
-    vocabulary = (
+    word_counts = (
         texts.mapInArrow(count_words, "word binary, count long")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .checkpoint()
     )
-    eligible = vocabulary.where((F.col("word") != F.lit(END)) & (F.length("word") <= LONGEST_UNIT_WORD))
-    leaders = eligible.orderBy(F.desc("count"), "word").take(n_frequent)
-    frequent = spark.sparkContext.broadcast([END, *(bytes(row.word) for row in leaders)])
-    n_units = 1 + len(leaders) + ENDING_UNITS
-
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_units * n_units, np.int64)
-        for batch in batches:
-            words, parts = _tokenize(batch["text"])
-            unit_of = _units(words, frequent.value)
-            for places, _ in parts:
-                units = unit_of[places]
-                np.add.at(counts, np.roll(units, 1) * n_units + units, 1)
-        yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    @F.arrow_udf("int")
-    def unit(words: pa.Array) -> pa.Array:
-        return pa.array(_units(words, frequent.value), pa.int32())
-
-    found = (
-        texts.mapInArrow(count_bigrams, "pair long, count long")
-        .groupBy("pair")
-        .agg(F.sum("count").alias("count"))
+    n_tokens = word_counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    eligible = word_counts.where((F.col("word") != F.lit(END)) & (F.length("word") <= LONGEST_FREQUENT_WORD))
+    n_founders = max(n_classes - 2, eligible.where(F.col("count") >= STEP_SHARE * n_tokens).count())
+    leaders = [bytes(row.word) for row in eligible.orderBy(F.desc("count"), "word").take(max(n_frequent, n_founders))]
+
+    @F.arrow_udf("long")
+    def word_hash(words: pa.Array) -> pa.Array:
+        return pa.array(_hashes(words).view(np.int64))
+
+    word_classes, pairs = exchange_classes(texts, n_tokens, leaders[:n_founders], n_classes, passes)
+    vocabulary = word_counts.withColumn("hash", word_hash("word")).join(word_classes, "hash").drop("hash").checkpoint()
+    sizes = vocabulary.groupBy("word_class").count().toArrow()
+    class_words = np.bincount(sizes["word_class"].to_numpy(), sizes["count"].to_numpy(), n_classes)
+    endings = (
+        vocabulary.groupBy(F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending"), "word_class")
+        .count()
+        .groupBy("ending")
+        .agg(F.max_by("word_class", F.struct("count", "word_class")).alias("word_class"))
         .toArrow()
     )
-    bigrams = np.zeros((n_units, n_units))
-    bigrams.flat[found["pair"].to_numpy()] = found["count"].to_numpy()
-    unit_sizes = vocabulary.select(unit("word").alias("unit")).groupBy("unit").count().toArrow()
-
-    classes = exchange_classes(bigrams, n_classes, passes)
-    members = np.eye(n_classes)[classes]
-    pairs = members.T @ bigrams @ members
-    class_words = unit_sizes["count"].to_numpy() @ members[unit_sizes["unit"].to_numpy()]
     return ClassBigramModel(
         vocabulary=vocabulary,
-        n_tokens=int(pairs.sum()),
+        n_tokens=n_tokens,
         n_words=int(class_words.sum()),
-        frequent=frequent,
-        classes=classes,
+        frequent=spark.sparkContext.broadcast([END, *leaders[:n_frequent]]),
+        endings=spark.sparkContext.broadcast(endings),
+        default_class=1 + int(class_words[1:].argmax()),
         log_transitions=np.log10((pairs + smoothing) / (pairs + smoothing).sum(axis=1, keepdims=True)),
         class_totals=pairs.sum(axis=0) + smoothing * (class_words + 1),
         smoothing=smoothing,
@@ -219,7 +409,7 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``base_score``, from the same counts
         without any context; the model's ``score``; and its ``perplexity`` per token.
     """
-    frequent, classes, smoothing = model.frequent, model.classes, model.smoothing
+    frequent, endings, default_class, smoothing = model.frequent, model.endings, model.default_class, model.smoothing
     log_transitions, log_totals = model.log_transitions, np.log10(model.class_totals)
     log_base_total = math.log10(model.n_tokens + smoothing * (model.n_words + 1))
     frequent_counts = model.vocabulary.where(F.col("word").isin(frequent.value)).toArrow()
@@ -231,9 +421,14 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, parts = _tokenize(block["text"])
-        known = pa.concat_tables([frequent_counts, answers.select(["word", "count"]).cast(frequent_counts.schema)])
-        counts = known["count"].take(pc.index_in(words, known["word"])).fill_null(0).to_numpy()
-        log_counts, class_of = np.log10(counts + smoothing), classes[_units(words, frequent.value)]
+        answered = answers.select(frequent_counts.column_names).cast(frequent_counts.schema)
+        known = pa.concat_tables([frequent_counts, answered])
+        entries = known.select(["count", "word_class"]).take(pc.index_in(words, known["word"]))
+        ending = pc.index_in(pc.binary_slice(words, -ENDING_BYTES), endings.value["ending"])
+        guessed = endings.value["word_class"].take(ending)
+        class_of = pc.coalesce(entries["word_class"], guessed).fill_null(default_class).to_numpy()
+        counts = entries["count"].fill_null(0).to_numpy()
+        log_counts = np.log10(counts + smoothing)
         scored = []
         for places, bounds in parts:
             current, n_tokens = class_of[places], np.diff(bounds)
