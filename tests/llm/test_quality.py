@@ -59,6 +59,20 @@ def test_outliers_are_judged_among_their_peers(spark, monkeypatch, broadcast_lim
     assert_same(found.select("doc_id", "kept"), [(n, case[3]) for n, case in enumerate(cases)])
 
 
+def test_mostly_duplicate_lines_go_and_a_third_of_them_stay(spark):
+    generator = random.Random(6)
+
+    def with_repeats(n_distinct, n_repeats, words_per_repeat):
+        """Prose that is padded with copies of one line, made up for the test."""
+        line = " ".join(words(prose(generator, 25))[:words_per_repeat]) if words_per_repeat > 1 else "thing"
+        return "\n".join([prose(generator, 25 * (n_distinct - 1)), *[line] * (n_repeats + 1)])
+
+    texts = [with_repeats(10, 90, 1), with_repeats(12, 6, 1), with_repeats(12, 6, 25)]
+    texts += [prose(generator, 300) for _ in range(100)]
+    found = apply_quality_rules(documents(spark, texts))
+    assert_same(found.select("doc_id", "base_failed", "kept"), [(n, False, n > 0) for n in range(len(texts))])
+
+
 def test_estimate_matches_concentration_on_one_machine(spark):
     generator = np.random.default_rng(3)
     bulk = generator.normal(size=(1600, 6)) @ generator.normal(scale=300, size=(6, 6))

@@ -134,7 +134,8 @@ def _statistic_vector() -> Column:
         "non_letters": F.sqrt(1 - F.col("n_letters") / chars),
         "capitals": F.sqrt(F.col("n_upper") / chars),
         "repeated_words": F.sqrt(F.col("n_repeat_words") / F.col("n_words")),
-        "repeated_lines": F.sqrt(F.col("n_dup_lines") / F.col("n_lines")),
+        # Repeats per distinct line have no upper bound, so they alone can make a text an outlier.
+        "repeated_lines": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") - F.col("n_dup_lines"))),
     }
     return F.array(*(F.rint(transformed[name] * STEPS_PER_FLOOR / floor) for name, floor in SPREAD_FLOORS.items()))
 
