@@ -32,8 +32,10 @@ BYTE_LEVEL_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}
 # Unicode's white space.
 WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-# A task gets at least about this many documents, as fewer would leave gaps that nothing fills.
+# A task gets at least about this many documents, as fewer would leave gaps that nothing fills, or this much text,
+# beside which the gaps hardly count.
 MIN_POOL = 1024
+MIN_POOL_BYTES = 1 << 20
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, entry_id long, sequence_id long, offset long"
@@ -192,9 +194,10 @@ def pack_sequences(
             yield numbered.append_column("offset", pa.array(offsets))
             next_sequence += int(windows.max(initial=-1)) + 1
 
+    n_rows, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     return (
         docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-        .coalesce(max(1, docs.count() // MIN_POOL))
+        .coalesce(max(1, n_rows // MIN_POOL, n_bytes // MIN_POOL_BYTES))
         .sortWithinPartitions(F.xxhash64("doc_id"), "text")
         .mapInArrow(pack_partition, PIECES)
     )
