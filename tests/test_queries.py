@@ -19,6 +19,7 @@ WITH_SQL = [
     spans.drop_contained_spans,
     spans.bridge_spans,
     spans.resolve_spans,
+    reports.listed_value_usage,
     annotations.reuse_split_manifest,
     annotations.entity_distribution,
     annotations.entity_distribution_wide,

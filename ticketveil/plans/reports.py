@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
+from ticketveil.functions.containment import containment_join
 from ticketveil.functions.skew import join_skewed
-from ticketveil.functions.text import ALPHANUMERIC, excerpts
+from ticketveil.functions.text import ALPHANUMERIC, NOT_BLANK, excerpts
 from ticketveil.operators.detection import URL_HOST, Analyzer, analyze_tickets, detect_urls
 from ticketveil.operators.spans import settle, with_matched
 from ticketveil.schemas import ANONYMIZED_TYPES
@@ -22,6 +23,9 @@ MIN_LEAK_LENGTH = 4
 # A run of letters and numbers, or any other single character.
 WORD_OR_SIGN = f"(?s){ALPHANUMERIC}+|."
 
+# The settings whose entries are spelt as they would stand in a ticket.
+WRITTEN_SETTINGS = ("allow_email", "allow_address", "home_host")
+
 # 2**14 registers put the standard error of a distinct count below 1 percent.
 SKETCH_BITS = 14
 
@@ -210,6 +214,31 @@ def dictionary_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def listed_value_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """In how many tickets each public address or host, and each account's e-mail address, is written, and when last.
+
+    A value counts in any case and wherever it stands, also inside a longer token that no detector would split. A public
+    value that is never written can leave the allow list; an account's address that often is may belong on it.
+    """
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
+    word_lists = spark.read.schema(schemas.WORD_LISTS).parquet(f"{folder}/word_lists.parquet")
+    values = (
+        word_lists.where(F.col("kind").isin(*WRITTEN_SETTINGS))
+        .union(accounts.select(F.lit("account_email"), "email"))
+        .where(F.col("entry").rlike(NOT_BLANK))
+        .select("kind", F.lower("entry").alias("entry"))
+        .distinct()
+    )
+    texts = spread(tickets.select("doc_id", "modified_at", "text"), "doc_id").withColumn("text", F.lower("text"))
+    usage = (
+        containment_join(texts, values)
+        .groupBy("entry")
+        .agg(F.count_distinct("doc_id").alias("tickets"), F.max("modified_at").alias("last_written"))
+    )
+    return values.join(usage, "entry", "left").fillna({"tickets": 0}).select("kind", "entry", "tickets", "last_written")
+
+
 def approx_distinct_pii_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per type, for each UTC month and for ``all``: the findings, and an estimate of their distinct values."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")

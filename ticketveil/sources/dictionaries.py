@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
+from ticketveil.functions.containment import BROADCAST_BYTES, BYTES_PER_ROW, GramIndex
 from ticketveil.functions.offsets import tokenize
 from ticketveil.functions.text import NOT_BLANK
 from ticketveil.sources.storage import ensure_checkpoint_dir, folder_entries
@@ -27,6 +28,15 @@ PROJECT_HEADER = "Project Code"
 # The word lists that hold the centre's settings. Like all lists they are joined, and may have any length.
 SETTING_KINDS = ("allow_email", "allow_phone", "allow_user", "allow_address", "home_host", "tld", "file_ext")
 
+# Those whose entries count wherever they stand inside a finding.
+CONTAINED_KINDS = ("allow_email", "allow_phone", "allow_address", "home_host")
+
+# Up to this size, which allows some fifty entries, trying each in turn is faster than probing an index.
+SHORT_LIST_BYTES = 4096
+
+# A term that begins with this mark asks for all entries of its kind that its value contains.
+_WITHIN = "~"
+
 # Where a Java runtime keeps the Public Suffix List, as an archive with one member per top-level domain.
 SUFFIX_ARCHIVE = "lib/security/public_suffix_list.dat"
 
@@ -37,10 +47,6 @@ NO_SUFFIX = "-"
 # Company words and tokens are compared without these characters, in lower case.
 IGNORED_IN_COMPANIES = "[^A-Za-z0-9]+"
 
-# A lexicon measured at up to this size is broadcast; a larger one is joined by shuffle.
-BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ROW = 48
-
 # The sieve grows with the lexicon up to 32 MiB. Beyond that it only lets more candidates through.
 MAX_SIEVE_WORDS = 1 << 22
 
@@ -66,11 +72,13 @@ class Lexicon(NamedTuple):
         fits_broadcast: Whether the table was measured to be small enough to broadcast.
         sieve: A bitmap of the checksums of all entries and their leading words. Nearly no token of a
             ticket is listed; the sieve lets tasks skip those, so that few reach the join, which alone decides.
+        gram_index: The index of the long lists among ``CONTAINED_KINDS``, if there are any.
     """
 
     terms: DataFrame
     fits_broadcast: bool
     sieve: np.ndarray
+    gram_index: GramIndex | None = None
 
     def look_up(self, rows: DataFrame, key: Sequence[str], terms: Column) -> DataFrame:
         """One row per ``key``, with the array ``listed`` of those of its ``terms`` that are in the lexicon.
@@ -79,7 +87,13 @@ class Lexicon(NamedTuple):
         so that a long text with many terms is not repeated for each.
         """
         payload = F.array(F.struct(*rows.drop(*key).columns)).alias("payload")
-        asking = rows.select(*key, F.inline_outer(F.arrays_zip(payload, F.coalesce(terms, F.array()).alias("term"))))
+        terms = F.coalesce(terms, F.array())
+        if self.gram_index:
+            # A search may give any number of terms, so the other columns get a row of their own.
+            terms = F.concat(F.array(F.lit(None)), terms)
+        asking = rows.select(*key, F.inline_outer(F.arrays_zip(payload, terms.alias("term"))))
+        if self.gram_index:
+            asking = self._with_suspects(asking)
         is_answer = F.col("term") == F.col("entry")
         if self.fits_broadcast:
             answered = asking.join(F.broadcast(self.terms), is_answer, "left")
@@ -98,6 +112,15 @@ class Lexicon(NamedTuple):
             .select(*key, "payload.*", "listed")
         )
 
+    def _with_suspects(self, asking: DataFrame) -> DataFrame:
+        """Replace each ``term`` that asks what its value contains by the parts of it that the index points at."""
+        asked = F.col("term")
+        is_search, colon = asked.startswith(_WITHIN), F.instr(asked, ":")
+        kind = F.when(is_search, F.substring(asked, len(_WITHIN) + 1, colon - len(_WITHIN))).otherwise(asked)
+        searches = asking.withColumns({"searched": F.when(is_search, F.substr(asked, colon + 1)), "term": kind})
+        suspects = self.gram_index.suspects(searches, "searched")
+        return suspects.withColumn("term", F.concat(asked, F.coalesce("part", F.lit("")))).select(*asking.columns)
+
 
 class Dictionaries:
     """The lists that detectors consult, each cleaned into a table of ``entry`` rows. One that is left out is empty.
@@ -154,7 +177,7 @@ class Dictionaries:
     def _measures(self) -> list[Row]:
         """Per word list that is looked up, its ``kind``, its entries' distinct ``sizes``, and its ``bytes`` in all."""
         size = F.octet_length("entry")
-        measures = F.collect_set(size).alias("sizes"), F.sum(size + _BYTES_PER_ROW).alias("bytes")
+        measures = F.collect_set(size).alias("sizes"), F.sum(size + BYTES_PER_ROW).alias("bytes")
         return self._looked_up.groupBy("kind").agg(*measures).collect()
 
     def entry_sizes(self, kind: str) -> list[int]:
@@ -164,17 +187,34 @@ class Dictionaries:
         """
         return sorted(size for row in self._measures if row.kind == kind for size in row.sizes)
 
-    def contained_terms(self, kind: str, text: Column) -> Column:
-        """Every part of a text that is as long as some entry of a setting, so that containment is an equi-join."""
+    @cached_property
+    def _indexed_kinds(self) -> list[str]:
+        return [row.kind for row in self._measures if row.kind in CONTAINED_KINDS and row.bytes > SHORT_LIST_BYTES]
 
-        def parts(data: Column, size: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.length(data) - size + 1, F.lit(1)))
-            return F.transform(starts, lambda start: term(kind, F.substring(data, start, size).cast("string")))
+    @cached_property
+    def _gram_index(self) -> GramIndex | None:
+        sizes = {size for kind in self._indexed_kinds for size in self.entry_sizes(kind)}
+        return GramIndex(self._looked_up.where(F.col("kind").isin(self._indexed_kinds)), sizes) if sizes else None
+
+    @cached_property
+    def _short_lists(self) -> list[Row]:
+        """The ``kind`` and ``entry`` rows of those ``CONTAINED_KINDS`` that were measured to be short."""
+        kinds = [kind for kind in CONTAINED_KINDS if kind not in self._indexed_kinds]
+        return self._looked_up.where(F.col("kind").isin(kinds)).collect()
 
-        # Bytes are cut in constant time. As the argument of a lambda, they are computed only once.
-        sizes = self.entry_sizes(kind)
-        copies = F.array_repeat(text.cast("binary"), len(sizes))
-        return F.flatten(F.zip_with(copies, F.lit(sizes).cast("array<int>"), parts))
+    def contained_terms(self, kind: str, text: Column) -> Column:
+        """The terms for which :meth:`Lexicon.look_up` lists all entries of a setting that a text contains.
+
+        A long list is searched through its inverted index, so time and memory are linear in the text.
+        """
+        if kind not in CONTAINED_KINDS:
+            raise ValueError(f"the entries of {kind} only count as a whole")
+        if kind in self._indexed_kinds:
+            return F.array(term(_WITHIN + kind, text))
+        entries = F.lit(sorted({row.entry for row in self._short_lists if row.kind == kind})).cast("array<string>")
+        # As the argument of a lambda, the text is computed only once.
+        found = F.transform(F.array(text), lambda once: F.filter(entries, lambda entry: once.contains(entry)))[0]
+        return F.transform(found, lambda entry: term(kind, entry))
 
     def public_terms(self, entity_type: str, text: Column) -> Column:
         """The terms of which one is listed if a finding is the centre's own address, phone number or account.
@@ -238,7 +278,8 @@ class Dictionaries:
             if len(searched) < len(wanted):
                 tables.append(self._looked_up.select(F.concat_ws(":", "kind", "entry").alias("entry")).distinct())
                 size += sum(row.bytes for row in self._measures)
-            self._lexicons[wanted] = Lexicon(reduce(DataFrame.union, tables), size <= BROADCAST_BYTES, sieve)
+            index = self._gram_index if "settings" in wanted else None
+            self._lexicons[wanted] = Lexicon(reduce(DataFrame.union, tables), size <= BROADCAST_BYTES, sieve, index)
         return self._lexicons[wanted]
 
     def _sieved_terms(self, names: Sequence[str]) -> tuple[DataFrame, int, np.ndarray]:
@@ -254,7 +295,7 @@ class Dictionaries:
             .groupBy(F.shiftright(slot, 6).alias("word"))
             .agg(
                 F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)).alias("bits"),
-                F.sum(F.when(F.col("pos") == 0, F.octet_length("entry") + _BYTES_PER_ROW).otherwise(0)).alias("bytes"),
+                F.sum(F.when(F.col("pos") == 0, F.octet_length("entry") + BYTES_PER_ROW).otherwise(0)).alias("bytes"),
             )
             .toArrow()
         )
