@@ -27,7 +27,7 @@ from ticketveil.plans import (
 )
 from ticketveil.schemas import ANONYMIZED_TYPES
 from ticketveil.sources import dictionaries
-from ticketveil.sources.storage import committed_rows, folder_entries, publishing, task_count
+from ticketveil.sources.storage import committed_rows, folder_entries, published, publishing, task_count, uncommitted
 from ticketveil.streaming import drop_folders
 
 # Master, memory and partitions come from spark-submit.
@@ -91,7 +91,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if (job := _table_jobs().get(args.job)) is None:
         raise ValueError(f"no job {args.job}; the command 'jobs' lists them")
     with publishing(spark, args.output) as draft:
-        job(spark, args.tables).write.parquet(draft)
+        job(spark, published(spark, args.tables)).write.parquet(draft)
 
 
 def try_text(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,16 +103,16 @@ def try_text(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyze_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the findings in a Parquet table of doc_id and text."""
-    docs = spark.read.parquet(args.input).select("doc_id", "text").dropDuplicates(["doc_id"])
-    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    docs = spark.read.parquet(published(spark, args.input)).select("doc_id", "text").dropDuplicates(["doc_id"])
+    model_spans = spark.read.parquet(published(spark, args.model_spans)) if args.model_spans else None
     with publishing(spark, args.output) as draft:
         _analyzer(spark, args).analyze(docs, args.entities, model_spans).write.parquet(draft)
 
 
 def anonymize_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store an anonymized copy of a Parquet table of doc_id and text."""
-    docs = spark.read.parquet(args.input).select("doc_id", "text").dropDuplicates(["doc_id"])
-    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    docs = spark.read.parquet(published(spark, args.input)).select("doc_id", "text").dropDuplicates(["doc_id"])
+    model_spans = spark.read.parquet(published(spark, args.model_spans)) if args.model_spans else None
     with publishing(spark, args.output) as draft:
         found = _analyzer(spark, args).spans(docs, args.entities, model_spans)
         anonymization.anonymize(docs, found).write.parquet(draft)
@@ -125,8 +125,8 @@ def anonymize_file(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def anonymize_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an anonymized copy of every ticket file in a folder."""
-    manifest = spark.read.parquet(args.manifest) if args.manifest else None
-    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    manifest = spark.read.parquet(published(spark, args.manifest)) if args.manifest else None
+    model_spans = spark.read.parquet(published(spark, args.model_spans)) if args.model_spans else None
     report = anonymization.anonymize_ticket_folder(
         spark, args.input, args.output, _analyzer(spark, args), args.entities, manifest, model_spans
     )
@@ -153,8 +153,8 @@ def split_exports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet batch of tickets into the table of anonymized ones."""
-    deliveries = spark.read.parquet(args.batch)
-    model_spans = spark.read.parquet(args.model_spans) if args.model_spans else None
+    deliveries = spark.read.parquet(published(spark, args.batch))
+    model_spans = spark.read.parquet(published(spark, args.model_spans)) if args.model_spans else None
     anonymization.upsert_batch(deliveries, args.table, _analyzer(spark, args), args.entities, model_spans)
 
 
@@ -167,6 +167,16 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
         merge(committed_rows(spark, args.table, schema)).write.parquet(draft)
 
 
+def locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folder that holds a committed output's files, for other tools to read."""
+    print(published(spark, args.output))
+
+
+def leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the hidden folders in a folder that failed or running jobs have not committed."""
+    print(*uncommitted(spark, args.folder), sep="\n")
+
+
 def check_spans(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort the outside models' spans in a folder of tables into accepted and quarantined ones."""
     spans.validate_model_spans(spark, args.tables, args.output).groupBy("status").count().show()
@@ -183,14 +193,16 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def import_annotations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the new annotation files in a folder of tables into the annotated tickets."""
-    merged = annotations.import_annotations(spark, args.tables, args.output, args.fresh_split, args.seed)
+    tables = published(spark, args.tables)
+    merged = annotations.import_annotations(spark, tables, args.output, args.fresh_split, args.seed)
     merged.groupBy("previous_split", "split_name").count().show()
 
 
 def refresh_archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add usernames and companies to the dictionaries, and correct the anonymized archive."""
     if args.additions:
-        outcome = archive.apply_additions(spark, args.tables, args.archive, spark.read.parquet(args.additions))
+        additions = spark.read.parquet(published(spark, args.additions))
+        outcome = archive.apply_additions(spark, args.tables, args.archive, additions)
     else:
         outcome = archive.refresh_anonymized_archive(spark, args.tables, args.archive)
     outcome.groupBy("changed").count().show()
@@ -205,7 +217,7 @@ def tickets_of(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a tagger and publish it under a name and version."""
-    training, dev = spark.read.parquet(args.training), spark.read.parquet(args.dev)
+    training, dev = (spark.read.parquet(published(spark, path)) for path in (args.training, args.dev))
     trainer = partial(tagging.train_linear, slots=args.slots, max_iterations=args.iterations)
     scores = tagging.train_and_publish(training, dev, args.models, args.name, args.version, trainer)
     print(f"published {args.name} {args.version} with dev F1 {max(scores.values()):.4f}")
@@ -219,7 +231,7 @@ def tag(spark: SparkSession, args: argparse.Namespace) -> None:
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the analyzer on an annotated data set, and store the run."""
     model_name = "-".join(args.tagger[1:]) if args.tagger else args.pretrained or "rules"
-    samples = spark.read.parquet(args.dataset)
+    samples = spark.read.parquet(published(spark, args.dataset))
     experiment = evaluation.run_experiment(samples, _analyzer(spark, args), args.results, model_name, args.dataset)
     experiment.scores.show(vertical=True)
     print(experiment.run_id)
@@ -296,6 +308,8 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--rejected", metavar="PARQUET", help="where to list the unreadable exports")
     add(upsert, "batch table", analyzing, replacing, guessing)
     add(export, "table output").add_argument("--kind", choices=CHANGING_TABLES, required=True)
+    add(locate, "output")
+    add(leftovers, "folder")
     add(check_spans, "tables output")
     own = add(refresh_archive, "tables archive")
     own.add_argument("--additions", metavar="PARQUET", help="kind and candidate; by default all that tickets reveal")

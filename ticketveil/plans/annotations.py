@@ -19,6 +19,7 @@ from ticketveil.schemas import ANNOTATION_ALIGNMENT
 from ticketveil.sources.storage import (
     ensure_checkpoint_dir,
     folder_entries,
+    published,
     publishing,
     scratch_folder,
     spread,
@@ -322,7 +323,7 @@ def split_annotations(
     manifest_path = manifest_path or scratch_folder(spark, "manifest")
     with publishing(spark, manifest_path) as draft:
         draw_split(annotated.select("sample_id"), shares, seed).write.parquet(draft)
-    return spark.read.schema(schemas.SPLIT_MANIFEST).parquet(manifest_path)
+    return spark.read.schema(schemas.SPLIT_MANIFEST).parquet(published(spark, manifest_path))
 
 
 def reuse_split_manifest(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -440,7 +441,7 @@ def convert(
         samples = read_annotation_files(spark, pattern, f"{draft}/rejected")
 
         earlier = [] if fresh_split or number == 1 else [f"{output_folder}/conversion={number - 1}/manifest"]
-        saved = spark.read.schema(manifest_schema).parquet(*earlier)
+        saved = spark.read.schema(manifest_schema).parquet(*[published(spark, path) for path in earlier])
         unlisted = samples.select(*key).join(saved, key, "left_anti")
         saved.unionByName(draw_split(unlisted, shares, seed)).write.parquet(f"{draft}/manifest")
         manifest = spark.read.schema(manifest_schema).parquet(f"{draft}/manifest")
@@ -473,7 +474,7 @@ def convert(
         _label_distribution(converted).write.parquet(f"{draft}/label_distribution")
 
     logger.info("wrote the data sets and their reports to %s", folder)
-    return folder
+    return published(spark, folder)
 
 
 def import_annotations(
@@ -518,6 +519,7 @@ def import_annotations(
         for name in SPLIT_NAMES:
             spark.read.parquet(f"{draft}/{ALL}").where(F.col("split_name") == name).write.parquet(f"{draft}/{name}")
 
+    output_folder = published(spark, output_folder)
     return (
         spark.read.parquet(f"{output_folder}/annotated_tickets.parquet")
         .select("sample_id", "file_name", "entry_index", F.zeroifnull(F.array_size("entities")).alias("entity_count"))

@@ -29,7 +29,7 @@ from ticketveil.plans.experiments import (
 )
 from ticketveil.schemas import ANNOTATION_ALIGNMENT, OUTSIDE, PREDICTION_ALIGNMENT
 from ticketveil.sources.dictionaries import Dictionaries
-from ticketveil.sources.storage import ensure_checkpoint_dir, publishing, scratch_folder, spread
+from ticketveil.sources.storage import ensure_checkpoint_dir, published, publishing, scratch_folder, spread
 
 logger = logging.getLogger(__name__)
 
@@ -142,7 +142,8 @@ def run_experiment(
     with publishing(spark, tokens_path) as draft:
         results.write.options(**CSV_OPTIONS).csv(draft)
 
-    stored = spark.read.schema(results.schema).options(**CSV_OPTIONS).csv(tokens_path, mode="FAILFAST")
+    reader = spark.read.schema(results.schema).options(**CSV_OPTIONS)
+    stored = reader.csv(published(spark, tokens_path), mode="FAILFAST")
     pairs = label_pairs(stored.withColumn("run_id", F.lit(run_id))).checkpoint()
     dataset = fingerprints(evaluated).first()
 
@@ -161,7 +162,8 @@ def run_experiment(
         square_matrix(pairs).drop("run_id").write.options(**CSV_OPTIONS).csv(f"{draft}/confusion_matrix")
 
     logger.info("stored run %s of %s in %s", run_id, model_name, results_folder)
-    return Experiment(run_id, spark.read.schema(log.schema).json(f"{log_path}/experiment").select("scores.*"))
+    logged = spark.read.schema(log.schema).json(published(spark, f"{log_path}/experiment"))
+    return Experiment(run_id, logged.select("scores.*"))
 
 
 def evaluate_analyzer(spark: SparkSession, folder: str, results_folder: str | None = None) -> DataFrame:

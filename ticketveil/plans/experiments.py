@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticketveil import schemas
 from ticketveil.functions.text import ALPHANUMERIC
 from ticketveil.schemas import OUTSIDE, STORED_ALIGNMENT
-from ticketveil.sources.storage import ensure_checkpoint_dir, folder_entries
+from ticketveil.sources.storage import ensure_checkpoint_dir, folder_entries, published
 
 RUN_METRICS = (
     "total_tokens",
@@ -335,7 +335,7 @@ def load_run(spark: SparkSession, results_folder: str, run_id: str) -> DataFrame
     """A run's token results, whatever the order of its columns. ``token_index`` and ``sentence`` may be missing."""
     if run_id not in stored_runs(spark, results_folder):
         raise UnknownRunError(f"no run {run_id} in {results_folder}")
-    path = f"{results_folder}/tokens/run_id={run_id}"
+    path = published(spark, f"{results_folder}/tokens/run_id={run_id}")
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     if missing := sorted(set(CSV_COLUMNS) - OPTIONAL_COLUMNS - set(header)):
         raise ValueError(f"the results of run {run_id} lack {', '.join(missing)}")

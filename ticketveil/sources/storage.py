@@ -1,12 +1,17 @@
 """Shared storage: the checkpoint folder, all-or-nothing outputs, and tables that grow batch by batch.
 
+An output is written into a hidden folder beside its place, and then committed in one step. Where renaming a folder is
+atomic, that is the step. An object store would copy the files one by one, so there the folder stays where it is, and
+one small manifest in ``_commits`` gives it its name. Readers find either kind through :func:`published`.
+
 Nothing here deletes or overwrites.
 """
 
+import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 # A table whose rows are merged on reading is stored in merged form after this many batches.
 SNAPSHOT_EVERY = 64
 
+# The file systems that rename atomically. The setting, "rename" or "manifest", overrides this choice.
+RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
+COMMIT_SETTING = "spark.ticketveil.commit"
+
+_MANIFESTS = "_commits"
+_HIDDEN_PREFIXES = {"rename": "_draft-", "manifest": "_data-"}
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``checkpoint()`` at ``spark.checkpoint.dir``, and give this application's folder there.
@@ -60,16 +72,72 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
     return files, files.makeQualified(path)
 
 
-def folder_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """What follows ``prefix`` in the names of a folder's entries, sorted; empty for a missing folder."""
+def _names(spark: SparkSession, folder: str) -> list[str]:
     files, path = hadoop_path(spark, folder)
-    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def folder_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """What follows ``prefix`` in the names of a folder's entries and committed outputs, sorted. It may be missing."""
+    names = set(_names(spark, folder))
+    if _MANIFESTS in names:
+        names = names.union(_names(spark, f"{folder}/{_MANIFESTS}")) - {_MANIFESTS}
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def read_record(spark: SparkSession, location: str) -> dict | None:
+    """The content of a small JSON file, if it exists."""
+    files, path = hadoop_path(spark, location)
+    if not files.exists(path):
+        return None
+    with closing(files.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_record(spark: SparkSession, location: str, record: dict) -> None:
+    """Make a small JSON file appear at once: by a rename, or on an object store by the upload itself.
+
+    Raises:
+        FileExistsError: If there is such a file.
+    """
+    files, path = hadoop_path(spark, location)
+    draft = path
+    if files.getUri().getScheme() in RENAMING_SCHEMES:
+        draft = hadoop_path(spark, f"{path.getParent()}/{_HIDDEN_PREFIXES['rename']}{uuid.uuid4().hex}")[1]
+    if files.exists(path):
+        raise FileExistsError(f"{location} exists and is not overwritten")
+    stream = files.create(draft, False)
+    stream.write(json.dumps(record).encode())
+    stream.close()
+    if draft is not path and not files.rename(draft, path):
+        raise FileExistsError(f"another job has written {location} in the meantime")
+
+
+def _inventory(spark: SparkSession, folder: str) -> dict:
+    files, path = hadoop_path(spark, folder)
+    summary = files.getContentSummary(path)
+    return {"folder": path.getName(), "files": summary.getFileCount(), "bytes": summary.getLength()}
+
+
+def published(spark: SparkSession, location: str) -> str:
+    """Where to read an output, or a path inside one. That is the location itself unless a manifest names it.
+
+    Raises:
+        OSError: If the files are no longer those that the manifest counted.
+    """
+    files, path = hadoop_path(spark, location)
+    if path.isRoot() or files.exists(path):
+        return location
+    parent, name = published(spark, path.getParent().toString()), path.getName()
+    manifest = read_record(spark, f"{parent}/{_MANIFESTS}/{name}")
+    if manifest and manifest != _inventory(spark, f"{parent}/{manifest['folder']}"):
+        raise OSError(f"the files of {location} have changed since they were committed")
+    return posixpath.join(parent, manifest["folder"] if manifest else name)
+
+
 @contextmanager
 def publishing(spark: SparkSession, destination: str) -> Iterator[str]:
-    """Give a hidden folder to write to, which is renamed to ``destination`` once the writing has succeeded.
+    """Give a hidden folder to write to, which is committed as ``destination`` once the writing has succeeded.
 
     Readers thus see all or nothing, and a job that stops halfway can simply be run again.
 
@@ -77,20 +145,40 @@ def publishing(spark: SparkSession, destination: str) -> Iterator[str]:
         FileExistsError: If ``destination`` exists.
     """
     files, target = hadoop_path(spark, destination)
-    if files.exists(target):
+    method = spark.conf.get(COMMIT_SETTING, "rename" if files.getUri().getScheme() in RENAMING_SCHEMES else "manifest")
+    if method not in _HIDDEN_PREFIXES:
+        raise ValueError(f"{COMMIT_SETTING} must be one of {', '.join(_HIDDEN_PREFIXES)}")
+    parent, name = posixpath.split(destination.rstrip("/"))
+    manifest = posixpath.join(parent, _MANIFESTS, name)
+
+    def is_taken() -> bool:
+        return files.exists(target) or files.exists(hadoop_path(spark, manifest)[1])
+
+    if is_taken():
         raise FileExistsError(f"{destination} exists and is not overwritten")
-    draft = posixpath.join(posixpath.dirname(destination.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(parent, _HIDDEN_PREFIXES[method] + uuid.uuid4().hex)
     yield draft
-    if files.exists(target):
+    if is_taken():
         raise FileExistsError(f"another job has written {destination} in the meantime")
-    if not files.rename(hadoop_path(spark, draft)[1], target):
+    if method == "manifest":
+        write_record(spark, manifest, _inventory(spark, draft))
+    elif not files.rename(hadoop_path(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {destination}")
 
 
+def uncommitted(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the hidden folders in a folder that are no output: those of failed jobs, and of running ones."""
+    hidden, manifests = tuple(_HIDDEN_PREFIXES.values()), f"{folder}/{_MANIFESTS}"
+    outputs = [name for name in _names(spark, manifests) if not name.startswith(hidden)]
+    in_use = {read_record(spark, f"{manifests}/{name}")["folder"] for name in outputs}
+    return sorted(name for name in _names(spark, folder) if name.startswith(hidden) and name not in in_use)
+
+
 def _current_parts(spark: SparkSession, table: str) -> list[str]:
     snapshot = max(map(int, folder_entries(spark, table, "snapshot=")), default=-1)
-    later = [f"{table}/batch={number}" for number in folder_entries(spark, table, "batch=") if int(number) > snapshot]
-    return later if snapshot < 0 else [f"{table}/snapshot={snapshot}", *later]
+    later = [f"batch={number}" for number in folder_entries(spark, table, "batch=") if int(number) > snapshot]
+    parts = later if snapshot < 0 else [f"snapshot={snapshot}", *later]
+    return [published(spark, f"{table}/{part}") for part in parts]
 
 
 def committed_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
