@@ -5,7 +5,7 @@ import posixpath
 from collections.abc import Collection
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
@@ -13,6 +13,7 @@ from ticketveil.functions.text import NOT_BLANK, excerpts
 from ticketveil.operators.detection import Analyzer
 from ticketveil.operators.spans import merged_within_text, settle
 from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.sources.delimited_files import read_pieces, write_joined
 from ticketveil.sources.dictionaries import Dictionaries
 from ticketveil.sources.storage import (
     commit_batch,
@@ -204,30 +205,26 @@ def _anonymize_files(
     return write_texts(copies, output_folder).toDF("path", "doc_id", "out_path", "status", "replaced")
 
 
-def _read_exports(spark: SparkSession, input_folder: str, rejected_path: str | None) -> DataFrame:
-    """``file_name`` and ``content`` of the exports. Unreadable ones are also written to a table, with the reason."""
-    exports, unreadable = read_pinned(list_files(spark, input_folder).select("path"), input_folder)
+def _read_exports(spark: SparkSession, input_folder: str, rejected_path: str | None) -> tuple[DataFrame, DataFrame]:
+    """The pieces of the exports, and the unreadable exports, which are also written to a table with the reason."""
+    pieces, unreadable = read_pieces(list_files(spark, input_folder), input_folder, TICKET_DELIMITER)
+    unreadable = unreadable.withColumnRenamed("path", "file_name")
     if (count := unreadable.count()) or rejected_path:
         rejected_path = rejected_path or scratch_folder(spark, "rejected")
-        unreadable.withColumnRenamed("path", "file_name").write.parquet(rejected_path)
+        unreadable.write.parquet(rejected_path)
     if count:
         logger.warning("%d exports are unreadable; %s lists them", count, rejected_path)
-    return exports.toDF("file_name", "content")
+    return pieces.withColumnRenamed("path", "file_name"), unreadable
 
 
 def split_export_folder(spark: SparkSession, input_folder: str, rejected_path: str | None = None) -> DataFrame:
     """One row per ticket of each bulk export: its ``piece_index`` and ``start_pos`` there, and its unchanged text.
 
-    Unreadable exports are listed with their ``problem`` in the new table ``rejected_path``.
+    An export may have any size, and no text is shuffled. Unreadable exports are listed with their ``problem`` in the
+    new table ``rejected_path``.
     """
-    exports = _read_exports(spark, input_folder, rejected_path)
-    earlier = Window.partitionBy("file_name").orderBy("piece_index").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.length("text") + len(TICKET_DELIMITER)).over(earlier), F.lit(0))
-    return (
-        exports.select("file_name", F.posexplode(F.split("content", TICKET_DELIMITER)).alias("piece_index", "text"))
-        .select("file_name", "piece_index", start.cast("int").alias("start_pos"), "text")
-        .where(F.col("text").rlike(NOT_BLANK))
-    )
+    pieces, _ = _read_exports(spark, input_folder, rejected_path)
+    return pieces.where(F.col("text").rlike(NOT_BLANK)).select("file_name", "piece_index", "start_pos", "text")
 
 
 def anonymize_export_folder(
@@ -240,34 +237,34 @@ def anonymize_export_folder(
 ) -> DataFrame:
     """Write an anonymized copy of each bulk export, with its delimiters intact, and report on every one.
 
-    Pieces are analyzed as texts of their own, spread over the cluster, so that no finding or context
-    reaches across a delimiter and a large export holds up no single task. Unreadable exports are listed
-    with their ``problem`` in the new table ``rejected_path``.
+    Pieces are analyzed as texts of their own, so that no finding or context reaches across a delimiter. A large export
+    is read, anonymized and put together again split by split. Only a caller that selects the report's
+    ``anonymized_content`` makes it one value. Unreadable exports are listed with their ``problem`` in the new table
+    ``rejected_path``.
     """
     _check_apart(spark, input_folder, output_folder)
-    exports = _read_exports(spark, input_folder, rejected_path)
+    pieces, unreadable = _read_exports(spark, input_folder, rejected_path)
 
-    pieces = F.posexplode_outer(F.split("content", TICKET_DELIMITER)).alias("piece_index", "text")
-    docs = (
-        exports.select("file_name", pieces)
-        .select(F.struct("file_name", "piece_index").alias("doc_id"), "text")
-        .repartition(task_count(spark), "doc_id")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("doc_id.piece_index", "anonymized_text"))).anonymized_text
-    content = F.when(F.count("anonymized_text") > 0, F.array_join(in_order, TICKET_DELIMITER))
-    report = (
+    def in_order(place: str, text: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(place, text.alias("text")))).text, "")
+
+    key = F.struct("file_name", "split", "piece_index")
+    docs = pieces.select(key.alias("doc_id"), "text").repartition(task_count(spark), "doc_id")
+    delimited = F.concat(F.when(F.col("doc_id.piece_index") > 0, TICKET_DELIMITER).otherwise(""), "anonymized_text")
+    splits = (
         anonymize(docs, analyzer.spans(docs, entities))
-        .groupBy("doc_id.file_name")
+        .groupBy("doc_id.file_name", "doc_id.split")
         .agg(
-            F.count_if(F.col("anonymized_text").rlike(NOT_BLANK)).cast("int").alias("tickets"),
-            F.sum("replaced").cast("int").alias("replaced"),
-            content.alias("anonymized_content"),
+            F.count_if(F.col("anonymized_text").rlike(NOT_BLANK)).alias("tickets"),
+            F.sum("replaced").alias("replaced"),
+            in_order("doc_id.piece_index", delimited).alias("text"),
         )
         .checkpoint()
     )
-    copies = report.select(F.regexp_replace("file_name", *OUTPUT_NAME), "anonymized_content").toDF("path", "text")
-    write_texts(copies, output_folder)
-    return report
+    write_joined(splits.withColumn("path", F.regexp_replace("file_name", *OUTPUT_NAME)), output_folder)
+    totals = [F.sum(name).alias(name) for name in ("tickets", "replaced")]
+    written = splits.groupBy("file_name").agg(*totals, in_order("split", F.col("text")).alias("anonymized_content"))
+    return written.unionByName(unreadable.select("file_name"), allowMissingColumns=True).fillna(0)
 
 
 # A table that is kept current
