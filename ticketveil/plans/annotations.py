@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ticketveil import schemas
 from ticketveil.functions.offsets import tokenize
-from ticketveil.functions.skew import number_rows
+from ticketveil.functions.skew import join_skewed, number_rows
 from ticketveil.functions.text import NOT_BLANK, count_leading, excerpts, split_before, token_labels
 from ticketveil.schemas import ANNOTATION_ALIGNMENT
+from ticketveil.sources.json_portions import PORTION_BYTES, read_portions
 from ticketveil.sources.storage import (
     ensure_checkpoint_dir,
     folder_entries,
@@ -25,7 +26,7 @@ from ticketveil.sources.storage import (
     spread,
     task_count,
 )
-from ticketveil.sources.text_files import read_matching
+from ticketveil.sources.text_files import list_matching, read_texts
 
 logger = logging.getLogger(__name__)
 
@@ -117,13 +118,52 @@ def parse_entries(files: DataFrame) -> DataFrame:
     )
 
 
+def _parse_large_files(files: DataFrame, folder: str, portion_bytes: int) -> DataFrame:
+    """What :func:`parse_entries` gives, for files that no task ever holds whole.
+
+    Each portion of an array is parsed as a small file of its own. In the rest of the file, each array is replaced by
+    one entry whose text is its number. Parsing that tells which array holds the annotations, if any does.
+    """
+    portions = read_portions(files, folder, '["%d", {"entities": []}]', portion_bytes)
+    is_rest, problem = F.isnull("array"), F.col("problem")
+    content = F.when(is_rest, F.col("json")).otherwise(F.concat(F.lit('{"annotations": '), "json", F.lit("}")))
+    as_files = portions.select(F.col("path").alias("file_name"), "array", "first_index", content.alias("content"))
+    entries = parse_entries(as_files.repartition(task_count(files.sparkSession), "file_name", "array", "first_index"))
+    entries = entries.checkpoint()
+
+    gravity = F.array_position(F.lit(["no_annotations", "empty_file", "invalid_json", "unreadable_file"]), problem)
+    verdicts = entries.groupBy("file_name").agg(
+        F.max(F.when(is_rest, F.col("text").try_cast("bigint"))).alias("chosen"),
+        F.max_by(problem, F.nullif(gravity, F.lit(0))).alias("problem"),
+    )
+    sound = verdicts.where(problem.isNull()).drop("problem")
+    return (
+        join_skewed(entries, sound, "file_name", payload=["text", "entities"])
+        .where(F.col("array") == F.col("chosen"))
+        .withColumn("entry_index", (F.col("first_index") + F.col("entry_index")).cast("int"))
+        .select("file_name", "entry_index", "text", "entities", "problem")
+        .unionByName(verdicts.where(problem.isNotNull()).drop("chosen"), allowMissingColumns=True)
+    )
+
+
+def read_entries(spark: SparkSession, pattern: str, portion_bytes: int = PORTION_BYTES) -> DataFrame:
+    """The rows of :func:`parse_entries` for the files that match a glob, each with its ``file_name``.
+
+    A file may have any size. Above ``portion_bytes`` it is streamed, and many tasks parse portions of that size.
+    """
+    files, folder = list_matching(spark, pattern)
+    small, large = (files.where((F.col("size") > portion_bytes) == is_large) for is_large in (False, True))
+    entries = parse_entries(read_texts(small.select("path"), folder).drop("problem").toDF("file_name", "content"))
+    return entries if large.isEmpty() else entries.unionByName(_parse_large_files(large, folder, portion_bytes))
+
+
 def read_annotation_files(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:
     """The samples of the JSON files that match a glob, numbered by file name and place in the file.
 
     What is set aside is written to ``rejected_folder`` with its reason.
     """
     ensure_checkpoint_dir(spark)
-    entries = parse_entries(read_matching(spark, pattern)).checkpoint()
+    entries = read_entries(spark, pattern).checkpoint()
     rejected = entries.where(F.col("problem").isNotNull()).select("file_name", "entry_index", "problem")
     rejected.hint("rebalance").write.parquet(rejected_folder)
 
