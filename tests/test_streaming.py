@@ -1,6 +1,8 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same, rows
+from ticketveil.sources import storage
 from ticketveil.sources.storage import commit_batch, committed_rows
-from ticketveil.streaming import drop_folders
+from ticketveil.streaming import deliveries, drop_folders
+from ticketveil.streaming.deliveries import FILE_BYTES, JOURNAL, Journal
 
 
 def commit_and_crash(new_rows, table, *arguments, **options):
@@ -103,3 +107,77 @@ def test_every_version_of_every_plain_file_counts_once_across_restarts(spark, an
     assert_same(stored.select("anonymized_text"), [("first",), ("under",), ("dot",), ("",), ("again",)])
     assert stored.select("doc_id").distinct().count() == 5
     assert not any(b"a.txt" in path.read_bytes() for path in tmp_path.glob("job/checkpoint/**/*") if path.is_file())
+
+
+@pytest.mark.parametrize("renaming", [storage.RENAMING_SCHEMES, ()], ids=["file system", "object store"])
+def test_a_backlog_comes_in_bounded_batches_once_across_a_restart(spark, monkeypatch, tmp_path, renaming):
+    def store(files, batch):
+        commit_batch(files, f"{tmp_path}/seen", batch)
+        if batch in stops:
+            stops.remove(batch)
+            raise RuntimeError("stopped")
+
+    def deliver_and_run(numbers):
+        for number in numbers:
+            (drop / f"{number}.txt").write_text(f"{number:04}" * 250)
+            os.utime(drop / f"{number}.txt", (0, 1_700_000_000 + number))
+        drop_folders._watch_files(spark, str(drop), f"{tmp_path}/job", store, None, 5 * (1000 + FILE_BYTES))
+
+    monkeypatch.setattr(storage, "RENAMING_SCHEMES", renaming)
+    (drop := tmp_path / "drop").mkdir()
+    stops = [1]
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        deliver_and_run(range(12))
+    deliver_and_run(range(12, 15))
+    deliver_and_run(range(15, 22))
+
+    assert storage.folder_entries(spark, f"{tmp_path}/seen", "batch=") == list("01234")
+    for batch in range(5):
+        stored = spark.read.parquet(storage.published(spark, f"{tmp_path}/seen/batch={batch}"))
+        files = stored.selectExpr("path", "bigint(modified_at)", "text")
+        assert_same(files, [(f"{n}.txt", 1_700_000_000 + n, f"{n:04}" * 250) for n in range(22) if n // 5 == batch])
+
+
+def test_an_idle_poll_reads_neither_the_files_nor_the_journal(spark, monkeypatch, tmp_path):
+    def poll():
+        calls.clear()
+        journal.take_in()
+        return calls, sorted(row.path for row in committed_rows(spark, f"{tmp_path}/journal", JOURNAL).collect())
+
+    def record(name, function):
+        monkeypatch.setattr(deliveries, name, lambda *arguments: calls.append(name) or function(*arguments))
+
+    calls = []
+    record("list_tree", deliveries.list_tree)
+    record("committed_rows", committed_rows)
+    monkeypatch.setattr(deliveries, "CLOCK_TICK_NS", 0)
+    (queue := tmp_path / "drop" / "queue").mkdir(parents=True)
+    (queue / "a").write_text("first")
+    journal = Journal(spark, f"{tmp_path}/drop", f"{tmp_path}/journal")
+    assert poll() == (["list_tree", "committed_rows"], ["queue/a"])
+    assert poll() == ([], ["queue/a"])
+
+    (queue / "late").write_text("written years ago")
+    os.utime(queue / "late", (0, 0))
+    assert poll() == (["list_tree", "committed_rows"], ["queue/a", "queue/late"])
+
+    monkeypatch.setattr(deliveries, "SWEEP_SECONDS", 0)
+    assert poll() == (["list_tree"], ["queue/a", "queue/late"])
+    (queue / "a").write_text("rewritten in place")
+    assert poll() == (["list_tree", "committed_rows"], ["queue/a", "queue/a", "queue/late"])
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, analyzer, tmp_path):
+    (drop := tmp_path / "drop").mkdir()
+    options = {"plain_files": True, "interval": "1 second"}
+    query = drop_folders.start_anonymization(spark, str(drop), f"{tmp_path}/job", analyzer, ["US_SSN"], **options)
+    try:
+        # The number is made up for the test.
+        (tmp_path / "complete").write_text("mine is 123-45-6789")
+        (tmp_path / "complete").rename(drop / "new.txt")
+        deadline = time.monotonic() + 300
+        while query.isActive and not any(tmp_path.glob("job/anonymized/batch=*")) and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert rows(spark.read.parquet(f"{tmp_path}/job/anonymized").select("anonymized_text")) == [("mine is <US_SSN>",)]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketveil.sources.storage import ensure_checkpoint_dir, task_count
@@ -45,16 +45,30 @@ def join_skewed(
     return salted.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"], how).drop("_salt")
 
 
-def number_rows(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
-    """Add the column ``name``, counting from 0 in ``order``, which must leave no ties. Also gives the row count.
+def _in_ranges(rows: DataFrame, name: str, amount: Column, order: Sequence) -> tuple[DataFrame, Column, int]:
+    """Sort rows into ranges and store them, with their place as ``name``. Only each range's sum is collected.
 
-    No task sorts all rows. They are sorted into ranges and stored with their place in each; only the
-    size of each range is collected, to tell where its numbers begin.
+    Also gives the ``amount`` in all ranges before a row's own, and that of all rows.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    number = F.get(F.lit(starts).cast("array<bigint>"), partition) + F.col(name) % (1 << _ROW_BITS)
-    return placed.withColumn(name, number), starts[-1]
+    sums = dict(placed.groupBy(partition).agg(F.sum(amount)).collect())
+    starts = list(accumulate((sums.get(number, 0) for number in range(max(sums, default=0) + 1)), initial=0))
+    return placed, F.get(F.lit(starts).cast("array<bigint>"), partition), starts[-1]
+
+
+def number_rows(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
+    """Add the column ``name``, counting from 0 in ``order``, which must leave no ties. Also gives the row count.
+
+    No task sorts all rows.
+    """
+    placed, before_range, count = _in_ranges(rows, name, F.lit(1), order)
+    return placed.withColumn(name, before_range + F.col(name) % (1 << _ROW_BITS)), count
+
+
+def sum_before(rows: DataFrame, name: str, amount: Column, *order: Column | str) -> DataFrame:
+    """Add the column ``name``, the sum of a whole ``amount`` over all earlier rows in ``order``. No task sorts all."""
+    placed, before_range, _ = _in_ranges(rows, name, amount, order)
+    in_range = Window.partitionBy(F.shiftright(name, _ROW_BITS)).orderBy(name)
+    return placed.withColumn(name, before_range + F.sum(amount).over(in_range) - amount)

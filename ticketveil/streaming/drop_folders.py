@@ -5,11 +5,11 @@ a failure has the same number and rows, and a table stores each number once.
 
 The drop folder holds Parquet records or, with ``plain_files``, the files themselves. For records, Spark's
 state store drops those whose key was seen before. There is no watermark, since a record may come again
-after any time; the state holds the keys only, on disk. For plain files, the executors list the folder and
-compare it with the table ``deliveries``, so that every version of every file counts, whatever its name or size.
+after any time; the state holds the keys only, on disk. Plain files come through the source in
+:mod:`ticketveil.streaming.deliveries`, so that every version of every file counts, whatever its name or size.
 
 A job keeps its checkpoint and its tables together in its output folder. It runs every ``interval``
-(as in "1 minute"), or without one until it has caught up.
+(as in "1 minute"), or without one until it has caught up. A backlog comes in batches of about ``batch_bytes``.
 """
 
 import secrets
@@ -26,10 +26,9 @@ from ticketveil.operators.detection import Analyzer
 from ticketveil.plans.annotations import parse_entries
 from ticketveil.plans.anonymization import OUTPUT_NAME, anonymize
 from ticketveil.schemas import ANONYMIZED_TYPES
-from ticketveil.sources.storage import commit_batch, committed_rows, folder_entries
-from ticketveil.sources.text_files import list_files, read_texts
+from ticketveil.sources.storage import commit_batch, committed_rows
+from ticketveil.streaming.deliveries import DELIVERIES, Journal
 
-DELIVERIES = "doc_id bigint, path string, modified_at timestamp"
 ANONYMIZED = "doc_id bigint, out_path string, replaced int, anonymized_text string"
 DAILY_COUNTS = "ticket_day date, entity_type string, findings bigint, tickets bigint"
 ALERTS = (
@@ -38,10 +37,10 @@ ALERTS = (
 )
 LABEL_COUNTS = "label string, entities bigint, samples bigint, files bigint, last_saved timestamp"
 
+BATCH_BYTES = 64 << 30
+
 SOURCE_OPTIONS = {
     "recursiveFileLookup": True,
-    # Bounds a micro-batch, also when a stream starts on a large backlog.
-    "maxBytesPerTrigger": 64 << 30,
     # By default a file of records is ignored if it was last changed a week before the newest one.
     "maxFileAge": "36500d",
 }
@@ -55,32 +54,38 @@ BatchJob = Callable[[DataFrame, int], None]
 
 
 def _watch_files(
-    spark: SparkSession, drop_folder: str, output_folder: str, job: BatchJob, interval: str | None
+    spark: SparkSession, drop_folder: str, output_folder: str, job: BatchJob, interval: str | None, batch_bytes: int
 ) -> StreamingQuery:
     """Give ``job`` each new version of a plain file: ``doc_id``, ``path``, ``modified_at`` and ``text``.
 
-    Spark's file source skips empty files and names with a leading dot or underscore, takes each path only once,
-    and remembers all paths in one process. So this stream only keeps time and numbers the batches.
+    Without an interval, this returns when the stream has ended. Spark's own trigger for catching up would give a
+    source that is written in Python a single batch.
     """
-    table = f"{output_folder}/deliveries"
-
-    def poll(_: DataFrame, batch: int) -> None:
-        files = list_files(spark, drop_folder)
-        versions = files.select(F.xxhash64("path", "modified_at", "size").alias("doc_id"), "path", "modified_at")
-        news = versions.join(committed_rows(spark, table, DELIVERIES), ["doc_id", "path"], "left_anti")
-        if not news.isEmpty():
-            commit_batch(news, table, batch, merge=DataFrame.distinct)
-        if str(batch) in folder_entries(spark, table, "batch="):
-            deliveries = spark.read.schema(DELIVERIES).parquet(f"{table}/batch={batch}")
-            job(read_texts(deliveries, drop_folder).drop("problem"), batch)
-
-    return (
-        spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        .writeStream.foreachBatch(poll)
+    journal = Journal(spark, drop_folder, f"{output_folder}/deliveries")
+    journal.take_in()
+
+    def run_and_poll(files: DataFrame, batch: int) -> None:
+        if not files.isEmpty():
+            job(files, batch)
+        if interval:
+            journal.take_in()
+
+    query = (
+        journal.stream(batch_bytes, keep_polling=bool(interval))
+        .writeStream.foreachBatch(run_and_poll)
         .option("checkpointLocation", f"{output_folder}/checkpoint")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .trigger(processingTime=interval or "0 seconds")
         .start()
     )
+    if not interval:
+        query.processAllAvailable()
+        query.stop()
+    return query
+
+
+def _records(spark: SparkSession, drop_folder: str, schema: str, batch_bytes: int) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **SOURCE_OPTIONS)
+    return reader.parquet(drop_folder)
 
 
 def _watch_records(
@@ -119,6 +124,7 @@ def start_anonymization(
     entities: Collection[str] = ANONYMIZED_TYPES,
     plain_files: bool = False,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append every version of every ticket to the Parquet table ``anonymized``, which holds no original text."""
 
@@ -132,8 +138,8 @@ def start_anonymization(
         tickets.unpersist()
 
     if plain_files:
-        return _watch_files(spark, drop_folder, output_folder, anonymize_batch, interval)
-    records = spark.readStream.schema(f"{DELIVERIES}, text string").options(**SOURCE_OPTIONS).parquet(drop_folder)
+        return _watch_files(spark, drop_folder, output_folder, anonymize_batch, interval, batch_bytes)
+    records = _records(spark, drop_folder, DELIVERIES, batch_bytes)
     return _watch_records(records, "doc_id", output_folder, anonymize_batch, interval)
 
 
@@ -151,6 +157,7 @@ def start_daily_counts(
     analyzer: Analyzer,
     plain_files: bool = False,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep in ``daily_counts`` how much contact data and how many social security numbers each UTC day brought.
 
@@ -171,8 +178,8 @@ def start_daily_counts(
         tickets.unpersist()
 
     if plain_files:
-        return _watch_files(spark, drop_folder, output_folder, count_batch, interval)
-    records = spark.readStream.schema(f"{DELIVERIES}, text string").options(**SOURCE_OPTIONS).parquet(drop_folder)
+        return _watch_files(spark, drop_folder, output_folder, count_batch, interval, batch_bytes)
+    records = _records(spark, drop_folder, DELIVERIES, batch_bytes)
     return _watch_records(records, "doc_id", output_folder, count_batch, interval)
 
 
@@ -194,6 +201,7 @@ def start_secret_alerts(
     analyzer: Analyzer,
     plain_files: bool = False,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep in ``alerts`` where each thread's passcodes and social security numbers were seen.
 
@@ -218,8 +226,8 @@ def start_secret_alerts(
         tickets.unpersist()
 
     if plain_files:
-        return _watch_files(spark, drop_folder, output_folder, alert_batch, interval)
-    records = spark.readStream.schema(f"{DELIVERIES}, text string").options(**SOURCE_OPTIONS).parquet(drop_folder)
+        return _watch_files(spark, drop_folder, output_folder, alert_batch, interval, batch_bytes)
+    records = _records(spark, drop_folder, DELIVERIES, batch_bytes)
     return _watch_records(records, "doc_id", output_folder, alert_batch, interval)
 
 
@@ -230,7 +238,12 @@ def add_up_labels(counts: DataFrame) -> DataFrame:
 
 
 def start_annotation_intake(
-    spark: SparkSession, drop_folder: str, output_folder: str, plain_files: bool = False, interval: str | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    output_folder: str,
+    plain_files: bool = False,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append good entries to the table ``samples`` and bad ones to ``rejected``, and keep ``label_counts`` current.
 
@@ -262,6 +275,6 @@ def start_annotation_intake(
         take_in_batch(files.drop("doc_id").toDF("file_name", "saved_at", "content"), batch)
 
     if plain_files:
-        return _watch_files(spark, drop_folder, output_folder, take_in_files, interval)
-    records = spark.readStream.schema(schemas.ANNOTATION_FILES).options(**SOURCE_OPTIONS).parquet(drop_folder)
+        return _watch_files(spark, drop_folder, output_folder, take_in_files, interval, batch_bytes)
+    records = _records(spark, drop_folder, schemas.ANNOTATION_FILES, batch_bytes)
     return _watch_records(records, "file_name", output_folder, take_in_batch, interval)
