@@ -74,6 +74,16 @@ def stretches(labels):
     return [(labels[group[0]], group[0], group[-1]) for group in groups]
 
 
+def runs(texts, labels):
+    """``(sample_id, start, end, label)`` of the stretches in each sample's labels."""
+    words = {sample_id: tokens(texts[sample_id]) for sample_id in labels}
+    return [(n, words[n][i].start, words[n][j].end, label) for n in labels for label, i, j in stretches(labels[n])]
+
+
+def entity_f1(gold, found):
+    return 2 * len(set(gold) & set(found)) / (len(gold) + len(found))
+
+
 def divide(part, whole):
     return part / whole if whole else 0.0
 
