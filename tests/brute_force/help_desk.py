@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache, cached_property
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -138,6 +139,47 @@ class Tickets(Tables):
                 cue = text.previous(overlapped(text.tokens, start, end)[0]).lower()
             yield doc_id, start, end, entity_type, score, name, unknown or name == "detect_passcodes", in_header, cue
 
+    def boost_by_context_lemmas(self):
+        def with_forms(*words):
+            stem = {"phone": "phon", "ip": "ipp"}
+            endings = [(word + "s", stem.get(word, word) + "ed", stem.get(word, word) + "ing") for word in words]
+            return {form: word for word, forms in zip(words, endings) for form in (word, *forms)}
+
+        lemmas = {
+            "EMAIL_ADDRESS": with_forms("email", "contact", "mail"),
+            "SECRET_URL_IP": with_forms("ip", "ipv4", "packet", "block"),
+            "PHONE_NUMBER": with_forms("phone", "number", "call"),
+            "PORT_NUMBER": with_forms("port", "listen"),
+        }
+        for doc_id, start, end, entity_type, score, *_, own_cue in self.explain_finding_scores():
+            words, known = self.text(self.tickets[doc_id].text).tokens, lemmas.get(entity_type, {})
+            first, beyond = sum(word.end <= start for word in words), sum(word.start < end for word in words)
+            cues = [word.text for word in words[max(first - 10, 0) : beyond + 10] if word.text.lower() in known]
+            raised = min(max(score + 0.35, 0.4), 1.0) if cues and own_cue is None else score
+            cue = (cues[0], known[cues[0].lower()]) if cues else (None, None)
+            yield doc_id, start, end, entity_type, score, raised, *cue
+
+    def screen_wordlike_usernames(self):
+        uses = grouped(
+            (re.sub("^[^A-Za-z0-9]+|[^A-Za-z0-9]+$", "", word).lower(), (doc_id, before.lower()))
+            for doc_id, ticket in self.tickets.items()
+            for before, word in pairwise(["", *(token.text for token in self.text(ticket.text).tokens)])
+        )
+        for name in {row["username"] for row in self.rows("user_accounts") if not is_blank(row["username"])}:
+            found = uses[name.lower()]
+            cued = sum(before in ("user", "users", "username", "usernames", "finger", "/") for _, before in found)
+            yield name, len(found), len(dict(found)), cued
+
+    def export_annotation_drafts(self, per_file=100):
+        labels = {"PERSON": "CLIENT_NAME", "NRP": "ETHNICITY", "US_SSN": "SSN", "ID": "ID_NUMBER"}
+        labels |= dict.fromkeys(("LOCATION", "LOC"), "ADDRESS")
+        found = grouped((row[0], (*row[1:3], labels.get(row[3], row[3]), row[4])) for row in self.analyze_tickets())
+        current = sorted(ticket.doc_id for ticket, _ in self.newest if not is_blank(ticket.text))
+        for number, doc_id in enumerate(current):
+            settled = spans.resolve(found[doc_id], self.tickets[doc_id].text)
+            entities = " ".join(f"{start}:{end}:{label}" for start, end, label, *_ in settled)
+            yield doc_id, f"draft-{number // per_file}.json", number % per_file, entities
+
     def index_account_mentions(self):
         owners = defaultdict(set)
         for row in self.rows("user_accounts"):

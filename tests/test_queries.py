@@ -8,7 +8,7 @@ import pytest
 
 from tests.brute_force.detectors import DETECTORS
 from tests.compare import assert_same, sql_rows
-from ticketveil.operators import detection, spans, tokens
+from ticketveil.operators import context_words, detection, spans, tokens
 from ticketveil.plans import annotations, anonymization, evaluation, experiments, reports, tagging
 
 WITH_SQL = [
@@ -42,6 +42,7 @@ WITH_BRUTE_FORCE = [
     detection.join_address_blocks,
     detection.scan_custom_patterns,
     detection.analyze_entity_subset,
+    context_words.boost_by_context_lemmas,
     spans.keep_longest_spans,
     spans.expand_spans_to_tokens,
     anonymization.replace_spans,

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
+from ticketveil.functions.inflection import LONGEST_ENDING, lemma_among
 from ticketveil.functions.offsets import SITE_FIELDS, Matches, Pattern, Phrases, Search, Terms, Tokens, find_candidates
 from ticketveil.functions.text import NOT_PUNCTUATION
 from ticketveil.operators.spans import drop_dominated, merged_within_text, usable_spans, with_matched
@@ -93,7 +94,7 @@ EVIDENCE = ("unknown_word", "in_header", "cue_word")
 
 def _context(cues: Sequence[str], vocabulary_sizes: Sequence[int] = ()) -> dict:
     """The context that a search needs for comparing tokens with these cues, and perhaps with the vocabulary."""
-    longest = max([0, *(len(cue.lower()) for cue in cues), *vocabulary_sizes])
+    longest = max([0, *(len(cue.lower()) + LONGEST_ENDING for cue in cues), *vocabulary_sizes])
     return {"before": CONTEXT_REACH, "covered": True, "after": CONTEXT_REACH, "longest": longest}
 
 
@@ -801,12 +802,19 @@ def _chosen_by(column: str, values: Mapping[str, object], otherwise: Column) ->
     return reduce(lambda chosen, case: chosen.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
 
 
-def _first_cue(cues: Mapping[str, Sequence[str]]) -> Column:
-    """The first of a candidate's tokens and their context that is one of its search's words, in lower case."""
-    words = {name: F.lit([word.lower() for word in listed]) for name, listed in cues.items() if listed}
+def _first_cue(cues: Mapping[str, Sequence[str]], inflected: bool = False) -> Column:
+    """The first of its search's words, in lower case, among a candidate's tokens and their context.
+
+    If they may be ``inflected``, a regular form of a word counts as that word.
+    """
+
+    def first_among(words: list[str]) -> Column:
+        forms = F.transform(context, lambda token: lemma_among(token, words)) if inflected else context
+        return F.get(F.array_intersect(forms, F.lit(words)), 0)
+
     # Only white-space tokens hold spaces, so the others survive being lower-cased as one string.
     context = F.split(F.lower(F.concat_ws(" ", "before", "covered", "after")), " ")
-    firsts = {name: F.get(F.array_intersect(context, words[name]), 0) for name in words}
+    firsts = {name: first_among([word.lower() for word in listed]) for name, listed in cues.items() if listed}
     return _chosen_by("search", firsts, F.lit(None).cast("string"))
 
 
@@ -883,11 +891,18 @@ class Analyzer:
 
     It runs its detectors and, if it has one, the centre's own ``tagger``. An analyzer is immutable
     and prepares its rules and dictionaries once, so keep it for all batches of a job.
+
+    With ``inflected_cues``, the detectors' context words count in all their regular forms: "codes" like "code".
     """
 
     def __init__(
-        self, dictionaries: Dictionaries, detectors: Iterable[Detector] = BUILT_IN, tagger: SpanModel | None = None
+        self,
+        dictionaries: Dictionaries,
+        detectors: Iterable[Detector] = BUILT_IN,
+        tagger: SpanModel | None = None,
+        inflected_cues: bool = False,
     ):
+        self._inflected_cues = inflected_cues
         self._dictionaries = dictionaries
         self._tagger = tagger
         self._detectors = {detector.name: detector for detector in detectors}
@@ -907,13 +922,13 @@ class Analyzer:
 
     def with_detectors(self, *detectors: Detector) -> "Analyzer":
         """An analyzer with these detectors added, each in place of any that has its name."""
-        return Analyzer(self._dictionaries, [*self._detectors.values(), *detectors], self._tagger)
+        return Analyzer(self._dictionaries, [*self._detectors.values(), *detectors], self._tagger, self._inflected_cues)
 
     def without(self, *names: str) -> "Analyzer":
         """An analyzer that lacks the named detectors."""
         removed = self._chosen(None, names)
         remaining = [detector for detector in self._detectors.values() if detector not in removed]
-        return Analyzer(self._dictionaries, remaining, self._tagger)
+        return Analyzer(self._dictionaries, remaining, self._tagger, self._inflected_cues)
 
     def with_tagger(self, tagger: SpanModel) -> "Analyzer":
         """An analyzer that also reports this tagger's spans. It shares the prepared rules."""
@@ -970,7 +985,7 @@ class Analyzer:
         )
         cues = {name: rule.cues for name, rule in rules.items() if rule.cues}
         unless_cued = {side: F.when(~F.col("search").isin(*cues), F.col(side)) for side in ("before", "after")}
-        candidates = candidates.withColumns({"cue": _first_cue(cues), **unless_cued})
+        candidates = candidates.withColumns({"cue": _first_cue(cues, self._inflected_cues), **unless_cued})
         if lexicon:
             further = _chosen_by("search", {name: rule.look_up for name, rule in rules.items()}, F.array())
             terms = F.concat(F.coalesce("terms.term", F.array()), further)

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from ticketveil import schemas
 from ticketveil.functions.containment import containment_join
+from ticketveil.functions.offsets import find_candidates
 from ticketveil.functions.skew import join_skewed
 from ticketveil.functions.text import ALPHANUMERIC, NOT_BLANK, excerpts
-from ticketveil.operators.detection import URL_HOST, Analyzer, analyze_tickets, detect_urls
+from ticketveil.operators.detection import (
+    URL_HOST,
+    USERNAME_CUES,
+    Analyzer,
+    analyze_tickets,
+    detect_urls,
+    known_username_rule,
+)
 from ticketveil.operators.spans import settle, with_matched
 from ticketveil.schemas import ANONYMIZED_TYPES
-from ticketveil.sources.dictionaries import Dictionaries
+from ticketveil.sources.dictionaries import Dictionaries, english_words, term
 from ticketveil.sources.storage import ensure_checkpoint_dir, spread
 
 # Shorter values occur by chance too often to count as a leak.
@@ -239,6 +247,37 @@ def listed_value_usage(spark: SparkSession, folder: str) -> DataFrame:
     return values.join(usage, "entry", "left").fillna({"tickets": 0}).select("kind", "entry", "tickets", "last_written")
 
 
+def screen_wordlike_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Per username, whether it ``is_common`` English, and how much ticket text it would hide.
+
+    Its ``occurrences`` are the tokens that spell it in any case, in so many ``tickets``. Those are ``cued`` that follow
+    a word such as "user", and so probably mean the account. Few of them speak for making it a common word.
+    """
+    tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
+    docs, dictionaries = spread(tickets.select("doc_id", "text"), "doc_id"), Dictionaries(user_accounts=accounts)
+
+    searches = {"usernames": known_username_rule(dictionaries).searches}
+    is_cued = F.lower(F.get("before", 0)).isin(*USERNAME_CUES)
+    uses = (
+        find_candidates(docs, searches, dictionaries.lexicon(["usernames"]).sieve)
+        .select(F.get("terms", 0).term.alias("term"), "doc_id", "start_pos", is_cued.alias("is_cued"))
+        .distinct()
+        .groupBy("term", "doc_id")
+        .agg(F.count("*").alias("occurrences"), F.count_if("is_cued").alias("cued"))
+        .groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("tickets"), F.sum("cued").alias("cued"))
+    )
+    common = F.broadcast(english_words(spark).withColumn("is_common", F.lit(True)))
+    return (
+        dictionaries.usernames.distinct()
+        .join(common, "entry", "left")
+        .join(uses, term("any_case", F.lower("entry")) == F.col("term"), "left")
+        .select(F.col("entry").alias("username"), "is_common", "occurrences", "tickets", "cued")
+        .fillna({"is_common": False, "occurrences": 0, "tickets": 0, "cued": 0})
+    )
+
+
 def approx_distinct_pii_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per type, for each UTC month and for ``all``: the findings, and an estimate of their distinct values."""
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")

@@ -1,6 +1,7 @@
 """A centre's accounts, client companies, project codes and word lists, from CSV files to the detectors' lexicon."""
 
 import json
+import tomllib
 import zipfile
 from collections.abc import Collection, Sequence
 from functools import cached_property, reduce
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketveil import schemas
 from ticketveil.functions.containment import BROADCAST_BYTES, BYTES_PER_ROW, GramIndex
+from ticketveil.functions.inflection import past, plural, progressive
 from ticketveil.functions.offsets import tokenize
 from ticketveil.functions.text import NOT_BLANK
 from ticketveil.sources.storage import ensure_checkpoint_dir, folder_entries
@@ -305,6 +307,28 @@ class Dictionaries:
         return terms, int(summary["bytes"].to_numpy().sum()), sieve
 
 
+def english_words(spark: SparkSession) -> DataFrame:
+    """Over 5,000 common English words, each as a distinct ``entry`` in lower case and as another capitalized.
+
+    They are the regular forms of a built-in list of base words, and so the same on every machine.
+    """
+    groups = tomllib.loads(resources.files(__package__).joinpath("english_words.toml").read_text())
+    word, group = F.col("word"), F.col("group")
+    forms = F.array(
+        word,
+        F.when(group != "fixed", plural(word)),
+        F.when(group.endswith("verbs"), progressive(word)),
+        F.when(group == "verbs", past(word)),
+    )
+    return (
+        spark.createDataFrame(pa.table({"group": list(groups), "words": [text.split() for text in groups.values()]}))
+        .select("group", F.explode("words").alias("word"))
+        .select(F.explode(F.array_compact(forms)).alias("word"))
+        .select(F.explode(F.array(word, F.initcap(word))).alias("entry"))
+        .distinct()
+    )
+
+
 def default_word_lists(spark: SparkSession) -> DataFrame:
     """The built-in ``kind`` and ``entry`` rows: top-level domains, file extensions and common English words.
 
@@ -316,7 +340,8 @@ def default_word_lists(spark: SparkSession) -> DataFrame:
         domains = archive.namelist()
     built_in["tld"] = domains + [f"xn--{name.encode('punycode').decode()}" for name in domains if not name.isascii()]
     rows = [{"kind": kind, "entry": entry} for kind, entries in built_in.items() for entry in entries]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    common_words = english_words(spark).select(F.lit("common_word"), "entry")
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).union(common_words)
 
 
 def complete_word_lists(spark: SparkSession, folder: str) -> DataFrame:
