@@ -1,6 +1,7 @@
 """The command line. On a cluster, hand ``ticketveil/__main__.py`` to ``spark-submit``."""
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
@@ -12,13 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketveil.operators import detection, phone_numbers, spans, tokens
+from ticketveil.functions.network import NetworkConfig
+from ticketveil.operators import context_words, detection, phone_numbers, spans, tokens
 from ticketveil.operators.detection import Analyzer, CustomPattern
 from ticketveil.operators.pretrained import NameRecognizer
 from ticketveil.plans import (
     annotations,
     anonymization,
     archive,
+    drafts,
     evaluation,
     experiments,
     neural_tagging,
@@ -42,8 +45,8 @@ SPARK_SETTINGS = {
 SHOWN_ROWS = 100
 
 JOB_MODULES = (
-    *(dictionaries, tokens, detection, phone_numbers, spans),
-    *(anonymization, archive, reports, annotations, evaluation, experiments, tagging, neural_tagging),
+    *(dictionaries, tokens, detection, context_words, phone_numbers, spans),
+    *(anonymization, archive, reports, drafts, annotations, evaluation, experiments, tagging, neural_tagging),
 )
 
 # The tables that store changes batch by batch: the layout of each, and how its rows merge.
@@ -69,12 +72,15 @@ def _table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
-    analyzer = Analyzer(dictionaries.read_dictionaries(spark, args.dictionaries)).without(*args.without)
+    lists = dictionaries.read_dictionaries(spark, args.dictionaries)
+    analyzer = Analyzer(lists, inflected_cues=args.inflected_cues).without(*args.without)
     if args.patterns:
         configuration = json.loads(spark.read.text(args.patterns, wholetext=True).first().value)
         analyzer = analyzer.with_detectors(*[CustomPattern(**fields).detector() for fields in configuration])
     if args.tagger:
         analyzer = analyzer.with_tagger(tagging.load_tagger(spark, *args.tagger))
+    if args.recognizer:
+        analyzer = analyzer.with_tagger(neural_tagging.load_recognizer(spark, *args.recognizer))
     if args.pretrained:
         analyzer = analyzer.with_tagger(NameRecognizer(spark, args.pretrained))
     return analyzer
@@ -140,9 +146,7 @@ def anonymize_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     report = anonymization.anonymize_export_folder(
         spark, args.input, args.output, analyzer, args.entities, args.rejected
     )
-    report.agg(
-        F.count("*").alias("files"), F.count("anonymized_content").alias("written"), F.sum("tickets").alias("tickets")
-    ).show()
+    report.agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in ("tickets", "replaced"))).show()
 
 
 def split_exports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,6 +186,14 @@ def check_spans(spark: SparkSession, args: argparse.Namespace) -> None:
     spans.validate_model_spans(spark, args.tables, args.output).groupBy("status").count().show()
 
 
+def export_drafts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a Parquet table of tickets, with what is found in them, as files for the annotation tool."""
+    tickets = spark.read.parquet(published(spark, args.tickets))
+    model_spans = spark.read.parquet(published(spark, args.model_spans)) if args.model_spans else None
+    written = drafts.write_drafts(tickets, args.output, _analyzer(spark, args), args.per_file, model_spans)
+    print(f"wrote {written.count()} tickets to {published(spark, args.output)}")
+
+
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn annotation files into cleaned data sets for training and evaluation."""
     folder = annotations.convert(spark, args.pattern, args.output, args.shares, args.seed, args.fresh_split)
@@ -218,11 +230,19 @@ def tickets_of(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a tagger and publish it under a name and version."""
     training, dev = (spark.read.parquet(published(spark, path)) for path in (args.training, args.dev))
-    trainer = partial(tagging.train_linear, slots=args.slots, max_iterations=args.iterations)
+    trainer = partial(tagging.train_linear, slots=args.slots, max_iterations=args.iterations, borders=args.borders)
     scores = tagging.train_and_publish(training, dev, args.models, args.name, args.version, trainer)
     print(f"published {args.name} {args.version} with dev F1 {max(scores.values()):.4f}")
 
 
+def train_neural(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a neural recognizer on word vectors and publish it under a name and version."""
+    tables = [spark.read.parquet(published(spark, path)) for path in (args.training, args.dev, args.vectors)]
+    config = NetworkConfig(**{each.name: getattr(args, each.name) for each in dataclasses.fields(NetworkConfig)})
+    scores = neural_tagging.train_and_publish_recognizer(*tables, args.models, args.name, args.version, config)
+    print(f"published {args.name} {args.version} with dev F1 {max(scores.values()):.4f}")
+
+
 def tag(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a published tagger's spans for the tickets in a folder of tables."""
     tagging.apply_tagger(spark, args.tables, args.models, args.name, args.version, args.output)
@@ -230,7 +250,8 @@ def tag(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the analyzer on an annotated data set, and store the run."""
-    model_name = "-".join(args.tagger[1:]) if args.tagger else args.pretrained or "rules"
+    own_model = args.tagger or args.recognizer
+    model_name = "-".join(own_model[1:]) if own_model else args.pretrained or "rules"
     samples = spark.read.parquet(published(spark, args.dataset))
     experiment = evaluation.run_experiment(samples, _analyzer(spark, args), args.results, model_name, args.dataset)
     experiment.scores.show(vertical=True)
@@ -256,6 +277,7 @@ def review(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_tickets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Anonymize, count or raise alerts on the tickets that land in a drop folder."""
     options = {"analyzer": _analyzer(spark, args), "plain_files": not args.parquet, "interval": args.every}
+    options["batch_bytes"] = args.batch_bytes
     if args.job == "anonymize":
         query = drop_folders.start_anonymization(spark, args.input, args.output, entities=args.entities, **options)
     elif args.job == "counts":
@@ -267,8 +289,8 @@ def stream_tickets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_annotations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the annotation files that land in a drop folder."""
-    query = drop_folders.start_annotation_intake(spark, args.input, args.output, not args.parquet, args.every)
-    query.awaitTermination()
+    options = {"plain_files": not args.parquet, "interval": args.every, "batch_bytes": args.batch_bytes}
+    drop_folders.start_annotation_intake(spark, args.input, args.output, **options).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -276,13 +298,16 @@ def _parser() -> argparse.ArgumentParser:
     analyzing.add_argument("--dictionaries", metavar="FOLDER", help="accounts, companies, projects and word lists")
     analyzing.add_argument("--patterns", metavar="JSON", help="pattern detectors to add")
     analyzing.add_argument("--without", nargs="+", default=[], metavar="DETECTOR", help="detectors to leave out")
+    analyzing.add_argument("--inflected-cues", action="store_true", help="count context words in any regular form")
     model = analyzing.add_mutually_exclusive_group()
-    model.add_argument("--tagger", nargs=3, metavar=("MODELS", "NAME", "VERSION"), help="a published tagger to add")
+    for kind in ("tagger", "recognizer"):
+        model.add_argument(f"--{kind}", nargs=3, metavar=("MODELS", "NAME", "VERSION"), help=f"a published {kind}")
     model.add_argument("--pretrained", metavar="FOLDER", help="a name recognizer to add, exported as ONNX")
     replacing.add_argument("--entities", nargs="+", default=ANONYMIZED_TYPES, metavar="TYPE", help="types to replace")
     guessing.add_argument("--model-spans", metavar="PARQUET", help="spans of outside models")
     streaming.add_argument("--parquet", action="store_true", help="the folder holds Parquet records, not plain files")
     streaming.add_argument("--every", metavar="INTERVAL", help='keep running after catching up, e.g. "1 minute"')
+    streaming.add_argument("--batch-bytes", type=int, default=drop_folders.BATCH_BYTES, help="input per micro-batch")
 
     parser = argparse.ArgumentParser(prog="ticketveil", description="Find and replace personal data in tickets.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -314,6 +339,8 @@ def _parser() -> argparse.ArgumentParser:
     own = add(refresh_archive, "tables archive")
     own.add_argument("--additions", metavar="PARQUET", help="kind and candidate; by default all that tickets reveal")
     add(tickets_of, "index").add_argument("accounts", nargs="+")
+    own = add(export_drafts, "tickets output", analyzing, guessing)
+    own.add_argument("--per-file", type=int, default=drafts.TICKETS_PER_FILE, help="tickets in each file")
     own = add(convert, "pattern output")
     own.add_argument("--shares", nargs=3, type=float, default=annotations.DEFAULT_SHARES, help="training, dev, test")
     for splitting in (own, add(import_annotations, "tables output")):
@@ -322,6 +349,10 @@ def _parser() -> argparse.ArgumentParser:
     own = add(train, "training dev models name version")
     own.add_argument("--slots", type=int, default=8192, help="how many slots the features are hashed into")
     own.add_argument("--iterations", type=int, default=15, help="the optimizer's budget")
+    own.add_argument("--borders", action="store_true", help="keep neighbouring entities of one label apart")
+    own = add(train_neural, "training dev vectors models name version")
+    for each in dataclasses.fields(NetworkConfig):
+        own.add_argument(f"--{each.name.replace('_', '-')}", type=each.type, default=each.default, help="%(default)s")
     add(tag, "tables output models name version")
     add(evaluate, "dataset results", analyzing)
     add(runs, "results")
