@@ -69,7 +69,7 @@ def test_odd_rows_ties_and_empty_tables(spark):
     assert_same(summarize_runs(documents(spark, table)), [(doc_id, *summary(text)) for doc_id, text in table])
     assert summary(tie)[:5] == (2, 0, 12, 1, 12_000)
     assert_same(summarize_runs(documents(spark, [None, ""])), [(0, *summary("")), (1, *summary(""))])
-    assert_same(summarize_runs(corrupted(spark)), [(7, *summary("� cut off"))])
+    assert_same(summarize_runs(corrupted(spark)), [(7, *summary("\ufffd cut off"))])
     assert summarize_runs(documents(spark, [])).isEmpty()
 
 

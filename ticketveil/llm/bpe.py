@@ -11,13 +11,8 @@ Fingerprints are shuffled for all texts, but text and ids only for those that sh
 """
 
 import hashlib
-import json
 import os
-from array import array
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import batched, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,35 +20,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from ticketveil.functions.skew import join_skewed
 from ticketveil.llm.arrays import bounds_of, mix, pack, ranks_within, slices, unpack
+from ticketveil.llm.bpe_codec import ID, Decoder, Encoder, joined, word_starts
 from ticketveil.sources.storage import ensure_checkpoint_dir, spread
 
-# Larger tokenizer files are refused, since their content is broadcast.
-MAX_TOKENIZER_BYTES = 64 << 20
-
 # The Gear hash adds one of these numbers per byte to twice its last value, so that 16 bits forget after 16 bytes.
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 GEAR_WINDOW = 16
 
-# A worker remembers the ids of up to this many words of up to this many characters.
-REMEMBERED_WORDS = 1 << 19
-LONGEST_REMEMBERED = 32
-
 # The bitmap that tells which texts may share a chunk has about 16 bits for each, in at most this many 64-bit words.
 # When it is full, it only lets more texts into the join.
 MAX_BITMAP_WORDS = 1 << 20
 
 # Text that a task works on at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 
 # A chunk is known by this much of its SHA-256 digest. The first eight bytes are its fingerprint, which only routes it.
 DIGEST_BYTES = 16
 
-ID = np.dtype("<u4")
-
 
 def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A binary column with some ranges of an array."""
@@ -61,91 +47,6 @@ def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pack(data[np.repeat(starts, sizes) + ranks_within(sizes)], bounds_of(sizes))
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space that follows something other than Unicode white space."""
-    spaces = 1 + np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20))
-    # White space beyond ASCII is among the characters that begin with 0xC2, or with 0xE1 to 0xE3.
-    third_last, second_last = (data.take(spaces - back, mode="clip") for back in (3, 2))
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[spaces[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]] = is_start[bounds] = True
-    return np.flatnonzero(is_start)
-
-
-class Codec:
-    """A BPE tokenizer in the JSON format of ``tokenizers``, for whole columns. Ids are packed as ``ID``.
-
-    Truncation and padding are switched off and no special tokens are added, but those spelt in a text count.
-
-    Raises:
-        ValueError: If the file is too large, no BPE, or one that drops merges at random.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        if Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
-            raise ValueError(f"{tokenizer_file} is larger than {MAX_TOKENIZER_BYTES} bytes")
-        described = json.loads(Path(tokenizer_file).read_bytes()) | {"truncation": None, "padding": None}
-        if described["model"]["type"] != "BPE" or described["model"].get("dropout"):
-            raise ValueError(f"{tokenizer_file} is not a deterministic BPE")
-        self._described = json.dumps(described)
-        self._has_decoder = described["decoder"] is not None
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return Tokenizer.from_str(self._described)
-
-    @cached_property
-    def _remembered(self) -> dict[str, bytes] | None:
-        """The ids of recent words; None for a tokenizer whose tokens may reach across the start of a word."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(token.rstrip or " " in token.content for token in added):
-            return None
-        pairs = [f"{one} {other}" for one in "aA1." for other in "aA1."]
-        return {} if all(splitter.pre_tokenize_str(pair)[0][1] == (0, 1) for pair in pairs) else None
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        groups = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 1024))
-        return [array("I", encoding.ids).tobytes() for group in groups for encoding in group]
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each of some short texts by itself. Like any BPE encoder, it merges a word once."""
-        if (remembered := self._remembered) is None:
-            return pa.array(self._encode_each(texts.cast(pa.string()).to_pylist()), pa.binary())
-        data, bounds = unpack(texts, np.uint8)
-        starts = _word_starts(data, bounds)
-        words = pack(data, starts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(remembered.get, distinct))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(remembered) + len(new) > REMEMBERED_WORDS:
-            remembered.clear()
-        for place, ids in zip(new, self._encode_each([distinct[place] for place in new])):
-            encoded[place] = ids
-            if len(distinct[place]) <= LONGEST_REMEMBERED:
-                remembered[distinct[place]] = ids
-        ids, word_bounds = unpack(pa.array(encoded, pa.binary()).take(words.indices), ID)
-        return pack(ids, word_bounds[np.searchsorted(starts, bounds)])
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        """Each id's token; null for an unused id, and in one more place that stands for all higher ones."""
-        described = json.loads(self._described)
-        tokens = {number: token for token, number in described["model"]["vocab"].items()}
-        tokens |= {token["id"]: token["content"] for token in described["added_tokens"]}
-        return pa.array(map(tokens.get, range(max(tokens, default=0) + 2)), pa.string())
-
-    def decode(self, packed: pa.Array) -> pa.Array:
-        """The text of each run of ids. Without a decoder in the file, that is the tokens with spaces between them."""
-        ids, bounds = unpack(packed, ID)
-        if self._has_decoder:
-            lists = [ids[start:end].tolist() for start, end in pairwise(bounds)]
-            return pa.array(self._tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
-        tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
-        if tokens.null_count:
-            tokens, bounds = tokens.drop_null(), bounds_of(np.asarray(tokens.is_valid()))[bounds]
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), " ")
-
-
 class Chunks:
     """Some texts, cut where their rolling hash is so low that this happens about once in ``chunk_bytes``.
 
@@ -178,7 +79,7 @@ class Chunks:
         return unpack(self.digests, np.int64)[0][:: DIGEST_BYTES // 8]
 
 
-def repair_joins(chunks: Chunks, chunk_ids: pa.Array, codec: Codec) -> pa.Array:
+def repair_joins(chunks: Chunks, chunk_ids: pa.Array, encoder: Encoder) -> pa.Array:
     """The ids of the whole texts, from those that each chunk has by itself.
 
     A chunk gives up a *margin* of whole words at each cut, and keeps the ids of the *core* between them. The *seam*
@@ -187,7 +88,7 @@ def repair_joins(chunks: Chunks, chunk_ids: pa.Array, codec: Codec) -> pa.Array:
     then neighbours in some true encoding, which under BPE makes the whole the true one. A margin that does not agree
     is doubled, and a chunk whose margins meet lies wholly in a seam.
     """
-    data, words = chunks.data, _word_starts(chunks.data, chunks.text_bounds)
+    data, words = chunks.data, word_starts(chunks.data, chunks.text_bounds)
     ids, id_bounds = unpack(chunk_ids, ID)
     edges = np.stack([chunks.bounds[:-1], chunks.bounds[1:]])
     nearest_words = np.stack([np.searchsorted(words, edges[0]), np.searchsorted(words, edges[1], "right") - 1])
@@ -203,7 +104,7 @@ def repair_joins(chunks: Chunks, chunk_ids: pa.Array, codec: Codec) -> pa.Array:
         seam_ends = pieces[1:].copy()
         seam_ends[core_places] = lows
         starts = np.concatenate([edges[0, cores], highs, pieces[:-1]])
-        encoded = codec.encode(_cut(data, starts, np.concatenate([lows, edges[1, cores], seam_ends])))
+        encoded = encoder.encode(_cut(data, starts, np.concatenate([lows, edges[1, cores], seam_ends])))
         heads, tails, seams = encoded[: len(cores)], encoded[len(cores) : 2 * len(cores)], encoded[2 * len(cores) :]
 
         core_starts = np.minimum(first_ids + pc.binary_length(heads).to_numpy() // ID.itemsize, last_ids)
@@ -223,8 +124,7 @@ def repair_joins(chunks: Chunks, chunk_ids: pa.Array, codec: Codec) -> pa.Array:
     kept = pack(ids, np.append(np.column_stack([core_starts, core_ends]), len(ids)))
     sources = len(kept) + np.arange(len(seams))
     sources[core_places] = 2 * np.arange(len(cores))
-    joined, piece_bounds = unpack(pa.concat_arrays([kept, seams]).take(sources), ID)
-    return pack(joined, piece_bounds[np.searchsorted(pieces, chunks.text_bounds)])
+    return joined(pa.concat_arrays([kept, seams]).take(sources), np.searchsorted(pieces, chunks.text_bounds))
 
 
 def _split_by_sharing(keyed: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -254,7 +154,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512) -
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be positive")
     ensure_checkpoint_dir(docs.sparkSession)
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Chunks]]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], SLICE_BYTES)):
@@ -272,20 +172,20 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512) -
             owned = rows["owned"].flatten().to_numpy() + rows["owned"].value_parent_indices().to_numpy()
             places = np.intersect1d(held, owned, return_indices=True)[1]
             columns = {"fingerprint": chunks.fingerprints[places], "digest": chunks.digests.take(places)}
-            yield pa.record_batch(columns | {"ids": codec.value.encode(chunks.texts.take(places))})
+            yield pa.record_batch(columns | {"ids": encoder.value.encode(chunks.texts.take(places))})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunks in chunked(batches):
             digests, ids = (column.cast(pa.binary()) for column in rows["shared"].flatten().flatten())
             places = pc.index_in(chunks.digests, digests)
             own = chunks.texts.filter(places.is_null()).dictionary_encode()
-            ids = pa.concat_arrays([ids, codec.value.encode(own.dictionary)])
+            ids = pa.concat_arrays([ids, encoder.value.encode(own.dictionary)])
             own_places = pc.add(own.indices, pa.scalar(len(digests), pa.int32()))
             chunk_ids = ids.take(pc.replace_with_mask(places, places.is_null(), own_places))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
-                    "ids": repair_joins(chunks, chunk_ids, codec.value),
+                    "ids": repair_joins(chunks, chunk_ids, encoder.value),
                     "n_chunks": np.diff(chunks.firsts),
                     "n_shared": np.diff(bounds_of(np.asarray(places.is_valid()))[chunks.firsts]),
                 }
@@ -329,11 +229,11 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Special tokens are spelt out, and ids outside the vocabulary are skipped. Null or no ids give the empty text. Every
     row gives one row, however long or often repeated; other columns are ignored, and no rows give no rows.
     """
-    codec = encoded.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
+    decoder = encoded.sparkSession.sparkContext.broadcast(Decoder(tokenizer_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["ids"], SLICE_BYTES)):
-            yield rows.append_column("text", codec.value.decode(rows["ids"].fill_null(b"")))
+            yield rows.append_column("text", decoder.value.decode(rows["ids"].fill_null(b"")))
 
     given = encoded.select("doc_id", "ids")
     return given.mapInArrow(decode, StructType([*given.schema, *StructType.fromDDL("text string")]))
