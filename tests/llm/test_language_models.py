@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, corrupted, documents, lowered_words, prose
-from ticketveil.llm import language_id, perplexity
+from ticketveil.llm import language_id, perplexity, token_blocks
 from ticketveil.llm.language_id import Ftrl, predicted_language, train_language_identifier
 from ticketveil.llm.perplexity import score_texts, train_class_bigrams
+from ticketveil.llm.token_blocks import TokenizedCorpus
 
 
 def labelled(seed, count):
@@ -88,26 +89,30 @@ def base_scores(tokens, counts):
     return len(tokens), sum(t in counts for t in tokens), sum(math.log10((counts[t] + 0.5) / total) for t in tokens)
 
 
+def ending(word):
+    return perplexity.ending_slots(pa.array([word[-3:]]))[0]
+
+
 def classes_of(model):
     return {bytes(row.word): row.word_class for row in model.vocabulary.collect()}
 
 
-@pytest.mark.parametrize("shard_tokens", [perplexity.SHARD_TOKENS, 20_000])
-def test_scores_equal_counting_by_hand(spark, monkeypatch, shard_tokens):
-    monkeypatch.setattr(perplexity, "SHARD_TOKENS", shard_tokens)
+@pytest.mark.parametrize("shard_entries", [token_blocks.SHARD_ENTRIES, 500])
+def test_scores_equal_counting_by_hand(spark, monkeypatch, shard_entries):
+    monkeypatch.setattr(token_blocks, "SHARD_ENTRIES", shard_entries)
     generator = random.Random(4)
     seen = [*ODD_TEXTS, *ODD_TEXTS, *(prose(generator, 50) for _ in range(100)), prose(generator, 200_000)]
     unseen = [*enumerate([*ODD_TEXTS, prose(generator, 200_000, "de"), prose(generator, 80)]), (3, "one"), (None, "th")]
-    model = train_class_bigrams(documents(spark, seen), n_classes=6, n_frequent=20)
+    model = train_class_bigrams(documents(spark, seen), n_classes=6)
 
     counts = Counter(token for text in seen for token in tokens_of(text))
     class_of, votes = classes_of(model), defaultdict(Counter)
     assert class_of.keys() == counts.keys() and [word for word in class_of if not class_of[word]] == [perplexity.END]
     for word, own in class_of.items():
-        votes[word[-3:]][own] += 1
+        votes[ending(word)][own] += 1
     largest = max(range(1, 6), key=list(class_of.values()).count)
     for word in {token for _, text in unseen for token in tokens_of(text)} - counts.keys():
-        class_of[word] = max(((n, own) for own, n in votes[word[-3:]].items()), default=(0, largest))[1]
+        class_of[word] = max(((n, own) for own, n in votes[ending(word)].items()), default=(0, largest))[1]
     stream = [class_of[token] for text in seen for token in tokens_of(text)]
     pairs, totals, sizes = Counter(zip([0, *stream], stream)), Counter(stream), Counter(map(class_of.get, counts))
 
@@ -145,9 +150,9 @@ def test_exchange_ends_where_no_single_move_helps(spark):
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(classes))
 
 
-@pytest.mark.parametrize("shard_tokens", [perplexity.SHARD_TOKENS, 20_000])
-def test_rare_words_with_one_ending_are_told_apart_by_their_contexts(spark, monkeypatch, shard_tokens):
-    monkeypatch.setattr(perplexity, "SHARD_TOKENS", shard_tokens)
+@pytest.mark.parametrize("shard_entries", [token_blocks.SHARD_ENTRIES, 500])
+def test_rare_words_with_one_ending_are_told_apart_by_their_contexts(spark, monkeypatch, shard_entries):
+    monkeypatch.setattr(token_blocks, "SHARD_ENTRIES", shard_entries)
     frames = ["the {}ing falls", "we {}ing it"]
     right, wrong = ([frames[(n + shift) % 2].format(n) for n in range(3000)] for shift in (0, 1))
     model = train_class_bigrams(documents(spark, right * 5))
@@ -155,12 +160,32 @@ def test_rare_words_with_one_ending_are_told_apart_by_their_contexts(spark, monk
     assert sum(scores[n] > scores[3000 + n] + 1 for n in range(3000)) == 3000
 
 
-def test_bigram_counts_do_not_depend_on_how_the_texts_are_batched(spark):
+def test_classes_do_not_depend_on_batches_blocks_or_shards(spark, monkeypatch):
     generator, session = random.Random(6), spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    texts = [prose(generator, 80) for _ in range(30)]
-    at_once, in_parts = (perplexity._count_bigrams(documents(each, texts), 4, 2) for each in (spark, session))
-    assert sorted(rows(at_once)) == sorted(rows(in_parts))
+    texts = [prose(generator, 200, lang).replace(" ", " the ", 90) for lang in list(SYLLABLES) * 50]
+    whole = TokenizedCorpus(documents(spark, texts).coalesce(1))
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(token_blocks, "SHARD_ENTRIES", 200)
+    in_parts = TokenizedCorpus(documents(session, texts[::-1]))
+    assert whole.shards.count() == 1 and in_parts.shards.count() >= 64 and in_parts.blocks.count() > 8
+    at_once, apart = (classes_of(train_class_bigrams(corpus, n_classes=8, passes=4)) for corpus in (whole, in_parts))
+    assert at_once == apart and sum(own != 7 for own in apart.values()) > 2 * perplexity.LEADER_RATIO
+
+
+def test_the_bound_on_gains_spares_work_and_misses_no_move():
+    generator, spared = np.random.default_rng(7), []
+    for n_tokens in [30, 300, 3000, 30_000] * 10:
+        tokens = np.unique(generator.zipf(1.2, n_tokens), return_inverse=True)[1]
+        class_of = generator.choice(6, tokens.max() + 1, p=generator.dirichlet([0.5] * 6))
+        pairs, contexts, following = np.zeros((6, 6)), np.zeros((len(class_of), 13)), np.roll(tokens, -1)
+        np.add.at(pairs, (class_of[tokens], class_of[following]), 1)
+        np.add.at(contexts, (tokens, np.where(tokens == following, 12, class_of[following])), 1)
+        np.add.at(contexts, (following, 6 + class_of[tokens]), tokens != following)
+        may_move = perplexity._may_move(pairs, class_of, contexts)
+        assert may_move[perplexity._best_classes(pairs, class_of, contexts) != class_of].all()
+        spared += (~may_move).tolist()
+    assert np.mean(spared) > 0.2
 
 
 def test_scores_without_training_or_without_rows(spark):
@@ -186,13 +211,8 @@ def test_the_copies_of_a_row_are_scored_without_meeting_in_one_block(spark, monk
     table = [(1, "a b"), (1, "b a a"), (None, "a b c d"), (2, None)]
     model = train_class_bigrams(documents(spark, table))
     once = rows(score_texts(documents(spark, [text for _, text in table]), model).orderBy("doc_id"))
-    tokenize = perplexity._tokenize
-
-    def in_small_blocks(texts):
-        if len(texts) > 10:
-            raise MemoryError(f"a block of {len(texts)} rows")
-        return tokenize(texts)
-
-    monkeypatch.setattr(perplexity, "_tokenize", in_small_blocks)
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 5000)
+    corpus = TokenizedCorpus(documents(spark, table * 500))
+    assert corpus.blocks.count() > 12
     expected = [(doc_id, *scored[1:]) for (doc_id, _), scored in zip(table, once)]
-    assert_same(score_texts(documents(spark, table * 500), model), expected * 500)
+    assert_same(score_texts(corpus, model), expected * 500)

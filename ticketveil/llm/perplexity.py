@@ -2,56 +2,58 @@
 
     P(word | previous) = P(class of word | class of previous) * P(word | class of word)
 
-The classes come from the exchange algorithm (Kneser and Ney, 1993), which moves every word of the training texts
-on its own bigram counts. As in Uszkoreit and Brants (2008), shards of the vocabulary do so side by side and tell each
-other their classes between passes. Words, bigrams and classes stay in distributed tables of any size. A word that
-was not seen in training takes the class that is most common among the words with its ending.
+The classes come from the exchange algorithm (Kneser and Ney, 1993), which moves every word of the training texts on its
+own bigram counts. A move depends only on how often each class stands beside the word. So no table of word pairs is
+built: in each pass, the blocks of the corpus count these few numbers per word, and the word's shard adds them up.
+Words and classes stay in distributed tables of any size, and their layout has no say in the result.
+
+A word that was not seen in training takes the class that is most common among the words with its ending.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketveil.functions.skew import join_skewed
-from ticketveil.llm.arrays import ROW_BYTES, block_layout, bounds_of, hash_ranges, pack, ranks_within, slices, unpack
-from ticketveil.sources.storage import ensure_checkpoint_dir, spread, task_count
-
-# The token that ends each text, and stands before its first word. No word can equal it.
-END = b"\n"
+from ticketveil.llm.arrays import bounds_of
+from ticketveil.llm.token_blocks import (
+    END,
+    TokenizedCorpus,
+    counted_words,
+    field,
+    from_shards,
+    squeezed,
+    texts_of,
+    to_blocks,
+    unsqueezed,
+    word_hashes,
+)
+from ticketveil.sources.storage import scratch_folder, spread
 
-# An unseen word gets its class by this many last bytes.
+# An unseen word gets its class by this many last bytes. They are hashed into a table of fixed size, which is broadcast.
 ENDING_BYTES = 3
+ENDING_SLOTS = 1 << 18
 
-# A longer word is looked up by a join however frequent it is, which bounds the size of the broadcast list.
-LONGEST_FREQUENT_WORD = 64
-
-# The vocabulary gets a shard for every so many training tokens.
-SHARD_TOKENS = 1 << 20
-
-# Rare words hardly change the counts between classes, so they move in steps of so many words or this share of tokens.
-STEP_WORDS = 512
-STEP_SHARE = 1 / 1024
+# A word with at least one in this many tokens is a leader, so there are at most as many of those.
+LEADER_RATIO = 1024
 
-# Text whose distinct words are looked up in the vocabulary together.
-BLOCK_BYTES = 16 << 20
+MAX_CLASSES = 1024
 
-KEY = pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})
-SCORES = "key struct<doc_id: long, digest: long>, n_tokens long, n_known long, base_score double, score double"
+# The counts of neighbouring classes that are weighed at a time.
+_STEP_CELLS = 1 << 18
 
-# Binary columns hold packed arrays. Bigrams travel as the runs of neighbours on one side of each of a shard's words.
-BIGRAMS = "shard int, side int, words binary, degrees binary, neighbours binary, counts binary"
-SHARDS = (
-    "shard int, words binary, places binary, degrees binary, links binary, counts binary, exports binary, routes binary"
-)
-MESSAGES = "shard int, sender int, classes binary"
+# A word's *unit* is its class, or for a leader the number of classes plus its rank.
+_UNITS = "block long, shard long, units binary"
+_CONTEXTS = f"{_UNITS}, gaps binary, counts binary"
+_ANSWERS = "block long, shard long, counts binary, classes binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -61,9 +63,7 @@ class ClassBigramModel:
     Attributes:
         vocabulary: Each training ``word``, as bytes, with its ``count`` and ``word_class``.
         n_tokens, n_words: The sum and the number of those counts.
-        frequent: The words that scoring looks up without a join.
-        endings: A table of each ``ending`` in the vocabulary, with the ``word_class`` of unseen words that have it.
-        default_class: The class with the most words, for an unseen word whose ending is unseen too.
+        ending_classes: The class of an unseen word, per slot of endings. That of an unused slot has the most words.
         log_transitions: Base-10 logarithms, from the row's class to the column's.
         class_totals: Per class, the smoothed counts of its words and of one unseen word.
         smoothing: What is added to every count.
@@ -72,127 +72,26 @@ class ClassBigramModel:
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
-    frequent: Broadcast
-    endings: Broadcast
-    default_class: int
+    ending_classes: np.ndarray
     log_transitions: np.ndarray
     class_totals: np.ndarray
     smoothing: float
 
 
-def _tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
-    """The distinct tokens of some texts, and per slice each token's place in that list and the texts' bounds."""
-    tokens, bounds = [], []
-    for part in slices(texts, 1 << 20):
-        lowered = pc.ascii_lower(pa.chunked_array([texts[part]]).combine_chunks())
-        # Once trimmed and followed by a space, a text splits into its words and one empty string, its end.
-        trimmed = pc.ascii_trim_whitespace(lowered).cast(pa.string())
-        split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " ")))
-        tokens.append(split.flatten().cast(pa.binary()))
-        bounds.append(bounds_of(split.value_lengths().to_numpy()))
-    encoded = pa.chunked_array(tokens).dictionary_encode().chunks
-    words = encoded[-1].dictionary
-    places = [chunk.indices.to_numpy() for chunk in encoded]
-    return pc.if_else(pc.equal(words, b""), END, words), list(zip(places, bounds))
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    """The 64-bit hashes that stand for words during the exchange."""
-    data, bounds = unpack(words, np.uint8)
-    return hash_ranges(data, bounds[:-1], bounds[1:])
-
-
-END_HASH = _hashes(pa.array([END]))[0]
-
-
-def _count_bigrams(texts: DataFrame, n_shards: int, tasks: int) -> DataFrame:
-    """Count all pairs of adjacent words, and store each pair with both of its words. A shard is a range of hashes.
-
-    A shard knows its own words and their neighbours, and names each by its place among their sorted hashes.
-
-    Returns:
-        A row per ``shard``. Its ``words`` come with the end token first and then by falling count, and have ``places``.
-        Each has a run of ``degrees`` many ``links`` and ``counts``. A link is twice the neighbour's place, plus one if
-        the neighbour comes first. ``exports`` has the places of the words that each shard knows, cut at ``routes``.
-        The counts have the narrowest unsigned type that holds them all.
-    """
-
-    def shard_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) * n_shards >> 32).astype(np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES)):
-            words, parts = _tokenize(part)
-            hashes, ranks = np.unique(_hashes(words), return_inverse=True)
-            current = ranks[np.concatenate([places for places, _ in parts])]
-            shards, sizes = np.unique(shard_of(hashes), return_counts=True)
-            for side, shift in enumerate((-1, 1)):
-                keys, counts = np.unique(current << 32 | np.roll(current, shift), return_counts=True)
-                degrees, bounds = np.bincount(keys >> 32), bounds_of(sizes)
-                runs = bounds_of(degrees)[bounds]
-                found = pa.record_batch(
-                    {
-                        "shard": shards.astype(np.int32),
-                        "side": np.full(len(shards), side, np.int32),
-                        "words": pack(hashes, bounds),
-                        "degrees": pack(degrees.astype(np.int32), bounds),
-                        "neighbours": pack(hashes[keys & 0xFFFFFFFF], runs),
-                        "counts": pack(counts.astype(np.int32), runs),
-                    }
-                )
-                yield from (found[rows] for rows in slices(found["neighbours"], 1 << 20))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Summing batch by batch holds only distinct pairs, however many parts of the corpus report them.
-        known, counts = np.empty(0, np.uint64), np.empty(0)
-        owners = links = np.empty(0, np.int64)
-        for batch in batches:
-            shard = batch["shard"][0].as_py()
-            words, (neighbours, runs) = unpack(batch["words"], np.uint64)[0], unpack(batch["neighbours"], np.uint64)
-            cuts = [len(known), len(known) + len(words)]
-            known, places = np.unique(np.concatenate([known, words, neighbours]), return_inverse=True)
-            earlier, own, other = np.split(places, cuts)
-            sides = np.repeat(batch["side"].to_numpy(), np.diff(runs))
-            owners = np.append(earlier[owners], np.repeat(own, unpack(batch["degrees"], np.int32)[0]))
-            keys = owners << 32 | np.append(2 * earlier[links >> 1] + (links & 1), 2 * other + sides)
-            order = np.argsort(keys)
-            keys = keys[order]
-            firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-            counts = np.add.reduceat(np.append(counts, unpack(batch["counts"], np.int32)[0])[order], firsts)
-            owners, links = keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF
-
-        starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        places, degrees = owners[starts], np.diff(starts, append=len(owners))
-        ranked = np.lexsort((-np.add.reduceat(counts, starts), known[places] != END_HASH))
-        order = np.repeat(starts[ranked], degrees[ranked]) + ranks_within(degrees[ranked])
-        # A word is known to its own shard and to those of its neighbours.
-        exports = np.sort(np.append(shard_of(known)[links >> 1] << 32 | owners, shard << 32 | places))
-        exports = exports[np.diff(exports, prepend=-1) > 0]
-        arrays = {
-            "words": known[places[ranked]],
-            "places": places[ranked].astype(np.int32),
-            "degrees": degrees[ranked].astype(np.int32),
-            "links": links[order].astype(np.int32),
-            "counts": counts[order].astype(np.min_scalar_type(int(counts.max()))),
-            "exports": (exports & 0xFFFFFFFF).astype(np.int32),
-            "routes": np.searchsorted(exports >> 32, np.arange(n_shards + 1)).astype(np.int32),
-        }
-        packed = {name: pack(values, bounds_of([len(values)])) for name, values in arrays.items()}
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **packed})
-
-    return (
-        texts.mapInArrow(count, BIGRAMS)
-        .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(merge, SHARDS)
-        .checkpoint()
-    )
+def ending_slots(words: pa.Array) -> np.ndarray:
+    """The slot of each word's ending."""
+    return (word_hashes(pc.binary_slice(words, -ENDING_BYTES)) % ENDING_SLOTS).astype(np.int64)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _likelihood(pairs: np.ndarray) -> float:
+    """The part of the bigrams' log likelihood that depends on the counts between classes."""
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
+
+
 def _gains(pairs: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray) -> np.ndarray:
     """Per word and class, what the log likelihood gains if that word alone, taken out of its ``old`` class, joins it.
 
@@ -218,189 +117,204 @@ def _gains(pairs: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.nda
     return gains
 
 
-def exchange_classes(
-    texts: DataFrame, n_tokens: int, founders: list[bytes], n_classes: int, passes: int
-) -> tuple[DataFrame, np.ndarray]:
+def _best_classes(pairs: np.ndarray, old: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Each word's class after its move. Its ``contexts`` are the counts after it, those before it, and its loops.
+
+    Among many classes, one fits the few contexts of a rare word by chance, and such moves spoil the scores of new
+    texts. So a move must make the bigrams more than as many times as likely as there are classes.
+    """
+    words, gains = np.arange(len(old)), _gains(pairs, old, *np.hsplit(contexts[:, :-1], 2), contexts[:, -1])
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[words, best] > gains[words, old] + math.log(len(pairs)), best, old)
+
+
+def _may_move(pairs: np.ndarray, old: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """False for most words that :func:`_best_classes` would leave where they are, and true for all others.
+
+    The function x log x lies above its tangent at x, and by at most d² / x after a change d. That bounds a move's gain
+    by two matrix products, without a logarithm per word. In an empty cell, 1/2 takes the place of x.
+    """
+    filled, log_totals = np.maximum(pairs, 0.5), np.log(np.maximum(pairs.sum(axis=1), 1 / math.e))
+    cells = np.vstack([filled.T, filled, filled.diagonal()])
+    linear = contexts @ np.log(cells) - np.outer(contexts.sum(axis=1) + contexts[:, -1], log_totals)
+    # A cell may get counts from both sides of the word and from its loops, and (a + b + c)² <= 3 (a² + b² + c²).
+    slack = contexts**2 @ (3 / cells)
+    words = np.arange(len(old))
+    staying, joining = (linear - slack)[words, old], linear + slack
+    joining[words, old] = -np.inf
+    return joining[:, 1:].max(axis=1) > staying + math.log(len(pairs))
+
+
+def _move_leaders(bigrams: np.ndarray, class_of: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Move one leader after the other on the ``bigrams`` between units. Gives the units' classes and the new counts."""
+    class_of, members = class_of.copy(), np.eye(n_classes)
+    pairs = members[class_of].T @ bigrams @ members[class_of]
+    for unit in range(n_classes + 1, len(class_of)):
+        old, loops = class_of[unit], bigrams[unit, unit]
+        after, before = (np.bincount(class_of, side[unit]) - loops * members[old] for side in (bigrams, bigrams.T))
+        class_of[unit] = _best_classes(pairs, np.array([old]), np.hstack([after, before, loops])[None])[0]
+        shift = members[class_of[unit]] - members[old]
+        pairs += np.outer(shift, after) + np.outer(before, shift) + np.diag(loops * shift)
+    return class_of, pairs
+
+
+def _training_tokens(block: pa.Table) -> np.ndarray:
+    """A block's counted texts as one cycle, in which the end of each stands before the first word of the next."""
+    texts = texts_of(block)
+    return unsqueezed(block["tokens"][0])[np.repeat(texts["counted"], texts["n_tokens"])]
+
+
+def _tally(n_units: int, block: pa.Table, inbox: pa.Table) -> pa.Table:
+    units = from_shards(inbox, "units")[0].astype(np.uint16).take(_training_tokens(block))
+    counts = np.bincount(units * np.int32(n_units) + np.roll(units, -1))
+    return pa.table({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
+def _count_contexts(class_of: np.ndarray, n_classes: int, block: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Answer each shard's message with the contexts of its words, as the gaps between used cells and their counts."""
+    (units, bounds), tokens, width = from_shards(inbox, "units"), _training_tokens(block), 2 * n_classes + 1
+    cell_type = np.min_scalar_type(max(len(units) * width, 1 << 16))
+    classes, origins = class_of[units].astype(np.uint16).take(tokens), tokens.astype(cell_type) * cell_type.type(width)
+    is_loop, follows = tokens == np.roll(tokens, -1), (units < n_classes).take(tokens)
+    after = (origins + np.where(is_loop, width - 1, np.roll(classes, -1)))[follows]
+    before = (origins + (n_classes + np.roll(classes, 1)))[follows & ~np.roll(is_loop, 1)]
+    cells, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+
+    parts = list(zip(bounds * width, pairwise(np.searchsorted(cells, (bounds * width).astype(cell_type)))))
+    gaps = [squeezed(np.diff(cells[start:end], prepend=origin)) for origin, (start, end) in parts]
+    counts = [squeezed(counts[start:end]) for _, (start, end) in parts]
+    return inbox.append_column("gaps", [gaps]).append_column("counts", [counts])
+
+
+def _units_at(shard: pa.Table, inbox: pa.Table) -> np.ndarray:
+    """The units of a shard's words, from its messages to all blocks."""
+    places = field(shard, "places")
+    units = np.zeros(places.max() + 1, np.int64)
+    units[places] = np.concatenate(list(map(unsqueezed, inbox.sort_by("block")["units"])))
+    return units
+
+
+def _move_followers(pairs: np.ndarray, turn: int, n_turns: int, shard: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Move at once all of a shard's words whose turn it is, each against the common ``pairs``."""
+    units, places, width = _units_at(shard, inbox), field(shard, "places"), 2 * len(pairs) + 1
+    contexts = np.zeros((len(units), width), np.min_scalar_type(field(shard, "counts").max()))
+    inbox = inbox.sort_by("block")
+    for first, gaps, counts in zip(bounds_of(field(shard, "sizes")), inbox["gaps"], inbox["counts"]):
+        entries, columns = np.divmod(np.cumsum(unsqueezed(gaps), dtype=np.int64), width)
+        contexts.reshape(-1)[places[first + entries] * width + columns] += unsqueezed(counts)
+
+    has_turn = word_hashes(counted_words(shard)[0]) % n_turns == turn if n_turns > 1 else True
+    due, step = np.flatnonzero(contexts.any(axis=1) & has_turn), max(1, _STEP_CELLS // width)
+    for words in (due[start : start + step] for start in range(0, len(due), step)):
+        if len(movers := words[_may_move(pairs, units[words], contexts[words].astype(float))]):
+            units[movers] = _best_classes(pairs, units[movers], contexts[movers].astype(float))
+    return to_blocks(shard, units=units)
+
+
+def _leaders(corpus: TokenizedCorpus, at_least: int) -> list[bytes]:
+    """The end token, and the leaders by falling count and then by their bytes; further words too, to have enough."""
+
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, counts in (counted_words(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+            table = pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
+            yield pa.record_batch([[None], [counts.sum()]], schema=table.schema)
+            table = table.filter(pc.not_equal(words, END))
+            order = [("count", "descending"), ("word", "ascending")]
+            yield table.take(pc.select_k_unstable(table, LEADER_RATIO, order)) if len(table) else table
+
+    # The row without a word has the number of all tokens.
+    counted = corpus.shards.select("letters", "lengths", "counts").mapInArrow(most_frequent, "word binary, count long")
+    totals = counted.where(F.col("count") > 0).groupBy("word").agg(F.sum("count").alias("count"))
+    ranked = totals.orderBy(F.desc("count"), "word").take(1 + LEADER_RATIO)
+    n_leaders = max(at_least, sum(count * LEADER_RATIO >= ranked[0][1] for _, count in ranked[1:]))
+    return [END, *(bytes(word) for word, _ in ranked[1 : 1 + n_leaders])]
+
+
+def exchange_classes(corpus: TokenizedCorpus, n_classes: int, passes: int) -> tuple[DataFrame, np.ndarray]:
     """Move each word to the class that raises the likelihood of the bigrams most, ``passes`` times or until none moves.
 
-    At the start the ``founders`` are dealt to the classes in turn, and all other words share the last class.
-    The end token stays alone in class 0. Every text is a cycle through it, so each word begins as many bigrams as it
-    ends. Within a pass, a shard sees only its own moves. The counts between classes are therefore taken anew after
-    each pass. If the moves together did not help, the pass is undone, and the words take turns in the next ones.
+    At the start the leaders are dealt to the classes in turn, and all other words share the last class. The end token
+    stays alone in class 0. Of classes that gain equally, a word takes the first.
 
-    Among many classes, one fits the few contexts of a rare word by chance, and such moves spoil the scores of new
-    texts. So a move must make the bigrams more than ``n_classes`` times as likely.
+    A leader's move changes the counts between classes a lot, so the leaders move one after the other. Any other word
+    changes them little, and all of those move at once. If their moves together did not help, they are undone, and the
+    words take turns, chosen by their hash, in the next passes.
 
     Returns:
-        Each word's ``hash`` with its ``word_class``, and the bigram counts between these classes.
+        Each counted ``word`` with its ``count``, ``word_class`` and ``ending`` slot, and the counts between classes.
     """
-    n_shards = max(1, -(-n_tokens // SHARD_TOKENS))
-    # Spark would shuffle a single partition again in every pass.
-    tasks = max(2, min(n_shards, task_count(texts.sparkSession)))
-    class_type = np.min_scalar_type(n_classes)
-    first_members = pa.array(_hashes(pa.array([END, *founders])))
-    first_classes = pa.array(np.append(0, 1 + np.arange(len(founders)) % (n_classes - 1)))
-
-    def numbers(shard: pa.Table, *names: str) -> list[np.ndarray]:
-        data = {name: np.frombuffer(shard[name][0].as_buffer(), np.uint8) for name in {*names, "links"}}
-        types = {"words": "u8", "counts": f"u{4 * len(data.get('counts', ())) // len(data['links'])}"}
-        return [data[name].view(types.get(name, "i4")) for name in names]
-
-    def announce(shard: pa.Table, classes: np.ndarray) -> pa.Table:
-        """A message to each shard. In the order of their senders, those to one shard give the class at each place."""
-        exports, routes = numbers(shard, "exports", "routes")
-        columns = {
-            "shard": np.arange(n_shards, dtype=np.int32),
-            "sender": pa.repeat(shard["shard"][0], n_shards),
-            "classes": pack(classes[exports].astype(class_type), routes),
-        }
-        return pa.table(columns).filter(np.diff(routes) > 0)
+    leaders = pa.array(_leaders(corpus, n_classes - 2), pa.large_binary())
+    class_of = np.concatenate([np.arange(n_classes), [0], 1 + np.arange(len(leaders) - 1) % (n_classes - 1)])
+    n_units, members = len(class_of), np.eye(n_classes)
 
     def start(shard: pa.Table) -> pa.Table:
-        words, places = numbers(shard, "words", "places")
-        classes = np.zeros(places.max() + 1, class_type)
-        classes[places] = first_classes.take(pc.index_in(words, first_members)).fill_null(n_classes - 1).to_numpy()
-        return announce(shard, classes)
-
-    def tally(shard: pa.Table, inbox: pa.Table) -> pa.Table:
-        places, degrees, links, counts = numbers(shard, "places", "degrees", "links", "counts")
-        classes = unpack(inbox.sort_by("sender")["classes"], class_type)[0].astype(np.int32)
-        cells = np.repeat(classes[places] * n_classes, degrees) + classes.take(links >> 1)
-        sums = np.bincount(cells, counts * (links & 1 == 0))
-        return pa.table({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
-
-    def move(shard: pa.Table, inbox: pa.Table, pairs: np.ndarray, turn: int, n_turns: int) -> pa.Table:
-        words, places, degrees, links, counts = numbers(shard, "words", "places", "degrees", "links", "counts")
-        classes = unpack(inbox.sort_by("sender")["classes"], class_type)[0].astype(np.int32)
-        pairs, bounds, members = pairs.copy(), bounds_of(degrees), np.eye(n_classes)
-        tokens = np.cumsum(np.add.reduceat(counts, bounds[:-1], dtype=float)) / 2
-        steps = np.where(words == END_HASH, -1, tokens // (STEP_SHARE * n_tokens) + np.arange(len(words)) // STEP_WORDS)
-        for first, beyond in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(words)]):
-            own, run = places[first:beyond], slice(bounds[first], bounds[beyond])
-            rows, neighbours, sides = np.arange(len(own)), links[run] >> 1, links[run] & 1
-            owner = np.repeat(rows, degrees[first:beyond])
-            is_loop = neighbours == own[owner]
-            cells = (sides * len(own) + owner) * n_classes + classes.take(neighbours)
-            contexts = np.bincount(cells, counts[run] * ~is_loop, 2 * len(own) * n_classes)
-            after, before = contexts.reshape(2, len(own), n_classes)
-            old, loops = classes[own], np.bincount(owner[is_loop], counts[run][is_loop], len(own)) / 2
-
-            gains = _gains(pairs, old, after, before, loops)
-            best = 1 + gains[:, 1:].argmax(axis=1)
-            is_better = gains[rows, best] > gains[rows, old] + math.log(n_classes)
-            moves = is_better & (words[first:beyond] % n_turns == turn)
-            classes[own[moves]] = best[moves]
-            shift = members[best[moves]] - members[old[moves]]
-            pairs += shift.T @ after[moves] + before[moves].T @ shift + np.diag(loops[moves] @ shift)
-        return announce(shard, classes)
-
-    # The bigrams stay where they are cached. Only the messages are shuffled from pass to pass.
-    bigrams = _count_bigrams(texts, n_shards, tasks).repartitionById(tasks, "shard").persist(StorageLevel.DISK_ONLY)
-    bigrams.count()
-    shards = bigrams.groupBy("shard")
-    proposed, best_likelihood, n_turns = shards.applyInArrow(start, MESSAGES), -math.inf, 1
+        ranks = pc.index_in(counted_words(shard)[0], leaders).fill_null(-1).to_numpy()
+        return to_blocks(shard, units=n_classes + ranks)
+
+    proposed, likelihood, n_turns = corpus.shards.groupBy("shard").applyInArrow(start, _UNITS), -math.inf, 1
     for number in range(passes + 1):
-        inboxes = proposed.checkpoint().repartitionById(tasks, "shard").groupBy("shard")
-        found = (
-            bigrams.select("shard", "places", "degrees", "links", "counts")
-            .groupBy("shard")
-            .cogroup(inboxes)
-            .applyInArrow(tally, "cell long, count double")
-            .groupBy("cell")
-            .agg(F.sum("count").alias("count"))
-            .coalesce(1)
-            .toArrow()
-        )
-        counted = np.zeros((n_classes, n_classes))
-        counted.flat[found["cell"].to_numpy()] = found["count"].to_numpy()
-        likelihood = _x_log_x(counted).sum() - 2 * _x_log_x(counted.sum(axis=1)).sum()
-        if likelihood > best_likelihood:
-            accepted, pairs, best_likelihood, n_turns = inboxes, counted, likelihood, max(1, n_turns // 2)
-        elif not np.array_equal(counted, pairs):
+        proposed = proposed.checkpoint()
+        tallies = corpus.at_blocks(proposed, partial(_tally, n_units), "cell long, count long")
+        cells, counts = (column.to_numpy() for column in tallies.groupBy("cell").sum("count").toArrow().columns)
+        counted = np.bincount(cells, counts, n_units**2).reshape(n_units, n_units)
+        reached = _likelihood(members[class_of].T @ counted @ members[class_of])
+        followers_rest = n_turns == 1 and reached == likelihood
+        if reached >= likelihood:
+            accepted, bigrams, n_turns = proposed, counted, max(1, n_turns // 2)
+        else:
             n_turns *= 2
-        elif n_turns == 1:
+        class_of, pairs = _move_leaders(bigrams, class_of, n_classes)
+        if followers_rest and _likelihood(pairs) == likelihood:
             break
-        state = (pairs, number % n_turns, n_turns)
-        proposed = shards.cogroup(accepted).applyInArrow(lambda shard, inbox: move(shard, inbox, *state), MESSAGES)
+        likelihood = _likelihood(pairs)
+        contexts = corpus.at_blocks(accepted, partial(_count_contexts, class_of, n_classes), _CONTEXTS)
+        proposed = corpus.at_shards(contexts, partial(_move_followers, pairs, number % n_turns, n_turns), _UNITS)
 
     def list_classes(shard: pa.Table, inbox: pa.Table) -> pa.Table:
-        words, places = numbers(shard, "words", "places")
-        classes = unpack(inbox.sort_by("sender")["classes"], class_type)[0].astype(np.int32)
-        return pa.table({"hash": words.view(np.int64), "word_class": classes[places]})
+        (words, counts), classes = counted_words(shard), class_of[_units_at(shard, inbox)]
+        columns = {"word": words.cast(pa.binary()), "count": counts, "word_class": classes}
+        return pa.table(columns | {"ending": ending_slots(words)}).filter(counts > 0)
 
-    word_classes = shards.cogroup(accepted).applyInArrow(list_classes, "hash long, word_class int").checkpoint()
-    bigrams.unpersist()
-    return word_classes, pairs
+    return corpus.at_shards(accepted, list_classes, "word binary, count long, word_class long, ending long"), pairs
 
 
 def train_class_bigrams(
-    docs: DataFrame, n_classes: int = 32, n_frequent: int = 768, passes: int = 8, smoothing: float = 0.5
+    docs: DataFrame | TokenizedCorpus, n_classes: int = 32, passes: int = 8, smoothing: float = 0.5
 ) -> ClassBigramModel:
-    """Count the words and bigrams in all of ``text``, and cluster them into ``n_classes``.
+    """Count the words and bigrams in all of ``text``, or in the counted rows of a corpus, and cluster all words.
 
     Words are parted by ASCII white space, and A-Z count as lower case. A null or blank text is the end token
-    alone, and repeated rows count each time. Without rows, all classes are equally likely. The ``n_frequent``
-    most frequent words are broadcast for scoring, which changes no result.
+    alone, and repeated rows count each time. Without rows, all classes are equally likely.
     """
-    if n_classes < 2 or smoothing <= 0:
-        raise ValueError("there must be two classes at least, and smoothing must be positive")
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, parts = _tokenize(batch["text"])
-            counts = np.zeros(len(words), np.int64)
-            for places, _ in parts:
-                np.add.at(counts, places, 1)
-            yield pa.record_batch({"word": words, "count": counts})
-
-    word_counts = (
-        texts.mapInArrow(count_words, "word binary, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .checkpoint()
-    )
-    n_tokens = word_counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    eligible = word_counts.where((F.col("word") != F.lit(END)) & (F.length("word") <= LONGEST_FREQUENT_WORD))
-    n_founders = max(n_classes - 2, eligible.where(F.col("count") >= STEP_SHARE * n_tokens).count())
-    leaders = [bytes(row.word) for row in eligible.orderBy(F.desc("count"), "word").take(max(n_frequent, n_founders))]
+    if not 2 <= n_classes <= MAX_CLASSES or smoothing <= 0:
+        raise ValueError(f"there must be 2 to {MAX_CLASSES} classes, and smoothing must be positive")
+    corpus = docs if isinstance(docs, TokenizedCorpus) else TokenizedCorpus(docs)
+    classified, pairs = exchange_classes(corpus, n_classes, passes)
+    folder = scratch_folder(classified.sparkSession, "vocabulary")
+    classified.write.parquet(folder)
+    vocabulary = classified.sparkSession.read.schema(classified.schema).parquet(folder)
 
-    @F.arrow_udf("long")
-    def word_hash(words: pa.Array) -> pa.Array:
-        return pa.array(_hashes(words).view(np.int64))
-
-    word_classes, pairs = exchange_classes(texts, n_tokens, leaders[:n_founders], n_classes, passes)
-    vocabulary = word_counts.withColumn("hash", word_hash("word")).join(word_classes, "hash").drop("hash").checkpoint()
     sizes = vocabulary.groupBy("word_class").count().toArrow()
     class_words = np.bincount(sizes["word_class"].to_numpy(), sizes["count"].to_numpy(), n_classes)
-    endings = (
-        vocabulary.groupBy(F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending"), "word_class")
-        .count()
-        .groupBy("ending")
-        .agg(F.max_by("word_class", F.struct("count", "word_class")).alias("word_class"))
-        .toArrow()
-    )
+    votes = vocabulary.groupBy("ending", "word_class").count().groupBy("ending")
+    endings, winners = votes.agg(F.max_by("word_class", F.struct("count", "word_class"))).toArrow().columns
+    ending_classes = np.full(ENDING_SLOTS, 1 + class_words[1:].argmax(), np.uint16)
+    ending_classes[endings.to_numpy()] = winners.to_numpy()
     return ClassBigramModel(
-        vocabulary=vocabulary,
-        n_tokens=n_tokens,
+        vocabulary=vocabulary.drop("ending"),
+        n_tokens=int(pairs.sum()),
         n_words=int(class_words.sum()),
-        frequent=spark.sparkContext.broadcast([END, *leaders[:n_frequent]]),
-        endings=spark.sparkContext.broadcast(endings),
-        default_class=1 + int(class_words[1:].argmax()),
+        ending_classes=ending_classes,
         log_transitions=np.log10((pairs + smoothing) / (pairs + smoothing).sum(axis=1, keepdims=True)),
         class_totals=pairs.sum(axis=0) + smoothing * (class_words + 1),
         smoothing=smoothing,
     )
 
 
-def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
+def score_texts(docs: DataFrame | TokenizedCorpus, model: ClassBigramModel) -> DataFrame:
     """Give the base-10 logarithm of each whole text's probability, with its end.
 
-    The texts are dealt into blocks. Each block asks the vocabulary once for each of its distinct words, and
-    not at all for the frequent ones, so no word is a hot key and tokens are never shuffled. A repeated row is
-    scored once, since all its copies would meet in one block.
+    Each block of texts is told once about each of its distinct words, so no word is a hot key and no text is shuffled.
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null or blank text is the end
     token alone. Columns other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
@@ -409,68 +323,44 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``base_score``, from the same counts
         without any context; the model's ``score``; and its ``perplexity`` per token.
     """
-    frequent, endings, default_class, smoothing = model.frequent, model.endings, model.default_class, model.smoothing
-    log_transitions, log_totals = model.log_transitions, np.log10(model.class_totals)
+    corpus = docs if isinstance(docs, TokenizedCorpus) else TokenizedCorpus(docs)
+    ending_classes, smoothing = model.ending_classes, model.smoothing
+    log_contexts = model.log_transitions - np.log10(model.class_totals)
     log_base_total = math.log10(model.n_tokens + smoothing * (model.n_words + 1))
-    frequent_counts = model.vocabulary.where(F.col("word").isin(frequent.value)).toArrow()
-
-    def ask(block: pa.Table) -> pa.Table:
-        words, _ = _tokenize(block["text"])
-        rare = words.filter(pc.invert(pc.is_in(words, pa.array(frequent.value))))
-        return pa.table({"block": pa.repeat(block["block"][0], len(rare)), "word": rare})
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, parts = _tokenize(block["text"])
-        answered = answers.select(frequent_counts.column_names).cast(frequent_counts.schema)
-        known = pa.concat_tables([frequent_counts, answered])
-        entries = known.select(["count", "word_class"]).take(pc.index_in(words, known["word"]))
-        ending = pc.index_in(pc.binary_slice(words, -ENDING_BYTES), endings.value["ending"])
-        guessed = endings.value["word_class"].take(ending)
-        class_of = pc.coalesce(entries["word_class"], guessed).fill_null(default_class).to_numpy()
-        counts = entries["count"].fill_null(0).to_numpy()
-        log_counts = np.log10(counts + smoothing)
-        scored = []
-        for places, bounds in parts:
-            current, n_tokens = class_of[places], np.diff(bounds)
-            own = np.add.reduceat(log_counts[places], bounds[:-1])
-            context = log_transitions[np.roll(current, 1), current] - log_totals[current]
-            columns = {
+
+    def look_up(shard: pa.Table, known: pa.Table) -> pa.Table:
+        words = counted_words(shard)[0]
+        entries = known.select(["count", "word_class"]).take(pc.index_in(words, known["word"].cast(words.type)))
+        counts, classes = (column.fill_null(0).to_numpy() for column in entries.columns)
+        return to_blocks(shard, counts=counts, classes=np.where(counts, classes, ending_classes[ending_slots(words)]))
+
+    def score(block: pa.Table, inbox: pa.Table) -> pa.Table:
+        texts, tokens = texts_of(block), unsqueezed(block["tokens"][0])
+        counts, class_of = (from_shards(inbox, name)[0] for name in ("counts", "classes"))
+        n_tokens, classes = texts["n_tokens"].to_numpy().astype(np.int64), class_of.astype(np.uint16)[tokens]
+        firsts = bounds_of(n_tokens)[:-1]
+        own = np.add.reduceat(np.log10(counts + smoothing)[tokens], firsts)
+        return pa.table(
+            {
+                "doc_id": texts["doc_id"],
                 "n_tokens": n_tokens,
-                "n_known": np.add.reduceat(counts[places] > 0, bounds[:-1], dtype=np.int64),
+                "n_known": np.add.reduceat((counts > 0)[tokens], firsts, dtype=np.int64),
                 "base_score": own - n_tokens * log_base_total,
-                "score": own + np.add.reduceat(context, bounds[:-1]),
+                "score": own + np.add.reduceat(log_contexts[np.roll(classes, 1), classes], firsts),
             }
-            scored.append(pa.table(columns))
-        return pa.concat_tables(scored).add_column(0, "key", block["key"].cast(KEY))
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    volume, repeats = texts.agg(
-        F.zeroifnull(F.sum(F.octet_length("text") + ROW_BYTES)), F.count("*") - F.count_distinct("doc_id")
-    ).first()
-    keyed = texts.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
-    n_blocks, tasks = block_layout(volume, BLOCK_BYTES, task_count(docs.sparkSession))
-    blocks = (keyed.distinct() if repeats else keyed).withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
-    blocks = blocks.repartitionById(tasks, "block")
-    answers = (
-        blocks.groupBy("block")
-        .applyInArrow(ask, "block int, word binary")
-        .join(model.vocabulary, "word")
-        .repartitionById(tasks, "block")
-    )
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
-    if repeats:
-        copies = keyed.select("key", F.monotonically_increasing_id().alias("copy")).checkpoint()
-        scores = join_skewed(copies, scores, "key")
-    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-    return scores.select("key.doc_id", "n_tokens", "n_known", "base_score", "score", perplexity.alias("perplexity"))
+        )
+
+    answers = corpus.at_shards(corpus.addressed(model.vocabulary), look_up, _ANSWERS)
+    scores = corpus.at_blocks(answers, score, _SCORES)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on four fifths of the documents, and score all of them."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    model = train_class_bigrams(spread(docs.where(~held_out), "doc_id"))
-    return score_texts(docs, model).select(
+    corpus = TokenizedCorpus(spread(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id"), counted=~held_out)
+    model = train_class_bigrams(corpus)
+    return score_texts(corpus, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
