@@ -38,7 +38,8 @@ def test_counts_of_odd_rows_and_too_few_peers(spark):
     at_limits = [numbered, numbered[:49], numbered[:39] + numbered[:13], numbered[:38] + numbered[:13]]
     texts = [*ODD_TEXTS, "a a a", "a a a a", *map(" ".join, at_limits), prose(generator, 300_000, "ru")]
     table = [*enumerate(texts), (3, "one"), (None, prose(generator, 60))]
-    expected = [(doc_id, *base_rules(text), not base_rules(text)[-1], None) for doc_id, text in table]
+    counted = [(doc_id, *base_rules(text)) for doc_id, text in table]
+    expected = [(*row, *((False, None) if row[-1] else (True, 0.0))) for row in counted]
     found = apply_quality_rules(documents(spark, table).union(corrupted(spark)))
     assert_same(found, [*expected, (7, 3, 7, 0, 0, 0, True, False, None)])
     assert rows(apply_quality_rules(documents(spark, []))) == []
@@ -55,7 +56,7 @@ def test_outliers_are_judged_among_their_peers(spark, monkeypatch, broadcast_lim
     cases += [(prose(generator, 90), "en", "tables", False)]
     for lang, source in (("en", None), ("en", "rare"), (None, None)):
         cases += [(prose(generator, 90), lang, source, True), (junk(generator, 90), lang, source, False)]
-    found = apply_quality_rules(documents(spark, [(n, *case[:3]) for n, case in enumerate(cases)]), min_peers=30)
+    found = apply_quality_rules(documents(spark, [(n, *case[:3]) for n, case in enumerate(cases)]))
     assert_same(found.select("doc_id", "kept"), [(n, case[3]) for n, case in enumerate(cases)])
 
 
@@ -73,16 +74,44 @@ def test_mostly_duplicate_lines_go_and_a_third_of_them_stay(spark):
     assert_same(found.select("doc_id", "base_failed", "kept"), [(n, False, n > 0) for n in range(len(texts))])
 
 
+def test_a_text_that_only_breaks_a_correlation_goes_as_on_one_machine(spark):
+    generator = random.Random(7)
+
+    def sentences(capital_every, stop_every):
+        made = [word.lower().strip(".") for word in words(prose(generator, 600))]
+        made = [word.capitalize() if n % capital_every == 0 else word for n, word in enumerate(made)]
+        return " ".join(word + "." * ((n + 1) % stop_every == 0) for n, word in enumerate(made))
+
+    def squared_distances(subset, consistency, keep=1):
+        covariance = consistency * np.cov(subset.T, bias=True) * keep + np.diag([0.004, 0.002, 0.002, 0.15]) ** 2
+        offsets = points - subset.mean(axis=0)
+        return (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1) * (len(points) - 7) / (len(points) + 30)
+
+    texts = [sentences(9, 20), *(sentences(length, length) for length in generator.choices(range(6, 30), k=500))]
+    counts = np.array([(len(text) - 599, text.count("."), sum(map(str.isupper, text))) for text in texts])
+    repeats = np.sqrt([base_rules(text)[4] / 600 for text in texts])
+    subset = points = np.column_stack([np.log(counts[:, 0] / 600), np.sqrt(counts[:, 1:] / counts[:, :1]), repeats])
+    for _ in range(20):
+        subset = points[np.argsort(squared_distances(subset, 1))[:376]]
+    # The consistency factors and quantiles of the chi-square distribution with seven degrees of freedom.
+    subset = points[squared_distances(subset, 1.325) <= 16.01]
+    assert squared_distances(subset, 1.045, keep=np.eye(4))[0] < 9
+
+    found = sorted(rows(apply_quality_rules(documents(spark, texts)).select("doc_id", "kept", "distance")))
+    assert [row[1] for row in found] == list(squared_distances(subset, 1.045) <= 45.7) == [False] + [True] * 500
+    np.testing.assert_allclose([row[2] for row in found], np.sqrt(squared_distances(subset, 1.045)), 0.05, 0.1)
+
+
 def test_estimate_matches_concentration_on_one_machine(spark):
     generator = np.random.default_rng(3)
-    bulk = generator.normal(size=(1600, 6)) @ generator.normal(scale=300, size=(6, 6))
-    points = np.rint([*bulk, *generator.normal(4000, 50, size=(400, 6))])
+    bulk = generator.normal(size=(1600, 7)) @ generator.normal(scale=300, size=(7, 7))
+    points = np.rint([*bulk, *generator.normal(4000, 50, size=(400, 7))])
     vectors = spark.createDataFrame([(1, point) for point in points.tolist()], "peers long, vector array<double>")
-    found = quality._estimate_bulk(vectors.checkpoint(), min_peers=10, support=0.75, max_steps=30).first()
+    found = quality._estimate_bulk(vectors.checkpoint(), support=0.75, max_steps=30).first()
 
     subset = bulk[:1500]
     for _ in range(30):
-        offsets, covariance = points - subset.mean(axis=0), np.cov(subset.T) + quality.STEPS_PER_FLOOR**2 * np.eye(6)
+        offsets, covariance = points - subset.mean(axis=0), np.cov(subset.T) + quality.RIDGE
         subset = points[np.argsort((offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1))[:1500]]
     assert found.log_determinant == pytest.approx(np.linalg.slogdet(covariance)[1], abs=0.05)
     np.testing.assert_allclose(found.centre, subset.mean(axis=0), atol=15)

@@ -5,6 +5,7 @@ language and source. The classifier labels each line as good or bad with a linea
 """
 
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -37,23 +38,32 @@ KIND_OF_BYTE = np.array(
     np.uint8,
 )
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters")
+COUNTS = (
+    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    *("n_lines", "n_upper", "n_letters", "n_punctuation"),
+)
 
-# The transformed statistics, each with the least spread that an estimate may give it. Without that, a
-# source in which nearly all documents agree on a statistic would lose the few that differ slightly.
-SPREAD_FLOORS = {
-    "word_length": 0.08,
+# The transformed statistics, each with the least difference that means anything. Its square is added to the variance.
+# For the first three, that is a slight ridge beside what is fitted. The others are exactly 0 in most prose, where the
+# covariance would be singular and a single digit or repeated line infinitely far away.
+RESOLUTIONS = {
+    "word_length": 0.004,
+    "punctuation": 0.002,
+    "capitals": 0.002,
     "symbols": 0.03,
-    "non_letters": 0.05,
-    "capitals": 0.05,
+    "other_signs": 0.1,
     "repeated_words": 0.15,
     "repeated_lines": 0.2,
 }
-DIMENSIONS = len(SPREAD_FLOORS)
+DIMENSIONS = len(RESOLUTIONS)
 PAIRS = list(combinations_with_replacement(range(DIMENSIONS), 2))
 
-# Statistics are rounded to this many steps per floor. Their sums are then exact, in whatever order they are taken.
-STEPS_PER_FLOOR = 16
+# Statistics are rounded to this many steps per resolution. Their sums are then exact, in whatever order they are taken.
+STEPS = 4
+RIDGE = STEPS**2 * np.eye(DIMENSIONS)
+
+# After concentration, the estimate is taken anew from the vectors within this quantile of the distance.
+REWEIGHTING_QUANTILE = 0.975
 
 # Documents are ranked by distance in shells, each of which is about 6% wider than the one before.
 SHELLS_PER_E = 16
@@ -61,7 +71,7 @@ SHELLS_PER_E = 16
 # Up to this many estimates, of about 400 bytes each, are broadcast.
 MAX_BROADCAST_ESTIMATES = 50_000
 
-ESTIMATE = "peers long, centre array<double>, precision array<double>, log_determinant double, middle double"
+ESTIMATE = "peers long, centre array<double>, precision array<double>"
 
 
 class _Lines(Words):
@@ -118,6 +128,7 @@ def _count_statistics(column: pa.Array) -> pa.Array:
             "n_lines": None,
             "n_upper": lines.kinds["upper"],
             "n_letters": lines.kinds["lower"] + lines.kinds["upper"] + lines.kinds["foreign"],
+            "n_punctuation": lines.kinds["punctuation"],
         }
         counts = {name: np.bincount(lines.line_owner, values, len(texts)) for name, values in per_line.items()}
         counts |= {"n_words": lines.counts, "n_repeat_words": np.bincount(owner[in_repeat], minlength=len(texts))}
@@ -126,18 +137,19 @@ def _count_statistics(column: pa.Array) -> pa.Array:
 
 
 def _statistic_vector() -> Column:
-    """A document's statistics, transformed towards a normal shape and measured in steps of their floors."""
+    """A document's statistics, transformed towards a normal shape and measured in steps."""
     chars = F.greatest("word_chars", F.lit(1))
     transformed = {
         "word_length": F.log(chars / F.col("n_words")),
         "symbols": F.sqrt(F.col("n_symbols") / chars),
-        "non_letters": F.sqrt(1 - F.col("n_letters") / chars),
+        "punctuation": F.sqrt(F.col("n_punctuation") / chars),
+        "other_signs": F.sqrt(1 - (F.col("n_letters") + F.col("n_symbols") + F.col("n_punctuation")) / chars),
         "capitals": F.sqrt(F.col("n_upper") / chars),
         "repeated_words": F.sqrt(F.col("n_repeat_words") / F.col("n_words")),
         # Repeats per distinct line have no upper bound, so they alone can make a text an outlier.
         "repeated_lines": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") - F.col("n_dup_lines"))),
     }
-    return F.array(*(F.rint(transformed[name] * STEPS_PER_FLOOR / floor) for name, floor in SPREAD_FLOORS.items()))
+    return F.array(*(F.rint(transformed[name] * STEPS / resolution) for name, resolution in RESOLUTIONS.items()))
 
 
 def _with_distances(vectors: DataFrame, estimates: DataFrame, n_estimates: int) -> DataFrame:
@@ -151,7 +163,35 @@ def _with_distances(vectors: DataFrame, estimates: DataFrame, n_estimates: int)
     return joined.withColumn("squared_distance", sum(terms))
 
 
-def _estimate_bulk(vectors: DataFrame, min_peers: int, support: float, max_steps: int) -> DataFrame:
+def _chi_square_share(limit: float, degrees: int) -> float:
+    """The chi-square distribution function, by the series of the incomplete gamma function."""
+    powers = (degrees / 2 + step for step in range(500))
+    return sum(math.exp(power * math.log(limit / 2) - limit / 2 - math.lgamma(power + 1)) for power in powers)
+
+
+def _squared_radius(share: float) -> float:
+    """The squared distance within which this share of a normal sample lies."""
+    return bisect(range(1, 200_000), share, key=lambda milli: _chi_square_share(milli / 1000, DIMENSIONS)) / 1000
+
+
+def _moment_sums() -> Column:
+    axes = [F.col("vector")[axis] for axis in range(DIMENSIONS)]
+    return F.array(*map(F.sum, axes), *(F.sum(axes[row] * axes[column]) for row, column in PAIRS))
+
+
+def _centre_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    (rows, columns), products = np.transpose(PAIRS), np.zeros((DIMENSIONS, DIMENSIONS))
+    products[rows, columns] = products[columns, rows] = moments[DIMENSIONS:]
+    return moments[:DIMENSIONS], products - np.outer(moments[:DIMENSIONS], moments[:DIMENSIONS])
+
+
+def _precision(covariance: np.ndarray) -> np.ndarray:
+    """The weight of each of the ``PAIRS`` in a squared distance."""
+    rows, columns = np.transpose(PAIRS)
+    return np.linalg.inv(covariance + RIDGE)[rows, columns] * np.where(rows == columns, 1, 2)
+
+
+def _estimate_bulk(vectors: DataFrame, support: float, max_steps: int) -> DataFrame:
     """Minimum-covariance-determinant estimates for all groups of ``peers`` at once, from all their vectors.
 
     The start is each statistic's median and interquartile range. Each concentration step (Rousseeuw and
@@ -159,37 +199,35 @@ def _estimate_bulk(vectors: DataFrame, min_peers: int, support: float, max_steps
     which lowers the determinant. Vectors are summed per shell of distance before any shuffle, so a group of
     any size arrives as a few dozen rows. The shell on the edge counts with the share of it that is needed.
     """
-    rows, columns = np.transpose(PAIRS)
 
     def concentrate(shells: pa.Table) -> pa.Table:
         shells = shells.sort_by("shell")
         counts = shells["count"].to_numpy()
         shares = np.clip((support * counts.sum() - (np.cumsum(counts) - counts)) / counts, 0, 1)
         moments = shares @ pc.list_flatten(shells["moments"]).to_numpy().reshape(len(counts), -1) / (shares @ counts)
-        centre, products = moments[:DIMENSIONS], np.zeros((DIMENSIONS, DIMENSIONS))
-        products[rows, columns] = products[columns, rows] = moments[DIMENSIONS:]
-        covariance = products - np.outer(centre, centre) + STEPS_PER_FLOOR**2 * np.eye(DIMENSIONS)
-        middle_shell = shells["shell"][np.searchsorted(np.cumsum(counts), counts.sum() / 2)].as_py()
+        centre, covariance = _centre_and_covariance(moments)
+        log_determinant = np.linalg.slogdet(covariance + RIDGE).logabsdet
         estimate = {
             "peers": shells["peers"][0].as_py(),
             "centre": centre,
-            "precision": np.linalg.inv(covariance)[rows, columns] * np.where(rows == columns, 1, 2),
-            "log_determinant": np.linalg.slogdet(covariance).logabsdet,
-            "middle": math.expm1((middle_shell + 0.5) / SHELLS_PER_E),
+            "precision": _precision(covariance),
+            "size": counts.sum(),
+            "moments": moments * counts.sum(),
+            "log_determinant": log_determinant,
+            "gain": shells["before"][0].as_py() - log_determinant,
         }
-        return pa.Table.from_pylist([estimate | {"gain": shells["before"][0].as_py() - estimate["log_determinant"]}])
+        return pa.Table.from_pylist([estimate])
 
-    axes = [F.col("vector")[axis] for axis in range(DIMENSIONS)]
+    schema = f"{ESTIMATE}, size long, moments array<double>, log_determinant double, gain double"
     quartiles = [F.col("axes.quartiles")[axis] for axis in range(DIMENSIONS)]
     spreads = [(quartile[2] - quartile[0]) / (2 * NormalDist().inv_cdf(0.75)) for quartile in quartiles]
-    diagonal = [1 / (spreads[row] ** 2 + STEPS_PER_FLOOR**2) if row == column else F.lit(0.0) for row, column in PAIRS]
+    diagonal = [1 / (spreads[row] ** 2 + STEPS**2) if row == column else F.lit(0.0) for row, column in PAIRS]
     estimates = (
         vectors.select("peers", F.posexplode("vector").alias("axis", "value"))
         .groupBy("peers", "axis", "value")
         .count()
         .groupBy("peers", "axis")
-        .agg(F.sum("count").alias("size"), F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"))
-        .where(F.col("size") >= min_peers)
+        .agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"))
         .groupBy("peers")
         .agg(F.array_sort(F.collect_list(F.struct("axis", "quartiles"))).alias("axes"))
         .select(
@@ -197,34 +235,57 @@ def _estimate_bulk(vectors: DataFrame, min_peers: int, support: float, max_steps
             F.array(*(quartile[1] for quartile in quartiles)).alias("centre"),
             F.array(*diagonal).alias("precision"),
             F.lit(math.inf).alias("log_determinant"),
-            F.lit(0.0).alias("middle"),
         )
         .checkpoint()
     )
     n_estimates = estimates.count()
-    moments = F.array(*map(F.sum, axes), *(F.sum(axes[row] * axes[column]) for row, column in PAIRS))
+    moments = _moment_sums()
     for _ in range(max_steps):
         estimates = (
             _with_distances(vectors, estimates, n_estimates)
-            .where(F.col("centre").isNotNull())
             .groupBy("peers", F.floor(SHELLS_PER_E * F.log1p("squared_distance")).alias("shell"))
             .agg(F.count("*").alias("count"), moments.alias("moments"), F.max("log_determinant").alias("before"))
             .groupBy("peers")
-            .applyInArrow(concentrate, f"{ESTIMATE}, gain double")
+            .applyInArrow(concentrate, schema)
             .checkpoint()
         )
-        if not estimates.where(F.col("gain") > 0.01).count():
+        # A log determinant is uncertain by more than this anyway.
+        if not estimates.where(F.col("gain") > F.sqrt(DIMENSIONS / F.col("size"))).count():
             break
     return estimates
 
 
+def _shrunk(chains: DataFrame, sums: DataFrame, share: float, even_peers: int) -> DataFrame:
+    """Each group's estimate, from the ``size`` and ``moments`` of the nearest ``share`` of it and of those above it.
+
+    The nearest vectors spread less than all do, so covariances are scaled to be right for a normal sample. The smaller a
+    source is, the more its estimate is then shrunk towards its language's, and that towards the one of all texts.
+    """
+    consistency = share / _chi_square_share(_squared_radius(share), DIMENSIONS + 2)
+
+    def blend(chain: pa.Table) -> pa.Table:
+        groups, centre, covariance = chain.sort_by([("level", "descending")]).to_pylist(), 0.0, 0.0
+        for group in groups:
+            own_centre, own_covariance = _centre_and_covariance(np.array(group["moments"]) / group["size"])
+            weight = 1.0 if group is groups[0] else 1 / (1 + (even_peers / group["size"]) ** 2)
+            centre = centre + weight * (own_centre - centre)
+            scatter = consistency * own_covariance + np.outer(own_centre - centre, own_centre - centre)
+            covariance = covariance + weight * (scatter - covariance)
+        # A corpus with no more texts than statistics cannot tell what is usual, and one with few more hardly can.
+        trust = max(groups[0]["size"] - DIMENSIONS, 0) / (groups[0]["size"] + even_peers)
+        return pa.table({"peers": chain["own"][:1], "centre": [centre], "precision": [trust * _precision(covariance)]})
+
+    joined = join_skewed(chains, sums.select("peers", "size", "moments"), "peers")
+    return joined.groupBy("own").applyInArrow(blend, ESTIMATE).checkpoint()
+
+
 def apply_quality_rules(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    max_distance: float = 7.0,
+    false_alarms: float = 1e-7,
     support: float = 0.75,
-    min_peers: int = 60,
+    even_peers: int = 30,
     max_steps: int = 20,
     with_rows: bool = False,
 ) -> DataFrame:
@@ -234,14 +295,16 @@ def apply_quality_rules(
     ``max_repeat_percent`` of them lie in three-word windows that occur twice in it. The others are compared with a
     robust estimate of their peers, which up to ``1 - support`` of junk among these does not disturb. Equal
     texts count once in it, so copies cannot pull it their way. The peers are those of the same
-    ``lang`` and ``source``. If they are fewer than ``min_peers``, they are those of the language, or else all;
-    and if even those are too few, the base rules decide alone.
+    ``lang`` and ``source``, however few.
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null text has no words. A null
     ``lang`` or ``source`` is a value like any other. A document exactly at a limit is kept. Texts of any length are
     measured whole, other columns have no say, and no rows give no rows.
 
     Args:
+        false_alarms: The limit is the distance beyond which this share of a normal sample lies. The default is small,
+            since short texts scatter more than that.
+        even_peers: With this many texts, a group's own estimate weighs as much as that of its language.
         with_rows: Also give each input row, as the struct ``row``. The texts are then read and measured a second
             time, which spares a filter the shuffle of joining them to their verdicts.
 
@@ -272,25 +335,24 @@ def apply_quality_rules(
     passed = measured.where(~F.col("base_failed"))
     distinct = passed.select("groups", "digest", "vector").distinct().drop("digest").checkpoint()
     vectors = distinct.select(F.explode("groups").alias("peers"), "vector")
-    estimates = _estimate_bulk(vectors, min_peers, support, max_steps)
-
-    choices = passed.select("groups").distinct()
-    choices = choices.select(F.col("groups")[0].alias("own"), F.posexplode("groups").alias("level", "peers"))
-    chosen = (
-        join_skewed(choices, estimates, "peers")
-        .groupBy(F.col("own").alias("peers"))
-        .agg(F.min_by(F.struct("centre", "precision", "middle"), "level").alias("estimate"))
-        .select("peers", "estimate.*")
-        .checkpoint()
+    lineages = F.explode(F.array(*(F.slice("groups", level, 3) for level in (1, 2, 3)))).alias("lineage")
+    lineages = distinct.select(lineages).distinct().checkpoint()
+    chains = lineages.select(F.col("lineage")[0].alias("own"), F.posexplode("lineage").alias("level", "peers"))
+    n_groups = lineages.count()
+
+    concentrated = _shrunk(chains, _estimate_bulk(vectors, support, max_steps), support, even_peers)
+    inliers = (
+        _with_distances(vectors, concentrated, n_groups)
+        .where(F.col("squared_distance") <= _squared_radius(REWEIGHTING_QUANTILE))
+        .groupBy("peers")
+        .agg(F.count("*").alias("size"), _moment_sums().alias("moments"))
     )
-    # The nearest vectors spread less than all do. So distances shrink until their median is that of a normal sample.
-    normal_median = DIMENSIONS * (1 - 2 / (9 * DIMENSIONS)) ** 3
-    distance = F.sqrt(F.col("squared_distance") / F.greatest(F.col("middle") / normal_median, F.lit(1.0)))
+    reweighted = _shrunk(chains, inliers, REWEIGHTING_QUANTILE, even_peers)
+    is_usual = F.zeroifnull("squared_distance") <= _squared_radius(1 - false_alarms)
     judged, carried = (whole_rows, ["row"]) if with_rows else (measured, [])
     return (
-        _with_distances(judged.withColumn("peers", F.col("groups")[0]), chosen, chosen.count())
-        .withColumn("distance", distance)
-        .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance))
+        _with_distances(judged.withColumn("peers", F.col("groups")[0]), reweighted, n_groups)
+        .withColumns({"kept": ~F.col("base_failed") & is_usual, "distance": F.sqrt(F.abs("squared_distance"))})
         .select("doc_id", *COUNTS[:5], "base_failed", "kept", "distance", *carried)
     )
 
