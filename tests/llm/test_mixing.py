@@ -1,6 +1,8 @@
 """Targets, the splitting tree and the mix that comes of them."""
 
+import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, corrupted, documents, words
 from ticketveil.llm import mixing
-from ticketveil.llm.mixing import mix_documents, mix_sources, repeating_weights, split_quotas
+from ticketveil.llm.mixing import draw_hypergeometric, mix_documents, mix_sources, repeating_weights, split_quotas
 
 
 def reshared(sizes, weights, volume=1.5, epochs=2):
@@ -50,6 +52,23 @@ def test_the_tree_deals_every_slot_once_and_as_a_shuffle_would():
     assert np.var([sum(sources == 0) for _, sources, _ in shares]) == pytest.approx(200 * 0.3 * 0.7, rel=0.2)
 
 
+def test_draws_are_hypergeometric_at_any_size():
+    generator, counts = np.random.default_rng(0), np.array([4, 0, 2, 3])
+    seen = Counter(tuple(draw_hypergeometric(generator, counts, 4)) for _ in range(20_000))
+    for drawn, times in seen.items():
+        assert times / 20_000 == pytest.approx(math.prod(map(math.comb, counts, drawn)) / math.comb(9, 4), abs=0.01)
+
+    huge = np.array([draw_hypergeometric(generator, np.array([2, 2]) * 10**10, 2 * 10**10) for _ in range(100)])
+    assert (huge.sum(axis=1) == 2 * 10**10).all() and huge.std() == pytest.approx(50_000, rel=0.25)
+
+
+def test_the_table_of_blocks_is_not_broadcast(spark, capsys):
+    draws = mix_sources(documents(spark, ["word " * 500] * 20), F.lit(1), block_words=1).draws
+    assert len(draws.collect()) == 20
+    draws.explain()
+    assert set(re.findall(r"(\w+Join) \[source_number#\w+, block#", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
 def test_the_mix_meets_its_targets_in_even_shuffled_shards(spark):
     generator, names = random.Random(1), ["Z", "a", "hot", "é", None]
     shares = [1, 3, 8, 1, 2]

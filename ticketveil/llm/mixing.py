@@ -29,9 +29,6 @@ MAX_BROADCAST_SOURCES = 500_000
 # The most sources whose quotas one tree splits. Further sources get further trees.
 TREE_SOURCES = 16_384
 
-# NumPy draws from fewer than a billion items. Blocks grow as needed to stay well below that.
-MAX_BLOCKS = 900_000_000
-
 # A source is lined up in at least so many stretches, each of at most about so many documents.
 MIN_STRETCHES = 256
 STRETCH_DOCUMENTS = 1_000_000
@@ -71,6 +68,19 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFra
         words_per_weight = raised
 
 
+def draw_hypergeometric(random: np.random.Generator, counts: np.ndarray, wanted: int) -> np.ndarray:
+    """How many of each kind are among ``wanted`` items drawn without replacement, from however many there are.
+
+    NumPy's own draw stops at a billion items. Here every item first tosses a coin, which gives a uniform sample of
+    nearly the right size. Adding or removing the few items of the difference at random keeps it uniform.
+    """
+    drawn = random.binomial(counts, wanted / counts.sum())
+    surplus = drawn.sum() - wanted
+    pool = drawn if surplus > 0 else counts - drawn
+    kinds = np.searchsorted(np.cumsum(pool), random.choice(pool.sum(), abs(surplus), replace=False), "right")
+    return drawn - np.sign(surplus) * np.bincount(kinds, minlength=len(counts))
+
+
 def split_quotas(
     quotas: np.ndarray, shards: int, wanted: range, seed: Sequence[int], dealt: int = 0
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -94,7 +104,7 @@ def split_quotas(
             yield low, np.repeat(sources, counts), np.repeat(first, counts) + ranks_within(counts)
             continue
         middle, random = (low + high) // 2, np.random.default_rng([*seed, low, high])
-        left = random.multivariate_hypergeometric(counts, blocks_before(middle) - blocks_before(low))
+        left = draw_hypergeometric(random, counts, blocks_before(middle) - blocks_before(low))
         nodes.append((middle, high, np.stack([sources, first + left, counts - left])))
         nodes.append((low, middle, np.stack([sources, first, left])))
 
@@ -107,7 +117,8 @@ def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             numbers, sizes = (field.to_numpy() for field in row["sources"].values.flatten())
             tree_seed, part = [seed, row["tree"].as_py()], row["part"].as_py()
-            shifts, strides = np.random.default_rng(tree_seed).integers(sizes, size=(2, len(sizes)))
+            # A slot times its stride must fit into 63 bits.
+            shifts, strides = np.random.default_rng(tree_seed).integers([sizes, np.minimum(sizes, 2**61 // sizes)])
             while (unfit := np.gcd(strides, sizes) != 1).any():
                 strides += unfit
             wanted = range(shards * part // parts, shards * (part + 1) // parts)
@@ -124,6 +135,8 @@ def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         .repartitionById(parts, "part")
         .mapInArrow(deal, "source_number long, block long, shard long")
+        # Spark takes this table to be as small as the few rows that it comes from, and would broadcast it.
+        .hint("merge")
     )
 
 
@@ -230,10 +243,9 @@ def mix_sources(
     per_source = sources.select(source_key, "source_number", "source_size", "target")
     documents = _with_source(sized.select("*", source_key), per_source, "source_key", n_sources).drop("source_key")
 
-    words, largest = sources.agg(F.zeroifnull(F.sum(F.ceil("target"))), F.zeroifnull(F.max("documents"))).first()
-    block_words = max(block_words, math.ceil(words / MAX_BLOCKS))
-    quotas = sources.select("source_number", F.ceil(F.col("target") / block_words).alias("quota"))
-    shards = math.ceil((quotas.agg(F.sum("quota")).first()[0] or 1) / shard_blocks)
+    quotas = sources.withColumn("quota", F.ceil(F.col("target") / block_words))
+    n_blocks, largest = quotas.agg(F.sum("quota"), F.zeroifnull(F.max("documents"))).first()
+    shards = math.ceil((n_blocks or 1) / shard_blocks)
     stretches = max(MIN_STRETCHES, math.ceil(largest / STRETCH_DOCUMENTS))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id", "epoch")
     draws = (
