@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import rows
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, words
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, SYLLABLES, documents, prose, words
 
 STAGES = dict(corpus_pipeline.STAGES)
 CLEAN = set(range(240))
@@ -67,6 +67,23 @@ def test_mixing_stage(spark, planted):
     assert {kept[n] for n in range(0, 240, 2)} == {2} and max(kept.values()) == 2 and not {None, 600, 601} & set(kept)
 
 
+@pytest.mark.parametrize(("stage", "winner"), [("jaccard_join", "zebra"), ("mixing", "a longer text")])
+def test_rows_that_share_an_id_have_one_winner_in_any_order(spark, stage, winner):
+    table = [(1, text, "en", "web", note) for text in ("zebra", "a longer text", "b longer text") for note in "xzy"]
+    for order in (table, table[::-1]):
+        docs = spark.createDataFrame(order, f"{DOCUMENTS}, others string").coalesce(1)
+        assert set(rows(STAGES[stage](spark, docs, ""))) == {(1, winner, "en", "web", "z")}
+
+
+def test_packing_stage_keeps_the_order_and_parts_the_takings_of_a_document(spark):
+    table = [*enumerate([None, "", "short", prose(random.Random(2), 600)] * 10), (None, "no id")] * 2
+    pieces = STAGES["packing"](spark, documents(spark, table), "").collect()
+    firsts = sorted((piece for piece in pieces if piece.start == 0), key=lambda piece: piece.entry_id)
+    assert [(piece.doc_id, piece.doc_tokens == 1) for piece in firsts] == [(n, not text) for n, text in table]
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+
+
 @pytest.mark.parametrize("stage", STAGES)
 def test_stage_without_rows(spark, stage):
     assert rows(STAGES[stage](spark, documents(spark, []), "")) == []

@@ -129,8 +129,26 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return windows, offsets
 
 
+def _fit_apart(pieces: pa.RecordBatch, window: int, epochs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal the pieces of each ``doc_id`` in turn to so many pools, and fit each pool into windows of its own."""
+    ids = pieces["doc_id"].dictionary_encode("encode").indices.to_numpy()
+    turns, windows, offsets = np.zeros((3, len(pieces)), np.int64)
+    turns[np.argsort(ids, kind="stable")] = ranks_within(np.unique(ids, return_counts=True)[1]) % epochs
+    for turn in range(epochs):
+        opened, own = windows[turns < turn].max(initial=-1) + 1, turns == turn
+        own_windows, offsets[own] = best_fit_decreasing(pieces["length"].to_numpy()[own], window)
+        windows[own] = opened + own_windows
+    return windows, offsets
+
+
 def pack_sequences(
-    docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int = 0, pool_size: int = 16384
+    docs: DataFrame,
+    tokenizer_file: str,
+    window: int = 1024,
+    end_id: int = 0,
+    pool_size: int = 16384,
+    epochs: int = 1,
+    in_order: bool = False,
 ) -> DataFrame:
     """Tokenize documents and pack them into sequences of at most ``window`` tokens (Ding et al., 2024).
 
@@ -142,13 +160,18 @@ def pack_sequences(
     ``doc_id``. Pieces of equal length go in the order of a hash of ``doc_id``, so that a repeated task gives
     the same result. Columns other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
 
+    Args:
+        epochs: Up to this many rows with one ``doc_id`` never share a sequence. Being equally long, they often would.
+        in_order: Take the rows as they come, as for a shuffled mix. They must come in the same order at every
+            attempt, as they do from files.
+
     Returns:
         Per piece ``doc_id``; ``start`` and ``length`` within the document's ``doc_tokens``; ``ids`` as
         little-endian unsigned 32-bit numbers; ``entry_id``, which tells the rows of a repeated document
         apart; and ``sequence_id`` with the ``offset`` there.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if window < 1 or epochs < 1:
+        raise ValueError("window and epochs must be positive")
     vocabulary = docs.sparkSession.sparkContext.broadcast(_merge_ranks(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch], next_entry: int) -> Iterator[pa.RecordBatch]:
@@ -181,11 +204,11 @@ def pack_sequences(
             yield full, np.arange(len(full)), np.zeros(len(full), np.int64)
             if sum(map(len, pool)) >= pool_size:
                 remainders, pool = pa.concat_batches(pool), []
-                yield remainders, *best_fit_decreasing(remainders["length"].to_numpy(), window)
+                yield remainders, *_fit_apart(remainders, window, epochs)
             pool.append(pieces.filter(~is_full))
         if pool:
             remainders = pa.concat_batches(pool)
-            yield remainders, *best_fit_decreasing(remainders["length"].to_numpy(), window)
+            yield remainders, *_fit_apart(remainders, window, epochs)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = first_id = TaskContext.get().partitionId() << 33
@@ -195,12 +218,10 @@ def pack_sequences(
             next_sequence += int(windows.max(initial=-1)) + 1
 
     n_rows, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    return (
-        docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-        .coalesce(max(1, n_rows // MIN_POOL, n_bytes // MIN_POOL_BYTES))
-        .sortWithinPartitions(F.xxhash64("doc_id"), "text")
-        .mapInArrow(pack_partition, PIECES)
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    pools = texts.coalesce(max(1, n_rows // MIN_POOL, n_bytes // MIN_POOL_BYTES))
+    ordered = pools if in_order else pools.sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    return ordered.mapInArrow(pack_partition, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
