@@ -7,7 +7,7 @@ an empty output. Ties and very long texts are handled as each operator describes
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil.llm.language_id import predicted_language, train_language_identifier
@@ -20,6 +20,14 @@ from ticketveil.sources.storage import scratch_folder, spread, task_count
 # A document stays if its likeliest language has at least this probability.
 MIN_LANGUAGE_SCORE = 0.5
 
+# How often the mix may take a document.
+MAX_EPOCHS = 2
+
+
+def _other_columns() -> Column:
+    """All of a row but its text, as JSON. Of rows that tie in all else, the one in which this is greatest stays."""
+    return F.to_json(F.struct("*").dropFields("text")).alias("others")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are clearly in none of them.
@@ -47,14 +55,14 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id.
 
     Null and empty texts link with nothing and stay. Rows without ``doc_id`` go, and of rows that share one, the row
-    with the greatest text stays.
+    with the greatest text stays; further ties are settled by :func:`_other_columns`.
     """
     firsts = jaccard_components(docs, width=5, percent=80).where(F.col("doc_id") == F.col("component_id"))
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
+        docs.select("doc_id", F.struct("*").alias("row"), _other_columns())
         .join(firsts, "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.max_by("row", F.struct("row.text", "row.source", "row.lang")).alias("row"))
+        .agg(F.max_by("row", F.struct("row.text", "others")).alias("row"))
         .select("row.*")
     )
 
@@ -64,12 +72,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document comes as often as it is taken, shard by shard in shuffled order. A null ``source`` is the last source.
     Texts without a word and rows without ``doc_id`` go, and rows that share an id count as the longest of them.
+    Ties among those go to the last source and the first text, and are then settled by :func:`_other_columns`.
     """
-    mixture = mix_sources(spread(docs, "doc_id"), repeating_weights(5, 2, 1), volume=1.5, max_epochs=2)
-    longest_first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), F.desc("row.source"), "row.text")
+    mixture = mix_sources(spread(docs, "doc_id"), repeating_weights(5, 2, 1), volume=1.5, max_epochs=MAX_EPOCHS)
+    longest_first = F.length("row.text").desc(), F.desc("row.source"), "row.text", F.desc("others")
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .withColumn("place", F.row_number().over(longest_first))
+        docs.select("doc_id", F.struct("*").alias("row"), _other_columns())
+        .withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*longest_first)))
         .where(F.col("place") == 1)
         .join(mixture.draws, "doc_id")
         .repartitionById(min(mixture.shards, task_count(spark)), F.col("shard").cast("int"))
@@ -81,9 +90,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 1,024 tokens. A null or empty text is one end token.
 
-    The result has a row per piece with its ids. ``entry_id`` tells the takings of a repeated document apart.
+    The result has a row per piece with its ids. ``entry_id`` follows the order of the mix within each of its files, and
+    tells the takings of a repeated document apart. These never share a sequence.
     """
-    pieces = pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_sequences(docs, tokenizer_file, epochs=MAX_EPOCHS, in_order=True)
     return pieces.select(
         "doc_id",
         "start",
