@@ -36,6 +36,19 @@ def test_convert_train_evaluate_review_and_anonymize(run, tmp_path):
     assert (tmp_path / "out" / "t.anonymized.txt").read_text() == "Dear <PERSON>, thanks for <US_SSN>"
 
 
+def test_drafts_train_a_recognizer_that_anonymizes(spark, run, tmp_path):
+    tickets = [(f"{n}.txt", n, datetime(2024, 1, 1), f"the codes are {482900 + n} now") for n in range(30)]
+    spark.createDataFrame(tickets).toDF("path", "doc_id", "modified_at", "text").write.parquet(f"{tmp_path}/tickets")
+    spark.createDataFrame([("now", [1.0])]).toDF("word", "vector").write.parquet(f"{tmp_path}/vectors")
+    recognizer, options = [tmp_path / "models", "net", "1"], ["--vector-size", 1, "--max-steps", 50]
+
+    assert "30 tickets" in run("export-drafts", tmp_path / "tickets", tmp_path / "drafts", "--inflected-cues")
+    sets = run("convert", tmp_path / "drafts" / "*.json", tmp_path / "sets").splitlines()[-1]
+    inputs = [f"{sets}/training", f"{sets}/dev", tmp_path / "vectors"]
+    assert "dev F1 1.0000" in run("train-neural", *inputs, *recognizer, *options)
+    assert run("try-text", "the codes are 775533 now", "--recognizer", *recognizer).endswith("are <PASSWORD_CODE> now")
+
+
 def test_patterns_come_from_a_file(spark, run, tmp_path):
     (tmp_path / "patterns.json").write_text(
         '[{"name": "rooms", "entity_type": "ROOM", "pattern": "R[0-9]+", "score": 1}]'
