@@ -258,8 +258,8 @@ def _estimate_bulk(vectors: DataFrame, support: float, max_steps: int) -> DataFr
 def _shrunk(chains: DataFrame, sums: DataFrame, share: float, even_peers: int) -> DataFrame:
     """Each group's estimate, from the ``size`` and ``moments`` of the nearest ``share`` of it and those above it.
 
-    The nearest vectors spread less than all do, so covariances are scaled to be right for a normal sample. The smaller a
-    source is, the more its estimate is then shrunk towards its language's, and that towards the one of all texts.
+    The nearest vectors spread less than all do, so covariances are scaled to be right for a normal sample. The smaller
+    a source is, the more its estimate is then shrunk towards its language's, and that towards the one of all texts.
     """
     consistency = share / _chi_square_share(_squared_radius(share), DIMENSIONS + 2)
 
