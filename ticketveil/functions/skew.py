@@ -1,4 +1,4 @@
-"""Joining on a frequent key and numbering sorted rows, without handing either to a single task."""
+"""Joining, filtering and numbering rows by a key, without handing a frequent one, or all rows, to a single task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -11,6 +11,10 @@ from ticketveil.sources.storage import ensure_checkpoint_dir, task_count
 # A key with fewer rows is never worth splitting.
 MIN_SHARE = 64
 
+# Keys are broadcast if they were measured to take no more than this, each with its slot in a hash table.
+MAX_KEY_BYTES = 32 << 20
+_SLOT_BYTES = 32
+
 # monotonically_increasing_id keeps the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
 
@@ -45,6 +49,41 @@ def join_skewed(
     return salted.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"], how).drop("_salt")
 
 
+def _measured_keys(keys: DataFrame, key: str) -> DataFrame | None:
+    """The stored keys, marked for the kind of join that their size allows; None if there are none."""
+    ensure_checkpoint_dir(keys.sparkSession)
+    stored = keys.select(key).dropna().checkpoint()
+    size = stored.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _SLOT_BYTES)).first()[0]
+    return stored.hint("broadcast" if size <= MAX_KEY_BYTES else "merge") if size else None
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is null or not among ``keys``. They are shuffled only if those cannot be broadcast."""
+    unwanted = _measured_keys(keys, key)
+    if unwanted is None:
+        return rows
+    return rows.select(key, F.struct("*").alias("row")).join(unwanted, key, "left_anti").select("row.*")
+
+
+def first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+    """For each ``key`` but null, its first row in an ``order`` over the struct ``row``, which holds all columns.
+
+    The keys are counted on their own, and only the rows of repeated ones are ranked. Each task passes on one row per
+    key, however frequent that is.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    repeated = _measured_keys(keyed.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1), key)
+    if repeated is None:
+        return keyed
+    wrapped = keyed.select(key, F.struct("*").alias("row"))
+    firsts = (
+        wrapped.join(repeated, key, "left_semi")
+        .select("row", F.row_number().over(Window.partitionBy(key).orderBy(*order)).alias("place"))
+        .where(F.col("place") == 1)
+    )
+    return wrapped.join(repeated, key, "left_anti").select("row.*").union(firsts.select("row.*"))
+
+
 def _in_ranges(rows: DataFrame, name: str, amount: Column, order: Sequence) -> tuple[DataFrame, Column, int]:
     """Sort rows into ranges and store them, with their place as ``name``. Only each range's sum is collected.
 
