@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tests.brute_force.detectors import DETECTORS
 from tests.compare import assert_same, rows
 from ticketveil import Analyzer, Dictionaries, anonymize
-from ticketveil.functions import offsets
+from ticketveil.functions import candidates, offsets
 from ticketveil.operators.detection import BUILT_IN, CustomPattern, detect_emails
 from ticketveil.operators.phone_numbers import PLANS, validate_overseas_phones, validate_phone_numbering
-from ticketveil.operators.pretrained import run_model
 from ticketveil.operators.spans import apply_allow_lists
 from ticketveil.schemas import ANONYMIZED_TYPES, MODEL_SPANS, NUMBERING_PLANS
 from ticketveil.sources import dictionaries
@@ -39,9 +38,9 @@ def test_a_ticket_is_anonymized(spark, analyzer):
     )
 
 
-def test_findings_do_not_depend_on_broadcast_sieve_or_portions(spark, monkeypatch, dictionary_tables, help_desk):
+def test_findings_do_not_depend_on_broadcast_buckets_or_portions(spark, monkeypatch, dictionary_tables, help_desk):
     monkeypatch.setattr(dictionaries, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(dictionaries, "MAX_SIEVE_WORDS", 64)
+    monkeypatch.setattr(candidates, "MAX_BUCKETS", 64)
     monkeypatch.setattr(offsets, "_PORTION_BYTES", 4096)
     tickets = spark.read.parquet(f"{help_desk.folder}/tickets.parquet").dropDuplicates(["doc_id"])
     findings = Analyzer(Dictionaries(*dictionary_tables)).detect(tickets)
@@ -129,10 +128,10 @@ def test_very_long_tokens_are_analyzed_whole(spark, analyzer):
 def test_candidates_grow_linearly_with_the_length_of_a_token(spark, dictionary_tables):
     lists = Dictionaries(*dictionary_tables)
     searches = {detector.name: detector.rule(lists).searches for detector in BUILT_IN}
-    sieve = lists.lexicon(["usernames", "project_codes"]).sieve
+    entries, inner = lists.lexicon(["usernames", "project_codes"]).searched, {"detect_urls": searches}
 
     def candidate_bytes(size):
-        found = offsets.find_candidates(docs_of(spark, *long_tokens(size)), searches, sieve, {"detect_urls": searches})
+        found = candidates.find_candidates(docs_of(spark, *long_tokens(size)), searches, entries, inner)
         return found.toArrow().nbytes
 
     assert candidate_bytes(8000) < 4.5 * candidate_bytes(2000)
@@ -160,11 +159,9 @@ def test_all_lists_may_be_empty_and_text_need_not_be_valid(spark):
 
 
 def test_a_pretrained_model_plugs_in(spark, analyzer):
-    def load():
-        return lambda texts: [[(0, 5, "NRP", 0.8), (0, 5, "DATE_TIME", 0.9), (3, 99, "NRP", 0.9)] for _ in texts]
-
     docs = docs_of(spark, "Welsh team", None)
-    guesses = run_model(docs, load, "stub")
+    found = [(0, 5, "NRP", 0.8), (0, 5, "DATE_TIME", 0.9), (3, 99, "NRP", 0.9)]
+    guesses = spark.createDataFrame([(0, *span, "stub") for span in found], MODEL_SPANS)
     for entities in (None, ["NRP"]):
         assert rows(analyzer.analyze(docs, entities, guesses)) == [(0, 0, 5, "NRP", 0.8, "Welsh", "model", "N/A")]
 

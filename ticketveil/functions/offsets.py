@@ -2,13 +2,11 @@
 
 Spark's regular expression functions tell what matched but not where. Here a pattern is tried once
 per distinct word (or text) of an Arrow batch, and its offsets are spread over the occurrences with
-array arithmetic. A search may narrow or widen its candidates by what surrounds them in the text,
-but scores and dictionary lookups are left to Spark.
+array arithmetic. All that is made of the offsets is left to Spark; see :mod:`ticketveil.functions.candidates`.
 """
 
 import re
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -185,13 +183,21 @@ class TextBatch:
         ids, firsts = encoded.indices.to_numpy().take(finds), np.searchsorted(starts, self.text_starts)
         return BatchTokens(starts, starts + lengths.take(finds), ids, encoded.dictionary, firsts)
 
+    def find_tokens(self, regex: str) -> np.ndarray:
+        """Two rows: the starts and the ends of the tokens in which an RE2 expression occurs."""
+        starts, ends, ids, distinct, _ = self.tokens
+        places = np.flatnonzero(np.asarray(pc.match_substring_regex(distinct, regex)).take(ids))
+        return np.stack([starts[places], ends[places]])
+
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The text that each position lies in."""
         return np.searchsorted(self.text_starts, positions, side="right") - 1
 
-    def word_at(self, positions: np.ndarray) -> np.ndarray:
-        """The white-space-delimited word that each position lies in."""
-        return np.searchsorted(self._word_starts, positions, side="right") - 1
+    def token_columns(self) -> tuple[np.ndarray, list]:
+        """The place of each text's first token, and all tokens' starts and ends within their text, and strings."""
+        starts, ends, ids, distinct, firsts = self.tokens
+        origins = np.repeat(self.text_starts[:-1], np.diff(firsts))
+        return firsts, [(starts - origins).astype(np.int32), (ends - origins).astype(np.int32), distinct.take(ids)]
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The text of each range."""
@@ -209,10 +215,7 @@ def tokenize(text: Column) -> Column:
     def token_lists(texts: pa.Array) -> pa.Array:
         lists = []
         for rows in portions(texts):
-            batch = TextBatch(texts[rows])
-            starts, ends, ids, distinct, firsts = batch.tokens
-            origins = np.repeat(batch.text_starts[:-1], np.diff(firsts))
-            fields = [(starts - origins).astype(np.int32), (ends - origins).astype(np.int32), distinct.take(ids)]
+            firsts, fields = TextBatch(texts[rows]).token_columns()
             tokens = pa.StructArray.from_arrays(fields, ["start_pos", "end_pos", "token"])
             lists.append(pa.ListArray.from_arrays(firsts, tokens))
         return pa.concat_arrays(lists)
@@ -220,190 +223,59 @@ def tokenize(text: Column) -> Column:
     return token_lists(F.make_valid_utf8(text))
 
 
-def _may_be_listed(sieve: np.ndarray, terms: Iterable[str]) -> np.ndarray:
-    """Whether the bit of each term's checksum is set, as it is for all dictionary terms and few others."""
-    slots = np.fromiter(map(zlib.crc32, map(str.encode, terms)), np.int64) % (len(sieve) * 64)
-    return (sieve[slots // 64] >> (slots % 64) & 1).astype(bool)
-
-
-def _term_lists(terms: np.ndarray, starts: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """Terms with their starts, cut into lists before each of the places ``firsts``."""
-    pairs = pa.StructArray.from_arrays([pa.array(terms, pa.string()), starts], ["term", "start"])
-    return pa.ListArray.from_arrays(np.append(firsts, len(terms)), pairs)
-
-
-@dataclass(frozen=True, kw_only=True)
-class Context:
-    """What a candidate brings along: tokens ``before`` and ``after`` it, those ``covered``, ``lead`` characters.
-
-    One long token can hold or adjoin any number of matches. If the context is only compared with words
-    of at most ``longest`` characters, a longer token equals none of them, and null stands in for it.
-    """
-
-    before: int = 0
-    covered: bool = False
-    after: int = 0
-    lead: int = 0
-    longest: int | None = None
-
-
-@dataclass(frozen=True)
-class Matches(Context):
-    """Matches of a pattern, except those that start in a word holding a match of ``unless_word_has``.
+class Scan(NamedTuple):
+    """Which offsets to give: of numbered ``patterns``, of the ``tokens``, and ``inside`` a pattern's matches.
 
-    A candidate leaves out the first ``skip`` characters of its match.
+    A pattern that is given as a string matches each whole token in which that RE2 expression occurs.
     """
 
-    pattern: Pattern
-    unless_word_has: Pattern | None = None
-    skip: int = 0
+    patterns: Mapping[int, Pattern | str]
+    tokens: bool = False
+    inside: Mapping[int, "Scan"] = {}
 
-    def locate(self, batch: TextBatch, sieve: np.ndarray | None) -> tuple:
-        starts, ends = batch.find(self.pattern)
-        if self.unless_word_has and len(starts):
-            barred = np.isin(batch.word_at(starts), batch.word_at(batch.find(self.unless_word_has)[0]))
-            starts, ends = starts[~barred], ends[~barred]
-        return starts + self.skip, ends, None
-
-
-@dataclass(frozen=True)
-class Tokens(Context):
-    """The token ``shift`` places after each token in which the RE2 expression ``anchor`` occurs.
 
-    With ``extend_left``, a candidate also takes in the run of tokens before it that pass this test.
-    """
-
-    anchor: str
-    shift: int = 0
-    extend_left: Callable[[str], bool] | None = None
-
-    def locate(self, batch: TextBatch, sieve: np.ndarray | None) -> tuple:
-        starts, ends, ids, distinct, firsts = batch.tokens
-        anchors = np.flatnonzero(np.asarray(pc.match_substring_regex(distinct, self.anchor)).take(ids))
-        texts, last = batch.text_at(starts[anchors]), anchors + self.shift
-        in_text = (last >= firsts[texts]) & (last < firsts[texts + 1])
-        first = last = last[in_text]
-        if self.extend_left and len(last):
-            passes = np.fromiter(map(self.extend_left, distinct.to_numpy(zero_copy_only=False)), bool)
-            stops = np.append(-1, np.flatnonzero(~passes.take(ids)))
-            first = np.maximum(stops[np.searchsorted(stops, last) - 1] + 1, firsts[texts[in_text]])
-        return starts[first], ends[last], None
-
-
-@dataclass(frozen=True)
-class Terms(Context):
-    """Tokens that may hold dictionary terms, each once with all of them. ``spell`` gives a token's ``(term, start)``.
-
-    Only tokens in which the RE2 expression ``anchor`` occurs are tried.
-    """
-
-    spell: Callable[[str], Iterable[tuple[str, int]]]
-    anchor: str = ""
-
-    def locate(self, batch: TextBatch, sieve: np.ndarray) -> tuple:
-        starts, ends, ids, distinct, _ = batch.tokens
-        tried = np.flatnonzero(pc.match_substring_regex(distinct, self.anchor))
-        spelt = list(map(self.spell, distinct.take(tried).to_numpy(zero_copy_only=False)))
-        parts = np.array(list(chain.from_iterable(spelt)), [("term", object), ("start", np.int32)])
-        passing = _may_be_listed(sieve, parts["term"])
-        holders, firsts = np.unique(np.repeat(tried, _lengths(spelt))[passing], return_index=True)
-        finds, places = _occurrences(ids, holders)
-        terms = _term_lists(parts["term"][passing], parts["start"][passing], firsts)
-        return starts[places], ends[places], terms.take(finds)
-
-
-@dataclass(frozen=True)
-class Phrases(Context):
-    """Runs of at least ``min_tokens`` tokens whose ``form``s may spell a phrase of a dictionary, or its beginning."""
-
-    kind: str
-    form: Callable[[str], str]
-    min_tokens: int = 1
-
-    def locate(self, batch: TextBatch, sieve: np.ndarray) -> tuple:
-        starts, ends, ids, distinct, firsts = batch.tokens
-        forms = np.array(list(map(self.form, distinct.to_numpy(zero_copy_only=False))), object)
-        openings = f"{self.kind}:" + forms
-        first = np.flatnonzero((_may_be_listed(sieve, openings) & (forms != "")).take(ids))
-        found = [(starts[first], ends[first], openings[ids[first]])]
-        while len(first) or len(found) < self.min_tokens:
-            in_text = first + len(found) < firsts[batch.text_at(starts[first]) + 1]
-            first = first[in_text]
-            terms = found[-1][2][in_text] + " " + forms[ids[first + len(found)]]
-            passing = _may_be_listed(sieve, terms)
-            first = first[passing]
-            found.append((starts[first], ends[first + len(found)], terms[passing]))
-        starts, ends, terms = map(np.concatenate, zip(*found[self.min_tokens - 1 :]))
-        return starts, ends, _term_lists(terms, np.zeros(len(terms), np.int32), np.arange(len(terms)))
-
-
-Search = Matches | Tokens | Terms | Phrases
-Searches = Mapping[str, Sequence[Search]]
-
-SITE_FIELDS = ("search", "start_pos", "end_pos")
-_TERMS = pa.list_(pa.struct({"term": pa.string(), "start": pa.int32()}))
-_CANDIDATES = """
-    search string, start_pos int, end_pos int, matched string, terms array<struct<term: string, start: int>>,
-    lead string, before array<string>, covered array<string>, after array<string>,
-    inside struct<search: string, start_pos: int, end_pos: int>
+_MATCH = "struct<pattern: int, start_pos: int, end_pos: int>"
+_OFFSETS = f"""
+    text string, inside {_MATCH}, matches array<{_MATCH}>, starts array<int>, ends array<int>, tokens array<string>
 """
 
 
-def _search(texts: pa.Array, searches: Searches, sieve: np.ndarray | None) -> Iterator[tuple[np.ndarray, dict]]:
-    """For each search that finds something: the text that each candidate lies in, and the candidates' columns."""
-    batch = TextBatch(texts)
-    for name, search in ((name, search) for name in searches for search in searches[name]):
-        starts, ends, terms = search.locate(batch, sieve)
-        if not len(starts):
-            continue
-        owners = batch.text_at(starts)
-        origins, nothing = batch.text_starts[owners], pa.nulls(len(starts), pa.string())
-        columns = {
-            "search": pa.repeat(name, len(starts)),
-            "start_pos": (starts - origins).astype(np.int32),
-            "end_pos": (ends - origins).astype(np.int32),
-            "matched": batch.excerpts(starts, ends),
-            "terms": pa.nulls(len(starts), _TERMS) if terms is None else terms,
-            "lead": batch.excerpts(np.maximum(starts - search.lead, origins), starts) if search.lead else nothing,
-            **dict.fromkeys(("before", "covered", "after"), pa.nulls(len(starts), pa.list_(pa.string()))),
-        }
-        if search.before or search.covered or search.after:
-            tokens = batch.tokens
-            first, beyond = np.searchsorted(tokens.ends, starts, side="right"), np.searchsorted(tokens.starts, ends)
-            words = tokens.distinct
-            if search.longest is not None:
-                words = pc.if_else(pc.less_equal(pc.utf8_length(words), search.longest), words, None)
-            for side, low, high in (
-                ("before", np.maximum(first - search.before, tokens.firsts[owners]), first),
-                ("covered", first, beyond if search.covered else first),
-                ("after", beyond, np.minimum(beyond + search.after, tokens.firsts[owners + 1])),
-            ):
-                values = words.take(tokens.ids[_ranges(low, high - low)])
-                columns[side] = pa.ListArray.from_arrays(np.append(0, np.cumsum(high - low)), values)
-        yield owners, columns
-
-
-def find_candidates(
-    docs: DataFrame, searches: Searches, sieve: np.ndarray | None = None, inner: Mapping[str, Searches] | None = None
-) -> DataFrame:
-    """One row per candidate that the named searches find in ``docs(doc_id, text)``, in one pass without a shuffle.
-
-    A row has the ``doc_id``, the name of the ``search``, ``start_pos``, ``end_pos``, the ``matched``
-    text, the dictionary ``terms`` that it may hold, and the context that its search asks for.
-
-    ``inner`` gives, for some names, the searches to run over their candidates as if these were texts
-    of their own. A row found that way names the candidate that it lies ``inside``.
+def _scan(scan: Scan, doc_ids: pa.Array, texts: pa.Array, inside: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    batch, numbers = TextBatch(texts), sorted(scan.patterns)
+    sought = map(scan.patterns.get, numbers)
+    found = [batch.find_tokens(pattern) if isinstance(pattern, str) else batch.find(pattern) for pattern in sought]
+    bounds = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+    patterns, owners = np.repeat(np.int32(numbers), _lengths(each[0] for each in found)), batch.text_at(bounds[0])
+    fields = [patterns, *(bounds - batch.text_starts[owners]).astype(np.int32)]
+    matches = pa.StructArray.from_arrays(fields, ["pattern", "start_pos", "end_pos"])
+    first_matches = np.append(0, np.cumsum(np.bincount(owners, minlength=len(texts))))
+
+    first_tokens, tokens = (batch if scan.tokens else TextBatch(pa.nulls(len(texts), pa.string()))).token_columns()
+    columns = {
+        "doc_id": doc_ids,
+        "text": texts,
+        "inside": pa.nulls(len(texts), matches.type) if inside is None else inside,
+        "matches": pa.ListArray.from_arrays(first_matches, matches.take(np.argsort(owners, kind="stable"))),
+    }
+    for name, values in zip(("starts", "ends", "tokens"), tokens):
+        columns[name] = pa.ListArray.from_arrays(first_tokens, values)
+    yield pa.record_batch(columns).filter(np.diff(first_matches + first_tokens) > 0)
+
+    for number, nested in scan.inside.items():
+        if len(own := np.flatnonzero(patterns == number)):
+            yield from _scan(nested, doc_ids.take(owners[own]), batch.excerpts(*bounds[:, own]), matches.take(own))
+
+
+def scan_offsets(docs: DataFrame, scan: Scan) -> DataFrame:
+    """Those of ``docs(doc_id, text)`` that have an id and a match or token, with arrays of these.
+
+    ``matches`` holds ``(pattern, start_pos, end_pos)`` in that order. ``tokens`` reach from ``starts`` to ``ends``.
+    A match that is scanned in turn is the text of a further row, which tells what it lies ``inside``.
     """
 
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
-            for owners, found in _search(rows["text"], searches, sieve):
-                doc_ids = rows["doc_id"].take(owners)
-                sites = pa.StructArray.from_arrays([found[field] for field in SITE_FIELDS], SITE_FIELDS)
-                yield pa.record_batch({"doc_id": doc_ids, **found, "inside": pa.nulls(len(sites), sites.type)})
-                if nested := (inner or {}).get(found["search"][0].as_py()):
-                    for outer, within in _search(found["matched"], nested, sieve):
-                        yield pa.record_batch({"doc_id": doc_ids.take(outer), **within, "inside": sites.take(outer)})
+            yield from _scan(scan, rows["doc_id"], rows["text"])
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(search_partition, StructType([docs.schema["doc_id"], *StructType.fromDDL(_CANDIDATES)]))
+    return texts.mapInArrow(scan_partition, StructType([docs.schema["doc_id"], *StructType.fromDDL(_OFFSETS)]))

@@ -17,29 +17,47 @@ NOT_BLANK = r"\P{IsWhite_Space}"
 ALPHANUMERIC = r"[\p{L}\p{N}]"
 NOT_PUNCTUATION = r"\P{P}"
 
+# The cased letters, as parts of a character class.
+_CAPITAL = r"\p{IsUppercase}\p{IsTitlecase}"
+_SMALL = r"\p{IsLowercase}"
+
 # Tokens that end a sentence.
 SENTENCE_ENDS = (".", "!", "?")
 
 
-def excerpts(text: Column, spans: Column) -> Column:
-    """The array ``spans``, in which each struct with a ``start_pos`` and ``end_pos`` gains its ``matched`` text.
+def fixed_width(text: Column) -> tuple[Column, Column]:
+    """Whether a text ``is_ascii``, and its ``data`` with one byte per character if so, and otherwise four.
 
     ``substring`` walks UTF-8 from the start on every call, which is quadratic for a long text with
-    many spans. With a fixed number of bytes per character, one for ASCII text and otherwise four, a
-    span costs only its own length.
+    many spans. In this form a span costs only its own length.
     """
-
-    def cut(source: Column, span: Column) -> Column:
-        start, size = span.start_pos, span.end_pos - span.start_pos
-        narrow = F.substring(source.data, start + 1, size).cast("string")
-        # The decoder swallows one leading byte order mark; without this one it could be the text's own.
-        wide = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(source.data, start * 4 + 1, size * 4))
-        return span.withField("matched", F.when(source.is_ascii, narrow).otherwise(F.decode(wide, "UTF-32")))
-
     is_ascii = F.octet_length(text) == F.length(text)
     data = F.when(is_ascii, text.cast("binary")).otherwise(F.encode(text, "UTF-32"))
-    once = F.array(F.struct(is_ascii.alias("is_ascii"), data.alias("data")))
-    return F.transform(once, lambda source: F.transform(spans, lambda span: cut(source, span)))[0]
+    return is_ascii.alias("is_ascii"), data.alias("data")
+
+
+def cut(is_ascii: Column, data: Column, start: Column, end: Column) -> Column:
+    """A range of the characters of a text that is given in :func:`fixed_width`."""
+    narrow = F.substring(data, start + 1, end - start).cast("string")
+    # The decoder swallows one leading byte order mark; without this one it could be the text's own.
+    wide = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(data, start * 4 + 1, (end - start) * 4))
+    return F.when(is_ascii, narrow).otherwise(F.decode(wide, "UTF-32"))
+
+
+def excerpts(text: Column, spans: Column) -> Column:
+    """The array ``spans``, in which each struct with a ``start_pos`` and ``end_pos`` gains its ``matched`` text."""
+
+    def with_text(source: Column, span: Column) -> Column:
+        return span.withField("matched", cut(source.is_ascii, source.data, span.start_pos, span.end_pos))
+
+    once = F.array(F.struct(*fixed_width(text)))
+    return F.transform(once, lambda source: F.transform(spans, lambda span: with_text(source, span)))[0]
+
+
+def is_title_case(token: Column) -> Column:
+    """Whether a token has a cased letter, and each run of such letters has a capital first and only there."""
+    cased = _CAPITAL + _SMALL
+    return token.rlike(f"[{_CAPITAL}]") & ~token.rlike(rf"[{cased}][{_CAPITAL}]|(?:\A|[^{cased}\p{{Cs}}]){_SMALL}")
 
 
 def count_leading(array: Column, holds: Callable[[Column], Column]) -> Column:

@@ -14,7 +14,6 @@ Each rule below is followed by the job that runs it alone. The analyzer and its
 import copy
 import json
 import re
-import unicodedata
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,9 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
+from ticketveil.functions.candidates import SITE_FIELDS, Matches, Phrases, Search, Tokens, find_candidates
 from ticketveil.functions.inflection import LONGEST_ENDING, lemma_among
-from ticketveil.functions.offsets import SITE_FIELDS, Matches, Pattern, Phrases, Search, Terms, Tokens, find_candidates
-from ticketveil.functions.text import NOT_PUNCTUATION
+from ticketveil.functions.offsets import Pattern
+from ticketveil.functions.text import NOT_PUNCTUATION, is_title_case
 from ticketveil.operators.spans import drop_dominated, merged_within_text, usable_spans, with_matched
 from ticketveil.schemas import ANONYMIZED_TYPES, MODEL_TYPES, SPAN_COLUMNS, TECHNICAL_SECRETS
 from ticketveil.sources.dictionaries import (
@@ -51,7 +51,7 @@ class Rule(NamedTuple):
         cues: The first of these words among a candidate's tokens and their context is its ``cue``. It takes
             the place of ``before`` and ``after``.
         lists: The dictionaries that the rule needs.
-        look_up: An array of terms to look up besides the candidate's own.
+        look_up: An array of the candidate's terms, which are looked up in the lexicon.
         entity_type: The finding's type, for a detector that gives more than one.
         parts: The ``(start_pos, end_pos, matched)`` ranges to report in place of the whole candidate.
         evidence: Those of the columns in ``EVIDENCE`` that the rule sets itself.
@@ -86,12 +86,16 @@ CONTEXT_BONUS = 0.35
 CONTEXT_FLOOR = 0.4
 
 # A token's core: from its first to its last character among A-Z, a-z and 0-9.
-CORE = re.compile(r"[A-Za-z0-9](?s:.*[A-Za-z0-9])?")
+CORE = r"[A-Za-z0-9](?s:.*[A-Za-z0-9])?"
 
 # What a score can rest on besides a finding's form.
 EVIDENCE = ("unknown_word", "in_header", "cue_word")
 
 
+def _core(token: Column) -> Column:
+    return F.regexp_extract(token, CORE, 0)
+
+
 def _context(cues: Sequence[str], vocabulary_sizes: Sequence[int] = ()) -> dict:
     """The context that a search needs for comparing tokens with these cues, and perhaps with the vocabulary."""
     longest = max([0, *(len(cue.lower()) + LONGEST_ENDING for cue in cues), *vocabulary_sizes])
@@ -123,15 +127,15 @@ NAME_NUMBER = r"(?:^|[^\p{L}\p{N}\p{Cs}_])[a-zA-Z]{2,}\.[0-9]+(?![\p{L}\p{N}_])"
 SOCIAL_NETWORKS = ("linkedin", "twitter", "bluesky")
 HANDLE_REACH = 5
 
+KNOWN_USERNAMES = Phrases(
+    "any_case", lambda token: F.lower(_core(token)), max_tokens=1, before=1, after=len(COMMENT_HEADER)
+)
+
 
 def known_username_rule(dictionaries: Dictionaries) -> Rule:
     """Tokens whose core is a username in any case. An ordinary word scores 0 unless its neighbours give it away."""
-
-    def spell(token: str) -> list[tuple[str, int]]:
-        return [(f"any_case:{CORE.search(token)[0].lower()}", 0)]
-
     previous = F.lower(F.get("before", 0))
-    previous_term = F.array(term("any_case", previous))
+    own_term, previous_term = KNOWN_USERNAMES.term, F.array(term("any_case", previous))
     score = (
         F.when(_has_unknown_word(), 0.8)
         .when(previous.isin(*USERNAME_CUES) | F.arrays_overlap("listed", previous_term), 0.5)
@@ -140,10 +144,10 @@ def known_username_rule(dictionaries: Dictionaries) -> Rule:
     )
     given = F.col("score")
     return Rule(
-        [Terms(spell, anchor="[A-Za-z0-9]", before=1, covered=True, after=len(COMMENT_HEADER))],
-        F.when(F.arrays_overlap("listed", "terms.term"), score),
+        [KNOWN_USERNAMES],
+        F.when(F.array_contains("listed", own_term), score),
         lists=["usernames", "vocabulary"],
-        look_up=F.concat(previous_term, _covered_words()),
+        look_up=F.concat(F.array(own_term), previous_term, _covered_words()),
         evidence={"unknown_word": given == 0.8, "in_header": given == 0.9, "cue_word": F.when(given == 0.5, previous)},
     )
 
@@ -159,7 +163,7 @@ def detect_known_usernames(spark: SparkSession, folder: str) -> DataFrame:
 
 def poster_username_rule(dictionaries: Dictionaries) -> Rule:
     """The unlisted name in a header of the form ``- name (Additional comments)``."""
-    name = F.regexp_extract("matched", CORE.pattern, 0)
+    name = _core(F.col("matched"))
     is_author = (F.get("before", 0) == "-") & (F.col("after") == F.lit(COMMENT_HEADER))
     return Rule(
         [Tokens(f"^{COMMENT_HEADER[1]}$", shift=-2, before=1, after=len(COMMENT_HEADER))],
@@ -183,20 +187,21 @@ def detect_poster_usernames(spark: SparkSession, folder: str) -> DataFrame:
 def embedded_username_rule(dictionaries: Dictionaries) -> Rule:
     """Usernames between the ``@`` and ``/`` of a token that holds none of the public e-mail addresses."""
 
-    def spell(token: str) -> list[tuple[str, int]]:
-        return [(f"username:{piece[0]}", piece.start()) for piece in re.finditer("[^@/]+", token)]
+    def as_range(piece: Column, offset: Column) -> Column:
+        start = F.col("start_pos") + offset
+        fields = start.alias("start_pos"), (start + F.length(piece)).alias("end_pos"), piece.alias("matched")
+        return F.when(F.array_contains("listed", term("username", piece)), F.struct(*fields))
 
-    def as_range(piece: Column) -> Column:
-        name, start = F.substr(piece.term, F.lit(len("username:") + 1)), F.col("start_pos") + piece.start
-        return F.struct(start.alias("start_pos"), (start + F.length(name)).alias("end_pos"), name.alias("matched"))
-
-    address = F.regexp_extract("matched", CORE.pattern, 0)
+    address, pieces = _core(F.col("matched")), F.split("matched", "[@/]")
+    after_marks = F.transform(F.split("matched", ""), lambda char, place: F.when(char.isin("@", "/"), place + 1))
+    offsets = F.array_prepend(F.array_compact(after_marks), 0)
+    piece_terms = F.transform(F.array_distinct(pieces), lambda piece: term("username", piece))
     return Rule(
-        [Terms(spell, "[@/]")],
-        F.when(address.rlike("[@/]") & ~has_listed("allow_email"), 0.7),
+        [Tokens(".[@/]|[@/].")],
+        F.when(has_listed("username") & address.rlike("[@/]") & ~has_listed("allow_email"), 0.7),
         lists=["usernames", "settings"],
-        look_up=dictionaries.contained_terms("allow_email", address),
-        parts=F.transform(F.filter("terms", lambda piece: F.array_contains("listed", piece.term)), as_range),
+        look_up=F.concat(piece_terms, dictionaries.contained_terms("allow_email", address)),
+        parts=F.when(has_listed("username"), F.array_compact(F.zip_with(pieces, offsets, as_range))),
     )
 
 
@@ -212,7 +217,7 @@ def detect_embedded_usernames(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_number_rule(dictionaries: Dictionaries) -> Rule:
     """Tokens that hold a campus id, even as part of an e-mail or web address."""
-    core = F.regexp_extract("matched", CORE.pattern, 0)
+    core = _core(F.col("matched"))
     return Rule([Tokens(r"[a-zA-Z]{2}\.[0-9]")], F.when(core.rlike(NAME_NUMBER), 0.5))
 
 
@@ -227,7 +232,7 @@ def social_handle_rule(dictionaries: Dictionaries) -> Rule:
     """The first token with a leading ``@`` shortly after the name of a network."""
 
     def awaits_handle(waiting: Column, token: Column) -> Column:
-        names_network = F.lower(F.regexp_extract(token, CORE.pattern, 0)).isin(*SOCIAL_NETWORKS)
+        names_network = F.lower(_core(token)).isin(*SOCIAL_NETWORKS)
         return names_network | (waiting & ~token.startswith("@"))
 
     return Rule([Tokens("^@", before=HANDLE_REACH)], F.when(F.aggregate("before", F.lit(False), awaits_handle), 0.7))
@@ -242,7 +247,8 @@ def detect_social_handles(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_name_rule(dictionaries: Dictionaries) -> Rule:
     """Runs of two or more tokens that spell an account holder's name, in any case."""
-    return Rule([Phrases("name", str.lower, min_tokens=2)], F.when(has_listed("name"), 0.85), lists=["full_names"])
+    names = Phrases("name", F.lower, min_tokens=2)
+    return Rule([names], F.when(has_listed("name"), 0.85), lists=["full_names"], look_up=F.array(names.term))
 
 
 def detect_account_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,26 +262,38 @@ def detect_account_names(spark: SparkSession, folder: str) -> DataFrame:
 
 # Projects and client companies
 
+# So many leading characters make up the shape of the project codes of one length.
+SHAPE_LENGTH = 8
+
 
 def project_code_rule(dictionaries: Dictionaries) -> Rule:
     """Tokens that contain a project code, as listed or wholly in lower case.
 
-    Containment becomes an equi-join: every part of a token that has the length and the last
-    character of some code is looked up. Only one row per length of code is collected.
+    Containment becomes an equi-join: every part of a token that has the length and the shape of some codes is looked
+    up. A shape tells which characters occur at each place. Only one row per length of code is collected.
     """
+    places = (F.collect_set(F.substring("code", place + 1, 1)) for place in range(SHAPE_LENGTH))
     shapes = (
         dictionaries.project_codes.select(F.explode(F.array("entry", F.lower("entry"))).alias("code"))
         .groupBy(F.length("code"))
-        .agg(F.concat_ws("", F.collect_set(F.right("code", F.lit(1)))))
+        .agg(F.array(*places))
         .collect()
     )
-    forms = [re.compile(f"(?s)(?=(.{{{size - 1}}}[{re.escape(endings)}]))") for size, endings in shapes]
 
-    def spell(token: str) -> list[tuple[str, int]]:
-        return [(f"project:{part}", 0) for form in forms for part in set(form.findall(token))]
+    def form(size: int, shape: list[list[str]]) -> tuple[str, str]:
+        classes = ("".join(rf"\x{{{ord(char):x}}}" for char in sorted(chars)) for chars in shape[:size])
+        return f"[{']['.join(classes)}]", f"(?s).{{{max(size - SHAPE_LENGTH, 0)}}}"
 
-    any_ending = "|".join({rf"\x{{{ord(ending):x}}}" for _, endings in shapes for ending in endings})
-    return Rule([Terms(spell, any_ending)], F.when(has_listed("project"), 0.7), lists=["project_codes"])
+    forms = [form(*shape) for shape in sorted(shapes)]
+    shaped = Tokens("|".join(leading for leading, _ in forms))
+    found = (F.regexp_extract_all("matched", F.lit(f"(?=({leading}{rest}))")) for leading, rest in forms)
+    parts = F.array(*map(F.array_distinct, found))
+    return Rule(
+        [shaped] if forms else [],
+        F.when(has_listed("project"), 0.7),
+        lists=["project_codes"],
+        look_up=F.transform(F.flatten(parts), lambda part: term("project", part)) if forms else None,
+    )
 
 
 def detect_project_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,14 +307,17 @@ def detect_project_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_name_rule(dictionaries: Dictionaries) -> Rule:
     """Listed companies in any case and punctuation. A name that breaks off at its legal suffix scores less."""
-    ignored = re.compile(IGNORED_IN_COMPANIES)
-    following = F.lower(F.regexp_replace(F.get("after", 0), IGNORED_IN_COMPANIES, ""))
-    in_place_of_suffix = F.when(following.isin(*LEGAL_SUFFIXES), following).otherwise(NO_SUFFIX)
+
+    def form(token: Column) -> Column:
+        return F.lower(F.regexp_replace(token, IGNORED_IN_COMPANIES, ""))
+
+    names, following = Phrases("company", form, after=1), form(F.get("after", 0))
+    in_full, in_place_of_suffix = names.term, F.when(following.isin(*LEGAL_SUFFIXES), following).otherwise(NO_SUFFIX)
     return Rule(
-        [Phrases("company", lambda token: ignored.sub("", token).lower(), after=1)],
+        [names],
         F.when(has_listed("company"), 0.9).when(has_listed("short_company"), 0.8),
         lists=["companies"],
-        look_up=F.array(F.concat(F.lit("short_"), F.get("terms", 0).term, F.lit(" "), in_place_of_suffix)),
+        look_up=F.array(in_full, F.concat(F.lit("short_"), in_full, F.lit(" "), in_place_of_suffix)),
     )
 
 
@@ -312,8 +333,8 @@ def detect_company_names(spark: SparkSession, folder: str) -> DataFrame:
 def company_suffix_rule(dictionaries: Dictionaries) -> Rule:
     """A legal suffix with the title-case words and the punctuation that lead up to it."""
 
-    def may_be_in_name(token: str) -> bool:
-        return token.istitle() or (not token.isalnum() and all(unicodedata.category(char)[0] == "P" for char in token))
+    def may_be_in_name(token: Column) -> Column:
+        return is_title_case(token) | ~token.rlike(NOT_PUNCTUATION)
 
     suffixes = Tokens(rf"^(?i:{'|'.join(LEGAL_SUFFIXES)})\.*$", extend_left=may_be_in_name, covered=True)
     words = F.filter("covered", lambda token: token.rlike(NOT_PUNCTUATION))
@@ -980,15 +1001,15 @@ class Analyzer:
         candidates = find_candidates(
             docs,
             {detector.name: rules[detector.name].searches for detector in reporting},
-            lexicon.sieve if lexicon else None,
+            lexicon.searched if lexicon else None,
             inner=dict.fromkeys(openers, {detector.name: rules[detector.name].searches for detector in consulted}),
         )
         cues = {name: rule.cues for name, rule in rules.items() if rule.cues}
         unless_cued = {side: F.when(~F.col("search").isin(*cues), F.col(side)) for side in ("before", "after")}
         candidates = candidates.withColumns({"cue": _first_cue(cues, self._inflected_cues), **unless_cued})
         if lexicon:
-            further = _chosen_by("search", {name: rule.look_up for name, rule in rules.items()}, F.array())
-            terms = F.concat(F.coalesce("terms.term", F.array()), further)
+            no_terms = F.array().cast("array<string>")
+            terms = _chosen_by("search", {name: rule.look_up for name, rule in rules.items()}, no_terms)
             candidates = lexicon.look_up(candidates, ["doc_id", *SITE_FIELDS, "inside"], terms)
         else:
             candidates = candidates.distinct()

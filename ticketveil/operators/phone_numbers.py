@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
-from ticketveil.functions.offsets import Matches, Pattern, find_candidates
+from ticketveil.functions.candidates import Matches, find_candidates
+from ticketveil.functions.offsets import Pattern
 from ticketveil.functions.skew import join_skewed
 from ticketveil.operators.detection import CLOCK_TIME, EPOCH_SECONDS, IPV4, PHONE_SCORE
 from ticketveil.sources.dictionaries import Dictionaries, has_listed

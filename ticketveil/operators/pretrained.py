@@ -8,7 +8,7 @@ windows that cover it whole, and the windows are spread over the cluster, so a l
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,6 @@ MODEL_LABELS = {
 # The model is broadcast, so its size is checked first.
 MAX_MODEL_BYTES = 1 << 30
 
-# For each text of a batch, its (start_pos, end_pos, entity_type, score) spans.
-Model = Callable[[list[str]], Iterable[list[tuple[int, int, str, float]]]]
-
 
 class NameRecognizer:
     """An exported model, to run alone or as an analyzer's tagger. Executors need onnxruntime and tokenizers.
@@ -49,7 +46,7 @@ class NameRecognizer:
     def __init__(self, spark: SparkSession, model_folder: str, step: int = 384, margin: int = 60):
         network = spark.read.format("binaryFile").load(f"{model_folder}/model.onnx")
         if network.select("length").first().length > MAX_MODEL_BYTES:
-            raise ValueError(f"{model_folder}/model.onnx is too large to broadcast; use run_model instead")
+            raise ValueError(f"{model_folder}/model.onnx is too large to broadcast; pass its findings as model_spans")
         self._network = spark.sparkContext.broadcast(bytes(network.select("content").first().content))
         self._tokenizer = spark.read.text(f"{model_folder}/tokenizer.json", wholetext=True).first().value
         tags = json.loads(spark.read.text(f"{model_folder}/config.json", wholetext=True).first().value)["id2label"]
@@ -149,16 +146,3 @@ def pretrained_name_recognition(spark: SparkSession, folder: str, model_folder:
     tickets = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
     docs = spread(tickets, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
     return with_matched(NameRecognizer(spark, model_folder).spans(docs), docs)
-
-
-def run_model(docs: DataFrame, load: Callable[[], Model], name: str) -> DataFrame:
-    """The spans that a model of any other kind finds in ``docs``, as ``model_spans``. Each task calls ``load`` once."""
-    span = pa.struct(dict(start_pos=pa.int32(), end_pos=pa.int32(), entity_type=pa.string(), score=pa.float64()))
-
-    @F.arrow_udf("array<struct<start_pos: int, end_pos: int, entity_type: string, score: double>>")
-    def recognize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load()
-        for texts in batches:
-            yield pa.array(list(model(texts.to_pylist())), pa.list_(span))
-
-    return docs.dropna(subset="text").select("doc_id", F.inline(recognize("text")), F.lit(name).alias("model"))

@@ -8,17 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketveil import schemas
+from ticketveil.functions.candidates import find_candidates
 from ticketveil.functions.containment import containment_join
-from ticketveil.functions.offsets import find_candidates
 from ticketveil.functions.skew import join_skewed
 from ticketveil.functions.text import ALPHANUMERIC, NOT_BLANK, excerpts
 from ticketveil.operators.detection import (
+    KNOWN_USERNAMES,
     URL_HOST,
     USERNAME_CUES,
     Analyzer,
     analyze_tickets,
     detect_urls,
-    known_username_rule,
 )
 from ticketveil.operators.spans import settle, with_matched
 from ticketveil.schemas import ANONYMIZED_TYPES
@@ -257,11 +257,10 @@ def screen_wordlike_usernames(spark: SparkSession, folder: str) -> DataFrame:
     accounts = spark.read.schema(schemas.USER_ACCOUNTS).parquet(f"{folder}/user_accounts.parquet")
     docs, dictionaries = spread(tickets.select("doc_id", "text"), "doc_id"), Dictionaries(user_accounts=accounts)
 
-    searches = {"usernames": known_username_rule(dictionaries).searches}
     is_cued = F.lower(F.get("before", 0)).isin(*USERNAME_CUES)
     uses = (
-        find_candidates(docs, searches, dictionaries.lexicon(["usernames"]).sieve)
-        .select(F.get("terms", 0).term.alias("term"), "doc_id", "start_pos", is_cued.alias("is_cued"))
+        find_candidates(docs, {"usernames": [KNOWN_USERNAMES]}, dictionaries.lexicon(["usernames"]).searched)
+        .select(KNOWN_USERNAMES.term.alias("term"), "doc_id", "start_pos", is_cued.alias("is_cued"))
         .distinct()
         .groupBy("term", "doc_id")
         .agg(F.count("*").alias("occurrences"), F.count_if("is_cued").alias("cued"))

@@ -9,7 +9,6 @@ from importlib import resources
 from pathlib import Path
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +48,6 @@ NO_SUFFIX = "-"
 # Company words and tokens are compared without these characters, in lower case.
 IGNORED_IN_COMPANIES = "[^A-Za-z0-9]+"
 
-# The sieve grows with the lexicon up to 32 MiB. Beyond that it only lets more candidates through.
-MAX_SIEVE_WORDS = 1 << 22
-
 # In a join by shuffle, the mentions of one term are spread over this many keys.
 LOOKUP_SALTS = 4096
 
@@ -72,14 +68,13 @@ class Lexicon(NamedTuple):
     Attributes:
         terms: One distinct ``entry`` per row, written ``kind:term``, with single spaces between a phrase's words.
         fits_broadcast: Whether the table was measured to be small enough to broadcast.
-        sieve: A bitmap of the checksums of all entries and their leading words. Nearly no token of a
-            ticket is listed; the sieve lets tasks skip those, so that few reach the join, which alone decides.
+        searched: Those of the terms that are sought in the texts: all but the word lists'. None if there are none.
         gram_index: The index of the long lists among ``CONTAINED_KINDS``, if there are any.
     """
 
     terms: DataFrame
     fits_broadcast: bool
-    sieve: np.ndarray
+    searched: DataFrame | None
     gram_index: GramIndex | None = None
 
     def look_up(self, rows: DataFrame, key: Sequence[str], terms: Column) -> DataFrame:
@@ -272,39 +267,23 @@ class Dictionaries:
         """
         wanted = frozenset(names)
         if wanted not in self._lexicons:
-            tables, size, sieve = [], 0, np.zeros(1, np.int64)
+            tables, size, terms = [], 0, None
             if searched := sorted(wanted - {"settings", "vocabulary"}):
-                terms, size, sieve = self._sieved_terms(searched)
+                terms, size = self._measured_terms(searched)
                 tables.append(terms)
-            # No search looks for the entries of word lists, so they need no place in the sieve.
             if len(searched) < len(wanted):
                 tables.append(self._looked_up.select(F.concat_ws(":", "kind", "entry").alias("entry")).distinct())
                 size += sum(row.bytes for row in self._measures)
             index = self._gram_index if "settings" in wanted else None
-            self._lexicons[wanted] = Lexicon(reduce(DataFrame.union, tables), size <= BROADCAST_BYTES, sieve, index)
+            self._lexicons[wanted] = Lexicon(reduce(DataFrame.union, tables), size <= BROADCAST_BYTES, terms, index)
         return self._lexicons[wanted]
 
-    def _sieved_terms(self, names: Sequence[str]) -> tuple[DataFrame, int, np.ndarray]:
-        """The distinct terms of some lists, their size in bytes and their sieve."""
+    def _measured_terms(self, names: Sequence[str]) -> tuple[DataFrame, int]:
+        """The distinct terms of some lists, and their size in bytes."""
         spellings = reduce(DataFrame.union, map(self._terms, names)).toDF("entry")
         ensure_checkpoint_dir(spellings.sparkSession)
         terms = spellings.distinct().checkpoint()
-
-        leading_words = F.call_function("substring_index", "entry", F.lit(" "), F.col("pos") + 1)
-        slot = (F.crc32(leading_words.cast("binary")) % (MAX_SIEVE_WORDS * 64)).cast("int")
-        summary = (
-            terms.select("entry", F.posexplode(F.split("entry", " ")))
-            .groupBy(F.shiftright(slot, 6).alias("word"))
-            .agg(
-                F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)).alias("bits"),
-                F.sum(F.when(F.col("pos") == 0, F.octet_length("entry") + BYTES_PER_ROW).otherwise(0)).alias("bytes"),
-            )
-            .toArrow()
-        )
-        # Sizes are powers of two, so a smaller sieve is the largest one folded over itself.
-        sieve = np.zeros(min(MAX_SIEVE_WORDS, 2 << len(summary).bit_length()), np.int64)
-        np.bitwise_or.at(sieve, summary["word"].to_numpy() % len(sieve), summary["bits"].to_numpy())
-        return terms, int(summary["bytes"].to_numpy().sum()), sieve
+        return terms, terms.agg(F.sum(F.octet_length("entry") + BYTES_PER_ROW)).first()[0] or 0
 
 
 def english_words(spark: SparkSession) -> DataFrame:
