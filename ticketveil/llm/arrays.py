@@ -1,6 +1,7 @@
 """Array routines that the jobs' tasks share: the words of many texts at once, their hashes, and packed columns."""
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,21 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = 1 << 18) -> Iterator[s
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task end by handing its freed memory back to the system, as far as the C library can.
+
+    Spark reuses its Python workers, which would otherwise hold on to their peak through all later jobs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+    return run
+
+
 def block_layout(volume: int, block_bytes: int, least_tasks: int) -> tuple[int, int]:
     """The number of blocks for so many bytes, and of the tasks that each take equally many of them in turn."""
     tasks = max(least_tasks, -(-volume // TASK_BYTES))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ticketveil.llm.arrays import bounds_of, pack, ranks_within, slices
+from ticketveil.llm.arrays import bounds_of, pack, ranks_within, releasing_memory, slices
 from ticketveil.sources.storage import spread
 
 # Larger vocabulary files are refused, since their content is broadcast.
@@ -129,9 +129,9 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return windows, offsets
 
 
-def _fit_apart(pieces: pa.RecordBatch, window: int, epochs: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit_apart(pieces: pa.Table, window: int, epochs: int) -> tuple[np.ndarray, np.ndarray]:
     """Deal the pieces of each ``doc_id`` in turn to so many pools, and fit each pool into windows of its own."""
-    ids = pieces["doc_id"].dictionary_encode("encode").indices.to_numpy()
+    ids = pieces["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
     turns, windows, offsets = np.zeros((3, len(pieces)), np.int64)
     turns[np.argsort(ids, kind="stable")] = ranks_within(np.unique(ids, return_counts=True)[1]) % epochs
     for turn in range(epochs):
@@ -196,32 +196,32 @@ def pack_sequences(
             )
             next_entry += len(rows)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
         pool = []
         for pieces in batches:
             is_full = pieces["length"].to_numpy() == window
-            full = pieces.filter(is_full)
+            full = pa.Table.from_batches([pieces.filter(is_full)])
             yield full, np.arange(len(full)), np.zeros(len(full), np.int64)
             if sum(map(len, pool)) >= pool_size:
-                remainders, pool = pa.concat_batches(pool), []
+                remainders, pool = pa.Table.from_batches(pool), []
                 yield remainders, *_fit_apart(remainders, window, epochs)
             pool.append(pieces.filter(~is_full))
         if pool:
-            remainders = pa.concat_batches(pool)
+            remainders = pa.Table.from_batches(pool)
             yield remainders, *_fit_apart(remainders, window, epochs)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = first_id = TaskContext.get().partitionId() << 33
         for pieces, windows, offsets in place(cut(batches, first_id)):
             numbered = pieces.append_column("sequence_id", pa.array(next_sequence + windows))
-            yield numbered.append_column("offset", pa.array(offsets))
+            yield from numbered.append_column("offset", pa.array(offsets)).to_batches()
             next_sequence += int(windows.max(initial=-1)) + 1
 
     n_rows, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     pools = texts.coalesce(max(1, n_rows // MIN_POOL, n_bytes // MIN_POOL_BYTES))
     ordered = pools if in_order else pools.sortWithinPartitions(F.xxhash64("doc_id"), "text")
-    return ordered.mapInArrow(pack_partition, PIECES)
+    return ordered.mapInArrow(releasing_memory(pack_partition), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
