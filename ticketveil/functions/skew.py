@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +36,15 @@ def join_skewed(
     """
     spark = rows.sparkSession
     tasks = task_count(spark)
-    largest = rows.rollup(key).count().orderBy(F.desc("count")).take(tasks + 1)
-    share = max(MIN_SHARE, largest[0]["count"] // tasks + 1 if largest else 0)
-    parts = [(value, -(-count // share)) for value, count in largest if value is not None and count > share]
-    if not parts:
+    largest = rows.rollup(key).count().orderBy(F.desc("count")).limit(tasks + 1).toArrow()
+    share = max(MIN_SHARE, int(largest["count"].to_numpy().max(initial=0)) // tasks + 1)
+    largest = largest.filter(largest["count"].to_numpy() > share).drop_null()
+    if not len(largest):
         return rows.join(table, key, how)
 
-    frequent = F.broadcast(spark.createDataFrame(parts, rows.select(key, F.lit(1).alias("_parts")).schema))
+    # A table made from a Python list would start a second pool of Python workers on every executor.
+    parts = pa.table({key: largest[key], "_parts": pa.array(-(-largest["count"].to_numpy() // share), pa.int32())})
+    frequent = F.broadcast(spark.createDataFrame(parts))
     part_count = F.coalesce("_parts", F.lit(1))
     salt = F.pmod(F.hash(*rows.drop(*payload).columns), part_count)
     salted = rows.join(frequent, key, "left").withColumn("_salt", salt)
