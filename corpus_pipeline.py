@@ -7,9 +7,10 @@ an empty output. Ties and very long texts are handled as each operator describes
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketveil.functions.skew import first_per_key, without_keys
 from ticketveil.llm.language_id import predicted_language, train_language_identifier
 from ticketveil.llm.mixing import mix_sources, repeating_weights
 from ticketveil.llm.near_duplicates import jaccard_components
@@ -26,7 +27,7 @@ MAX_EPOCHS = 2
 
 def _other_columns() -> Column:
     """All of a row but its text, as JSON. Of rows that tie in all else, the one in which this is greatest stays."""
-    return F.to_json(F.struct("*").dropFields("text")).alias("others")
+    return F.to_json(F.col("row").dropFields("text")).desc()
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,14 +58,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts link with nothing and stay. Rows without ``doc_id`` go, and of rows that share one, the row
     with the greatest text stays; further ties are settled by :func:`_other_columns`.
     """
-    firsts = jaccard_components(docs, width=5, percent=80).where(F.col("doc_id") == F.col("component_id"))
-    return (
-        docs.select("doc_id", F.struct("*").alias("row"), _other_columns())
-        .join(firsts, "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max_by("row", F.struct("row.text", "others")).alias("row"))
-        .select("row.*")
-    )
+    docs = first_per_key(docs, "doc_id", F.desc("row.text"), _other_columns())
+    copies = jaccard_components(docs, width=5, percent=80).where(F.col("doc_id") != F.col("component_id"))
+    return without_keys(docs, copies, "doc_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +71,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Ties among those go to the last source and the first text, and are then settled by :func:`_other_columns`.
     """
     mixture = mix_sources(spread(docs, "doc_id"), repeating_weights(5, 2, 1), volume=1.5, max_epochs=MAX_EPOCHS)
-    longest_first = F.length("row.text").desc(), F.desc("row.source"), "row.text", F.desc("others")
+    longest_first = F.length("row.text").desc(), F.desc("row.source"), F.asc("row.text"), _other_columns()
     return (
-        docs.select("doc_id", F.struct("*").alias("row"), _other_columns())
-        .withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*longest_first)))
-        .where(F.col("place") == 1)
+        first_per_key(docs, "doc_id", *longest_first)
+        .select("doc_id", F.struct("*").alias("row"))
         .join(mixture.draws, "doc_id")
         .repartitionById(min(mixture.shards, task_count(spark)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "position")
