@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import json
 import os
 import random
 import time
@@ -75,6 +76,48 @@ def test_annotation_files_are_taken_in_or_set_aside(spark, help_desk, deliver):
     assert ("_ödd 2.json", None, "invalid_json") in rows(spark.read.parquet(f"{output}/rejected").drop("batch"))
 
 
+def annotation_file(label, entries):
+    return json.dumps({"annotations": [[f"tëxt {n}", {"entities": [[0, 4, label]]}] for n in range(entries)]})
+
+
+def test_large_annotation_files_are_streamed_once_across_a_restart(spark, monkeypatch, tmp_path):
+    def run():
+        drop_folders.start_annotation_intake(spark, str(drop), output, plain_files=True, portion_bytes=2000)
+
+    def parse_small(files):
+        assert rows(files.select("file_name")) == [("small.json",)]
+        return parse_entries(files)
+
+    drop, output, parse_entries = tmp_path / "drop", f"{tmp_path}/job", drop_folders.parse_entries
+    drop.mkdir()
+    (drop / "small.json").write_text(annotation_file("SSN", 2))
+    (drop / "large.json").write_text(annotation_file("USERNAME", 300))
+    # The damage is made up for the test.
+    (drop / "cut.json").write_text(annotation_file("ADDRESS", 300)[:-9])
+    monkeypatch.setattr(drop_folders, "parse_entries", parse_small)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(drop_folders, "commit_batch", commit_and_crash)
+        run()
+    run()
+
+    samples = spark.read.parquet(f"{output}/samples").dropna(subset="saved_at")
+    expected = [(name, n, f"tëxt {n}") for name, size in (("small.json", 2), ("large.json", 300)) for n in range(size)]
+    assert_same(samples.select("file_name", "entry_index", "text"), expected)
+    assert rows(spark.read.parquet(f"{output}/rejected").drop("batch")) == [("cut.json", None, "invalid_json")]
+    counts = committed_rows(spark, f"{output}/label_counts", drop_folders.LABEL_COUNTS)
+    assert_same(counts.drop("last_saved"), [("SSN", 2, 2, 1), ("USERNAME", 300, 300, 1)])
+
+
+def test_two_versions_of_an_annotation_file_count_twice_in_one_batch_too(spark, tmp_path):
+    (drop := tmp_path / "drop").mkdir()
+    (drop / "a.json").write_text(annotation_file("SSN", 3))
+    Journal(spark, str(drop), f"{tmp_path}/job/deliveries").take_in()
+    os.utime(drop / "a.json", (0, 1_700_000_000))
+    drop_folders.start_annotation_intake(spark, str(drop), f"{tmp_path}/job", plain_files=True)
+    counts = committed_rows(spark, f"{tmp_path}/job/label_counts", drop_folders.LABEL_COUNTS)
+    assert_same(counts.drop("last_saved"), [("SSN", 6, 6, 2)])
+
+
 def test_plain_files_can_be_dropped(spark, analyzer, tmp_path):
     (tmp_path / "drop" / "a b").mkdir(parents=True)
     # The number and the corrupt byte are made up for the test.

@@ -118,12 +118,13 @@ def parse_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse_large_files(files: DataFrame, folder: str, portion_bytes: int) -> DataFrame:
-    """What :func:`parse_entries` gives, for files that no task ever holds whole.
+def parse_large_files(files: DataFrame, folder: str, portion_bytes: int) -> DataFrame:
+    """What :func:`parse_entries` gives, for files that no task ever holds whole. Each ``path`` must come once.
 
     Each portion of an array is parsed as a small file of its own. In the rest of the file, each array is replaced by
     one entry whose text is its number. Parsing that tells which array holds the annotations, if any does.
     """
+    ensure_checkpoint_dir(files.sparkSession)
     portions = read_portions(files, folder, '["%d", {"entities": []}]', portion_bytes)
     is_rest, problem = F.isnull("array"), F.col("problem")
     content = F.when(is_rest, F.col("json")).otherwise(F.concat(F.lit('{"annotations": '), "json", F.lit("}")))
@@ -154,7 +155,7 @@ def read_entries(spark: SparkSession, pattern: str, portion_bytes: int = PORTION
     files, folder = list_matching(spark, pattern)
     small, large = (files.where((F.col("size") > portion_bytes) == is_large) for is_large in (False, True))
     entries = parse_entries(read_texts(small.select("path"), folder).drop("problem").toDF("file_name", "content"))
-    return entries if large.isEmpty() else entries.unionByName(_parse_large_files(large, folder, portion_bytes))
+    return entries if large.isEmpty() else entries.unionByName(parse_large_files(large, folder, portion_bytes))
 
 
 def read_annotation_files(spark: SparkSession, pattern: str, rejected_folder: str) -> DataFrame:

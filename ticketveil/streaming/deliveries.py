@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,15 +63,18 @@ class Journal:
         self._digests: dict[int, int] = {}
         self._end = self._announce()
 
-    def stream(self, batch_bytes: int, keep_polling: bool) -> DataFrame:
+    def stream(self, batch_bytes: int, keep_polling: bool, text_bytes: int | None = None) -> DataFrame:
         """The ``DELIVERIES``, of which those in a batch begin within ``batch_bytes``. An unreadable one has no text.
 
         With ``keep_polling`` every trigger runs a batch, if need be an empty one, after which to :meth:`take_in`.
+        With ``text_bytes`` a larger file is not opened. A further column marks it as ``unread``, for the job to stream.
         """
         if batch_bytes < 1:
             raise ValueError("batch_bytes must be positive")
         self._spark.dataSource.register(DeliverySource)
         options = {"folder": self._drop_folder, "journal": self._table, "tasks": task_count(self._spark)}
+        if text_bytes is not None:
+            options["maxTextBytes"] = text_bytes
         reader = self._spark.readStream.format(DeliverySource.name())
         return reader.options(maxBytesPerTrigger=batch_bytes, keepPolling=keep_polling, **options).load()
 
@@ -140,7 +144,7 @@ class DeliverySource(DataSource):
         return "ticketveil_deliveries"
 
     def schema(self) -> str:
-        return DELIVERIES
+        return f"{DELIVERIES}, unread boolean" if "maxTextBytes" in self.options else DELIVERIES
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
         return _DeliveryReader(
@@ -149,6 +153,7 @@ class DeliverySource(DataSource):
             int(self.options["maxBytesPerTrigger"]),
             int(self.options["tasks"]),
             self.options["keepPolling"] == "true",
+            int(self.options["maxTextBytes"]) if "maxTextBytes" in self.options else None,
         )
 
 
@@ -174,6 +179,7 @@ class _DeliveryReader(DataSourceStreamReader):
     batch_bytes: int
     tasks: int
     keep_polling: bool
+    text_bytes: int | None
 
     def _record(self, name: str) -> dict | None:
         system, root = connect(self.journal)
@@ -213,6 +219,14 @@ class _DeliveryReader(DataSourceStreamReader):
         system, root = connect(self.journal)
         in_range = (ds.field("position") >= partition.start) & (ds.field("position") < partition.end)
         listed = ds.dataset(f"{root}/{partition.folder}", filesystem=system).to_batches(filter=in_range)
-        for files in with_texts(self.folder, listed):
-            modified_at = files["modified_ns"].cast(pa.timestamp("ns")).cast(pa.timestamp("us", "UTC"), safe=False)
-            yield files.select(["doc_id", "path", "text"]).add_column(2, "modified_at", modified_at)
+        for files in listed:
+            is_large = pc.greater(files["size"], pa.scalar(self.text_bytes, pa.int64())).fill_null(False)
+            for small in with_texts(self.folder, [files.filter(pc.invert(is_large))]):
+                yield self._deliveries(small, unread=False)
+            if len(large := files.filter(is_large)):
+                yield self._deliveries(large.append_column("text", pa.nulls(len(large), pa.string())), unread=True)
+
+    def _deliveries(self, files: pa.RecordBatch, unread: bool) -> pa.RecordBatch:
+        modified_at = files["modified_ns"].cast(pa.timestamp("ns")).cast(pa.timestamp("us", "UTC"), safe=False)
+        rows = files.select(["doc_id", "path", "text"]).add_column(2, "modified_at", modified_at)
+        return rows if self.text_bytes is None else rows.append_column("unread", pa.repeat(unread, len(rows)))

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketveil import schemas
+from ticketveil.functions.skew import join_skewed
 from ticketveil.operators.detection import Analyzer
-from ticketveil.plans.annotations import parse_entries
+from ticketveil.plans.annotations import parse_entries, parse_large_files
 from ticketveil.plans.anonymization import OUTPUT_NAME, anonymize
 from ticketveil.schemas import ANONYMIZED_TYPES
+from ticketveil.sources.json_portions import PORTION_BYTES
 from ticketveil.sources.storage import commit_batch, committed_rows
 from ticketveil.streaming.deliveries import DELIVERIES, Journal
 
@@ -54,12 +56,18 @@ BatchJob = Callable[[DataFrame, int], None]
 
 
 def _watch_files(
-    spark: SparkSession, drop_folder: str, output_folder: str, job: BatchJob, interval: str | None, batch_bytes: int
+    spark: SparkSession,
+    drop_folder: str,
+    output_folder: str,
+    job: BatchJob,
+    interval: str | None,
+    batch_bytes: int,
+    text_bytes: int | None = None,
 ) -> StreamingQuery:
     """Give ``job`` each new version of a plain file: ``doc_id``, ``path``, ``modified_at`` and ``text``.
 
     Without an interval, this returns when the stream has ended. Spark's own trigger for catching up would give a
-    source that is written in Python a single batch.
+    source that is written in Python a single batch. For ``text_bytes``, see :meth:`Journal.stream`.
     """
     journal = Journal(spark, drop_folder, f"{output_folder}/deliveries")
     journal.take_in()
@@ -71,7 +79,7 @@ def _watch_files(
             journal.take_in()
 
     query = (
-        journal.stream(batch_bytes, keep_polling=bool(interval))
+        journal.stream(batch_bytes, keep_polling=bool(interval), text_bytes=text_bytes)
         .writeStream.foreachBatch(run_and_poll)
         .option("checkpointLocation", f"{output_folder}/checkpoint")
         .trigger(processingTime=interval or "0 seconds")
@@ -237,6 +245,17 @@ def add_up_labels(counts: DataFrame) -> DataFrame:
     return counts.groupBy("label").agg(*totals, F.max("last_saved").alias("last_saved"))
 
 
+def _parse_deliveries(files: DataFrame, drop_folder: str, portion_bytes: int) -> DataFrame:
+    """The entries of delivered annotation files. Those that came ``unread`` are streamed, once for all versions."""
+    version = F.col("path").alias("file_name"), F.col("modified_at").alias("saved_at")
+    entries = parse_entries(files.where(~F.col("unread")).select(*version, F.col("text").alias("content")))
+    large = files.where(F.col("unread"))
+    if not large.count():
+        return entries
+    streamed = parse_large_files(large.select("path").distinct(), drop_folder, portion_bytes)
+    return entries.unionByName(join_skewed(streamed, large.select(*version), "file_name", payload=["text", "entities"]))
+
+
 def start_annotation_intake(
     spark: SparkSession,
     drop_folder: str,
@@ -244,21 +263,22 @@ def start_annotation_intake(
     plain_files: bool = False,
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    portion_bytes: int = PORTION_BYTES,
 ) -> StreamingQuery:
     """Append good entries to the table ``samples`` and bad ones to ``rejected``, and keep ``label_counts`` current.
 
     Each batch stores what it adds to the counts; see :func:`add_up_labels`. A plain file that is saved again
-    is a new delivery, whose samples are told from the earlier ones by ``saved_at``.
+    is a new delivery, whose samples are told from the earlier ones by ``saved_at``. It may have any size: above
+    ``portion_bytes`` it is streamed, and many tasks parse portions of that size.
     """
 
-    def take_in_batch(files: DataFrame, batch: int) -> None:
-        entries = parse_entries(files).persist()
-        entries.count()
+    def take_in_entries(entries: DataFrame, batch: int) -> None:
+        entries.persist().count()
         samples = entries.where(F.col("problem").isNull()).drop("problem")
         rejected = entries.where(F.col("problem").isNotNull()).select("file_name", "entry_index", "problem")
         per_file = (
             samples.select("file_name", "saved_at", "entry_index", F.explode("entities.label").alias("label"))
-            .groupBy("file_name", "label")
+            .groupBy("file_name", "saved_at", "label")
             .agg(
                 F.count("*").alias("entities"),
                 F.count_distinct("entry_index").alias("samples"),
@@ -271,10 +291,14 @@ def start_annotation_intake(
         commit_batch(add_up_labels(per_file), f"{output_folder}/label_counts", batch, merge=add_up_labels)
         entries.unpersist()
 
+    def take_in_records(files: DataFrame, batch: int) -> None:
+        take_in_entries(parse_entries(files), batch)
+
     def take_in_files(files: DataFrame, batch: int) -> None:
-        take_in_batch(files.drop("doc_id").toDF("file_name", "saved_at", "content"), batch)
+        take_in_entries(_parse_deliveries(files.persist(), drop_folder, portion_bytes), batch)
+        files.unpersist()
 
     if plain_files:
-        return _watch_files(spark, drop_folder, output_folder, take_in_files, interval, batch_bytes)
+        return _watch_files(spark, drop_folder, output_folder, take_in_files, interval, batch_bytes, portion_bytes)
     records = _records(spark, drop_folder, schemas.ANNOTATION_FILES, batch_bytes)
-    return _watch_records(records, "file_name", output_folder, take_in_batch, interval)
+    return _watch_records(records, "file_name", output_folder, take_in_records, interval)
