@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, corrupted, documents, words
-from ticketveil.llm.periodic_runs import periodic_runs, summarize_runs
+from ticketveil.llm.periodic_runs import cut_repeats, list_runs, periodic_runs, summarize_runs
 
 
 def all_runs(text, min_length=12):
@@ -81,3 +82,25 @@ def test_very_long_texts_take_no_quadratic_time(spark):
         ([], refrain),
         ([(0, 560_000, 280_000)], refrain),
     ]
+
+
+def test_spans_and_shortened_texts_keep_the_layout(spark):
+    def spans(text):
+        found = list(re.finditer(r"\S+", text or "", re.ASCII))
+        for start, length, period in all_runs(text):
+            yield found[start].start(), found[start + period - 1].end(), found[start + length - 1].end(), length, period
+
+    def shortened(text):
+        dropped = {place for _, repeats, end, *_ in spans(text) for place in range(repeats, end)}
+        return text and "".join(character for place, character in enumerate(text) if place not in dropped)
+
+    generator, stuck = random.Random(3), " Dear all,\n\n" + "né 😀\n" * 9 + "\tBye\n"
+    pieces = [word + gap for word in ("é", "é", "é", "😀b") for gap in (" ", "\n", "\r\n\t")]
+    noise = ["".join(generator.choices(pieces, k=n)) for n in range(150)]
+    table = [*enumerate([*ODD_TEXTS, *noise, "a " * 3000]), (None, stuck), (1, stuck), (1, stuck)]
+    docs = documents(spark, table)
+    assert shortened(stuck) == " Dear all,\n\nné 😀\n\tBye\n"
+    assert_same(list_runs(docs), [(doc_id, *span) for doc_id, text in table for span in spans(text)])
+    assert_same(cut_repeats(docs).select("doc_id", "text"), [(doc_id, shortened(text)) for doc_id, text in table])
+    assert cut_repeats(docs).dtypes == docs.dtypes
+    assert rows(cut_repeats(docs.limit(0))) == rows(list_runs(docs.limit(0))) == []

@@ -21,10 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketveil.llm.arrays import bounds_of, slices
+from ticketveil.llm.arrays import Words, bounds_of, pack, slices
 
 RUN_FIELDS = ("start", "length", "period")
 RUNS = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
+SPAN_FIELDS = ("start_pos", "repeats_pos", "end_pos", "length", "period")
+LOCATED = f"spans array<struct<{', '.join(f'{name}: long' for name in SPAN_FIELDS)}>>, shortened string"
 
 
 def _repeated_suffixes(symbols: np.ndarray, min_depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +181,56 @@ def periodic_runs(text: Column, min_length: int = 12) -> Column:
     return analyze(F.make_valid_utf8(text))
 
 
+def _locate(texts: pa.Array, min_length: int) -> pa.Array:
+    """The runs of some texts as ``LOCATED``."""
+    runs, words = _analyze(texts, min_length).field("runs"), Words(texts)
+    owner = runs.value_parent_indices().to_numpy()
+    starts, lengths, periods = (field.to_numpy() for field in runs.flatten().flatten())
+    firsts = bounds_of(words.counts)[owner] + starts
+    edges = words.starts[firsts], words.ends[firsts + periods - 1], words.ends[firsts + lengths - 1]
+
+    characters_before = bounds_of(words.data & 0xC0 != 0x80)
+    offsets = [characters_before[edge] - characters_before[words.bounds[owner]] for edge in edges]
+    spans = pa.StructArray.from_arrays([*offsets, lengths, periods], SPAN_FIELDS)
+
+    entering, leaving = (np.bincount(edge, minlength=len(words.data)) for edge in edges[1:])
+    is_kept = np.cumsum(entering - leaving) == 0
+    is_kept[words.bounds[1:] - 1] = False
+    kept = pack(words.data[is_kept], bounds_of(is_kept)[words.bounds]).cast(pa.string())
+    columns = [pa.ListArray.from_arrays(runs.offsets, spans), pc.if_else(texts.is_valid(), kept, None)]
+    return pa.StructArray.from_arrays(columns, ["spans", "shortened"])
+
+
+def located_runs(text: Column, min_length: int = 12) -> Column:
+    """Where the runs of :func:`periodic_runs` lie in a text, and the text without their repeats but in its own layout.
+
+    A dropped word takes the white space before it along; all other white space stays, so a text without a run is
+    unchanged. Null has no spans and stays null. All other cases are as in :func:`periodic_runs`.
+
+    Returns:
+        A struct of the ``spans`` and the ``shortened`` text. A run reaches from ``start_pos`` to ``end_pos``, in code
+        points, and its first period ends at ``repeats_pos``. Its ``length`` and ``period`` count words.
+    """
+
+    @F.arrow_udf(LOCATED)
+    def locate(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_locate(texts[part], min_length) for part in slices(texts)])
+
+    return locate(F.make_valid_utf8(text))
+
+
+def list_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
+    """A row per run of each row: its ``doc_id`` and its span as in :func:`located_runs`. Other columns are ignored."""
+    found = docs.select("doc_id", F.inline_outer(located_runs(F.col("text"), min_length).spans))
+    # For a plain ``inline`` Spark may add a filter on the array, and then search each text twice.
+    return found.dropna(subset="start_pos")
+
+
+def cut_repeats(docs: DataFrame, min_length: int = 12) -> DataFrame:
+    """All rows with all their columns, and each ``text`` shortened as in :func:`located_runs`. Nothing is shuffled."""
+    return docs.withColumn("text", located_runs(F.col("text"), min_length).shortened)
+
+
 def summarize_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     """Per row its ``doc_id``, ``n_runs``, its longest run, and digests of all runs and of the collapsed text.
 
