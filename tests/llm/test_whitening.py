@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from ticketveil.llm import whitening
-from ticketveil.llm.whitening import fit_whitening, leading_eigenpairs, whiten_embeddings
+from ticketveil.llm.whitening import fit_whitening, leading_eigenpairs, load_projection, whiten_embeddings
 
 SPECTRA = {
     "spread": np.geomspace(1e6, 1e-3, 30),
@@ -90,3 +90,23 @@ def test_overlong_vectors_are_refused(spark, monkeypatch):
     monkeypatch.setattr(whitening, "MAX_DIMENSIONS", 2)
     with pytest.raises(ValueError, match="longer than 2"):
         fit_whitening(table(spark, [[1.0, 2.0, 3.0]]), F.col("embedding"), 1)
+
+
+@pytest.mark.parametrize("shape", [(3, 5), (0, 5), (0, 0)], ids=["usual", "no variance", "no rows"])
+def test_a_saved_projection_comes_back_exactly(spark, tmp_path, shape):
+    draw, folder = np.random.default_rng(1).random, f"{tmp_path}/model"
+    saved = whitening.Projection(draw(shape[1]), draw(), draw(shape[0]), draw(shape))
+    with pytest.raises(FileNotFoundError):
+        load_projection(spark, folder)
+    saved.save(spark, folder)
+    assert all(map(np.array_equal, vars(load_projection(spark, folder)).values(), vars(saved).values()))
+    with pytest.raises(FileExistsError):
+        saved.save(spark, folder)
+
+
+def test_drift_shows_a_shift_and_a_stretch_and_skips_odd_vectors(spark):
+    model = whitening.Projection(np.zeros(2), 5.0, np.array([4.0, 1.0]), np.eye(2))
+    moved = [[6.0 + x, y] for x in (-2.0, 2.0) for y in (-3.0, 3.0)]
+    odd = [None, [1.0], [1.0, None], [math.nan, 0.0]]
+    assert model.drift(table(spark, moved + moved[:1] * 9 + odd), F.col("embedding")) == pytest.approx((4, 3, 8))
+    assert model.drift(table(spark, odd), F.col("embedding")) == (0, 0, 0)

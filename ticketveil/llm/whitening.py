@@ -14,6 +14,7 @@ The matrix is first made tridiagonal. That keeps its eigenvalues, and makes the
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketveil.llm.arrays import bounds_of
-from ticketveil.sources.storage import scratch_folder
+from ticketveil.sources.storage import (
+    ensure_checkpoint_dir,
+    published,
+    publishing,
+    read_record,
+    scratch_folder,
+    write_record,
+)
 
 # Longer vectors are refused, since the covariance is solved in one place. At this length it takes 128 MiB.
 MAX_DIMENSIONS = 4096
@@ -142,18 +150,23 @@ def _moments(vectors: DataFrame, width: int, count: int) -> tuple[np.ndarray, np
     return mean, upper + np.triu(upper, 1).T
 
 
+class Drift(NamedTuple):
+    """For ``count`` whitened vectors, the largest entry of their mean, and of their covariance minus the identity."""
+
+    count: int
+    mean_error: float
+    identity_error: float
+
+
 @dataclass(frozen=True)
-class Whitening:
-    """A fitted whitening.
+class Projection:
+    """What it takes to whiten vectors, also later ones such as the queries for an index.
 
     Attributes:
-        fitted, count: Each distinct ``vector`` that it was fitted on, and their number.
-        mean, trace: Their mean, and the sum of their variances.
+        mean, trace: The mean of the vectors that it was fitted on, and the sum of their variances.
         variances, components: The leading eigenvalues of their covariance, falling, and the unit eigenvectors as rows.
     """
 
-    fitted: DataFrame
-    count: int
     mean: np.ndarray
     trace: float
     variances: np.ndarray
@@ -174,6 +187,50 @@ class Whitening:
 
         return project(vector)
 
+    def drift(self, rows: DataFrame, vector: Column) -> Drift:
+        """How far the distinct vectors of another table are from coming out white, which tells when to fit anew.
+
+        Vectors that :meth:`whiten` gives null for take no part. If none is left, both errors are 0.
+        """
+        ensure_checkpoint_dir(rows.sparkSession)
+        distinct, size = rows.select(vector.alias("vector")).distinct(), len(self.variances)
+        whitened = distinct.select(self.whiten(F.col("vector")).alias("vector")).checkpoint().dropna()
+        if not (count := whitened.count()):
+            return Drift(0, 0.0, 0.0)
+        mean, covariance = _moments(whitened, size, count)
+        return Drift(count, *(float(np.abs(error).max(initial=0)) for error in (mean, covariance - np.eye(size))))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish it in a new folder, all or nothing and to the last bit. No fitted vector is stored."""
+        width, size = len(self.mean), len(self.variances)
+        loadings = pa.ListArray.from_arrays(size * np.arange(width + 1), self.components.T.ravel())
+        dimensions = pa.table({"dimension": np.arange(width), "mean": pa.array(self.mean, "f8"), "loadings": loadings})
+        with publishing(spark, folder) as draft:
+            spark.createDataFrame(dimensions).coalesce(1).write.parquet(f"{draft}/dimensions")
+            write_record(spark, f"{draft}/spectrum.json", {"trace": self.trace, "variances": self.variances.tolist()})
+
+
+def load_projection(spark: SparkSession, folder: str) -> Projection:
+    """Read what :meth:`Projection.save` has published.
+
+    Raises:
+        FileNotFoundError: If nothing is published there.
+    """
+    location = published(spark, folder)
+    if not (spectrum := read_record(spark, f"{location}/spectrum.json")):
+        raise FileNotFoundError(f"no whitening is published in {folder}")
+    stored = spark.read.parquet(f"{location}/dimensions").toArrow().sort_by("dimension")
+    components = _as_matrix(stored["loadings"].combine_chunks(), len(spectrum["variances"])).T.copy()
+    return Projection(stored["mean"].to_numpy(), spectrum["trace"], np.array(spectrum["variances"]), components)
+
+
+@dataclass(frozen=True)
+class Whitening(Projection):
+    """A projection together with each distinct ``vector`` that it was ``fitted`` on, and their ``count``."""
+
+    fitted: DataFrame
+    count: int
+
     def identity_error(self) -> float:
         """The largest entry by which the whitened vectors' covariance, measured anew, differs from the identity."""
         whitened, size = self.fitted.select(self.whiten(F.col("vector")).alias("vector")), len(self.variances)
@@ -204,7 +261,7 @@ def fit_whitening(rows: DataFrame, vector: Column, n_components: int) -> Whiteni
         raise ValueError(f"vectors of {width} numbers are longer than {MAX_DIMENSIONS}")
     fitted = stored.where(size == width)
     mean, covariance = _moments(fitted, width, count)
-    return Whitening(fitted, count, mean, float(np.trace(covariance)), *leading_eigenpairs(covariance, n_components))
+    return Whitening(mean, float(np.trace(covariance)), *leading_eigenpairs(covariance, n_components), fitted, count)
 
 
 def whiten_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 4, grid: int = 256) -> DataFrame:
