@@ -210,6 +210,29 @@ def test_an_idle_poll_reads_neither_the_files_nor_the_journal(spark, monkeypatch
     assert poll() == (["list_tree", "committed_rows"], ["queue/a", "queue/a", "queue/late"])
 
 
+def test_a_poll_lists_only_the_changed_and_the_new_folders(spark, monkeypatch, tmp_path):
+    def poll(*names):
+        for name in names:
+            (drop / name).parent.mkdir(parents=True, exist_ok=True)
+            (drop / name).write_text(name)
+        journal.take_in()
+        return {row.path for row in listings.pop().collect() if row.is_file}
+
+    drop, listings, list_tree = tmp_path / "drop", [], deliveries.list_tree
+    monkeypatch.setattr(deliveries, "list_tree", lambda *given: listings.append(list_tree(*given)) or listings[-1])
+    monkeypatch.setattr(deliveries, "CLOCK_TICK_NS", 0)
+    (drop / "gone").mkdir(parents=True)
+    journal = Journal(spark, str(drop), f"{tmp_path}/journal")
+    assert poll("old/a", "old/busy/b") == {"old/a", "old/busy/b"}
+    (drop / "gone").rmdir()
+    assert poll("old/busy/c", "new/d", "gone") == {"old/busy/b", "old/busy/c", "new/d", "gone"}
+    assert poll("new/e") == {"new/d", "new/e"}
+    journal.take_in()
+    assert not listings
+    taken = committed_rows(spark, f"{tmp_path}/journal", JOURNAL).collect()
+    assert sorted(row.path for row in taken) == ["gone", "new/d", "new/e", "old/a", "old/busy/b", "old/busy/c"]
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, analyzer, tmp_path):
     (drop := tmp_path / "drop").mkdir()
     options = {"plain_files": True, "interval": "1 second"}

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -59,7 +60,7 @@ class Journal:
         self._spark = spark
         self._drop_folder, self._table = (hadoop_path(spark, each)[1].toString() for each in (drop_folder, table))
         self._folders: DataFrame | None = None
-        self._listed_ns = 0
+        self._listed_ns = self._swept_ns = 0
         self._digests: dict[int, int] = {}
         self._end = self._announce()
 
@@ -81,14 +82,17 @@ class Journal:
     def take_in(self) -> None:
         """Append the versions that are not yet in the journal, oldest first.
 
-        Most polls find nothing, and end early. If no folder has changed, no file is listed. Otherwise the listing is
-        summed up per day, and only the days whose sums have changed are compared with the journal.
+        Most polls find nothing, and end early. Between two sweeps, only the folders that have changed are listed. The
+        listing is summed up per day, and only the days whose sums have changed are compared with the journal.
         """
-        if self._is_quiet():
-            return
-        listed_ns, (system, root) = time.time_ns(), connect(self._drop_folder)
+        listed_ns, folders = time.time_ns(), self._checked_folders()
+        if folders is not None:
+            if not folders.where(F.col("changed")).count():
+                return
+            folders = folders.dropna().checkpoint()
+        system, root = connect(self._drop_folder)
         root_row = self._spark.range(1).select(F.lit(""), F.lit(system.get_file_info(root).mtime_ns).cast("bigint"))
-        tree = list_tree(self._spark, self._drop_folder)
+        tree = list_tree(self._spark, self._drop_folder, "**", folders)
         version = ["path", "modified_ns", "size"]
         versions = tree.where(F.col("is_file")).select(F.xxhash64(*version).alias("doc_id"), *version)
 
@@ -104,9 +108,13 @@ class Journal:
                 commit_batch(segment, self._table, merge=lambda rows: rows.orderBy("modified_ns"))
                 self._end = self._announce()
 
-        self._digests, self._listed_ns = digests, listed_ns
-        if has_folders(system):
-            self._folders = tree.where(~F.col("is_file")).select("path", "modified_ns").union(root_row)
+        self._digests, self._listed_ns = self._digests | digests, listed_ns
+        seen = tree.where(~F.col("is_file")).select("path", "modified_ns")
+        if folders is not None:
+            present = seen.join(folders, "path", "left_anti").unionByName(folders.drop("changed"))
+            self._folders = present.coalesce(task_count(self._spark)).checkpoint()
+        elif has_folders(system):
+            self._folders, self._swept_ns = seen.union(root_row), listed_ns
 
     def _announce(self) -> int:
         """Give the journal's end. The last segment gets its record if it has none yet, as after a stop in between."""
@@ -120,20 +128,26 @@ class Journal:
             write_record(self._spark, f"{self._table}/_segments/{last}", record)
         return record["end"]
 
-    def _is_quiet(self) -> bool:
-        """Whether the folders are known to have the entries that they had when they were recently listed."""
-        if self._folders is None or time.time_ns() - self._listed_ns > SWEEP_SECONDS * 10**9:
-            return False
+    def _checked_folders(self) -> DataFrame | None:
+        """The known folders with their present ``modified_ns``, null if they are gone, and whether they ``changed``.
+
+        None if their time stamps are not to be relied on, so that everything must be listed.
+        """
+        if self._folders is None or time.time_ns() - self._swept_ns > SWEEP_SECONDS * 10**9:
+            return None
         uri, settled_ns = self._drop_folder, self._listed_ns - CLOCK_TICK_NS
 
-        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = connect(uri)
             for batch in batches:
-                now = system.get_file_info([inside(root, path) for path in batch["path"].to_pylist()])
-                before = batch["modified_ns"].to_pylist()
-                yield batch.filter([info.mtime_ns != then or then > settled_ns for info, then in zip(now, before)])
-
-        return not self._folders.mapInArrow(changed, self._folders.schema).count()
+                infos = system.get_file_info([inside(root, path) for path in batch["path"].to_pylist()])
+                stamps = [info.mtime_ns if info.type == fs.FileType.Directory else None for info in infos]
+                yield batch.append_column("now", pa.array(stamps, pa.int64()))
+
+        now, then = F.col("now"), F.col("modified_ns")
+        changed = F.coalesce((now != then) | (then > settled_ns), F.lit(True))
+        looked_up = self._folders.mapInArrow(look_up, "path string, modified_ns bigint, now bigint")
+        return looked_up.select("path", now.alias("modified_ns"), changed.alias("changed"))
 
 
 class DeliverySource(DataSource):
