@@ -95,3 +95,11 @@ def test_results_of_other_tools_need_only_the_main_columns(spark, tmp_path):
 def test_unknown_runs_are_reported(spark, tmp_path, run_id):
     with pytest.raises(UnknownRunError):
         review_run(spark, str(tmp_path), run_id)
+
+
+def test_a_stored_run_does_not_pay_for_each_copy_of_a_sentence(spark, analyzer, tmp_path):
+    sentence = " ".join(f"word{number}" for number in range(400))
+    samples = spark.createDataFrame([(1, sentence, [])], schemas.ANNOTATED_TICKETS)
+    run = run_experiment(samples, analyzer.without(*set(analyzer.detector_names) - {"detect_ssns"}), str(tmp_path))
+    assert rows(load_run(spark, str(tmp_path), run.run_id).select("sentence")) == [(sentence,)] * 400
+    assert sum(file.stat().st_size for file in tmp_path.glob("tokens/*/part-*")) < 400 * len(sentence) / 20

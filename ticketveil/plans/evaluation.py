@@ -140,7 +140,8 @@ def run_experiment(
     results = token_results(evaluated, analyzer).withColumnRenamed("sample_id", "sentence_id")
     tokens_path, log_path = (f"{results_folder}/{part}/run_id={run_id}" for part in ("tokens", "logs"))
     with publishing(spark, tokens_path) as draft:
-        results.write.options(**CSV_OPTIONS).csv(draft)
+        # Every token repeats its sentence, so plain files would take hundreds of times the samples' size.
+        results.write.options(**CSV_OPTIONS).csv(draft, compression="gzip")
 
     reader = spark.read.schema(results.schema).options(**CSV_OPTIONS)
     stored = reader.csv(published(spark, tokens_path), mode="FAILFAST")

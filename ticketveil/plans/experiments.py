@@ -3,8 +3,8 @@
 Scores start from counts per pair of labels, so a run of any size shuffles a handful of rows per task.
 Any division by zero gives 0.
 
-A results folder holds ``tokens/run_id=<id>`` as CSV and a log under ``logs/run_id=<id>``. Runs are
-named by their time and never changed.
+A results folder holds ``tokens/run_id=<id>`` as CSV, gzipped or plain, and a log under ``logs/run_id=<id>``.
+Runs are named by their time and never changed.
 """
 
 from typing import NamedTuple
