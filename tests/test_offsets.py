@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -115,3 +116,14 @@ def test_portions_cover_all_rows_and_never_cut_a_text(monkeypatch):
     texts = ["abc", None, "x" * 35, "", "defg", "hi"]
     cut = [texts[rows] for rows in portions(pa.array(texts))]
     assert len(cut) > 1 and sum(cut, []) == texts
+
+
+def test_the_offsets_of_a_large_batch_take_little_memory():
+    texts = pa.array(["the job on node 12 stopped, twice. " * 20] * 10_000)
+    tracemalloc.start()
+    try:
+        count = sum(len(TextBatch(texts[rows]).tokens.starts) for rows in portions(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 9 * 20 * 10_000 and peak < 48 << 20

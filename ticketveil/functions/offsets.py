@@ -40,8 +40,8 @@ _TOKEN = re.compile("|".join(_TOKEN_KINDS.values()))
 _TOKEN_BUT_EMAIL = re.compile("|".join(regex for kind, regex in _TOKEN_KINDS.items() if kind != "e-mail address"))
 _LOCAL_PART = re.compile(r"[\w.+%-]*")
 
-# Text handled at a time. The offset arrays take some twenty times as much.
-_PORTION_BYTES = 4 << 20
+# Text handled at a time. The offset arrays take some forty times as much, which a worker keeps after its task.
+_PORTION_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -105,10 +105,14 @@ def _lengths(items: Iterable) -> np.ndarray:
 
 
 def portions(texts: pa.Array) -> Iterator[slice]:
-    """Row ranges that cut a batch into portions of bounded size. A text is never cut."""
+    """Row ranges that cut a batch into portions of bounded size. A text is never cut.
+
+    After the last one, the memory that Arrow has freed goes back to the system, so that it does not add up in a worker.
+    """
     portion_of = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // _PORTION_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(portion_of)) + 1).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    pa.default_memory_pool().release_unused()
 
 
 def _ranges(firsts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
