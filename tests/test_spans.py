@@ -131,3 +131,11 @@ def test_replacement_joins_across_spaces_and_clips_overlaps(spark):
         anonymize(docs, spark.createDataFrame([(1, *span, 0.5) for span in found], SCHEMA)),
         [(1, 3, 21, "😀 <PERSON>\t<PERSON><LOCATION>!"), (2, 0, 0, None), (3, 0, 0, "plain")],
     )
+
+
+def test_dominated_spans_are_sorted_in_partitions_that_spark_cannot_merge(spark, capsys):
+    remaining = spans.drop_dominated(spark.createDataFrame([(1, 0, 9, "A", 0.5), (1, 2, 4, "A", 0.5)], SCHEMA))
+    assert remaining.collect() == [(1, 0, 9, "A", 0.5)]
+    remaining.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "coalesced" not in plan

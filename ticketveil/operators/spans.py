@@ -25,7 +25,7 @@ from ticketveil.functions.skew import join_skewed
 from ticketveil.functions.text import count_leading, excerpts, split_before
 from ticketveil.schemas import SPAN_COLUMNS
 from ticketveil.sources.dictionaries import Dictionaries
-from ticketveil.sources.storage import ensure_checkpoint_dir, publishing, scratch_folder, spread
+from ticketveil.sources.storage import ensure_checkpoint_dir, publishing, scratch_folder, spread, task_count
 
 # Bands widen along the text, so that there are under 800 of them and no absurd end has many to visit.
 FIRST_BAND = 256
@@ -132,6 +132,8 @@ def drop_dominated(spans: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame
     worst_rank = F.max(rank).over(by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     levelled = (
         _banded(spans)
+        # Spans compress well and are then multiplied and sorted twice, so Spark must not merge partitions by size.
+        .repartition(task_count(spans.sparkSession), "doc_id", "entity_type", "band")
         .withColumn("rank", F.dense_rank().over(by_score) - 1)
         .withColumn("levels", F.ceil(F.log2(worst_rank + 1)).cast("int"))
         .withColumn("level", F.explode(F.sequence(F.lit(0), "levels")))
