@@ -2,6 +2,8 @@
 
 import random
 import re
+import sys
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -11,9 +13,9 @@ from tests.brute_force.text import searchable, tokens
 from tests.compare import assert_same
 from ticketveil.functions import candidates
 from ticketveil.functions.candidates import Matches, Phrases, Tokens, find_candidates, words_holding
-from ticketveil.functions.offsets import Pattern, TextBatch
+from ticketveil.functions.offsets import Pattern, TextBatch, word_key
 from ticketveil.functions.text import is_title_case
-from ticketveil.operators.detection import CLOCK_TIME, EMAIL
+from ticketveil.operators.detection import CLOCK_TIME, EMAIL, KNOWN_USERNAMES
 
 PARTS = ["Ann", "ann", "Lee", "Éa", "Ltd", "x", "7", "12:30", ":8", "a@b.org", "😀", ",", *" " * 8, "\t", "\n", "  "]
 GENERATOR = random.Random(3)
@@ -79,6 +81,46 @@ def test_no_phrase_is_lost_however_full_the_buckets_are(spark, docs, monkeypatch
     assert_same(with_context(found.where(search.term.isin(entries))), by_hand)
 
 
+def test_a_token_that_begins_no_entry_is_ruled_out_before_its_form_is_computed(spark):
+    def form(token):
+        return F.when(token == "printer", F.raise_error("needless form")).otherwise(KNOWN_USERNAMES.form(token))
+
+    docs = spark.createDataFrame(pa.table({"doc_id": [1], "text": ["the printer of @JRoe broke"]}))
+    entries = spark.createDataFrame(pa.table({"entry": ["any_case:jroe"]}))
+    found = find_candidates(docs, {"user": [replace(KNOWN_USERNAMES, form=form)]}, entries)
+    assert_same(found.select("start_pos", "matched"), [(15, "@JRoe")])
+
+
+@pytest.mark.parametrize("buckets", [candidates.MAX_BUCKETS, 1])
+def test_ruling_out_by_key_loses_no_phrase_of_any_search(spark, docs, monkeypatch, buckets):
+    monkeypatch.setattr(candidates, "MAX_BUCKETS", buckets)
+    entries = ["name:ann lee", "name:éa x", "name:😀 ,", "any_case:ann", "any_case:a", "backwards:eeL"]
+    searches = {
+        "name": Phrases("name", F.lower, min_tokens=2, keeps_letters=True),
+        "user": KNOWN_USERNAMES,
+        "backwards": Phrases("backwards", F.reverse),
+    }
+    listed = spark.createDataFrame(pa.table({"entry": entries}))
+    texts = docs.union(spark.createDataFrame(pa.table({"doc_id": [-1], "text": ["ANN Lee Éa x"]})))
+    spelt = F.coalesce(*(F.when(F.col("search") == name, search.term) for name, search in searches.items()))
+
+    def found(named):
+        rows = find_candidates(texts, {name: [search] for name, search in named.items()}, listed)
+        return rows.select("doc_id", "start_pos", "end_pos", spelt.alias("term")).where(F.col("term").isin(entries))
+
+    plain = found({name: replace(search, keeps_letters=False) for name, search in searches.items()}).collect()
+    assert {row.term for row in plain} == set(entries)
+    assert_same(found(searches), list(map(tuple, plain)))
+
+
+def test_a_token_and_its_lower_case_have_one_key_in_every_script(spark):
+    letters = [chr(point) for point in range(sys.maxunicode + 1) if chr(point).lower() != chr(point)]
+    batch = TextBatch(pa.array([f"a{letter}7 {letter}" for letter in letters] + ["x.Y'z , 😀 \n"]))
+    keyed = pa.table({"token": batch.tokens.distinct.take(batch.tokens.ids), "key": batch.token_keys()})
+    token, key = F.col("token"), F.col("key")
+    assert spark.createDataFrame(keyed).where((word_key(token) != key) | (word_key(F.lower(token)) != key)).isEmpty()
+
+
 def test_inner_searches_run_inside_matches_only(spark):
     docs = spark.createDataFrame(pa.table({"doc_id": [1], "text": ["x (a x) (b)"]}))
     brackets, marks = {"brackets": [Matches(Pattern(r"\(.*?\)"), after=1)]}, {"x": [Tokens("x")]}
