@@ -1,11 +1,13 @@
 """Inflected context words and the built-in vocabulary. All numbers and codes in here are made up for the tests."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
 from ticketveil import Analyzer, Dictionaries
-from ticketveil.functions.inflection import lemma_among, past, plural, progressive
+from ticketveil.functions.inflection import forms_hint, lemma_among, past, plural, progressive
 from ticketveil.operators.context_words import boost_near_words
 from ticketveil.plans.reports import screen_wordlike_usernames
 from ticketveil.sources.dictionaries import complete_word_lists, english_words
@@ -45,6 +47,13 @@ def test_words_are_inflected_and_the_stemmer_finds_the_way_back(spark):
     assert_same(table.select(word, lemma_among(word, bases)), expected)
 
 
+def test_the_hint_lets_every_form_through_and_few_other_words():
+    for forms in [*FORMS, ("ip", "IPs"), ("key", "\u212aeys"), ("café", "CAFÉS"), ("c++", "C++"), ("e", "ed")]:
+        assert all(pc.match_substring_regex(pa.array(forms), forms_hint(forms[:1])).to_pylist())
+    others = pa.array(["is", "in", "the", "please", "report", "closed", "."])
+    assert not any(pc.match_substring_regex(others, forms_hint(["ip", "port", "call"])).to_pylist())
+
+
 def test_detectors_take_inflected_context_words_only_if_asked_to(spark):
     texts = ["the Codes 482913", "accessing it with 482913", "the coder 482913", "IPs 10.0.0.7"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
